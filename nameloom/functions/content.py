@@ -1,0 +1,115 @@
+"""Content hashes: which storage network a record points to, and the pointer in readable form.
+
+A content hash starts with a codec, a little-endian base-128 varint. Everything is native SQL except
+base32 and base58, which Spark lacks.
+"""
+
+from __future__ import annotations
+
+import base64
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from nameloom.functions.python import batch_function, ship_with_tasks
+from nameloom.functions.sqltext import literal
+
+ship_with_tasks(__name__)
+
+
+class Network(NamedTuple):
+    """A storage network, and how its pointers are written."""
+
+    content_type: str
+    encoding: str
+    prefix: str = ""
+    suffix: str = ""
+
+
+# The storage networks by codec. The encoding applies to the bytes after the codec.
+NETWORKS = {
+    0xE3: Network("ipfs", "hex", prefix="1220"),
+    0xE4: Network("swarm", "hex"),
+    0xE5: Network("skynet", "base64url"),
+    0x172: Network("ipns", "base58", prefix="k51q"),
+    0x1B8: Network("arweave", "base64url"),
+    0x1BC: Network("onion", "printable"),
+    0x1BD: Network("onion3", "base32", suffix=".onion"),
+}
+# A bare content identifier starts with these bytes instead of a codec, and is encoded whole.
+BARE_IDENTIFIER_START = "011220"
+BARE_IDENTIFIER = Network("ipfs", "base32", prefix="ba")
+
+_BASE58_DIGITS = "123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz"
+
+# Up to eight bytes with the continuation bit, and one more.
+_VARINT = "regexp_extract(raw_contenthash, '^(?:[89a-f].){0,8}..', 0)"
+_CODEC = """
+    aggregate(
+        reverse(regexp_extract_all(_varint, '..', 0)),
+        0L,
+        (value, digits) -> value * 128 + cast(conv(digits, 16, 10) AS int) % 128
+    )"""
+_NATIVELY_ENCODED = r"""
+    CASE _network.encoding
+        WHEN 'hex' THEN _pointer
+        WHEN 'base64url' THEN translate(base64(unhex(_pointer)), '+/=\r\n', '-_')
+        WHEN 'printable' THEN regexp_replace(decode(unhex(_pointer), 'ISO-8859-1'), '[^ -~]', '')
+    END"""
+
+
+def with_content_pointer(records: DataFrame, content_hash: str = "hash") -> DataFrame:
+    """Add ``raw_contenthash``, ``decoded_contenthash`` and ``content_type`` for a ``0x`` hex column.
+
+    All three are null for a null or empty hash. An unknown codec gives the type ``unknown_<codec>`` and
+    leaves the hash as it is.
+    """
+    is_bare = f"raw_contenthash LIKE '{BARE_IDENTIFIER_START}_%'"
+    by_codec = ", ".join(f"{codec}L, {_as_struct(network)}" for codec, network in NETWORKS.items())
+    located = (
+        records.selectExpr("*", f"nullif(substring({content_hash}, 3), '') AS raw_contenthash")
+        .selectExpr("*", f"{_VARINT} AS _varint")
+        .selectExpr("*", f"{_CODEC} AS _codec")
+        .selectExpr(
+            "*",
+            f"if({is_bare}, {_as_struct(BARE_IDENTIFIER)}, map({by_codec})[_codec]) AS _network",
+            f"substring(raw_contenthash, if({is_bare}, 1, length(_varint) + 1)) AS _pointer",
+        )
+    )
+    for_python = F.expr("if(_network.encoding IN ('base32', 'base58'), unhex(_pointer), NULL)")
+    readable = f"concat(_network.prefix, coalesce(_encoded, {_NATIVELY_ENCODED}), _network.suffix)"
+    unknown_type = "concat('unknown_', translate(hex(_codec), 'ABCDEF', 'abcdef'))"
+    return located.withColumn("_encoded", _encode("_network.encoding", for_python)).selectExpr(
+        *records.columns,
+        "raw_contenthash",
+        f"coalesce({readable}, concat('0x', raw_contenthash)) AS decoded_contenthash",
+        f"coalesce(_network.content_type, {unknown_type}) AS content_type",
+    )
+
+
+def _as_struct(network: Network) -> str:
+    return f"struct({', '.join(f'{literal(value)} AS {name}' for name, value in network._asdict().items())})"
+
+
+def _base32(data: bytes) -> str:
+    return base64.b32encode(data).decode().rstrip("=").lower()
+
+
+def _base58(data: bytes) -> str:
+    number, digits = int.from_bytes(data, "big"), []
+    while number:
+        number, digit = divmod(number, 58)
+        digits.append(_BASE58_DIGITS[digit])
+    return "".join(reversed(digits))
+
+
+def _encode_batch(encodings: pa.Array, pointers: pa.Array) -> pa.Array:
+    encoders = {"base32": _base32, "base58": _base58}
+    pairs = zip(encodings.to_pylist(), pointers.to_pylist())
+    return pa.array([None if data is None else encoders[name](data) for name, data in pairs], pa.string())
+
+
+_encode = batch_function(_encode_batch, StringType())
