@@ -1,0 +1,94 @@
+"""Uncover unknown labels by learning how known ones are spelled, and hashing the likely spellings.
+
+The model is a small probabilistic grammar, as used for passwords (Weir et al., IEEE S&P 2009). A label
+has a *shape*, its sequence of vowels, consonants, digits and other characters, and each character
+depends on its *context*: its own class and those of its two neighbours.
+
+Words are grown one character at a time by joins with the model. A beginning is dropped as soon as even
+its best ending would be too unlikely, so exactly the words above a given probability are produced. As
+probabilities sum to one, there are at most ``1 / min_probability`` of them.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from nameloom.functions.hashing import labelhash
+from nameloom.sources.scratch import materialize
+
+_SHAPE = (
+    "translate(regexp_replace(label, '[^a-z0-9-]', '?'), "
+    f"'aeioubcdfghjklmnpqrstvwxyz0123456789', '{'V' * 5}{'C' * 21}{'9' * 10}')"
+)
+_CONTEXTS = "regexp_extract_all(concat('^', shape, '$'), '(?=(...))', 1)"
+
+# Rarer characters are left out of the model. That bounds it by 1,000 rows for each of the 180 contexts.
+_MIN_CHARACTER_SHARE = 0.001
+
+
+def guess_labels(unknown: DataFrame, known: DataFrame, odds: int = 20_000) -> DataFrame:
+    """The ``unknown`` label hashes that a likely word hashes to, with its ``label`` and ``probability``.
+
+    A word is tried if its chance of being one of the unknown labels is at least one in ``odds``, so the
+    search widens as there is more to find. ``known`` holds the distinct ``label`` values to learn from.
+    Both are read several times, so they should come from a stored table.
+    """
+    words = likely_words(known, 1 / (odds * max(unknown.count(), 1)))
+    return unknown.join(words.withColumn("labelhash", labelhash("label")), "labelhash")
+
+
+def likely_words(known: DataFrame, min_probability: float, max_length: int = 16) -> DataFrame:
+    """Every ``label`` of up to ``max_length`` characters whose ``probability`` reaches the minimum."""
+    examples = known.where("label != ''").selectExpr("label", f"{_SHAPE} AS shape")
+    characters = materialize(_character_model(examples))
+    cheapest = characters.groupBy("context").agg(F.min("cost").alias("cost"))
+    # Costs are negative log probabilities. A word starts at the cost of its shape's best spelling.
+    budget = -math.log(min_probability)
+    shapes = materialize(
+        examples.where(f"length(shape) <= {max_length}")
+        .groupBy("shape")
+        .count()
+        .withColumn("context", F.explode(F.expr(_CONTEXTS)))
+        .join(F.broadcast(cheapest), "context")
+        .groupBy("shape", "count")
+        .agg((F.sum("cost") - F.log(F.col("count") / max(examples.count(), 1))).alias("spent"))
+        .where(F.col("spent") <= budget)
+    )
+    longest = shapes.agg(F.max(F.length("shape"))).first()[0] or 0
+
+    choices = F.broadcast(characters.select("context", "character", "extra_cost"))
+    tasks = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    words = shapes.selectExpr("concat('^', shape, '$') AS framed", "'' AS label", "spent")
+    # Shorter shapes wait, so that all words end in the last step and the widest levels are never shuffled.
+    for remaining in range(longest, 0, -1):
+        if remaining % 2 == 0:
+            words = words.repartition(tasks, "framed", "label")
+        context = f"if(length(framed) - 2 >= {remaining}, substring(framed, {-remaining - 2}, 3), NULL)"
+        words = (
+            words.withColumn("context", F.expr(context))
+            .join(choices, "context", "left")
+            .where(f"context IS NULL OR spent + extra_cost <= {budget!r}D")
+            .selectExpr("framed", "concat_ws('', label, character) AS label", "spent + nvl(extra_cost, 0) AS spent")
+        )
+    return words.selectExpr("label", "exp(-spent) AS probability")
+
+
+def _character_model(examples: DataFrame) -> DataFrame:
+    """Per context and character: its ``cost``, and its ``extra_cost`` over the context's best one."""
+    uses = f"zip_with({_CONTEXTS}, split(label, ''), (context, character) -> (context, character))"
+    same_context = Window.partitionBy("context")
+    return (
+        examples.selectExpr(f"inline({uses})")
+        .groupBy("context", "character")
+        .count()
+        .select(
+            "context",
+            "character",
+            F.log(F.sum("count").over(same_context) / F.col("count")).alias("cost"),
+            F.log(F.max("count").over(same_context) / F.col("count")).alias("extra_cost"),
+        )
+        .where(F.col("cost") <= -math.log(_MIN_CHARACTER_SHARE))
+    )

@@ -9,8 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nameloom.functions import abi
 from nameloom.functions.hashing import hash_bytes, labelhash
 from nameloom.operators.joins import lookup
+from nameloom.protocol import ADDR_REVERSE_NODE, CONTROLLER_KINDS
+
+REVEALING_KINDS = (*CONTROLLER_KINDS, "name_changed", "name_wrapped", "new_owner")
 
 
 def label_dictionary(preimages: DataFrame) -> DataFrame:
@@ -30,15 +34,19 @@ def with_label(rows: DataFrame, dictionary: DataFrame, name: str) -> DataFrame:
     return lookup(rows.withColumn("_hash", hash_bytes("labelhash")), labels, "_hash").drop("_hash")
 
 
-def unknown_labels(new_owners: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The label hashes in use that the dictionary lacks, with the number of nodes that carry each."""
+def labels_in_use(new_owners: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Every label hash in the name tree, with the number of nodes that carry it and its known ``label``."""
     used = (
         new_owners.where("node IS NOT NULL AND label IS NOT NULL")
         .groupBy(F.col("label").alias("labelhash"))
         .agg(F.count_distinct("node").alias("node_count"))
     )
-    known = dictionary.selectExpr("labelhash AS known")
-    return used.join(known, hash_bytes("labelhash") == F.col("known"), "left_anti")
+    return with_label(used, dictionary, "label")
+
+
+def unknown_labels(in_use: DataFrame) -> DataFrame:
+    """The ``labels_in_use`` whose text is not known."""
+    return in_use.where("label IS NULL").drop("label")
 
 
 def hashed_words(wordlist: DataFrame) -> DataFrame:
@@ -52,6 +60,29 @@ def recover_labels(unknown: DataFrame, wordlist: DataFrame) -> DataFrame:
     return unknown.join(hashed_words(wordlist), "labelhash").select("labelhash", "label", "node_count")
 
 
+def completed_from(in_use: DataFrame, wordlist: DataFrame) -> DataFrame:
+    """``labels_in_use`` with the unknown labels filled in that the word list holds."""
+    words = hashed_words(wordlist).withColumnRenamed("label", "word")
+    return in_use.join(words, "labelhash", "left").withColumn("label", F.coalesce("label", "word")).drop("word")
+
+
+def revealed_words(events: DataFrame) -> DataFrame:
+    """A word list of the labels that events spell out themselves.
+
+    Controllers report the label that was bought, claimed names consist of labels, a wrapped name starts
+    with its length-prefixed label, and the label of a reverse node is normally its owner's address.
+    """
+    wire_label = "substring(wire_name, 5, 2 * cast(conv(substring(wire_name, 3, 2), 16, 10) AS int))"
+    words = f"""
+        CASE
+            WHEN kind = 'name_changed' THEN split(name, '[.]')
+            WHEN kind = 'name_wrapped' THEN array({abi.text(wire_label)})
+            WHEN kind = 'new_owner' AND node = '{ADDR_REVERSE_NODE}' THEN array(substring(owner, 3))
+            ELSE array(name)
+        END"""
+    return events.selectExpr(f"explode({words}) AS name")
+
+
 def as_dictionary_rows(labels: DataFrame) -> DataFrame:
     """Labels with hex hashes in the dictionary's own form."""
     return labels.select(hash_bytes("labelhash").alias("labelhash"), "label")

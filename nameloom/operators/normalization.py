@@ -1,0 +1,103 @@
+"""Normalise and validate names by the Unicode rules, so that all spellings of a name reach one node.
+
+The mapping is that of UTS #46 (non-transitional), emoji sequences are those of UTS #51, and scripts may
+mix as at the "highly restrictive" level of UTS #39. All of it follows from Unicode character properties.
+A client with curated lists of allowed characters and emoji may reject rare names that pass here.
+
+Spark has neither compatibility folding nor emoji properties, so Python does those two things. The rules
+themselves are patterns that Spark applies to each label.
+"""
+
+from __future__ import annotations
+
+import unicodedata
+
+import pyarrow as pa
+import regex
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+from nameloom.functions.hashing import name_node
+from nameloom.functions.python import batch_function, ship_with_tasks
+from nameloom.functions.sqltext import case, literal
+
+ship_with_tasks(__name__)
+
+# Invisible characters that are dropped: soft hyphen, zero-width spaces and variation selectors.
+_IGNORED = regex.compile(r"[­​⁠⁤﻿\p{Variation_Selector}]")
+# Exceptions to folding: sharp s and final sigma stay, and apostrophes and dashes each have one form.
+_FOLDED_AS = {"ß": "ß", "ẞ": "ß", "ς": "ς", "'": "’", **dict.fromkeys("‐‑‒–—―−", "-")}
+
+_PICTURE = r"(?:\p{Emoji_Modifier_Base}\p{Emoji_Modifier}|(?=\p{Emoji})\p{Extended_Pictographic})"
+_EMOJI = regex.compile(
+    r"[0-9#*]⃣|\p{Regional_Indicator}{2}|\U0001f3f4[\U000e0020-\U000e007e]+\U000e007f"
+    rf"|{_PICTURE}(?:‍{_PICTURE})*"
+)
+# Stands for a whole emoji sequence in the rules. It is an ignored character, so no mapped name has it.
+_EMOJI_MARK = "️"
+
+# The scripts, and mixtures of scripts, in which one label may be written.
+_WRITING_SYSTEMS = (
+    "Latin+Han+Hiragana+Katakana Latin+Han+Hangul Latin+Han+Bopomofo Arabic Armenian Bengali Cyrillic "
+    "Devanagari Ethiopic Georgian Greek Gujarati Gurmukhi Hebrew Kannada Khmer Lao Malayalam Myanmar "
+    "Oriya Sinhala Tamil Telugu Thaana Thai Tibetan"
+).split()
+_ONE_SYSTEM = "|".join(
+    "[" + "".join(rf"\p{{Is{script}}}" for script in (*system.split("+"), "Common", "Inherited")) + "]*+"
+    for system in _WRITING_SYSTEMS
+)
+# Cyrillic, then Greek, letters that look like Latin ones.
+_LATIN_LOOKALIKES = "аеорсухѕіјһӏԁԛԝ" + "αινορυ"
+# Apostrophe, fraction slash and middle dot, which may only stand alone between other characters.
+_INNER_MARKS = "[’⁄・]"
+
+# What makes a label invalid, in the order in which it is reported.
+LABEL_RULES = {
+    "empty_label": r"\A\z",
+    "disallowed_character": rf"(?!{_INNER_MARKS})[^\p{{L}}\p{{Mn}}\p{{Mc}}\p{{Nd}}\p{{Sc}}{_EMOJI_MARK}_-]",
+    "misplaced_underscore": "[^_]_",
+    "reserved_hyphens": r"\A\p{ASCII}{2}--\p{ASCII}*\z",
+    "misplaced_punctuation": rf"\A{_INNER_MARKS}|{_INNER_MARKS}{{2}}|{_INNER_MARKS}\z",
+    "misplaced_mark": rf"(?:\A|{_EMOJI_MARK})(?!{_EMOJI_MARK})\p{{M}}|(?:(?!{_EMOJI_MARK})\p{{Mn}}){{5}}",
+    "mixed_scripts": rf"\A(?!(?:{_ONE_SYSTEM})\z)",
+    "confusable": rf"\A\P{{L}}*+[{_LATIN_LOOKALIKES}][{_LATIN_LOOKALIKES}\P{{L}}]*+\z",
+}
+
+
+def normalize(names: DataFrame) -> DataFrame:
+    """Add to each non-null ``name`` its ``normalized_name`` and ``node``, or else its ``problem``.
+
+    ``node_changed`` marks the valid names that lower-casing ASCII letters alone would send elsewhere.
+    """
+    problem = case(
+        {f"exists(_labels, label -> label RLIKE {literal(rule)})": literal(name) for name, rule in LABEL_RULES.items()}
+    )
+    return (
+        names.withColumn("_mapped", _map_names("name"))
+        .withColumn("_labels", F.split("_mapped.outline", r"\."))
+        .withColumn("problem", F.expr(problem))
+        .withColumn("normalized_name", F.expr("if(problem IS NULL, _mapped.text, NULL)"))
+        .withColumns({"node": name_node("normalized_name"), "_plain_node": name_node("name")})
+        .selectExpr(*names.columns, "normalized_name", "node", "node != _plain_node AS node_changed", "problem")
+    )
+
+
+def _fold(character: str) -> str:
+    folded = unicodedata.normalize("NFKC", unicodedata.normalize("NFKC", character).casefold())
+    # Nothing may turn into a dot and so split its label.
+    return _FOLDED_AS.get(character, character if "." in folded else folded)
+
+
+def _map_name(name: str) -> dict[str, str]:
+    kept = _IGNORED.sub("", name)
+    text = unicodedata.normalize("NFC", kept.translate({ord(found): _fold(found) for found in set(kept)}))
+    return {"text": text, "outline": _EMOJI.sub(_EMOJI_MARK, text)}
+
+
+def _map_batch(names: pa.Array) -> pa.Array:
+    mapped = [None if name is None else _map_name(name) for name in names.to_pylist()]
+    return pa.array(mapped, pa.struct({"text": pa.string(), "outline": pa.string()}))
+
+
+_map_names = batch_function(_map_batch, StructType().add("text", StringType()).add("outline", StringType()))

@@ -19,7 +19,7 @@ from nameloom.functions.times import (
 )
 from nameloom.operators.joins import lookup
 from nameloom.operators.labels import hashed_words, with_label
-from nameloom.operators.ordering import LOG_KEY, last_event, without_copies
+from nameloom.operators.ordering import EVENT_ORDER, LOG_KEY, last_event, without_copies
 from nameloom.operators.prices import with_rate
 from nameloom.operators.sequences import Carry, in_chunks, with_carries, within_chunk
 from nameloom.protocol import (
@@ -42,8 +42,8 @@ def in_eth(wei: str) -> Column:
     return F.expr(f"cast({wei} AS double) / {WEI_PER_ETH}")
 
 
-def ledger_entries(events: DataFrame) -> DataFrame:
-    """One row per registration, renewal and migration, with its own ``name`` and its amounts in ETH."""
+def ledger_entries(events: DataFrame, *more: str) -> DataFrame:
+    """One row per registration, renewal and migration: its own ``name``, amounts in ETH and ``more``."""
     cost = f"if(kind = 'name_migrated', 0, {TOTAL_COST_WEI})"
     return without_copies(
         _ledger_events(events),
@@ -55,6 +55,7 @@ def ledger_entries(events: DataFrame) -> DataFrame:
         in_eth(cost).alias("cost"),
         in_eth("if(kind = 'controller_renewed', cost, base_cost)").alias("base_cost"),
         in_eth("if(kind = 'controller_renewed', 0, premium)").alias("premium"),
+        *more,
     )
 
 
@@ -192,10 +193,14 @@ def status_by_month(events: DataFrame, first_month: date, last_month: date) -> D
     )
 
 
-def spells(entries: DataFrame) -> DataFrame:
-    """Each name's ``ledger_entries`` split into spells: an opening and the renewals before the next one."""
+def spells(entries: DataFrame, *of_opening: str) -> DataFrame:
+    """Each name's ``ledger_entries`` split into spells: an opening and the renewals before the next one.
+
+    Renewals before any opening are ignored. ``of_opening`` names further columns to take from the opening.
+    """
     opening = "event != 'renewed'"
-    chunks = in_chunks(entries.drop("name", "base_cost", "premium"), "labelhash")
+    needed = entries.select("labelhash", *EVENT_ORDER, "event", "end_time", "cost", *of_opening)
+    chunks = in_chunks(needed, "labelhash")
     opened_here = F.count_if(F.expr(opening)).over(within_chunk("labelhash"))
     return (
         with_carries(chunks, "labelhash", opened_before=Carry(F.sum, f"int({opening})"))
@@ -209,6 +214,7 @@ def spells(entries: DataFrame) -> DataFrame:
             F.expr("max(end_time) AS last_end_time"),
             F.expr("count(*) - 1 AS renewals"),
             F.expr("coalesce(sum(cost), 0) AS total_cost"),
+            *(F.expr(f"max({column}) FILTER (WHERE {opening}) AS {column}") for column in of_opening),
         )
     )
 

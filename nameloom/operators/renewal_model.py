@@ -1,0 +1,127 @@
+"""Predict which registrations get renewed, by logistic regression on what is known 30 days in.
+
+Every feature is a small whole number. So the training rows collapse into a table of feature patterns
+with counts, whose size does not depend on the data, and the fit on that table is the exact fit on all
+rows. It takes one pass over them, and gives the same model however they are laid out.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from nameloom import protocol
+from nameloom.functions.hashing import child_node
+from nameloom.functions.sqltext import literal, one_of
+from nameloom.functions.times import MICROS_PER_DAY, period_number, unreleased, whole_days
+from nameloom.operators import registrations
+from nameloom.operators.joins import lookup
+from nameloom.sources.scratch import materialize
+
+OBSERVED_DAYS = 30
+
+# Signs that a name is put to use, and the events that give them.
+_SIGNS_OF_USE = {
+    "set_resolver": ("new_resolver",),
+    "set_address": ("addr_changed", "address_changed"),
+    "set_text": protocol.TEXT_KINDS,
+    "set_content": ("contenthash_changed",),
+}
+USE_KINDS = tuple(kind for kinds in _SIGNS_OF_USE.values() for kind in kinds)
+
+# Seven flags and three counts of up to 4, 3 and 4 levels: at most 6,144 patterns.
+FEATURES = (
+    *_SIGNS_OF_USE,
+    "length(name) <= 4",
+    "name NOT RLIKE '[^0-9]'",
+    "name RLIKE '[^a-z0-9]'",
+    "least(greatest(term_days, 0) div 360, 3)",
+    "least(floor(log2(bought_that_day)), 2)",
+    "least(floor(log2(bought_so_far)), 3)",
+)
+
+
+def examples(ledger_events: DataFrame, use_events: DataFrame, train_until: datetime, as_of: datetime) -> DataFrame:
+    """One row per registration with an end: ``labelhash``, ``spell_no``, ``split``, ``renewed``, ``features``.
+
+    A registration is ``open`` while it can still be renewed. Otherwise it is for ``train`` if its first
+    term ended before ``train_until``, else for ``test``. No feature looks at renewals.
+    """
+    spells = registrations.spells(registrations.ledger_entries(ledger_events, "owner"), "name", "owner")
+    bought = materialize(
+        spells.where("opened_by = 'registered' AND first_end_time IS NOT NULL").withColumns(
+            {
+                "day": period_number("started_at", MICROS_PER_DAY),
+                "term_days": whole_days("started_at", "first_end_time"),
+                "node": child_node(literal(protocol.ETH_NODE), "labelhash"),
+            }
+        )
+    )
+    split = (
+        F.when(unreleased("first_end_time", as_of), "open")
+        .when(F.col("first_end_time") < F.lit(train_until), "train")
+        .otherwise("test")
+    )
+    described = lookup(bought, _early_use(bought, use_events), "node", "day")
+    return (
+        lookup(described, _buying_habits(bought), "owner", "day")
+        .withColumn("split", split)
+        .selectExpr(
+            "labelhash",
+            "spell_no",
+            "split",
+            "if(split = 'open', NULL, renewals > 0) AS renewed",
+            f"array({', '.join(f'coalesce(int({feature}), 0)' for feature in FEATURES)}) AS features",
+        )
+    )
+
+
+def predict(rows: DataFrame, regularization: float = 0.01) -> DataFrame:
+    """Fit on the ``train`` rows of ``examples``, and give every row its ``probability`` of renewal."""
+    rows = materialize(rows)
+    # One imagined row of each outcome keeps the fit defined when the history has only one outcome, or none.
+    prior = rows.sparkSession.range(2, numPartitions=1).selectExpr(
+        f"array_repeat(0, {len(FEATURES)}) AS features", "id = 1 AS renewed"
+    )
+    patterns = (
+        rows.where("split = 'train'")
+        .select("features", "renewed")
+        .union(prior)
+        .groupBy("features", "renewed")
+        .count()
+        .coalesce(1)
+        .sortWithinPartitions("features", "renewed")
+        .select(array_to_vector("features").alias("features"), F.expr("double(renewed) AS label"), "count")
+    )
+    model = LogisticRegression(weightCol="count", regParam=regularization, tol=1e-5).fit(patterns)
+    terms = (f"{weight!r}D * features[{index}]" for index, weight in enumerate(model.coefficients.toArray().tolist()))
+    log_odds = " + ".join([f"{model.intercept!r}D", *terms])
+    return rows.withColumn("probability", F.expr(f"1 / (1 + exp(-({log_odds})))")).drop("features")
+
+
+def _early_use(bought: DataFrame, use_events: DataFrame) -> DataFrame:
+    """Per node and day of registration: the signs of use on that calendar day and the next 29.
+
+    Events are reduced to one row per node and day first, so a busy node cannot swell the window.
+    """
+    uses = use_events.select("node", period_number("block_timestamp", MICROS_PER_DAY).alias("day"), "kind")
+    signs = {**_SIGNS_OF_USE, "registered": ("registered",)}
+    observed = Window.partitionBy("node").orderBy("day").rangeBetween(0, OBSERVED_DAYS - 1)
+    return (
+        uses.union(bought.selectExpr("node", "day", "'registered'"))
+        .groupBy("node", "day")
+        .agg(*(F.expr(f"bool_or({one_of('kind', kinds)}) AS {sign}") for sign, kinds in signs.items()))
+        .withColumns({sign: F.max(sign).over(observed) for sign in _SIGNS_OF_USE})
+        .where("registered")
+    )
+
+
+def _buying_habits(bought: DataFrame) -> DataFrame:
+    """Per owner and day: how many names the owner registered on that day, and up to it."""
+    daily = bought.groupBy("owner", "day").agg(F.count("*").alias("bought_that_day"))
+    so_far = Window.partitionBy("owner").orderBy("day")
+    return daily.withColumn("bought_so_far", F.sum("bought_that_day").over(so_far))

@@ -1,0 +1,44 @@
+"""Group buyers into segments of like behaviour with k-means."""
+
+from __future__ import annotations
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from nameloom.sources.scratch import materialize
+
+_COORDINATES = ("log1p(registrations)", "log1p(active_days)", "log1p(spend_eth)")
+_POINTS_PER_TASK = 250_000
+
+
+def with_segment(profiles: DataFrame, segment_count: int = 4, seed: int = 7) -> DataFrame:
+    """Add a ``segment`` to ``buyer_profiles``. Segments are numbered from the lightest buyers upward.
+
+    Equal points are merged and weighted. Their partitioning and order depend on nothing but their values,
+    so the same buyers give the same segments however their events were laid out.
+    """
+    profiles = materialize(profiles)
+    buyers = profiles.count()
+    if buyers == 0:
+        return profiles.withColumn("segment", F.lit(0))
+    points = (
+        profiles.groupBy(F.expr(f"array({', '.join(_COORDINATES)}) AS point"))
+        .count()
+        .repartition(1 + buyers // _POINTS_PER_TASK, "point")
+        .sortWithinPartitions("point")
+        .select(array_to_vector("point").alias("features"), "count")
+    )
+    model = KMeans(k=segment_count, seed=seed, weightCol="count", tol=1e-3).fit(points)
+    # Rounding removes the noise of summing the tasks' results in the order in which they finish.
+    centres = sorted((centre.round(6).tolist() for centre in model.clusterCenters()), key=sum)
+    distances = ", ".join(
+        f"named_struct('distance', {_squared_distance(centre)}, 'segment', {number})"
+        for number, centre in enumerate(centres)
+    )
+    return profiles.withColumn("segment", F.expr(f"array_min(array({distances})).segment"))
+
+
+def _squared_distance(centre: list[float]) -> str:
+    return " + ".join(f"pow({coordinate} - {value!r}D, 2)" for coordinate, value in zip(_COORDINATES, centre))

@@ -93,5 +93,6 @@ def renewal_prediction(
     as_of: datetime = defaults.AS_OF,
 ) -> DataFrame:
     """The chance that each registration is renewed, learned from those that ended before ``train_until``."""
-    events = derive.events(ChainSource(spark, source_dir), *renewal_model.KINDS)
-    return renewal_model.predict(renewal_model.examples(events, train_until, as_of))
+    source = ChainSource(spark, source_dir)
+    uses = derive.events(source, *renewal_model.USE_KINDS)
+    return renewal_model.predict(renewal_model.examples(derive.ledger_events(source), uses, train_until, as_of))

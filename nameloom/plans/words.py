@@ -24,17 +24,29 @@ def load_label_dict(spark: SparkSession, source_dir: str, target: str | None = N
 
 def recover_labels(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Find unknown labels by hashing the word list, add them to the stored dictionary and list them."""
-    source, dataset = ChainSource(spark, source_dir), Dataset(spark, target)
-    store.load_dictionary(source, dataset)
-    unknown = labels.unknown_labels(derive.events(source, "new_owner"), dataset.read(tables.LABEL_DICT))
-    recovered = materialize(labels.recover_labels(unknown, source.table("wordlist")))
-    dataset.append(tables.LABEL_DICT, labels.as_dictionary_rows(recovered))
-    return recovered
+    source = ChainSource(spark, source_dir)
+    return _extend_dictionary(source, Dataset(spark, target), source.table("wordlist"))
+
+
+def harvest_labels(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Find unknown labels in the plain text of other events, add them to the dictionary and list them."""
+    source = ChainSource(spark, source_dir)
+    revealed = labels.revealed_words(derive.events(source, *labels.REVEALING_KINDS))
+    return _extend_dictionary(source, Dataset(spark, target), revealed)
 
 
-def guess_unknown_labels(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Uncover labels that no list holds, by learning how labels are spelled and hashing likely ones."""
-    raise NotImplementedError
+def guess_unknown_labels(spark: SparkSession, source_dir: str, odds: int = 20_000) -> DataFrame:
+    """Uncover labels that no list holds, by learning how labels are spelled and hashing likely ones.
+
+    Higher ``odds`` try more words and find more labels.
+    """
+    source = ChainSource(spark, source_dir)
+    # The labels of reverse nodes are addresses, which say nothing about how people spell.
+    chosen = derive.events(source, "new_owner").where(f"node != '{protocol.ADDR_REVERSE_NODE}'")
+    in_use = labels.labels_in_use(chosen, derive.dictionary(source))
+    in_use = materialize(labels.completed_from(in_use, source.table("wordlist")))
+    found = guessing.guess_labels(labels.unknown_labels(in_use), in_use, odds)
+    return found.select("labelhash", "label", "node_count", "probability")
 
 
 def preimage_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,3 +65,11 @@ def lookalike_labels(spark: SparkSession, source_dir: str, min_length: int = 5)
     """The pairs of registered names that are one typing error apart, to spot squatting."""
     events = derive.events(ChainSource(spark, source_dir), *protocol.CONTROLLER_KINDS)
     return lookalikes.lookalike_pairs(events.selectExpr("name AS label").where(f"length(label) >= {min_length}"))
+
+
+def _extend_dictionary(source: ChainSource, dataset: Dataset, wordlist: DataFrame) -> DataFrame:
+    store.load_dictionary(source, dataset)
+    in_use = labels.labels_in_use(derive.events(source, "new_owner"), dataset.read(tables.LABEL_DICT))
+    recovered = materialize(labels.recover_labels(labels.unknown_labels(in_use), wordlist))
+    dataset.append(tables.LABEL_DICT, labels.as_dictionary_rows(recovered))
+    return recovered

@@ -22,30 +22,9 @@ from nameloom.streaming.feed import Feed
 _SPLIT_HISTORY = Table("history", "The log table cut into files by arrival time.")
 
 
-def history_feed(spark: SparkSession, source_dir: str, target: str | None = None, batches: int = 3) -> Feed:
-    """A feed that delivers the log table in about ``batches`` batches.
-
-    The table's own files are streamed in place. Only if it has too few is it cut up first.
-    """
-    source, dataset = ChainSource(spark, source_dir), Dataset(spark, target)
-    logs = source.logs()
-    if (files := len(logs.inputFiles())) >= batches:
-        return Feed(source, dataset, source.path("chain_logs"), files_per_batch=-(-files // batches))
-    inbox = Dataset(spark, f"{dataset.root}/_inbox")
-    if not inbox.exists(_SPLIT_HISTORY):
-        inbox.replace(_SPLIT_HISTORY, logs.repartitionByRange(batches, "loaded_at"))
-    return Feed(source, dataset, inbox.path(_SPLIT_HISTORY), files_per_batch=1)
-
-
-def without_deadline(feed: Feed) -> Feed:
-    """The feed with a delay that spans the log table, so that no log is late in any order of the files."""
-    span = "coalesce(unix_seconds(max(block_timestamp)) - unix_seconds(min(block_timestamp)), 0)"
-    return replace(feed, max_delay=timedelta(days=1, seconds=feed.source.logs().selectExpr(span).first()[0]))
-
-
 def stream_ingest(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Extract and decode all logs as a stream into a resumable store."""
-    feed = history_feed(spark, source_dir, target)
+    feed = _history_feed(spark, source_dir, target)
     jobs.ingest(feed).awaitTermination()
     return feed.dataset.read(jobs.INGESTED_LOGS).select(
         *LOG_KEY, "block_timestamp", "address", "family", "kind", "fields.node", "fields.labelhash", "fields.owner"
@@ -54,7 +33,7 @@ def stream_ingest(spark: SparkSession, source_dir: str, target: str | None = Non
 
 def stream_dedupe(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Store each tracked log exactly once from a stream in which logs are repeated."""
-    feed = without_deadline(history_feed(spark, source_dir, target))
+    feed = _without_deadline(_history_feed(spark, source_dir, target))
     jobs.dedupe(feed).awaitTermination()
     stored = feed.dataset.read(jobs.UNIQUE_LOGS)
     return stored.select(*LOG_KEY, "family", "block_number", "block_timestamp", "address", "data", "topics")
@@ -62,14 +41,14 @@ def stream_dedupe(spark: SparkSession, source_dir: str, target: str | None = Non
 
 def stream_latest_addresses(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Keep each node's current address up to date from a stream, without a rebuild."""
-    feed = history_feed(spark, source_dir, target)
+    feed = _history_feed(spark, source_dir, target)
     jobs.latest_addresses(feed).awaitTermination()
     return feed.dataset.read(jobs.LATEST_ADDRESSES).selectExpr("address", "node", "addr", *provenance())
 
 
 def stream_registry_upsert(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Keep every node's owner and resolver current by merging in each batch of registry events."""
-    feed = history_feed(spark, source_dir, target)
+    feed = _history_feed(spark, source_dir, target)
     jobs.live_registry(feed).awaitTermination()
     return feed.dataset.read(jobs.LIVE_REGISTRY).selectExpr(
         "node",
@@ -82,7 +61,7 @@ def stream_registry_upsert(spark: SparkSession, source_dir: str, target: str | N
 
 def stream_daily_activity(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Count events per day and kind from a stream, for monitoring."""
-    feed = without_deadline(history_feed(spark, source_dir, target))
+    feed = _without_deadline(_history_feed(spark, source_dir, target))
     jobs.daily_activity(feed).awaitTermination()
     return feed.dataset.read(jobs.DAILY_ACTIVITY)
 
@@ -91,6 +70,27 @@ def stream_priced_registrations(
     spark: SparkSession, source_dir: str, target: str | None = None, price_pool: str = defaults.PRICE_POOL
 ) -> DataFrame:
     """Price registrations and renewals in dollars as they stream in."""
-    feed = without_deadline(history_feed(spark, source_dir, target))
+    feed = _without_deadline(_history_feed(spark, source_dir, target))
     jobs.priced_registrations(feed, price_pool).awaitTermination()
     return feed.dataset.read(jobs.PRICED_REGISTRATIONS).drop(RUN)
+
+
+def _history_feed(spark: SparkSession, source_dir: str, target: str | None = None, batches: int = 3) -> Feed:
+    """A feed that delivers the log table in about ``batches`` batches.
+
+    The table's own files are streamed in place. Only if it has too few is it cut up first.
+    """
+    source, dataset = ChainSource(spark, source_dir), Dataset(spark, target)
+    logs = source.logs()
+    if (files := len(logs.inputFiles())) >= batches:
+        return Feed(source, dataset, source.path("chain_logs"), files_per_batch=-(-files // batches))
+    inbox = Dataset(spark, f"{dataset.root}/_inbox")
+    if not inbox.exists(_SPLIT_HISTORY):
+        inbox.replace(_SPLIT_HISTORY, logs.repartitionByRange(batches, "loaded_at"))
+    return Feed(source, dataset, inbox.path(_SPLIT_HISTORY), files_per_batch=1)
+
+
+def _without_deadline(feed: Feed) -> Feed:
+    """The feed with a delay that spans the log table, so that no log is late in any order of the files."""
+    span = "coalesce(unix_seconds(max(block_timestamp)) - unix_seconds(min(block_timestamp)), 0)"
+    return replace(feed, max_delay=timedelta(days=1, seconds=feed.source.logs().selectExpr(span).first()[0]))
