@@ -29,11 +29,8 @@ def classify(logs: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """Tracked logs with their ``kind`` and ``event_name``, which are null if no layout matches."""
 
     def from_catalog(attribute: str) -> str:
-        by_family = defaultdict(dict)
-        for layout in layouts:
-            by_family[layout.family][layout.topic0] = literal(getattr(layout, attribute))
-        nested = constant_map({family: constant_map(by_topic) for family, by_topic in by_family.items()})
-        return f"{nested}[family][get(topics, 0)] AS {attribute}"
+        entries = {layout.topic0 + layout.family: literal(getattr(layout, attribute)) for layout in layouts}
+        return f"{constant_map(entries)}[concat(get(topics, 0), family)] AS {attribute}"
 
     return logs.selectExpr("*", from_catalog("kind"), from_catalog("event_name"))
 

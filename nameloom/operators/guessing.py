@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nameloom.functions.hashing import labelhash
+from nameloom.session import shuffle_partitions
 from nameloom.sources.scratch import materialize
 
 _SHAPE = (
@@ -60,7 +61,7 @@ def likely_words(known: DataFrame, min_probability: float, max_length: int = 16)
     longest = shapes.agg(F.max(F.length("shape"))).first()[0] or 0
 
     choices = F.broadcast(characters.select("context", "character", "extra_cost"))
-    tasks = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(known.sparkSession)
     words = shapes.selectExpr("concat('^', shape, '$') AS framed", "'' AS label", "spent")
     # Shorter shapes wait, so that all words end in the last step and the widest levels are never shuffled.
     for remaining in range(longest, 0, -1):

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nameloom.functions.sqltext import literal
 from nameloom.operators.extract import tracked_logs
 from nameloom.operators.ordering import LOG_KEY
 from nameloom.sources.catalog import Contract
-from nameloom.sources.scratch import collect_bounded
+from nameloom.sources.scratch import collect_bounded, materialize
 
 
 def logs_past_marks(logs: DataFrame, contracts: Sequence[Contract], stored: DataFrame) -> DataFrame:
@@ -38,8 +38,20 @@ def events_past_marks(events: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def missing_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The logs or events that are not stored, however old, once each."""
-    return rows.dropDuplicates(list(LOG_KEY)).join(stored.select(*LOG_KEY).distinct(), list(LOG_KEY), "left_anti")
+    """The logs or events that are not stored, however old, once each.
+
+    Only keys are shuffled to find them. Those are stored first, so that Spark knows how few they are.
+    """
+    seen, kept = (frame.select(*LOG_KEY).distinct() for frame in (rows, stored))
+    missing = materialize(seen.join(kept, list(LOG_KEY), "left_anti"))
+    return rows.join(missing, list(LOG_KEY), "left_semi").dropDuplicates(list(LOG_KEY))
+
+
+def no_progress(spark: SparkSession) -> DataFrame:
+    """The checkpoint row before the first run."""
+    counters = ("last_processed_block", "blocks_processed", "events_processed", "events_total")
+    zeros = ", ".join(f"0L AS {counter}" for counter in counters)
+    return spark.sql(f"SELECT 'initialized' AS status, {zeros}, current_timestamp() AS last_updated")
 
 
 def progress(resolver_logs: DataFrame, previous: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ _BLANK = 0x110000
 
 def lookalike_pairs(labels: DataFrame) -> DataFrame:
     """Every pair of the distinct ``label`` values at edit distance 1, smaller first, with the kind of edit."""
-    labels = materialize(labels.select("label").distinct().withColumn("id", F.xxhash64("label")))
+    labels = materialize(labels.select("label").dropna().distinct().withColumn("id", F.xxhash64("label")))
     variants = labels.select("id", _signatures("label").alias("of"))
     blanked = variants.selectExpr("id", "explode(of.blanked) AS signature")
     shortened = variants.selectExpr("id", "explode(array_distinct(of.shortened)) AS signature")

@@ -34,9 +34,10 @@ def malformed_logs(logs: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     for problem, tests in kinds_by_test.items():
         fails = any_of(f"{one_of('kind', kinds)} AND {test}" for test, kinds in tests.items())
         verdicts[fails] = literal(problem)
-    judged = classify(logs.where(one_of("family", families_of(layouts))), layouts)
-    # A generator evaluates the verdict once; a filter on it would be expanded and pushed down as well.
-    bad = judged.withColumn("problem", F.explode(F.array_compact(F.array(F.expr(case(verdicts))))))
+    classified = classify(logs.where(one_of("family", families_of(layouts))), layouts)
+    judged = classified.withColumn("problem", F.expr(case(verdicts)))
+    # A filter would sink below the projections and repeat the lookup of the kind in every test.
+    bad = judged.withColumn("problem", F.expr("explode(if(problem IS NULL, NULL, array(problem)))"))
     return bad.dropDuplicates(list(LOG_KEY))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from nameloom.functions.content import with_content_pointer
 from nameloom.functions.sqltext import one_of
-from nameloom.operators.ordering import latest, provenance
+from nameloom.operators.ordering import last_event, latest, provenance
 from nameloom.protocol import TEXT_KINDS, ZERO_ADDRESS
 
 # The node comes first because it tells rows apart; most rows share a handful of contracts.
@@ -54,10 +54,11 @@ def standing_writes(events: DataFrame, calls: DataFrame | None = None) -> DataFr
             "'NameChanged' AS event_name",
         )
         writes = writes.unionByName(as_events, allowMissingColumns=True)
-    present = set(writes.columns)
-    keys = [*HOLDER, "event_name", *(key for key in _RECORD_KEYS if key in present)]
-    values = [*(value for value in _RECORD_VALUES if value in present), "block_number", "kind"]
-    return latest(writes, keys, values).drop("event_name")
+    keys, values = ([name for name in names if name in writes.columns] for names in (_RECORD_KEYS, _RECORD_VALUES))
+    # The keys are read back from the winner. Filters on grouping keys would sink into the scan and decode
+    # them a second time, and two consumers of the result could no longer share its shuffle.
+    winner = last_event(*values, "block_number", "kind", *keys).alias("winner")
+    return writes.groupBy(*HOLDER, "event_name", *keys).agg(winner).select(*HOLDER, "winner.*")
 
 
 def eth_addresses(writes: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from nameloom.operators.joins import lookup
 from nameloom.operators.labels import hashed_words, with_label
 from nameloom.operators.ordering import EVENT_ORDER, LOG_KEY, last_event, without_copies
 from nameloom.operators.prices import with_rate
-from nameloom.operators.sequences import Carry, in_chunks, with_carries, within_chunk
+from nameloom.operators.sequences import Carry, Chunks
 from nameloom.protocol import (
     GRACE_DAYS,
     LEDGER_KINDS,
@@ -200,10 +200,10 @@ def spells(entries: DataFrame, *of_opening: str) -> DataFrame:
     """
     opening = "event != 'renewed'"
     needed = entries.select("labelhash", *EVENT_ORDER, "event", "end_time", "cost", *of_opening)
-    chunks = in_chunks(needed, "labelhash")
-    opened_here = F.count_if(F.expr(opening)).over(within_chunk("labelhash"))
+    chunks = Chunks(needed, "labelhash")
+    opened_here = F.count_if(F.expr(opening)).over(chunks.window)
     return (
-        with_carries(chunks, "labelhash", opened_before=Carry(F.sum, f"int({opening})"))
+        chunks.with_carries(chunks.rows, opened_before=Carry(F.sum, f"int({opening})"))
         .withColumn("spell_no", opened_here + F.expr("coalesce(opened_before, 0)"))
         .where("spell_no > 0")
         .groupBy("labelhash", "spell_no")

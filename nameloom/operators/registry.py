@@ -11,7 +11,7 @@ from nameloom.functions.hashing import child_node
 from nameloom.operators.joins import lookup
 from nameloom.operators.labels import with_label
 from nameloom.operators.ordering import event_struct, first_event, last_event, provenance, without_copies
-from nameloom.operators.sequences import Carry, in_chunks, with_carries, within_chunk
+from nameloom.operators.sequences import Carry, Chunks
 from nameloom.protocol import ADDR_REVERSE_NODE, ETH_NODE, REVERSE_NODE, ROOT_NODE, ZERO_ADDRESS
 
 # A label as people see it: its text, or the start of its hash if the text is unknown.
@@ -184,19 +184,19 @@ def ownership_history(changes: DataFrame) -> DataFrame:
 
     ``changes`` are the ``node_events`` that carry an owner. One that repeats the owner opens no version.
     """
-    window = within_chunk("node")
     owned = without_copies(changes.where("owner IS NOT NULL"), "block_timestamp", "node", "owner")
+    chunks = Chunks(owned, "node")
     versions = (
-        with_carries(in_chunks(owned, "node"), "node", before=Carry(F.max, event_struct("owner")))
-        .withColumn("previous_owner", F.coalesce(F.lag("owner").over(window), "before.owner"))
+        chunks.with_carries(chunks.rows, before=Carry(F.max, event_struct("owner")))
+        .withColumn("previous_owner", F.coalesce(F.lag("owner").over(chunks.window), "before.owner"))
         .where("owner IS DISTINCT FROM previous_owner")
     )
-    return with_carries(
-        versions, "node", earlier=Carry(F.sum, "1"), next_from=Carry(F.min, "block_timestamp", later=True)
+    return chunks.with_carries(
+        versions, earlier=Carry(F.sum, "1"), next_from=Carry(F.min, "block_timestamp", later=True)
     ).select(
         "node",
-        (F.row_number().over(window) + F.expr("coalesce(earlier, 0)")).alias("version_no"),
+        (F.row_number().over(chunks.window) + F.expr("coalesce(earlier, 0)")).alias("version_no"),
         "owner",
         F.col("block_timestamp").alias("valid_from"),
-        F.coalesce(F.lead("block_timestamp").over(window), "next_from").alias("valid_to"),
+        F.coalesce(F.lead("block_timestamp").over(chunks.window), "next_from").alias("valid_to"),
     )

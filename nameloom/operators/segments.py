@@ -30,7 +30,8 @@ def with_segment(profiles: DataFrame, segment_count: int = 4, seed: int = 7) ->
         .sortWithinPartitions("point")
         .select(array_to_vector("point").alias("features"), "count")
     )
-    model = KMeans(k=segment_count, seed=seed, weightCol="count", tol=1e-3).fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segment_count, seed=seed, weightCol="count", tol=1e-3, solver="row").fit(points)
     # Rounding removes the noise of summing the tasks' results in the order in which they finish.
     centres = sorted((centre.round(6).tolist() for centre in model.clusterCenters()), key=sum)
     distances = ", ".join(

@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from nameloom.functions.sqltext import one_of
 from nameloom.operators.ordering import EVENT_ORDER
-from nameloom.sources.scratch import materialize
+from nameloom.session import shuffle_partitions
+from nameloom.sources.scratch import collect_bounded, materialize
 
 CHUNK = "_chunk"
 
@@ -29,30 +32,37 @@ class Carry:
     later: bool = False
 
 
-def in_chunks(events: DataFrame, key: str) -> DataFrame:
-    """Number the chunks. The result is stored, as range boundaries are sampled and differ between runs."""
-    return materialize(events.repartitionByRange(key, *EVENT_ORDER).withColumn(CHUNK, F.spark_partition_id()))
-
-
-def within_chunk(key: str) -> WindowSpec:
-    """The window over one key's events in one chunk, in event order."""
-    return Window.partitionBy(key, CHUNK).orderBy(*EVENT_ORDER)
-
-
-def with_carries(chunks: DataFrame, key: str, **carries: Carry) -> DataFrame:
-    """Add one column per carry. It is null where the key has no rows in the chunks concerned."""
-    first_keys = chunks.groupBy(CHUNK).agg(F.min(key).alias(key)).select(key)
-    totals = (
-        chunks.join(F.broadcast(first_keys), key, "left_semi")
-        .groupBy(key, CHUNK)
-        .agg(*(carry.aggregate(F.expr(carry.expression)).alias(name) for name, carry in carries.items()))
-    )
-
-    def other_chunks(later: bool) -> WindowSpec:
-        ordered = Window.partitionBy(key).orderBy(F.desc(CHUNK) if later else F.asc(CHUNK))
+class Chunks:
+    """Events without copies, cut into chunks by a non-null text ``key`` and event order.
+
+    ``rows`` is a stored table, because range boundaries are sampled and would differ between evaluations.
+    ``window`` orders one key's events within one chunk.
+    """
+
+    def __init__(self, events: DataFrame, key: str):
+        self.key = key
+        ranges = events.repartitionByRange(key, *EVENT_ORDER)
+        self.rows = materialize(ranges.withColumn(CHUNK, F.spark_partition_id()))
+        self.window = Window.partitionBy(key, CHUNK).orderBy(*EVENT_ORDER)
+        ends = self.rows.groupBy(CHUNK).agg(F.min(key).alias("first"), F.max(key).alias("last"))
+        in_order = sorted(collect_bounded(ends, "chunks", shuffle_partitions(events.sparkSession)))
+        self._straddling = sorted({left.last for left, right in pairwise(in_order) if left.last == right.first})
+
+    def with_carries(self, rows: DataFrame, **carries: Carry) -> DataFrame:
+        """Add one column per carry to ``self.rows``, or to rows derived from them.
+
+        A carry is null where the key has no rows in the chunks concerned.
+        """
+        totals = (
+            rows.where(one_of(self.key, self._straddling))
+            .groupBy(self.key, CHUNK)
+            .agg(*(carry.aggregate(F.expr(carry.expression)).alias(name) for name, carry in carries.items()))
+        )
+        carried = totals.withColumns(
+            {name: carry.aggregate(name).over(self._other_chunks(carry)) for name, carry in carries.items()}
+        )
+        return rows.join(F.broadcast(carried), [self.key, CHUNK], "left")
+
+    def _other_chunks(self, carry: Carry) -> WindowSpec:
+        ordered = Window.partitionBy(self.key).orderBy(F.desc(CHUNK) if carry.later else F.asc(CHUNK))
         return ordered.rowsBetween(Window.unboundedPreceding, -1)
-
-    carried = totals.withColumns(
-        {name: carry.aggregate(name).over(other_chunks(carry.later)) for name, carry in carries.items()}
-    )
-    return chunks.join(F.broadcast(carried), [key, CHUNK], "left")

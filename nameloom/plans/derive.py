@@ -1,6 +1,7 @@
 """Intermediate tables computed straight from the source, for jobs that need no stored dataset.
 
-Each reads only the contracts, kinds of event and fields that it needs.
+Each reads only the contracts, kinds of event and fields that it needs. What an operator reads more than
+once is stored in between, so the logs are scanned once.
 """
 
 from __future__ import annotations
@@ -94,8 +95,13 @@ def ledger_entries(source: ChainSource) -> DataFrame:
     return registrations.ledger_entries(ledger_events(source))
 
 
+def ledger(source: ChainSource) -> DataFrame:
+    return registrations.ledger(materialize(ledger_entries(source)), dictionary(source))
+
+
 def periods(source: ChainSource, pool: str) -> DataFrame:
-    return registrations.periods(ledger_entries(source), dictionary(source), pool_prices(source, pool))
+    entries = materialize(ledger_entries(source))
+    return registrations.periods(entries, dictionary(source), pool_prices(source, pool))
 
 
 def active_names(source: ChainSource, as_of: datetime) -> DataFrame:

@@ -103,7 +103,8 @@ def resolver_text_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def text_record_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nodes that give a URL or carry a for-sale notice: a search by key, by value and for a value."""
-    relevant = _writes(spark, source_dir, *protocol.TEXT_KINDS).where("text_key IN ('url', 'notice')")
+    events = derive.events(ChainSource(spark, source_dir), *protocol.TEXT_KINDS)
+    relevant = records.standing_writes(events.where("text_key IN ('url', 'notice')"))
     found = records.text_records(relevant).select(
         "address",
         "node",

@@ -6,7 +6,7 @@ started alone, by any scheduler, and started again after a failure.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,7 +19,7 @@ from nameloom.operators import registry as registry_operators
 from nameloom.plans import derive, store, tables
 from nameloom.plans.steps import run_together
 from nameloom.sources.chain import ChainSource
-from nameloom.sources.dataset import RUN, Dataset, Table
+from nameloom.sources.dataset import RUN, Dataset
 
 OUTPUT_SCHEMAS = {
     tables.REGISTRY: (
@@ -60,9 +60,10 @@ class Run:
         events = self.dataset.read(tables.DECODED_REGISTRY).where(one_of("kind", protocol.NODE_KINDS))
         return registry_operators.node_events(events)
 
-    def replace_all(self, contents: Mapping[Table, DataFrame]) -> None:
-        writes = {table.name: partial(self.dataset.replace, table, rows) for table, rows in contents.items()}
-        run_together(self.dataset.spark, writes)
+    def ledger_events(self) -> DataFrame:
+        """The stored controller and registrar events together."""
+        controller, registrar = map(self.dataset.read, (tables.DECODED_CONTROLLER, tables.DECODED_REGISTRAR))
+        return controller.unionByName(registrar, allowMissingColumns=True)
 
 
 def setup(run: Run) -> None:
@@ -126,7 +127,8 @@ def registry_state(run: Run) -> None:
 def resolver_collections(run: Run) -> None:
     """Gather each node's records into lists, and summarise its edits."""
     events, writes = map(run.dataset.read, (tables.DECODED_RESOLVER, tables.RESOLVER_STATE))
-    run.replace_all(
+    store.replace_all(
+        run.dataset,
         {
             tables.RESOLVER_ACTIVITY: activity.resolver_activity(events),
             tables.TEXT_KEYS: records.text_keys(events),
@@ -135,17 +137,18 @@ def resolver_collections(run: Run) -> None:
             tables.ABIS: records.abis(writes),
             tables.INTERFACES: records.interfaces(writes),
             tables.AUTHORIZATIONS: records.authorizations(writes),
-        }
+        },
     )
 
 
 def registry_collections(run: Run) -> None:
     """Publish the name tree, and summarise each node's changes."""
-    run.replace_all(
+    store.replace_all(
+        run.dataset,
         {
             tables.REGISTRY_ACTIVITY: activity.registry_activity(run.node_events()),
             tables.NAME_HIERARCHY: registry_operators.hierarchy(run.dataset.read(tables.REGISTRY_STATE)),
-        }
+        },
     )
 
 
@@ -161,9 +164,8 @@ def registry(run: Run) -> None:
 
 def registration_periods(run: Run) -> None:
     """Build the registration periods table."""
-    controller, registrar = map(run.dataset.read, (tables.DECODED_CONTROLLER, tables.DECODED_REGISTRAR))
     periods = registrations.periods(
-        registrations.ledger_entries(controller.unionByName(registrar, allowMissingColumns=True)),
+        registrations.ledger_entries(run.ledger_events()),
         run.dataset.read(tables.LABEL_DICT),
         derive.pool_prices(run.source, run.price_pool),
     )

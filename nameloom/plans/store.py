@@ -1,7 +1,8 @@
-"""The steps that keep a dataset's growing tables current. Each can be repeated without harm."""
+"""The steps that write a dataset's tables. Each can be repeated without harm."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,11 +11,17 @@ from nameloom.operators import incremental
 from nameloom.plans import derive, tables
 from nameloom.plans.steps import run_together
 from nameloom.sources.chain import LOG_COLUMNS, LOG_SCHEMA, ChainSource
-from nameloom.sources.dataset import Dataset, MissingTable, Table
+from nameloom.sources.dataset import Dataset, Table
 
 _RAW_ORDER = ("family", "block_number", "log_index")
 
 
+def replace_all(dataset: Dataset, contents: Mapping[Table, DataFrame]) -> None:
+    """Replace several tables side by side."""
+    writes = {table.name: partial(dataset.replace, table, rows) for table, rows in contents.items()}
+    run_together(dataset.spark, writes)
+
+
 def load_dictionary(source: ChainSource, dataset: Dataset) -> None:
     """Load the label dictionary, unless the stored one has rows."""
     if not dataset.has_rows(tables.LABEL_DICT):
@@ -43,12 +50,7 @@ def append_registrar_events(events: DataFrame, dataset: Dataset) -> None:
 
 def ensure_checkpoint(dataset: Dataset) -> None:
     """Create the checkpoint table if it is missing, and give it a row of zeros if it is empty."""
-    counters = ("last_processed_block", "blocks_processed", "events_processed", "events_total")
-    zero = dataset.spark.range(1, numPartitions=1).selectExpr(
-        "'initialized' AS status",
-        *(f"0L AS {counter}" for counter in counters),
-        "current_timestamp() AS last_updated",
-    )
+    zero = incremental.no_progress(dataset.spark)
     dataset.create(tables.CHECKPOINT, zero.schema)
     if not dataset.has_rows(tables.CHECKPOINT):
         dataset.replace(tables.CHECKPOINT, zero)
@@ -57,19 +59,3 @@ def ensure_checkpoint(dataset: Dataset) -> None:
 def advance_checkpoint(logs: DataFrame, dataset: Dataset) -> None:
     """Upsert the checkpoint row from all tracked logs processed so far. The resolver family counts."""
     dataset.update(tables.CHECKPOINT, partial(incremental.progress, logs.where("family = 'resolver'")))
-
-
-def back_up(dataset: Dataset, backup: Dataset) -> list[Table]:
-    """Copy every table with its schema, layout and runs, so that the backup can be used as a dataset."""
-    original, copy = dataset.folder.uri() + "/", backup.folder.uri() + "/"
-    if original.startswith(copy) or copy.startswith(original):
-        raise ValueError(f"the backup {backup.root} overlaps the dataset {dataset.root}")
-    found = dataset.tables()
-    if not found:
-        raise MissingTable(f"there are no tables in {dataset.root}")
-
-    def copy_table(table: Table) -> None:
-        backup.replace(table, dataset.read(table), dataset.last_run(table))
-
-    run_together(dataset.spark, {table.name: partial(copy_table, table) for table in found}, at_once=4)
-    return found

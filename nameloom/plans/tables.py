@@ -20,6 +20,13 @@ DECODED_RESOLVER = Table("decoded_resolver", "Typed resolver events.", ("kind",)
 DECODED_CONTROLLER = Table("decoded_controller", "Typed controller events.", ("kind",))
 DECODED_REGISTRAR = Table("decoded_registrar", "Typed registrar events.", ("kind",), appendable=True)
 DECODED_WRAPPER = Table("decoded_wrapper", "Typed wrapper events.", ("kind",))
+DECODED = {
+    "registry": DECODED_REGISTRY,
+    "resolver": DECODED_RESOLVER,
+    "controller": DECODED_CONTROLLER,
+    "registrar": DECODED_REGISTRAR,
+    "wrapper": DECODED_WRAPPER,
+}
 
 REGISTRY_STATE = Table("registry_state", "Each node's creation, last owner, last resolver and short name.")
 RESOLVER_STATE = Table("resolver_state", "The last write to every record of every node.", ("kind",))

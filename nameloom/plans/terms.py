@@ -12,7 +12,6 @@ from nameloom.operators.ordering import LOG_KEY
 from nameloom.plans import derive, tables
 from nameloom.sources.chain import ChainSource
 from nameloom.sources.dataset import Dataset
-from nameloom.sources.scratch import materialize
 
 _PERIOD = (*LOG_KEY, "labelhash", "label", "event", "start_time", "end_time", "cost")
 
@@ -24,8 +23,7 @@ def price_ticks(spark: SparkSession, source_dir: str, price_pool: str = defaults
 
 def registration_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     """Registrations, renewals and migrations in one ledger, with labels filled in and costs in ETH."""
-    source = ChainSource(spark, source_dir)
-    return registrations.ledger(derive.ledger_entries(source), derive.dictionary(source))
+    return derive.ledger(ChainSource(spark, source_dir))
 
 
 def registration_periods(
@@ -39,9 +37,9 @@ def registration_periods(
 def periods_with_daily_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Registrations and renewals priced in dollars by calendar date, from the daily price feed."""
     source = ChainSource(spark, source_dir)
-    ledger = registrations.ledger(materialize(derive.ledger_entries(source)), derive.dictionary(source))
-    paid = prices.with_daily_price(ledger.where("event != 'migrated'"), source.table("daily_prices"), "start_time")
-    return paid.selectExpr(*_PERIOD, "ether_price", "cost * ether_price AS cost_usd")
+    paid = derive.ledger(source).where("event != 'migrated'")
+    priced = prices.with_daily_price(paid, source.table("daily_prices"), "start_time")
+    return priced.selectExpr(*_PERIOD, "ether_price", "cost * ether_price AS cost_usd")
 
 
 def periods_with_transactions(

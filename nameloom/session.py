@@ -28,3 +28,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session with ``SETTINGS`` and ``settings``. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("nameloom").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with in this session."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(initial or 0), int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -96,6 +96,7 @@ class Dataset:
 
     def replace(self, table: Table, rows: DataFrame, last_run: int = 1) -> None:
         """Make ``rows`` the table's content. Rows of an appendable table that name no run join the last."""
+        self._finish_update(table)
         if table.appendable and RUN not in rows.columns:
             rows = rows.withColumn(RUN, F.lit(last_run))
         _overwrite(rows, self.path(table), table.partitions)
@@ -116,15 +117,14 @@ class Dataset:
         last_run = self.last_run(table)
         run_no = run_no or last_run + 1
         if run_no > last_run:
-            declared = StructType([field for field in schema if field.name != RUN])
-            _overwrite(rows.to(declared), f"{self.path(table)}/{RUN}={run_no}", table.partition_by)
+            _overwrite(_conform(rows, schema), f"{self.path(table)}/{RUN}={run_no}", table.partition_by)
             self._mark_run(table, run_no)
 
     def update(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
         """Store ``change(stored rows)``. Partitions for which the result has no rows stay as they are."""
         self._finish_update(table)
         table, schema = self._require(table)
-        _overwrite(change(self.read(table)).to(schema), f"{self.root}/_staged/{table.name}")
+        _overwrite(_conform(change(self.read(table)), schema), f"{self.root}/_staged/{table.name}")
         self.folder.write_text(f"_staged/{table.name}.pending", _encode(table, schema))
         self._finish_update(table)
 
@@ -168,10 +168,11 @@ class DryRunDataset(Dataset):
         self._define(table, (rows.withColumn(RUN, F.lit(last_run)) if table.appendable else rows).schema)
 
     def append(self, table: Table, rows: DataFrame, run_no: int | None = None) -> None:
-        self.read(table).drop(RUN).unionByName(rows)
+        _conform(rows, self.read(table).schema)
 
     def update(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
-        self.read(table).unionByName(change(self.read(table)))
+        stored = self.read(table)
+        _conform(change(stored), stored.schema)
 
     def _finish_update(self, table: Table) -> None:
         """An unfinished update is left for a real run."""
@@ -183,6 +184,12 @@ class DryRunDataset(Dataset):
         return self._planned.get(name) or super()._definition(name)
 
 
+def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The table's declared columns of ``rows``. Fails if one is missing or has an incompatible type."""
+    declared = StructType([field for field in schema if field.name != RUN])
+    return rows.select(*declared.names).to(declared)
+
+
 def _overwrite(rows: DataFrame, path: str, partitions: tuple[str, ...] = (), mode: str = "static") -> None:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
     writer.partitionBy(*partitions).parquet(path)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from nameloom.operators import decode, extract
 from nameloom.operators.ordering import LOG_KEY
+from nameloom.session import shuffle_partitions
 from nameloom.sources.catalog import families_of
 from nameloom.sources.chain import SCHEMAS, ChainSource
 from nameloom.sources.dataset import Dataset, Table
@@ -90,16 +91,17 @@ class Feed:
         The table is split into hash buckets, and only those that a batch touches are read and rewritten.
         It gets as many as there are shuffle partitions when it is created.
         """
-        partitions = int(self.dataset.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = table.buckets or shuffle_partitions(self.dataset.spark)
         table = self.dataset.create(
-            replace(table, partition_by=(BUCKET,), buckets=table.buckets or partitions),
+            replace(table, partition_by=(BUCKET,), buckets=buckets),
             reduce(rows).withColumn(BUCKET, F.lit(0)).schema,
         )
         bucket = F.pmod(F.hash(*keys), F.lit(table.buckets))
 
         def store(batch: DataFrame, _: int) -> None:
             with _cached(reduce(batch)) as changes:
-                touched = [row[0] for row in collect_bounded(changes.select(bucket).distinct(), "buckets", table.buckets)]
+                in_batch = collect_bounded(changes.select(bucket).distinct(), "buckets", table.buckets)
+                touched = [number for (number,) in in_batch]
 
                 def merged(stored: DataFrame) -> DataFrame:
                     affected = stored.where(F.col(BUCKET).isin(touched)).drop(BUCKET)

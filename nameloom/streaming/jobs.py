@@ -15,7 +15,7 @@ from nameloom.operators.registrations import TOTAL_COST_WEI, in_eth
 from nameloom.sources.dataset import Table
 from nameloom.streaming.feed import Feed
 
-INGESTED_LOGS = Table("ingested_logs", "Tracked logs with their kind and decoded fields.", ("family",))
+INGESTED_LOGS = Table("ingested_logs", "Tracked logs with their kind and decoded fields.")
 UNIQUE_LOGS = Table("unique_logs", "Every tracked log exactly once.")
 LATEST_ADDRESSES = Table("latest_addresses", "The last address event of each node on each resolver.")
 LIVE_REGISTRY = Table("live_registry", "Each node's creation, last owner and last resolver.")
@@ -77,3 +77,9 @@ def priced_registrations(feed: Feed, price_pool: str = defaults.PRICE_POOL) -> S
         .select(*LOG_KEY, "kind", "labelhash", "name", "block_timestamp", in_eth(TOTAL_COST_WEI).alias("cost_eth"))
     )
     return feed.append(feed.without_replays(payments), PRICED_REGISTRATIONS, _PRICED_SCHEMA, priced)
+
+
+STREAMS = {
+    job.__name__: job
+    for job in (ingest, dedupe, latest_addresses, live_registry, daily_activity, priced_registrations)
+}

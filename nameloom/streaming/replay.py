@@ -10,6 +10,7 @@ from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nameloom import defaults
 from nameloom.operators.ordering import LOG_KEY, provenance
@@ -19,7 +20,7 @@ from nameloom.sources.dataset import RUN, Dataset, Table
 from nameloom.streaming import jobs
 from nameloom.streaming.feed import Feed
 
-_SPLIT_HISTORY = Table("history", "The log table cut into files by arrival time.")
+_SPLIT_HISTORY = Table("history", "The whole log table, dealt out over several files.", ("part",))
 
 
 def stream_ingest(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -81,13 +82,14 @@ def _history_feed(spark: SparkSession, source_dir: str, target: str | None = Non
     The table's own files are streamed in place. Only if it has too few is it cut up first.
     """
     source, dataset = ChainSource(spark, source_dir), Dataset(spark, target)
-    logs = source.logs()
-    if (files := len(logs.inputFiles())) >= batches:
-        return Feed(source, dataset, source.path("chain_logs"), files_per_batch=-(-files // batches))
-    inbox = Dataset(spark, f"{dataset.root}/_inbox")
-    if not inbox.exists(_SPLIT_HISTORY):
-        inbox.replace(_SPLIT_HISTORY, logs.repartitionByRange(batches, "loaded_at"))
-    return Feed(source, dataset, inbox.path(_SPLIT_HISTORY), files_per_batch=1)
+    folder, files = source.path("chain_logs"), source.logs().inputFiles()
+    if len(files) < batches:
+        inbox = Dataset(spark, f"{dataset.root}/_inbox")
+        if not inbox.exists(_SPLIT_HISTORY):
+            in_turn = F.monotonically_increasing_id() % batches
+            inbox.replace(_SPLIT_HISTORY, source.logs().withColumn("part", in_turn))
+        folder, files = inbox.path(_SPLIT_HISTORY), inbox.read(_SPLIT_HISTORY).inputFiles()
+    return Feed(source, dataset, folder, files_per_batch=max(len(files) // batches, 1))
 
 
 def _without_deadline(feed: Feed) -> Feed:
