@@ -18,6 +18,7 @@ from nameloom.plans.steps import StepFailed
 from nameloom.session import build_session
 from nameloom.sources.chain import ChainSource
 from nameloom.sources.dataset import Dataset, MissingTable
+from nameloom.sources.standard_events import event_catalog
 from nameloom.streaming.feed import Feed
 from nameloom.streaming.jobs import STREAMS
 
@@ -113,6 +114,11 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job(feed, **_accepted(job, options, "price_pool")).awaitTermination()
 
 
+def _catalog(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Make the event catalog of the standard contracts."""
+    _deliver(event_catalog(spark), options)
+
+
 def _locations(spark: SparkSession, options: argparse.Namespace) -> tuple[ChainSource, Dataset]:
     return ChainSource(spark, options.source), Dataset(spark, options.target)
 
@@ -175,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="trigger interval, such as '1 minute'; default: catch up and stop")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--max-delay-days", type=int, default=Feed.max_delay.days, help="how late logs may be")
+    add(_catalog, result)
     add(_jobs)
     run = add(_run, source, result)
     run.add_argument("job", choices=JOBS, metavar="JOB")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from nameloom.functions.sqltext import literal
 from nameloom.operators.extract import tracked_logs
+from nameloom.operators.joins import lookup
 from nameloom.operators.ordering import LOG_KEY
 from nameloom.sources.catalog import Contract
 from nameloom.sources.scratch import collect_bounded, materialize
@@ -34,7 +35,7 @@ def events_past_marks(events: DataFrame, stored: DataFrame) -> DataFrame:
     marks = stored.groupBy("kind").agg(F.unix_micros(F.max("block_timestamp")))
     for kind, micros in collect_bounded(marks, "kinds of event"):
         events = events.where(f"block_timestamp > timestamp_micros({micros}) OR kind != {literal(kind)}")
-    return events.join(stored, list(LOG_KEY), "left_anti")
+    return lookup(events, stored.select(*LOG_KEY).distinct(), *LOG_KEY, how="left_anti")
 
 
 def missing_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:

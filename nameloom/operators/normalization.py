@@ -25,17 +25,17 @@ from nameloom.functions.sqltext import case, literal
 ship_with_tasks(__name__)
 
 # Invisible characters that are dropped: soft hyphen, zero-width spaces and variation selectors.
-_IGNORED = regex.compile(r"[­​⁠⁤﻿\p{Variation_Selector}]")
+_IGNORED = regex.compile(r"[\u00ad\u200b\u2060\u2064\ufeff\p{Variation_Selector}]")
 # Exceptions to folding: sharp s and final sigma stay, and apostrophes and dashes each have one form.
 _FOLDED_AS = {"ß": "ß", "ẞ": "ß", "ς": "ς", "'": "’", **dict.fromkeys("‐‑‒–—―−", "-")}
 
 _PICTURE = r"(?:\p{Emoji_Modifier_Base}\p{Emoji_Modifier}|(?=\p{Emoji})\p{Extended_Pictographic})"
 _EMOJI = regex.compile(
-    r"[0-9#*]⃣|\p{Regional_Indicator}{2}|\U0001f3f4[\U000e0020-\U000e007e]+\U000e007f"
-    rf"|{_PICTURE}(?:‍{_PICTURE})*"
+    r"[0-9#*]\u20e3|\p{Regional_Indicator}{2}|\U0001f3f4[\U000e0020-\U000e007e]+\U000e007f"
+    rf"|{_PICTURE}(?:\u200d{_PICTURE})*"
 )
 # Stands for a whole emoji sequence in the rules. It is an ignored character, so no mapped name has it.
-_EMOJI_MARK = "️"
+_EMOJI_MARK = "\ufe0f"
 
 # The scripts, and mixtures of scripts, in which one label may be written.
 _WRITING_SYSTEMS = (

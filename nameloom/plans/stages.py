@@ -169,7 +169,7 @@ def registration_periods(run: Run) -> None:
         run.dataset.read(tables.LABEL_DICT),
         derive.pool_prices(run.source, run.price_pool),
     )
-    run.dataset.replace(tables.REGISTRATION_PERIODS, periods.orderBy("event_timestamp"))
+    store.replace_periods(periods, run.dataset)
 
 
 def reverse_records(run: Run) -> None:

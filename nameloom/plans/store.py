@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nameloom.operators import incremental
 from nameloom.plans import derive, tables
@@ -30,8 +31,9 @@ def load_dictionary(source: ChainSource, dataset: Dataset) -> None:
 
 def replace_raw_logs(source: ChainSource, dataset: Dataset) -> None:
     """Store all tracked logs anew, each family in order of block and log index."""
-    logs = derive.tracked_logs(source).select("family", *LOG_COLUMNS)
-    dataset.replace(tables.RAW_LOGS, logs.orderBy(*_RAW_ORDER))
+    # Copies tie on every column. Sorting by the input split as well spreads a flood of them over tasks.
+    logs = derive.tracked_logs(source).select("family", *LOG_COLUMNS, F.spark_partition_id().alias("split"))
+    dataset.replace(tables.RAW_LOGS, logs.orderBy(*_RAW_ORDER, "split").drop("split"))
 
 
 def append_raw_logs(source: ChainSource, dataset: Dataset) -> None:
@@ -48,6 +50,11 @@ def append_registrar_events(events: DataFrame, dataset: Dataset) -> None:
     dataset.append(tables.DECODED_REGISTRAR, incremental.events_past_marks(events, stored))
 
 
+def replace_periods(periods: DataFrame, dataset: Dataset) -> None:
+    """Store the registration periods in event order."""
+    dataset.replace(tables.REGISTRATION_PERIODS, periods.orderBy("event_timestamp", "log_index", "transaction_hash"))
+
+
 def ensure_checkpoint(dataset: Dataset) -> None:
     """Create the checkpoint table if it is missing, and give it a row of zeros if it is empty."""
     zero = incremental.no_progress(dataset.spark)

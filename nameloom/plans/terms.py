@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nameloom import defaults, protocol
 from nameloom.operators import prices, registrations, renewal_model, spending
 from nameloom.operators.ordering import LOG_KEY
-from nameloom.plans import derive, tables
+from nameloom.plans import derive, store, tables
 from nameloom.sources.chain import ChainSource
 from nameloom.sources.dataset import Dataset
 
@@ -30,8 +30,9 @@ def registration_periods(
     spark: SparkSession, source_dir: str, target: str | None = None, price_pool: str = defaults.PRICE_POOL
 ) -> DataFrame:
     """Store the duration, list price and premium of every ledger entry, in ETH and dollars, by time."""
-    periods = derive.periods(ChainSource(spark, source_dir), price_pool)
-    return Dataset(spark, target).publish(tables.REGISTRATION_PERIODS, periods.orderBy("event_timestamp"))
+    dataset = Dataset(spark, target)
+    store.replace_periods(derive.periods(ChainSource(spark, source_dir), price_pool), dataset)
+    return dataset.read(tables.REGISTRATION_PERIODS)
 
 
 def periods_with_daily_prices(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -186,7 +186,7 @@ class DryRunDataset(Dataset):
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The table's declared columns of ``rows``. Fails if one is missing or has an incompatible type."""
-    declared = StructType([field for field in schema if field.name != RUN])
+    declared = StructType([field for field in schema if field.name != RUN]).toNullable()
     return rows.select(*declared.names).to(declared)
 
 

@@ -7,10 +7,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from nameloom.functions.python import ship_with_tasks
 from nameloom.operators import decode, extract
 from nameloom.operators.ordering import LOG_KEY
 from nameloom.session import shuffle_partitions
@@ -19,6 +22,8 @@ from nameloom.sources.chain import SCHEMAS, ChainSource
 from nameloom.sources.dataset import Dataset, Table
 from nameloom.sources.scratch import collect_bounded
 
+ship_with_tasks(__name__)
+
 BUCKET = "bucket"
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -54,9 +59,14 @@ class Feed:
         return decode.decode(self.tracked_logs(*families_of(layouts)), layouts)
 
     def without_replays(self, logs: DataFrame) -> DataFrame:
-        """Each log once, whichever batches its copies arrive in."""
+        """Each log once, whichever batches its copies arrive in.
+
+        Streaming deduplication has no map-side step, so copies are first thinned out where they are read.
+        A flood of one log would otherwise all be shuffled to one task.
+        """
+        thinned = logs.mapInArrow(_first_copies, logs.schema)
         delay = f"{int(self.max_delay.total_seconds())} seconds"
-        return logs.withWatermark("block_timestamp", delay).dropDuplicatesWithinWatermark(list(LOG_KEY))
+        return thinned.withWatermark("block_timestamp", delay).dropDuplicatesWithinWatermark(list(LOG_KEY))
 
     def write_files(self, rows: DataFrame, table: Table) -> StreamingQuery:
         """Append the stream to a table through Spark's file sink, whose log makes batches atomic."""
@@ -117,6 +127,13 @@ class Feed:
         return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
 
 
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = pa.table({**{name: batch[name] for name in LOG_KEY}, "row": np.arange(len(batch))})
+        firsts = keys.group_by(list(LOG_KEY), use_threads=False).aggregate([("row", "min")])
+        yield batch.take(firsts["row_min"].combine_chunks())
+
+
 @contextmanager
 def _cached(rows: DataFrame) -> Iterator[DataFrame]:
     try:

@@ -9,46 +9,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from nameloom.defaults import PRICE_POOL
+from nameloom.sources.standard_events import STANDARD_EVENTS, catalog_row
 from tests.support.hashes import ROOT, keccak, label_hash, node_of
 
-# One line per layout: family, kind, event name, then the fields; a star marks an indexed one.
-CATALOG = """
-registry new_owner NewOwner *node:bytes32 *label:bytes32 owner:address
-registry registry_transfer Transfer *node:bytes32 owner:address
-registry new_resolver NewResolver *node:bytes32 resolver:address
-registry new_ttl NewTTL *node:bytes32 ttl:uint64
-resolver abi_changed ABIChanged *node:bytes32 *abi_content_type:uint256
-resolver addr_changed AddrChanged *node:bytes32 addr:address
-resolver address_changed AddressChanged *node:bytes32 coin_type:uint256 new_address:bytes
-resolver authorisation_changed AuthorisationChanged *node:bytes32 *owner:address *target:address \
-    is_authorised:bool
-resolver contenthash_changed ContenthashChanged *node:bytes32 hash:bytes
-resolver interface_changed InterfaceChanged *node:bytes32 *interface_id:bytes4 implementer:address
-resolver name_changed NameChanged *node:bytes32 name:string
-resolver pubkey_changed PubkeyChanged *node:bytes32 x:bytes32 y:bytes32
-resolver text_changed_v3 TextChanged *node:bytes32 *indexed_key:string text_key:string
-resolver text_changed_v4 TextChanged *node:bytes32 *indexed_key:string text_key:string text_value:string
-resolver version_changed VersionChanged *node:bytes32 new_version:uint64
-registrar name_migrated NameMigrated *labelhash:uint256 *owner:address expires:uint256
-registrar registrar_registered NameRegistered *labelhash:uint256 *owner:address expires:uint256
-registrar registrar_renewed NameRenewed *labelhash:uint256 expires:uint256
-registrar registrar_transfer Transfer *from_address:address *to_address:address *labelhash:uint256
-controller registered_v3 NameRegistered name:string *labelhash:bytes32 *owner:address cost:uint256 \
-    expires:uint256
-controller registered_v4 NameRegistered name:string *labelhash:bytes32 *owner:address base_cost:uint256 \
-    premium:uint256 expires:uint256
-controller controller_renewed NameRenewed name:string *labelhash:bytes32 cost:uint256 expires:uint256
-wrapper name_wrapped NameWrapped *node:bytes32 wire_name:bytes *owner:address fuses:uint32 expiry:uint64
-wrapper name_unwrapped NameUnwrapped *node:bytes32 *owner:address
-wrapper fuses_set FusesSet *node:bytes32 fuses:uint32
-wrapper expiry_extended ExpiryExtended *node:bytes32 expiry:uint64
-wrapper transfer_single TransferSingle *operator:address *from_address:address *to_address:address \
-    token_id:uint256 amount:uint256
-wrapper transfer_batch TransferBatch *operator:address *from_address:address *to_address:address \
-    token_ids:uint256[] amounts:uint256[]
-wrapper approval_for_all ApprovalForAll *owner:address *operator:address approved:bool
-"""
-
 _TEXT, _LONG, _TIME = pa.string(), pa.int64(), pa.timestamp("us", "UTC")
 _BLOCK = {"block_number": _LONG, "block_timestamp": _TIME}
 _PARAM = pa.struct({"name": _TEXT, "abi_type": _TEXT, "is_indexed": pa.bool_()})
@@ -140,18 +103,13 @@ class Chain:
         for address, family in CONTRACTS.items():
             mined = address == OLD_RESOLVER
             self.add("tracked_contracts", address=address, family=family, start_time=START, mine_calls=mined)
-        for line in CATALOG.strip().splitlines():
-            self.define(line)
-
-    def define(self, line: str) -> None:
-        family, kind, event_name, *fields = line.split()
-        params = [
-            {"name": name.lstrip("*"), "abi_type": abi_type, "is_indexed": name.startswith("*")}
-            for name, abi_type in (field.split(":") for field in fields)
-        ]
-        signature = f"{event_name}({','.join(param['abi_type'] for param in params)})"
-        names = {"kind": kind, "family": family, "event_name": event_name, "signature": signature}
-        self.layouts[kind] = self.add("event_catalog", **names, topic0=keccak(signature.encode()), params=params)
+        for family, events in STANDARD_EVENTS.items():
+            for kind, declared in events.items():
+                self.define(family, kind, declared)
+
+    def define(self, family: str, kind: str, declared: str) -> None:
+        row = catalog_row(family, kind, declared)
+        self.layouts[kind] = self.add("event_catalog", **row, topic0=keccak(row["signature"].encode()))
 
     def go_to(self, time: str | datetime) -> Chain:
         self.now = at(time) if isinstance(time, str) else time

@@ -87,8 +87,8 @@ class Money(Resolution):
         rows = []
         for entry in self.ledger:
             years = entry.end_time and int((entry.end_time - entry.start_time) / timedelta(days=1)) / 365.25
-            yearly = {3: 640, 4: 160}.get(len(entry.label or ""), 5)
-            row = Row(entry, years=years, yearly=yearly, list_usd=times(yearly, years), rate=self.rate(entry.start_time))
+            yearly, rate = {3: 640, 4: 160}.get(len(entry.label or ""), 5), self.rate(entry.start_time)
+            row = Row(entry, years=years, yearly=yearly, list_usd=times(yearly, years), rate=rate)
             if row.premium is None and None not in row.take("cost list_usd rate"):
                 row["premium"] = max(0, row.cost - row.list_usd / row.rate)
             rows.append(Row(row, premium_usd=times(row.premium, row.rate), month=month_of(row.start_time)))
@@ -125,7 +125,7 @@ class Money(Resolution):
 
     def active_names(self):
         names = {entry.labelhash: f"{entry.label}.eth" for entry in self.ledger if entry.label}
-        return [(key, names.get(key), expiry) for key, expiry in self.expiries().items() if status(expiry) != "released"]
+        return [(key, names.get(key), end) for key, end in self.expiries().items() if status(end) != "released"]
 
     def active_names_by_month(self):
         rows = []

@@ -79,7 +79,8 @@ class Upkeep(Resolution):
         return [log.take(f"{key} family block_number block_timestamp loaded_at") for log in late]
 
     def registrar_events_append(self):
-        events = [log for log in self.tracked if log.kind in ("name_migrated", "registrar_registered", "registrar_renewed")]
+        kinds = "name_migrated", "registrar_registered", "registrar_renewed"
+        events = [log for log in self.tracked if log.kind in kinds]
         columns = "kind transaction_hash log_index block_timestamp labelhash owner expires run_no"
         return [event.take(columns) for event in appended(events, RUN_TIMES, "loaded_at", "kind", "block_timestamp")]
 

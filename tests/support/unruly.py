@@ -18,7 +18,7 @@ _LABELS = [
     *"abc four alice alicf alce aalice laice bobby bobbby 12345 123456 a.b x.eth Upper eth é😀ß é😀ßßß é😃ßßß".split(),
     *("two words", "l" * 300, "l" * 299 + "m", ""),
 ]
-_TEXTS = ["", "for sale", "url", "notice", "URL", "a,b", 'q"\\\n\t', "é😀", "￿", b"\xff\xe2\x82", b"u\0rl", b"\0"]
+_TEXTS = ["", "for sale", "url", "notice", "URL", "a,b", 'q"\\\n\t', "é😀", "\uffff", b"\xff\xe2\x82", b"u\0rl", b"\0"]
 _CONTENT = "e301 f202 e401 e501 b803 bc03 bd03 011220 0112 e38100 e3 00 90b2ca05".split() + ["ff" * 12, ""]
 _NUMBERS = [0, 1, 2, 60, 501, 2**63 - 1, 2**63, 2**256 - 1]
 _AMOUNTS = [0, 10**15, 3 * 10**16, 10**18, 25 * 10**18, 2**64, 6 * 10**37, 10**38 - 1, 10**38]

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from nameloom.cli import main
 from nameloom.functions.content import with_content_pointer
 from nameloom.plans import decoding, derive, ingestion
 from nameloom.sources.chain import ChainSource
@@ -76,7 +77,7 @@ def test_text_is_utf8_and_only_text_records_lose_their_nuls(chain, run):
     chain.emit("name_changed", ROOT, raw)
     chain.set_text(ROOT, "key", raw)
     texts = run(decoding.decode_resolver_events).selectExpr("log_index", "coalesce(name, text_value) AS text")
-    assert in_log_order(texts, "text") == ["é\0�|�" + "x" * 100_000, "é�|�" + "x" * 100_000]
+    assert in_log_order(texts, "text") == ["é\0\ufffd|\ufffd" + "x" * 100_000, "é\ufffd|\ufffd" + "x" * 100_000]
 
 
 def test_lists_keep_their_order_and_may_be_empty(chain, run):
@@ -88,8 +89,8 @@ def test_lists_keep_their_order_and_may_be_empty(chain, run):
 
 
 def test_a_new_kind_of_event_needs_only_a_catalog_row(spark, chain, tmp_path):
-    chain.define("legacy_registrar bid's Bid *bidder:address *stage:uint8 expires:string seal:bytes4 by:address[]")
-    chain.define("legacy_registrar paused Paused")
+    chain.define("legacy_registrar", "bid's", "Bid *who:address *stage:uint8 expires:string seal:bytes4 by:address[]")
+    chain.define("legacy_registrar", "paused", "Paused")
     chain.emit("bid's", wallet(1), 3, "never", 0xAB << 248, [wallet(2)])
     chain.emit("paused")
     chain.register("alice", "2030-01-01")
@@ -100,6 +101,12 @@ def test_a_new_kind_of_event_needs_only_a_catalog_row(spark, chain, tmp_path):
     assert_same(stream_ingest(spark, folder).select("kind"), [("bid's",), ("paused",), ("registered_v3",)])
 
 
+def test_the_standard_catalog_is_that_of_the_sample_tables(spark, sample_tables, tmp_path):
+    assert main(["catalog", "--output", f"{tmp_path}/catalog"], spark) == 0
+    sample = spark.read.parquet(f"{sample_tables}/sf0.001/event_catalog.parquet")
+    assert_same(spark.read.parquet(f"{tmp_path}/catalog").select(*sample.columns), sample)
+
+
 def test_a_missing_layout_is_named(spark, chain, tmp_path):
     with pytest.raises(ValueError, match="no layout for bid"):
         derive.events(ChainSource(spark, chain.write(tmp_path)), "bid")

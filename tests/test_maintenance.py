@@ -68,7 +68,10 @@ def test_declared_output_schemas_are_those_that_the_stages_write(dataset):
 
 
 def test_raw_logs_and_periods_are_stored_in_order(spark, dataset):
-    orders = {"raw_logs/run_no=1/family=resolver": ["block_number", "log_index"], "registration_periods": ["start_time"]}
+    orders = {
+        "raw_logs/run_no=1/family=resolver": ["block_number", "log_index"],
+        "registration_periods": ["event_timestamp"],
+    }
     for folder, order in orders.items():
         parts = sorted(Path(dataset.root, folder).glob("*.parquet"))
         keys = [row for part in parts for row in spark.read.parquet(str(part)).select(*order).collect()]
