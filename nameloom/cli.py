@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nameloom import defaults
 from nameloom.jobs import JOBS
-from nameloom.plans import maintenance, views
+from nameloom.plans import maintenance, store, views
 from nameloom.plans.stages import STAGES, Run, run_stages
 from nameloom.plans.steps import StepFailed
 from nameloom.session import build_session
@@ -49,8 +49,12 @@ def _jobs() -> int:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one job on the source tables."""
-    job = JOBS[options.job]
-    _deliver(job(spark, options.source, **_accepted(job, options, "target", "as_of", "price_pool")), options)
+    job, inputs = JOBS[options.job], options.source
+    if options.logs_from:
+        if "inputs" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{options.job} streams the source's own files and cannot take --logs-from")
+        inputs = store.from_raw_logs(ChainSource(spark, options.source), Dataset(spark, options.logs_from))
+    _deliver(job(spark, inputs, **_accepted(job, options, "target", "as_of", "price_pool")), options)
 
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -186,4 +190,5 @@ def _parser() -> argparse.ArgumentParser:
     run = add(_run, source, result)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--target", help="dataset folder for jobs that store tables; default: scratch space")
+    run.add_argument("--logs-from", help="dataset whose raw logs a report reads instead of the whole chain")
     return parser

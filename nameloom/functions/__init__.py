@@ -1 +1 @@
-"""Column-level building blocks: payload readers, hashes, content hashes, spelling rules and UTC time."""
+"""Column-level building blocks: payload readers, hashes and UTC time."""

@@ -54,8 +54,10 @@ def without_payload(events: DataFrame) -> DataFrame:
 
     Content hash events keep their ``data``, because that record is also published undecoded.
     """
-    kept = F.expr("if(kind = 'contenthash_changed', data, NULL)")
-    return events.withColumn("data", kept).drop("topics", "transaction_index", "loaded_at")
+    slim = events.drop("topics", "transaction_index", "loaded_at")
+    if "hash" not in slim.columns:
+        return slim.drop("data")
+    return slim.withColumn("data", F.expr("if(kind = 'contenthash_changed', data, NULL)"))
 
 
 def head_of(field: Field) -> str:

@@ -55,9 +55,10 @@ def hashed_words(wordlist: DataFrame) -> DataFrame:
     return words.withColumn("labelhash", labelhash("label"))
 
 
-def recover_labels(unknown: DataFrame, wordlist: DataFrame) -> DataFrame:
-    """The ``unknown_labels`` that some word of the list hashes to."""
-    return unknown.join(hashed_words(wordlist), "labelhash").select("labelhash", "label", "node_count")
+def recover_labels(in_use: DataFrame, wordlist: DataFrame) -> DataFrame:
+    """The unknown ``labels_in_use`` that some word of the list hashes to."""
+    matches = unknown_labels(in_use).join(hashed_words(wordlist), "labelhash")
+    return matches.select("labelhash", "label", "node_count")
 
 
 def completed_from(in_use: DataFrame, wordlist: DataFrame) -> DataFrame:
@@ -83,11 +84,6 @@ def revealed_words(events: DataFrame) -> DataFrame:
     return events.selectExpr(f"explode({words}) AS name")
 
 
-def as_dictionary_rows(labels: DataFrame) -> DataFrame:
-    """Labels with hex hashes in the dictionary's own form."""
-    return labels.select(hash_bytes("labelhash").alias("labelhash"), "label")
-
-
 def audit_preimages(preimages: DataFrame) -> DataFrame:
     """The distinct unsound entries of a preimage list, each with its first problem and its row count."""
     problem = (

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nameloom.functions.content import with_content_pointer
 from nameloom.functions.sqltext import one_of
+from nameloom.operators.content import with_content_pointer
 from nameloom.operators.ordering import last_event, latest, provenance
 from nameloom.protocol import TEXT_KINDS, ZERO_ADDRESS
 

@@ -1,34 +1,20 @@
-"""Registrations, renewals and migrations: their ledger, their prices and when names expire."""
+"""Registrations, renewals and migrations: their ledger and their prices."""
 
 from __future__ import annotations
 
-from datetime import date, datetime
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nameloom.functions.sqltext import one_of
-from nameloom.functions.times import (
-    MICROS_PER_DAY,
-    expiry_status,
-    expiry_time,
-    unreleased,
-    utc_date,
-    utc_month,
-    whole_days,
-)
+from nameloom.functions.times import expiry_time, whole_days
 from nameloom.operators.joins import lookup
-from nameloom.operators.labels import hashed_words, with_label
-from nameloom.operators.ordering import EVENT_ORDER, LOG_KEY, last_event, without_copies
+from nameloom.operators.labels import with_label
+from nameloom.operators.ordering import LOG_KEY, last_event, without_copies
 from nameloom.operators.prices import with_rate
-from nameloom.operators.sequences import Carry, Chunks
-from nameloom.protocol import (
-    GRACE_DAYS,
-    LEDGER_KINDS,
-    SHORT_LABEL_USD_PER_YEAR,
-    STANDARD_USD_PER_YEAR,
-    WEI_PER_ETH,
-)
+from nameloom.protocol import LEDGER_KINDS, SHORT_LABEL_USD_PER_YEAR, STANDARD_USD_PER_YEAR, WEI_PER_ETH
+
+# What every table of periods starts with.
+PERIOD_COLUMNS = (*LOG_KEY, "labelhash", "label", "event", "start_time", "end_time", "cost")
 
 # The newest controller reports the two parts of the cost instead of their sum.
 TOTAL_COST_WEI = "if(kind = 'registered_v4', try_add(base_cost, premium), cost)"
@@ -46,7 +32,7 @@ def ledger_entries(events: DataFrame, *more: str) -> DataFrame:
     """One row per registration, renewal and migration: its own ``name``, amounts in ETH and ``more``."""
     cost = f"if(kind = 'name_migrated', 0, {TOTAL_COST_WEI})"
     return without_copies(
-        _ledger_events(events),
+        term_events(events),
         "block_timestamp",
         "labelhash",
         "name",
@@ -64,11 +50,8 @@ def ledger(entries: DataFrame, dictionary: DataFrame) -> DataFrame:
 
     A renewal starts at its own time, not at the previous expiry, so the periods of a name overlap.
     """
-    labels = _registered_names(entries, dictionary).select("labelhash", "label")
-    leading = [*LOG_KEY, "labelhash", "label", "event"]
-    return lookup(entries, labels, "labelhash").selectExpr(
-        *leading, "block_timestamp AS start_time", f"* EXCEPT ({', '.join(leading)}, block_timestamp, name)"
-    )
+    labelled = lookup(entries, registered_names(entries, dictionary), "labelhash")
+    return labelled.withColumnRenamed("block_timestamp", "start_time").select(*PERIOD_COLUMNS, "base_cost", "premium")
 
 
 def periods(entries: DataFrame, dictionary: DataFrame, prices: DataFrame) -> DataFrame:
@@ -79,7 +62,8 @@ def periods(entries: DataFrame, dictionary: DataFrame, prices: DataFrame) -> Dat
     tiers = " ".join(f"WHEN {length} THEN {usd}D" for length, usd in SHORT_LABEL_USD_PER_YEAR.items())
     above_list = "cost - base_cost_usd / eth_usd_rate"
     return (
-        ledger(with_rate(entries, prices, "block_timestamp"), dictionary)
+        lookup(with_rate(entries, prices, "block_timestamp"), registered_names(entries, dictionary), "labelhash")
+        .withColumnRenamed("block_timestamp", "start_time")
         .withColumns(
             {
                 "duration_years": whole_days("start_time", "end_time") / 365.25,
@@ -113,133 +97,14 @@ def with_transactions(rows: DataFrame, transactions: DataFrame) -> DataFrame:
     return lookup(rows, details, "transaction_hash")
 
 
-def expiries(events: DataFrame) -> DataFrame:
-    """The latest expiry ever announced for each label hash, as ``expires_at``."""
-    return _ledger_events(events).groupBy("labelhash").agg(F.max("end_time").alias("expires_at"))
-
-
-def active_names(events: DataFrame, dictionary: DataFrame, as_of: datetime) -> DataFrame:
-    """The registrations that are unexpired or within their grace period at ``as_of``."""
-    return (
-        _registered_names(_ledger_events(events), dictionary)
-        .where(unreleased("expires_at", as_of))
-        .selectExpr("labelhash", "concat(nullif(label, ''), '.eth') AS name", "expires_at")
-    )
-
-
-def word_availability(wordlist: DataFrame, name_expiries: DataFrame, as_of: datetime) -> DataFrame:
-    """Every distinct word of the list with the expiry and status of the name that it spells."""
-    return (
-        hashed_words(wordlist)
-        .join(name_expiries, "labelhash", "left")
-        .selectExpr("label AS word", "labelhash", "expires_at")
-        .withColumn("status", expiry_status("expires_at", as_of))
-    )
-
-
-def status_by_month(events: DataFrame, first_month: date, last_month: date) -> DataFrame:
-    """How many names were registered, in grace and released at the start of each month, as known then.
-
-    Names are not paired with months. Each name emits +1 in the month in which it enters a state and -1
-    when it leaves it, and a running sum over the months gives the counts.
-    """
-    first = f"DATE '{first_month.replace(day=1)}'"
-    months = 12 * (last_month.year - first_month.year) + last_month.month - first_month.month + 1
-
-    def first_month_from(time: str, days_later: int = 0) -> Column:
-        """The number of the first month that starts at or after a time."""
-        day = utc_date(f"timestamp_micros(unix_micros({time}) + {days_later * MICROS_PER_DAY} - 1)")
-        return 12 * (F.year(day) - first_month.year) + F.month(day) - first_month.month + 1
-
-    # After this aggregation a name has at most one row per month, which bounds the window below.
-    announced = (
-        _ledger_events(events)
-        .withColumn("since", F.greatest(first_month_from("block_timestamp"), F.lit(0)))
-        .where(f"end_time IS NOT NULL AND since < {months}")
-        .groupBy("labelhash", "since")
-        .agg(F.max("end_time").alias("end_time"))
-    )
-    history = Window.partitionBy("labelhash").orderBy("since")
-    stretches = announced.select(
-        "since",
-        F.lead("since", default=months).over(history).alias("until"),
-        F.max("end_time").over(history).alias("expiry"),
-    )
-    ends = {
-        "known": F.col("until"),
-        "unexpired": F.least("until", first_month_from("expiry")),
-        "unreleased": F.least("until", first_month_from("expiry", GRACE_DAYS)),
-    }
-    changes = (
-        stretches.withColumns(ends)
-        .unpivot("since", list(ends), "state", "left_in")
-        .where("since < left_in")
-        .selectExpr("state", "stack(2, since, 1, left_in, -1) AS (month_no, change)")
-        .where(f"month_no < {months}")
-    )
-    calendar = events.sparkSession.range(months, numPartitions=1).selectExpr("int(id) AS month_no")
-    so_far = Window.orderBy("month_no")
-    return (
-        changes.unionByName(calendar, allowMissingColumns=True)
-        .groupBy("month_no")
-        .agg(*(F.expr(f"sum(if(state = '{state}', change, 0)) AS {state}") for state in ends))
-        .withColumns({state: F.sum(state).over(so_far) for state in ends})
-        .selectExpr(
-            f"add_months({first}, month_no) AS month",
-            "unexpired AS registered",
-            "unreleased - unexpired AS in_grace",
-            "known - unreleased AS released",
-        )
-    )
-
-
-def spells(entries: DataFrame, *of_opening: str) -> DataFrame:
-    """Each name's ``ledger_entries`` split into spells: an opening and the renewals before the next one.
-
-    Renewals before any opening are ignored. ``of_opening`` names further columns to take from the opening.
-    """
-    opening = "event != 'renewed'"
-    needed = entries.select("labelhash", *EVENT_ORDER, "event", "end_time", "cost", *of_opening)
-    chunks = Chunks(needed, "labelhash")
-    opened_here = F.count_if(F.expr(opening)).over(chunks.window)
-    return (
-        chunks.with_carries(chunks.rows, opened_before=Carry(F.sum, f"int({opening})"))
-        .withColumn("spell_no", opened_here + F.expr("coalesce(opened_before, 0)"))
-        .where("spell_no > 0")
-        .groupBy("labelhash", "spell_no")
-        .agg(
-            F.expr(f"max(event) FILTER (WHERE {opening}) AS opened_by"),
-            F.expr("min(block_timestamp) AS started_at"),
-            F.expr(f"max(end_time) FILTER (WHERE {opening}) AS first_end_time"),
-            F.expr("max(end_time) AS last_end_time"),
-            F.expr("count(*) - 1 AS renewals"),
-            F.expr("coalesce(sum(cost), 0) AS total_cost"),
-            *(F.expr(f"max({column}) FILTER (WHERE {opening}) AS {column}") for column in of_opening),
-        )
-    )
-
-
-def renewal_cohorts(name_spells: DataFrame, as_of: datetime) -> DataFrame:
-    """Per month of opening: the spells, those whose first term and grace are over, and the share renewed."""
-    return (
-        name_spells.withColumn("is_due", ~unreleased("first_end_time", as_of))
-        .groupBy(utc_month("started_at").alias("cohort_month"), "opened_by")
-        .agg(
-            F.expr("count(*) AS spells"),
-            F.expr("count_if(is_due) AS due"),
-            F.expr("count_if(is_due AND renewals > 0) AS renewed"),
-        )
-        .withColumn("renewal_rate", F.try_divide("renewed", "due"))
-    )
-
-
-def _ledger_events(events: DataFrame) -> DataFrame:
+def term_events(events: DataFrame) -> DataFrame:
+    """The events that set a name's term, with what happened as ``event`` and the new ``end_time``."""
     return events.where(f"{one_of('kind', LEDGER_KINDS)} AND labelhash IS NOT NULL").withColumns(
         {"event": F.expr(LEDGER_EVENT), "end_time": expiry_time("expires")}
     )
 
 
-def _registered_names(entries: DataFrame, dictionary: DataFrame) -> DataFrame:
+def registered_names(entries: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Per label hash: its expiry, and the label of its last event that has one.
 
     A migration carries no name, so its label is the dictionary's. That is joined after the aggregation,

@@ -18,7 +18,7 @@ from nameloom import protocol
 from nameloom.functions.hashing import child_node
 from nameloom.functions.sqltext import literal, one_of
 from nameloom.functions.times import MICROS_PER_DAY, period_number, unreleased, whole_days
-from nameloom.operators import registrations
+from nameloom.operators import registrations, spells
 from nameloom.operators.joins import lookup
 from nameloom.sources.scratch import materialize
 
@@ -51,9 +51,9 @@ def examples(ledger_events: DataFrame, use_events: DataFrame, train_until: datet
     A registration is ``open`` while it can still be renewed. Otherwise it is for ``train`` if its first
     term ended before ``train_until``, else for ``test``. No feature looks at renewals.
     """
-    spells = registrations.spells(registrations.ledger_entries(ledger_events, "owner"), "name", "owner")
+    all_spells = spells.split_ledger(registrations.ledger_entries(ledger_events, "owner"), "name", "owner")
     bought = materialize(
-        spells.where("opened_by = 'registered' AND first_end_time IS NOT NULL").withColumns(
+        all_spells.where("opened_by = 'registered' AND first_end_time IS NOT NULL").withColumns(
             {
                 "day": period_number("started_at", MICROS_PER_DAY),
                 "term_days": whole_days("started_at", "first_end_time"),

@@ -46,6 +46,12 @@ def reverse_records(writes: DataFrame) -> DataFrame:
     return matches.selectExpr("addr AS address", "reverse_name AS name").distinct()
 
 
+def on_current_resolver(writes: DataFrame, current_resolvers: DataFrame) -> DataFrame:
+    """The standing writes on the resolver that the registry names for their node, where clients look."""
+    named = current_resolvers.selectExpr("node", "resolver AS address")
+    return lookup(writes, named, *records.HOLDER, how="left_semi")
+
+
 def unvalidated_claims(writes: DataFrame) -> DataFrame:
     """All claimed names without the forward check. ``address`` is the start of the node, not a wallet."""
     return _claims(writes).selectExpr("substring(node, 1, 42) AS address", "reverse_name AS name").distinct()
@@ -80,13 +86,13 @@ def claimed_names(name_events: DataFrame, calls: DataFrame) -> DataFrame:
     return by_event.union(calls.select("domain_name")).distinct()
 
 
-def primary_names(reverse_table: DataFrame) -> DataFrame:
+def smallest_names(reverse_table: DataFrame) -> DataFrame:
     """One name per wallet of the reverse records table: the smallest."""
     return reverse_table.groupBy("address").agg(F.min("name").alias("name"))
 
 
 def with_party_names(transactions: DataFrame, names: DataFrame) -> DataFrame:
-    """Add the ``primary_names`` of each transaction's sender and receiver as ``from_name`` and ``to_name``."""
+    """Add the ``smallest_names`` of each transaction's sender and receiver as ``from_name`` and ``to_name``."""
     for side in ("from", "to"):
         of_side = names.selectExpr(f"address AS {side}_address", f"name AS {side}_name")
         transactions = lookup(transactions, of_side, f"{side}_address")

@@ -30,19 +30,23 @@ def full_names(edges: DataFrame, dictionary: DataFrame) -> DataFrame:
     return chains.selectExpr("node", "path AS full_name", "steps AS depth", f"above = '{ROOT_NODE}' AS rooted")
 
 
-def subname_status(edges: DataFrame, expiries: DataFrame, as_of: datetime) -> DataFrame:
-    """Every node below a second-level name, with that name's node, distance, expiry and status."""
+def inherited_status(edges: DataFrame, expiries: DataFrame, as_of: datetime) -> DataFrame:
+    """Every node under ``eth`` with the second-level name that it belongs to, and that name's expiry and status.
+
+    That name is ``top_node``, ``levels_below`` steps up; a second-level name is its own top.
+    """
     edges = materialize(edges)
     below = edges.where(f"parent_node != '{ETH_NODE}'")
     chains = _climb(below.selectExpr("node", "parent_node", "cast(NULL AS string) AS path"))
     tops = (
         edges.where(f"parent_node = '{ETH_NODE}'")
         .join(expiries, "labelhash", "left")
-        .selectExpr("node AS above", "expires_at")
+        .selectExpr("node AS top_node", "expires_at")
     )
+    subnames = chains.selectExpr("node", "above AS top_node", "steps AS levels_below")
     return (
-        lookup(chains, tops, "above", how="inner")
-        .selectExpr("node", "above AS top_node", "steps AS levels_below", "expires_at")
+        tops.selectExpr("top_node AS node", "top_node", "0 AS levels_below", "expires_at")
+        .unionByName(lookup(subnames, tops, "top_node", how="inner"))
         .withColumn("status", expiry_status("expires_at", as_of))
     )
 

@@ -1,5 +1,6 @@
 """Jobs: operators wired to the input tables and to stored datasets.
 
-Every job is a function ``job(spark, source_dir, ...)`` that returns a DataFrame. Jobs that store tables
-also take ``target``, a dataset folder; without one they work in a new folder of the shared scratch space.
+Every job is a function ``job(spark, inputs, ...)`` that returns a DataFrame. ``inputs`` is the folder of
+the input tables, or a ``ChainSource``. Jobs that store tables also take ``target``, a dataset folder;
+without one they work in a new folder of the shared scratch space.
 """

@@ -7,75 +7,75 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from nameloom import protocol
-from nameloom.functions.content import with_content_pointer
 from nameloom.operators import decode, families, quality
+from nameloom.operators.content import with_content_pointer
 from nameloom.operators.ordering import LOG_KEY, without_copies
 from nameloom.plans import derive, tables
-from nameloom.sources.chain import ChainSource
+from nameloom.sources.chain import Inputs, open_source
 from nameloom.sources.dataset import Dataset, Table
 
 
-def decode_registry_events(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def decode_registry_events(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
     """Store the registry's owner, resolver and lifetime events by kind."""
-    stored = _store_decoded(spark, source_dir, target, tables.DECODED_REGISTRY, protocol.REGISTRY_KINDS)
+    stored = _store_decoded(spark, inputs, target, tables.DECODED_REGISTRY, protocol.REGISTRY_KINDS)
     return families.registry_events(stored)
 
 
-def decode_resolver_events(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def decode_resolver_events(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
     """Store the resolvers' address, text, content, name, key, interface and permission events by kind."""
-    stored = _store_decoded(spark, source_dir, target, tables.DECODED_RESOLVER, protocol.RESOLVER_KINDS)
+    stored = _store_decoded(spark, inputs, target, tables.DECODED_RESOLVER, protocol.RESOLVER_KINDS)
     return families.resolver_events(stored)
 
 
-def decode_controller_events(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def decode_controller_events(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
     """Store the registrations and renewals of all controller versions by kind, with exact costs."""
-    stored = _store_decoded(spark, source_dir, target, tables.DECODED_CONTROLLER, protocol.CONTROLLER_KINDS)
+    stored = _store_decoded(spark, inputs, target, tables.DECODED_CONTROLLER, protocol.CONTROLLER_KINDS)
     return families.controller_events(stored)
 
 
-def decode_registrar_events(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def decode_registrar_events(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
     """Store the registrar's migrations, registrations, renewals and token transfers by kind."""
-    stored = _store_decoded(spark, source_dir, target, tables.DECODED_REGISTRAR, protocol.REGISTRAR_KINDS)
+    stored = _store_decoded(spark, inputs, target, tables.DECODED_REGISTRAR, protocol.REGISTRAR_KINDS)
     return families.registrar_events(stored)
 
 
-def decode_wrapper_events(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def decode_wrapper_events(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
     """Store the wrapper's wraps, unwraps, fuse and expiry changes, transfers and approvals by kind."""
-    stored = _store_decoded(spark, source_dir, target, tables.DECODED_WRAPPER, protocol.WRAPPER_KINDS)
+    stored = _store_decoded(spark, inputs, target, tables.DECODED_WRAPPER, protocol.WRAPPER_KINDS)
     return families.wrapper_events(stored)
 
 
-def decode_by_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+def decode_by_catalog(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every field of every event as text, from the catalog alone, so a new kind of event needs no code."""
-    source = ChainSource(spark, source_dir)
+    source = open_source(spark, inputs)
     events = decode.events_of(derive.tracked_logs(source), source.layouts())
     fields = decode.parameters(without_copies(events, "family", "kind", "data", "topics"), source.layouts())
     return fields.select(*LOG_KEY, "param_name", "family", "kind", "param_value")
 
 
-def content_pointers(spark: SparkSession, source_dir: str) -> DataFrame:
+def content_pointers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every content hash ever set, with its storage network and in readable form."""
-    events = derive.events(ChainSource(spark, source_dir), "contenthash_changed")
+    events = derive.events(open_source(spark, inputs), "contenthash_changed")
     pointers = with_content_pointer(without_copies(events, "address", "node", "hash"))
     return pointers.select(*LOG_KEY, "address", "node", "raw_contenthash", "content_type", "decoded_contenthash")
 
 
-def malformed_log_audit(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def malformed_log_audit(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
     """Quarantine the tracked logs that cannot be fully decoded, and list them with the reason."""
-    source = ChainSource(spark, source_dir)
+    source = open_source(spark, inputs)
     bad = quality.malformed_logs(derive.tracked_logs(source), source.layouts())
     stored = Dataset(spark, target).publish(tables.QUARANTINE, bad)
     return stored.select(*LOG_KEY, "address", "family", "kind", "problem")
 
 
-def registrar_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+def registrar_reconciliation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The registrations and renewals on which the controllers and the registrar disagree."""
     kinds = (*protocol.CONTROLLER_KINDS, "registrar_registered", "registrar_renewed")
-    return quality.reconcile_registrar(derive.events(ChainSource(spark, source_dir), *kinds))
+    return quality.reconcile_registrar(derive.events(open_source(spark, inputs), *kinds))
 
 
 def _store_decoded(
-    spark: SparkSession, source_dir: str, target: str | None, table: Table, kinds: Sequence[str]
+    spark: SparkSession, inputs: Inputs, target: str | None, table: Table, kinds: Sequence[str]
 ) -> DataFrame:
-    events = derive.events(ChainSource(spark, source_dir), *kinds)
+    events = derive.events(open_source(spark, inputs), *kinds)
     return Dataset(spark, target).publish(table, decode.without_payload(events))

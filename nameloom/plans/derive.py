@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from nameloom import protocol
 from nameloom.functions.sqltext import one_of
-from nameloom.operators import decode, extract, labels, prices, records, registrations, registry, resolution
+from nameloom.operators import decode, expiry, extract, labels, prices, records, registrations, registry, resolution
 from nameloom.sources.catalog import families_of
 from nameloom.sources.chain import ChainSource
 from nameloom.sources.scratch import materialize
@@ -48,9 +48,14 @@ def pool_prices(source: ChainSource, pool: str) -> DataFrame:
 def node_events(source: ChainSource, kinds: tuple[str, ...] = protocol.NODE_KINDS) -> DataFrame:
     """Registry events of the given kinds, keyed by the node that they are about."""
     chosen = events(source, *protocol.NODE_KINDS).where(one_of("kind", kinds))
+    # Without new_owner events both choices give the same rows, and "parent" needs no hashing step.
     return registry.node_events(chosen, "child" if "new_owner" in kinds else "parent")
 
 
+def current_resolvers(source: ChainSource) -> DataFrame:
+    return registry.current_resolvers(registry.node_state(node_events(source, ("new_resolver",))))
+
+
 def tree_edges(source: ChainSource) -> DataFrame:
     return registry.tree_edges(events(source, "new_owner"))
 
@@ -105,4 +110,4 @@ def periods(source: ChainSource, pool: str) -> DataFrame:
 
 
 def active_names(source: ChainSource, as_of: datetime) -> DataFrame:
-    return registrations.active_names(ledger_events(source), dictionary(source), as_of)
+    return expiry.active_names(ledger_events(source), dictionary(source), as_of)

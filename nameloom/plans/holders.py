@@ -9,43 +9,43 @@ from pyspark.sql import DataFrame, SparkSession
 from nameloom import defaults, protocol
 from nameloom.operators import holdings, segments, spending, wallets
 from nameloom.plans import derive
-from nameloom.sources.chain import ChainSource
+from nameloom.sources.chain import Inputs, open_source
 
 
-def token_holders(spark: SparkSession, source_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
+def token_holders(spark: SparkSession, inputs: Inputs, as_of: datetime = defaults.AS_OF) -> DataFrame:
     """Wallets ranked by the number of unreleased names whose registrar token they hold."""
-    events = derive.events(ChainSource(spark, source_dir), *protocol.LEDGER_KINDS, "registrar_transfer")
+    events = derive.events(open_source(spark, inputs), *protocol.LEDGER_KINDS, "registrar_transfer")
     return holdings.token_holders(events, as_of)
 
 
-def wrapped_names(spark: SparkSession, source_dir: str) -> DataFrame:
+def wrapped_names(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The current holder, fuses and expiry of every wrapped name."""
-    return holdings.wrapped_names(derive.events(ChainSource(spark, source_dir), *protocol.WRAPPED_STATE_KINDS))
+    return holdings.wrapped_names(derive.events(open_source(spark, inputs), *protocol.WRAPPED_STATE_KINDS))
 
 
-def gas_spend_usd(spark: SparkSession, source_dir: str, price_pool: str = defaults.PRICE_POOL) -> DataFrame:
+def gas_spend_usd(spark: SparkSession, inputs: Inputs, price_pool: str = defaults.PRICE_POOL) -> DataFrame:
     """What users paid in gas per month and contract family, in dollars at the time of each transaction."""
-    source = ChainSource(spark, source_dir)
+    source = open_source(spark, inputs)
     return spending.gas_spend(derive.interactions(source), derive.pool_prices(source, price_pool))
 
 
-def approx_active_wallets(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_active_wallets(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The estimated number of wallets that use each contract family, per month and per trailing year."""
-    return wallets.active_wallets(derive.interactions(ChainSource(spark, source_dir)))
+    return wallets.active_wallets(derive.interactions(open_source(spark, inputs)))
 
 
-def registration_bursts(spark: SparkSession, source_dir: str) -> DataFrame:
+def registration_bursts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Bulk buying: runs of at least three registrations by one owner with no pause of over an hour."""
-    return wallets.registration_bursts(derive.events(ChainSource(spark, source_dir), *protocol.REGISTRATION_KINDS))
+    return wallets.registration_bursts(derive.events(open_source(spark, inputs), *protocol.REGISTRATION_KINDS))
 
 
-def wallet_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+def wallet_clusters(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Groups of wallets that are linked by chains of name transfers."""
-    source = ChainSource(spark, source_dir)
+    source = open_source(spark, inputs)
     return wallets.wallet_clusters(derive.events(source, "registrar_transfer"), source.contracts())
 
 
-def wallet_segments(spark: SparkSession, source_dir: str, segment_count: int = 4) -> DataFrame:
+def wallet_segments(spark: SparkSession, inputs: Inputs, segment_count: int = 4) -> DataFrame:
     """Name buyers in segments of like behaviour, from single-name users to bulk buyers."""
-    registrations = derive.events(ChainSource(spark, source_dir), *protocol.REGISTRATION_KINDS)
+    registrations = derive.events(open_source(spark, inputs), *protocol.REGISTRATION_KINDS)
     return segments.with_segment(wallets.buyer_profiles(registrations), segment_count)

@@ -12,21 +12,21 @@ from nameloom import defaults, protocol
 from nameloom.operators import decode, extract, incremental
 from nameloom.operators.ordering import LOG_KEY
 from nameloom.plans import derive, maintenance, store, tables
-from nameloom.sources.chain import LOG_COLUMNS, ChainSource
+from nameloom.sources.chain import LOG_COLUMNS, Inputs, open_source
 from nameloom.sources.dataset import RUN, Dataset
 from nameloom.sources.scratch import pin
 
 
-def extract_raw_logs(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def extract_raw_logs(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
     """Store the logs of the tracked contracts by family, damaged ones and copies included."""
     dataset = Dataset(spark, target)
-    store.replace_raw_logs(ChainSource(spark, source_dir), dataset)
+    store.replace_raw_logs(open_source(spark, inputs), dataset)
     return dataset.read(tables.RAW_LOGS).select("family", *LOG_COLUMNS)
 
 
 def extract_logs_incremental(
     spark: SparkSession,
-    source_dir: str,
+    inputs: Inputs,
     target: str | None = None,
     earlier_runs: Sequence[datetime] = defaults.EARLIER_REFRESHES,
 ) -> DataFrame:
@@ -35,19 +35,19 @@ def extract_logs_incremental(
     Each of ``earlier_runs`` sees the logs that had arrived by then, and a last run sees all.
     """
     dataset = Dataset(spark, target)
-    for seen in ChainSource(spark, source_dir).history(earlier_runs, by="loaded_at"):
+    for seen in open_source(spark, inputs).history(earlier_runs, by="loaded_at"):
         store.append_raw_logs(seen, dataset)
     return dataset.read(tables.RAW_LOGS).select("family", *LOG_KEY, "block_number", "block_timestamp", RUN)
 
 
 def late_log_backfill(
     spark: SparkSession,
-    source_dir: str,
+    inputs: Inputs,
     target: str | None = None,
     earlier_runs: Sequence[datetime] = defaults.EARLIER_REFRESHES,
 ) -> DataFrame:
     """Extract logs run after run, then insert and list those that came too late for their run."""
-    source, dataset = ChainSource(spark, source_dir), Dataset(spark, target)
+    source, dataset = open_source(spark, inputs), Dataset(spark, target)
     for seen in source.history(earlier_runs, by="loaded_at"):
         store.append_raw_logs(seen, dataset)
     late = maintenance.backfill(source, dataset)
@@ -56,7 +56,7 @@ def late_log_backfill(
 
 def registrar_events_append(
     spark: SparkSession,
-    source_dir: str,
+    inputs: Inputs,
     target: str | None = None,
     earlier_runs: Sequence[datetime] = defaults.EARLIER_REFRESHES,
 ) -> DataFrame:
@@ -65,7 +65,7 @@ def registrar_events_append(
     Each of ``earlier_runs`` sees the logs that had arrived by then, and a last run sees all.
     """
     dataset = Dataset(spark, target)
-    for seen in ChainSource(spark, source_dir).history(earlier_runs, by="loaded_at"):
+    for seen in open_source(spark, inputs).history(earlier_runs, by="loaded_at"):
         events = decode.without_payload(derive.events(seen, *protocol.REGISTRAR_KINDS))
         store.append_registrar_events(events.where(events.kind.isin(*protocol.TERM_KINDS)), dataset)
     stored = dataset.read(tables.DECODED_REGISTRAR)
@@ -75,7 +75,7 @@ def registrar_events_append(
 
 def ingest_checkpoint(
     spark: SparkSession,
-    source_dir: str,
+    inputs: Inputs,
     target: str | None = None,
     earlier_runs: Sequence[datetime] = defaults.EARLIER_REFRESHES,
 ) -> DataFrame:
@@ -90,7 +90,7 @@ def ingest_checkpoint(
 
     store.ensure_checkpoint(dataset)
     snapshots = [snapshot(0)]
-    for seen in ChainSource(spark, source_dir).history(earlier_runs):
+    for seen in open_source(spark, inputs).history(earlier_runs):
         store.advance_checkpoint(derive.tracked_logs(seen, "resolver"), dataset)
         snapshots.append(snapshot(len(snapshots)))
     return reduce(DataFrame.union, snapshots)
@@ -98,32 +98,32 @@ def ingest_checkpoint(
 
 def ingest_lag(
     spark: SparkSession,
-    source_dir: str,
+    inputs: Inputs,
     last_refresh: datetime = defaults.LAST_REFRESH,
     as_of: datetime = defaults.AS_OF,
 ) -> DataFrame:
     """How many blocks a dataset that was last refreshed at ``last_refresh`` lies behind the source."""
-    source = ChainSource(spark, source_dir)
+    source = open_source(spark, inputs)
     processed = derive.tracked_logs(source.before(last_refresh), "resolver")
     checkpoint = processed.selectExpr("block_number AS last_processed_block")
     return incremental.blocks_behind(source.logs(), checkpoint, as_of)
 
 
-def set_name_calls(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def set_name_calls(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
     """Store the reverse names that were set by calls to old resolvers without an event."""
-    calls = derive.set_name_calls(ChainSource(spark, source_dir))
+    calls = derive.set_name_calls(open_source(spark, inputs))
     return Dataset(spark, target).publish(tables.SET_NAME_CALLS, calls)
 
 
-def controller_traces(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def controller_traces(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
     """Store the execution traces of all calls to the registration controllers."""
-    source = ChainSource(spark, source_dir)
+    source = open_source(spark, inputs)
     traces = extract.traces_to(source.table("chain_traces"), source.contracts("controller"))
     return Dataset(spark, target).publish(tables.CONTROLLER_TRACES, traces)
 
 
-def contract_interactions(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def contract_interactions(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
     """Store all transactions sent to the tracked contracts, the base of cost and gas analysis."""
-    sent = derive.interactions(ChainSource(spark, source_dir))
+    sent = derive.interactions(open_source(spark, inputs))
     rows = sent.selectExpr("transaction_hash", "family", "* EXCEPT (transaction_hash, family)")
     return Dataset(spark, target).publish(tables.INTERACTIONS, rows)

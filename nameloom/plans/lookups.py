@@ -8,71 +8,88 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nameloom import defaults
 from nameloom.functions.hashing import name_node
-from nameloom.operators import incremental, normalization, resolution
+from nameloom.operators import expiry, incremental, normalization, resolution, trees
 from nameloom.plans import derive, tables
-from nameloom.sources.chain import ChainSource
+from nameloom.sources.chain import Inputs, open_source
 from nameloom.sources.dataset import Dataset
 from nameloom.sources.scratch import materialize
 
 
-def resolutions_table(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def resolutions_table(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
     """Store what each name resolves to on its current resolver."""
-    rows = derive.resolutions(ChainSource(spark, source_dir))
+    rows = derive.resolutions(open_source(spark, inputs))
     return Dataset(spark, target).publish(tables.RESOLUTIONS, rows)
 
 
 def resolution_changes(
-    spark: SparkSession, source_dir: str, target: str | None = None, since: datetime = defaults.LAST_REFRESH
+    spark: SparkSession, inputs: Inputs, target: str | None = None, since: datetime = defaults.LAST_REFRESH
 ) -> DataFrame:
     """Store the resolutions as they were at ``since``, then merge in and list what has changed."""
-    source, dataset = ChainSource(spark, source_dir), Dataset(spark, target)
+    source, dataset = open_source(spark, inputs), Dataset(spark, target)
     old = dataset.publish(tables.RESOLUTIONS, derive.resolutions(source.before(since)))
     changes = materialize(incremental.snapshot_changes(old, derive.resolutions(source), "node"))
     dataset.update(tables.RESOLUTIONS, lambda stored: incremental.apply_changes(stored, changes, "node"))
     return changes.selectExpr("node", "change_type", "old.addr AS old_addr", "name", "addr", "texts", "addresses")
 
 
-def active_resolutions(spark: SparkSession, source_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
+def active_resolutions(spark: SparkSession, inputs: Inputs, as_of: datetime = defaults.AS_OF) -> DataFrame:
     """The resolutions of unreleased names, and of all names that point to an address."""
-    source = ChainSource(spark, source_dir)
+    source = open_source(spark, inputs)
     return resolution.active_resolutions(derive.resolutions(source), derive.active_names(source, as_of))
 
 
-def resolved_addrs(spark: SparkSession, source_dir: str) -> DataFrame:
+def dangling_addresses(spark: SparkSession, inputs: Inputs, as_of: datetime = defaults.AS_OF) -> DataFrame:
+    """The released names and their subnames that still point to a wallet, so that anyone could take them over."""
+    source = open_source(spark, inputs)
+    writes = derive.standing_writes(source, "addr_changed")
+    pointers = resolution.resolved_addresses(resolution.on_current_resolver(writes, derive.current_resolvers(source)))
+    expiries = expiry.expiries(derive.ledger_events(source))
+    released = trees.inherited_status(derive.tree_edges(source), expiries, as_of).where("status = 'released'")
+    return pointers.join(released, "node").drop("status")
+
+
+def resolved_addrs(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The distinct pairs of a node and an address that it points to, over all resolvers."""
-    return resolution.resolved_addresses(derive.standing_writes(ChainSource(spark, source_dir), "addr_changed"))
+    return resolution.resolved_addresses(derive.standing_writes(open_source(spark, inputs), "addr_changed"))
 
 
-def reverse_records_table(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def reverse_records_table(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
     """Store the names that wallets claim and that also resolve forward to them."""
-    rows = resolution.reverse_records(derive.claims_and_addresses(ChainSource(spark, source_dir)))
+    rows = resolution.reverse_records(derive.claims_and_addresses(open_source(spark, inputs)))
     return Dataset(spark, target).publish(tables.REVERSE_RECORDS, rows)
 
 
-def reverse_claims_unvalidated(spark: SparkSession, source_dir: str) -> DataFrame:
+def primary_names(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The one name to show for each wallet: claimed and confirmed on the nodes' current resolvers only."""
+    source = open_source(spark, inputs)
+    visible = resolution.on_current_resolver(derive.claims_and_addresses(source), derive.current_resolvers(source))
+    return resolution.reverse_records(materialize(visible))
+
+
+def reverse_claims_unvalidated(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """All claimed reverse names without the forward check, for debugging."""
-    return resolution.unvalidated_claims(derive.standing_writes(ChainSource(spark, source_dir), "name_changed"))
+    return resolution.unvalidated_claims(derive.standing_writes(open_source(spark, inputs), "name_changed"))
 
 
-def reverse_claim_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def reverse_claim_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every reverse name with the reason why it passes or fails the forward check."""
-    return resolution.audit_claims(derive.claims_and_addresses(ChainSource(spark, source_dir)))
+    return resolution.audit_claims(derive.claims_and_addresses(open_source(spark, inputs)))
 
 
-def transactions_with_names(spark: SparkSession, source_dir: str) -> DataFrame:
+def transactions_with_names(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every transaction with the validated names of its sender and receiver."""
-    source = ChainSource(spark, source_dir)
-    names = resolution.primary_names(resolution.reverse_records(derive.claims_and_addresses(source)))
+    source = open_source(spark, inputs)
+    names = resolution.smallest_names(resolution.reverse_records(derive.claims_and_addresses(source)))
     # Stored, the names have a known size, so the transactions are only shuffled if that is large.
     named = resolution.with_party_names(source.table("chain_txs"), materialize(names))
     return named.select("transaction_hash", "block_timestamp", "from_address", "to_address", "from_name", "to_name")
 
 
-def name_nodes(spark: SparkSession, source_dir: str) -> DataFrame:
+def name_nodes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every name that was ever claimed, with its node, so that it can be joined to the state tables."""
-    return derive.claimed_names(ChainSource(spark, source_dir)).withColumn("node", name_node("name"))
+    return derive.claimed_names(open_source(spark, inputs)).withColumn("node", name_node("name"))
 
 
-def normalized_names(spark: SparkSession, source_dir: str) -> DataFrame:
+def normalized_names(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every name that was ever claimed, normalised by the Unicode rules, with its node or its fault."""
-    return normalization.normalize(derive.claimed_names(ChainSource(spark, source_dir)))
+    return normalization.normalize(derive.claimed_names(open_source(spark, inputs)))

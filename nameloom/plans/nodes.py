@@ -7,75 +7,74 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from nameloom import defaults, protocol
-from nameloom.operators import activity, registrations, registry, resolution, trees
+from nameloom.operators import activity, expiry, registry, resolution, trees
 from nameloom.plans import derive, tables
-from nameloom.sources.chain import ChainSource
+from nameloom.sources.chain import Inputs, open_source
 from nameloom.sources.dataset import Dataset
 
 
-def registry_table(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def registry_table(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
     """Store every node with its current owner, resolver and readable name."""
-    rows = derive.registry_rows(ChainSource(spark, source_dir))
+    rows = derive.registry_rows(open_source(spark, inputs))
     return Dataset(spark, target).publish(tables.REGISTRY, rows)
 
 
-def active_registry(spark: SparkSession, source_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
+def active_registry(spark: SparkSession, inputs: Inputs, as_of: datetime = defaults.AS_OF) -> DataFrame:
     """The registry rows of the names that have not been released."""
-    source = ChainSource(spark, source_dir)
+    source = open_source(spark, inputs)
     return resolution.active_registry(derive.registry_rows(source), derive.active_names(source, as_of))
 
 
-def child_nodes(spark: SparkSession, source_dir: str) -> DataFrame:
+def child_nodes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each assignment of a subnode, once per transaction, with the node that it assigns."""
-    return registry.assignments(derive.events(ChainSource(spark, source_dir), "new_owner"))
+    return registry.assignments(derive.events(open_source(spark, inputs), "new_owner"))
 
 
-def registry_owners(spark: SparkSession, source_dir: str) -> DataFrame:
+def registry_owners(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The current owner of every node."""
-    changes = derive.node_events(ChainSource(spark, source_dir), protocol.OWNER_KINDS)
+    changes = derive.node_events(open_source(spark, inputs), protocol.OWNER_KINDS)
     return registry.owners(registry.node_state(changes))
 
 
-def registry_resolvers(spark: SparkSession, source_dir: str) -> DataFrame:
+def registry_resolvers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The resolver that the registry currently names for every node."""
-    changes = derive.node_events(ChainSource(spark, source_dir), ("new_resolver",))
-    return registry.current_resolvers(registry.node_state(changes))
+    return derive.current_resolvers(open_source(spark, inputs))
 
 
-def registry_first_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+def registry_first_labels(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every node's parent and label hash, and who first got it when. Needs no dictionary."""
-    assignments = derive.node_events(ChainSource(spark, source_dir), ("new_owner",))
+    assignments = derive.node_events(open_source(spark, inputs), ("new_owner",))
     return registry.creations(registry.node_state(assignments))
 
 
-def name_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
+def name_hierarchy(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The name tree: each node's parent, label, short name and first creation."""
-    return registry.hierarchy(derive.named_nodes(ChainSource(spark, source_dir), ("new_owner",)))
+    return registry.hierarchy(derive.named_nodes(open_source(spark, inputs), ("new_owner",)))
 
 
-def registry_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+def registry_activity(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How often, and over how long, each node's owner and resolver were changed."""
-    return activity.registry_activity(derive.node_events(ChainSource(spark, source_dir)))
+    return activity.registry_activity(derive.node_events(open_source(spark, inputs)))
 
 
-def ownership_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def ownership_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every node's successive owners, with the time span for which each held it."""
-    return registry.ownership_history(derive.node_events(ChainSource(spark, source_dir), protocol.OWNER_KINDS))
+    return registry.ownership_history(derive.node_events(open_source(spark, inputs), protocol.OWNER_KINDS))
 
 
-def full_names(spark: SparkSession, source_dir: str) -> DataFrame:
+def full_names(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every node's whole dotted name, at any depth."""
-    source = ChainSource(spark, source_dir)
+    source = open_source(spark, inputs)
     return trees.full_names(derive.tree_edges(source), derive.dictionary(source))
 
 
-def subtree_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+def subtree_sizes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The number of subnames below every node, at any depth."""
-    return trees.subtree_sizes(derive.tree_edges(ChainSource(spark, source_dir)))
+    return trees.subtree_sizes(derive.tree_edges(open_source(spark, inputs)))
 
 
-def subname_status(spark: SparkSession, source_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
+def subname_status(spark: SparkSession, inputs: Inputs, as_of: datetime = defaults.AS_OF) -> DataFrame:
     """Every subname with the expiry of the registration above it, to find those below released names."""
-    source = ChainSource(spark, source_dir)
-    expiries = registrations.expiries(derive.ledger_events(source))
-    return trees.subname_status(derive.tree_edges(source), expiries, as_of)
+    source = open_source(spark, inputs)
+    expiries = expiry.expiries(derive.ledger_events(source))
+    return trees.inherited_status(derive.tree_edges(source), expiries, as_of).where("levels_below > 0")

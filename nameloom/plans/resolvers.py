@@ -8,21 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nameloom import defaults, protocol
-from nameloom.operators import activity, quality, records, registry, resolution, texts
+from nameloom.operators import activity, quality, records, resolution, texts
 from nameloom.plans import derive, tables
-from nameloom.sources.chain import ChainSource
+from nameloom.sources.chain import Inputs, open_source
 from nameloom.sources.dataset import Dataset
 from nameloom.sources.scratch import materialize
 
 
-def resolvers_table(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def resolvers_table(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
     """Store all current records of each node on each resolver contract."""
-    return Dataset(spark, target).publish(tables.RESOLVERS, derive.resolvers(ChainSource(spark, source_dir)))
+    return Dataset(spark, target).publish(tables.RESOLVERS, derive.resolvers(open_source(spark, inputs)))
 
 
-def resolvers_clustered(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def resolvers_clustered(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
     """Store the resolvers table sorted for lookups by contract and node, and summarise it per contract."""
-    rows = materialize(derive.resolvers(ChainSource(spark, source_dir)))
+    rows = materialize(derive.resolvers(open_source(spark, inputs)))
     stored = Dataset(spark, target).publish(tables.RESOLVERS_CLUSTERED, rows.orderBy("address", "node"))
     return stored.groupBy("address").agg(
         F.expr("count(*) AS row_count"),
@@ -33,77 +33,77 @@ def resolvers_clustered(spark: SparkSession, source_dir: str, target: str | None
 
 
 def resolver_stats(
-    spark: SparkSession, source_dir: str, target: str | None = None, as_of: datetime = defaults.AS_OF
+    spark: SparkSession, inputs: Inputs, target: str | None = None, as_of: datetime = defaults.AS_OF
 ) -> DataFrame:
     """Store how many resolver rows hold each kind of record, for monitoring."""
-    stats = resolution.resolver_stats(derive.resolvers(ChainSource(spark, source_dir)), as_of)
+    stats = resolution.resolver_stats(derive.resolvers(open_source(spark, inputs)), as_of)
     return Dataset(spark, target).publish(tables.RESOLVER_STATS, stats)
 
 
-def nonempty_resolvers(spark: SparkSession, source_dir: str) -> DataFrame:
+def nonempty_resolvers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The resolver rows that hold a set address, a text record, a content hash or a reverse name."""
-    return resolution.nonempty_resolvers(derive.resolvers(ChainSource(spark, source_dir)))
+    return resolution.nonempty_resolvers(derive.resolvers(open_source(spark, inputs)))
 
 
-def resolvers_extended(spark: SparkSession, source_dir: str) -> DataFrame:
+def resolvers_extended(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The resolvers table with record counts and a flag for reverse records."""
-    source = ChainSource(spark, source_dir)
+    source = open_source(spark, inputs)
     return resolution.extended_resolvers(derive.resolvers(source), derive.tree_edges(source))
 
 
-def resolver_eth_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
+def resolver_eth_addresses(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The address that each node currently points to on each resolver."""
-    return records.eth_addresses(_writes(spark, source_dir, "addr_changed"))
+    return records.eth_addresses(_writes(spark, inputs, "addr_changed"))
 
 
-def resolver_contenthashes(spark: SparkSession, source_dir: str) -> DataFrame:
+def resolver_contenthashes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The current, still encoded content hash of each node on each resolver."""
-    return records.contenthashes(_writes(spark, source_dir, "contenthash_changed"))
+    return records.contenthashes(_writes(spark, inputs, "contenthash_changed"))
 
 
-def resolver_reverse_names(spark: SparkSession, source_dir: str) -> DataFrame:
+def resolver_reverse_names(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The current reverse name of each node on each resolver, from events and mined calls together."""
-    return records.reverse_names(_writes(spark, source_dir, "name_changed"))
+    return records.reverse_names(_writes(spark, inputs, "name_changed"))
 
 
-def resolver_pubkeys(spark: SparkSession, source_dir: str) -> DataFrame:
+def resolver_pubkeys(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The current public key of each node on each resolver."""
-    return records.pubkeys(_writes(spark, source_dir, "pubkey_changed"))
+    return records.pubkeys(_writes(spark, inputs, "pubkey_changed"))
 
 
-def resolver_abis(spark: SparkSession, source_dir: str) -> DataFrame:
+def resolver_abis(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The interface description formats that each node has published on each resolver."""
-    return records.abis(_writes(spark, source_dir, "abi_changed"))
+    return records.abis(_writes(spark, inputs, "abi_changed"))
 
 
-def resolver_interfaces(spark: SparkSession, source_dir: str) -> DataFrame:
+def resolver_interfaces(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The interfaces that each node currently implements on each resolver."""
-    return records.interfaces(_writes(spark, source_dir, "interface_changed"))
+    return records.interfaces(_writes(spark, inputs, "interface_changed"))
 
 
-def resolver_authorizations(spark: SparkSession, source_dir: str) -> DataFrame:
+def resolver_authorizations(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Whom each owner currently allows to edit a node's records."""
-    return records.authorizations(_writes(spark, source_dir, "authorisation_changed"))
+    return records.authorizations(_writes(spark, inputs, "authorisation_changed"))
 
 
-def resolver_coin_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
+def resolver_coin_addresses(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each node's current addresses for all coins on each resolver."""
-    return records.coin_addresses(_writes(spark, source_dir, "address_changed"))
+    return records.coin_addresses(_writes(spark, inputs, "address_changed"))
 
 
-def resolver_text_records(spark: SparkSession, source_dir: str) -> DataFrame:
+def resolver_text_records(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each node's current text records on each resolver, across both event layouts."""
-    return records.text_records(_writes(spark, source_dir, *protocol.TEXT_KINDS))
+    return records.text_records(_writes(spark, inputs, *protocol.TEXT_KINDS))
 
 
-def resolver_text_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def resolver_text_keys(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The text keys that each node has set on each resolver, whatever their values."""
-    return records.text_keys(derive.events(ChainSource(spark, source_dir), *protocol.TEXT_KINDS))
+    return records.text_keys(derive.events(open_source(spark, inputs), *protocol.TEXT_KINDS))
 
 
-def text_record_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+def text_record_lookup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The nodes that give a URL or carry a for-sale notice: a search by key, by value and for a value."""
-    events = derive.events(ChainSource(spark, source_dir), *protocol.TEXT_KINDS)
+    events = derive.events(open_source(spark, inputs), *protocol.TEXT_KINDS)
     relevant = records.standing_writes(events.where("text_key IN ('url', 'notice')"))
     found = records.text_records(relevant).select(
         "address",
@@ -115,28 +115,27 @@ def text_record_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.where("has_url OR for_sale")
 
 
-def live_text_records(spark: SparkSession, source_dir: str) -> DataFrame:
+def live_text_records(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The text records that a client would see now."""
-    source = ChainSource(spark, source_dir)
-    delegations = registry.current_resolvers(registry.node_state(derive.node_events(source, ("new_resolver",))))
+    source = open_source(spark, inputs)
     writes = derive.standing_writes(source, *protocol.TEXT_KINDS, "version_changed")
-    return texts.live_text_records(writes, delegations)
+    return texts.live_text_records(writes, derive.current_resolvers(source))
 
 
-def text_key_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+def text_key_usage(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Which text record keys are in use, and how widely."""
-    return texts.text_key_usage(_writes(spark, source_dir, *protocol.TEXT_KINDS))
+    return texts.text_key_usage(_writes(spark, inputs, *protocol.TEXT_KINDS))
 
 
-def resolver_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+def resolver_activity(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How often, and over how long, each node's records were edited on each resolver."""
-    return activity.resolver_activity(derive.events(ChainSource(spark, source_dir), *protocol.RECORD_KINDS))
+    return activity.resolver_activity(derive.events(open_source(spark, inputs), *protocol.RECORD_KINDS))
 
 
-def approx_hot_nodes(spark: SparkSession, source_dir: str, share: float = 0.01) -> DataFrame:
+def approx_hot_nodes(spark: SparkSession, inputs: Inputs, share: float = 0.01) -> DataFrame:
     """The nodes that cause a large share of a year's resolver writes, such as names run by bots."""
-    return quality.hot_nodes(derive.events(ChainSource(spark, source_dir), *protocol.RESOLVER_KINDS), share)
+    return quality.hot_nodes(derive.events(open_source(spark, inputs), *protocol.RESOLVER_KINDS), share)
 
 
-def _writes(spark: SparkSession, source_dir: str, *kinds: str) -> DataFrame:
-    return derive.standing_writes(ChainSource(spark, source_dir), *kinds)
+def _writes(spark: SparkSession, inputs: Inputs, *kinds: str) -> DataFrame:
+    return derive.standing_writes(open_source(spark, inputs), *kinds)

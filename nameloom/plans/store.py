@@ -1,4 +1,4 @@
-"""The steps that write a dataset's tables. Each can be repeated without harm."""
+"""The steps that write a dataset's tables, shared by the stages and the single jobs."""
 
 from __future__ import annotations
 
@@ -8,11 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nameloom.functions.hashing import hash_bytes
 from nameloom.operators import incremental
 from nameloom.plans import derive, tables
 from nameloom.plans.steps import run_together
 from nameloom.sources.chain import LOG_COLUMNS, LOG_SCHEMA, ChainSource
 from nameloom.sources.dataset import Dataset, Table
+from nameloom.sources.scratch import materialize
 
 _RAW_ORDER = ("family", "block_number", "log_index")
 
@@ -23,10 +25,18 @@ def replace_all(dataset: Dataset, contents: Mapping[Table, DataFrame]) -> None:
     run_together(dataset.spark, writes)
 
 
-def load_dictionary(source: ChainSource, dataset: Dataset) -> None:
-    """Load the label dictionary, unless the stored one has rows."""
+def load_dictionary(source: ChainSource, dataset: Dataset) -> DataFrame:
+    """The stored label dictionary, which is loaded first unless it has rows."""
     if not dataset.has_rows(tables.LABEL_DICT):
         dataset.replace(tables.LABEL_DICT, derive.dictionary(source))
+    return dataset.read(tables.LABEL_DICT)
+
+
+def add_labels(found: DataFrame, dataset: Dataset) -> DataFrame:
+    """Append labels that the stored dictionary lacks, given with their hex ``labelhash``, and return them."""
+    found = materialize(found)
+    dataset.append(tables.LABEL_DICT, found.withColumn("labelhash", hash_bytes("labelhash")))
+    return found
 
 
 def replace_raw_logs(source: ChainSource, dataset: Dataset) -> None:
@@ -43,6 +53,11 @@ def append_raw_logs(source: ChainSource, dataset: Dataset) -> None:
     dataset.append(tables.RAW_LOGS, logs.sortWithinPartitions(*_RAW_ORDER))
 
 
+def from_raw_logs(source: ChainSource, dataset: Dataset) -> ChainSource:
+    """The source with the stored raw logs as its logs. A job's address filter skips other families' files."""
+    return source.with_logs(dataset.read(tables.RAW_LOGS).select(*LOG_COLUMNS))
+
+
 def append_registrar_events(events: DataFrame, dataset: Dataset) -> None:
     """Append the decoded registrar events that are newer than the stored ones of their kind."""
     dataset.create(tables.DECODED_REGISTRAR, events.schema)

@@ -7,91 +7,96 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from nameloom import defaults, protocol
-from nameloom.operators import prices, registrations, renewal_model, spending
-from nameloom.operators.ordering import LOG_KEY
+from nameloom.operators import expiry, prices, registrations, renewal_model, spells, spending
+from nameloom.operators.registrations import PERIOD_COLUMNS
 from nameloom.plans import derive, store, tables
-from nameloom.sources.chain import ChainSource
+from nameloom.sources.chain import Inputs, open_source
 from nameloom.sources.dataset import Dataset
+from nameloom.sources.scratch import materialize
 
-_PERIOD = (*LOG_KEY, "labelhash", "label", "event", "start_time", "end_time", "cost")
 
-
-def price_ticks(spark: SparkSession, source_dir: str, price_pool: str = defaults.PRICE_POOL) -> DataFrame:
+def price_ticks(spark: SparkSession, inputs: Inputs, price_pool: str = defaults.PRICE_POOL) -> DataFrame:
     """The dollar price of ETH after every trade in the price pool."""
-    return derive.pool_prices(ChainSource(spark, source_dir), price_pool).distinct()
+    return derive.pool_prices(open_source(spark, inputs), price_pool).distinct()
 
 
-def registration_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+def registration_ledger(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Registrations, renewals and migrations in one ledger, with labels filled in and costs in ETH."""
-    return derive.ledger(ChainSource(spark, source_dir))
+    return derive.ledger(open_source(spark, inputs))
 
 
 def registration_periods(
-    spark: SparkSession, source_dir: str, target: str | None = None, price_pool: str = defaults.PRICE_POOL
+    spark: SparkSession, inputs: Inputs, target: str | None = None, price_pool: str = defaults.PRICE_POOL
 ) -> DataFrame:
     """Store the duration, list price and premium of every ledger entry, in ETH and dollars, by time."""
     dataset = Dataset(spark, target)
-    store.replace_periods(derive.periods(ChainSource(spark, source_dir), price_pool), dataset)
+    store.replace_periods(derive.periods(open_source(spark, inputs), price_pool), dataset)
     return dataset.read(tables.REGISTRATION_PERIODS)
 
 
-def periods_with_daily_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+def periods_with_daily_prices(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Registrations and renewals priced in dollars by calendar date, from the daily price feed."""
-    source = ChainSource(spark, source_dir)
+    source = open_source(spark, inputs)
     paid = derive.ledger(source).where("event != 'migrated'")
     priced = prices.with_daily_price(paid, source.table("daily_prices"), "start_time")
-    return priced.selectExpr(*_PERIOD, "ether_price", "cost * ether_price AS cost_usd")
+    return priced.selectExpr(*PERIOD_COLUMNS, "ether_price", "cost * ether_price AS cost_usd")
 
 
 def periods_with_transactions(
-    spark: SparkSession, source_dir: str, price_pool: str = defaults.PRICE_POOL
+    spark: SparkSession, inputs: Inputs, price_pool: str = defaults.PRICE_POOL
 ) -> DataFrame:
     """Every registration period with the sender, target and gas of its transaction."""
-    source = ChainSource(spark, source_dir)
-    periods = derive.periods(source, price_pool).select(*_PERIOD, "eth_usd_rate")
+    source = open_source(spark, inputs)
+    periods = derive.periods(source, price_pool).select(*PERIOD_COLUMNS, "eth_usd_rate")
     return registrations.with_transactions(periods, source.table("chain_txs"))
 
 
-def monthly_revenue(spark: SparkSession, source_dir: str, price_pool: str = defaults.PRICE_POOL) -> DataFrame:
+def monthly_revenue(spark: SparkSession, inputs: Inputs, price_pool: str = defaults.PRICE_POOL) -> DataFrame:
     """Registration and renewal revenue by month and price tier, in ETH and dollars."""
-    return spending.monthly_revenue(derive.periods(ChainSource(spark, source_dir), price_pool))
+    return spending.monthly_revenue(derive.periods(open_source(spark, inputs), price_pool))
 
 
-def approx_cost_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_cost_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The estimated median and upper tail of what registrations and renewals cost, per year."""
-    return spending.cost_quantiles(derive.events(ChainSource(spark, source_dir), *protocol.CONTROLLER_KINDS))
+    return spending.cost_quantiles(derive.events(open_source(spark, inputs), *protocol.CONTROLLER_KINDS))
 
 
-def active_names(spark: SparkSession, source_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
+def active_names(spark: SparkSession, inputs: Inputs, as_of: datetime = defaults.AS_OF) -> DataFrame:
     """The registrations that have not been released: unexpired, or within their grace period."""
-    return derive.active_names(ChainSource(spark, source_dir), as_of)
+    return derive.active_names(open_source(spark, inputs), as_of)
 
 
 def active_names_by_month(
-    spark: SparkSession, source_dir: str, first_month: date = defaults.FIRST_MONTH, as_of: datetime = defaults.AS_OF
+    spark: SparkSession, inputs: Inputs, first_month: date = defaults.FIRST_MONTH, as_of: datetime = defaults.AS_OF
 ) -> DataFrame:
     """The numbers of registered, in-grace and released names at the start of every month, as known then."""
-    events = derive.ledger_events(ChainSource(spark, source_dir))
-    return registrations.status_by_month(events, first_month, as_of.astimezone(UTC).date())
+    events = derive.ledger_events(open_source(spark, inputs))
+    return expiry.status_by_month(events, first_month, as_of.astimezone(UTC).date())
 
 
-def registration_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+def registration_spells(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each name's history split into spells, from a registration through its renewals to the next one."""
-    return registrations.spells(derive.ledger_entries(ChainSource(spark, source_dir)))
+    return spells.split_ledger(derive.ledger_entries(open_source(spark, inputs)))
+
+
+def reregistrations(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The names that were registered again: by whom, for how much, and how long after they had expired."""
+    entries = registrations.ledger_entries(derive.ledger_events(open_source(spark, inputs)), "owner")
+    return spells.reregistrations(materialize(spells.split_ledger(entries, "name", "owner", "cost")))
 
 
-def renewal_cohorts(spark: SparkSession, source_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
+def renewal_cohorts(spark: SparkSession, inputs: Inputs, as_of: datetime = defaults.AS_OF) -> DataFrame:
     """The share of each month's registrations and migrations that was renewed."""
-    return registrations.renewal_cohorts(registration_spells(spark, source_dir), as_of)
+    return spells.renewal_cohorts(registration_spells(spark, inputs), as_of)
 
 
 def renewal_prediction(
     spark: SparkSession,
-    source_dir: str,
+    inputs: Inputs,
     train_until: datetime = defaults.TRAIN_UNTIL,
     as_of: datetime = defaults.AS_OF,
 ) -> DataFrame:
     """The chance that each registration is renewed, learned from those that ended before ``train_until``."""
-    source = ChainSource(spark, source_dir)
+    source = open_source(spark, inputs)
     uses = derive.events(source, *renewal_model.USE_KINDS)
     return renewal_model.predict(renewal_model.examples(derive.ledger_events(source), uses, train_until, as_of))

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from nameloom import defaults
-from nameloom.operators import records, registrations, registry, resolution
+from nameloom.operators import expiry, records, registry, resolution
 from nameloom.operators.decode import ENVELOPE
 from nameloom.plans import tables
 from nameloom.plans.stages import Run
@@ -47,7 +47,7 @@ def derived_views(source: ChainSource, dataset: Dataset, as_of: datetime) -> dic
     """The current value of each single record, the resolver summaries and the views of active names."""
     nodes, writes = map(dataset.read, (tables.REGISTRY_STATE, tables.RESOLVER_STATE))
     resolvers, dictionary = map(dataset.read, (tables.RESOLVERS, tables.LABEL_DICT))
-    active = registrations.active_names(Run(source, dataset).ledger_events(), dictionary, as_of)
+    active = expiry.active_names(Run(source, dataset).ledger_events(), dictionary, as_of)
     return {
         "registry_owners": registry.owners(nodes),
         "registry_resolvers": registry.current_resolvers(nodes),

@@ -8,68 +8,63 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nameloom import defaults, protocol
 from nameloom.functions.hashing import hash_text
-from nameloom.operators import guessing, labels, lookalikes, registrations
-from nameloom.plans import derive, store, tables
-from nameloom.sources.chain import ChainSource
+from nameloom.operators import expiry, guessing, labels, lookalikes
+from nameloom.plans import derive, store
+from nameloom.sources.chain import Inputs, open_source
 from nameloom.sources.dataset import Dataset
 from nameloom.sources.scratch import materialize
 
 
-def load_label_dict(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def load_label_dict(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
     """Store the hash-to-label dictionary from the preimage list, unless it is loaded already."""
-    dataset = Dataset(spark, target)
-    store.load_dictionary(ChainSource(spark, source_dir), dataset)
-    return dataset.read(tables.LABEL_DICT).select(hash_text("labelhash").alias("labelhash"), "label")
+    stored = store.load_dictionary(open_source(spark, inputs), Dataset(spark, target))
+    return stored.select(hash_text("labelhash").alias("labelhash"), "label")
 
 
-def recover_labels(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def recover_labels(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
     """Find unknown labels by hashing the word list, add them to the stored dictionary and list them."""
-    source = ChainSource(spark, source_dir)
-    return _extend_dictionary(source, Dataset(spark, target), source.table("wordlist"))
+    source, dataset = open_source(spark, inputs), Dataset(spark, target)
+    in_use = labels.labels_in_use(derive.events(source, "new_owner"), store.load_dictionary(source, dataset))
+    return store.add_labels(labels.recover_labels(in_use, source.table("wordlist")), dataset)
 
 
-def harvest_labels(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+def harvest_labels(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
     """Find unknown labels in the plain text of other events, add them to the dictionary and list them."""
-    source = ChainSource(spark, source_dir)
+    source, dataset = open_source(spark, inputs), Dataset(spark, target)
+    in_use = labels.labels_in_use(derive.events(source, "new_owner"), store.load_dictionary(source, dataset))
     revealed = labels.revealed_words(derive.events(source, *labels.REVEALING_KINDS))
-    return _extend_dictionary(source, Dataset(spark, target), revealed)
+    return store.add_labels(labels.recover_labels(in_use, revealed), dataset)
 
 
-def guess_unknown_labels(spark: SparkSession, source_dir: str, odds: int = 20_000) -> DataFrame:
+def guess_unknown_labels(
+    spark: SparkSession, inputs: Inputs, target: str | None = None, odds: int = 20_000
+) -> DataFrame:
     """Uncover labels that no list holds, by learning how labels are spelled and hashing likely ones.
 
-    Higher ``odds`` try more words and find more labels.
+    They are added to the stored dictionary and listed. Higher ``odds`` try more words and find more.
     """
-    source = ChainSource(spark, source_dir)
+    source, dataset = open_source(spark, inputs), Dataset(spark, target)
     # The labels of reverse nodes are addresses, which say nothing about how people spell.
     chosen = derive.events(source, "new_owner").where(f"node != '{protocol.ADDR_REVERSE_NODE}'")
-    in_use = labels.labels_in_use(chosen, derive.dictionary(source))
+    in_use = labels.labels_in_use(chosen, store.load_dictionary(source, dataset))
     in_use = materialize(labels.completed_from(in_use, source.table("wordlist")))
     found = guessing.guess_labels(labels.unknown_labels(in_use), in_use, odds)
-    return found.select("labelhash", "label", "node_count", "probability")
+    return store.add_labels(found.select("labelhash", "label", "node_count", "probability"), dataset)
 
 
-def preimage_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def preimage_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The entries of the preimage list that are incomplete, malformed or do not match their hash."""
-    return labels.audit_preimages(ChainSource(spark, source_dir).table("preimages"))
+    return labels.audit_preimages(open_source(spark, inputs).table("preimages"))
 
 
-def word_availability(spark: SparkSession, source_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
+def word_availability(spark: SparkSession, inputs: Inputs, as_of: datetime = defaults.AS_OF) -> DataFrame:
     """Every word of the word list with whether its name is taken, in grace or free."""
-    source = ChainSource(spark, source_dir)
-    expiries = registrations.expiries(derive.ledger_events(source))
-    return registrations.word_availability(source.table("wordlist"), expiries, as_of)
+    source = open_source(spark, inputs)
+    expiries = expiry.expiries(derive.ledger_events(source))
+    return expiry.word_availability(source.table("wordlist"), expiries, as_of)
 
 
-def lookalike_labels(spark: SparkSession, source_dir: str, min_length: int = 5) -> DataFrame:
+def lookalike_labels(spark: SparkSession, inputs: Inputs, min_length: int = 5) -> DataFrame:
     """The pairs of registered names that are one typing error apart, to spot squatting."""
-    events = derive.events(ChainSource(spark, source_dir), *protocol.CONTROLLER_KINDS)
+    events = derive.events(open_source(spark, inputs), *protocol.CONTROLLER_KINDS)
     return lookalikes.lookalike_pairs(events.selectExpr("name AS label").where(f"length(label) >= {min_length}"))
-
-
-def _extend_dictionary(source: ChainSource, dataset: Dataset, wordlist: DataFrame) -> DataFrame:
-    store.load_dictionary(source, dataset)
-    in_use = labels.labels_in_use(derive.events(source, "new_owner"), dataset.read(tables.LABEL_DICT))
-    recovered = materialize(labels.recover_labels(labels.unknown_labels(in_use), wordlist))
-    dataset.append(tables.LABEL_DICT, labels.as_dictionary_rows(recovered))
-    return recovered

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nameloom.sources.catalog import Contract, Layout, read_contracts, read_layouts
@@ -52,7 +52,7 @@ class ChainSource:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._log_filters: tuple[Column, ...] = ()
+        self._logs: DataFrame | None = None
         self._contracts = cache(lambda: read_contracts(self.table("tracked_contracts")))
         self._layouts = cache(lambda: read_layouts(self.table("event_catalog")))
 
@@ -66,16 +66,17 @@ class ChainSource:
 
     def logs(self) -> DataFrame:
         """The logs of all contracts that this source can see."""
-        logs = self.table("chain_logs")
-        for condition in self._log_filters:
-            logs = logs.where(condition)
-        return logs
+        return self.table("chain_logs") if self._logs is None else self._logs
+
+    def with_logs(self, logs: DataFrame) -> ChainSource:
+        """This source with other logs, such as a dataset's raw logs, which spare a job the whole chain."""
+        other = copy.copy(self)
+        other._logs = logs
+        return other
 
     def before(self, time: datetime, by: str = "block_timestamp") -> ChainSource:
         """This source as it was earlier: only the logs whose column ``by`` lies before ``time``."""
-        earlier = copy.copy(self)
-        earlier._log_filters += (F.col(by) < F.lit(time),)
-        return earlier
+        return self.with_logs(self.logs().where(F.col(by) < F.lit(time)))
 
     def history(self, times: Sequence[datetime], by: str = "block_timestamp") -> list[ChainSource]:
         """This source as it was at each of ``times``, and then as it is now."""
@@ -91,3 +92,11 @@ class ChainSource:
         if missing := [kind for kind in kinds if kind not in layouts]:
             raise ValueError(f"the event catalog has no layout for {', '.join(missing)}")
         return [layouts[kind] for kind in kinds or layouts]
+
+
+Inputs = str | ChainSource
+
+
+def open_source(spark: SparkSession, inputs: Inputs) -> ChainSource:
+    """The source that a job was given, or the one in the folder that it was given."""
+    return inputs if isinstance(inputs, ChainSource) else ChainSource(spark, inputs)

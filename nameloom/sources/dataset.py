@@ -9,7 +9,7 @@ Parquet has no transactions, so each way of writing ends with one small file:
 * ``update`` stages its result before it touches the table. If the copy breaks off, the next writer
   finishes it.
 
-A table must have one writer at a time.
+A table must have one writer at a time. A folder that was not made as a table is never written over.
 """
 
 from __future__ import annotations
@@ -59,9 +59,11 @@ class Dataset:
         self.folder = Folder(spark, self.root)
 
     def path(self, table: Table) -> str:
+        """The table's Parquet folder."""
         return f"{self.root}/{table.name}"
 
     def exists(self, table: Table) -> bool:
+        """Whether the table has been created or completely written."""
         return self._definition(table.name) is not None
 
     def tables(self) -> list[Table]:
@@ -78,6 +80,7 @@ class Dataset:
         return rows.select(*schema.names) if table.partitions else rows
 
     def has_rows(self, table: Table) -> bool:
+        """Whether the table exists and is not empty."""
         return self.exists(table) and not self.read(table).isEmpty()
 
     def last_run(self, table: Table) -> int:
@@ -90,12 +93,14 @@ class Dataset:
         self._finish_update(table)
         if existing := self._definition(table.name):
             return existing[0]
+        self._claim(table)
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else StructType(list(schema))
         self._define(table, fields.add(RUN, "integer") if table.appendable else fields)
         return table
 
     def replace(self, table: Table, rows: DataFrame, last_run: int = 1) -> None:
         """Make ``rows`` the table's content. Rows of an appendable table that name no run join the last."""
+        self._claim(table)
         self._finish_update(table)
         if table.appendable and RUN not in rows.columns:
             rows = rows.withColumn(RUN, F.lit(last_run))
@@ -128,6 +133,13 @@ class Dataset:
         self.folder.write_text(f"_staged/{table.name}.pending", _encode(table, schema))
         self._finish_update(table)
 
+    def _claim(self, table: Table) -> None:
+        """Record that the folder is a table's, so that it is recognised even after a write broke off."""
+        if not self.folder.exists(f"_claimed/{table.name}"):
+            if self.folder.exists(table.name) and not self.exists(table):
+                raise FileExistsError(f"{self.path(table)} exists and is not a table of this dataset")
+            self.folder.write_text(f"_claimed/{table.name}", "")
+
     def _finish_update(self, table: Table) -> None:
         if pending := self.folder.read_text(f"_staged/{table.name}.pending"):
             table, schema = _decode(pending)
@@ -174,6 +186,9 @@ class DryRunDataset(Dataset):
         stored = self.read(table)
         _conform(change(stored), stored.schema)
 
+    def _claim(self, table: Table) -> None:
+        """Nothing is written, so nothing is claimed."""
+
     def _finish_update(self, table: Table) -> None:
         """An unfinished update is left for a real run."""
 

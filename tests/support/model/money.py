@@ -158,19 +158,43 @@ class Money(Resolution):
             if levels and top.parent_type == "eth"
         ]
 
+    def dangling_addresses(self):
+        expiries = self.expiries()
+        return [
+            (node, addr, top.node, levels, expiries[top.label])
+            for node, _, addr, *_ in self.resolutions_table()
+            for levels, top in enumerate(self.chain(node))
+            if addr not in (None, ZERO) and top.parent_type == "eth" and status(expiries.get(top.label)) == "released"
+        ]
+
+    @cached_property
+    def spells(self) -> dict[tuple, Row]:
+        """Each spell's opening with the spell's totals, by label hash and number."""
+        openings, numbered = Counter(), []
+        for entry in self.ledger:
+            openings[entry.labelhash] += entry.event != "renewed"
+            numbered.append(Row(entry, number=openings[entry.labelhash] or None))
+        return {
+            key: Row(
+                entries[0],
+                last_end=max(present(entry.end_time for entry in entries), default=None),
+                renewals=len(entries) - 1,
+                total=sum(present(entry.cost for entry in entries)),
+            )
+            for key, entries in grouped(numbered, "labelhash number").items()
+        }
+
     def registration_spells(self):
+        columns = "labelhash number event start_time end_time last_end renewals total"
+        return [spell.take(columns) for spell in self.spells.values()]
+
+    def reregistrations(self):
         rows = []
-        for (labelhash,), entries in grouped(self.ledger, "labelhash").items():
-            spells = []
-            for entry in entries:
-                if entry.event != "renewed":
-                    spells.append([entry])
-                elif spells:
-                    spells[-1].append(entry)
-            for number, spell in enumerate(spells, 1):
-                last_end = max(present(entry.end_time for entry in spell), default=None)
-                totals = last_end, len(spell) - 1, sum(present(entry.cost for entry in spell))
-                rows.append((labelhash, number, *spell[0].take("event start_time end_time"), *totals))
+        for (labelhash, number), spell in self.spells.items():
+            if spell.event == "registered" and (before := self.spells.get((labelhash, number - 1))):
+                days = before.last_end and int((spell.start_time - before.last_end) / timedelta(days=1))
+                own = spell.take("labelhash number name start_time owner cost")
+                rows.append((*own, before.owner, before.last_end, days))
         return rows
 
     def renewal_cohorts(self):

@@ -324,6 +324,15 @@ class Resolution(Registry, Records):
         claims = [(wallets.get(node), name) for _, node, name, *_ in self.resolver_reverse_names()]
         return {(wallet, name) for wallet, name in claims if (node_of(name), wallet) in pairs}
 
+    def primary_names(self):
+        current = {node: resolver for node, resolver, *_ in self.registry_resolvers()}
+
+        def shown(node):
+            return self.profiles.get((current.get(node), node), Row())
+
+        claims = {wallet: shown(reverse_node_of(wallet)).reverse_name for _, wallet in self.resolved_addrs()}
+        return [(wallet, name) for wallet, name in claims.items() if name and shown(node_of(name)).addr == wallet]
+
     def reverse_claim_audit(self):
         addresses, rows = defaultdict(list), []
         for node, addr in self.resolved_addrs():

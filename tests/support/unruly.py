@@ -118,10 +118,16 @@ def _spoil(log: dict, chance: random.Random) -> None:
 
 def _add_agreeing_records(chain: Chain, names: list[str], wallets: list[str]) -> None:
     """Matching pairs that chance alone would rarely give: claims with addresses, and both sides of a sale."""
+    chain.go_to("2020-01-01").register("lapsed", "2021-01-01")
+    for node in map(chain.create, ["lapsed.eth", "shop.lapsed.eth"]):
+        chain.emit("new_resolver", node, RESOLVER)
+        chain.emit("addr_changed", node, wallets[0])
     chain.go_to("2025-07-02")
     for number, (name, owner) in enumerate(zip(names, wallets)):
         chain.emit("addr_changed", node_of(name), owner)
         chain.emit("name_changed", reverse_node_of(owner), name.upper() if number % 2 else name)
+        chain.emit("new_resolver", node_of(name), OLD_RESOLVER if number == 4 else RESOLVER)
+        chain.emit("new_resolver", reverse_node_of(owner), OLD_RESOLVER if number == 5 else RESOLVER)
         sale = {"transaction_hash": chain.register(name, "2026-01-01")["transaction_hash"]}
         for _ in range(1 + number // 4):
             expires = int(at("2026-01-01").timestamp()) + number % 2

@@ -58,6 +58,18 @@ def test_a_table_whose_replacement_failed_counts_as_missing(spark, dataset):
         dataset.replace(PLAIN, numbers(spark, 2).where(F.raise_error("out of luck").isNull()))
     with pytest.raises(MissingTable, match="plain"):
         dataset.read(PLAIN)
+    assert_same(dataset.publish(PLAIN, numbers(spark, 3)), [("a", 3)])
+
+
+def test_a_folder_that_is_not_a_table_is_never_replaced(spark, dataset, tmp_path):
+    notes = tmp_path / PLAIN.name / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("mine")
+    with pytest.raises(FileExistsError):
+        dataset.create(PLAIN, "number int")
+    with pytest.raises(FileExistsError):
+        dataset.replace(PLAIN, numbers(spark, 1))
+    assert notes.read_text() == "mine"
 
 
 def test_an_unfinished_append_is_invisible_and_is_replaced_by_the_next(spark, dataset, monkeypatch):

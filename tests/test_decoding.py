@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from nameloom.cli import main
-from nameloom.functions.content import with_content_pointer
+from nameloom.operators.content import with_content_pointer
 from nameloom.plans import decoding, derive, ingestion
 from nameloom.sources.chain import ChainSource
 from nameloom.streaming.replay import stream_ingest

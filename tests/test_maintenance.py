@@ -192,12 +192,19 @@ def test_a_backup_refuses_empty_or_overlapping_folders_and_names_a_failed_copy(s
         maintenance.back_up(dataset, elsewhere)
 
 
-def test_sql_status_and_job_commands(spark, cli, dataset, model, tmp_path, capsys):
+def test_sql_status_and_job_commands(cli, dataset, capsys):
     query = "SELECT * FROM decoded_new_ttl JOIN raw_registry USING (transaction_hash, log_index)"
     assert cli(dataset, "sql", query, "--show", "1") == 0
     assert cli(dataset, "status") == 0
     assert main(["jobs"]) == 0
     printed = capsys.readouterr().out
     assert all(word in printed for word in ["ttl", "new_blocks", "resolver_state", *JOBS])
-    assert cli(dataset, "run", "active_names", "--as-of", "2025-07-01", "--output", str(tmp_path / "out")) == 0
+
+
+def test_a_report_can_read_the_stored_raw_logs(spark, cli, model, tmp_path):
+    dataset = Dataset(spark, str(tmp_path / "dataset"))
+    report = ["run", "active_names", "--as-of", "2025-07-01", "--logs-from", dataset.root]
+    assert cli(dataset, *report) == 1
+    assert cli(dataset, "run", "extract_raw_logs") == 0
+    assert cli(dataset, *report, "--output", str(tmp_path / "out")) == 0
     assert_same(spark.read.parquet(str(tmp_path / "out")), model.active_names())

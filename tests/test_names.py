@@ -44,7 +44,8 @@ def test_unknown_labels_show_as_the_start_of_their_hash(chain, run):
     assert_same(run(nodes.registry_table).select("name"), [(name,) for name in shown])
 
 
-def test_tree_walks_have_no_depth_limit(spark, chain, tmp_path, like_a_cluster):
+def test_tree_walks_have_no_depth_limit(spark, chain, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     chain.register("deep", "2025-05-01")
     chain.create("eth")
     chain.create("lost.nowhere")
