@@ -38,7 +38,7 @@ def as_of_join(rows: DataFrame, series: DataFrame, time: str, value: str, *tie_b
         .agg(F.max("point")[value].alias("own"))
         .withColumn("day", utc_date(time))
     )
-    # The only unpartitioned window, over one row per calendar day.
+    # One row per calendar day, which bounds both this unpartitioned window and the broadcast.
     earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     openings = (
         moments.groupBy("day")
@@ -48,7 +48,7 @@ def as_of_join(rows: DataFrame, series: DataFrame, time: str, value: str, *tie_b
     so_far = Window.partitionBy("day").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
     values = (
         moments.withColumn("today", F.last("own", ignorenulls=True).over(so_far))
-        .join(openings, "day", "left")
+        .join(F.broadcast(openings), "day", "left")
         .select(time, F.coalesce("today", "opening").alias(value))
     )
     return lookup(rows, values, time)

@@ -168,14 +168,19 @@ def registry(nodes: DataFrame, max_ancestors: int = 3) -> DataFrame:
     ancestors = nodes.where("labelhash IS NOT NULL").selectExpr(
         "node AS above", "struct(parent_node, label_text, name, endswith(name, '.eth') AS is_top) AS ancestor"
     )
+    # ``path`` holds the labels so far, and turns null when a climb is over. Such a row then looks up its own
+    # node, because null keys would all land in one partition.
     climbing = rows.where(is_subname).withColumn("above", F.col("parent_node"))
     one_level_up = {
-        "name": F.expr("if(ancestor.is_top, concat(path, '.', ancestor.name), name)"),
-        "path": F.expr("concat(path, '.', ancestor.label_text)"),
-        "above": F.expr("if(ancestor.is_top OR ancestor.label_text IS NULL, NULL, ancestor.parent_node)"),
+        "name": F.expr("if(ancestor.is_top AND path IS NOT NULL, concat(path, '.', ancestor.name), name)"),
+        "path": F.expr("if(ancestor.is_top, NULL, concat(path, '.', ancestor.label_text))"),
     }
     for _ in range(max_ancestors):
-        climbing = lookup(climbing, ancestors, "above").withColumns(one_level_up).drop("ancestor")
+        climbing = (
+            lookup(climbing, ancestors, "above")
+            .withColumns(one_level_up)
+            .selectExpr("* EXCEPT (above, ancestor)", "if(path IS NULL, node, ancestor.parent_node) AS above")
+        )
     return rows.where(f"NOT ({is_subname})").unionByName(climbing.drop("above")).drop("path")
 
 

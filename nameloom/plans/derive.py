@@ -30,18 +30,22 @@ def events(source: ChainSource, *kinds: str) -> DataFrame:
 
 
 def dictionary(source: ChainSource) -> DataFrame:
+    """The label dictionary, from the preimage list."""
     return labels.label_dictionary(source.table("preimages"))
 
 
 def set_name_calls(source: ChainSource) -> DataFrame:
+    """The reverse names that only the traces reveal."""
     return extract.set_name_calls(source.table("chain_traces"), source.contracts())
 
 
 def interactions(source: ChainSource) -> DataFrame:
+    """The transactions sent to tracked contracts."""
     return extract.transactions_to(source.table("chain_txs"), source.contracts())
 
 
 def pool_prices(source: ChainSource, pool: str) -> DataFrame:
+    """The price of ETH after every trade in ``pool``."""
     return prices.pool_prices(source.table("pool_syncs"), pool)
 
 
@@ -53,18 +57,22 @@ def node_events(source: ChainSource, kinds: tuple[str, ...] = protocol.NODE_KIND
 
 
 def current_resolvers(source: ChainSource) -> DataFrame:
+    """The resolver that the registry names for each node."""
     return registry.current_resolvers(registry.node_state(node_events(source, ("new_resolver",))))
 
 
 def tree_edges(source: ChainSource) -> DataFrame:
+    """The edges of the name tree."""
     return registry.tree_edges(events(source, "new_owner"))
 
 
 def named_nodes(source: ChainSource, kinds: tuple[str, ...] = protocol.NODE_KINDS) -> DataFrame:
+    """Each node's state after the events of the given kinds, with its label and short name."""
     return registry.named_nodes(registry.node_state(node_events(source, kinds)), dictionary(source))
 
 
 def registry_rows(source: ChainSource) -> DataFrame:
+    """The rows of the registry table."""
     return registry.registry(materialize(named_nodes(source)))
 
 
@@ -75,10 +83,12 @@ def standing_writes(source: ChainSource, *kinds: str) -> DataFrame:
 
 
 def resolvers(source: ChainSource) -> DataFrame:
+    """The rows of the resolvers table."""
     return records.resolvers(standing_writes(source, *protocol.PROFILE_KINDS))
 
 
 def resolutions(source: ChainSource) -> DataFrame:
+    """The rows of the resolutions table."""
     forward = records.forward_records(standing_writes(source, *protocol.FORWARD_KINDS))
     return resolution.resolutions(registry_rows(source), forward)
 
@@ -89,25 +99,31 @@ def claims_and_addresses(source: ChainSource) -> DataFrame:
 
 
 def claimed_names(source: ChainSource) -> DataFrame:
+    """Every distinct name that was ever claimed."""
     return resolution.claimed_names(events(source, "name_changed"), set_name_calls(source))
 
 
 def ledger_events(source: ChainSource) -> DataFrame:
+    """The decoded registrations, renewals and migrations."""
     return events(source, *protocol.LEDGER_KINDS)
 
 
 def ledger_entries(source: ChainSource) -> DataFrame:
+    """Each registration, renewal and migration once, with amounts in ETH."""
     return registrations.ledger_entries(ledger_events(source))
 
 
 def ledger(source: ChainSource) -> DataFrame:
+    """The ledger entries with their labels filled in."""
     return registrations.ledger(materialize(ledger_entries(source)), dictionary(source))
 
 
 def periods(source: ChainSource, pool: str) -> DataFrame:
+    """The rows of the registration periods table."""
     entries = materialize(ledger_entries(source))
     return registrations.periods(entries, dictionary(source), pool_prices(source, pool))
 
 
 def active_names(source: ChainSource, as_of: datetime) -> DataFrame:
+    """The registrations that have not been released at ``as_of``."""
     return expiry.active_names(ledger_events(source), dictionary(source), as_of)

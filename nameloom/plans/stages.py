@@ -112,9 +112,9 @@ def registry_decoding(run: Run) -> None:
 
 
 def resolver_state(run: Run) -> None:
-    """Keep the last write to every record."""
+    """Keep the last write to every record, sorted so that a reader of one kind skips the others' pages."""
     events, calls = map(run.dataset.read, (tables.DECODED_RESOLVER, tables.SET_NAME_CALLS))
-    run.dataset.replace(tables.RESOLVER_STATE, records.standing_writes(events, calls))
+    run.dataset.replace(tables.RESOLVER_STATE, records.standing_writes(events, calls).sortWithinPartitions("kind"))
 
 
 def registry_state(run: Run) -> None:

@@ -29,7 +29,7 @@ DECODED = {
 }
 
 REGISTRY_STATE = Table("registry_state", "Each node's creation, last owner, last resolver and short name.")
-RESOLVER_STATE = Table("resolver_state", "The last write to every record of every node.", ("kind",))
+RESOLVER_STATE = Table("resolver_state", "The last write to every record of every node.")
 
 NAME_HIERARCHY = Table("name_hierarchy", "The name tree.")
 REGISTRY_ACTIVITY = Table("registry_activity", "Owner and resolver changes per node.")

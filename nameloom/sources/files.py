@@ -21,6 +21,7 @@ class Folder:
         return self._system.makeQualified(self._root).toString()
 
     def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
         return self._system.exists(self._path(self._root, name))
 
     def names(self, pattern: str) -> list[str]:
@@ -36,5 +37,6 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, name: str, text: str) -> None:
+        """Make ``text`` the content of a file, creating its folders as needed."""
         with closing(self._system.create(self._path(self._root, name), True)) as stream:
             stream.write(text.encode())
