@@ -113,7 +113,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current from log files as they arrive."""
     source, dataset = _locations(spark, options)
     folder, max_delay = options.logs or source.path("chain_logs"), timedelta(days=options.max_delay_days)
-    feed = Feed(source, dataset, folder, options.files_per_batch, options.every, max_delay)
+    feed = Feed(source, dataset, folder, options.files_per_batch, options.every, max_delay, options.partitions)
     job = STREAMS[options.job]
     job(feed, **_accepted(job, options, "price_pool")).awaitTermination()
 
@@ -183,7 +183,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--logs", help="folder in which log files arrive; default: the source's log table")
     stream.add_argument("--every", help="trigger interval, such as '1 minute'; default: catch up and stop")
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--files-per-batch", type=int, help="default: all new files")
+    stream.add_argument("--partitions", type=int, help="partitions of the job's state, fixed at its first start")
     stream.add_argument("--max-delay-days", type=int, default=Feed.max_delay.days, help="how late logs may be")
     add(_catalog, result)
     add(_jobs)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from nameloom.functions import abi
 from nameloom.functions.sqltext import any_of, constant_map, literal, one_of
+from nameloom.operators.filters import where_decoded
 from nameloom.protocol import SET_NAME_SELECTOR
 from nameloom.sources.catalog import Contract
 
@@ -58,19 +59,17 @@ def set_name_calls(traces: DataFrame, contracts: Sequence[Contract]) -> DataFram
     """
     calls = traces_to(traces, [contract for contract in contracts if contract.mine_calls])
     name = abi.content_at("call_input", _SELECTOR_BYTES + 2 * abi.WORD_BYTES)
-    return (
-        calls.where(f"trace_type = 'call' AND error IS NULL AND call_input LIKE '{SET_NAME_SELECTOR}%'")
-        .selectExpr(
-            "block_number",
-            "block_timestamp",
-            "transaction_hash",
-            "to_address AS resolver_address",
-            f"{abi.prefixed(abi.word_at('call_input', _SELECTOR_BYTES))} AS node",
-            f"{abi.without_nuls(abi.text(name))} AS domain_name",
-            "'historical_trace' AS source",
-        )
-        .where("domain_name != ''")
+    succeeded = calls.where(f"trace_type = 'call' AND error IS NULL AND call_input LIKE '{SET_NAME_SELECTOR}%'")
+    decoded = succeeded.selectExpr(
+        "block_number",
+        "block_timestamp",
+        "transaction_hash",
+        "to_address AS resolver_address",
+        f"{abi.prefixed(abi.word_at('call_input', _SELECTOR_BYTES))} AS node",
+        f"{abi.without_nuls(abi.text(name))} AS domain_name",
+        "'historical_trace' AS source",
     )
+    return where_decoded(decoded, "domain_name != ''")
 
 
 def _family_of(column: str, contracts: Sequence[Contract]) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nameloom.functions.hashing import labelhash
-from nameloom.session import shuffle_partitions
+from nameloom.session import partitions_for
 from nameloom.sources.scratch import materialize
 
 _SHAPE = (
@@ -28,6 +28,7 @@ _CONTEXTS = "regexp_extract_all(concat('^', shape, '$'), '(?=(...))', 1)"
 
 # Rarer characters are left out of the model. That bounds it by 1,000 rows for each of the 180 contexts.
 _MIN_CHARACTER_SHARE = 0.001
+_WORDS_PER_TASK = 5_000_000
 
 
 def guess_labels(unknown: DataFrame, known: DataFrame, odds: int = 20_000) -> DataFrame:
@@ -61,7 +62,7 @@ def likely_words(known: DataFrame, min_probability: float, max_length: int = 16)
     longest = shapes.agg(F.max(F.length("shape"))).first()[0] or 0
 
     choices = F.broadcast(characters.select("context", "character", "extra_cost"))
-    tasks = shuffle_partitions(known.sparkSession)
+    tasks = partitions_for(known.sparkSession, int(1 / min_probability) // _WORDS_PER_TASK)
     words = shapes.selectExpr("concat('^', shape, '$') AS framed", "'' AS label", "spent")
     # Shorter shapes wait, so that all words end in the last step and the widest levels are never shuffled.
     for remaining in range(longest, 0, -1):

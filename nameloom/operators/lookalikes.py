@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from nameloom.functions.python import batch_function, ship_with_tasks
+from nameloom.operators.filters import where_decoded
 from nameloom.sources.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -28,9 +29,13 @@ ship_with_tasks(__name__)
 _BLANK = 0x110000
 
 
-def lookalike_pairs(labels: DataFrame) -> DataFrame:
-    """Every pair of the distinct ``label`` values at edit distance 1, smaller first, with the kind of edit."""
-    labels = materialize(labels.select("label").dropna().distinct().withColumn("id", F.xxhash64("label")))
+def lookalike_pairs(labels: DataFrame, min_length: int = 0) -> DataFrame:
+    """Every pair of the distinct ``label`` values at edit distance 1, smaller first, with the kind of edit.
+
+    Labels shorter than ``min_length`` are left out, as nearly all short labels resemble others.
+    """
+    long_enough = where_decoded(labels.select("label"), f"length(label) >= {min_length}")
+    labels = materialize(long_enough.distinct().withColumn("id", F.xxhash64("label")))
     variants = labels.select("id", _signatures("label").alias("of"))
     blanked = variants.selectExpr("id", "explode(of.blanked) AS signature")
     shortened = variants.selectExpr("id", "explode(array_distinct(of.shortened)) AS signature")

@@ -12,6 +12,7 @@ from nameloom.functions import abi
 from nameloom.functions.sqltext import any_of, case, literal, one_of
 from nameloom.functions.times import utc_date
 from nameloom.operators.decode import TOKEN_ID_FIELDS, WEI_FIELDS, classify, content_of, head_of
+from nameloom.operators.filters import where_decoded
 from nameloom.operators.ordering import LOG_KEY, without_copies
 from nameloom.sources.catalog import Field, Layout, families_of
 
@@ -36,9 +37,7 @@ def malformed_logs(logs: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
         verdicts[fails] = literal(problem)
     classified = classify(logs.where(one_of("family", families_of(layouts))), layouts)
     judged = classified.withColumn("problem", F.expr(case(verdicts)))
-    # A filter would sink below the projections and repeat the lookup of the kind in every test.
-    bad = judged.withColumn("problem", F.expr("explode(if(problem IS NULL, NULL, array(problem)))"))
-    return bad.dropDuplicates(list(LOG_KEY))
+    return where_decoded(judged, "problem IS NOT NULL").dropDuplicates(list(LOG_KEY))
 
 
 def reconcile_registrar(events: DataFrame) -> DataFrame:

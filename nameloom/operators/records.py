@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from nameloom.functions.sqltext import one_of
 from nameloom.operators.content import with_content_pointer
+from nameloom.operators.filters import where_decoded
 from nameloom.operators.ordering import last_event, latest, provenance
 from nameloom.protocol import TEXT_KINDS, ZERO_ADDRESS
 
@@ -42,7 +43,7 @@ def standing_writes(events: DataFrame, calls: DataFrame | None = None) -> DataFr
     """
     writes = events.where("node IS NOT NULL")
     if "name" in writes.columns:
-        writes = writes.where("kind != 'name_changed' OR name IS NOT NULL")
+        writes = where_decoded(writes, "kind != 'name_changed' OR name IS NOT NULL")
     if "hash" in writes.columns:
         writes = writes.withColumn("contenthash", F.expr("if(kind = 'contenthash_changed', data, NULL)"))
     if calls is not None:
@@ -119,9 +120,8 @@ def text_records(writes: DataFrame) -> DataFrame:
 
 def text_keys(events: DataFrame) -> DataFrame:
     """The text keys that each node has ever set, told apart by their indexed hash. Takes events."""
-    keyed = events.where(
-        f"{one_of('kind', TEXT_KINDS)} AND node IS NOT NULL AND indexed_key IS NOT NULL AND text_key IS NOT NULL"
-    )
+    indexed = events.where(f"{one_of('kind', TEXT_KINDS)} AND node IS NOT NULL AND indexed_key IS NOT NULL")
+    keyed = where_decoded(indexed, "text_key IS NOT NULL")
     current = latest(keyed, [*HOLDER, "indexed_key"], ["text_key", "block_number"]).where("text_key != ''")
     return _collection(current, "text_key", "text_keys").selectExpr(
         "address",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nameloom.functions.hashing import name_node, reverse_node
 from nameloom.operators import records
+from nameloom.operators.filters import where_decoded
 from nameloom.operators.joins import lookup
 from nameloom.protocol import ADDR_REVERSE_NODE, ZERO_ADDRESS
 
@@ -82,7 +83,7 @@ def audit_claims(writes: DataFrame) -> DataFrame:
 
 def claimed_names(name_events: DataFrame, calls: DataFrame) -> DataFrame:
     """Every distinct ``name`` that was ever claimed, by event or by call."""
-    by_event = name_events.select("name").where("name IS NOT NULL")
+    by_event = where_decoded(name_events.select("name"), "name IS NOT NULL")
     return by_event.union(calls.select("domain_name")).distinct()
 
 

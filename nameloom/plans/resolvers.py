@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nameloom import defaults, protocol
 from nameloom.operators import activity, quality, records, resolution, texts
+from nameloom.operators.filters import where_decoded
 from nameloom.plans import derive, tables
 from nameloom.sources.chain import Inputs, open_source
 from nameloom.sources.dataset import Dataset
@@ -104,7 +105,7 @@ def resolver_text_keys(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def text_record_lookup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The nodes that give a URL or carry a for-sale notice: a search by key, by value and for a value."""
     events = derive.events(open_source(spark, inputs), *protocol.TEXT_KINDS)
-    relevant = records.standing_writes(events.where("text_key IN ('url', 'notice')"))
+    relevant = records.standing_writes(where_decoded(events, "text_key IN ('url', 'notice')"))
     found = records.text_records(relevant).select(
         "address",
         "node",

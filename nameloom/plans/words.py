@@ -67,4 +67,4 @@ def word_availability(spark: SparkSession, inputs: Inputs, as_of: datetime = def
 def lookalike_labels(spark: SparkSession, inputs: Inputs, min_length: int = 5) -> DataFrame:
     """The pairs of registered names that are one typing error apart, to spot squatting."""
     events = derive.events(open_source(spark, inputs), *protocol.CONTROLLER_KINDS)
-    return lookalikes.lookalike_pairs(events.selectExpr("name AS label").where(f"length(label) >= {min_length}"))
+    return lookalikes.lookalike_pairs(events.selectExpr("name AS label"), min_length)

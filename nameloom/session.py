@@ -1,8 +1,10 @@
-"""The Spark session that the command line uses. Library functions accept any session."""
+"""The session that the command line uses, and partition counts. Library functions accept any session."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Most bytes are hex digits, which zstd halves and the default codec cannot compress.
+    "spark.sql.parquet.compression.codec": "zstd",
     # Deduplication remembers every log inside the watermark, which may not fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,6 +29,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_changing_settings = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with ``SETTINGS`` and ``settings``. Leave ``master`` out under ``spark-submit``."""
@@ -35,4 +42,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with in this session."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return max(int(initial or 0), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(int(initial or 0), int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+
+
+def partitions_for(spark: SparkSession, tasks_of_work: int) -> int:
+    """A partition count where Spark cannot adapt it: enough for the work and the cores, within the setting."""
+    return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, tasks_of_work))
+
+
+@contextmanager
+def shuffling_into(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Set the session's shuffle partitions for the length of the block, if a number is given."""
+    with _changing_settings:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from nameloom.functions.python import ship_with_tasks
 from nameloom.operators import decode, extract
 from nameloom.operators.ordering import LOG_KEY
-from nameloom.session import shuffle_partitions
+from nameloom.session import shuffle_partitions, shuffling_into
 from nameloom.sources.catalog import families_of
 from nameloom.sources.chain import SCHEMAS, ChainSource
 from nameloom.sources.dataset import Dataset, Table
@@ -36,6 +36,8 @@ class Feed:
     ``source`` supplies the other input tables. A job takes at most ``files_per_batch`` files at a time,
     every ``interval``; without an interval it stops when it has caught up. Jobs that drop copies remember
     a log until it is ``max_delay`` older than the newest block, and ignore logs that come later than that.
+    A job's state is split into ``partitions``, by default the session's shuffle partitions. That number is
+    fixed when the job first starts.
     """
 
     source: ChainSource
@@ -44,6 +46,7 @@ class Feed:
     files_per_batch: int | None = None
     interval: str | None = None
     max_delay: timedelta = timedelta(days=365)
+    partitions: int | None = None
 
     def tracked_logs(self, *families: str) -> DataFrame:
         """The stream of tracked logs of the given families, or of all."""
@@ -71,25 +74,26 @@ class Feed:
     def write_files(self, rows: DataFrame, table: Table) -> StreamingQuery:
         """Append the stream to a table through Spark's file sink, whose log makes batches atomic."""
         self.dataset.create(table, rows.schema)
-        writer = self._writer(rows, table).format("parquet").partitionBy(*table.partition_by)
-        return writer.start(self.dataset.path(table))
+        return self._start(rows.writeStream.format("parquet").option("path", self.dataset.path(table)), table)
 
     def append(self, rows: DataFrame, table: Table, schema: str, finish: Transform) -> StreamingQuery:
         """Append ``finish(batch)`` as one run per batch. A replayed batch finds its run complete."""
         self.dataset.create(table, schema)
+        current = Dataset(self.source.spark, f"{self.dataset.root}/_batches")
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            with _cached(batch):
-                if batch.count():
-                    self.dataset.append(table, finish(batch), run_no=batch_id + 1)
+            # Read back, the batch can be used several times, and by a session with adaptive execution.
+            stored = current.publish(Table(table.name), batch)
+            if not stored.isEmpty():
+                self.dataset.append(table, finish(stored), run_no=batch_id + 1)
 
-        return self._writer(rows, table).foreachBatch(store).start()
+        return self._start(rows.writeStream.foreachBatch(store), table)
 
     def mirror(self, totals: DataFrame, table: Table) -> StreamingQuery:
         """Keep a table equal to a small streaming aggregate. A replayed batch writes the same rows again."""
         self.dataset.create(table, totals.schema)
-        writer = self._writer(totals, table).outputMode("complete")
-        return writer.foreachBatch(lambda batch, _: self.dataset.replace(table, batch)).start()
+        writer = totals.writeStream.foreachBatch(lambda batch, _: self.dataset.replace(table, batch))
+        return self._start(writer.outputMode("complete"), table)
 
     def merge(
         self, rows: DataFrame, table: Table, keys: Sequence[str], reduce: Transform, combine: Transform
@@ -99,9 +103,8 @@ class Feed:
         ``reduce`` turns a batch into one row per key, and ``combine`` reduces those together with the
         stored rows. It must not care about order or repeats; then late and replayed batches do no harm.
         The table is split into hash buckets, and only those that a batch touches are read and rewritten.
-        It gets as many as there are shuffle partitions when it is created.
         """
-        buckets = table.buckets or shuffle_partitions(self.dataset.spark)
+        buckets = self.partitions or shuffle_partitions(self.dataset.spark)
         table = self.dataset.create(
             replace(table, partition_by=(BUCKET,), buckets=buckets),
             reduce(rows).withColumn(BUCKET, F.lit(0)).schema,
@@ -115,16 +118,21 @@ class Feed:
 
                 def merged(stored: DataFrame) -> DataFrame:
                     affected = stored.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-                    return combine(affected.unionByName(changes)).withColumn(BUCKET, bucket)
+                    # This is the same hash as the bucket's, so each bucket is written by one task.
+                    together = affected.unionByName(changes).repartition(table.buckets, *keys)
+                    return combine(together).withColumn(BUCKET, bucket)
 
                 if touched:
                     self.dataset.update(table, merged)
 
-        return self._writer(rows, table).foreachBatch(store).start()
+        return self._start(rows.writeStream.foreachBatch(store), table)
 
-    def _writer(self, rows: DataFrame, table: Table) -> DataStreamWriter:
-        writer = rows.writeStream.option("checkpointLocation", f"{self.dataset.root}/_streams/{table.name}")
-        return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
+    def _start(self, writer: DataStreamWriter, table: Table) -> StreamingQuery:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.dataset.root}/_streams/{table.name}")
+        # A query copies the session's settings as it starts, which is the only way to size its state.
+        with shuffling_into(self.source.spark, self.partitions):
+            return writer.start()
 
 
 def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

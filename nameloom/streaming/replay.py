@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from nameloom import defaults
 from nameloom.operators.ordering import LOG_KEY, provenance
 from nameloom.protocol import ZERO_ADDRESS
+from nameloom.session import partitions_for
 from nameloom.sources.chain import ChainSource
 from nameloom.sources.dataset import RUN, Dataset, Table
 from nameloom.streaming import jobs
@@ -89,7 +90,8 @@ def _history_feed(spark: SparkSession, source_dir: str, target: str | None = Non
             in_turn = F.monotonically_increasing_id() % batches
             inbox.replace(_SPLIT_HISTORY, source.logs().withColumn("part", in_turn))
         folder, files = inbox.path(_SPLIT_HISTORY), inbox.read(_SPLIT_HISTORY).inputFiles()
-    return Feed(source, dataset, folder, files_per_batch=max(len(files) // batches, 1))
+    per_batch = max(len(files) // batches, 1)
+    return Feed(source, dataset, folder, per_batch, partitions=partitions_for(spark, len(files)))
 
 
 def _without_deadline(feed: Feed) -> Feed:

@@ -29,7 +29,10 @@ def pushed_filters(plan: str) -> str:
     [
         ("resolver_eth_addresses", 1, 1, 0),
         ("resolver_text_records", 1, 2, 0),
+        ("resolver_text_keys", 1, 2, 0),
+        ("text_record_lookup", 1, 2, 0),
         ("nonempty_resolvers", 1, 2, 1),
+        ("name_nodes", 1, 1, 1),
         ("decode_by_catalog", 1, 1, 0),
         ("registry_owners", 1, 1, 1),
         ("registry_resolvers", 1, 1, 0),
@@ -47,6 +50,7 @@ def test_scans_shuffles_and_python_steps(spark, source, name, log_scans, shuffle
     assert plan.count("chain_logs.parquet") == log_scans
     assert len(re.findall(r"[+:]- Exchange ", plan)) == shuffles
     assert plan.count("ArrowEvalPython") == python_steps
+    assert not re.search(r"[+:]- Filter .*topics", plan), "the scan's filter is not in generated code"
     assert not re.search("BatchEvalPython|CartesianProduct|NestedLoopJoin|BroadcastExchange", plan)
 
 

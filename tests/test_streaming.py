@@ -89,6 +89,18 @@ def test_deduplication_forgets_logs_beyond_the_allowed_delay(spark, chain, tmp_p
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
 
 
+def test_state_has_the_partitions_asked_for_and_copies_are_thinned_before_it(spark, chain, tmp_path):
+    feed = replace(empty_feed(spark, chain, tmp_path), partitions=2)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    deliver(feed, [chain.emit("new_ttl", ROOT, 1)] * 3000)
+    query = jobs.dedupe(feed)
+    query.awaitTermination()
+    state = query.recentProgress[0]["stateOperators"][0]
+    assert (state["numShufflePartitions"], state["customMetrics"]["numDroppedDuplicateRows"]) == (2, 0)
+    assert feed.dataset.read(jobs.UNIQUE_LOGS).count() == 1
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
 def test_a_running_stream_picks_up_new_files(spark, chain, tmp_path):
     feed = replace(empty_feed(spark, chain, tmp_path), interval="100 milliseconds")
     query = jobs.priced_registrations(feed)
