@@ -28,6 +28,8 @@ _CONTEXTS = "regexp_extract_all(concat('^', shape, '$'), '(?=(...))', 1)"
 
 # Rarer characters are left out of the model. That bounds it by 1,000 rows for each of the 180 contexts.
 _MIN_CHARACTER_SHARE = 0.001
+# The words likelier than one in this many are cheap enough to try however little is unknown.
+_SMALLEST_SEARCH = 10_000_000
 _WORDS_PER_TASK = 5_000_000
 
 
@@ -38,7 +40,7 @@ def guess_labels(unknown: DataFrame, known: DataFrame, odds: int = 20_000) -> Da
     search widens as there is more to find. ``known`` holds the distinct ``label`` values to learn from.
     Both are read several times, so they should come from a stored table.
     """
-    words = likely_words(known, 1 / (odds * max(unknown.count(), 1)))
+    words = likely_words(known, 1 / max(odds * unknown.count(), _SMALLEST_SEARCH))
     return unknown.join(words.withColumn("labelhash", labelhash("label")), "labelhash")
 
 

@@ -35,7 +35,7 @@ _EMOJI = regex.compile(
     rf"|{_PICTURE}(?:\u200d{_PICTURE})*"
 )
 # Stands for a whole emoji sequence in the rules. It is an ignored character, so no mapped name has it.
-_EMOJI_MARK = "\ufe0f"
+_ANY_EMOJI = "\u2064"
 
 # The scripts, and mixtures of scripts, in which one label may be written.
 _WRITING_SYSTEMS = (
@@ -55,11 +55,12 @@ _INNER_MARKS = "[’⁄・]"
 # What makes a label invalid, in the order in which it is reported.
 LABEL_RULES = {
     "empty_label": r"\A\z",
-    "disallowed_character": rf"(?!{_INNER_MARKS})[^\p{{L}}\p{{Mn}}\p{{Mc}}\p{{Nd}}\p{{Sc}}{_EMOJI_MARK}_-]",
+    "disallowed_character": rf"(?!{_INNER_MARKS})[^\p{{L}}\p{{Mn}}\p{{Mc}}\p{{Nd}}\p{{Sc}}{_ANY_EMOJI}_-]",
     "misplaced_underscore": "[^_]_",
     "reserved_hyphens": r"\A\p{ASCII}{2}--\p{ASCII}*\z",
     "misplaced_punctuation": rf"\A{_INNER_MARKS}|{_INNER_MARKS}{{2}}|{_INNER_MARKS}\z",
-    "misplaced_mark": rf"(?:\A|{_EMOJI_MARK})(?!{_EMOJI_MARK})\p{{M}}|(?:(?!{_EMOJI_MARK})\p{{Mn}}){{5}}",
+    "misplaced_mark": rf"(?:\A|{_ANY_EMOJI})\p{{M}}",
+    "stacked_marks": r"(\p{Mn})\1|\p{Mn}{5}",
     "mixed_scripts": rf"\A(?!(?:{_ONE_SYSTEM})\z)",
     "confusable": rf"\A\P{{L}}*+[{_LATIN_LOOKALIKES}][{_LATIN_LOOKALIKES}\P{{L}}]*+\z",
 }
@@ -92,7 +93,7 @@ def _fold(character: str) -> str:
 def _map_name(name: str) -> dict[str, str]:
     kept = _IGNORED.sub("", name)
     text = unicodedata.normalize("NFC", kept.translate({ord(found): _fold(found) for found in set(kept)}))
-    return {"text": text, "outline": _EMOJI.sub(_EMOJI_MARK, text)}
+    return {"text": text, "outline": _EMOJI.sub(_ANY_EMOJI, text)}
 
 
 def _map_batch(names: pa.Array) -> pa.Array:

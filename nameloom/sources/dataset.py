@@ -68,7 +68,7 @@ class Dataset:
 
     def tables(self) -> list[Table]:
         """All complete tables, ordered by name."""
-        definitions = map(self._definition, self.folder.names("*"))
+        definitions = map(self._definition, self.folder.names())
         return [table for table, _ in filter(None, definitions)]
 
     def read(self, table: Table) -> DataFrame:
@@ -85,8 +85,8 @@ class Dataset:
 
     def last_run(self, table: Table) -> int:
         """The number of the last complete append; 0 if there is none."""
-        markers = self.folder.names(f"{table.name}/{_RUN_MARKER}*")
-        return max((int(name.removeprefix(_RUN_MARKER)) for name in markers), default=0)
+        marker = self.folder.last_name(f"{table.name}/{_RUN_MARKER}*")
+        return int(marker.removeprefix(_RUN_MARKER)) if marker else 0
 
     def create(self, table: Table, schema: StructType | str) -> Table:
         """Create the table, empty, unless it exists. Returns the table as it is stored."""
@@ -149,7 +149,7 @@ class Dataset:
             self.folder.write_text(f"_staged/{table.name}.pending", "")
 
     def _mark_run(self, table: Table, run_no: int) -> None:
-        self.folder.write_text(f"{table.name}/{_RUN_MARKER}{run_no}", "")
+        self.folder.write_text(f"{table.name}/{_RUN_MARKER}{run_no:010}", "")
 
     def _define(self, table: Table, schema: StructType) -> None:
         self.folder.write_text(f"{table.name}/{_DEFINITION}", _encode(table, schema))

@@ -24,10 +24,14 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._system.exists(self._path(self._root, name))
 
-    def names(self, pattern: str) -> list[str]:
-        """The last path component of everything that matches a glob pattern."""
-        matches = self._system.globStatus(self._path(self._root, pattern)) or []
-        return sorted(matches[index].getPath().getName() for index in range(len(matches)))
+    def names(self) -> list[str]:
+        """The names of everything in the folder, sorted."""
+        return [match.getPath().getName() for match in self._matches("*")]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The name of the last match of a glob pattern, in sorted order."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         """The content of a file; empty if there is no such file."""
@@ -40,3 +44,6 @@ class Folder:
         """Make ``text`` the content of a file, creating its folders as needed."""
         with closing(self._system.create(self._path(self._root, name), True)) as stream:
             stream.write(text.encode())
+
+    def _matches(self, pattern: str):
+        return self._system.globStatus(self._path(self._root, pattern)) or []

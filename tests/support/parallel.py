@@ -2,14 +2,26 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
 
 from nameloom.jobs import JOBS
+from tests.support.compare import records_of
+
+
+class Outcome(NamedTuple):
+    types: dict[str, str]
+    rows: list[dict]
 
 
 def start_selected_jobs(request, spark, folder: str) -> Iterator[dict[str, Future]]:
-    """For a module-scoped fixture: the coming Arrow result of the job ``name`` of each selected test."""
+    """For a module-scoped fixture: the coming ``Outcome`` of the job ``name`` of each selected test."""
     tests = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
     names = [test.callspec.params["name"] for test in tests]
+
+    def outcome(name: str) -> Outcome:
+        result = JOBS[name](spark, folder)
+        return Outcome(dict(result.dtypes), records_of(result))
+
     pool = ThreadPoolExecutor(5)
-    yield {name: pool.submit(lambda job: job(spark, folder).toArrow(), JOBS[name]) for name in names}
+    yield {name: pool.submit(outcome, name) for name in dict.fromkeys(names)}
     pool.shutdown(cancel_futures=True)

@@ -83,6 +83,13 @@ def test_an_unfinished_append_is_invisible_and_is_replaced_by_the_next(spark, da
     assert_same(dataset.read(LOG), [("a", 1, 1), ("a", 2, 2), ("a", 3, 2)])
 
 
+def test_runs_are_ordered_by_number(spark, dataset):
+    dataset.create(LOG, "part string, number int")
+    for run_no in (2, 9, 10, 100, 31):
+        dataset.append(LOG, numbers(spark, run_no), run_no)
+    assert_same(dataset.read(LOG).select("number"), [(2,), (9,), (10,), (100,)])
+
+
 @pytest.mark.parametrize("table", [PLAIN, Table("split", partition_by=("part",))])
 def test_an_update_that_broke_off_is_finished_by_the_next_writer(spark, dataset, monkeypatch, table):
     overwrite = storage._overwrite
