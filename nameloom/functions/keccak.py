@@ -71,8 +71,10 @@ def digests(messages: pa.Array, domain: int = 0x01) -> np.ndarray:
     """The ``(n, 32)`` digest bytes of ``n`` non-null binary values. ``domain=0x06`` gives SHA3-256."""
     blocks, starts = _padded_blocks(messages, domain)
     result = np.empty((len(messages), 4), "<u8")
+    # A slab takes as many steps as its longest message has blocks, so long messages are put together.
+    by_length = np.argsort(np.diff(starts), kind="stable")
     for first in range(0, len(messages), _SLAB):
-        rows = np.arange(first, min(first + _SLAB, len(messages)))
+        rows = by_length[first : first + _SLAB]
         state, block = np.zeros((25, len(rows)), np.uint64), starts[rows]
         while len(rows):
             state[:_RATE_LANES] ^= blocks[block].T

@@ -33,7 +33,7 @@ _SMALLEST_SEARCH = 10_000_000
 _WORDS_PER_TASK = 5_000_000
 
 
-def guess_labels(unknown: DataFrame, known: DataFrame, odds: int = 20_000) -> DataFrame:
+def guess_labels(unknown: DataFrame, known: DataFrame, odds: int) -> DataFrame:
     """The ``unknown`` label hashes that a likely word hashes to, with its ``label`` and ``probability``.
 
     A word is tried if its chance of being one of the unknown labels is at least one in ``odds``, so the

@@ -28,10 +28,14 @@ def label_dictionary(preimages: DataFrame) -> DataFrame:
     )
 
 
-def with_label(rows: DataFrame, dictionary: DataFrame, name: str) -> DataFrame:
-    """Add the dictionary's label for each row's hex ``labelhash`` as column ``name``; null if unknown."""
+def with_label(rows: DataFrame, dictionary: DataFrame, name: str, unique: bool = False) -> DataFrame:
+    """Add the dictionary's label for each row's hex ``labelhash`` as column ``name``; null if unknown.
+
+    If the rows' hashes are ``unique`` none can be hot, and the join can keep the dictionary's partitioning.
+    """
+    keyed = rows.withColumn("_hash", hash_bytes("labelhash"))
     labels = dictionary.selectExpr("labelhash AS _hash", f"label AS {name}")
-    return lookup(rows.withColumn("_hash", hash_bytes("labelhash")), labels, "_hash").drop("_hash")
+    return (keyed.join(labels, "_hash", "left") if unique else lookup(keyed, labels, "_hash")).drop("_hash")
 
 
 def labels_in_use(new_owners: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -41,7 +45,7 @@ def labels_in_use(new_owners: DataFrame, dictionary: DataFrame) -> DataFrame:
         .groupBy(F.col("label").alias("labelhash"))
         .agg(F.count_distinct("node").alias("node_count"))
     )
-    return with_label(used, dictionary, "label")
+    return with_label(used, dictionary, "label", unique=True)
 
 
 def unknown_labels(in_use: DataFrame) -> DataFrame:

@@ -116,6 +116,6 @@ def registered_names(entries: DataFrame, dictionary: DataFrame) -> DataFrame:
         last_event("name", where="event = 'migrated'").alias("migration"),
     )
     from_migration = "if(greatest(named, migration) = migration, known_label, NULL)"
-    return with_label(summary, dictionary, "known_label").selectExpr(
+    return with_label(summary, dictionary, "known_label", unique=True).selectExpr(
         "labelhash", f"coalesce({from_migration}, named.name) AS label", "expires_at"
     )

@@ -197,6 +197,7 @@ REFRESH: tuple[tuple[Stage, ...], ...] = (
 )
 REBUILD = (PREPARATION + REFRESH[0], *REFRESH[1:])
 STAGES: dict[str, Stage] = {stage.__name__: stage for tier in REBUILD for stage in tier}
+PREPARATION_STAGES = tuple(stage.__name__ for stage in PREPARATION)
 REFRESH_STAGES = tuple(stage.__name__ for tier in REFRESH for stage in tier)
 
 

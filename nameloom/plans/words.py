@@ -37,7 +37,7 @@ def harvest_labels(spark: SparkSession, inputs: Inputs, target: str | None = Non
 
 
 def guess_unknown_labels(
-    spark: SparkSession, inputs: Inputs, target: str | None = None, odds: int = 20_000
+    spark: SparkSession, inputs: Inputs, target: str | None = None, odds: int = 5_000
 ) -> DataFrame:
     """Uncover labels that no list holds, by learning how labels are spelled and hashing likely ones.
 

@@ -80,7 +80,7 @@ def stream_priced_registrations(
 def _history_feed(spark: SparkSession, source_dir: str, target: str | None = None, batches: int = 3) -> Feed:
     """A feed that delivers the log table in about ``batches`` batches.
 
-    The table's own files are streamed in place. Only if it has too few is it cut up first.
+    The table's own files are streamed in place. Only if it has too few is it cut up, once per target.
     """
     source, dataset = ChainSource(spark, source_dir), Dataset(spark, target)
     folder, files = source.path("chain_logs"), source.logs().inputFiles()

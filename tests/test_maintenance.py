@@ -192,6 +192,14 @@ def test_a_backup_refuses_empty_or_overlapping_folders_and_names_a_failed_copy(s
         maintenance.back_up(dataset, elsewhere)
 
 
+def test_a_backup_that_lost_rows_fails(spark, tmp_path, monkeypatch):
+    dataset, backup = Dataset(spark, str(tmp_path / "dataset")), Dataset(spark, str(tmp_path / "backup"))
+    dataset.replace(tables.REGISTRY, spark.range(5))
+    monkeypatch.setattr(backup, "replace", lambda table, rows, _: Dataset.replace(backup, table, rows.limit(3)))
+    with pytest.raises(StepFailed, match="registry failed: 3 of 5 rows"):
+        maintenance.back_up(dataset, backup)
+
+
 def test_sql_status_and_job_commands(cli, dataset, capsys):
     query = "SELECT * FROM decoded_new_ttl JOIN raw_registry USING (transaction_hash, log_index)"
     assert cli(dataset, "sql", query, "--show", "1") == 0
