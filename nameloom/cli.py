@@ -33,7 +33,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        options.command(spark or build_session(options.master), options)
+        options.command(spark or build_session(options.master, dict(options.conf)), options)
     except (StepFailed, MissingTable) as error:
         log.error("%s", error)
         return 1
@@ -139,6 +139,11 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
         result.show(options.show, truncate=70)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _utc_time(text: str) -> datetime:
     time = datetime.fromisoformat(text)
     return time if time.tzinfo else time.replace(tzinfo=UTC)
@@ -147,6 +152,7 @@ def _utc_time(text: str) -> datetime:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="nameloom", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting as KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     source = argparse.ArgumentParser(add_help=False)

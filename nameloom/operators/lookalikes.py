@@ -3,7 +3,8 @@
 Two labels differ by a replacement exactly if they agree once that position is blanked out, and by an
 insertion exactly if deleting one character of the longer gives the shorter. So every label gets a
 64-bit signature for each of these variants, and equal signatures meet in an equi-join. Apart from hash
-collisions, which a last exact check removes, every match is a row of the result.
+collisions, which a last exact check removes, every match is a row of the result. Labels that share a
+blanked signature differ in that one character, so the alphabet, not the table, bounds their number.
 
 A signature is the sum of one hash per character and position. All of a label's signatures follow from
 running sums, and only numbers are shuffled, so the cost is linear in the length of the labels.

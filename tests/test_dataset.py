@@ -1,12 +1,14 @@
 """Stored tables stay right when a write breaks off."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
 from nameloom.plans.steps import StepFailed, run_together
 from nameloom.sources import dataset as storage
 from nameloom.sources.dataset import Dataset, MissingTable, Table
-from nameloom.sources.scratch import collect_bounded, materialize
+from nameloom.sources.scratch import collect_bounded, materialize, scratch_folder
 from tests.support.compare import assert_same
 
 PLAIN = Table("plain", "Some numbers.")
@@ -117,6 +119,12 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert Dataset(spark).root.startswith(shared)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
+
+
 def test_collecting_more_than_the_bound_fails(spark):
     with pytest.raises(ValueError, match="at most 2 numbers"):
         collect_bounded(numbers(spark, 1, 2, 3), "numbers", limit=2)

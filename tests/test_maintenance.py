@@ -139,7 +139,9 @@ def test_the_checkpoint_moves_only_after_all_stages_and_a_repeat_changes_nothing
 
 def test_a_backfill_makes_a_refreshed_dataset_equal_to_a_rebuilt_one(cli, source, dataset, model):
     assert cli(dataset, "stage", "extraction") == 0
-    assert not maintenance.backfill(source, dataset).isEmpty()
+    with_gaps = dataset.read(tables.RAW_LOGS).count()
+    assert cli(dataset, "backfill") == 0
+    assert dataset.read(tables.RAW_LOGS).count() > with_gaps
     assert maintenance.backfill(source, dataset).isEmpty()
     assert cli(dataset, "refresh") == 0
     assert_outputs(dataset, model)

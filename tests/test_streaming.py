@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from nameloom.cli import main
 from nameloom.jobs import JOBS
 from nameloom.sources.chain import ChainSource
 from nameloom.sources.dataset import Dataset
@@ -69,8 +70,10 @@ def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, chain, confi
     feed = empty_feed(spark, chain, tmp_path)
     table = Path(feed.dataset.path(jobs.LATEST_ADDRESSES))
     deliver(feed, [chain.emit("addr_changed", node_of(f"name{number}"), wallet(1)) for number in range(40)])
-    jobs.latest_addresses(feed).awaitTermination()
+    locations = ["--source", feed.source.folder, "--target", feed.dataset.root]
+    assert main(["stream", "latest_addresses", *locations, "--partitions", "5"], spark) == 0
     before = set(table.rglob("*.parquet"))
+    assert len(before) == 5
 
     configure({"spark.sql.shuffle.partitions": "7"})
     deliver(feed, [chain.emit("addr_changed", node_of("name5"), wallet(2))])
