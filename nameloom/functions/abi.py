@@ -31,6 +31,11 @@ def prefixed(digits: str) -> str:
     return f"concat('0x', {digits})"
 
 
+def hex_digits(value: str) -> str:
+    """Bytes or a number as lower-case digits. ``lower`` would cost each executor seconds to load its tables."""
+    return f"translate(hex({value}), 'ABCDEF', 'abcdef')"
+
+
 def address(word: str) -> str:
     """The address in the last 20 bytes of a word or topic."""
     return prefixed(f"cast(substring(cast({word} AS binary), -40) AS string)")

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from nameloom.functions import keccak
+from nameloom.functions import abi, keccak
 from nameloom.functions.python import batch_function, ship_with_tasks
 
 ship_with_tasks(__name__, keccak.__name__)
@@ -26,7 +26,7 @@ def hash_bytes(column: str) -> Column:
 
 def hash_text(column: str) -> Column:
     """A binary hash written as ``0x`` plus lower-case digits."""
-    return F.expr(f"concat('0x', lower(hex({column})))")
+    return F.expr(abi.prefixed(abi.hex_digits(column)))
 
 
 def labelhash(label: str) -> Column:

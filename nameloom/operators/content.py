@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from nameloom.functions import abi
 from nameloom.functions.python import batch_function, ship_with_tasks
 from nameloom.functions.sqltext import literal
 
@@ -81,7 +82,7 @@ def with_content_pointer(records: DataFrame, content_hash: str = "hash") -> Data
     )
     for_python = F.expr("if(_network.encoding IN ('base32', 'base58'), unhex(_pointer), NULL)")
     readable = f"concat(_network.prefix, coalesce(_encoded, {_NATIVELY_ENCODED}), _network.suffix)"
-    unknown_type = "concat('unknown_', translate(hex(_codec), 'ABCDEF', 'abcdef'))"
+    unknown_type = f"concat('unknown_', {abi.hex_digits('_codec')})"
     return located.withColumn("_encoded", _encode("_network.encoding", for_python)).selectExpr(
         *records.columns,
         "raw_contenthash",

@@ -14,6 +14,8 @@ SETTINGS = {
     # Lookups leave the splitting of hot keys, and the size check before a broadcast, to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Skew is judged by compressed size, and the rows of one key compress well, so split sooner than usual.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Most bytes are hex digits, which zstd halves and the default codec cannot compress.
