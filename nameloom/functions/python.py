@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import pickle
 import sys
 from collections.abc import Callable
 
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -17,7 +18,16 @@ def ship_with_tasks(*module_names: str) -> None:
         cloudpickle.register_pickle_by_value(sys.modules[name])
 
 
-def batch_function(function: Callable, returns: DataType) -> Callable[..., Column]:
+def broadcast_object[T](spark: SparkSession, value: T) -> Callable[[], T]:
+    """Send a model of bounded size to each executor once, and give a function that fetches it in a task.
+
+    A plain broadcast would name the value's class instead of shipping it.
+    """
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(shared.value)
+
+
+def batch_function(function: Callable, returns: DataType | str) -> Callable[..., Column]:
     """A column function that calls ``function`` with one Arrow array per argument and batch.
 
     The function must be pure. It is declared non-deterministic only because Catalyst would otherwise

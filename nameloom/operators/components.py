@@ -26,16 +26,17 @@ ship_with_tasks(__name__)
 
 
 def connected_components(edges: DataFrame, slice_edges: int = 500_000) -> DataFrame:
-    """Every ``vertex`` of the text edges (``a``, ``b``) with its component's ``smallest`` vertex and ``size``.
+    """Every ``vertex`` of the edges (``a``, ``b``) with its component's ``smallest`` vertex and ``size``.
 
-    A task holds about ``slice_edges`` edges in memory at a time.
+    Vertices are texts or whole numbers. A task holds about ``slice_edges`` edges in memory at a time.
     """
+    vertex_type = edges.schema["a"].dataType.simpleString()
     edges = materialize(_simple(edges))
     levels = []
     while not levels or not edges.isEmpty():
         propose = partial(_propose_representatives, seed=len(levels), slice_edges=slice_edges)
         chosen = materialize(
-            edges.mapInPandas(propose, "vertex string, representative string, rank long")
+            edges.mapInPandas(propose, f"vertex {vertex_type}, representative {vertex_type}, rank long")
             .groupBy("vertex")
             .agg(F.min_by("representative", "rank").alias("representative"))
         )
@@ -57,6 +58,16 @@ def connected_components(edges: DataFrame, slice_edges: int = 500_000) -> DataFr
     return lookup(members, components, "representative").drop("representative")
 
 
+def smallest_reached(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the vertices 0 to ``count - 1``, the smallest one that edges held in memory connect it to."""
+    root = np.arange(count)
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
@@ -75,12 +86,7 @@ def _propose_representatives(batches: Iterator[pd.DataFrame], seed: int, slice_e
 def _contract(edges: pd.DataFrame, seed: int) -> pd.DataFrame:
     """For every vertex of one slice, the lowest-ranked vertex that the slice connects it to."""
     ends, vertices = pd.factorize(np.concatenate([edges["a"], edges["b"]]))
-    left, right = ends.reshape(2, -1)
-    root = np.arange(len(vertices))
-    while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-        while (root[root] != root).any():
-            root = root[root]
-    ranks = pd.util.hash_array(vertices, hash_key=f"{seed:016d}", categorize=False).view(np.int64)
+    root = smallest_reached(len(vertices), *ends.reshape(2, -1))
+    ranks = pd.util.hash_array(pd.util.hash_array(vertices, categorize=False) + np.uint64(seed)).view(np.int64)
     best = pd.Series(ranks).groupby(root).transform("idxmin").to_numpy()
     return pd.DataFrame({"vertex": vertices, "representative": vertices[best], "rank": ranks[best]})

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nameloom.functions.times import utc_date
+from nameloom.session import shuffle_partitions
+
+MAX_BROADCAST_BYTES = 16 << 20
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
@@ -21,6 +26,50 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, *keys: str, spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A left or inner join that splits the frequent keys of ``rows`` itself, whatever the session's settings.
+
+    The keys are counted first, so ``rows`` should be cheap to read. The rows of a frequent key, null
+    included, are dealt out by their ``spread_by`` columns, and its ``table`` rows are copied to each piece.
+    """
+    partitions, key_hash = shuffle_partitions(rows.sparkSession), F.xxhash64(*keys)
+    # No key beyond the first ``partitions`` can fill a partition, and that limit bounds the broadcast.
+    counts = rows.groupBy(key_hash.alias("_key_hash")).count().orderBy(F.desc("count"), "_key_hash").limit(partitions)
+    pieces = counts.selectExpr("_key_hash", f"ceil({partitions} * count / sum(count) OVER ()) AS _pieces")
+    count = F.coalesce("_pieces", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        sized = side.withColumn("_key_hash", key_hash).join(F.broadcast(pieces), "_key_hash", "left")
+        return sized.withColumn("_salt", salt).drop("_pieces")
+
+    left = salted(rows, F.pmod(F.xxhash64(*spread_by), count))
+    right = salted(table, F.explode(F.sequence(F.lit(0), count - 1)))
+    return left.join(right, ["_key_hash", "_salt", *keys], how).drop("_key_hash", "_salt")
+
+
+def sized_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    *keys: str,
+    spread_by: Sequence[str] = (),
+    row_bytes: Column | int = 64,
+    how: str = "left",
+) -> DataFrame:
+    """Join wide ``rows`` to a stored ``table``, without shuffling them if the table measures small.
+
+    The table is broadcast if its ``row_bytes`` sum to at most ``MAX_BROADCAST_BYTES`` and the session
+    allows broadcasts. Otherwise this is ``salted_lookup``, or ``lookup`` if there is nothing to spread by.
+    """
+    allowed = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    if allowed and (table.select(F.sum(F.lit(row_bytes))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(keys), how)
+    if spread_by:
+        return salted_lookup(rows, table, *keys, spread_by=spread_by, how=how)
+    return lookup(rows, table, *keys, how=how)
+
+
 def as_of_join(rows: DataFrame, series: DataFrame, time: str, value: str, *tie_break: str) -> DataFrame:
     """Give each row the ``value`` of the last ``series`` point at or before its ``time``, however old.
 
