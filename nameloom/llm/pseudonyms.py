@@ -84,8 +84,9 @@ def _replace_batch(texts: pa.Array, cipher: Feistel) -> pa.Array:
 def _email(match: re.Match, cipher: Feistel) -> str:
     """The top-level domain stays, and addresses at one domain go on sharing theirs."""
     user, domain, top_level = match.groups()
-    mailbox = _permute_text(user, cipher, f"mailbox at {domain}.{top_level}".lower())
-    return f"{mailbox}@{_permute_text(domain, cipher, 'mail domain')}.{top_level}"
+    new_domain = _permute_text(domain, cipher, "mail domain")
+    real_domain = f"{new_domain if cipher.inverse else domain}.{top_level}".lower()
+    return f"{_permute_text(user, cipher, f'mailbox at {real_domain}')}@{new_domain}.{top_level}"
 
 
 def _iban(match: re.Match, cipher: Feistel) -> str | None:
