@@ -64,8 +64,7 @@ def mix_to_targets(
     the last column's are met best. A target for a value without tokens is shared out among the others.
 
     The draw is a hash of ``draw_by`` and ``seed``, so it is the same in every run and retry, and rows that are
-    equal in those columns, null or not, share their fate. A null or negative token count is 0. Documents
-    whose combination of values has no tokens have probability 0.
+    equal in those columns, null or not, share their fate. A null or negative token count is 0.
     """
     axes = [f"axis_{position}" for position in range(len(targets))]
     work = isolate(

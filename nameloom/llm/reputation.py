@@ -114,10 +114,10 @@ def host_reputations(pages: DataFrame, credibility: float = 0.95) -> DataFrame:
 def beta_lower_bound(alpha: Column, beta: Column, credibility: float) -> Column:
     """The value that a beta variable exceeds with probability ``credibility``, by Paulson's cube-root formula.
 
-    The formula needs parameters of about 1 or more. A smaller ``beta`` is raised, which only lowers the
-    bound, and a very small ``alpha`` gives 0.
+    It is good to about 0.03. A ``beta`` below a quarter is raised to that, which only lowers the bound, and a
+    very small ``alpha`` gives 0.
     """
-    z, beta = NormalDist().inv_cdf(credibility), F.greatest(beta, F.lit(1.0))
+    z, beta = NormalDist().inv_cdf(credibility), F.greatest(beta, F.lit(0.25))
     spread_bad, spread_good = 1 / (9 * alpha), 1 / (9 * beta)
     centre_bad, centre_good = 1 - spread_bad, 1 - spread_good
     margin = centre_bad**2 - z**2 * spread_bad
