@@ -82,21 +82,11 @@ def archive_index(spark: SparkSession, path: str) -> DataFrame:
         F.col("target_uri").alias("url"),
         F.col("payload_digest").alias("stated"),
     ]
-    responses = materialize(
-        read_warc(spark, path, [*common, "record_id", "payload"])
-        .where("record_type = 'response'")
-        .select(
-            *described,
-            "record_id",
-            F.length("payload").cast("long").alias("payload_bytes"),
-            F.sha2("payload", 256).alias("payload_digest"),
-        )
-    )
-    revisits = materialize(
-        read_warc(spark, path, [*common, "refers_to"])
-        .where("record_type = 'revisit'")
-        .select(*described, F.col("refers_to").alias("record_id"))
-    )
+    responses = read_warc(spark, path, [*common, "record_id", "payload"], where="record_type = 'response'")
+    measured = F.length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest")
+    responses = materialize(responses.select(*described, "record_id", *measured))
+    revisits = read_warc(spark, path, [*common, "refers_to"], where="record_type = 'revisit'")
+    revisits = materialize(revisits.select(*described, F.col("refers_to").alias("record_id")))
     originals = responses.selectExpr("record_id", "page_id AS refers_to", "payload_bytes", "payload_digest")
     originals = originals.dropDuplicates(["record_id"])
     resolved = salted_lookup(revisits, originals, "record_id", spread_by=["page_id", "url"])

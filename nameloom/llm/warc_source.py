@@ -22,7 +22,8 @@ from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -69,14 +70,21 @@ _COMPARISONS = {
 
 
 def register(spark: SparkSession) -> None:
-    """Make ``format("warc")`` available in the session, and allow Python sources to take filters."""
+    """Make ``format("warc")`` available in the session, and allow Python sources to take filters.
+
+    Spark 4.1 remembers the filters last pushed into a loaded Python source and applies them to later scans
+    of the same DataFrame. So load anew for every filter, or use ``read_warc``, which is safe to reuse.
+    """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
 
 
-def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMNS), **options) -> DataFrame:
-    """The chosen ``COLUMNS`` of every record in a file, or in the ``.warc`` and ``.warc.gz`` files below a folder.
+def read_warc(
+    spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMNS), where: Column | str = "true", **options
+) -> DataFrame:
+    """The chosen ``COLUMNS`` of the records in a file, or in the ``.warc`` and ``.warc.gz`` files below a folder.
 
+    ``where`` is a condition on those columns, and its comparisons with constants are pushed into the reader.
     Spark does not tell a Python source which columns a query uses, so leave ``payload`` out here if it is not
     needed. A missing header is null, and the names in the two maps are in lower case. A folder without
     archives gives no rows. A damaged file fails the read, unless ``on_damage="skip"`` asks to go on with
@@ -84,7 +92,9 @@ def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = tuple(COL
     """
     register(spark)
     reader = spark.read.format("warc").schema(", ".join(f"{name} {COLUMNS[name]}" for name in columns))
-    return reader.options(**{"min_partitions": spark.sparkContext.defaultParallelism, **options}).load(str(path))
+    records = reader.options(**{"min_partitions": spark.sparkContext.defaultParallelism, **options}).load(str(path))
+    # No later filter moves below this one, so every scan of the result pushes the same ones.
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, **options) -> None:
