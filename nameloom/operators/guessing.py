@@ -4,19 +4,22 @@ The model is a small probabilistic grammar, as used for passwords (Weir et al.,
 has a *shape*, its sequence of vowels, consonants, digits and other characters, and each character
 depends on its *context*: its own class and those of its two neighbours.
 
-Words are grown one character at a time by joins with the model. A beginning is dropped as soon as even
-its best ending would be too unlikely, so exactly the words above a given probability are produced. As
-probabilities sum to one, there are at most ``1 / min_probability`` of them.
+Every shape starts from its likeliest spelling. Each step then replaces one more character, further right
+than the last, for as long as the word stays likely enough. So exactly the words above a given probability
+are produced, of any length and alphabet, and that probability is the only bound: there are at most
+``1 / min_probability`` words, and ``log2`` of that many steps, since a replacement is at best an even chance.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nameloom.functions.hashing import labelhash
+from nameloom.operators.joins import sized_lookup
 from nameloom.session import partitions_for
 from nameloom.sources.scratch import materialize
 
@@ -25,64 +28,50 @@ _SHAPE = (
     f"'aeioubcdfghjklmnpqrstvwxyz0123456789', '{'V' * 5}{'C' * 21}{'9' * 10}')"
 )
 _CONTEXTS = "regexp_extract_all(concat('^', shape, '$'), '(?=(...))', 1)"
-
-# Rarer characters are left out of the model. That bounds it by 1,000 rows for each of the 180 contexts.
-_MIN_CHARACTER_SHARE = 0.001
-# The words likelier than one in this many are cheap enough to try however little is unknown.
-_SMALLEST_SEARCH = 10_000_000
 _WORDS_PER_TASK = 5_000_000
 
 
-def guess_labels(unknown: DataFrame, known: DataFrame, odds: int) -> DataFrame:
-    """The ``unknown`` label hashes that a likely word hashes to, with its ``label`` and ``probability``.
+def guess_labels(unknown: DataFrame, known: DataFrame, min_probability: float) -> DataFrame:
+    """The ``unknown`` label hashes that one of the ``likely_words`` hashes to, with its ``label`` and ``probability``.
 
-    A word is tried if its chance of being one of the unknown labels is at least one in ``odds``, so the
-    search widens as there is more to find. ``known`` holds the distinct ``label`` values to learn from.
-    Both are read several times, so they should come from a stored table.
+    ``known`` holds the distinct ``label`` values to learn from. Both should come from a stored table.
     """
-    words = likely_words(known, 1 / max(odds * unknown.count(), _SMALLEST_SEARCH))
-    return unknown.join(words.withColumn("labelhash", labelhash("label")), "labelhash")
+    words = likely_words(known, min_probability).withColumn("labelhash", labelhash("label"))
+    return sized_lookup(words, unknown, "labelhash", row_bytes=128, how="inner")
 
 
-def likely_words(known: DataFrame, min_probability: float, max_length: int = 16) -> DataFrame:
-    """Every ``label`` of up to ``max_length`` characters whose ``probability`` reaches the minimum."""
+def likely_words(known: DataFrame, min_probability: float) -> DataFrame:
+    """Every ``label`` whose ``probability`` reaches the minimum."""
+    # Costs are negative log probabilities, and a word's slack is what it has left of the budget.
+    budget, tasks = -math.log(min_probability), math.ceil(1 / min_probability / _WORDS_PER_TASK)
     examples = known.where("label != ''").selectExpr("label", f"{_SHAPE} AS shape")
     characters = materialize(_character_model(examples))
-    cheapest = characters.groupBy("context").agg(F.min("cost").alias("cost"))
-    # Costs are negative log probabilities. A word starts at the cost of its shape's best spelling.
-    budget = -math.log(min_probability)
-    shapes = materialize(
-        examples.where(f"length(shape) <= {max_length}")
-        .groupBy("shape")
-        .count()
-        .withColumn("context", F.explode(F.expr(_CONTEXTS)))
-        .join(F.broadcast(cheapest), "context")
-        .groupBy("shape", "count")
-        .agg((F.sum("cost") - F.log(F.col("count") / max(examples.count(), 1))).alias("spent"))
-        .where(F.col("spent") <= budget)
-    )
-    longest = shapes.agg(F.max(F.length("shape"))).first()[0] or 0
-
-    choices = F.broadcast(characters.select("context", "character", "extra_cost"))
-    tasks = partitions_for(known.sparkSession, int(1 / min_probability) // _WORDS_PER_TASK)
-    words = shapes.selectExpr("concat('^', shape, '$') AS framed", "'' AS label", "spent")
-    # Shorter shapes wait, so that all words end in the last step and the widest levels are never shuffled.
-    for remaining in range(longest, 0, -1):
-        if remaining % 2 == 0:
-            words = words.repartition(tasks, "framed", "label")
-        context = f"if(length(framed) - 2 >= {remaining}, substring(framed, {-remaining - 2}, 3), NULL)"
-        words = (
-            words.withColumn("context", F.expr(context))
-            .join(choices, "context", "left")
-            .where(f"context IS NULL OR spent + extra_cost <= {budget!r}D")
-            .selectExpr("framed", "concat_ws('', label, character) AS label", "spent + nvl(extra_cost, 0) AS spent")
+    starts = materialize(_best_spellings(examples, characters, budget))
+    replacements = materialize(_replacements(starts, characters))
+
+    words = starts.selectExpr("xxhash64(shape) AS shape_id", "label", "slack", "0 AS done", "true AS can_grow")
+    found = [words]
+    while not (growing := words.where("can_grow")).isEmpty():
+        growing = growing.repartition(partitions_for(known.sparkSession, tasks), "label")
+        words = materialize(
+            sized_lookup(growing, replacements, "shape_id", spread_by=["label"], how="inner")
+            .where("position > done AND extra_cost <= slack")
+            .selectExpr(
+                "shape_id",
+                "overlay(label, character, position, 1) AS label",
+                "slack - extra_cost AS slack",
+                "position AS done",
+                "slack - extra_cost >= cheapest_after AS can_grow",
+            )
         )
-    return words.selectExpr("label", "exp(-spent) AS probability")
+        found.append(words)
+    return reduce(DataFrame.union, found).select("label", F.exp(F.col("slack") - budget).alias("probability"))
 
 
 def _character_model(examples: DataFrame) -> DataFrame:
-    """Per context and character: its ``cost``, and its ``extra_cost`` over the context's best one."""
+    """Per context and character: its ``cost``, its ``extra_cost`` over the context's best, and if it ``is_best``."""
     uses = f"zip_with({_CONTEXTS}, split(label, ''), (context, character) -> (context, character))"
+    # The alphabet bounds the rows of one context.
     same_context = Window.partitionBy("context")
     return (
         examples.selectExpr(f"inline({uses})")
@@ -93,6 +82,39 @@ def _character_model(examples: DataFrame) -> DataFrame:
             "character",
             F.log(F.sum("count").over(same_context) / F.col("count")).alias("cost"),
             F.log(F.max("count").over(same_context) / F.col("count")).alias("extra_cost"),
+            (F.row_number().over(same_context.orderBy(F.desc("count"), "character")) == 1).alias("is_best"),
+        )
+    )
+
+
+def _with_characters(shapes: DataFrame, characters: DataFrame) -> DataFrame:
+    """Each ``position`` of each shape, counted from 1, with each of the ``characters`` that can stand there."""
+    places = shapes.selectExpr("* EXCEPT (shape)", "xxhash64(shape) AS shape_id", f"posexplode({_CONTEXTS})")
+    places = places.selectExpr("* EXCEPT (pos, col)", "pos + 1 AS position", "col AS context")
+    return sized_lookup(places, characters, "context", spread_by=["shape_id"], how="inner")
+
+
+def _best_spellings(examples: DataFrame, characters: DataFrame, budget: float) -> DataFrame:
+    """The likeliest ``label`` of each ``shape`` with its ``slack``, if that is not negative."""
+    shape_slack = F.log(F.col("count") / max(examples.count(), 1)) + budget
+    return (
+        _with_characters(examples.groupBy("shape").count(), characters.where("is_best"))
+        .groupBy("shape_id", "count")
+        .agg(
+            F.expr("array_join(sort_array(collect_list(struct(position, character))).character, '') AS label"),
+            (shape_slack - F.sum("cost")).alias("slack"),
         )
-        .where(F.col("cost") <= -math.log(_MIN_CHARACTER_SHARE))
+        .where("slack >= 0")
+        .selectExpr(f"{_SHAPE} AS shape", "label", "slack")
+    )
+
+
+def _replacements(starts: DataFrame, characters: DataFrame) -> DataFrame:
+    """The replacements that each shape can afford, with the cost of the cheapest at a later position."""
+    later = Window.partitionBy("shape_id").orderBy(F.desc("position")).rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        _with_characters(starts.drop("label"), characters.where("NOT is_best"))
+        .where("extra_cost <= slack")
+        .select("shape_id", "position", "character", "extra_cost")
+        .withColumn("cheapest_after", F.min("extra_cost").over(later))
     )

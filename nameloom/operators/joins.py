@@ -11,6 +11,7 @@ from nameloom.functions.times import utc_date
 from nameloom.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 16 << 20
+_MAX_FILTER_WORDS = 1 << 22
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
@@ -27,16 +28,23 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, *keys: str, spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    *keys: str,
+    spread_by: Sequence[str],
+    how: str = "left",
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """A left or inner join that splits the frequent keys of ``rows`` itself, whatever the session's settings.
 
-    The keys are counted first, so ``rows`` should be cheap to read. The rows of a frequent key, null
-    included, are dealt out by their ``spread_by`` columns, and its ``table`` rows are copied to each piece.
+    The keys are counted first, in ``rows`` or in a ``counted`` frame that has the same keys and is cheaper to
+    read. The rows of a frequent key, null included, are dealt out by their ``spread_by`` columns, and its
+    ``table`` rows are copied to each piece.
     """
     partitions, key_hash = shuffle_partitions(rows.sparkSession), F.xxhash64(*keys)
     # No key beyond the first ``partitions`` can fill a partition, and that limit bounds the broadcast.
-    counts = rows.groupBy(key_hash.alias("_key_hash")).count().orderBy(F.desc("count"), "_key_hash").limit(partitions)
+    counts = (counted or rows).groupBy(key_hash.alias("_key_hash")).count()
+    counts = counts.orderBy(F.desc("count"), "_key_hash").limit(partitions)
     pieces = counts.selectExpr("_key_hash", f"ceil({partitions} * count / sum(count) OVER ()) AS _pieces")
     count = F.coalesce("_pieces", F.lit(1))
 
@@ -56,6 +64,7 @@ def sized_lookup(
     spread_by: Sequence[str] = (),
     row_bytes: Column | int = 64,
     how: str = "left",
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Join wide ``rows`` to a stored ``table``, without shuffling them if the table measures small.
 
@@ -66,10 +75,23 @@ def sized_lookup(
     if allowed and (table.select(F.sum(F.lit(row_bytes))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
     if spread_by:
-        return salted_lookup(rows, table, *keys, spread_by=spread_by, how=how)
+        return salted_lookup(rows, table, *keys, spread_by=spread_by, how=how, counted=counted)
     return lookup(rows, table, *keys, how=how)
 
 
+def may_match(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All ``rows`` whose ``key`` is among those of the stored table ``wanted``, and a few others, without a shuffle.
+
+    This is a Bloom filter of 64-bit words, with four keys to a word and five bits to a key. The number of
+    words is bounded, so with very many keys the filter only lets more rows through.
+    """
+    key_hash = F.xxhash64(key)
+    word = F.pmod(F.shiftright(key_hash, 30), F.lit(min(wanted.count() // 4 + 1, _MAX_FILTER_WORDS)))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64({key}) >> {shift} & 63))" for shift in range(0, 30, 6)))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+
+
 def as_of_join(rows: DataFrame, series: DataFrame, time: str, value: str, *tie_break: str) -> DataFrame:
     """Give each row the ``value`` of the last ``series`` point at or before its ``time``, however old.
 

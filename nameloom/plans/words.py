@@ -37,18 +37,19 @@ def harvest_labels(spark: SparkSession, inputs: Inputs, target: str | None = Non
 
 
 def guess_unknown_labels(
-    spark: SparkSession, inputs: Inputs, target: str | None = None, odds: int = 5_000
+    spark: SparkSession, inputs: Inputs, target: str | None = None, min_probability: float = 5e-8
 ) -> DataFrame:
     """Uncover labels that no list holds, by learning how labels are spelled and hashing likely ones.
 
-    They are added to the stored dictionary and listed. Higher ``odds`` try more words and find more.
+    The model learns from the whole dictionary and word list. Every word with at least ``min_probability`` is
+    tried, so a lower one finds more. The finds are added to the stored dictionary and listed.
     """
     source, dataset = open_source(spark, inputs), Dataset(spark, target)
+    dictionary, wordlist = store.load_dictionary(source, dataset), source.table("wordlist")
+    in_use = labels.completed_from(labels.labels_in_use(derive.events(source, "new_owner"), dictionary), wordlist)
     # The labels of reverse nodes are addresses, which say nothing about how people spell.
-    chosen = derive.events(source, "new_owner").where(f"node != '{protocol.ADDR_REVERSE_NODE}'")
-    in_use = labels.labels_in_use(chosen, store.load_dictionary(source, dataset))
-    in_use = materialize(labels.completed_from(in_use, source.table("wordlist")))
-    found = guessing.guess_labels(labels.unknown_labels(in_use), in_use, odds)
+    known = dictionary.select("label").union(wordlist).where("label NOT RLIKE '^[0-9a-f]{40}$'").distinct()
+    found = guessing.guess_labels(materialize(labels.unknown_labels(in_use)), materialize(known), min_probability)
     return store.add_labels(found.select("labelhash", "label", "node_count", "probability"), dataset)
 
 
