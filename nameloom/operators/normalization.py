@@ -1,11 +1,12 @@
 """Normalise and validate names by the Unicode rules, so that all spellings of a name reach one node.
 
-The mapping is that of UTS #46 (non-transitional), emoji sequences are those of UTS #51, and scripts may
-mix as at the "highly restrictive" level of UTS #39. All of it follows from Unicode character properties.
-A client with curated lists of allowed characters and emoji may reject rare names that pass here.
+The mapping is the case and compatibility folding on which UTS #46 is built, emoji sequences follow the
+grammar of UTS #51, scripts and digits may mix as at the "highly restrictive" level of UTS #39, and labels
+with right-to-left letters follow RFC 5893. All of it comes from Unicode character properties. A client
+with curated lists may reject rare names that pass here; ``name_lists`` judges by such lists.
 
-Spark has neither compatibility folding nor emoji properties, so Python does those two things. The rules
-themselves are patterns that Spark applies to each label.
+Spark has no compatibility folding and few character properties, so Python supplies those. The rules
+themselves are conditions that Spark applies to each label.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from nameloom.functions.hashing import name_node
 from nameloom.functions.python import batch_function, ship_with_tasks
@@ -24,8 +25,10 @@ from nameloom.functions.sqltext import case, literal
 
 ship_with_tasks(__name__)
 
-# Invisible characters that are dropped: soft hyphen, zero-width spaces and variation selectors.
-_IGNORED = regex.compile(r"[\u00ad\u200b\u2060\u2064\ufeff\p{Variation_Selector}]")
+# Invisible characters are dropped. Those that change how their neighbours look stay, and are rejected outside emoji.
+_IGNORED = regex.compile(
+    r"(?![\p{Join_Control}\p{Bidi_Control}\U000e0000-\U000e007f\p{Cn}])\p{Default_Ignorable_Code_Point}"
+)
 # Exceptions to folding: sharp s and final sigma stay, and apostrophes and dashes each have one form.
 _FOLDED_AS = {"ß": "ß", "ẞ": "ß", "ς": "ς", "'": "’", **dict.fromkeys("‐‑‒–—―−", "-")}
 
@@ -37,32 +40,46 @@ _EMOJI = regex.compile(
 # Stands for a whole emoji sequence in the rules. It is an ignored character, so no mapped name has it.
 _ANY_EMOJI = "\u2064"
 
-# The scripts, and mixtures of scripts, in which one label may be written.
-_WRITING_SYSTEMS = (
-    "Latin+Han+Hiragana+Katakana Latin+Han+Hangul Latin+Han+Bopomofo Arabic Armenian Bengali Cyrillic "
-    "Devanagari Ethiopic Georgian Greek Gujarati Gurmukhi Hebrew Kannada Khmer Lao Malayalam Myanmar "
-    "Oriya Sinhala Tamil Telugu Thaana Thai Tibetan"
-).split()
-_ONE_SYSTEM = "|".join(
-    "[" + "".join(rf"\p{{Is{script}}}" for script in (*system.split("+"), "Common", "Inherited")) + "]*+"
-    for system in _WRITING_SYSTEMS
-)
+# The scripts that may share a label. Any other must have a label to itself.
+_MIXTURES = ("'LATIN', 'HAN', 'HIRAGANA', 'KATAKANA'", "'LATIN', 'HAN', 'HANGUL'", "'LATIN', 'HAN', 'BOPOMOFO'")
+_SCRIPTS = """
+    array_except(
+        transform(
+            array_distinct(regexp_extract_all(label, '(?s).', 0)),
+            letter -> reflect('java.lang.Character$UnicodeScript', 'of', ascii(letter))
+        ),
+        array('COMMON', 'INHERITED')
+    )"""
+_BAD_MIXTURE = " AND ".join(f"size(array_except(scripts, array({mixture}))) > 0" for mixture in _MIXTURES)
+# The directions of characters: left to right, right to left, European digit, Arabic digit and mark.
+_DIRECTIONS = {"L": "L", "R": "R", "AL": "R", "EN": "E", "AN": "A", "NSM": "M"}
 # Cyrillic, then Greek, letters that look like Latin ones.
 _LATIN_LOOKALIKES = "аеорсухѕіјһӏԁԛԝ" + "αινορυ"
 # Apostrophe, fraction slash and middle dot, which may only stand alone between other characters.
 _INNER_MARKS = "[’⁄・]"
 
-# What makes a label invalid, in the order in which it is reported.
-LABEL_RULES = {
-    "empty_label": r"\A\z",
-    "disallowed_character": rf"(?!{_INNER_MARKS})[^\p{{L}}\p{{Mn}}\p{{Mc}}\p{{Nd}}\p{{Sc}}{_ANY_EMOJI}_-]",
-    "misplaced_underscore": "[^_]_",
-    "reserved_hyphens": r"\A\p{ASCII}{2}--\p{ASCII}*\z",
-    "misplaced_punctuation": rf"\A{_INNER_MARKS}|{_INNER_MARKS}{{2}}|{_INNER_MARKS}\z",
-    "misplaced_mark": rf"(?:\A|{_ANY_EMOJI})\p{{M}}",
-    "stacked_marks": r"(\p{Mn})\1|\p{Mn}{5}",
-    "mixed_scripts": rf"\A(?!(?:{_ONE_SYSTEM})\z)",
-    "confusable": rf"\A\P{{L}}*+[{_LATIN_LOOKALIKES}][{_LATIN_LOOKALIKES}\P{{L}}]*+\z",
+
+def _any_label(pattern: str, form: str = "outline") -> str:
+    return f"exists(split(_mapped.{form}, '[.]'), label -> label RLIKE {literal(pattern)})"
+
+
+# What makes a name invalid, in the order in which it is reported.
+RULES = {
+    "empty_label": _any_label(r"\A\z"),
+    "disallowed_character": _any_label(rf"(?!{_INNER_MARKS})[^\p{{L}}\p{{Mn}}\p{{Mc}}\p{{Nd}}\p{{Sc}}{_ANY_EMOJI}_-]"),
+    "misplaced_underscore": _any_label("[^_]_"),
+    "reserved_hyphens": _any_label(r"\A\p{ASCII}{2}--\p{ASCII}*\z"),
+    "misplaced_punctuation": _any_label(rf"\A{_INNER_MARKS}|{_INNER_MARKS}{{2}}|{_INNER_MARKS}\z"),
+    "misplaced_mark": _any_label(rf"(?:\A|{_ANY_EMOJI})\p{{M}}"),
+    "stacked_marks": _any_label(r"(\p{Mn})\1|\p{Mn}{5}"),
+    "mixed_scripts": f"""
+        octet_length(_mapped.outline) > length(_mapped.outline) AND exists(
+            transform(split(_mapped.outline, '[.]'), label -> {_SCRIPTS}),
+            scripts -> size(scripts) > 1 AND {_BAD_MIXTURE}
+        )""",
+    "mixed_digits": _any_label(r"(.)(?!\1).", "zeros"),
+    "mixed_directions": _any_label("^(?=.*R)(?!R[^L]*[REA]M*+$)", "directions"),
+    "confusable": _any_label(rf"\A\P{{L}}*+[{_LATIN_LOOKALIKES}][{_LATIN_LOOKALIKES}\P{{L}}]*+\z"),
 }
 
 
@@ -71,13 +88,9 @@ def normalize(names: DataFrame) -> DataFrame:
 
     ``node_changed`` marks the valid names that lower-casing ASCII letters alone would send elsewhere.
     """
-    problem = case(
-        {f"exists(_labels, label -> label RLIKE {literal(rule)})": literal(name) for name, rule in LABEL_RULES.items()}
-    )
     return (
         names.withColumn("_mapped", _map_names("name"))
-        .withColumn("_labels", F.split("_mapped.outline", r"\."))
-        .withColumn("problem", F.expr(problem))
+        .withColumn("problem", F.expr(case({rule: literal(problem) for problem, rule in RULES.items()})))
         .withColumn("normalized_name", F.expr("if(problem IS NULL, _mapped.text, NULL)"))
         .withColumns({"node": name_node("normalized_name"), "_plain_node": name_node("name")})
         .selectExpr(*names.columns, "normalized_name", "node", "node != _plain_node AS node_changed", "problem")
@@ -90,15 +103,21 @@ def _fold(character: str) -> str:
     return _FOLDED_AS.get(character, character if "." in folded else folded)
 
 
-def _map_name(name: str) -> dict[str, str]:
+def _map_name(name: str) -> tuple[str, ...]:
+    """The name in each of the ``_FORMS``, all with their dots in place."""
     kept = _IGNORED.sub("", name)
     text = unicodedata.normalize("NFC", kept.translate({ord(found): _fold(found) for found in set(kept)}))
-    return {"text": text, "outline": _EMOJI.sub(_ANY_EMOJI, text)}
+    used = set(text) - {"."}
+    zeros = {ord(each): ord(each) - int(each) if each.isdecimal() else None for each in used}
+    directions = {ord(each): _DIRECTIONS.get(unicodedata.bidirectional(each), "-") for each in used}
+    return text, _EMOJI.sub(_ANY_EMOJI, text), text.translate(zeros), text.translate(directions)
 
 
 def _map_batch(names: pa.Array) -> pa.Array:
     mapped = [None if name is None else _map_name(name) for name in names.to_pylist()]
-    return pa.array(mapped, pa.struct({"text": pa.string(), "outline": pa.string()}))
+    return pa.array(mapped, pa.struct(dict.fromkeys(_FORMS, pa.string())))
 
 
-_map_names = batch_function(_map_batch, StructType().add("text", StringType()).add("outline", StringType()))
+# The mapped text; that with one character for each emoji; the zero of each digit's system; each character's direction.
+_FORMS = ("text", "outline", "zeros", "directions")
+_map_names = batch_function(_map_batch, StructType([StructField(form, StringType()) for form in _FORMS]))
