@@ -1,7 +1,7 @@
 """Content hashes: which storage network a record points to, and the pointer in readable form.
 
 A content hash starts with a codec, a little-endian base-128 varint. Everything is native SQL except
-base32 and base58, which Spark lacks.
+base32 and base58, which Spark lacks, and only the rows that need those go to Python.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType
 from nameloom.functions import abi
 from nameloom.functions.python import batch_function, ship_with_tasks
 from nameloom.functions.sqltext import literal
+from nameloom.operators.filters import where_decoded
 
 ship_with_tasks(__name__)
 
@@ -80,10 +81,13 @@ def with_content_pointer(records: DataFrame, content_hash: str = "hash") -> Data
             f"substring(raw_contenthash, if({is_bare}, 1, length(_varint) + 1)) AS _pointer",
         )
     )
-    for_python = F.expr("if(_network.encoding IN ('base32', 'base58'), unhex(_pointer), NULL)")
-    readable = f"concat(_network.prefix, coalesce(_encoded, {_NATIVELY_ENCODED}), _network.suffix)"
+    needs_python = "coalesce(_network.encoding IN ('base32', 'base58'), false)"
+    in_python = _encode("_network.encoding", F.unhex("_pointer"))
+    encoded = where_decoded(located, needs_python).withColumn("_encoded", in_python)
+    encoded = encoded.union(where_decoded(located, f"NOT {needs_python}").selectExpr("*", _NATIVELY_ENCODED))
+    readable = "concat(_network.prefix, _encoded, _network.suffix)"
     unknown_type = f"concat('unknown_', {abi.hex_digits('_codec')})"
-    return located.withColumn("_encoded", _encode("_network.encoding", for_python)).selectExpr(
+    return encoded.selectExpr(
         *records.columns,
         "raw_contenthash",
         f"coalesce({readable}, concat('0x', raw_contenthash)) AS decoded_contenthash",
@@ -100,17 +104,19 @@ def _base32(data: bytes) -> str:
 
 
 def _base58(data: bytes) -> str:
-    number, digits = int.from_bytes(data, "big"), []
-    while number:
-        number, digit = divmod(number, 58)
-        digits.append(_BASE58_DIGITS[digit])
-    return "".join(reversed(digits))
+    """Halve the number by powers of 58 until only digits are left, which long pointers cannot stall."""
+    pieces, powers = [int.from_bytes(data, "big")], [58]
+    while 2 * (powers[-1].bit_length() - 1) < 8 * len(data):
+        powers.append(powers[-1] ** 2)
+    for power in reversed(powers):
+        pieces = [half for piece in pieces for half in divmod(piece, power)]
+    return "".join(_BASE58_DIGITS[digit] for digit in pieces).lstrip(_BASE58_DIGITS[0])
 
 
 def _encode_batch(encodings: pa.Array, pointers: pa.Array) -> pa.Array:
     encoders = {"base32": _base32, "base58": _base58}
     pairs = zip(encodings.to_pylist(), pointers.to_pylist())
-    return pa.array([None if data is None else encoders[name](data) for name, data in pairs], pa.string())
+    return pa.array([encoders[name](data) for name, data in pairs], pa.string())
 
 
 _encode = batch_function(_encode_batch, StringType())

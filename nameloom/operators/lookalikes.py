@@ -37,7 +37,7 @@ def lookalike_pairs(labels: DataFrame, min_length: int = 0) -> DataFrame:
     """
     long_enough = where_decoded(labels.select("label"), f"length(label) >= {min_length}")
     labels = materialize(long_enough.distinct().withColumn("id", F.xxhash64("label")))
-    variants = labels.select("id", _signatures("label").alias("of"))
+    variants = materialize(labels.select("id", _signatures("label").alias("of")))
     blanked = variants.selectExpr("id", "explode(of.blanked) AS signature")
     shortened = variants.selectExpr("id", "explode(array_distinct(of.shortened)) AS signature")
     whole = variants.selectExpr("id AS other_id", "of.whole AS signature")

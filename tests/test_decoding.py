@@ -1,11 +1,15 @@
 """Extraction and decoding. The damaged payloads here are corrupted on purpose."""
 
+import random
+import time
 from datetime import timedelta
 from decimal import Decimal
+from functools import reduce
 
 import pytest
 
 from nameloom.cli import main
+from nameloom.operators import content
 from nameloom.operators.content import with_content_pointer
 from nameloom.plans import decoding, derive, ingestion
 from nameloom.sources.chain import ChainSource
@@ -157,3 +161,14 @@ def test_content_pointers_of_every_network(spark):
     ]
     records = spark.createDataFrame([row[:1] for row in pointers], "hash string")
     assert_same(with_content_pointer(records).select("hash", "content_type", "decoded_contenthash"), pointers)
+
+
+def test_a_very_long_base58_pointer_is_exact_and_quick():
+    digits = random.Random(1).choices(range(58), k=89_000)
+    number = 1
+    for start in range(0, len(digits), 500):
+        number = number * 58**500 + reduce(lambda value, digit: value * 58 + digit, digits[start : start + 500])
+    started = time.process_time()
+    encoded = content._base58(number.to_bytes(65_536))
+    assert time.process_time() - started < 1
+    assert encoded == "".join(content._BASE58_DIGITS[digit] for digit in [1, *digits])
