@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nameloom.functions.sqltext import one_of
 from nameloom.functions.times import expiry_time, whole_days
-from nameloom.operators.joins import lookup
+from nameloom.operators.joins import lookup, may_match, salted_lookup
 from nameloom.operators.labels import with_label
 from nameloom.operators.ordering import LOG_KEY, last_event, without_copies
 from nameloom.operators.prices import with_rate
@@ -50,7 +50,7 @@ def ledger(entries: DataFrame, dictionary: DataFrame) -> DataFrame:
 
     A renewal starts at its own time, not at the previous expiry, so the periods of a name overlap.
     """
-    labelled = lookup(entries, registered_names(entries, dictionary), "labelhash")
+    labelled = salted_lookup(entries, registered_names(entries, dictionary), "labelhash", spread_by=LOG_KEY)
     return labelled.withColumnRenamed("block_timestamp", "start_time").select(*PERIOD_COLUMNS, "base_cost", "premium")
 
 
@@ -61,8 +61,9 @@ def periods(entries: DataFrame, dictionary: DataFrame, prices: DataFrame) -> Dat
     """
     tiers = " ".join(f"WHEN {length} THEN {usd}D" for length, usd in SHORT_LABEL_USD_PER_YEAR.items())
     above_list = "cost - base_cost_usd / eth_usd_rate"
+    rated, names = with_rate(entries, prices, "block_timestamp"), registered_names(entries, dictionary)
     return (
-        lookup(with_rate(entries, prices, "block_timestamp"), registered_names(entries, dictionary), "labelhash")
+        salted_lookup(rated, names, "labelhash", spread_by=LOG_KEY, counted=entries)
         .withColumnRenamed("block_timestamp", "start_time")
         .withColumns(
             {
@@ -92,9 +93,12 @@ def periods(entries: DataFrame, dictionary: DataFrame, prices: DataFrame) -> Dat
 
 
 def with_transactions(rows: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Add the sender, target and gas of each row's transaction; null if that is missing."""
+    """Add the sender, target and gas of each stored row's transaction; null if that is missing.
+
+    Nearly all transactions of the chain are other people's, and are filtered out before the shuffle.
+    """
     details = transactions.select("transaction_hash", "from_address", "to_address", "gas_used", "gas_price")
-    return lookup(rows, details, "transaction_hash")
+    return lookup(rows, may_match(details, rows, "transaction_hash"), "transaction_hash")
 
 
 def term_events(events: DataFrame) -> DataFrame:

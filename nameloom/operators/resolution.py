@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nameloom.functions.hashing import name_node, reverse_node
 from nameloom.operators import records
 from nameloom.operators.filters import where_decoded
-from nameloom.operators.joins import lookup
+from nameloom.operators.joins import lookup, sized_lookup
 from nameloom.protocol import ADDR_REVERSE_NODE, ZERO_ADDRESS
 
 _HAS_ADDRESS = f"addr != '{ZERO_ADDRESS}'"
@@ -94,10 +94,11 @@ def smallest_names(reverse_table: DataFrame) -> DataFrame:
 
 def with_party_names(transactions: DataFrame, names: DataFrame) -> DataFrame:
     """Add the ``smallest_names`` of each transaction's sender and receiver as ``from_name`` and ``to_name``."""
-    for side in ("from", "to"):
-        of_side = names.selectExpr(f"address AS {side}_address", f"name AS {side}_name")
-        transactions = lookup(transactions, of_side, f"{side}_address")
-    return transactions
+    named = transactions
+    for address, name in (("from_address", "from_name"), ("to_address", "to_name")):
+        spread = {"spread_by": ["transaction_hash"], "counted": transactions}
+        named = sized_lookup(named, names.toDF(address, name), address, row_bytes=F.octet_length(name) + 96, **spread)
+    return named
 
 
 def nonempty_resolvers(resolvers: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from nameloom.operators.ordering import without_copies
 from nameloom.operators.prices import with_rate
 from nameloom.operators.registrations import LEDGER_EVENT, TOTAL_COST_WEI, in_eth
 from nameloom.protocol import WEI_PER_ETH
+from nameloom.sources.scratch import materialize
 
 
 def monthly_revenue(periods: DataFrame) -> DataFrame:
@@ -30,8 +31,9 @@ def gas_spend(interactions: DataFrame, prices: DataFrame) -> DataFrame:
 
     Fees are summed per block time before they are priced, so single transactions are never shuffled.
     """
+    sent = materialize(interactions.select("block_timestamp", "family", "from_address", "gas_used", "gas_price"))
     month = utc_month("block_timestamp").alias("month")
-    per_moment = interactions.groupBy("block_timestamp", "family").agg(
+    per_moment = sent.groupBy("block_timestamp", "family").agg(
         F.expr("count(*) AS tx_count"),
         F.expr(f"sum(double(gas_used) * gas_price / {WEI_PER_ETH}) AS fee"),
     )
@@ -45,7 +47,7 @@ def gas_spend(interactions: DataFrame, prices: DataFrame) -> DataFrame:
             F.expr("coalesce(sum(fee * eth_usd_rate), 0) AS fee_usd"),
         )
     )
-    senders = interactions.groupBy(month, "family").agg(F.count_distinct("from_address").alias("senders"))
+    senders = sent.groupBy(month, "family").agg(F.count_distinct("from_address").alias("senders"))
     return fees.join(senders, ["month", "family"]).select(
         "month", "family", "tx_count", "senders", "unpriced", "fee_eth", "fee_usd"
     )

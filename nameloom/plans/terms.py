@@ -47,7 +47,7 @@ def periods_with_transactions(
 ) -> DataFrame:
     """Every registration period with the sender, target and gas of its transaction."""
     source = open_source(spark, inputs)
-    periods = derive.periods(source, price_pool).select(*PERIOD_COLUMNS, "eth_usd_rate")
+    periods = materialize(derive.periods(source, price_pool).select(*PERIOD_COLUMNS, "eth_usd_rate"))
     return registrations.with_transactions(periods, source.table("chain_txs"))
 
 

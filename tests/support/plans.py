@@ -1,9 +1,12 @@
 """Look at the plan with which Spark really ran a query."""
 
+import uuid
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from io import StringIO
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def executed_plan(frame: DataFrame) -> str:
@@ -12,3 +15,29 @@ def executed_plan(frame: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         frame.explain()
     return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+class Stage(NamedTuple):
+    """The rows that a stage read from files, and those that each of its tasks fetched from a shuffle."""
+
+    rows_read: int
+    rows_fetched: list[int]
+
+
+def stage_figures(spark: SparkSession, action: Callable[[], object]) -> list[Stage]:
+    """Run the action, and give the figures of its stages from the session's own task metrics."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    scala, tracker = context._jsc.sc(), context.statusTracker()
+    scala.listenerBus().waitUntilEmpty()
+    stages = []
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        tasks = scala.statusStore().taskList(stage, 0, 10_000)
+        metrics = [tasks.apply(number).taskMetrics().get() for number in range(tasks.size())]
+        read = sum(task.inputMetrics().recordsRead() for task in metrics)
+        stages.append(Stage(read, [task.shuffleReadMetrics().recordsRead() for task in metrics]))
+    return stages

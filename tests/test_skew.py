@@ -11,10 +11,10 @@ from nameloom.operators.components import connected_components
 from nameloom.operators.joins import as_of_join, lookup
 from nameloom.operators.sequences import CHUNK, Chunks
 from tests.support.chain import at, wallet
-from tests.support.compare import assert_same
-from tests.support.hashes import node_of
+from tests.support.compare import assert_same, rows_of
+from tests.support.hashes import node_of, reverse_node_of
 from tests.support.model import Model
-from tests.support.plans import executed_plan
+from tests.support.plans import executed_plan, stage_figures
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -34,6 +34,24 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, configure):
     assert_same(joined.groupBy("count").agg(F.count("*")), [(1, 20_000), (10_000, 10_000)])
 
 
+@pytest.mark.parametrize("name", ["registration_periods", "transactions_with_names"])
+def test_a_key_with_half_the_rows_is_split_without_adaptive_execution(spark, configure, chain, tmp_path, name):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    chain.tick(2000)
+    chain.emit("addr_changed", node_of("hot.eth"), wallet(1))
+    chain.emit("name_changed", reverse_node_of(wallet(1)), "hot.eth")
+    for number in range(3000):
+        hot = number % 2 == 0
+        sale = chain.go_to(chain.now + timedelta(hours=5)).renew("hot" if hot else f"cold{number % 300}", "2030-01-01")
+        parties = {"from_address": wallet(1 if hot else number), "to_address": None if hot else wallet(number)}
+        chain.add("chain_txs", transaction_hash=sale["transaction_hash"], value_wei=0, **parties)
+    folder, rows = chain.write(tmp_path), []
+    stages = stage_figures(spark, lambda: rows.extend(rows_of(JOBS[name](spark, folder))))
+    assert_same(rows, getattr(Model(folder), name)())
+    large = [stage.rows_fetched for stage in stages if sum(stage.rows_fetched) >= 3000]
+    assert large and all(max(tasks) < 0.3 * sum(tasks) for tasks in large)
+
+
 def test_as_of_join_equals_a_search_through_all_points(spark):
     chance = random.Random(3)
     times = [at("1969-12-01") + timedelta(hours=chance.randrange(2500)) for _ in range(150)]
