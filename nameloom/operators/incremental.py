@@ -2,40 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nameloom.functions.sqltext import literal
+from nameloom.functions.sqltext import any_of, literal
 from nameloom.operators.extract import tracked_logs
 from nameloom.operators.joins import lookup
 from nameloom.operators.ordering import LOG_KEY
 from nameloom.sources.catalog import Contract
 from nameloom.sources.scratch import collect_bounded, materialize
 
+# By contract family: a time in microseconds since the epoch, and a block number.
+Marks = Mapping[str, Sequence[int]]
 
-def logs_past_marks(logs: DataFrame, contracts: Sequence[Contract], stored: DataFrame) -> DataFrame:
-    """The tracked logs later than everything stored for their family, in both time and block.
+
+def high_water_marks(logs: DataFrame, earlier: Marks | None = None) -> Marks:
+    """The greatest time and block of each family among tracked logs and the ``earlier`` marks."""
+    greatest = logs.groupBy("family").agg(F.unix_micros(F.max("block_timestamp")), F.max("block_number"))
+    marks = dict(earlier or {})
+    for family, *mark in collect_bounded(greatest, "contract families"):
+        marks[family] = list(map(max, mark, marks.get(family, mark)))
+    return marks
+
+
+def logs_past_marks(logs: DataFrame, contracts: Sequence[Contract], marks: Marks) -> DataFrame:
+    """The tracked logs later than their family's mark, in both time and block.
 
     The marks become literals in the scan's filter, so old row groups of the source are skipped. The
     source must deliver whole blocks; logs that arrive below a mark are left to ``missing_rows``.
     """
-    marks = stored.groupBy("family").agg(F.unix_micros(F.max("block_timestamp")), F.max("block_number"))
     conditions = {
         family: f"block_timestamp > timestamp_micros({micros}) AND block_number > {block}"
-        for family, micros, block in collect_bounded(marks, "contract families")
+        for family, (micros, block) in marks.items()
     }
     return tracked_logs(logs, contracts, conditions)
 
 
 def events_past_marks(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """The events later than everything stored for their kind, unless their log is stored already."""
+    """The events later than everything stored for their kind."""
     marks = stored.groupBy("kind").agg(F.unix_micros(F.max("block_timestamp")))
     for kind, micros in collect_bounded(marks, "kinds of event"):
         events = events.where(f"block_timestamp > timestamp_micros({micros}) OR kind != {literal(kind)}")
-    return lookup(events, stored.select(*LOG_KEY).distinct(), *LOG_KEY, how="left_anti")
+    return events
+
+
+def not_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The logs of a batch that are not stored. The batch is read twice, so it should be staged or cached.
+
+    Copies share their block, so only the stored blocks that the batch spans are read. The span is taken
+    per quarter, so that one late log does not draw in all the history since.
+    """
+    quarters = batch.groupBy(F.date_trunc("quarter", "block_timestamp"))
+    spans = collect_bounded(quarters.agg(F.min("block_number"), F.max("block_number")), "quarters")
+    nearby = stored.where(any_of(f"block_number >= {first} AND block_number <= {last}" for _, first, last in spans))
+    return lookup(batch, nearby.select(*LOG_KEY), *LOG_KEY, how="left_anti").select(*batch.columns)
 
 
 def missing_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from nameloom.functions.hashing import child_node
 from nameloom.operators.joins import lookup
 from nameloom.operators.labels import with_label
-from nameloom.operators.ordering import event_struct, first_event, last_event, provenance, without_copies
-from nameloom.operators.sequences import Carry, Chunks
+from nameloom.operators.ordering import first_event, last_event, provenance, without_copies
+from nameloom.operators.sequences import Chunks
 from nameloom.protocol import ADDR_REVERSE_NODE, ETH_NODE, REVERSE_NODE, ROOT_NODE, ZERO_ADDRESS
 
 # A label as people see it: its text, or the start of its hash if the text is unknown.
@@ -38,14 +38,15 @@ def node_events(events: DataFrame, new_owner_key: Literal["child", "parent"] = "
 
     A ``new_owner`` event names a parent and a label but assigns their child, so it gets the child as
     ``node`` and keeps the others as ``parent_node`` and ``labelhash``. Choose ``"parent"`` to count it
-    for the node that handed the name out instead.
+    for the node that handed the name out instead. Stored events bring their ``child_node`` along.
     """
     named = events.where("node IS NOT NULL AND (kind != 'new_owner' OR label IS NOT NULL)").selectExpr(
         "* EXCEPT (label)", "if(kind = 'new_owner', node, NULL) AS parent_node", "label AS labelhash"
     )
     if new_owner_key == "parent":
         return named
-    return named.withColumn("node", F.coalesce(child_node("parent_node", "labelhash"), "node"))
+    child = F.col("child_node") if "child_node" in events.columns else child_node("parent_node", "labelhash")
+    return named.withColumn("node", F.coalesce(child, "node"))
 
 
 def assignments(new_owners: DataFrame) -> DataFrame:
@@ -90,15 +91,6 @@ def node_state(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_node_states(states: DataFrame) -> DataFrame:
-    """Combine the ``node_state`` rows of several batches. Their order and any repeats do not matter."""
-    return states.groupBy("node").agg(
-        F.max("ownership").alias("ownership"),
-        F.max("delegation").alias("delegation"),
-        F.min("creation").alias("creation"),
-    )
-
-
 def owners(state: DataFrame) -> DataFrame:
     """The current owner of every node that ever had one."""
     return state.where("ownership IS NOT NULL").selectExpr("node", "ownership.owner", *provenance("ownership"))
@@ -191,17 +183,4 @@ def ownership_history(changes: DataFrame) -> DataFrame:
     """
     owned = without_copies(changes.where("owner IS NOT NULL"), "block_timestamp", "node", "owner")
     chunks = Chunks(owned, "node")
-    versions = (
-        chunks.with_carries(chunks.rows, before=Carry(F.max, event_struct("owner")))
-        .withColumn("previous_owner", F.coalesce(F.lag("owner").over(chunks.window), "before.owner"))
-        .where("owner IS DISTINCT FROM previous_owner")
-    )
-    return chunks.with_carries(
-        versions, earlier=Carry(F.sum, "1"), next_from=Carry(F.min, "block_timestamp", later=True)
-    ).select(
-        "node",
-        (F.row_number().over(chunks.window) + F.expr("coalesce(earlier, 0)")).alias("version_no"),
-        "owner",
-        F.col("block_timestamp").alias("valid_from"),
-        F.coalesce(F.lead("block_timestamp").over(chunks.window), "next_from").alias("valid_to"),
-    )
+    return chunks.versions(chunks.rows, "owner").select("node", "version_no", "owner", "valid_from", "valid_to")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nameloom.functions.sqltext import one_of
-from nameloom.operators.ordering import EVENT_ORDER
+from nameloom.operators.ordering import EVENT_ORDER, event_struct
 from nameloom.session import shuffle_partitions
 from nameloom.sources.scratch import collect_bounded, materialize
 
@@ -63,6 +63,30 @@ class Chunks:
         )
         return rows.join(F.broadcast(carried), [self.key, CHUNK], "left")
 
+    def with_last(self, rows: DataFrame, name: str, *values: str, where: str) -> DataFrame:
+        """Add the struct ``name`` with the ``values`` of the key's last event so far that meets ``where``, or null."""
+        event = f"if({where}, {event_struct(*values)}, NULL)"
+        so_far = F.max(F.expr(event)).over(self.window.rowsBetween(Window.unboundedPreceding, 0))
+        return self.with_carries(rows, **{name: Carry(F.max, event)}).withColumn(name, F.coalesce(so_far, name))
+
+    def versions(self, rows: DataFrame, value: str) -> DataFrame:
+        """The events that change their key's ``value``, with a ``version_no``, ``valid_from`` and ``valid_to``.
+
+        The value starts as null, versions count from 1, and the last has no end.
+        """
+        changes = (
+            self.with_carries(rows, before=Carry(F.max, event_struct(value)))
+            .withColumn("previous", F.lag(F.struct(value)).over(self.window))
+            .where(f"{value} IS DISTINCT FROM if(previous IS NULL, before.{value}, previous.{value})")
+        )
+        carries = {"earlier": Carry(F.sum, "1"), "next_from": Carry(F.min, "block_timestamp", later=True)}
+        return self.with_carries(changes, **carries).select(
+            *rows.columns,
+            (F.row_number().over(self.window) + F.expr("coalesce(earlier, 0)")).alias("version_no"),
+            F.col("block_timestamp").alias("valid_from"),
+            F.coalesce(F.lead("block_timestamp").over(self.window), "next_from").alias("valid_to"),
+        )
+
     def _other_chunks(self, carry: Carry) -> WindowSpec:
         ordered = Window.partitionBy(self.key).orderBy(F.desc(CHUNK) if carry.later else F.asc(CHUNK))
         return ordered.rowsBetween(Window.unboundedPreceding, -1)

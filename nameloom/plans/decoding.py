@@ -29,7 +29,8 @@ def decode_resolver_events(spark: SparkSession, inputs: Inputs, target: str | No
 
 def decode_controller_events(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
     """Store the registrations and renewals of all controller versions by kind, with exact costs."""
-    stored = _store_decoded(spark, inputs, target, tables.DECODED_CONTROLLER, protocol.CONTROLLER_KINDS)
+    events = decode.without_payload(derive.events(open_source(spark, inputs), *protocol.CONTROLLER_KINDS))
+    stored = Dataset(spark, target).publish(tables.DECODED_CONTROLLER, families.with_totals(events))
     return families.controller_events(stored)
 
 

@@ -10,21 +10,23 @@ from pyspark.sql import functions as F
 from nameloom import defaults, protocol
 from nameloom.operators import activity, quality, records, resolution, texts
 from nameloom.operators.filters import where_decoded
-from nameloom.plans import derive, tables
+from nameloom.plans import derive, store, tables
 from nameloom.sources.chain import Inputs, open_source
-from nameloom.sources.dataset import Dataset
-from nameloom.sources.scratch import materialize
+from nameloom.sources.dataset import Dataset, Table
 
 
-def resolvers_table(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
+def resolvers_table(
+    spark: SparkSession, inputs: Inputs, target: str | None = None, as_of: datetime = defaults.AS_OF
+) -> DataFrame:
     """Store all current records of each node on each resolver contract."""
-    return Dataset(spark, target).publish(tables.RESOLVERS, derive.resolvers(open_source(spark, inputs)))
+    return _store_with(tables.RESOLVERS, spark, inputs, target, as_of)
 
 
-def resolvers_clustered(spark: SparkSession, inputs: Inputs, target: str | None = None) -> DataFrame:
+def resolvers_clustered(
+    spark: SparkSession, inputs: Inputs, target: str | None = None, as_of: datetime = defaults.AS_OF
+) -> DataFrame:
     """Store the resolvers table sorted for lookups by contract and node, and summarise it per contract."""
-    rows = materialize(derive.resolvers(open_source(spark, inputs)))
-    stored = Dataset(spark, target).publish(tables.RESOLVERS_CLUSTERED, rows.orderBy("address", "node"))
+    stored = _store_with(tables.RESOLVERS_CLUSTERED, spark, inputs, target, as_of)
     return stored.groupBy("address").agg(
         F.expr("count(*) AS row_count"),
         F.expr("min(node) AS first_node"),
@@ -37,8 +39,7 @@ def resolver_stats(
     spark: SparkSession, inputs: Inputs, target: str | None = None, as_of: datetime = defaults.AS_OF
 ) -> DataFrame:
     """Store how many resolver rows hold each kind of record, for monitoring."""
-    stats = resolution.resolver_stats(derive.resolvers(open_source(spark, inputs)), as_of)
-    return Dataset(spark, target).publish(tables.RESOLVER_STATS, stats)
+    return _store_with(tables.RESOLVER_STATS, spark, inputs, target, as_of)
 
 
 def nonempty_resolvers(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -138,5 +139,12 @@ def approx_hot_nodes(spark: SparkSession, inputs: Inputs, share: float = 0.01) -
     return quality.hot_nodes(derive.events(open_source(spark, inputs), *protocol.RESOLVER_KINDS), share)
 
 
+def _store_with(table: Table, spark: SparkSession, inputs: Inputs, target: str | None, as_of: datetime) -> DataFrame:
+    """Store the resolvers table together with ``table``, so that they agree, and read that back."""
+    dataset = Dataset(spark, target)
+    store.replace_resolvers(derive.resolvers(open_source(spark, inputs)), dataset, as_of, [table])
+    return dataset.read(table)
+
+
 def _writes(spark: SparkSession, inputs: Inputs, *kinds: str) -> DataFrame:
     return derive.standing_writes(open_source(spark, inputs), *kinds)

@@ -7,14 +7,16 @@ started alone, by any scheduler, and started again after a failure.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from nameloom import defaults, protocol
+from nameloom.functions.hashing import child_node
 from nameloom.functions.sqltext import one_of
-from nameloom.operators import activity, decode, records, registrations, resolution
+from nameloom.operators import activity, decode, families, records, registrations, resolution
 from nameloom.operators import registry as registry_operators
 from nameloom.plans import derive, store, tables
 from nameloom.plans.steps import run_together
@@ -49,6 +51,7 @@ class Run:
     dataset: Dataset
     full: bool = False
     price_pool: str = defaults.PRICE_POOL
+    as_of: datetime = defaults.AS_OF
 
     def decoded(self, kinds: Sequence[str]) -> DataFrame:
         """The events of some kinds among the stored raw logs, in the form in which they are stored."""
@@ -97,8 +100,8 @@ def registrar_decoding(run: Run) -> None:
 
 
 def controller_decoding(run: Run) -> None:
-    """Decode all controller events."""
-    run.dataset.replace(tables.DECODED_CONTROLLER, run.decoded(protocol.CONTROLLER_KINDS))
+    """Decode all controller events, with their version and whole cost."""
+    run.dataset.replace(tables.DECODED_CONTROLLER, families.with_totals(run.decoded(protocol.CONTROLLER_KINDS)))
 
 
 def resolver_decoding(run: Run) -> None:
@@ -107,8 +110,9 @@ def resolver_decoding(run: Run) -> None:
 
 
 def registry_decoding(run: Run) -> None:
-    """Decode all registry events."""
-    run.dataset.replace(tables.DECODED_REGISTRY, run.decoded(protocol.REGISTRY_KINDS))
+    """Decode all registry events. The node that each assigns is hashed here, once for all later stages."""
+    events = run.decoded(protocol.REGISTRY_KINDS)
+    run.dataset.replace(tables.DECODED_REGISTRY, events.withColumn("child_node", child_node("node", "label")))
 
 
 def resolver_state(run: Run) -> None:
@@ -153,8 +157,9 @@ def registry_collections(run: Run) -> None:
 
 
 def resolvers(run: Run) -> None:
-    """Build the resolvers table."""
-    run.dataset.replace(tables.RESOLVERS, records.resolvers(run.dataset.read(tables.RESOLVER_STATE)))
+    """Build the resolvers table, its clustered copy and its statistics."""
+    rows = records.resolvers(run.dataset.read(tables.RESOLVER_STATE))
+    store.replace_resolvers(rows, run.dataset, run.as_of, [tables.RESOLVERS_CLUSTERED, tables.RESOLVER_STATS])
 
 
 def registry(run: Run) -> None:
@@ -205,6 +210,7 @@ def run_stages(run: Run, names: Sequence[str]) -> None:
     """Run the named stages in dependency order. Raises ``StepFailed`` for the first one that fails."""
     if unknown := sorted(set(names) - set(STAGES)):
         raise ValueError(f"unknown stage {', '.join(unknown)}; choose from {', '.join(STAGES)}")
+    run = replace(run, source=store.with_stored_contracts(run.source, run.dataset))
     for tier in REBUILD:
         chosen = {stage.__name__: partial(stage, run) for stage in tier if stage.__name__ in names}
         run_together(run.dataset.spark, chosen)

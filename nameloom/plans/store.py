@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nameloom.functions.hashing import hash_bytes
-from nameloom.operators import incremental
+from nameloom.operators import incremental, resolution
 from nameloom.plans import derive, tables
 from nameloom.plans.steps import run_together
+from nameloom.sources.catalog import read_contracts
 from nameloom.sources.chain import LOG_COLUMNS, LOG_SCHEMA, ChainSource
 from nameloom.sources.dataset import Dataset, Table
 from nameloom.sources.scratch import materialize
@@ -39,35 +41,59 @@ def add_labels(found: DataFrame, dataset: Dataset) -> DataFrame:
     return found
 
 
+def with_stored_contracts(source: ChainSource, dataset: Dataset) -> ChainSource:
+    """The source with the contracts that the dataset has taken on besides those that the source lists."""
+    if not dataset.exists(tables.CONTRACTS):
+        return source
+    return source.with_contracts(read_contracts(dataset.read(tables.CONTRACTS)))
+
+
 def replace_raw_logs(source: ChainSource, dataset: Dataset) -> None:
-    """Store all tracked logs anew, each family in order of block and log index."""
+    """Store all tracked logs anew, each family in order of block and log index. The chain is scanned once."""
     # Copies tie on every column. Sorting by the input split as well spreads a flood of them over tasks.
     logs = derive.tracked_logs(source).select("family", *LOG_COLUMNS, F.spark_partition_id().alias("split"))
-    dataset.replace(tables.RAW_LOGS, logs.orderBy(*_RAW_ORDER, "split").drop("split"))
+    dataset.replace(tables.RAW_LOGS, dataset.stage(logs).orderBy(*_RAW_ORDER, "split").drop("split"))
 
 
 def append_raw_logs(source: ChainSource, dataset: Dataset) -> None:
-    """Append the tracked logs that lie past the high-water marks of the stored ones."""
+    """Append the tracked logs that lie past the high-water marks of the stored ones.
+
+    The new marks are noted with the new version, so the stored logs are read only after another kind of write.
+    """
     dataset.create(tables.RAW_LOGS, f"family string, {LOG_SCHEMA}")
-    logs = incremental.logs_past_marks(source.logs(), source.contracts(), dataset.read(tables.RAW_LOGS))
-    dataset.append(tables.RAW_LOGS, logs.sortWithinPartitions(*_RAW_ORDER))
+    marks = dataset.version(tables.RAW_LOGS).notes or incremental.high_water_marks(dataset.read(tables.RAW_LOGS))
+    logs = dataset.stage(incremental.logs_past_marks(source.logs(), source.contracts(), marks))
+    marks = incremental.high_water_marks(logs, marks)
+    dataset.append(tables.RAW_LOGS, logs.sortWithinPartitions(*_RAW_ORDER), notes=marks)
 
 
 def from_raw_logs(source: ChainSource, dataset: Dataset) -> ChainSource:
     """The source with the stored raw logs as its logs. A job's address filter skips other families' files."""
-    return source.with_logs(dataset.read(tables.RAW_LOGS).select(*LOG_COLUMNS))
+    return with_stored_contracts(source, dataset).with_logs(dataset.read(tables.RAW_LOGS).select(*LOG_COLUMNS))
 
 
 def append_registrar_events(events: DataFrame, dataset: Dataset) -> None:
-    """Append the decoded registrar events that are newer than the stored ones of their kind."""
+    """Append the decoded registrar events that are newer than the stored ones of their kind, and not stored."""
     dataset.create(tables.DECODED_REGISTRAR, events.schema)
     stored = dataset.read(tables.DECODED_REGISTRAR)
-    dataset.append(tables.DECODED_REGISTRAR, incremental.events_past_marks(events, stored))
+    newer = dataset.stage(incremental.events_past_marks(events, stored))
+    dataset.append(tables.DECODED_REGISTRAR, incremental.not_stored(newer, stored))
 
 
 def replace_periods(periods: DataFrame, dataset: Dataset) -> None:
     """Store the registration periods in event order."""
-    dataset.replace(tables.REGISTRATION_PERIODS, periods.orderBy("event_timestamp", "log_index", "transaction_hash"))
+    in_order = dataset.stage(periods).orderBy("event_timestamp", "log_index", "transaction_hash")
+    dataset.replace(tables.REGISTRATION_PERIODS, in_order)
+
+
+def replace_resolvers(rows: DataFrame, dataset: Dataset, as_of: datetime, companions: Sequence[Table] = ()) -> None:
+    """Store the resolvers table, then its clustered copy and statistics: the ``companions`` and any that exist."""
+    stored = dataset.publish(tables.RESOLVERS, rows)
+    derived = {
+        tables.RESOLVERS_CLUSTERED: stored.orderBy("address", "node"),
+        tables.RESOLVER_STATS: resolution.resolver_stats(stored, as_of),
+    }
+    replace_all(dataset, {table: derived[table] for table in derived if table in companions or dataset.exists(table)})
 
 
 def ensure_checkpoint(dataset: Dataset) -> None:

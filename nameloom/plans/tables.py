@@ -1,12 +1,13 @@
 """The tables of a stored dataset.
 
-Raw logs have a folder per contract family, and decoded events a folder per kind. Each such folder is a
-Parquet table of its own, but all of them are written in a single pass over their input.
+Raw logs have a folder per contract family, and decoded events a folder per kind. A reader of one skips the
+others, but all of them are written in a single pass over their input.
 """
 
 from nameloom.sources.dataset import Table
 
 CHECKPOINT = Table("checkpoint", "One row that records how far the refresh has come.")
+CONTRACTS = Table("tracked_contracts", "The tracked contracts, with the resolvers that were taken on later.")
 LABEL_DICT = Table("label_dict", "The text of every known label, by its 32-byte hash.", appendable=True)
 
 RAW_LOGS = Table("raw_logs", "The logs of the tracked contracts.", ("family",), appendable=True)
@@ -28,6 +29,9 @@ DECODED = {
     "wrapper": DECODED_WRAPPER,
 }
 
+# The tables whose rows each stem from one block.
+BY_BLOCK = (RAW_LOGS, SET_NAME_CALLS, CONTROLLER_TRACES, INTERACTIONS, QUARANTINE, *DECODED.values())
+
 REGISTRY_STATE = Table("registry_state", "Each node's creation, last owner, last resolver and short name.")
 RESOLVER_STATE = Table("resolver_state", "The last write to every record of every node.")
 
@@ -47,6 +51,13 @@ RESOLUTIONS = Table("resolutions", "What each name resolves to on its current re
 REVERSE_RECORDS = Table("reverse_records", "The names that wallets claim and that resolve back to them.")
 REGISTRATION_PERIODS = Table("registration_periods", "Registrations, renewals and migrations with prices.")
 OUTPUTS = (REGISTRY, RESOLVERS, RESOLUTIONS, REVERSE_RECORDS, REGISTRATION_PERIODS)
+OUTPUT_KEYS = {
+    REGISTRY: ("node",),
+    RESOLVERS: ("address", "node"),
+    RESOLUTIONS: ("node",),
+    REVERSE_RECORDS: ("address", "name"),
+    REGISTRATION_PERIODS: ("transaction_hash", "log_index"),
+}
 
 RESOLVERS_CLUSTERED = Table("resolvers_clustered", "The resolvers table, sorted by resolver and node.")
 RESOLVER_STATS = Table("resolver_stats", "How many resolver rows hold each kind of record.")

@@ -38,7 +38,8 @@ def log_views(source: ChainSource, dataset: Dataset) -> dict[str, DataFrame]:
     decoded = {family: dataset.read(table) for family, table in tables.DECODED.items() if dataset.exists(table)}
     for layout in source.layouts():
         if (events := decoded.get(layout.family)) is not None:
-            fields = [field.name for field in layout.fields]
+            totals = ["cost", "version"] if layout.family == "controller" else []
+            fields = dict.fromkeys([*(field.name for field in layout.fields), *totals])
             views[f"decoded_{layout.kind}"] = events.where(events.kind == layout.kind).select(*ENVELOPE, *fields)
     return views
 
@@ -57,7 +58,6 @@ def derived_views(source: ChainSource, dataset: Dataset, as_of: datetime) -> dic
         "resolver_reverse_names": records.reverse_names(writes),
         "resolver_pubkeys": records.pubkeys(writes),
         "reverse_claims_unvalidated": resolution.unvalidated_claims(writes),
-        "resolver_stats": resolution.resolver_stats(resolvers, as_of),
         "resolvers_extended": resolution.extended_resolvers(resolvers, nodes),
         "nonempty_resolvers": resolution.nonempty_resolvers(resolvers),
         "active_names": active,

@@ -7,10 +7,10 @@ row groups and which need no join.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from nameloom.sources.scratch import collect_bounded
 
@@ -75,6 +75,13 @@ def read_contracts(table: DataFrame) -> list[Contract]:
     return [Contract(*row) for row in sorted(collect_bounded(rows, "tracked contracts"))]
 
 
+def contracts_table(spark: SparkSession, contracts: Iterable[Contract]) -> DataFrame:
+    """Contracts as the rows of a tracked contracts table."""
+    schema = "address string, family string, start_micros long, mine_calls boolean"
+    rows = spark.createDataFrame(list(map(astuple, contracts)), schema).coalesce(1)
+    return rows.selectExpr("address", "family", "timestamp_micros(start_micros) AS start_time", "mine_calls")
+
+
 def read_layouts(table: DataFrame) -> dict[str, Layout]:
     """The rows of the event catalog, by kind."""
     rows = sorted(collect_bounded(table, "event layouts"), key=lambda row: row.kind)

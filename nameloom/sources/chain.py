@@ -34,6 +34,10 @@ SCHEMAS = {
     ),
     "preimages": "hashed string, text string",
     "wordlist": "name string",
+    "typed_names": "name string",
+    "name_characters": "code_point bigint, mapped_to string, script string, is_mark boolean, right_to_left boolean",
+    "name_emoji": "emoji string",
+    "name_confusables": "code_point bigint, looks_like string",
     "daily_prices": "price_date date, eth_usd double",
     "tracked_contracts": "address string, family string, start_time timestamp, mine_calls boolean",
     "event_catalog": (
@@ -74,6 +78,12 @@ class ChainSource:
         other._logs = logs
         return other
 
+    def with_contracts(self, contracts: Sequence[Contract]) -> ChainSource:
+        """This source with further tracked contracts. Its own entry for an address stands."""
+        other, by_address = copy.copy(self), {each.address: each for each in (*contracts, *self.contracts())}
+        other._contracts = lambda: [by_address[address] for address in sorted(by_address)]
+        return other
+
     def before(self, time: datetime, by: str = "block_timestamp") -> ChainSource:
         """This source as it was earlier: only the logs whose column ``by`` lies before ``time``."""
         return self.with_logs(self.logs().where(F.col(by) < F.lit(time)))

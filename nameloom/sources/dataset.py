@@ -1,220 +1,237 @@
-"""A folder of plain Parquet tables whose writes can be stopped and started again at any point.
+"""A folder of Parquet tables that stay readable while they are written, and after a write has failed.
 
-Parquet has no transactions, so each way of writing ends with one small file:
-
-* ``replace`` writes the table's definition last. A table whose write broke off has none and counts as
-  missing, so nothing is ever derived from half a table.
-* ``append`` writes a new ``run_no`` partition and then a marker for it. Readers ignore a run without
-  a marker, and the next append takes its place.
-* ``update`` stages its result before it touches the table. If the copy breaks off, the next writer
-  finishes it.
-
-A table must have one writer at a time. A folder that was not made as a table is never written over.
+Every write goes to a new folder. Only when that is complete does a small version file appear, which
+lists the folders that make up the table from then on. Nothing is overwritten, moved or deleted, so a read
+ends with the rows that it began with. A table must have one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
-from dataclasses import asdict, dataclass
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nameloom.sources.files import Folder
-from nameloom.sources.scratch import scratch_folder
+from nameloom.sources.scratch import collect_bounded, materialize, scratch_folder
 
 RUN = "run_no"
-_DEFINITION = "_table.json"
-_RUN_MARKER = "_complete_run_"
+
+_VERSIONS = "_versions"
+# The partition column that names a write's folder, as <times compacted>-<random digits>.
+_WRITE = "write_id"
+_COMPACTED_TOGETHER = 16
 
 
 @dataclass(frozen=True)
 class Table:
-    """How a table is stored. An ``appendable`` one has an extra column, ``run_no``, that counts from 1."""
+    """How a table is stored. An ``appendable`` one has an extra column, ``run_no``, that counts from 1.
+
+    A table with ``merge_by`` keys has that column only in its files. It is read as one row per key, by
+    the SQL aggregates ``merge_with``, so appending to it is an upsert that costs only what its rows cost.
+    """
 
     name: str
     description: str = ""
     partition_by: tuple[str, ...] = ()
     appendable: bool = False
-    buckets: int | None = None
+    merge_by: tuple[str, ...] = ()
+    merge_with: tuple[str, ...] = ()
+
+
+@dataclass(frozen=True)
+class Version:
+    """One state of a table. ``notes`` are facts about its rows that the writer knew, and go with any change."""
 
-    @property
-    def partitions(self) -> tuple[str, ...]:
-        """All partition columns, outermost first."""
-        return (RUN, *self.partition_by) if self.appendable else self.partition_by
+    table: Table
+    schema: StructType
+    folders: tuple[str, ...] = ()
+    last_run: int = 0
+    notes: Mapping = field(default_factory=dict)
+    published_by: str = ""
 
 
 class MissingTable(LookupError):
-    """A table was never written, or its last write broke off."""
+    """A table was never completely written."""
 
 
 class Dataset:
-    """The tables under ``root``; a new folder in the shared scratch space if no root is given."""
+    """The tables under ``root``; a new folder in the shared scratch space if no root is given.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    Versions are published in the name of the ``writer``, by default the Spark application.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, writer: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark, "dataset")
+        self.writer = writer or spark.sparkContext.applicationId
         self.folder = Folder(spark, self.root)
 
     def path(self, table: Table) -> str:
-        """The table's Parquet folder."""
+        """The folder that holds all versions of the table."""
         return f"{self.root}/{table.name}"
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been created or completely written."""
-        return self._definition(table.name) is not None
+        return self._latest(table.name) is not None
 
     def tables(self) -> list[Table]:
-        """All complete tables, ordered by name."""
-        definitions = map(self._definition, self.folder.names())
-        return [table for table, _ in filter(None, definitions)]
+        """All tables, ordered by name."""
+        return [version.table for version in map(self._latest, self.folder.names()) if version]
+
+    def version(self, table: Table) -> Version:
+        """The table's current version."""
+        if version := self._latest(table.name):
+            return version
+        raise MissingTable(f"there is no complete table {table.name} in {self.root}")
 
     def read(self, table: Table) -> DataFrame:
-        """The table's rows, read with its stored schema."""
-        table, schema = self._require(table)
-        rows = self.spark.read.schema(schema).parquet(self.path(table))
-        if table.appendable:
-            rows = rows.where(f"{RUN} <= {self.last_run(table)}")
-        return rows.select(*schema.names) if table.partitions else rows
+        """The rows of the table's current version, whatever is published later."""
+        version = self.version(table)
+        rows, table = self._scan(version, version.folders).drop(_WRITE), version.table
+        return rows.groupBy(*table.merge_by).agg(*map(F.expr, table.merge_with)) if table.merge_by else rows
 
     def has_rows(self, table: Table) -> bool:
         """Whether the table exists and is not empty."""
         return self.exists(table) and not self.read(table).isEmpty()
 
     def last_run(self, table: Table) -> int:
-        """The number of the last complete append; 0 if there is none."""
-        marker = self.folder.last_name(f"{table.name}/{_RUN_MARKER}*")
-        return int(marker.removeprefix(_RUN_MARKER)) if marker else 0
-
-    def create(self, table: Table, schema: StructType | str) -> Table:
-        """Create the table, empty, unless it exists. Returns the table as it is stored."""
-        self._finish_update(table)
-        if existing := self._definition(table.name):
-            return existing[0]
-        self._claim(table)
-        fields = StructType.fromDDL(schema) if isinstance(schema, str) else StructType(list(schema))
-        self._define(table, fields.add(RUN, "integer") if table.appendable else fields)
-        return table
-
-    def replace(self, table: Table, rows: DataFrame, last_run: int = 1) -> None:
+        """The number of the last append; 0 if there is none."""
+        return self.version(table).last_run
+
+    def unused_folders(self, table: Table) -> list[str]:
+        """What earlier versions and failed writes left behind. It may be removed once nothing reads or writes."""
+        used = (_VERSIONS, *self.version(table).folders)
+        return [f"{self.path(table)}/{name}" for name in self.folder.names(table.name) if name not in used]
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Compute rows once that a write needs several times, as a sorted one does."""
+        return materialize(rows)
+
+    def create(self, table: Table, schema: StructType | str) -> None:
+        """Create the table, empty, unless it exists."""
+        if not self.exists(table):
+            self._claim(table)
+            fields = StructType.fromDDL(schema) if isinstance(schema, str) else StructType(list(schema))
+            self._commit(Version(table, fields.add(RUN, "integer") if table.appendable else fields))
+
+    def replace(self, table: Table, rows: DataFrame, last_run: int = 1, notes: Mapping | None = None) -> None:
         """Make ``rows`` the table's content. Rows of an appendable table that name no run join the last."""
         self._claim(table)
-        self._finish_update(table)
         if table.appendable and RUN not in rows.columns:
             rows = rows.withColumn(RUN, F.lit(last_run))
-        _overwrite(rows, self.path(table), table.partitions)
-        if table.appendable:
-            self._mark_run(table, last_run)
-        self._define(table, rows.schema)
+        self._commit(Version(table, rows.schema, self._write(table, rows), last_run, notes or {}))
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table and read it back."""
         self.replace(table, rows)
         return self.read(table)
 
-    def append(self, table: Table, rows: DataFrame, run_no: int | None = None) -> None:
+    def update(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the table by ``change(stored rows)``, which must keep to its columns."""
+        self.replace(table, _conform(change(self.read(table)), self.version(table).schema))
+
+    def append(self, table: Table, rows: DataFrame, run_no: int | None = None, notes: Mapping | None = None) -> None:
         """Add ``rows`` as one run, all or nothing. Naming a run that is already complete does nothing."""
-        table, schema = self._require(table)
-        if not table.appendable:
+        version = self.version(table)
+        if not version.table.appendable:
             raise ValueError(f"table {table.name} is not appendable")
-        last_run = self.last_run(table)
-        run_no = run_no or last_run + 1
-        if run_no > last_run:
-            _overwrite(_conform(rows, schema), f"{self.path(table)}/{RUN}={run_no}", table.partition_by)
-            self._mark_run(table, run_no)
-
-    def update(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Store ``change(stored rows)``. Partitions for which the result has no rows stay as they are."""
-        self._finish_update(table)
-        table, schema = self._require(table)
-        _overwrite(_conform(change(self.read(table)), schema), f"{self.root}/_staged/{table.name}")
-        self.folder.write_text(f"_staged/{table.name}.pending", _encode(table, schema))
-        self._finish_update(table)
+        run_no = run_no or version.last_run + 1
+        if run_no > version.last_run:
+            added = self._write(version.table, _conform(rows, version.schema).withColumn(RUN, F.lit(run_no)))
+            self._commit(replace(version, folders=version.folders + added, last_run=run_no, notes=notes or {}))
+
+    def retract(self, table: Table, condition: Column) -> None:
+        """Take out the rows that meet ``condition``. Only the folders that hold any are written anew."""
+        version = self.version(table)
+        holders = self._scan(version, version.folders).where(condition).select(_WRITE).distinct()
+        if hit := [f"{_WRITE}={name}" for (name,) in collect_bounded(holders, "folders", len(version.folders))]:
+            rest = self._scan(version, hit).where(~condition.eqNullSafe(True)).drop(_WRITE)
+            untouched = tuple(name for name in version.folders if name not in hit)
+            self._commit(replace(version, folders=untouched + self._write(version.table, rest), notes={}))
+
+    def compact(self, table: Table) -> None:
+        """Join the last sixteen folders into one for as long as they have been joined equally often.
+
+        Called after every append, this keeps the number of folders, and the number of times that a row
+        is rewritten, logarithmic in the number of runs.
+        """
+        while True:
+            version = self.version(table)
+            older, newest = version.folders[:-_COMPACTED_TOGETHER], version.folders[-_COMPACTED_TOGETHER:]
+            levels = {int(name.partition("=")[2].partition("-")[0]) for name in newest}
+            if len(newest) < _COMPACTED_TOGETHER or len(levels) > 1:
+                return
+            rows, table = self._scan(version, newest).drop(_WRITE), version.table
+            if table.merge_by:
+                rows = rows.groupBy(*table.merge_by).agg(*map(F.expr, table.merge_with), F.max(RUN).alias(RUN))
+            self._commit(replace(version, folders=older + self._write(table, rows, levels.pop() + 1)))
+
+    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        schema, base = StructType(list(version.schema)).add(_WRITE, "string"), self.path(version.table)
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*(f"{base}/{name}" for name in folders)).select(*schema.names)
 
     def _claim(self, table: Table) -> None:
-        """Record that the folder is a table's, so that it is recognised even after a write broke off."""
-        if not self.folder.exists(f"_claimed/{table.name}"):
-            if self.folder.exists(table.name) and not self.exists(table):
+        if not self.folder.exists(f"{table.name}/{_VERSIONS}"):
+            if self.folder.exists(table.name):
                 raise FileExistsError(f"{self.path(table)} exists and is not a table of this dataset")
-            self.folder.write_text(f"_claimed/{table.name}", "")
+            self.folder.make_folder(f"{table.name}/{_VERSIONS}")
 
-    def _finish_update(self, table: Table) -> None:
-        if pending := self.folder.read_text(f"_staged/{table.name}.pending"):
-            table, schema = _decode(pending)
-            staged = self.spark.read.schema(schema).parquet(f"{self.root}/_staged/{table.name}")
-            _overwrite(staged, self.path(table), table.partitions, mode="dynamic")
-            self._define(table, schema)
-            self.folder.write_text(f"_staged/{table.name}.pending", "")
+    def _write(self, table: Table, rows: DataFrame, level: int = 0) -> tuple[str, ...]:
+        name = f"{_WRITE}={level}-{uuid.uuid4().hex}"
+        rows.write.partitionBy(*table.partition_by).parquet(f"{self.path(table)}/{name}")
+        return (name,)
 
-    def _mark_run(self, table: Table, run_no: int) -> None:
-        self.folder.write_text(f"{table.name}/{_RUN_MARKER}{run_no:010}", "")
+    def _commit(self, version: Version) -> None:
+        versions = f"{version.table.name}/{_VERSIONS}"
+        number = int((self.folder.last_name(f"{versions}/*.json") or "0").removesuffix(".json")) + 1
+        described = {"table": asdict(version.table), "schema": version.schema.toNullable().jsonValue()}
+        text = json.dumps({**vars(version), **described, "published_by": self.writer})
+        self.folder.publish_text(f"{versions}/{number:010}.json", text)
 
-    def _define(self, table: Table, schema: StructType) -> None:
-        self.folder.write_text(f"{table.name}/{_DEFINITION}", _encode(table, schema))
-
-    def _definition(self, name: str) -> tuple[Table, StructType] | None:
-        text = self.folder.read_text(f"{name}/{_DEFINITION}")
-        return _decode(text) if text else None
-
-    def _require(self, table: Table) -> tuple[Table, StructType]:
-        if definition := self._definition(table.name):
-            return definition
-        raise MissingTable(f"there is no complete table {table.name} in {self.root}")
+    def _latest(self, name: str) -> Version | None:
+        if not (newest := self.folder.last_name(f"{name}/{_VERSIONS}/*.json")):
+            return None
+        stored = json.loads(self.folder.read_text(f"{name}/{_VERSIONS}/{newest}"))
+        table, schema = Table(**_with_tuples(stored.pop("table"))), StructType.fromJson(stored.pop("schema"))
+        return Version(table, schema, **_with_tuples(stored))
 
 
 class DryRunDataset(Dataset):
-    """A dataset that writes nothing. What would be written is analysed, then stands in as an empty table."""
+    """A dataset that writes nothing. What would be written is analysed, then stands in without rows."""
 
     def __init__(self, dataset: Dataset):
         super().__init__(dataset.spark, dataset.root)
-        self._planned: dict[str, tuple[Table, StructType]] = {}
-
-    def read(self, table: Table) -> DataFrame:
-        if table.name in self._planned:
-            return self.spark.createDataFrame([], self._planned[table.name][1]).limit(0)
-        return super().read(table)
+        self._planned: dict[str, Version] = {}
 
-    def replace(self, table: Table, rows: DataFrame, last_run: int = 1) -> None:
-        self._define(table, (rows.withColumn(RUN, F.lit(last_run)) if table.appendable else rows).schema)
-
-    def append(self, table: Table, rows: DataFrame, run_no: int | None = None) -> None:
-        _conform(rows, self.read(table).schema)
-
-    def update(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
-        stored = self.read(table)
-        _conform(change(stored), stored.schema)
+    def stage(self, rows: DataFrame) -> DataFrame:
+        return rows.limit(0)
 
     def _claim(self, table: Table) -> None:
         """Nothing is written, so nothing is claimed."""
 
-    def _finish_update(self, table: Table) -> None:
-        """An unfinished update is left for a real run."""
+    def _write(self, table: Table, rows: DataFrame, level: int = 0) -> tuple[str, ...]:
+        return ()
 
-    def _define(self, table: Table, schema: StructType) -> None:
-        self._planned[table.name] = table, schema
+    def _commit(self, version: Version) -> None:
+        self._planned[version.table.name] = version
 
-    def _definition(self, name: str) -> tuple[Table, StructType] | None:
-        return self._planned.get(name) or super()._definition(name)
+    def _latest(self, name: str) -> Version | None:
+        return self._planned.get(name) or super()._latest(name)
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The table's declared columns of ``rows``. Fails if one is missing or has an incompatible type."""
-    declared = StructType([field for field in schema if field.name != RUN]).toNullable()
+    declared = StructType([column for column in schema if column.name != RUN]).toNullable()
     return rows.select(*declared.names).to(declared)
 
 
-def _overwrite(rows: DataFrame, path: str, partitions: tuple[str, ...] = (), mode: str = "static") -> None:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
-    writer.partitionBy(*partitions).parquet(path)
-
-
-def _encode(table: Table, schema: StructType) -> str:
-    return json.dumps({**asdict(table), "schema": schema.toNullable().jsonValue()})
-
-
-def _decode(text: str) -> tuple[Table, StructType]:
-    stored = json.loads(text)
-    schema = StructType.fromJson(stored.pop("schema"))
-    return Table(**{**stored, "partition_by": tuple(stored["partition_by"])}), schema
+def _with_tuples(stored: dict) -> dict:
+    return {name: tuple(value) if isinstance(value, list) else value for name, value in stored.items()}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -24,26 +25,31 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._system.exists(self._path(self._root, name))
 
-    def names(self) -> list[str]:
-        """The names of everything in the folder, sorted."""
-        return [match.getPath().getName() for match in self._matches("*")]
+    def names(self, below: str = ".") -> list[str]:
+        """The names of everything in the folder, or in a folder ``below`` it, sorted."""
+        return [match.getPath().getName() for match in self._matches(f"{below}/*")]
 
     def last_name(self, pattern: str) -> str | None:
         """The name of the last match of a glob pattern, in sorted order."""
         matches = self._matches(pattern)
         return matches[-1].getPath().getName() if matches else None
 
+    def make_folder(self, name: str) -> None:
+        """Create a folder, and those above it as needed."""
+        self._system.mkdirs(self._path(self._root, name))
+
     def read_text(self, name: str) -> str:
-        """The content of a file; empty if there is no such file."""
-        if not self.exists(name):
-            return ""
+        """The content of a file."""
         with closing(self._system.open(self._path(self._root, name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Make ``text`` the content of a file, creating its folders as needed."""
-        with closing(self._system.create(self._path(self._root, name), True)) as stream:
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that appears with all of ``text`` or not at all."""
+        draft = self._path(self._root, f"{name}.{uuid.uuid4().hex}.draft")
+        with closing(self._system.create(draft, False)) as stream:
             stream.write(text.encode())
+        if not self._system.rename(draft, self._path(self._root, name)):
+            raise OSError(f"could not create {name} in {self.uri()}; is there another writer?")
 
     def _matches(self, pattern: str):
         return self._system.globStatus(self._path(self._root, pattern)) or []

@@ -1,32 +1,24 @@
-"""A stream of logs, and the sinks through which a job can store it exactly once."""
+"""A stream of logs, and the sink through which a job stores each of its batches exactly once.
+
+No job keeps state in Spark or has a watermark. What a job must remember is in its stored table, so a log
+counts however late it comes.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
-from datetime import timedelta
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from nameloom.functions.python import ship_with_tasks
-from nameloom.operators import decode, extract
-from nameloom.operators.ordering import LOG_KEY
-from nameloom.session import shuffle_partitions, shuffling_into
+from nameloom.operators import decode, extract, incremental
 from nameloom.sources.catalog import families_of
 from nameloom.sources.chain import SCHEMAS, ChainSource
 from nameloom.sources.dataset import Dataset, Table
-from nameloom.sources.scratch import collect_bounded
-
-ship_with_tasks(__name__)
-
-BUCKET = "bucket"
 
-Transform = Callable[[DataFrame], DataFrame]
+# Turns a batch and its run number into the rows to append.
+Step = Callable[[DataFrame, int], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -34,10 +26,7 @@ class Feed:
     """Parquet files of logs that keep arriving in ``folder``, and the dataset that they go to.
 
     ``source`` supplies the other input tables. A job takes at most ``files_per_batch`` files at a time,
-    every ``interval``; without an interval it stops when it has caught up. Jobs that drop copies remember
-    a log until it is ``max_delay`` older than the newest block, and ignore logs that come later than that.
-    A job's state is split into ``partitions``, by default the session's shuffle partitions. That number is
-    fixed when the job first starts.
+    every ``interval``; without an interval it stops when it has caught up.
     """
 
     source: ChainSource
@@ -45,15 +34,14 @@ class Feed:
     folder: str
     files_per_batch: int | None = None
     interval: str | None = None
-    max_delay: timedelta = timedelta(days=365)
-    partitions: int | None = None
 
     def tracked_logs(self, *families: str) -> DataFrame:
         """The stream of tracked logs of the given families, or of all."""
         reader = self.source.spark.readStream.schema(SCHEMAS["chain_logs"])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        logs = reader.option("recursiveFileLookup", True).parquet(self.folder)
+        # By default Spark ignores a file that is a week older than the newest, as restored or copied ones can be.
+        logs = reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(self.folder)
         return extract.tracked_logs(logs, self.source.contracts(*families))
 
     def events(self, *kinds: str) -> DataFrame:
@@ -61,90 +49,34 @@ class Feed:
         layouts = self.source.layouts(*kinds)
         return decode.decode(self.tracked_logs(*families_of(layouts)), layouts)
 
-    def without_replays(self, logs: DataFrame) -> DataFrame:
-        """Each log once, whichever batches its copies arrive in.
+    def new_to(self, table: Table, batch: DataFrame) -> DataFrame:
+        """Each log of the batch once, unless the table has it already."""
+        new = incremental.not_stored(batch, self.dataset.read(table)) if self.dataset.exists(table) else batch
+        return new.distinct()
 
-        Streaming deduplication has no map-side step, so copies are first thinned out where they are read.
-        A flood of one log would otherwise all be shuffled to one task.
-        """
-        thinned = logs.mapInArrow(_first_copies, logs.schema)
-        delay = f"{int(self.max_delay.total_seconds())} seconds"
-        return thinned.withWatermark("block_timestamp", delay).dropDuplicatesWithinWatermark(list(LOG_KEY))
-
-    def write_files(self, rows: DataFrame, table: Table) -> StreamingQuery:
-        """Append the stream to a table through Spark's file sink, whose log makes batches atomic."""
-        self.dataset.create(table, rows.schema)
-        return self._start(rows.writeStream.format("parquet").option("path", self.dataset.path(table)), table)
-
-    def append(self, rows: DataFrame, table: Table, schema: str, finish: Transform) -> StreamingQuery:
-        """Append ``finish(batch)`` as one run per batch. A replayed batch finds its run complete."""
-        self.dataset.create(table, schema)
-        current = Dataset(self.source.spark, f"{self.dataset.root}/_batches")
-
-        def store(batch: DataFrame, batch_id: int) -> None:
-            # Read back, the batch can be used several times, and by a session with adaptive execution.
-            stored = current.publish(Table(table.name), batch)
-            if not stored.isEmpty():
-                self.dataset.append(table, finish(stored), run_no=batch_id + 1)
-
-        return self._start(rows.writeStream.foreachBatch(store), table)
-
-    def mirror(self, totals: DataFrame, table: Table) -> StreamingQuery:
-        """Keep a table equal to a small streaming aggregate. A replayed batch writes the same rows again."""
-        self.dataset.create(table, totals.schema)
-        writer = totals.writeStream.foreachBatch(lambda batch, _: self.dataset.replace(table, batch))
-        return self._start(writer.outputMode("complete"), table)
-
-    def merge(
-        self, rows: DataFrame, table: Table, keys: Sequence[str], reduce: Transform, combine: Transform
-    ) -> StreamingQuery:
-        """Upsert into a table with one row per key, which is the only state that the job has.
-
-        ``reduce`` turns a batch into one row per key, and ``combine`` reduces those together with the
-        stored rows. It must not care about order or repeats; then late and replayed batches do no harm.
-        The table is split into hash buckets, and only those that a batch touches are read and rewritten.
+    def store(self, rows: DataFrame, steps: Mapping[Table, Step]) -> StreamingQuery:
+        """Append each step's result for each batch to the step's table, in order, as the run ``batch id + 1``.
+
+        A batch that is replayed after a crash finds some or all of its runs complete and skips those.
         """
-        buckets = self.partitions or shuffle_partitions(self.dataset.spark)
-        table = self.dataset.create(
-            replace(table, partition_by=(BUCKET,), buckets=buckets),
-            reduce(rows).withColumn(BUCKET, F.lit(0)).schema,
-        )
-        bucket = F.pmod(F.hash(*keys), F.lit(table.buckets))
-
-        def store(batch: DataFrame, _: int) -> None:
-            with _cached(reduce(batch)) as changes:
-                in_batch = collect_bounded(changes.select(bucket).distinct(), "buckets", table.buckets)
-                touched = [number for (number,) in in_batch]
-
-                def merged(stored: DataFrame) -> DataFrame:
-                    affected = stored.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-                    # This is the same hash as the bucket's, so each bucket is written by one task.
-                    together = affected.unionByName(changes).repartition(table.buckets, *keys)
-                    return combine(together).withColumn(BUCKET, bucket)
-
-                if touched:
-                    self.dataset.update(table, merged)
-
-        return self._start(rows.writeStream.foreachBatch(store), table)
-
-    def _start(self, writer: DataStreamWriter, table: Table) -> StreamingQuery:
+        name, nothing = next(iter(steps)).name, self.source.spark.createDataFrame([], rows.schema).limit(0)
+        for table, step in steps.items():
+            self.dataset.create(table, step(nothing, 0).schema)
+            if self.dataset.last_run(table) and not self.dataset.folder.exists(f"_streams/{name}"):
+                raise ValueError(f"{table.name} has rows but its stream has no checkpoint; use a new target")
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            batch.persist()
+            try:
+                for table, step in steps.items():
+                    self.dataset.append(table, step(batch, batch_id + 1), batch_id + 1)
+                    self.dataset.compact(table)
+            finally:
+                batch.unpersist()
+
+        return self.start(rows.writeStream.foreachBatch(append), name)
+
+    def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
+        """Start a query with this feed's trigger, from the checkpoint of that ``name`` in the dataset."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.dataset.root}/_streams/{table.name}")
-        # A query copies the session's settings as it starts, which is the only way to size its state.
-        with shuffling_into(self.source.spark, self.partitions):
-            return writer.start()
-
-
-def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = pa.table({**{name: batch[name] for name in LOG_KEY}, "row": np.arange(len(batch))})
-        firsts = keys.group_by(list(LOG_KEY), use_threads=False).aggregate([("row", "min")])
-        yield batch.take(firsts["row_min"].combine_chunks())
-
-
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+        return writer.trigger(**trigger).option("checkpointLocation", f"{self.dataset.root}/_streams/{name}").start()

@@ -2,51 +2,63 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nameloom import defaults, protocol
 from nameloom.operators import activity, decode, prices, records, registry
-from nameloom.operators.ordering import EVENT_ORDER, LOG_KEY, latest
+from nameloom.operators.ordering import EVENT_ORDER, LOG_KEY, last_event
 from nameloom.operators.registrations import TOTAL_COST_WEI, in_eth
-from nameloom.sources.dataset import Table
+from nameloom.sources.dataset import RUN, Table
 from nameloom.streaming.feed import Feed
 
-INGESTED_LOGS = Table("ingested_logs", "Tracked logs with their kind and decoded fields.")
-UNIQUE_LOGS = Table("unique_logs", "Every tracked log exactly once.")
-LATEST_ADDRESSES = Table("latest_addresses", "The last address event of each node on each resolver.")
-LIVE_REGISTRY = Table("live_registry", "Each node's creation, last owner and last resolver.")
-DAILY_ACTIVITY = Table("daily_activity", "Events per day and kind.")
+INGESTED_LOGS = Table("ingested_logs", "Tracked logs with their kind and decoded fields.", appendable=True)
+UNIQUE_LOGS = Table("unique_logs", "Every tracked log exactly once.", appendable=True)
+COUNTED_EVENTS = Table("counted_events", "The events that the daily activity has counted.", appendable=True)
 PRICED_REGISTRATIONS = Table("priced_registrations", "Registrations and renewals in dollars.", appendable=True)
-
-_PRICED_SCHEMA = (
-    "transaction_hash string, log_index bigint, kind string, labelhash string, name string, "
-    "block_timestamp timestamp, cost_eth double, eth_usd_rate double, cost_usd double"
+LATEST_ADDRESSES = Table(
+    "latest_addresses",
+    "The last address event of each node on each resolver.",
+    appendable=True,
+    merge_by=records.HOLDER,
+    merge_with=("max(latest) AS latest",),
+)
+LIVE_REGISTRY = Table(
+    "live_registry",
+    "Each node's creation, last owner and last resolver.",
+    appendable=True,
+    merge_by=("node",),
+    merge_with=("max(ownership) AS ownership", "max(delegation) AS delegation", "min(creation) AS creation"),
+)
+DAILY_ACTIVITY = Table(
+    "daily_activity",
+    "Events per day and kind.",
+    appendable=True,
+    merge_by=("event_date", "kind"),
+    merge_with=("sum(event_count) AS event_count", "min(first_block) AS first_block", "max(last_block) AS last_block"),
 )
 
 
 def ingest(feed: Feed) -> StreamingQuery:
     """Store every tracked log, whole, with its kind and a struct of its decoded ``fields``."""
     layouts = feed.source.layouts()
-    logs = decode.classify(feed.tracked_logs(), layouts)
     fields = f"struct({', '.join(decode.typed_fields(layouts))}) AS fields"
-    return feed.write_files(logs.selectExpr("*", fields), INGESTED_LOGS)
+    logs = decode.classify(feed.tracked_logs(), layouts)
+    return feed.store(logs, {INGESTED_LOGS: lambda batch, _: batch.selectExpr("*", fields)})
 
 
 def dedupe(feed: Feed) -> StreamingQuery:
     """Store every tracked log exactly once."""
-    return feed.write_files(feed.without_replays(feed.tracked_logs()), UNIQUE_LOGS)
+    return feed.store(feed.tracked_logs(), {UNIQUE_LOGS: lambda batch, _: _by_block(feed.new_to(UNIQUE_LOGS, batch))})
 
 
 def latest_addresses(feed: Feed) -> StreamingQuery:
     """Keep the last address event of each node on each resolver, by event order and not by arrival."""
     values = ("block_number", "addr")
     events = feed.events("addr_changed").where("node IS NOT NULL").select(*records.HOLDER, *EVENT_ORDER, *values)
-    keep_latest = partial(latest, keys=records.HOLDER, values=values)
-    return feed.merge(events, LATEST_ADDRESSES, records.HOLDER, keep_latest, keep_latest)
+    winner = last_event(*values).alias("latest")
+    return feed.store(events, {LATEST_ADDRESSES: lambda batch, _: batch.groupBy(*records.HOLDER).agg(winner)})
 
 
 def live_registry(feed: Feed) -> StreamingQuery:
@@ -54,29 +66,38 @@ def live_registry(feed: Feed) -> StreamingQuery:
     events = registry.node_events(feed.events(*protocol.NODE_KINDS)).select(
         "node", "kind", *EVENT_ORDER, "block_number", "owner", "resolver", "parent_node", "labelhash"
     )
-    return feed.merge(events, LIVE_REGISTRY, ["node"], registry.node_state, registry.merge_node_states)
+    return feed.store(events, {LIVE_REGISTRY: lambda batch, _: registry.node_state(batch)})
 
 
 def daily_activity(feed: Feed) -> StreamingQuery:
     """Keep the number of events per day and kind. A late event counts on the day of its block."""
+
+    def count_run(_: DataFrame, run_no: int) -> DataFrame:
+        return activity.daily_activity(feed.dataset.read(COUNTED_EVENTS).where(F.col(RUN) == run_no))
+
     events = feed.events().select(*LOG_KEY, "block_timestamp", "block_number", "kind")
-    return feed.mirror(activity.daily_activity(feed.without_replays(events)), DAILY_ACTIVITY)
+    steps = {COUNTED_EVENTS: lambda batch, _: _by_block(feed.new_to(COUNTED_EVENTS, batch)), DAILY_ACTIVITY: count_run}
+    return feed.store(events, steps)
 
 
 def priced_registrations(feed: Feed, price_pool: str = defaults.PRICE_POOL) -> StreamingQuery:
     """Store each registration and renewal once, priced with the last pool price known at its block."""
 
-    def priced(batch: DataFrame) -> DataFrame:
+    def priced(batch: DataFrame, _: int) -> DataFrame:
         pool_prices = prices.pool_prices(feed.source.table("pool_syncs"), price_pool)
-        rated = prices.with_rate(batch, prices.covering(pool_prices, batch, "block_timestamp"), "block_timestamp")
-        return rated.withColumn("cost_usd", F.expr("cost_eth * eth_usd_rate"))
+        in_reach = prices.covering(pool_prices, batch, "block_timestamp")
+        rated = prices.with_rate(feed.new_to(PRICED_REGISTRATIONS, batch), in_reach, "block_timestamp")
+        return _by_block(rated.select(*batch.columns, "eth_usd_rate", F.expr("cost_eth * eth_usd_rate AS cost_usd")))
 
-    payments = (
-        feed.events(*protocol.CONTROLLER_KINDS)
-        .where("labelhash IS NOT NULL")
-        .select(*LOG_KEY, "kind", "labelhash", "name", "block_timestamp", in_eth(TOTAL_COST_WEI).alias("cost_eth"))
-    )
-    return feed.append(feed.without_replays(payments), PRICED_REGISTRATIONS, _PRICED_SCHEMA, priced)
+    events = feed.events(*protocol.CONTROLLER_KINDS).where("labelhash IS NOT NULL")
+    cost = in_eth(TOTAL_COST_WEI).alias("cost_eth")
+    payments = events.select(*LOG_KEY, "block_number", "kind", "labelhash", "name", "block_timestamp", cost)
+    return feed.store(payments, {PRICED_REGISTRATIONS: priced})
+
+
+def _by_block(rows: DataFrame) -> DataFrame:
+    """Sorted so that the search for a later batch's copies can skip the pages of other blocks."""
+    return rows.sortWithinPartitions("block_number")
 
 
 STREAMS = {

@@ -1,28 +1,21 @@
 """Run the streaming jobs over the stored history of logs, to fill their tables for the first time.
 
 Each function streams the whole log table in several batches, stops when it is through and returns the
-resulting table. Called again with the same ``target``, it goes on from its checkpoint.
+resulting table. Called again with the same ``target``, it goes on with the files that have arrived since.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nameloom import defaults
 from nameloom.operators.ordering import LOG_KEY, provenance
 from nameloom.protocol import ZERO_ADDRESS
-from nameloom.session import partitions_for
-from nameloom.sources.chain import ChainSource
-from nameloom.sources.dataset import RUN, Dataset, Table
+from nameloom.sources.chain import SCHEMAS, ChainSource
+from nameloom.sources.dataset import RUN, Dataset
 from nameloom.streaming import jobs
 from nameloom.streaming.feed import Feed
 
-_SPLIT_HISTORY = Table("history", "The whole log table, dealt out over several files.", ("part",))
-
 
 def stream_ingest(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Extract and decode all logs as a stream into a resumable store."""
@@ -35,7 +28,7 @@ def stream_ingest(spark: SparkSession, source_dir: str, target: str | None = Non
 
 def stream_dedupe(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Store each tracked log exactly once from a stream in which logs are repeated."""
-    feed = _without_deadline(_history_feed(spark, source_dir, target))
+    feed = _history_feed(spark, source_dir, target)
     jobs.dedupe(feed).awaitTermination()
     stored = feed.dataset.read(jobs.UNIQUE_LOGS)
     return stored.select(*LOG_KEY, "family", "block_number", "block_timestamp", "address", "data", "topics")
@@ -45,7 +38,7 @@ def stream_latest_addresses(spark: SparkSession, source_dir: str, target: str |
     """Keep each node's current address up to date from a stream, without a rebuild."""
     feed = _history_feed(spark, source_dir, target)
     jobs.latest_addresses(feed).awaitTermination()
-    return feed.dataset.read(jobs.LATEST_ADDRESSES).selectExpr("address", "node", "addr", *provenance())
+    return feed.dataset.read(jobs.LATEST_ADDRESSES).selectExpr("address", "node", "latest.addr", *provenance("latest"))
 
 
 def stream_registry_upsert(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -63,7 +56,7 @@ def stream_registry_upsert(spark: SparkSession, source_dir: str, target: str | N
 
 def stream_daily_activity(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Count events per day and kind from a stream, for monitoring."""
-    feed = _without_deadline(_history_feed(spark, source_dir, target))
+    feed = _history_feed(spark, source_dir, target)
     jobs.daily_activity(feed).awaitTermination()
     return feed.dataset.read(jobs.DAILY_ACTIVITY)
 
@@ -72,29 +65,27 @@ def stream_priced_registrations(
     spark: SparkSession, source_dir: str, target: str | None = None, price_pool: str = defaults.PRICE_POOL
 ) -> DataFrame:
     """Price registrations and renewals in dollars as they stream in."""
-    feed = _without_deadline(_history_feed(spark, source_dir, target))
+    feed = _history_feed(spark, source_dir, target)
     jobs.priced_registrations(feed, price_pool).awaitTermination()
-    return feed.dataset.read(jobs.PRICED_REGISTRATIONS).drop(RUN)
+    return feed.dataset.read(jobs.PRICED_REGISTRATIONS).drop("block_number", RUN)
 
 
 def _history_feed(spark: SparkSession, source_dir: str, target: str | None = None, batches: int = 3) -> Feed:
-    """A feed that delivers the log table in about ``batches`` batches.
+    """A feed that delivers what is new in the log table in about ``batches`` batches, even from a single file.
 
-    The table's own files are streamed in place. Only if it has too few is it cut up, once per target.
+    A first stream takes every file of the table exactly once, and deals its tracked logs out by block over
+    the files of an inbox. The job's own stream reads those.
     """
     source, dataset = ChainSource(spark, source_dir), Dataset(spark, target)
-    folder, files = source.path("chain_logs"), source.logs().inputFiles()
-    if len(files) < batches:
-        inbox = Dataset(spark, f"{dataset.root}/_inbox")
-        if not inbox.exists(_SPLIT_HISTORY):
-            in_turn = F.monotonically_increasing_id() % batches
-            inbox.replace(_SPLIT_HISTORY, source.logs().withColumn("part", in_turn))
-        folder, files = inbox.path(_SPLIT_HISTORY), inbox.read(_SPLIT_HISTORY).inputFiles()
-    per_batch = max(len(files) // batches, 1)
-    return Feed(source, dataset, folder, per_batch, partitions=partitions_for(spark, len(files)))
-
-
-def _without_deadline(feed: Feed) -> Feed:
-    """The feed with a delay that spans the log table, so that no log is late in any order of the files."""
-    span = "coalesce(unix_seconds(max(block_timestamp)) - unix_seconds(min(block_timestamp)), 0)"
-    return replace(feed, max_delay=timedelta(days=1, seconds=feed.source.logs().selectExpr(span).first()[0]))
+    inbox, table = f"{dataset.root}/_inbox", source.path("chain_logs")
+
+    def files_in_inbox() -> int:
+        reader = spark.read.schema(SCHEMAS["chain_logs"])
+        return len(reader.parquet(inbox).inputFiles()) if dataset.folder.exists("_inbox") else 0
+
+    earlier = files_in_inbox()
+    # A stream cannot be given a single file by its path, but it can by a pattern that matches just that path.
+    arrivals = Feed(source, dataset, f"{table[:-1]}[{table[-1]}]")
+    dealt = arrivals.tracked_logs().selectExpr("* EXCEPT (family)", f"pmod(xxhash64(block_number), {batches}) AS part")
+    arrivals.start(dealt.writeStream.partitionBy("part").option("path", inbox), "_inbox").awaitTermination()
+    return Feed(source, dataset, inbox, max((files_in_inbox() - earlier) // batches, 1))

@@ -1,12 +1,12 @@
 """Stored tables stay right when a write breaks off."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from nameloom.plans.steps import StepFailed, run_together
-from nameloom.sources import dataset as storage
 from nameloom.sources.dataset import Dataset, MissingTable, Table
 from nameloom.sources.scratch import collect_bounded, materialize, scratch_folder
 from tests.support.compare import assert_same
@@ -51,18 +51,31 @@ def test_replace_drops_all_earlier_runs_whatever_the_session_default(spark, data
     dataset.replace(LOG, numbers(spark, 1))
     dataset.append(LOG, numbers(spark, 2))
     dataset.replace(LOG, numbers(spark, 3))
-    assert_same(spark.read.parquet(dataset.path(LOG)).select("number", "run_no"), [(3, 1)])
+    assert_same(dataset.read(LOG).select("number", "run_no"), [(3, 1)])
 
 
-def test_a_table_whose_replacement_failed_counts_as_missing(spark, dataset):
-    dataset.replace(PLAIN, numbers(spark, 1))
+def test_a_failed_replacement_leaves_the_last_good_rows(spark, dataset):
+    failing = numbers(spark, 2).union(numbers(spark, 9).where(F.raise_error("out of luck").isNull()))
     with pytest.raises(Exception, match="out of luck"):
-        dataset.replace(PLAIN, numbers(spark, 2).where(F.raise_error("out of luck").isNull()))
+        dataset.replace(PLAIN, failing)
     with pytest.raises(MissingTable, match="plain"):
         dataset.read(PLAIN)
+    dataset.replace(PLAIN, numbers(spark, 1))
+    with pytest.raises(Exception, match="out of luck"):
+        dataset.replace(PLAIN, failing)
+    assert_same(Dataset(spark, dataset.root).read(PLAIN), [("a", 1)])
     assert_same(dataset.publish(PLAIN, numbers(spark, 3)), [("a", 3)])
 
 
+def test_a_read_ends_with_the_version_that_it_began_with(spark, dataset):
+    begun = Dataset(spark, dataset.root, writer="first").publish(PLAIN, numbers(spark, 1))
+    Dataset(spark, dataset.root, writer="second").replace(PLAIN, numbers(spark, 2))
+    assert_same(begun, [("a", 1)])
+    assert dataset.version(PLAIN).published_by == "second"
+    (unused,) = dataset.unused_folders(PLAIN)
+    assert_same(spark.read.parquet(unused), [("a", 1)])
+
+
 def test_a_folder_that_is_not_a_table_is_never_replaced(spark, dataset, tmp_path):
     notes = tmp_path / PLAIN.name / "notes.txt"
     notes.parent.mkdir()
@@ -74,10 +87,10 @@ def test_a_folder_that_is_not_a_table_is_never_replaced(spark, dataset, tmp_path
     assert notes.read_text() == "mine"
 
 
-def test_an_unfinished_append_is_invisible_and_is_replaced_by_the_next(spark, dataset, monkeypatch):
+def test_an_unfinished_append_is_invisible_and_the_next_takes_its_number(spark, dataset, monkeypatch):
     dataset.replace(LOG, numbers(spark, 1))
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(dataset.folder, "write_text", crash)
+        patch.setattr(dataset.folder, "publish_text", crash)
         dataset.append(LOG, numbers(spark, 2))
     assert_same(dataset.read(LOG), [("a", 1, 1)])
     dataset.append(LOG, numbers(spark, 2, 3))
@@ -93,24 +106,41 @@ def test_runs_are_ordered_by_number(spark, dataset):
 
 
 @pytest.mark.parametrize("table", [PLAIN, Table("split", partition_by=("part",))])
-def test_an_update_that_broke_off_is_finished_by_the_next_writer(spark, dataset, monkeypatch, table):
-    overwrite = storage._overwrite
-
-    def lose_the_table(rows, path, *layout, **options):
-        if path == dataset.path(table):
-            overwrite(rows.limit(0), path, *layout)
-            crash()
-        overwrite(rows, path, *layout, **options)
-
+def test_an_update_that_broke_off_changes_nothing(spark, dataset, monkeypatch, table):
     def add_ten(rows):
         return rows.withColumn("number", rows.number + 10)
 
     dataset.replace(table, numbers(spark, 1, 2))
     with monkeypatch.context() as patch, pytest.raises(Crash):
-        patch.setattr(storage, "_overwrite", lose_the_table)
+        patch.setattr(dataset.folder, "publish_text", crash)
         dataset.update(table, add_ten)
+    assert_same(dataset.read(table), [("a", 1), ("a", 2)])
     dataset.update(table, add_ten)
-    assert_same(dataset.read(table), [("a", 21), ("a", 22)])
+    assert_same(dataset.read(table), [("a", 11), ("a", 12)])
+
+
+def test_retracting_rows_rewrites_only_their_folders_and_drops_the_notes(spark, dataset):
+    dataset.replace(LOG, numbers(spark, 1, 2))
+    dataset.append(LOG, numbers(spark, 3, 4, None), notes={"greatest": 4})
+    first, second = dataset.version(LOG).folders
+    dataset.retract(LOG, F.col("number") >= 4)
+    version = dataset.version(LOG)
+    assert first in version.folders and second not in version.folders and not version.notes
+    assert_same(dataset.read(LOG).select("number", "run_no"), [(1, 1), (2, 1), (3, 2), (None, 2)])
+    dataset.retract(LOG, F.col("number") >= 4)
+    assert dataset.version(LOG) == version
+
+
+def test_compaction_keeps_the_merged_rows_in_fewer_folders(spark, dataset, monkeypatch):
+    monkeypatch.setattr("nameloom.sources.dataset._COMPACTED_TOGETHER", 2)
+    totals = Table("totals", appendable=True, merge_by=("part",), merge_with=("sum(number) AS number",))
+    dataset.create(totals, "part string, number bigint")
+    for number in range(1, 6):
+        dataset.append(totals, spark.sql(f"SELECT 'a' AS part, {number} AS number"))
+        dataset.compact(totals)
+    assert_same(dataset.read(totals), [("a", 15)])
+    assert len(dataset.version(totals).folders) == 2 and dataset.last_run(totals) == 5
+    assert all(Path(folder).exists() for folder in dataset.unused_folders(totals))
 
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):

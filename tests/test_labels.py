@@ -7,7 +7,8 @@ import pytest
 
 from nameloom.operators.guessing import likely_words
 from nameloom.operators.lookalikes import lookalike_pairs
-from nameloom.plans import words
+from nameloom.plans import tables, words
+from nameloom.sources.dataset import Dataset
 from tests.support.chain import wallet
 from tests.support.compare import assert_same, rows_of
 from tests.support.hashes import label_hash, node_of
@@ -24,7 +25,7 @@ def test_a_loaded_dictionary_is_binary_and_is_not_loaded_again(spark, chain, run
     run(words.load_label_dict, target=str(tmp_path))
     chain.create("bob.eth")
     assert_same(run(words.load_label_dict, target=str(tmp_path)), [(label_hash("alice"), "alice")])
-    stored = spark.read.parquet(f"{tmp_path}/label_dict").first()
+    stored = Dataset(spark, str(tmp_path)).read(tables.LABEL_DICT).first()
     assert stored.labelhash == bytes.fromhex(label_hash("alice")[2:])
 
 
@@ -55,9 +56,13 @@ def test_guessing_uncovers_held_out_labels_that_no_list_holds(chain, run):
     spellings = ["".join(letters) for letters in product("bdfgk", "aeiou", "lmnrs", "aeiou", ["", "n", "s"])]
     labels = chance.sample(spellings, 330) + [f"{number:03}" for number in chance.sample(range(1000), 110)]
     chance.shuffle(labels)
-    listed, *held_out = labels[:41]
+    # Two families of regular labels, long ones and non-ASCII ones, of which the first is held out as well.
+    long = [f"{vowel}{'x' * 20}{digit}" for vowel, digit in product("aeio", "123")]
+    cyrillic = ["".join(letters) for letters in product("бвг", "аоу", "лмн")]
+    labels = [labels[0], long[0], cyrillic[0], *labels[1:], *long[1:], *cyrillic[1:]]
+    listed, *held_out = labels[:43]
     for number, label in enumerate([*labels, "é😀", "x" * 500]):
-        chain.create(f"{label}.eth", known=number > 40)
+        chain.create(f"{label}.eth", known=number > 42)
     chain.create("qqq-7wzx.eth", known=False)
     chain.add("wordlist", name=listed)
     found = dict(rows_of(run(words.guess_unknown_labels).select("label", "labelhash")))
@@ -73,6 +78,12 @@ def test_exactly_the_words_above_the_minimum_probability_are_produced(spark, min
     assert_same(likely_words(known, minimum * 0.99), expected)
 
 
+def test_neither_length_nor_a_large_alphabet_keeps_a_likely_word_out(spark):
+    assert_same(likely_words(labels_frame(spark, ["x" * 400]), 0.9), [("x" * 400, 1.0)])
+    ideographs = [chr(0x4E00 + number) for number in range(1500)]
+    assert_same(likely_words(labels_frame(spark, ideographs), 1e-4), [(each, 1 / 1500) for each in ideographs])
+
+
 def test_lookalikes_equal_the_comparison_of_all_pairs(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     chance = random.Random(6)

@@ -6,10 +6,11 @@ import pytest
 
 from nameloom.jobs import JOBS
 from nameloom.operators import incremental
+from nameloom.operators.joins import may_match
 from nameloom.plans import derive
 from nameloom.sources.chain import ChainSource
-from tests.support.chain import REGISTRY, RESOLVER
-from tests.support.plans import executed_plan
+from tests.support.chain import REGISTRY, RESOLVER, STRANGER, wallet
+from tests.support.plans import executed_plan, stage_figures
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -66,6 +67,35 @@ def test_only_the_needed_contracts_and_columns_are_read(source):
 
 
 def test_high_water_marks_reach_the_scan(source):
-    stored = derive.tracked_logs(source).where("block_timestamp < '2022-01-01'")
-    plan = executed_plan(incremental.logs_past_marks(source.logs(), source.contracts(), stored))
+    marks = incremental.high_water_marks(derive.tracked_logs(source).where("block_timestamp < '2022-01-01'"))
+    plan = executed_plan(incremental.logs_past_marks(source.logs(), source.contracts(), marks))
     assert "GreaterThan(block_number" in pushed_filters(plan)
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("extract_raw_logs", "chain_logs"), ("gas_spend_usd", "chain_txs"), ("periods_with_transactions", "chain_txs")],
+)
+def test_other_peoples_rows_are_read_once_and_never_shuffled(spark, chain, run, name, table):
+    chain.tick(2000)
+    sent = {"from_address": wallet(1), "value_wei": 0, "gas_used": 1, "gas_price": 1}
+    for label in ("alice", "bobby"):
+        sale = chain.register(label, "2030-01-01")
+        chain.add("chain_txs", transaction_hash=sale["transaction_hash"], to_address=sale["address"], **sent)
+    foreign = {**chain.tables[table][0], "address": STRANGER, "to_address": STRANGER}
+    chain.tables[table] += [{**foreign, "transaction_hash": f"0x{number}"} for number in range(20_000)]
+    stages = stage_figures(spark, lambda: run(JOBS[name]).collect())
+    assert 20_000 <= sum(stage.rows_read for stage in stages) < 21_000
+    assert sum(sum(stage.rows_fetched) for stage in stages) < 500
+
+
+def test_new_events_are_compared_only_with_the_stored_blocks_that_they_span(source):
+    logs = derive.tracked_logs(source)
+    plan = executed_plan(incremental.not_stored(logs.where("year(block_timestamp) = 2024"), source.logs()))
+    assert "LessThanOrEqual(block_number" in plan.split("FileScan")[-1] and "Aggregate" not in plan
+
+
+def test_the_key_filter_loses_no_match_and_lets_few_others_through(spark):
+    rows, wanted = spark.range(200_000), spark.range(0, 200_000, 40)
+    passed = may_match(rows, wanted, "id")
+    assert passed.where("id % 40 = 0").count() == 5_000 and passed.count() < 7_000

@@ -1,13 +1,14 @@
 """Streams equal their batch twins across restarts, replays and late arrivals."""
 
+import os
 from dataclasses import replace
-from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from nameloom.cli import main
 from nameloom.jobs import JOBS
+from nameloom.plans import maintenance
 from nameloom.sources.chain import ChainSource
 from nameloom.sources.dataset import Dataset
 from nameloom.streaming import jobs
@@ -18,14 +19,7 @@ from tests.support.hashes import ROOT, node_of
 from tests.support.model import Model
 from tests.support.unruly import unruly_chain
 
-STREAMS = {
-    "stream_ingest": jobs.ingest,
-    "stream_dedupe": jobs.dedupe,
-    "stream_latest_addresses": jobs.latest_addresses,
-    "stream_registry_upsert": jobs.live_registry,
-    "stream_daily_activity": jobs.daily_activity,
-    "stream_priced_registrations": jobs.priced_registrations,
-}
+STREAMS = [name for name in JOBS if name.startswith("stream_")]
 
 
 def empty_feed(spark, chain, folder: Path) -> Feed:
@@ -35,73 +29,69 @@ def empty_feed(spark, chain, folder: Path) -> Feed:
     for table in TABLES.keys() - {"chain_logs"}:
         write_rows(table, chain.tables[table], inbox.with_name(f"{table}.parquet"))
     source, dataset = ChainSource(spark, str(inbox.parent)), Dataset(spark, str(folder / "dataset"))
-    return Feed(source, dataset, str(inbox), files_per_batch=1, max_delay=timedelta(days=4000))
+    return Feed(source, dataset, str(inbox), files_per_batch=1)
 
 
-def deliver(feed: Feed, logs: list[dict]) -> None:
-    inbox = Path(feed.folder)
-    write_rows("chain_logs", logs, inbox / f"{len(list(inbox.iterdir()))}.parquet")
+def deliver(feed: Feed, logs: list[dict]) -> Path:
+    path = Path(feed.folder, f"{len(list(Path(feed.folder).iterdir()))}.parquet")
+    write_rows("chain_logs", logs, path)
+    return path
 
 
-def forget_last_commit(feed: Feed) -> None:
-    """Leave the checkpoint as it is when the process dies between writing a batch and recording that."""
-    last = max(Path(feed.dataset.root).glob("_streams/*/commits/[0-9]*"), key=lambda path: int(path.name))
-    last.unlink()
-    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+def forget_last_commits(feed: Feed) -> None:
+    """Leave the checkpoints as they are when the process dies between writing a batch and recording that."""
+    for commits in Path(feed.dataset.root).glob("_streams/*/commits"):
+        last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
+        last.unlink()
+        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_crash_and_a_second_delivery_change_nothing(spark, configure, tmp_path, name):
-    configure({"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+def test_a_job_resumes_after_each_new_file_whether_it_is_older_or_repeated(spark, tmp_path, name):
     chain = unruly_chain(seed=2, log_count=900)
     logs = sorted(chain.tables["chain_logs"], key=lambda log: log["block_timestamp"], reverse=True)
     feed = empty_feed(spark, chain, tmp_path)
-    deliver(feed, logs[:300])
-    deliver(feed, logs[300:600])
-    STREAMS[name](feed).awaitTermination()
-    forget_last_commit(feed)
-    deliver(feed, logs[600:])
-    deliver(feed, logs[:300])
-    resumed = JOBS[name](spark, feed.source.folder, feed.dataset.root)
-    assert_same(resumed, getattr(Model(feed.source.folder), name)())
+    for number, arriving in enumerate([logs[:300], logs[600:], logs[200:700]]):
+        deliver(feed, arriving)
+        resumed = JOBS[name](spark, feed.source.folder, feed.dataset.root)
+        assert_same(resumed, getattr(Model(feed.source.folder), name)())
+        if number == 1:
+            forget_last_commits(feed)
 
 
-def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, chain, configure, tmp_path):
+def test_an_upsert_writes_only_its_batch_and_leaves_the_earlier_files(spark, chain, tmp_path):
     feed = empty_feed(spark, chain, tmp_path)
     table = Path(feed.dataset.path(jobs.LATEST_ADDRESSES))
-    deliver(feed, [chain.emit("addr_changed", node_of(f"name{number}"), wallet(1)) for number in range(40)])
-    locations = ["--source", feed.source.folder, "--target", feed.dataset.root]
-    assert main(["stream", "latest_addresses", *locations, "--partitions", "5"], spark) == 0
-    before = set(table.rglob("*.parquet"))
-    assert len(before) == 5
-
-    configure({"spark.sql.shuffle.partitions": "7"})
-    deliver(feed, [chain.emit("addr_changed", node_of("name5"), wallet(2))])
+    deliver(feed, [chain.emit("addr_changed", node_of(f"name{number}"), wallet(1)) for number in range(200)])
     jobs.latest_addresses(feed).awaitTermination()
-    assert len({path.parent for path in before ^ set(table.rglob("*.parquet"))}) == 1
-    assert_same(spark.read.parquet(str(table)).groupBy("addr").count(), [(wallet(1), 39), (wallet(2), 1)])
+    before = {path: path.stat().st_mtime_ns for path in table.rglob("*.parquet")}
+
+    deliver(feed, [chain.emit("addr_changed", node_of(f"name{number}"), wallet(2)) for number in range(50)])
+    jobs.latest_addresses(feed).awaitTermination()
+    assert before == {path: path.stat().st_mtime_ns for path in before}
+    assert spark.read.parquet(*map(str, set(table.rglob("*.parquet")) - set(before))).count() == 50
+    current = feed.dataset.read(jobs.LATEST_ADDRESSES)
+    assert_same(current.groupBy("latest.addr").count(), [(wallet(1), 150), (wallet(2), 50)])
 
 
-def test_deduplication_forgets_logs_beyond_the_allowed_delay(spark, chain, tmp_path):
-    feed = replace(empty_feed(spark, chain, tmp_path), max_delay=timedelta(days=30))
-    for day in ["2021-01-01", "2021-06-01", "2021-05-15", "2022-01-01"]:
-        deliver(feed, [chain.go_to(day).emit("new_ttl", ROOT, 1)])
-    query = jobs.dedupe(feed)
-    query.awaitTermination()
-    assert feed.dataset.read(jobs.UNIQUE_LOGS).count() == 4
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+def test_the_stream_command_stores_a_log_once_however_late_it_is(spark, chain, tmp_path):
+    feed = empty_feed(spark, chain, tmp_path)
+    command = ["stream", "dedupe", "--source", feed.source.folder, "--target", feed.dataset.root]
+    new, old = (chain.go_to(day).emit("new_ttl", ROOT, 1) for day in ("2025-06-01", "2019-02-01"))
+    deliver(feed, [new] * 3000)
+    assert main(command, spark) == 0
+    os.utime(deliver(feed, [old, new, old]), (1e9, 1e9))
+    assert main(command, spark) == 0
+    assert_same(feed.dataset.read(jobs.UNIQUE_LOGS).select("log_index"), [(0,), (1,)])
 
 
-def test_state_has_the_partitions_asked_for_and_copies_are_thinned_before_it(spark, chain, tmp_path):
-    feed = replace(empty_feed(spark, chain, tmp_path), partitions=2)
-    usual = spark.conf.get("spark.sql.shuffle.partitions")
-    deliver(feed, [chain.emit("new_ttl", ROOT, 1)] * 3000)
-    query = jobs.dedupe(feed)
-    query.awaitTermination()
-    state = query.recentProgress[0]["stateOperators"][0]
-    assert (state["numShufflePartitions"], state["customMetrics"]["numDroppedDuplicateRows"]) == (2, 0)
-    assert feed.dataset.read(jobs.UNIQUE_LOGS).count() == 1
-    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+def test_a_stream_refuses_a_table_whose_checkpoint_is_missing(spark, chain, tmp_path):
+    feed, backup = empty_feed(spark, chain, tmp_path), Dataset(spark, str(tmp_path / "backup"))
+    deliver(feed, [chain.emit("new_ttl", ROOT, 1)])
+    jobs.dedupe(feed).awaitTermination()
+    maintenance.back_up(feed.dataset, backup)
+    with pytest.raises(ValueError, match="no checkpoint"):
+        jobs.dedupe(replace(feed, dataset=backup))
 
 
 def test_a_running_stream_picks_up_new_files(spark, chain, tmp_path):
@@ -118,4 +108,8 @@ def test_a_running_stream_picks_up_new_files(spark, chain, tmp_path):
 def test_replaying_a_single_file_takes_several_batches_and_resumes(spark, unruly_dir, tmp_path):
     count = JOBS["stream_ingest"](spark, unruly_dir, str(tmp_path)).count()
     assert JOBS["stream_ingest"](spark, unruly_dir, str(tmp_path)).count() == count
-    assert len(list(tmp_path.glob("_streams/*/commits/[0-9]*"))) == 3
+    assert len(list(tmp_path.glob("_streams/ingested_logs/commits/[0-9]*"))) == 3
+
+
+def test_a_chain_without_tracked_logs_gives_an_empty_table(run):
+    assert run(JOBS["stream_daily_activity"]).isEmpty()
