@@ -6,13 +6,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nameloom import defaults
 from nameloom.jobs import JOBS
-from nameloom.plans import maintenance, store, views
+from nameloom.plans import maintenance, store, tables, views
 from nameloom.plans.stages import STAGES, Run, run_stages
 from nameloom.plans.steps import StepFailed
 from nameloom.session import build_session
@@ -64,6 +64,7 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
         dry_run=options.dry_run,
         skip_setup=options.skip_setup,
         from_stage=options.from_stage,
+        as_of=options.as_of,
         price_pool=options.price_pool,
     )
 
@@ -81,7 +82,38 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stage(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one stage alone, as a scheduler does."""
-    run_stages(Run(*_locations(spark, options), price_pool=options.price_pool), [options.stage])
+    run_stages(Run(*_locations(spark, options), price_pool=options.price_pool, as_of=options.as_of), [options.stage])
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace just the output tables, straight from the source."""
+    chosen = _accepted(maintenance.publish_outputs, options, "from_table", "as_of", "price_pool")
+    maintenance.publish_outputs(*_locations(spark, options), **chosen)
+
+
+def _rollback(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Withdraw the blocks after a chain reorganisation, and list the output rows that change."""
+    chosen = _accepted(maintenance.roll_back, options, "fork_time", "as_of", "price_pool")
+    _deliver(maintenance.roll_back(*_locations(spark, options), **chosen), options)
+
+
+def _onboard(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Track the resolver contracts that names use but the dataset misses."""
+    for contract in maintenance.onboard(*_locations(spark, options), options.as_of):
+        log.info("now tracking %s", contract.address)
+
+
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Check that the stored costs, the clustered resolvers and the statistics are current."""
+    _deliver(maintenance.audit(Dataset(spark, options.target)), options)
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders of earlier versions and failed writes, which your clean-up may remove."""
+    dataset = Dataset(spark, options.target)
+    for table in dataset.tables():
+        for folder in dataset.unused_folders(table):
+            print(folder)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -112,8 +144,8 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current from log files as they arrive."""
     source, dataset = _locations(spark, options)
-    folder, max_delay = options.logs or source.path("chain_logs"), timedelta(days=options.max_delay_days)
-    feed = Feed(source, dataset, folder, options.files_per_batch, options.every, max_delay, options.partitions)
+    source = store.with_stored_contracts(source, dataset)
+    feed = Feed(source, dataset, options.logs or source.path("chain_logs"), options.files_per_batch, options.every)
     job = STREAMS[options.job]
     job(feed, **_accepted(job, options, "price_pool")).awaitTermination()
 
@@ -179,7 +211,14 @@ def _parser() -> argparse.ArgumentParser:
     refresh = add(_refresh, source, target, dry_run)
     refresh.add_argument("--force-full", action="store_true", help="extract all logs anew")
     add(_stage, source, target).add_argument("stage", choices=STAGES)
+    publish = add(_publish, source, target)
+    publish.add_argument("--from-table", choices=[table.name for table in tables.OUTPUTS], default="resolvers")
     add(_backfill, source, target)
+    rollback = add(_rollback, source, target, result)
+    rollback.add_argument("--fork-time", type=_utc_time, required=True, help="ISO time of the first withdrawn block")
+    add(_onboard, source, target)
+    add(_audit, target, result)
+    add(_unused, target)
     add(_status, source, target)
     backup = add(_backup, result)
     backup.add_argument("--dataset", required=True, help="folder to copy from")
@@ -190,8 +229,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--logs", help="folder in which log files arrive; default: the source's log table")
     stream.add_argument("--every", help="trigger interval, such as '1 minute'; default: catch up and stop")
     stream.add_argument("--files-per-batch", type=int, help="default: all new files")
-    stream.add_argument("--partitions", type=int, help="partitions of the job's state, fixed at its first start")
-    stream.add_argument("--max-delay-days", type=int, default=Feed.max_delay.days, help="how late logs may be")
     add(_catalog, result)
     add(_jobs)
     run = add(_run, source, result)

@@ -15,5 +15,8 @@ PRICE_POOL = "0xaad53b15bc1b05de939ab969deb21e694dac135a"
 LAST_REFRESH = datetime(2024, 1, 1, tzinfo=UTC)
 EARLIER_REFRESHES = (datetime(2022, 7, 1, tzinfo=UTC), LAST_REFRESH)
 
+# The blocks from this time on are withdrawn by the job that rehearses a chain reorganisation.
+FORK_TIME = datetime(2025, 6, 1, tzinfo=UTC)
+
 # The renewal model learns from terms that ended before this time and is tested on later ones.
 TRAIN_UNTIL = datetime(2023, 7, 1, tzinfo=UTC)

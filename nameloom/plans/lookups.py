@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nameloom import defaults
 from nameloom.functions.hashing import name_node
-from nameloom.operators import expiry, incremental, normalization, resolution, trees
+from nameloom.operators import expiry, incremental, name_lists, normalization, payments, resolution, trees
 from nameloom.plans import derive, tables
 from nameloom.sources.chain import Inputs, open_source
 from nameloom.sources.dataset import Dataset
@@ -48,6 +48,17 @@ def dangling_addresses(spark: SparkSession, inputs: Inputs, as_of: datetime = de
     return pointers.join(released, "node").drop("status")
 
 
+def address_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The addresses that each node resolved to over time, through changes of both its resolver and its record."""
+    return payments.address_history(derive.events(open_source(spark, inputs), "new_resolver", "addr_changed"))
+
+
+def payments_by_name(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The payments that reached each name's address during the time that the name pointed to it."""
+    source = open_source(spark, inputs)
+    return payments.payments_by_name(materialize(address_history(spark, source)), source.table("chain_txs"))
+
+
 def resolved_addrs(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The distinct pairs of a node and an address that it points to, over all resolvers."""
     return resolution.resolved_addresses(derive.standing_writes(open_source(spark, inputs), "addr_changed"))
@@ -93,3 +104,11 @@ def name_nodes(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def normalized_names(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every name that was ever claimed, normalised by the Unicode rules, with its node or its fault."""
     return normalization.normalize(derive.claimed_names(open_source(spark, inputs)))
+
+
+def typed_name_check(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Every spelling that people typed, how often, and its node or its fault by the wallet's own lists."""
+    source = open_source(spark, inputs)
+    lists = name_lists.read_name_lists(*map(source.table, ("name_characters", "name_emoji", "name_confusables")))
+    typed = source.table("typed_names").where("name IS NOT NULL").groupBy("name").count()
+    return name_lists.normalize_by_lists(typed.withColumnRenamed("count", "times_typed"), lists)

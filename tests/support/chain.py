@@ -38,6 +38,13 @@ TABLES = {
     },
     "preimages": {"hashed": _TEXT, "text": _TEXT},
     "wordlist": {"name": _TEXT},
+    "typed_names": {"name": _TEXT},
+    "name_characters": {
+        **{"code_point": _LONG, "mapped_to": _TEXT, "script": _TEXT},
+        **dict.fromkeys(["is_mark", "right_to_left"], pa.bool_()),
+    },
+    "name_emoji": {"emoji": _TEXT},
+    "name_confusables": {"code_point": _LONG, "looks_like": _TEXT},
     "daily_prices": {"price_date": pa.date32(), "eth_usd": pa.float64()},
     "tracked_contracts": {"address": _TEXT, "family": _TEXT, "start_time": _TIME, "mine_calls": pa.bool_()},
     "event_catalog": {
@@ -94,7 +101,7 @@ def encode(types: list[str], values: list) -> str:
 
 
 class Chain:
-    """The nine input tables as lists of rows. Rows are added at the current time, which ``go_to`` sets."""
+    """The input tables as lists of rows. Rows are added at the current time, which ``go_to`` sets."""
 
     def __init__(self):
         self.tables = {name: [] for name in TABLES}

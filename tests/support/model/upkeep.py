@@ -6,7 +6,7 @@ from collections import Counter
 from datetime import UTC, datetime, timedelta
 
 from tests.support.hashes import ZERO
-from tests.support.model.events import AS_OF, Row, grouped
+from tests.support.model.events import AS_OF, Row, grouped, present, total_cost
 from tests.support.model.names import Resolution, newest
 
 RUN_TIMES = [datetime(*day, tzinfo=UTC) for day in [(2022, 7, 1), (2024, 1, 1), (9999, 1, 1)]]
@@ -59,6 +59,89 @@ class Upkeep(Resolution):
             counts += [(run_no, name, len(rows)) for name, rows in stored.items()]
         return counts
 
+    def _before(self, time: datetime):
+        return self._with_logs([log for log in self.logs if log.block_timestamp < time])
+
+    def atomic_republish(self):
+        old, new = self._before(RUN_TIMES[1]).outputs(), self.outputs()
+        return [
+            (run_no, name, writer, len((old if writer == 1 else new)[name]))
+            for name in new
+            for run_no, writer in enumerate((1, 2, 2) if name in ("resolvers", "registry") else (1, 1, 3), 1)
+        ]
+
+    def refresh_audit(self):
+        rows = []
+        for run_no, model in enumerate(map(self._before, RUN_TIMES), 1):
+            events, size = model._family("controller"), len(model.resolvers_table())
+            groups = events, [event for event in events if event.kind == "registered_v4"]
+            costs = (sum(present(map(total_cost, group))) / 1e18 for group in groups)
+            rows.append((run_no, *map(len, groups), *costs, size, size, 0, size))
+        return rows
+
+    def without_blocks_from(self, fork: datetime):
+        """The model of the chain that never had the logs and calls from ``fork`` on."""
+        model = self._before(fork)
+        model.tables["chain_traces"] = [trace for trace in self.tables["chain_traces"] if trace.block_timestamp < fork]
+        return model
+
+    def reorg_rollback(self):
+        changes, afterwards = [], self.without_blocks_from(datetime(2025, 6, 1, tzinfo=UTC)).outputs()
+        for name, rows in self.outputs().items():
+            width = 1 if name in ("registry", "resolutions") else 2
+            old, new = ({"/".join(map(str, row[:width])): row for row in side} for side in (rows, afterwards[name]))
+            changes += [
+                (name, key, "removed" if key not in new else "restored" if key not in old else "reverted")
+                for key in {*old, *new}
+                if old.get(key) != new.get(key)
+            ]
+        return changes
+
+    def with_missed_resolvers(self):
+        """The model of the chain whose list of contracts lacks no resolver."""
+        model = self._with_logs(self.logs)
+        for address in {event.resolver for event in self.events("new_resolver")} - {None, ZERO, *self.contracts}:
+            logs = [log for log in self.logs if log.address == address]
+            if any(log.topics and ("resolver", log.topics[0]) in self.layouts for log in logs):
+                start = min(log.block_timestamp for log in logs)
+                model.contracts[address] = Row(address=address, family="resolver", start_time=start, mine_calls=False)
+        return model
+
+    def onboard_resolvers(self):
+        known = {row[0] for row in self.resolutions_table()}
+        resolvers = dict(row[:2] for row in self.registry_resolvers())
+        gained = [row for row in self.with_missed_resolvers().resolutions_table() if row[0] not in known]
+        return [(node, resolvers[node], *rest) for node, *rest in gained]
+
+    def address_history(self):
+        versions = []
+        for (node,), events in grouped(self.events("new_resolver addr_changed"), "node").items():
+            resolver, records, changes = None, {}, [(None,)]
+            for event in events:
+                if event.kind == "new_resolver":
+                    resolver = event.resolver
+                else:
+                    records[event.address] = None if event.addr == ZERO else event.addr
+                if records.get(resolver) != changes[-1][0]:
+                    changes.append((records.get(resolver), event.kind, event.block_timestamp))
+            ends = [*(change[2] for change in changes[2:]), None]
+            versions += [(node, number, *change, end) for number, (change, end) in enumerate(zip(changes[1:], ends), 1)]
+        return versions
+
+    def payments_by_name(self):
+        paid = [
+            Row(sent, node=node)
+            for node, _, addr, _, start, end in self.address_history()
+            for sent in self.tables["chain_txs"]
+            if addr and sent.to_address == addr and sent.value_wei > 0
+            if start <= sent.block_timestamp and (end is None or sent.block_timestamp < end)
+        ]
+        totals = []
+        for (node,), rows in grouped(paid, "node").items():
+            payers, amounts, times = zip(*(row.take("from_address value_wei block_timestamp") for row in rows))
+            totals.append((node, len(rows), len(set(payers)), sum(map(int, amounts)) / 1e18, min(times), max(times)))
+        return totals
+
     def scheduled_stage_refresh(self):
         return self._with_logs(self._raw_store(RUN_TIMES[1:])).resolutions_table()
 
@@ -97,7 +180,7 @@ class Upkeep(Resolution):
         return [(head, processed, max(head - processed, 0) if recent else 0)]
 
     def resolution_changes(self):
-        earlier = self._with_logs([log for log in self.logs if log.block_timestamp < RUN_TIMES[1]])
+        earlier = self._before(RUN_TIMES[1])
         old, new = ({row[0]: row[1:] for row in model.resolutions_table()} for model in (earlier, self))
         absent = (None,) * 4
         return [

@@ -122,6 +122,8 @@ def _add_agreeing_records(chain: Chain, names: list[str], wallets: list[str]) ->
     for node in map(chain.create, ["lapsed.eth", "shop.lapsed.eth"]):
         chain.emit("new_resolver", node, RESOLVER)
         chain.emit("addr_changed", node, wallets[0])
+    chain.emit("new_resolver", chain.create("elsewhere.eth"), STRANGER)
+    chain.emit("addr_changed", node_of("elsewhere.eth"), wallets[1], address=STRANGER)
     chain.go_to("2025-07-02")
     for number, (name, owner) in enumerate(zip(names, wallets)):
         chain.emit("addr_changed", node_of(name), owner)

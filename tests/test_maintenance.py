@@ -15,7 +15,7 @@ from nameloom.plans.stages import OUTPUT_SCHEMAS, REFRESH_STAGES
 from nameloom.plans.steps import StepFailed
 from nameloom.sources.chain import ChainSource
 from nameloom.sources.dataset import Dataset, MissingTable
-from tests.support.chain import at
+from tests.support.chain import STRANGER, at
 from tests.support.compare import assert_same, rows_of
 from tests.support.model import Model
 
@@ -69,11 +69,11 @@ def test_declared_output_schemas_are_those_that_the_stages_write(dataset):
 
 def test_raw_logs_and_periods_are_stored_in_order(spark, dataset):
     orders = {
-        "raw_logs/run_no=1/family=resolver": ["block_number", "log_index"],
-        "registration_periods": ["event_timestamp"],
+        "raw_logs/*/family=resolver": ["block_number", "log_index"],
+        "registration_periods/*": ["event_timestamp"],
     }
     for folder, order in orders.items():
-        parts = sorted(Path(dataset.root, folder).glob("*.parquet"))
+        parts = sorted(Path(dataset.root).glob(f"{folder}/*.parquet"))
         keys = [row for part in parts for row in spark.read.parquet(str(part)).select(*order).collect()]
         assert keys and keys == sorted(keys)
 
@@ -103,7 +103,7 @@ def test_a_rebuild_stops_at_a_failed_stage_and_goes_on_from_it(cli, source, data
     assert files_of(dataset.path(tables.RESOLUTIONS)) == later_stage
 
     earlier_stage = files_of(dataset.path(tables.RAW_LOGS))
-    assert cli(dataset, "rebuild", "--from-stage", failure.value.step) == 0
+    assert cli(dataset, "rebuild", "--from-stage", failure.value.step, "--as-of", "2025-07-01") == 0
     assert files_of(dataset.path(tables.RAW_LOGS)) == earlier_stage
     assert_outputs(dataset, model)
 
@@ -148,10 +148,56 @@ def test_a_backfill_makes_a_refreshed_dataset_equal_to_a_rebuilt_one(cli, source
 
 
 def test_a_forced_full_refresh_takes_late_logs_too(cli, dataset, model):
-    assert cli(dataset, "refresh", "--force-full") == 0
+    assert cli(dataset, "refresh", "--force-full", "--as-of", "2025-07-01") == 0
+    assert_outputs(dataset, model)
+    assert_same(dataset.read(tables.RESOLVERS_CLUSTERED), model.resolvers_table())
+    assert_same(dataset.read(tables.RESOLVER_STATS), model.resolver_stats())
+    costs = [(row[7], row[11]) for row in model.decode_controller_events()]
+    assert_same(dataset.read(tables.DECODED_CONTROLLER).select("version", "cost"), costs)
+
+
+def test_an_audit_changes_nothing_and_names_a_missing_or_stale_table(spark, dataset, tmp_path):
+    before = files_of(dataset.root)
+    assert main(["audit", "--target", dataset.root], spark) == 0
+    assert files_of(dataset.root) == before
+    with pytest.raises(MissingTable, match="decoded_controller"):
+        maintenance.audit(Dataset(spark, str(tmp_path / "nowhere")))
+    dataset.update(tables.RESOLVER_STATS, lambda rows: rows.limit(0))
+    with pytest.raises(StepFailed, match="resolver_stats"):
+        maintenance.audit(dataset)
+    dataset.update(tables.RESOLVERS_CLUSTERED, lambda rows: rows.withColumn("addr", rows.node))
+    with pytest.raises(StepFailed, match="resolvers_clustered"):
+        maintenance.audit(dataset)
+
+
+def test_a_rollback_survives_a_failure_and_the_next_refresh_takes_the_new_blocks(
+    cli, source, dataset, model, monkeypatch
+):
+    fork = at("2022-07-01")
+    maintenance.backfill(source, dataset)
+    assert cli(dataset, "refresh") == 0
+    with monkeypatch.context() as patch:
+        break_resolvers(patch)
+        assert cli(dataset, "rollback", "--fork-time", "2022-07-01") == 1
+    assert cli(dataset, "rollback", "--fork-time", "2022-07-01") == 0
+    assert_outputs(dataset, model.without_blocks_from(fork))
+    assert dataset.read(tables.CHECKPOINT).first().last_processed_block < fork.timestamp() // 12
+    assert maintenance.roll_back(source, dataset, fork).isEmpty()
+    assert cli(dataset, "refresh") == 0
     assert_outputs(dataset, model)
 
 
+def test_onboarded_resolvers_are_added_once_and_followed_by_later_refreshes(cli, source, dataset, model):
+    earlier = source.before(at("2023-01-01"), by="loaded_at")
+    stored = files_of(dataset.path(tables.RAW_LOGS))
+    assert [contract.address for contract in maintenance.onboard(earlier, dataset)] == [STRANGER]
+    assert stored.items() <= files_of(dataset.root).items()
+    size = dataset.read(tables.RAW_LOGS).count()
+    assert maintenance.onboard(earlier, dataset) == [] and dataset.read(tables.RAW_LOGS).count() == size
+    assert cli(dataset, "refresh", "--force-full") == 0
+    assert_outputs(dataset, model.with_missed_resolvers())
+
+
 def test_a_refresh_has_fourteen_stages_that_need_their_inputs(spark, cli, tmp_path, caplog):
     assert len(REFRESH_STAGES) == 14
     assert cli(Dataset(spark, str(tmp_path)), "stage", "resolutions") == 1
@@ -189,7 +235,8 @@ def test_a_backup_refuses_empty_or_overlapping_folders_and_names_a_failed_copy(s
     with pytest.raises(ValueError, match="overlaps"):
         maintenance.back_up(dataset, Dataset(spark, f"file:{dataset.root}/../dataset"))
     # A file that is damaged on purpose.
-    Path(dataset.path(tables.NAME_HIERARCHY), "part-broken.parquet").write_text("not Parquet")
+    (folder,) = dataset.version(tables.NAME_HIERARCHY).folders
+    Path(dataset.path(tables.NAME_HIERARCHY), folder, "part-broken.parquet").write_text("not Parquet")
     with pytest.raises(StepFailed, match="name_hierarchy failed"):
         maintenance.back_up(dataset, elsewhere)
 

@@ -6,8 +6,7 @@ import sys
 from pyspark import cloudpickle
 
 from nameloom.functions import hashing
-from nameloom.operators import components, content, lookalikes, normalization
-from nameloom.streaming import feed
+from nameloom.operators import components, content, lookalikes, name_lists, normalization
 
 WITHOUT_THE_PACKAGE = "import pickle, sys; sys.modules['nameloom'] = None; pickle.load(sys.stdin.buffer)"
 
@@ -20,6 +19,6 @@ def test_task_functions_load_without_the_package():
         lookalikes._signature_batch,
         normalization._map_batch,
         components._propose_representatives,
-        feed._first_copies,
+        name_lists.NameLists,
     ]
     subprocess.run([sys.executable, "-c", WITHOUT_THE_PACKAGE], input=cloudpickle.dumps(task_functions), check=True)
