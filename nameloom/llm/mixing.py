@@ -1,46 +1,42 @@
-"""Drawing a training mix whose tokens meet target shares on several dimensions at once.
+"""Drawing a training mix whose tokens meet target shares on several dimensions at once, in DataFrame operations.
 
-The tokens are summed per combination of values, iterative proportional fitting (Deming and Stephan, 1940)
-rakes those sums to all the marginal targets, and each document is drawn with the probability of its
-combination. The documents pass through DataFrame operations alone, and are never shuffled.
+The tokens are summed per *cell*, a combination of one value from each dimension. Iterative proportional
+fitting (Deming and Stephan, 1940) rakes the cells to all the marginal targets, and each document is drawn
+with the probability of its cell. Only the cells take part in the iteration.
 """
 
 from __future__ import annotations
 
-import json
 import logging
 import re
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nameloom.llm.frames import Input, column, isolate, or_empty, restore
-from nameloom.sources.scratch import collect_bounded, materialize
+from nameloom.operators.joins import sized_lookup
+from nameloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-MAX_CELLS = 100_000
-
-_MAX_SWEEPS = 500
-_TOLERANCE = 1e-9
+# The sweeps that run as one query, between two tests for convergence.
+_SWEEPS_AT_A_TIME = 8
+# Up to this many cells are swept in one task, which spares a shuffle per dimension and sweep.
+_CELLS_PER_TASK = 1_000_000
 # A cell that is taken whole may ask for ever more. This keeps its weight finite.
 _MAX_WEIGHT = 1e12
 
-Cell = tuple[int, ...]
-
 
 @dataclass(frozen=True)
 class Tempered:
     """Target shares in proportion to the corpus's own, raised to ``exponent``: 1 keeps them and 0 evens them out.
 
-    The ``max_values`` largest values have a share each. All others, and null, have one together.
+    Null is a value like any other.
     """
 
     exponent: float
-    max_values: int = 200
 
 
 # Relative weights by value. The key None stands for null and all values not named, which otherwise get nothing.
@@ -64,60 +60,54 @@ def mix_to_targets(
     the last column's are met best. A target for a value without tokens is shared out among the others.
 
     The draw is a hash of ``draw_by`` and ``seed``, so it is the same in every run and retry, and rows that are
-    equal in those columns, null or not, share their fate. A null or negative token count is 0.
+    equal in those columns, null or not, share their fate. A null or negative token count is 0, and a
+    cell without tokens has probability 0.
     """
-    axes = [f"axis_{position}" for position in range(len(targets))]
     work = isolate(
         documents,
         tokens=F.greatest(column(tokens).cast("long"), F.lit(0)),
         draw=F.shiftrightunsigned(F.xxhash64(F.lit(seed), *draw_by), 11) / float(1 << 53),
-        **{axis: F.col(name).cast("string") for axis, name in zip(axes, targets)},
+        cell=F.array(*(_value(name, target) for name, target in targets.items())),
     )
-    sums = materialize(work.groupBy(*axes).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"))
-    named = [_named_values(sums, axis, target) for axis, target in zip(axes, targets.values())]
-    # Values that are not named share position 0, so the targets, not the corpus, bound the number of cells.
-    cell = F.array(*(_position(axis, values) for axis, values in zip(axes, named)))
-    found = collect_bounded(sums.groupBy(cell).agg(F.sum("tokens")), "combinations of target values", MAX_CELLS)
-    cells = dict(sorted((tuple(positions), size) for positions, size in found))
-
-    weights = [
-        _weights(_marginal(cells, axis), values, target)
-        for axis, (values, target) in enumerate(zip(named, targets.values()))
-    ]
-    fitted = [{"cell": key, "probability": value} for key, value in rake(cells, weights, token_share).items()]
-    entries = F.from_json(F.lit(json.dumps(fitted)), "array<struct<cell: array<bigint>, probability: double>>")
-    probabilities = documents.sparkSession.range(0, 1, 1, 1).select(F.inline(entries))
-    drawn = work.withColumn("cell", cell).join(F.broadcast(probabilities), "cell", "left")
+    cells = work.groupBy("cell").agg(F.sum("tokens").alias("tokens"))
+    fitted = rake(cells, list(targets.values()), token_share)
+    cell_bytes = F.octet_length(F.to_json("cell")) + 128
+    drawn = sized_lookup(work, fitted, "cell", spread_by=["draw"], row_bytes=cell_bytes)
     probability = F.coalesce("probability", F.lit(0.0))
     results = {"tokens": "tokens", "probability": probability, "sampled": F.col("draw") < probability}
     return restore(drawn, documents, results)
 
 
-def rake(cells: Mapping[Cell, int], weights: Sequence[Mapping[int, float]], token_share: float) -> dict[Cell, float]:
-    """The share to take of each cell's tokens, at most 1, so that every axis's marginal follows its ``weights``."""
-    wanted = {cell: size for cell, size in cells.items() if all(each[value] > 0 for each, value in zip(weights, cell))}
-    budget, shares = token_share * sum(cells.values()), []
-    for axis, by_value in enumerate(weights):
-        supply = _marginal(wanted, axis)
-        total = sum(by_value[value] for value in supply)
-        shares.append({value: by_value[value] / total for value in supply})
-        budget = min([budget, *(supply[value] / share for value, share in shares[-1].items())])
-    if not wanted or budget <= 0:
-        return {}
-
-    taken = dict.fromkeys(wanted, budget / sum(wanted.values()))
-    for _ in range(_MAX_SWEEPS):
-        gap = 0.0
-        for axis, by_value in enumerate(shares):
-            drawn = _marginal({cell: size * min(taken[cell], 1.0) for cell, size in wanted.items()}, axis)
-            factors = {value: budget * share / drawn[value] for value, share in by_value.items()}
-            taken = {cell: min(weight * factors[cell[axis]], _MAX_WEIGHT) for cell, weight in taken.items()}
-            gap = max(gap, *(abs(drawn[value] / budget - share) for value, share in by_value.items()))
-        if gap < _TOLERANCE:
+def rake(
+    cells: DataFrame, targets: Sequence[Target], token_share: float, tolerance: float = 1e-5, max_sweeps: int = 64
+) -> DataFrame:
+    """The ``probability`` of each ``cell``, an array with one value per target, from the cells' ``tokens``.
+
+    Sweeps go on until every value's share of the expected sample is within ``tolerance`` of its target.
+    """
+    cells = materialize(cells.where("tokens > 0"))
+    count, total = cells.selectExpr("count(*)", "coalesce(sum(tokens), 0)").first()
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.coalesce(1) if count <= _CELLS_PER_TASK else rows
+
+    axes = range(len(targets))
+    cells, supply = _with_shares(placed(cells), targets)
+    budget, probability = min(token_share * total, supply), F.least("weight", F.lit(1.0))
+    cells, gap = cells.withColumn("weight", F.lit(budget / max(total, 1))), 0.0
+    drawn = [F.sum(F.col("tokens") * probability).over(_same_value(axis)) / budget for axis in axes]
+    for _ in range(0, max_sweeps if budget > 0 else 0, _SWEEPS_AT_A_TIME):
+        cells = placed(cells)
+        for axis in [*axes] * _SWEEPS_AT_A_TIME:
+            scaled = F.col("weight") * F.col(f"share_{axis}") / drawn[axis]
+            cells = cells.withColumn("weight", F.least(scaled, F.lit(_MAX_WEIGHT)))
+        gaps = F.array(*(F.abs(drawn[axis] - F.col(f"share_{axis}")) for axis in axes))
+        cells = materialize(cells.withColumn("gap", F.array_max(gaps)))
+        if (gap := cells.select(F.max("gap")).first()[0]) <= tolerance:
             break
-    if gap > 1e-3:
+    if gap > 100 * tolerance:
         log.warning("the corpus cannot meet all targets at once; a share is off by %.1f points", 100 * gap)
-    return {cell: min(weight, 1.0) for cell, weight in taken.items()}
+    return cells.select("cell", probability.alias("probability"))
 
 
 def word_count(text: Input) -> Column:
@@ -137,25 +127,34 @@ def keyword_topic(text: Input, keywords: Mapping[str, Sequence[str]], otherwise:
     return F.coalesce(*found, F.lit(otherwise))
 
 
-def _named_values(sums: DataFrame, axis: str, target: Target) -> list[str]:
-    if not isinstance(target, Tempered):
-        return [value for value in target if value is not None]
-    sizes = sums.where(F.isnotnull(axis)).groupBy(axis).agg(F.sum("tokens").alias("tokens"))
-    return [row[axis] for row in sizes.orderBy(F.desc("tokens"), axis).take(target.max_values)]
+def _value(name: str, target: Target) -> Column:
+    value = F.col(name).cast("string")
+    return value if isinstance(target, Tempered) else F.when(value.isin(list(target)), value)
 
 
-def _position(axis: str, values: list[str]) -> Column:
-    return F.coalesce(F.array_position(F.lit(values).cast("array<string>"), F.col(axis)), F.lit(0))
+def _same_value(axis: int) -> WindowSpec:
+    return Window.partitionBy(f"value_{axis}")
 
 
-def _weights(supply: Mapping[int, float], values: list[str], target: Target) -> dict[int, float]:
-    if isinstance(target, Tempered):
-        return {position: size**target.exponent for position, size in supply.items()}
-    return {position: target.get(value, 0.0) for position, value in enumerate([None, *values])}
+def _with_shares(cells: DataFrame, targets: Sequence[Target]) -> tuple[DataFrame, float]:
+    """The wanted cells with each axis's value and its target share, and the largest sample that all can supply."""
+    axes = range(len(targets))
+    supplies = [F.sum("tokens").over(_same_value(axis)) for axis in axes]
 
+    def weight(axis: int, target: Target) -> Column:
+        if isinstance(target, Tempered):
+            return supplies[axis] ** target.exponent
+        named = (F.when(F.col(f"value_{axis}").eqNullSafe(value), float(each)) for value, each in target.items())
+        return F.coalesce(*named, F.lit(0.0))
 
-def _marginal(cells: Mapping[Cell, float], axis: int) -> Counter:
-    sums = Counter()
-    for cell, size in cells.items():
-        sums[cell[axis]] += size
-    return sums
+    wanted = materialize(
+        cells.withColumns({f"value_{axis}": F.col("cell")[axis] for axis in axes})
+        .withColumns({f"share_{axis}": weight(axis, target) for axis, target in enumerate(targets)})
+        .where(" AND ".join(f"share_{axis} > 0" for axis in axes))
+        .withColumns({f"supply_{axis}": supplies[axis] for axis in axes})
+    )
+    # Each cell holds its part of a value's supply, so summing by those parts counts every value's weight once.
+    figures = (f"struct(sum(share_{n} * tokens / supply_{n}), min(supply_{n} / share_{n}))" for n in axes)
+    totals, scarcest = zip(*wanted.selectExpr(*figures).first())
+    shares = {f"share_{axis}": F.col(f"share_{axis}") / totals[axis] for axis in axes}
+    return wanted.withColumns(shares), min((total or 0) * (least or 0) for total, least in zip(totals, scarcest))

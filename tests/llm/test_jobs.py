@@ -82,6 +82,6 @@ def test_the_main_text_of_every_page_is_its_article(spark, folder):
 def test_the_mix_holds_half_the_words_and_favours_the_rarer_languages(spark, folder):
     rows = jobs.training_mix(spark, folder).toPandas()
     expected = rows.tokens * rows.probability
-    assert expected.sum() == pytest.approx(rows.tokens.sum() / 2)
+    assert expected.sum() == pytest.approx(rows.tokens.sum() / 2, rel=1e-3)
     taken = expected.groupby(rows.lang).sum() / rows.tokens.groupby(rows.lang).sum()
     assert taken.idxmin() == "en"

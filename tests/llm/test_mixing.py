@@ -29,7 +29,7 @@ def test_expected_shares_are_exact_and_drawn_shares_are_close(documents):
     mixed = mix_to_targets(documents, targets, "words", token_share=0.3)
     rows = mixed.toPandas().replace({"source": {"code": "rest", None: "rest"}})
     shares = {"source": {"web": 0.4, "books": 0.4, "rest": 0.2}, "lang": targets["lang"], "topic": {"news": 0.5}}
-    for drawn, tolerance in ((rows.probability * rows.tokens, 1e-6), (rows.sampled * rows.tokens, 0.03)):
+    for drawn, tolerance in ((rows.probability * rows.tokens, 1e-4), (rows.sampled * rows.tokens, 0.03)):
         assert drawn.sum() / rows.tokens.sum() == pytest.approx(0.3, abs=tolerance)
         for axis, wanted in shares.items():
             found = drawn.groupby(rows[axis]).sum() / drawn.sum()
@@ -38,18 +38,26 @@ def test_expected_shares_are_exact_and_drawn_shares_are_close(documents):
     assert_same(mix_to_targets(documents.repartition(3), targets, "words", token_share=0.3), mixed)
 
 
-def test_raking_keeps_the_odds_ratio_of_the_corpus():
-    taken = rake({(0, 0): 900, (0, 1): 100, (1, 0): 300, (1, 1): 700}, [{0: 1, 1: 3}, {0: 1, 1: 1}], 0.1)
-    assert taken[0, 0] * taken[1, 1] == pytest.approx(taken[0, 1] * taken[1, 0])
+def raked(spark, cells: dict[str, int], targets, token_share: float) -> dict[str, float]:
+    table = frame(spark, [(list(cell), tokens) for cell, tokens in cells.items()], "cell array<string>, tokens long")
+    return {"".join(cell): share for cell, share in rake(table, targets, token_share, max_sweeps=16).collect()}
 
 
-def test_a_scarce_value_shrinks_the_sample_and_an_absent_one_is_left_out():
-    assert rake({(0,): 1000, (1,): 100}, [{0: 1, 1: 1, 2: 5}], 0.9) == pytest.approx({(0,): 0.1, (1,): 1.0})
+@pytest.mark.parametrize("cells_per_task", [1, 100])
+def test_raking_keeps_the_odds_ratio_of_the_corpus_in_one_task_or_many(spark, monkeypatch, cells_per_task):
+    monkeypatch.setattr("nameloom.llm.mixing._CELLS_PER_TASK", cells_per_task)
+    taken = raked(spark, {"ax": 900, "ay": 100, "bx": 300, "by": 700}, [{"a": 1, "b": 3}, Tempered(0)], 0.1)
+    assert taken["ax"] * taken["by"] == pytest.approx(taken["ay"] * taken["bx"])
+    assert 900 * taken["ax"] + 100 * taken["ay"] == pytest.approx(50, abs=0.01)
 
 
-def test_contradictory_targets_are_reported(caplog):
-    taken = rake({(0, 0): 500, (1, 1): 500}, [{0: 9, 1: 1}, {0: 1, 1: 1}], 0.2)
-    assert taken == pytest.approx({(0, 0): 0.2, (1, 1): 0.2}) and "cannot meet" in caplog.text
+def test_a_scarce_value_shrinks_the_sample_and_an_absent_one_is_left_out(spark):
+    assert raked(spark, {"a": 1000, "b": 100}, [{"a": 1, "b": 1, "c": 5}], 0.9) == pytest.approx({"a": 0.1, "b": 1.0})
+
+
+def test_contradictory_targets_are_reported(spark, caplog):
+    taken = raked(spark, {"ax": 500, "by": 500}, [{"a": 9, "b": 1}, {"x": 1, "y": 1}], 0.2)
+    assert taken == pytest.approx({"ax": 0.2, "by": 0.2}) and "cannot meet" in caplog.text
 
 
 def test_odd_rows(spark):
@@ -58,7 +66,7 @@ def test_odd_rows(spark):
     targets = {"lang": Tempered(0.5), "source": {"a": 1, "b": 1, "absent": 1}}
     mixed = mix_to_targets(with_clashes(frame(spark, rows, SCHEMA)), targets, "words", token_share=0.2)
     assert_clashes_survive(mixed)
-    expected = [(1, 10, 0.5), (1, 10, 0.5), (None, 0, 0.5), (2, 20, 0.5), (3, 60, 0.0), (4, 0, 0.0)]
+    expected = [(1, 10, 0.5), (1, 10, 0.5), (None, 0, 0.0), (2, 20, 0.5), (3, 60, 0.0), (4, 0, 0.0)]
     assert_same(mixed.select("doc_id", "tokens", "probability"), expected)
     assert mixed.where("doc_id = 1").select("sampled").distinct().count() == 1
 
