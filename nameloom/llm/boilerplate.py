@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nameloom.llm.frames import Input, isolate, or_empty, restore
+from nameloom.llm.frames import Input, hashable_columns, isolate, or_empty, restore
 from nameloom.operators.joins import sized_lookup
 from nameloom.sources.scratch import materialize
 
@@ -54,7 +54,7 @@ def remove_boilerplate(
 
     work = isolate(pages, site_hash=F.xxhash64(site), text=text)
     cleaned = (
-        sized_lookup(work, lists, "site_hash", spread_by=work.columns, row_bytes=F.col("list_bytes") + 64)
+        sized_lookup(work, lists, "site_hash", spread_by=hashable_columns(work), row_bytes=F.col("list_bytes") + 64)
         .withColumn("lines", F.split("text", "\n"))
         .withColumn("staying", F.filter("lines", stays))
     )

@@ -30,6 +30,11 @@ def isolate(rows: DataFrame, /, **inputs: Input) -> DataFrame:
     return rows.select("*", *inputs.values()).toDF(*placeholders(rows), *inputs)
 
 
+def hashable_columns(rows: DataFrame) -> list[str]:
+    """The columns that Spark can hash, by which rows without a known id can be spread over tasks."""
+    return [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+
+
 def restore(work: DataFrame, rows: DataFrame, results: Mapping[str, Input] | None = None) -> DataFrame:
     """The columns of ``rows`` out of a frame that began as ``isolate(rows)``, with ``results`` added or put in."""
     pending = {name.lower(): column(value).alias(name) for name, value in (results or {}).items()}

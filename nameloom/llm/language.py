@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from nameloom.functions.python import batch_function, broadcast_object, ship_with_tasks
 from nameloom.llm.addresses import host_suffix, registered_domain
-from nameloom.llm.frames import Input, isolate, or_empty, restore
+from nameloom.llm.frames import Input, hashable_columns, isolate, or_empty, restore
 from nameloom.llm.totals import total_over_tasks
 from nameloom.llm.words import STANDS_ALONE, WordScanner, each_text, in_chunks
 from nameloom.operators.joins import lookup, sized_lookup
@@ -149,7 +149,7 @@ def identify_languages(
 
     priors = materialize(_host_priors(with_votes(work), classes, smoothing))
     sized = F.length("host") + 8 * len(classes) + 64
-    judged = with_votes(sized_lookup(work, priors, "host", spread_by=work.columns, row_bytes=sized))
+    judged = with_votes(sized_lookup(work, priors, "host", spread_by=hashable_columns(work), row_bytes=sized))
     declared_class = F.when(F.col("declared").isin(*classes), F.col("declared")).when(
         F.isnotnull("declared"), UNDETERMINED
     )

@@ -63,7 +63,7 @@ def documents_frame(spark, rows) -> DataFrame:
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    return rows.select("*", *(F.lit("mine").alias(name) for name in CLASHING))
+    return rows.select("*", F.expr("map('a', 1) AS unhashable"), *(F.lit("mine").alias(name) for name in CLASHING))
 
 
 def assert_clashes_survive(result: DataFrame, *replaced: str) -> None:
