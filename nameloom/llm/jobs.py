@@ -124,3 +124,20 @@ def draw_mix(documents: DataFrame) -> DataFrame:
     """Draw half the words of ``documents`` so that sources, languages and keyword topics meet ``MIX_TARGETS``."""
     tagged = documents.withColumn("topic", mixing.keyword_topic("text", TOPIC_KEYWORDS))
     return mixing.mix_to_targets(tagged, MIX_TARGETS, mixing.word_count("text"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        pseudonymized_documents,
+        identified_languages,
+        exact_duplicates,
+        url_verdicts,
+        archived_pages,
+        documents_without_boilerplate,
+        near_duplicate_classes,
+        benchmark_contamination,
+        page_texts,
+        training_mix,
+    )
+}

@@ -81,7 +81,7 @@ def test_a_reordered_question_counts_only_with_its_answer_and_a_long_quote_alway
 
 def test_odd_rows(spark, space):
     item, filler = ITEMS[4], "spam " * 150_000
-    rows = [(1, None), (2, ""), (None, item), (3, f"{item} {item}"), (3, f"{item} {item}"), (4, f"{filler}{item} {filler}")]
+    rows = [(1, None), (2, ""), (None, item), *[(3, f"{item} {item}")] * 2, (4, f"{filler}{item} {filler}")]
     items = frame(spark, [(7, item), (7, item), (None, item), (8, None), (9, ""), (10, "spam spam")], BENCHMARK)
     judged = find_benchmark_items(with_clashes(frame(spark, rows, "doc_id long, text string")), items, space=space)
     assert_clashes_survive(judged, "matches")

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from nameloom.llm import jobs
+from nameloom.llm.__main__ import main
 from nameloom.llm.plain_sql import sql_for
 from nameloom.llm.tables import SCHEMAS
 from tests.support.compare import assert_same, records_of
@@ -85,3 +86,8 @@ def test_the_mix_holds_half_the_words_and_favours_the_rarer_languages(spark, fol
     assert expected.sum() == pytest.approx(rows.tokens.sum() / 2, rel=1e-3)
     taken = expected.groupby(rows.lang).sum() / rows.tokens.groupby(rows.lang).sum()
     assert taken.idxmin() == "en"
+
+
+def test_the_command_line_writes_a_result(spark, folder, tmp_path):
+    main(["exact_duplicates", "--source", folder, "--output", str(tmp_path / "out")], spark)
+    assert spark.read.parquet(str(tmp_path / "out")).count() == len(table(folder, "documents"))

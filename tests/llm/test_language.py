@@ -34,7 +34,8 @@ def test_held_out_documents_are_identified_from_their_text_alone(spark, sample_t
 
 def test_each_kind_of_evidence_settles_an_ambiguous_text_but_not_a_clear_one(spark, model, like_a_cluster):
     hosts = {"fr": "a.french.com", "de": "german.com", "en": "english.com"}
-    crowd = [(None, Prose(seed, language).text(30), host, None) for language, host in hosts.items() for seed in range(40)]
+    writers = {host: Prose(2, language) for language, host in hosts.items()}
+    crowd = [(None, prose.text(30), host, None) for host, prose in writers.items() for _ in range(40)]
     cases = {
         1: (SHARED, "new.com", "de-AT", "de"),
         2: (SHARED, "new.co.uk", None, "en"),
@@ -56,7 +57,8 @@ def test_the_posterior_equals_a_direct_computation(spark, model):
     found = verdicts(spark, model, list(zip(range(7), texts, hosts, tags)))
     for row, host in enumerate(hosts):
         labels = host.split(".")
-        levels = [np.array([other.endswith(end) for other in hosts]) for end in ("", labels[-1], ".".join(labels[-2:]), host)]
+        endings = "", labels[-1], ".".join(labels[-2:]), host
+        levels = [np.array([other.endswith(ending) for other in hosts]) for ending in endings]
         prior = np.ones(4)
         for above, below in zip(levels, [*levels[1:], np.arange(7) == row]):
             prior = votes[above & ~below].sum(axis=0) + prior
@@ -69,8 +71,8 @@ def test_the_posterior_equals_a_direct_computation(spark, model):
 
 def test_odd_rows(spark, model):
     german = Prose(3, "de").text(200_000)
-    rows = [(1, None, "a.de", "de"), (2, "", None, None), (3, "12 ?!", "b.de", "de"), (4, "совсем другой язык", None, "en")]
-    rows += [(None, german, None, None)] * 2
+    rows = [(1, None, "a.de", "de"), (2, "", None, None), (3, "12 ?!", "b.de", "de")]
+    rows += [(4, "совсем другой язык", None, "en"), *[(None, german, None, None)] * 2]
     judged = identify_languages(with_clashes(frame(spark, rows, SCHEMA)), model, "text", "site", "tag")
     assert_clashes_survive(judged, "KEPT")
     expected = [(doc_id, "und", False) for doc_id in (1, 2, 3, 4)] + [(None, "de", True)] * 2

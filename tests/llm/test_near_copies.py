@@ -17,7 +17,9 @@ from tests.support.plans import stage_figures
 
 def shingles(text):
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[n : n + 5]) for n in range(max(len(words) - 4, 1))} if words else {"".join((text or "").split())}
+    if not words:
+        return {"".join((text or "").split())}
+    return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1))}
 
 
 def by_brute_force(rows, threshold=0.8):

@@ -44,7 +44,8 @@ ARCHIVES = {
 @pytest.mark.parametrize("kind", ARCHIVES)
 @pytest.mark.parametrize("wanted", [(0, 1, 2, 3), (3,), (0, 2), ()])
 def test_any_choice_of_payloads_is_read_exactly(kind, wanted):
-    found = [record.payload if n in wanted else None for n, record in enumerate(read_records(io.BytesIO(ARCHIVES[kind])))]
+    records = read_records(io.BytesIO(ARCHIVES[kind]))
+    found = [record.payload if n in wanted else None for n, record in enumerate(records)]
     assert found == [payload if n in wanted else None for n, (_, _, payload) in enumerate(RECORDS)]
 
 
