@@ -145,14 +145,14 @@ class Dataset:
             added = self._write(version.table, _conform(rows, version.schema).withColumn(RUN, F.lit(run_no)))
             self._commit(replace(version, folders=version.folders + added, last_run=run_no, notes=notes or {}))
 
-    def retract(self, table: Table, condition: Column) -> None:
+    def retract(self, table: Table, condition: Column, notes: Mapping | None = None) -> None:
         """Take out the rows that meet ``condition``. Only the folders that hold any are written anew."""
         version = self.version(table)
         holders = self._scan(version, version.folders).where(condition).select(_WRITE).distinct()
         if hit := [f"{_WRITE}={name}" for (name,) in collect_bounded(holders, "folders", len(version.folders))]:
             rest = self._scan(version, hit).where(~condition.eqNullSafe(True)).drop(_WRITE)
             untouched = tuple(name for name in version.folders if name not in hit)
-            self._commit(replace(version, folders=untouched + self._write(version.table, rest), notes={}))
+            self._commit(replace(version, folders=untouched + self._write(version.table, rest), notes=notes or {}))
 
     def compact(self, table: Table) -> None:
         """Join the last sixteen folders into one for as long as they have been joined equally often.

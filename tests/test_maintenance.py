@@ -108,7 +108,9 @@ def test_a_rebuild_stops_at_a_failed_stage_and_goes_on_from_it(cli, source, data
     assert_outputs(dataset, model)
 
     names = views.register_views(source, dataset)
-    for name in set(names) & set(JOBS):
+    # The job named after the clustered copy gives a summary of it, not its rows.
+    assert_same(dataset.spark.table("resolvers_clustered"), model.resolvers_table())
+    for name in set(names) & set(JOBS) - {"resolvers_clustered"}:
         assert_same(dataset.spark.table(name), getattr(model, name)())
 
 
