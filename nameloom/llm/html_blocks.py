@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from itertools import accumulate
@@ -25,8 +25,13 @@ _UNSEEN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 # The open elements that a start tag ends, besides a paragraph.
-_ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_ENDED_BY["tr"] = {"tr", "td", "th"}
+_ENDED_BY = {
+    **dict.fromkeys(["dt", "dd"], {"dt", "dd"}),
+    **dict.fromkeys(["td", "th"], {"td", "th"}),
+    "li": {"li"},
+    "tr": {"tr", "td", "th"},
+}
+_STORY_TAGS = ("article", "main")
 
 # What tags, and the words in class, id and role attributes, commonly say about an element's purpose.
 _PURPOSE_WORDS = {
@@ -54,6 +59,8 @@ class _Element:
     tag: str
     parent: _Element | None
     purposes: frozenset[str] = frozenset()
+    # Whether it lies in one of the unseen tags, and whether it does that or is hidden.
+    embedded: bool = False
     unseen: bool = False
     in_link: bool = False
     # The nearest block element at or above this one, and the range of the blocks below this one.
@@ -74,11 +81,16 @@ class Block:
 def leaf_blocks(html: str) -> list[Block]:
     """The page's visible blocks in order. Unclosed and stray tags are mended much as a browser would."""
     page = _PageParser()
-    page.feed(html)
+    page.feed(without_huge_references(html))
     page.close()
     return _Describer(page).describe()
 
 
+def without_huge_references(html: str) -> str:
+    """The HTML with U+FFFD for character numbers so long that Python would refuse to read them."""
+    return re.sub("&#[0-9]{100,};?", "\ufffd", html)
+
+
 class _PageParser(HTMLParser):
     """Collects the ``texts`` of the blocks with their ``holders`` and ``link_chars``, and all ``elements``."""
 
@@ -86,7 +98,7 @@ class _PageParser(HTMLParser):
         super().__init__()
         root = _Element("html", None)
         root.box = root
-        self.elements, self._open, self._open_tags = [root], [root], Counter()
+        self.elements, self._open, self._open_by_tag = [root], [root], defaultdict(list)
         self.texts: list[str] = []
         self.holders: list[_Element] = []
         self.link_chars: list[int] = []
@@ -95,7 +107,7 @@ class _PageParser(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.handle_data(" ")
-        if tag in _BLOCK_TAGS and not any(self._open_tags[unseen] for unseen in ("noscript", "template", "button")):
+        if tag in _BLOCK_TAGS and not self._open[-1].embedded:
             self._end_block()
             while (box := self._open[-1].box).tag == "p" or box.tag in _ENDED_BY.get(tag, ()):
                 self._close(box)
@@ -108,6 +120,7 @@ class _PageParser(HTMLParser):
             tag,
             parent,
             frozenset(filter(None, (_PURPOSES.get(word.lower()) for word in (tag, *words)))),
+            embedded=parent.embedded or tag in _UNSEEN_TAGS,
             unseen=parent.unseen or hidden or tag in _UNSEEN_TAGS,
             in_link=parent.in_link or tag == "a" and "href" in values,
             first=len(self.texts),
@@ -115,17 +128,13 @@ class _PageParser(HTMLParser):
         element.box = element if tag in _BLOCK_TAGS else parent.box
         self.elements.append(element)
         self._open.append(element)
-        self._open_tags[tag] += 1
+        self._open_by_tag[tag].append(element)
 
     def handle_endtag(self, tag: str) -> None:
-        if not self._open_tags[tag]:
-            return
-        for element in reversed(self._open):
-            if element.tag == tag:
-                return self._close(element)
+        if opened := self._open_by_tag[tag]:
             # Formatting that is closed too late does not end the block that began inside it.
-            if element.box is element and tag not in _BLOCK_TAGS and tag not in _UNSEEN_TAGS:
-                return
+            if tag in _BLOCK_TAGS or tag in _UNSEEN_TAGS or opened[-1].box is self._open[-1].box:
+                self._close(opened[-1])
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unseen:
@@ -149,7 +158,7 @@ class _PageParser(HTMLParser):
             if closed.box is closed and not closed.unseen:
                 self._end_block()
             closed.end = len(self.texts) + bool(self._pieces)
-            self._open_tags[closed.tag] -= 1
+            del self._open_by_tag[closed.tag][-1:]
 
     def _end_block(self) -> None:
         pieces, self._pieces = self._pieces, []
@@ -216,9 +225,10 @@ class _Describer:
             if holder.box.tag == "h1":
                 story, total = holder.box, self._plain_before[-1]
                 least = min(0.2 * total, 200) + len(self._page.texts[position])
-                while story.parent and story.tag not in ("article", "main") and self._plain(story) < least:
+                while story.parent and story.tag not in _STORY_TAGS and self._plain(story) < least:
                     story = _container(story)
-                found.append(((story.parent is not None, self._share(story) > 0.3), position, story))
+                merits = story.tag in _STORY_TAGS, story.parent is not None, self._share(story) > 0.3
+                found.append((merits, position, story))
         # A site's name is often an h1 too, but it comes first and nothing short of the page holds it with the text.
         return max(found)[1:] if found else (None, None)
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from nameloom.functions.python import batch_function, broadcast_object, ship_with_tasks
 from nameloom.llm.addresses import host_suffix, registered_domain
 from nameloom.llm.frames import Input, hashable_columns, isolate, or_empty, restore
+from nameloom.llm.html_blocks import without_huge_references
 from nameloom.llm.totals import total_over_tasks
 from nameloom.llm.words import STANDS_ALONE, WordScanner, each_text, in_chunks
 from nameloom.operators.joins import lookup, sized_lookup
@@ -184,7 +185,8 @@ def page_prose(page: Input) -> Column:
     """A page's text without markup, scripts, menus and footers: rough, but enough to tell its language."""
 
     def strip(pages):
-        return pa.array([html.unescape(_NOT_PROSE.sub(" ", text)) for text in each_text(pages)], pa.string())
+        bare = (without_huge_references(_NOT_PROSE.sub(" ", text)) for text in each_text(pages))
+        return pa.array(map(html.unescape, bare), pa.string())
 
     return F.arrow_udf(strip, "string")(or_empty(page))
 
