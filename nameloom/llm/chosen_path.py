@@ -102,7 +102,8 @@ def _run(
         unfinished = levels[-1].where("fate = 'split'")
         if unfinished.isEmpty():
             break
-        frontier = unfinished.selectExpr("set_no", "array(path) AS paths", "size AS parent_size").join(sets, "set_no")
+        frontier = unfinished.selectExpr("set_no", "array(path) AS paths", "size AS parent_size")
+        frontier = materialize(frontier.join(sets, "set_no"))
 
     leaves = reduce(DataFrame.unionByName, levels)
     compared = (

@@ -47,11 +47,12 @@ def count_links(
             _parts(block_shingles), F.sum("copies").alias("all_copies"), F.min("set_no").alias("linked_to")
         )
     )
-    placed = lookup(members, cells, "home", "core")
+    partners = materialize(_partner_cells(groups, members, cells))
+    placed = sized_lookup(members, cells, "home", "core", spread_by=["set_no"])
     in_cores = placed.where("core").selectExpr("set_no", "all_copies - copies AS links", "linked_to")
 
     compared = (
-        lookup(placed, _partner_cells(groups, members, cells), "home", how="inner")
+        sized_lookup(placed, partners, "home", spread_by=["set_no"], how="inner", counted=members)
         .where("NOT (core AND other_core AND home = other_home)")
         .withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1)))
         .withColumn("block", F.concat_ws("/", "home", "core", F.pmod(F.xxhash64("set_no"), "parts")))
@@ -98,8 +99,14 @@ def _partner_cells(groups: DataFrame, members: DataFrame, cells: DataFrame) -> D
 
     A group has few homes however large it is, since each lies at or below its least set.
     """
-    homes = groups.join(members.select("set_no", "home"), "set_no").select("leader", "home").distinct()
-    meeting = homes.join(homes.withColumnRenamed("home", "other_home"), "leader").drop("leader").distinct()
+    meeting = (
+        groups.join(members.select("set_no", "home"), "set_no")
+        .groupBy("leader")
+        .agg(F.collect_set("home").alias("homes"))
+        .select("homes", F.explode("homes").alias("home"))
+        .select("home", F.explode("homes").alias("other_home"))
+        .distinct()
+    )
     others = cells.selectExpr("home AS other_home", "core AS other_core", "parts AS other_parts")
     return meeting.join(others, "other_home")
 
