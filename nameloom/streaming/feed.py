@@ -16,6 +16,7 @@ from nameloom.operators import decode, extract, incremental
 from nameloom.sources.catalog import families_of
 from nameloom.sources.chain import SCHEMAS, ChainSource
 from nameloom.sources.dataset import Dataset, Table
+from nameloom.sources.files import Folder
 
 # Turns a batch and its run number into the rows to append.
 Step = Callable[[DataFrame, int], DataFrame]
@@ -77,6 +78,14 @@ class Feed:
         return self.start(rows.writeStream.foreachBatch(append), name)
 
     def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
-        """Start a query with this feed's trigger, from the checkpoint of that ``name`` in the dataset."""
+        """Start a query with this feed's trigger, from the checkpoint of that ``name`` in the dataset.
+
+        A checkpoint knows files by their paths, so with another folder it would take the same logs again.
+        """
+        origin, folder = f"_streams/{name}.source", Folder(self.source.spark, self.folder).uri()
+        if not self.dataset.folder.exists(origin):
+            self.dataset.folder.publish_text(origin, folder)
+        elif (followed := self.dataset.folder.read_text(origin)) != folder:
+            raise ValueError(f"the stream {name} follows {followed}; use a new target for {folder}")
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.trigger(**trigger).option("checkpointLocation", f"{self.dataset.root}/_streams/{name}").start()

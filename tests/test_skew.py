@@ -10,9 +10,9 @@ from nameloom.jobs import JOBS
 from nameloom.operators.components import connected_components
 from nameloom.operators.joins import as_of_join, lookup
 from nameloom.operators.sequences import CHUNK, Chunks
-from tests.support.chain import at, wallet
+from tests.support.chain import OLD_RESOLVER, RESOLVER, at, wallet
 from tests.support.compare import assert_same, rows_of
-from tests.support.hashes import node_of, reverse_node_of
+from tests.support.hashes import ZERO, node_of, reverse_node_of
 from tests.support.model import Model
 from tests.support.plans import executed_plan, stage_figures
 
@@ -95,6 +95,24 @@ def test_histories_are_whole_across_chunks(spark, chain, tmp_path, name):
     assert_same(JOBS[name](spark, folder), getattr(Model(folder), name)())
 
 
+def test_address_histories_and_their_payments_are_whole_across_chunks(spark, chain, tmp_path):
+    chance = random.Random(6)
+    for step in range(1200):
+        chain.go_to(chain.now + timedelta(days=chance.choice([0, 0, 1, 3])))
+        node = node_of(chance.choice(["hot"] * 6 + ["warm"] * 3 + [f"cold{step % 20}"]))
+        # For a long stretch no resolver changes, so some chunks rely wholly on what is carried into them.
+        if not 400 < step < 900 and chance.random() < 0.2:
+            chain.emit("new_resolver", node, chance.choice([RESOLVER, RESOLVER, OLD_RESOLVER, ZERO]))
+        else:
+            address = chance.choice([ZERO, *[wallet(1)] * 20, wallet(2)])
+            chain.emit("addr_changed", node, address, address=chance.choice([RESOLVER] * 9 + [OLD_RESOLVER]))
+        parties = {"from_address": wallet(chance.randrange(5)), "to_address": wallet(chance.randrange(3))}
+        chain.add("chain_txs", transaction_hash=f"0x{step}", value_wei=step % 7 * 10**17, **parties)
+    folder = chain.write(tmp_path)
+    for name in ("address_history", "payments_by_name"):
+        assert_same(JOBS[name](spark, folder), getattr(Model(folder), name)())
+
+
 def test_components_of_a_long_chain_a_hub_and_pairs_over_several_steps(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "16", "spark.sql.shuffle.partitions": "3"})
     chance = random.Random(8)

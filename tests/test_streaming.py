@@ -85,13 +85,15 @@ def test_the_stream_command_stores_a_log_once_however_late_it_is(spark, chain, t
     assert_same(feed.dataset.read(jobs.UNIQUE_LOGS).select("log_index"), [(0,), (1,)])
 
 
-def test_a_stream_refuses_a_table_whose_checkpoint_is_missing(spark, chain, tmp_path):
+def test_a_stream_refuses_to_go_on_without_its_checkpoint_or_from_another_folder(spark, chain, tmp_path):
     feed, backup = empty_feed(spark, chain, tmp_path), Dataset(spark, str(tmp_path / "backup"))
     deliver(feed, [chain.emit("new_ttl", ROOT, 1)])
     jobs.dedupe(feed).awaitTermination()
     maintenance.back_up(feed.dataset, backup)
     with pytest.raises(ValueError, match="no checkpoint"):
         jobs.dedupe(replace(feed, dataset=backup))
+    with pytest.raises(ValueError, match="follows"):
+        jobs.dedupe(replace(feed, folder=str(tmp_path)))
 
 
 def test_a_running_stream_picks_up_new_files(spark, chain, tmp_path):
