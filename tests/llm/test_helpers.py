@@ -1,16 +1,22 @@
-"""Word scanning, web addresses and sums over tasks."""
+"""Word scanning, web addresses, sums over tasks and the shipping of task code."""
+
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
 import regex
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
+from nameloom.llm import chosen_path, decontamination, language, main_text, pseudonyms, set_comparison, warc_source
 from nameloom.llm.addresses import host_suffix, registered_domain, url_host, url_path
 from nameloom.llm.totals import total_over_tasks
 from nameloom.llm.words import WordScanner, each_text, in_chunks
 from tests.llm.samples import frame
 from tests.support.compare import assert_same
+from tests.test_shipping import WITHOUT_THE_PACKAGE
 
 SCANNER = WordScanner()
 
@@ -50,3 +56,16 @@ def test_arrays_are_summed_over_all_tasks(spark):
         return sum((np.bincount(batch["id"].to_numpy() % 3000, minlength=3000) for batch in batches), np.zeros(3000))
 
     assert (total_over_tasks(spark.range(9000, numPartitions=5), tally, (2, 1500)) == 3).all()
+
+
+def test_task_code_loads_without_the_package():
+    task_code = [
+        chosen_path._compare_buckets,
+        decontamination.BenchmarkIndex,
+        language.TextModel,
+        main_text._labelled_chains,
+        pseudonyms._replace_batch,
+        set_comparison._compare_blocks,
+        warc_source.WarcSource,
+    ]
+    subprocess.run([sys.executable, "-c", WITHOUT_THE_PACKAGE], input=cloudpickle.dumps(task_code), check=True)
