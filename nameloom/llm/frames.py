@@ -1,4 +1,4 @@
-"""Keeping a caller's columns apart from an operator's own, whatever they are called."""
+"""DataFrame helpers, chiefly for keeping a caller's columns apart from an operator's own."""
 
 from __future__ import annotations
 
@@ -40,3 +40,8 @@ def restore(work: DataFrame, rows: DataFrame, results: Mapping[str, Input] | Non
     pending = {name.lower(): column(value).alias(name) for name, value in (results or {}).items()}
     own = [pending.pop(name.lower(), F.col(held).alias(name)) for name, held in zip(rows.columns, placeholders(rows))]
     return work.select(*own, *pending.values())
+
+
+def hash_sample(rows: DataFrame, size: int, *by: Input) -> DataFrame:
+    """About ``size`` of the rows, chosen by a hash of ``by``: the same in every run, and without a shuffle."""
+    return rows.where(F.pmod(F.xxhash64(*by), F.lit(max(rows.count(), 1))) < size)

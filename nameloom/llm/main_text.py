@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from nameloom.functions.python import batch_function, ship_with_tasks
 from nameloom.llm.crf import Chain, ChainModel, fit_chain_model
-from nameloom.llm.frames import Input, isolate, or_empty, restore
+from nameloom.llm.frames import Input, hash_sample, isolate, or_empty, restore
 from nameloom.llm.html_blocks import JOINT_KINDS, Block, leaf_blocks
 from nameloom.llm.words import each_text
+from nameloom.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
@@ -45,24 +46,23 @@ def fit_extractor(
     """Train on pages whose ``main_text`` is known, in the form that ``extract_main_text`` gives it.
 
     The pages are parsed and labelled on the cluster and cut into chains of up to 64 blocks. The model is
-    fitted to a sample of at most ``max_chains`` of those. Rows with null HTML or a null main text are left
-    out. Without any labelled block, the model finds no content.
+    fitted to a sample of at most ``max_chains`` distinct ones. Rows with null HTML or a null main text are
+    left out. Without any labelled block, the model finds no content.
     """
     pages = labelled.where(F.isnotnull(main_text)).select(or_empty(html), or_empty(main_text)).toDF("html", "text")
-    sample = pages.mapInArrow(_labelled_chains, _CHAINS).orderBy(F.xxhash64("features", "joints", "labels"))
-    chains = [
-        Chain([names.split("\t") for names in row.features], row.joints, row.labels) for row in sample.take(max_chains)
-    ]
+    cut = materialize(pages.mapInArrow(_labelled_chains, _CHAINS).distinct())
+    sample = hash_sample(cut, max_chains, *cut.columns).orderBy(F.xxhash64(*cut.columns)).take(max_chains)
+    chains = [Chain([names.split("\t") for names in row.features], row.joints, row.labels) for row in sample]
     return fit_chain_model(chains, JOINT_KINDS)
 
 
-def label_by_markup(pages: DataFrame, html: Input = "html", max_pages: int = 500) -> DataFrame:
-    """Labelled pages (``html``, ``main_text``) for free: those of a sample of ``max_pages`` that mark their article.
+def label_by_markup(pages: DataFrame, html: Input = "html", sample_pages: int = 500) -> DataFrame:
+    """Labelled pages (``html``, ``main_text``) for free: those of about ``sample_pages`` that mark their article.
 
     A page qualifies if its headline stands in an ``article`` element. Its main text is that article without
     the parts that are marked as something else. A model trained on these also handles pages without markup.
     """
-    sample = pages.select(or_empty(html).alias("html")).orderBy(F.xxhash64("html")).limit(max_pages)
+    sample = hash_sample(pages.select(or_empty(html).alias("html")), sample_pages, "html").distinct()
     article = batch_function(lambda batch: pa.array(map(_marked_article, each_text(batch)), pa.string()), "string")
     return sample.withColumn("main_text", article("html")).where("main_text IS NOT NULL")
 
