@@ -34,7 +34,7 @@ _WORDS_PER_TASK = 5_000_000
 def guess_labels(unknown: DataFrame, known: DataFrame, min_probability: float) -> DataFrame:
     """The ``unknown`` label hashes that one of the ``likely_words`` hashes to, with its ``label`` and ``probability``.
 
-    ``known`` holds the distinct ``label`` values to learn from. Both should come from a stored table.
+    ``known`` holds the ``label`` values to learn from, each with a ``weight``. Both should come from a stored table.
     """
     words = likely_words(known, min_probability).withColumn("labelhash", labelhash("label"))
     return sized_lookup(words, unknown, "labelhash", row_bytes=128, how="inner")
@@ -44,7 +44,7 @@ def likely_words(known: DataFrame, min_probability: float) -> DataFrame:
     """Every ``label`` whose ``probability`` reaches the minimum."""
     # Costs are negative log probabilities, and a word's slack is what it has left of the budget.
     budget, tasks = -math.log(min_probability), math.ceil(1 / min_probability / _WORDS_PER_TASK)
-    examples = known.where("label != ''").selectExpr("label", f"{_SHAPE} AS shape")
+    examples = known.where("label != ''").selectExpr("label", "weight", f"{_SHAPE} AS shape")
     characters = materialize(_character_model(examples))
     starts = materialize(_best_spellings(examples, characters, budget))
     replacements = materialize(_replacements(starts, characters))
@@ -74,15 +74,15 @@ def _character_model(examples: DataFrame) -> DataFrame:
     # The alphabet bounds the rows of one context.
     same_context = Window.partitionBy("context")
     return (
-        examples.selectExpr(f"inline({uses})")
+        examples.selectExpr("weight", f"inline({uses})")
         .groupBy("context", "character")
-        .count()
+        .agg(F.sum("weight").alias("weight"))
         .select(
             "context",
             "character",
-            F.log(F.sum("count").over(same_context) / F.col("count")).alias("cost"),
-            F.log(F.max("count").over(same_context) / F.col("count")).alias("extra_cost"),
-            (F.row_number().over(same_context.orderBy(F.desc("count"), "character")) == 1).alias("is_best"),
+            F.log(F.sum("weight").over(same_context) / F.col("weight")).alias("cost"),
+            F.log(F.max("weight").over(same_context) / F.col("weight")).alias("extra_cost"),
+            (F.row_number().over(same_context.orderBy(F.desc("weight"), "character")) == 1).alias("is_best"),
         )
     )
 
@@ -96,10 +96,11 @@ def _with_characters(shapes: DataFrame, characters: DataFrame) -> DataFrame:
 
 def _best_spellings(examples: DataFrame, characters: DataFrame, budget: float) -> DataFrame:
     """The likeliest ``label`` of each ``shape`` with its ``slack``, if that is not negative."""
-    shape_slack = F.log(F.col("count") / max(examples.count(), 1)) + budget
+    shapes = examples.groupBy("shape").agg(F.sum("weight").alias("weight"))
+    shape_slack = F.log(F.max("weight") / (examples.select(F.sum("weight")).first()[0] or 1)) + budget
     return (
-        _with_characters(examples.groupBy("shape").count(), characters.where("is_best"))
-        .groupBy("shape_id", "count")
+        _with_characters(shapes, characters.where("is_best"))
+        .groupBy("shape_id")
         .agg(
             F.expr("array_join(sort_array(collect_list(struct(position, character))).character, '') AS label"),
             (shape_slack - F.sum("cost")).alias("slack"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nameloom import defaults, protocol
 from nameloom.functions.hashing import hash_text
@@ -41,15 +42,22 @@ def guess_unknown_labels(
 ) -> DataFrame:
     """Uncover labels that no list holds, by learning how labels are spelled and hashing likely ones.
 
-    The model learns from the whole dictionary and word list. Every word with at least ``min_probability`` is
-    tried, so a lower one finds more. The finds are added to the stored dictionary and listed.
+    The model learns from the whole dictionary and word list, but nine parts in ten from the labels in use, which
+    the unknown ones resemble most. Every word with at least ``min_probability`` is tried, so a lower one finds
+    more. The finds are added to the stored dictionary and listed.
     """
+
+    def weighted(known: DataFrame, share: float) -> DataFrame:
+        # The labels of reverse nodes are addresses, which say nothing about how people spell.
+        spelled = materialize(known.select("label").where("label NOT RLIKE '^[0-9a-f]{40}$'").distinct())
+        return spelled.withColumn("weight", F.lit(share / max(spelled.count(), 1)))
+
     source, dataset = open_source(spark, inputs), Dataset(spark, target)
     dictionary, wordlist = store.load_dictionary(source, dataset), source.table("wordlist")
-    in_use = labels.completed_from(labels.labels_in_use(derive.events(source, "new_owner"), dictionary), wordlist)
-    # The labels of reverse nodes are addresses, which say nothing about how people spell.
-    known = dictionary.select("label").union(wordlist).where("label NOT RLIKE '^[0-9a-f]{40}$'").distinct()
-    found = guessing.guess_labels(materialize(labels.unknown_labels(in_use)), materialize(known), min_probability)
+    in_use = labels.labels_in_use(derive.events(source, "new_owner"), dictionary)
+    in_use = materialize(labels.completed_from(in_use, wordlist))
+    examples = weighted(in_use, 0.9).union(weighted(dictionary.select("label").union(wordlist), 0.1))
+    found = guessing.guess_labels(labels.unknown_labels(in_use), examples, min_probability)
     return store.add_labels(found.select("labelhash", "label", "node_count", "probability"), dataset)
 
 

@@ -16,7 +16,7 @@ from tests.support.model.money import one_edit_apart
 
 
 def labels_frame(spark, labels):
-    return spark.createDataFrame([(label,) for label in labels], "label string")
+    return spark.createDataFrame([(label, 1.0) for label in labels], "label string, weight double")
 
 
 def test_a_loaded_dictionary_is_binary_and_is_not_loaded_again(spark, chain, run, tmp_path):
