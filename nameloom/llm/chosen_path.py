@@ -23,7 +23,6 @@ from nameloom.functions.python import ship_with_tasks
 from nameloom.llm.shingles import SKETCH_TOKENS, sketch_matrix
 from nameloom.llm.words import mix
 from nameloom.operators.components import smallest_reached
-from nameloom.operators.joins import lookup
 from nameloom.sources.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -34,6 +33,7 @@ _STRIDE = 3
 _PLANNED_DEPTH = 9
 _SETS_AT_A_TIME = 4096
 _MEMBERS = "set_no long, path long, parent_size long"
+_CONTENT = "bit_xor(xxhash64(set_no))"
 
 
 def candidate_groups(sets: DataFrame, threshold: float, recall: float, bucket_size: int) -> DataFrame:
@@ -92,13 +92,17 @@ def _run(
     frontier, levels = roots.withColumn("parent_size", F.lit(None).cast("long")), []
     while True:
         members = frontier.mapInArrow(partial(_descend, threshold=threshold), _MEMBERS)
+        # Finished buckets with the same sets, which similar sets form in run after run, count once.
         buckets = (
             members.groupBy("path", "parent_size")
-            .agg(F.count("*").alias("size"), F.min("set_no").alias("leader"))
+            .agg(F.count("*").alias("size"), F.min("set_no").alias("leader"), F.expr(f"{_CONTENT} AS content"))
             .where("size > 1")
-            .select("path", "size", "leader", fate.alias("fate"))
+            .withColumn("fate", fate)
+            .groupBy("size", "leader", "fate", F.expr("if(fate = 'split', path, content) AS identity"))
+            .agg(F.min("path").alias("path"))
+            .drop("identity")
         )
-        levels.append(materialize(lookup(members.drop("parent_size"), buckets, "path", how="inner")))
+        levels.append(materialize(members.drop("parent_size").join(buckets, "path")))
         unfinished = levels[-1].where("fate = 'split'")
         if unfinished.isEmpty():
             break
