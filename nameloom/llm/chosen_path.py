@@ -23,6 +23,7 @@ from nameloom.functions.python import ship_with_tasks
 from nameloom.llm.shingles import SKETCH_TOKENS, sketch_matrix
 from nameloom.llm.words import mix
 from nameloom.operators.components import smallest_reached
+from nameloom.operators.joins import may_match
 from nameloom.sources.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -107,13 +108,11 @@ def _run(
         if unfinished.isEmpty():
             break
         frontier = unfinished.selectExpr("set_no", "array(path) AS paths", "size AS parent_size")
-        frontier = materialize(frontier.join(sets, "set_no"))
+        frontier = materialize(_with_sketches(frontier, sets))
 
     leaves = reduce(DataFrame.unionByName, levels)
     compared = (
-        leaves.where("fate = 'compare'")
-        .select("set_no", "path")
-        .join(sets, "set_no")
+        _with_sketches(leaves.where("fate = 'compare'").select("set_no", "path"), sets)
         .repartition("path")
         .sortWithinPartitions("path", "set_no")
         .mapInArrow(partial(_compare_buckets, agreement=agreement), "set_no long, leader long")
@@ -121,6 +120,11 @@ def _run(
     return [compared, leaves.where("fate = 'group'").select("set_no", "leader")], _STRIDE * len(levels)
 
 
+def _with_sketches(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Most sets share no bucket, so their sketches are filtered out before the shuffle."""
+    return members.join(may_match(sets, members, "set_no"), "set_no")
+
+
 def _descend(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     """Follow every set's paths ``_STRIDE`` splits down. A path's hash seeds the choices of its bucket."""
     extra, children = math.modf(1 / threshold)

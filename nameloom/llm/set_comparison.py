@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from nameloom.functions.python import batch_function, ship_with_tasks
 from nameloom.llm.shingles import Shingler
 from nameloom.operators.components import smallest_reached
-from nameloom.operators.joins import lookup, sized_lookup
+from nameloom.operators.joins import sized_lookup
 from nameloom.sources.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -82,7 +82,7 @@ def _mark_cores(members: DataFrame, shingler: Shingler, closeness: float, block_
     if large.isEmpty():
         return members.withColumn("core", F.lit(False))
     centres = materialize(
-        lookup(members, large, "home", how="inner")
+        sized_lookup(members, large, "home", spread_by=["set_no"], how="inner")
         .where(F.pmod(F.xxhash64("set_no"), "parts") == 0)
         .select("home", "text")
         .groupBy("home")
