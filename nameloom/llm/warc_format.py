@@ -7,6 +7,7 @@ import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 from functools import cached_property
 from typing import BinaryIO
 
@@ -22,12 +23,19 @@ _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})(;[^\r\n]*)?\r\n")
 _CONTROL = re.compile(r"[\x00-\x1f\x7f]")
 _READ_BYTES = 1 << 14
+_SCAN_BYTES = 1 << 20
+# What looks like a record in the middle of a file is taken for one if others follow it for this many bytes.
+_TRIAL_BYTES = 1 << 22
 
 
 class DamagedArchive(ValueError):
     """A WARC file is cut short or holds something other than records."""
 
 
+class NestedArchive(ValueError):
+    """A file was cut inside a payload that is itself a long archive."""
+
+
 def encode_record(headers: Mapping[str, str], block: bytes, compression: int | None) -> bytes:
     """One record, as a gzip member of its own if a ``compression`` level is given.
 
@@ -73,9 +81,12 @@ class Record:
         self._unread = 0
 
 
-def read_records(file: BinaryIO) -> Iterator[Record]:
-    """The records of a seekable file that is plain, or gzipped by record or as a whole."""
-    stream = _Stream(file)
+def read_records(file: BinaryIO, start: int = 0, strict: bool = False) -> Iterator[Record]:
+    """The records from offset ``start`` of a seekable file that is plain, or gzipped by record or as a whole.
+
+    If ``strict``, more than the standard's two line ends after a record count as damage.
+    """
+    stream = _Stream(file, start, strict)
     while (offset := stream.next_record()) is not None:
         version, headers = _parse_head(stream.read_head())
         if not version.startswith("WARC/"):
@@ -85,15 +96,65 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
         record.skip_rest()
 
 
+def read_range(file: BinaryIO, start: int, end: int) -> Iterator[Record]:
+    """The records of one of the byte ranges into which a file is cut. Together the ranges give each record once.
+
+    A range has to guess where its first record lies, since a payload may hold what looks like one. So each
+    range also makes the guess of the next and fails unless its own records lead exactly there. The first range
+    needs no guess, which proves all the others. A file gzipped as a whole is read by its first range alone.
+    """
+    first = _find_record(file, start, end) if start else 0
+    if first is None:
+        return
+    following = _find_record(file, end, file.seek(0, io.SEEK_END))
+    for record in read_records(file, first):
+        if record.offset == following:
+            return
+        if following is not None and record.offset > following:
+            break
+        yield record
+    if following is not None:
+        raise NestedArchive(f"offset {following} lies in an archive within a payload; read the file with split=false")
+
+
+def _find_record(file: BinaryIO, start: int, end: int) -> int | None:
+    """The first offset in the range from which well-formed records run for ``_TRIAL_BYTES``, or to the file's end."""
+    tried = set()
+    for offset in _occurrences(file, _GZIP + b"\x08" if _is_zipped(file) else b"WARC/", start, end):
+        # A record that a failed trial went through would lead to the same failure.
+        if offset in tried:
+            continue
+        with suppress(DamagedArchive):
+            for record in read_records(file, offset, strict=True):
+                tried.add(record.offset)
+                if record.offset >= offset + _TRIAL_BYTES:
+                    break
+            # An empty gzip member reads well, but no record starts in it.
+            if offset in tried:
+                return offset
+    return None
+
+
+def _occurrences(file: BinaryIO, marker: bytes, start: int, end: int) -> Iterator[int]:
+    for position in range(start, end, _SCAN_BYTES):
+        file.seek(position)
+        content = file.read(min(_SCAN_BYTES, end - position) + len(marker) - 1)
+        yield from (position + found.start() for found in re.finditer(re.escape(marker), content))
+
+
+def _is_zipped(file: BinaryIO) -> bool:
+    file.seek(0)
+    return file.read(len(_GZIP)) == _GZIP
+
+
 class _Stream:
     """The content of a file, inflated only as far as it is asked for."""
 
-    def __init__(self, file: BinaryIO):
-        self._file, self._size = file, file.seek(0, io.SEEK_END)
-        file.seek(0)
-        self._fetch: Callable[[int], bytes] = self._inflate if file.read(2) == _GZIP else file.read
-        self._zipped = self._fetch == self._inflate
-        file.seek(0)
+    def __init__(self, file: BinaryIO, start: int, strict: bool):
+        self._file, self._size, self._strict = file, file.seek(0, io.SEEK_END), strict
+        self._zipped = _is_zipped(file)
+        self._fetch: Callable[[int], bytes] = self._inflate if self._zipped else file.read
+        file.seek(start)
         self._ready = b""
         self._member = None
         self._member_start = 0
@@ -102,11 +163,16 @@ class _Stream:
 
     def next_record(self) -> int | None:
         """Pass the line ends between records. Gives the file offset of the next, or of its gzip member."""
+        gap = 0
         while not (rest := self._ready.lstrip(b"\r\n")):
-            self._ready = self._fetch(1024)
+            gap, self._ready = gap + len(self._ready), self._fetch(1024)
             if not self._ready:
-                return None
+                break
+        if self._strict and gap + len(self._ready) - len(rest) > len(b"\r\n\r\n"):
+            raise DamagedArchive(f"there are stray line ends before offset {self._file.tell()}")
         self._ready = rest
+        if not rest:
+            return None
         if not b"WARC/".startswith(rest[:5]):
             raise DamagedArchive(f"there is no record before offset {self._file.tell()}")
         return self._member_start if self._zipped else self._file.tell() - len(rest)

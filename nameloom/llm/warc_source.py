@@ -1,9 +1,10 @@
 """The ``warc`` format for ``spark.read`` and ``DataFrame.write``, as a Python data source.
 
-The reader packs whole files into partitions of even size. Filters on header columns are pushed into it and
-tested as soon as a record's headers are parsed. The block of a record that fails them, or whose payload
-is not among the columns, is never decoded: it is passed by seeking in plain files and in gzip members
-that state their length, as those written here do, and inflated and thrown away in other gzip files.
+The reader cuts large files into byte ranges and packs those and the small files into partitions of even
+size. Filters on header columns are pushed into it and tested as soon as a record's headers are parsed.
+The block of a record that fails them, or whose payload is not among the columns, is never decoded: it is
+passed by seeking in plain files and in gzip members that state their length, as those written here do,
+and inflated and thrown away in other gzip files.
 
 Paths are opened with PyArrow's file systems (local, HDFS, S3, GCS).
 """
@@ -18,7 +19,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import chain
+from itertools import chain, pairwise, starmap
 
 import pyarrow as pa
 from pyarrow import fs
@@ -28,7 +29,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nameloom.functions.python import ship_with_tasks
-from nameloom.llm.warc_format import DamagedArchive, Record, encode_record, read_records
+from nameloom.llm.warc_format import DamagedArchive, NestedArchive, Record, encode_record, read_range
 
 ship_with_tasks(__name__)
 
@@ -88,7 +89,9 @@ def read_warc(
     Spark does not tell a Python source which columns a query uses, so leave ``payload`` out here if it is not
     needed. A missing header is null, and the names in the two maps are in lower case. A folder without
     archives gives no rows. A damaged file fails the read, unless ``on_damage="skip"`` asks to go on with
-    the next file. A partition holds about ``partition_bytes`` of files, or one larger file.
+    the next file or range. A partition holds about ``partition_bytes``, and larger files are cut to that size.
+    A cut into a payload that is itself an archive of several megabytes fails the read; ``split=False`` reads
+    every file in one piece.
     """
     register(spark)
     reader = spark.read.format("warc").schema(", ".join(f"{name} {COLUMNS[name]}" for name in columns))
@@ -149,19 +152,20 @@ class WarcReader(datasource.DataSourceReader):
         return declined
 
     def partitions(self) -> list[datasource.InputPartition]:
-        files = sorted(self._files(), key=lambda file: (-file.size, file.path))
-        by_size = math.ceil(sum(file.size for file in files) / int(self._options.get("partition_bytes", 128 << 20)))
-        count = max(min(max(by_size, int(self._options.get("min_partitions", 1))), len(files)), 1)
+        files, target = self._files(), int(self._options.get("partition_bytes", 128 << 20))
+        ranges = [(file.path, start, end) for file in files for start, end in self._cut(file.size, target)]
+        by_size = math.ceil(sum(file.size for file in files) / target)
+        count = max(min(max(by_size, int(self._options.get("min_partitions", 1))), len(ranges)), 1)
         loads = [(0, number, []) for number in range(count)]
-        for file in files:
-            size, number, paths = loads[0]
-            paths.append(file.path)
-            heapq.heapreplace(loads, (size + file.size, number, paths))
-        return [datasource.InputPartition(paths) for _, _, paths in loads]
+        for path, start, end in sorted(ranges, key=lambda each: (each[1] - each[2], each)):
+            size, number, held = loads[0]
+            held.append((path, start, end))
+            heapq.heapreplace(loads, (size + end - start, number, held))
+        return [datasource.InputPartition(held) for _, _, held in loads]
 
     def read(self, partition: datasource.InputPartition) -> Iterator[pa.RecordBatch]:
         schema, rows, size = to_arrow_schema(self._schema), [], 0
-        for row in chain.from_iterable(map(self._rows, partition.value)):
+        for row in chain.from_iterable(starmap(self._rows, partition.value)):
             rows.append(row)
             size += len(row.get("payload", b"")) + 2048
             if size >= _BATCH_BYTES:
@@ -176,15 +180,21 @@ class WarcReader(datasource.DataSourceReader):
         found = system.get_file_info(fs.FileSelector(root, recursive=True))
         return [file for file in found if file.is_file and file.path.endswith((".warc", ".warc.gz"))]
 
-    def _rows(self, path: str) -> Iterator[dict]:
+    def _cut(self, size: int, target: int) -> Iterator[tuple[int, int]]:
+        pieces = max(round(size / target), 1) if self._options.get("split", "true").lower() == "true" else 1
+        return pairwise(size * piece // pieces for piece in range(pieces + 1))
+
+    def _rows(self, path: str, start: int, end: int) -> Iterator[dict]:
         system, _ = _locate(self._options["path"])
         readers = {**_FIELDS, "file": lambda _: path}
         wanted = [(name, readers[name]) for name in self._schema.names]
         try:
             with io.BufferedReader(system.open_input_file(path), 1 << 20) as file:
-                for record in read_records(file):
+                for record in read_range(file, start, end):
                     if all(_holds(condition, readers[name](record)) for name, condition in self._filters):
                         yield {name: read(record) for name, read in wanted}
+        except NestedArchive as error:
+            raise NestedArchive(f"{path}: {error}") from error
         except DamagedArchive as error:
             if self._options.get("on_damage", "fail") != "skip":
                 raise DamagedArchive(f"{path}: {error}") from error

@@ -5,6 +5,7 @@ import hashlib
 import io
 import random
 from datetime import UTC, datetime
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import datasource
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from nameloom.llm.archiving import archive_index, page_records
 from nameloom.llm.tables import SCHEMAS
-from nameloom.llm.warc_format import DamagedArchive, encode_record, read_records
+from nameloom.llm.warc_format import DamagedArchive, NestedArchive, encode_record, read_range, read_records
 from nameloom.llm.warc_source import WarcReader, read_warc, write_warc
 from tests.llm.samples import frame, with_clashes
 from tests.support.compare import assert_same
@@ -70,6 +71,44 @@ def test_a_file_that_is_cut_short_is_reported(kind):
         list(read_records(io.BytesIO(ARCHIVES[kind][:50_000])))
 
 
+def read_in_ranges(archive: bytes, cuts) -> list[tuple[int, bytes]]:
+    ranges = pairwise([0, *cuts, len(archive)])
+    return [(record.offset, record.payload) for each in ranges for record in read_range(io.BytesIO(archive), *each)]
+
+
+@pytest.mark.parametrize("kind", ARCHIVES)
+@pytest.mark.parametrize("size", [7, 100, 70_000])
+def test_ranges_of_any_size_give_each_record_once(kind, size):
+    found = read_in_ranges(ARCHIVES[kind], range(size, len(ARCHIVES[kind]), size))
+    assert [payload for _, payload in found] == [payload for _, _, payload in RECORDS]
+
+
+@pytest.mark.parametrize("compression", [None, 0])
+def test_no_cut_mistakes_an_archive_within_a_payload_for_records(compression):
+    # Level 0 leaves the inner gzip members visible in the file, as any level does with incompressible ones.
+    inner = encode_record({"WARC-Type": "resource"}, b"inner", compression) * 3
+    padding = b"" if compression is None else gzip.compress(b"")
+    archive = padding.join(encode_record({}, block, compression) for block in (inner, b"WARC/1.1\r\n", b"", inner))
+    whole = read_in_ranges(archive, [])
+    assert len(whole) == 4 and all(read_in_ranges(archive, [cut]) == whole for cut in range(1, len(archive)))
+
+
+def test_a_cut_into_a_long_inner_archive_fails_instead_of_giving_its_records(monkeypatch):
+    monkeypatch.setattr("nameloom.llm.warc_format._TRIAL_BYTES", 200)
+    for rest in (b"", PLAIN[0]):
+        with pytest.raises(NestedArchive, match="split=false"):
+            read_in_ranges(encode_record({}, INNER * 20, None) + rest, [100])
+
+
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
+    blocks = [NOISE[start : start + 500] for start in range(0, len(NOISE), 500)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(gzip.compress(encode_record({}, block, None)) for block in blocks))
+    for split, tasks in ((True, 8), (False, 1)):
+        records = read_warc(spark, tmp_path, ["payload"], partition_bytes=28_000, split=split)
+        rows = records.selectExpr("payload", "spark_partition_id() AS task").collect()
+        assert sorted(row.payload for row in rows) == sorted(blocks) and len({row.task for row in rows}) == tasks
+
+
 def test_files_are_packed_into_even_partitions_and_only_header_filters_are_taken(tmp_path):
     for number, size in enumerate([90, 50, 40, 30, 30, 30]):
         (tmp_path / f"{number}.warc").write_bytes(bytes(size))
