@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nameloom.llm.frames import Input, column, isolate, or_empty, restore
@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 # The sweeps that run as one query, between two tests for convergence.
 _SWEEPS_AT_A_TIME = 8
-# Up to this many cells are swept in one task, which spares a shuffle per dimension and sweep.
+# Up to this many cells are swept in one task, which spares two jobs per dimension and sweep. The sums are the same.
 _CELLS_PER_TASK = 1_000_000
 # A cell that is taken whole may ask for ever more. This keeps its weight finite.
 _MAX_WEIGHT = 1e12
@@ -41,6 +41,8 @@ class Tempered:
 
 # Relative weights by value. The key None stands for null and all values not named, which otherwise get nothing.
 Target = Mapping[str | None, float] | Tempered
+# Adds ``margin`` to the cells: the sum of an amount over all cells with the same value on one axis.
+_Margins = Callable[[DataFrame, int, Column], DataFrame]
 
 
 def mix_to_targets(
@@ -71,8 +73,7 @@ def mix_to_targets(
     )
     cells = work.groupBy("cell").agg(F.sum("tokens").alias("tokens"))
     fitted = rake(cells, list(targets.values()), token_share)
-    cell_bytes = F.octet_length(F.to_json("cell")) + 128
-    drawn = sized_lookup(work, fitted, "cell", spread_by=["draw"], row_bytes=cell_bytes)
+    drawn = sized_lookup(work, fitted, "cell", spread_by=["draw"], row_bytes=_row_bytes("cell"))
     probability = F.coalesce("probability", F.lit(0.0))
     results = {"tokens": "tokens", "probability": probability, "sampled": F.col("draw") < probability}
     return restore(drawn, documents, results)
@@ -87,22 +88,21 @@ def rake(
     """
     cells = materialize(cells.where("tokens > 0"))
     count, total = cells.selectExpr("count(*)", "coalesce(sum(tokens), 0)").first()
-
-    def placed(rows: DataFrame) -> DataFrame:
-        return rows.coalesce(1) if count <= _CELLS_PER_TASK else rows
-
+    with_margin = _margin_in_one_task if count <= _CELLS_PER_TASK else _margin_over_tasks
     axes = range(len(targets))
-    cells, supply = _with_shares(placed(cells), targets)
+    cells, supply = _with_shares(cells, targets, with_margin)
     budget, probability = min(token_share * total, supply), F.least("weight", F.lit(1.0))
     cells, gap = cells.withColumn("weight", F.lit(budget / max(total, 1))), 0.0
-    drawn = [F.sum(F.col("tokens") * probability).over(_same_value(axis)) / budget for axis in axes]
+    drawn = F.col("tokens") * probability / budget
     for _ in range(0, max_sweeps if budget > 0 else 0, _SWEEPS_AT_A_TIME):
-        cells = placed(cells)
         for axis in [*axes] * _SWEEPS_AT_A_TIME:
-            scaled = F.col("weight") * F.col(f"share_{axis}") / drawn[axis]
-            cells = cells.withColumn("weight", F.least(scaled, F.lit(_MAX_WEIGHT)))
-        gaps = F.array(*(F.abs(drawn[axis] - F.col(f"share_{axis}")) for axis in axes))
-        cells = materialize(cells.withColumn("gap", F.array_max(gaps)))
+            scaled = F.least(F.expr(f"weight * share_{axis} / margin"), F.lit(_MAX_WEIGHT))
+            cells = with_margin(cells, axis, drawn).withColumn("weight", scaled)
+        cells = cells.withColumn("gap", F.lit(0.0))
+        for axis in axes:
+            widest = F.expr(f"greatest(gap, abs(margin - share_{axis}))")
+            cells = with_margin(cells, axis, drawn).withColumn("gap", widest)
+        cells = materialize(cells)
         if (gap := cells.select(F.max("gap")).first()[0]) <= tolerance:
             break
     if gap > 100 * tolerance:
@@ -132,27 +132,39 @@ def _value(name: str, target: Target) -> Column:
     return value if isinstance(target, Tempered) else F.when(value.isin(list(target)), value)
 
 
-def _same_value(axis: int) -> WindowSpec:
-    return Window.partitionBy(f"value_{axis}")
+def _margin_in_one_task(cells: DataFrame, axis: int, amount: Column) -> DataFrame:
+    return cells.coalesce(1).withColumn("margin", F.sum(amount).over(Window.partitionBy(f"value_{axis}")))
+
+
+def _margin_over_tasks(cells: DataFrame, axis: int, amount: Column) -> DataFrame:
+    """By partial sums and a lookup, so the cells of one value, such as a main language's, never meet in a task."""
+    cells, value = materialize(cells.drop("margin")), f"value_{axis}"
+    margins = materialize(cells.groupBy(value).agg(F.sum(amount).alias("margin")))
+    return sized_lookup(cells, margins, value, spread_by=["cell"], row_bytes=_row_bytes(value))
 
 
-def _with_shares(cells: DataFrame, targets: Sequence[Target]) -> tuple[DataFrame, float]:
+def _row_bytes(values: str) -> Column:
+    return F.octet_length(F.to_json(values)) + 128
+
+
+def _with_shares(cells: DataFrame, targets: Sequence[Target], with_margin: _Margins) -> tuple[DataFrame, float]:
     """The wanted cells with each axis's value and its target share, and the largest sample that all can supply."""
     axes = range(len(targets))
-    supplies = [F.sum("tokens").over(_same_value(axis)) for axis in axes]
 
     def weight(axis: int, target: Target) -> Column:
         if isinstance(target, Tempered):
-            return supplies[axis] ** target.exponent
-        named = (F.when(F.col(f"value_{axis}").eqNullSafe(value), float(each)) for value, each in target.items())
+            return F.col("margin") ** target.exponent
+        named = (F.when(F.col("cell")[axis].eqNullSafe(value), float(each)) for value, each in target.items())
         return F.coalesce(*named, F.lit(0.0))
 
-    wanted = materialize(
-        cells.withColumns({f"value_{axis}": F.col("cell")[axis] for axis in axes})
-        .withColumns({f"share_{axis}": weight(axis, target) for axis, target in enumerate(targets)})
-        .where(" AND ".join(f"share_{axis} > 0" for axis in axes))
-        .withColumns({f"supply_{axis}": supplies[axis] for axis in axes})
-    )
+    # Each value is held in an array of its own, in which form a null equals a null.
+    cells = cells.withColumns({f"value_{axis}": F.slice("cell", axis + 1, 1) for axis in axes})
+    for axis, target in enumerate(targets):
+        cells = with_margin(cells, axis, F.col("tokens")).withColumn(f"share_{axis}", weight(axis, target))
+    cells = cells.where(" AND ".join(f"share_{axis} > 0" for axis in axes))
+    for axis in axes:
+        cells = with_margin(cells, axis, F.col("tokens")).withColumn(f"supply_{axis}", F.col("margin"))
+    wanted = materialize(cells)
     # Each cell holds its part of a value's supply, so summing by those parts counts every value's weight once.
     figures = (f"struct(sum(share_{n} * tokens / supply_{n}), min(supply_{n} / share_{n}))" for n in axes)
     totals, scarcest = zip(*wanted.selectExpr(*figures).first())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nameloom.llm.mixing import Tempered, keyword_topic, mix_to_targets, rake, word_count
 from tests.llm.samples import assert_clashes_survive, frame, texts_frame, with_clashes
 from tests.support.compare import assert_same
-from tests.support.plans import executed_plan
+from tests.support.plans import executed_plan, stage_figures
 
 SCHEMA = "doc_id long, source string, lang string, topic string, words long"
 
@@ -51,6 +51,19 @@ def test_raking_keeps_the_odds_ratio_of_the_corpus_in_one_task_or_many(spark, mo
     assert 900 * taken["ax"] + 100 * taken["ay"] == pytest.approx(50, abs=0.01)
 
 
+def test_many_cells_of_one_value_are_spread_over_tasks_and_raked_alike(spark, monkeypatch, like_a_cluster):
+    monkeypatch.setattr("nameloom.llm.mixing._SWEEPS_AT_A_TIME", 1)
+    cell = "array(string(id div 2), if(id % 10 = 0, 'de', NULL), string(id % 2)) AS cell"
+    cells, targets = spark.range(6000).selectExpr(cell, "1 + id % 7 AS tokens"), [Tempered(0.5), {"de": 1, None: 4}]
+    in_one_task, spread = rake(cells, targets, 0.1, max_sweeps=1).collect(), []
+    monkeypatch.setattr("nameloom.llm.mixing._CELLS_PER_TASK", 100)
+    stages = stage_figures(spark, lambda: spread.extend(rake(cells, targets, 0.1, max_sweeps=1).collect()))
+    found, expected = ({tuple(cell): share for cell, share in rows} for rows in (spread, in_one_task))
+    assert len(found) == 6000 and found == pytest.approx(expected)
+    large = [stage.rows_fetched for stage in stages if sum(stage.rows_fetched) >= 3000]
+    assert large and all(max(tasks) < 0.4 * sum(tasks) for tasks in large)
+
+
 def test_a_scarce_value_shrinks_the_sample_and_an_absent_one_is_left_out(spark):
     assert raked(spark, {"a": 1000, "b": 100}, [{"a": 1, "b": 1, "c": 5}], 0.9) == pytest.approx({"a": 0.1, "b": 1.0})
 
