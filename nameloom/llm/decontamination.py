@@ -8,8 +8,9 @@ whole item, by longest common subsequence of words and for the item's answer.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nameloom.functions.python import batch_function, broadcast_object, ship_with_tasks
-from nameloom.llm.frames import Input, isolate, or_empty, restore
+from nameloom.llm.frames import Input, hashable_columns, isolate, or_empty, restore
 from nameloom.llm.latent_space import STRIP_WORDS, LatentSpace, Strips, fit_latent_space
 from nameloom.llm.shingles import run_hashes
 from nameloom.llm.words import WordScanner, each_text, in_chunks
+from nameloom.operators.joins import sized_lookup
 from nameloom.sources.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -77,8 +79,9 @@ def find_benchmark_items(
     to end in its answer. A match gives the item, the cosine, the shares of the item found in order
     (``subsequence``) and at all (``coverage``), and ``has_answer``. Of an item's occurrences the fullest counts.
 
-    The documents are not shuffled. The items are broadcast, in blocks of about ``block_chars`` characters
-    with one pass each. ``space`` is fitted to all documents and items unless it is given.
+    The items are broadcast, in blocks of about ``block_chars`` characters with one pass over the texts each.
+    With several blocks, only the matches are stored in between, and are joined to the documents at the end.
+    ``space`` is fitted to all documents and items unless it is given.
 
     Null and empty texts match nothing, on either side, and an empty benchmark leaves all documents clean.
     Items with one id, null or not, give one match. Documents are judged one by one, repeated or not.
@@ -88,15 +91,16 @@ def find_benchmark_items(
         or_empty("text").alias("text"),
         or_empty(F.lit(None) if answer is None else answer).alias("answer"),
     ).distinct()
-    work = isolate(documents, text=or_empty(text), matches=F.array().cast(_MATCHES))
+    work = isolate(documents, text=or_empty(text))
     space = space or fit_latent_space(work.select("text").union(items.select("text")))
     size = items.select(F.sum(F.length("text") + F.length("answer") + 100)).first()[0] or 0
     blocks = math.ceil(size / block_chars)
-    for block in range(blocks):
-        chosen = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow()
-        found = _search(documents, BenchmarkIndex(chosen, space, evidence))
-        work = (materialize(work) if block else work).withColumn("found", found)
-        work = work.withColumn("matches", F.concat("matches", "found")).drop("found")
+    chosen = (items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block) for block in range(blocks))
+    searches = (_search(documents, BenchmarkIndex(block.toArrow(), space, evidence)) for block in chosen)
+    if blocks > 1:
+        work = _with_stored_matches(work, searches)
+    else:
+        work = work.withColumn("matches", next(searches, F.array().cast(_MATCHES)))
     return restore(work, documents, {"contaminated": F.size("matches") > 0, "matches": F.sort_array("matches")})
 
 
@@ -215,5 +219,22 @@ def _search(documents: DataFrame, index: BenchmarkIndex) -> Column:
     return batch_function(lambda texts: shared().search(texts), _MATCHES)("text")
 
 
+def _with_stored_matches(work: DataFrame, searches: Iterable[Column]) -> DataFrame:
+    """Add the ``matches`` of all searches. Each runs as a job of its own, so a task holds one block at a time."""
+    texts, digest = work.select("text"), F.sha2("text", 256).alias("digest")
+
+    def hits(search: Column) -> DataFrame:
+        found = texts.withColumn("found", search).where("size(found) > 0")
+        return materialize(found.select(digest, "found").dropDuplicates(["digest"]))
+
+    by_text = reduce(DataFrame.union, map(hits, searches)).groupBy("digest")
+    stored = materialize(by_text.agg(F.flatten(F.collect_list("found")).alias("matches")))
+    row_bytes = 128 + 64 * F.size("matches")
+    matched = sized_lookup(
+        work.select("*", digest), stored, "digest", spread_by=hashable_columns(work), row_bytes=row_bytes
+    )
+    return matched.withColumn("matches", F.coalesce("matches", F.array().cast(_MATCHES)))
+
+
 def _share_a_run(first: np.ndarray, second: np.ndarray, length: int) -> bool:
     return not set(run_hashes(first, length).tolist()).isdisjoint(run_hashes(second, length).tolist())

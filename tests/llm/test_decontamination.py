@@ -57,6 +57,12 @@ def test_copies_are_found_and_clean_documents_left_alone_in_any_number_of_blocks
     assert found_items(spark, texts, list(enumerate(ITEMS)), block_chars=3000) == expected
 
 
+def test_copies_of_a_text_get_its_matches_from_all_blocks_once(spark, space, like_a_cluster):
+    texts = [None, "", CLEAN[0], *["\n".join(ITEMS)] * 40]
+    found = found_items(spark, texts, list(enumerate(ITEMS)), space=space, block_chars=3000)
+    assert found == [[]] * 3 + [list(range(len(ITEMS)))] * 40
+
+
 def test_retrieval_finds_nearly_all_paraphrases_that_checking_every_passage_finds(space):
     items = pa.table({"item_id": range(len(ITEMS)), "text": ITEMS, "answer": [""] * len(ITEMS)})
     texts = pa.array([planted(PROSE.edited(item, len(item.split()) // 5)) for item in ITEMS * 8])
