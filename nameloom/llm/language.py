@@ -25,7 +25,7 @@ from nameloom.llm.frames import Input, hashable_columns, isolate, or_empty, rest
 from nameloom.llm.html_blocks import without_huge_references
 from nameloom.llm.totals import total_over_tasks
 from nameloom.llm.words import STANDS_ALONE, WordScanner, each_text, in_chunks
-from nameloom.operators.joins import lookup, sized_lookup
+from nameloom.operators.joins import sized_lookup
 from nameloom.sources.scratch import collect_bounded, materialize
 
 ship_with_tasks(__name__)
@@ -149,7 +149,7 @@ def identify_languages(
         return scored.withColumn("votes", _shares("likelihoods"))
 
     priors = materialize(_host_priors(with_votes(work), classes, smoothing))
-    sized = F.length("host") + 8 * len(classes) + 64
+    sized = _row_bytes("host", classes)
     judged = with_votes(sized_lookup(work, priors, "host", spread_by=hashable_columns(work), row_bytes=sized))
     declared_class = F.when(F.col("declared").isin(*classes), F.col("declared")).when(
         F.isnotnull("declared"), UNDETERMINED
@@ -203,7 +203,9 @@ def _host_priors(voted: DataFrame, classes: Sequence[str], smoothing: float) ->
     corpus_votes = [votes or 0.0 for votes in hosts.select(total).first()[0]]
     table = hosts.withColumns({"corpus_votes": F.lit(corpus_votes), "pseudo_votes": F.lit([1.0] * len(classes))})
     for level in ("domain", "suffix"):
-        table = lookup(table, hosts.groupBy(level).agg(total.alias(f"{level}_votes")), level)
+        votes = materialize(hosts.groupBy(level).agg(total.alias(f"{level}_votes")))
+        row_bytes = _row_bytes(level, classes)
+        table = sized_lookup(table, votes, level, spread_by=["host"], row_bytes=row_bytes, counted=hosts)
     # Each level passes down only what the level below does not hold itself, so no vote counts twice.
     for above, below in (("corpus_votes", "suffix_votes"), ("suffix_votes", "domain_votes"), ("domain_votes", "votes")):
         table = table.withColumn("rest", F.zip_with(_without(above, below), "pseudo_votes", lambda a, b: a + b))
@@ -217,6 +219,10 @@ def _host_priors(voted: DataFrame, classes: Sequence[str], smoothing: float) ->
     )
 
 
+def _row_bytes(name: str, classes: Sequence[str]) -> Column:
+    return F.octet_length(name) + 8 * len(classes) + 64
+
+
 def _shares(weights: str, scale: float = 1.0) -> Column:
     """The array scaled so that it sums to ``scale``."""
     return F.aggregate(

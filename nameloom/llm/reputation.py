@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from nameloom.llm.addresses import host_suffix, registered_domain, url_host, url_path
 from nameloom.llm.frames import Input, column, isolate, restore
-from nameloom.operators.joins import lookup, sized_lookup
+from nameloom.operators.joins import sized_lookup
 from nameloom.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -103,7 +103,9 @@ def host_reputations(pages: DataFrame, credibility: float = 0.95) -> DataFrame:
     for level, parents, strength in reversed(below):
         # The prior is the parent's mean without this member's own pages, which would otherwise count twice.
         prior = F.expr("(alpha - say * bad) / (alpha + beta - say * labelled)")
-        posterior = lookup(level, posterior.select(*parents, "alpha", "beta"), *parents).withColumns(
+        above, member = materialize(posterior.select(*parents, "alpha", "beta")), _LEVELS[-len(parents) - 1]
+        row_bytes = F.octet_length(F.concat(*parents)) + 96
+        posterior = sized_lookup(level, above, *parents, spread_by=[member], row_bytes=row_bytes).withColumns(
             {"alpha": strength * prior + F.col("bad"), "beta": strength * (1 - prior) + F.expr("labelled - bad")}
         )
     bound = beta_lower_bound(F.col("alpha"), F.col("beta"), credibility)
