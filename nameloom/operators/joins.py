@@ -12,6 +12,8 @@ from nameloom.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 16 << 20
 _MAX_FILTER_WORDS = 1 << 22
+# The pieces of a hot key are placed by hash, so several can meet in a task. Small ones even that out.
+_PIECES_PER_PARTITION = 4
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
@@ -45,7 +47,8 @@ def salted_lookup(
     # No key beyond the first ``partitions`` can fill a partition, and that limit bounds the broadcast.
     counts = (counted or rows).groupBy(key_hash.alias("_key_hash")).count()
     counts = counts.orderBy(F.desc("count"), "_key_hash").limit(partitions)
-    pieces = counts.selectExpr("_key_hash", f"ceil({partitions} * count / sum(count) OVER ()) AS _pieces")
+    all_pieces = _PIECES_PER_PARTITION * partitions
+    pieces = counts.selectExpr("_key_hash", f"ceil({all_pieces} * count / sum(count) OVER ()) AS _pieces")
     count = F.coalesce("_pieces", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
