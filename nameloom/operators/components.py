@@ -5,7 +5,8 @@ that it is known to reach, and the edges are rewritten between representatives.
 the vertices is expected to go each time, so the number of steps is logarithmic even for long chains.
 
 "Known to reach" means within the slice of edges that a task holds anyway, which usually collapses far
-more than direct neighbours would. No step gathers a vertex's neighbours, so hubs do no harm.
+more than direct neighbours would. No step gathers a vertex's neighbours, and the joins on a hub or on a
+giant component's representative are salted.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nameloom.functions.python import ship_with_tasks
-from nameloom.operators.joins import lookup
+from nameloom.operators.joins import salted_lookup, sized_lookup
 from nameloom.sources.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -41,21 +42,18 @@ def connected_components(edges: DataFrame, slice_edges: int = 500_000) -> DataFr
             .agg(F.min_by("representative", "rank").alias("representative"))
         )
         levels.append(chosen)
-        for end in ("a", "b"):
-            renaming = chosen.withColumnRenamed("vertex", end)
-            edges = lookup(edges, renaming, end).drop(end).withColumnRenamed("representative", end)
-        edges = materialize(_simple(edges))
+        renamed = _represented(_represented(edges, edges, "a", chosen), edges, "b", chosen)
+        edges = materialize(_simple(renamed.selectExpr("new_a AS a", "new_b AS b")))
 
     members = levels.pop()
     for level in reversed(levels):
-        above = members.toDF("representative", "final")
         members = materialize(
-            lookup(level, above, "representative").selectExpr(
-                "vertex", "coalesce(final, representative) AS representative"
+            _represented(level, level, "representative", members).selectExpr(
+                "vertex", "coalesce(new_representative, representative) AS representative"
             )
         )
     components = members.groupBy("representative").agg(F.expr("min(vertex) AS smallest"), F.expr("count(*) AS size"))
-    return lookup(members, components, "representative").drop("representative")
+    return salted_lookup(members, components, "representative", spread_by=["vertex"]).drop("representative")
 
 
 def smallest_reached(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -68,6 +66,13 @@ def smallest_reached(count: int, left: np.ndarray, right: np.ndarray) -> np.ndar
     return root
 
 
+def _represented(rows: DataFrame, stored: DataFrame, vertex: str, chosen: DataFrame) -> DataFrame:
+    """Add ``new_<vertex>``, that column's ``chosen`` representative, to ``rows`` that extend a ``stored`` table."""
+    names = chosen.toDF(vertex, f"new_{vertex}")
+    row_bytes = F.octet_length(F.concat_ws("", *names.columns)) + 64
+    return sized_lookup(rows, names, vertex, spread_by=stored.columns, row_bytes=row_bytes, counted=stored)
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nameloom.functions.times import expiry_status
-from nameloom.operators.joins import lookup
+from nameloom.operators.joins import salted_lookup
 from nameloom.operators.labels import with_label
 from nameloom.operators.registry import SHOWN_LABEL
 from nameloom.protocol import ETH_NODE, ROOT_NODE
@@ -46,7 +46,7 @@ def inherited_status(edges: DataFrame, expiries: DataFrame, as_of: datetime) ->
     subnames = chains.selectExpr("node", "above AS top_node", "steps AS levels_below")
     return (
         tops.selectExpr("top_node AS node", "top_node", "0 AS levels_below", "expires_at")
-        .unionByName(lookup(subnames, tops, "top_node", how="inner"))
+        .unionByName(_with_ancestor(subnames, tops, "top_node"))
         .withColumn("status", expiry_status("expires_at", as_of))
     )
 
@@ -71,7 +71,7 @@ def subtree_sizes(edges: DataFrame) -> DataFrame:
         reports.append(sent)
         jumps = senders.selectExpr("node AS above", "above AS further")
         senders = materialize(
-            lookup(senders, jumps, "above", how="inner")
+            _with_ancestor(senders, jumps, "above")
             .join(_add_up(sent), "node", "left")
             .selectExpr(
                 "node",
@@ -84,6 +84,11 @@ def subtree_sizes(edges: DataFrame) -> DataFrame:
     return _add_up(reduce(DataFrame.union, reports)).where("in_tree").drop("in_tree")
 
 
+def _with_ancestor(nodes: DataFrame, ancestors: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Most nodes hang below a few ancestors, such as ``eth``, so those are salted."""
+    return salted_lookup(nodes, ancestors, key, spread_by=["node"], how=how)
+
+
 def _add_up(reports: DataFrame) -> DataFrame:
     """Sum the reports per node. Only the nodes of the tree have one of height 0: their own."""
     return reports.groupBy("node").agg(
@@ -100,14 +105,14 @@ def _climb(edges: DataFrame) -> DataFrame:
     Gives that parent as ``above``, the ``steps`` to it, and the ``path`` values on the way joined by dots.
     """
     start = edges.selectExpr("node", "parent_node AS above", "1 AS steps", "path")
-    chains = materialize(lookup(start, edges.selectExpr("node AS above", "true AS goes_on"), "above"))
+    chains = materialize(_with_ancestor(start, edges.selectExpr("node AS above", "true AS goes_on"), "above", "left"))
     arrived = chains.where("goes_on IS NULL")
     while not (under_way := chains.where("goes_on")).isEmpty():
         uppers = arrived.unionByName(under_way).selectExpr(
             "struct(above, steps, path, goes_on) AS upper", "node AS above"
         )
         chains = materialize(
-            lookup(under_way, uppers, "above", how="inner").selectExpr(
+            _with_ancestor(under_way, uppers, "above").selectExpr(
                 "node",
                 "upper.above",
                 "steps + upper.steps AS steps",

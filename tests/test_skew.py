@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nameloom.jobs import JOBS
+from nameloom.operators import trees
 from nameloom.operators.components import connected_components
 from nameloom.operators.joins import as_of_join, lookup
 from nameloom.operators.sequences import CHUNK, Chunks
@@ -124,6 +125,24 @@ def test_components_of_a_long_chain_a_hub_and_pairs_over_several_steps(spark, co
     assert_same(connected_components(frame, slice_edges=16), expected)
 
 
+def test_a_hub_and_its_component_are_split_without_adaptive_execution(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    edges, rows = spark.range(6001).selectExpr("id AS a", "3000L AS b"), []
+    stages = stage_figures(spark, lambda: rows.extend(rows_of(connected_components(edges))))
+    assert_same(rows, [(vertex, 0, 6001) for vertex in range(6001)])
+    large = [stage.rows_fetched for stage in stages if sum(stage.rows_fetched) >= 3000]
+    assert large and all(max(tasks) < 0.25 * sum(tasks) for tasks in large)
+
+
+def test_a_parent_of_nearly_all_nodes_is_split_without_adaptive_execution(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    edges, rows = spark.range(6001).selectExpr("string(id) AS node", "if(id = 0, 'top', '0') AS parent_node"), []
+    stages = stage_figures(spark, lambda: rows.extend(rows_of(trees.subtree_sizes(edges))))
+    assert_same(rows, [("0", 6000, 6000, 1), *((str(leaf), 0, 0, 0) for leaf in range(1, 6001))])
+    large = [stage.rows_fetched for stage in stages if sum(stage.rows_fetched) >= 3000]
+    assert large and all(max(tasks) < 0.25 * sum(tasks) for tasks in large)
+
+
 @pytest.mark.parametrize(
     "name",
     ["resolutions_table", "registration_periods", "token_holders", "transactions_with_names", "lookalike_labels"],
