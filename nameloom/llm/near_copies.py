@@ -12,7 +12,7 @@ from nameloom.llm.frames import Input, column, isolate, or_empty, restore
 from nameloom.llm.set_comparison import count_links
 from nameloom.llm.shingles import sketched
 from nameloom.operators.components import connected_components
-from nameloom.operators.joins import lookup, salted_lookup, sized_lookup
+from nameloom.operators.joins import salted_lookup, sized_lookup
 from nameloom.sources.scratch import materialize
 
 
@@ -99,7 +99,8 @@ def _classify(documents: DataFrame, doc_id: str, text: Input, similarity: Simila
         .selectExpr("digest", "key", "copies", "links", "coalesce(smallest, set_no) AS class_no")
     )
     classes = related.groupBy("class_no").agg(F.min("key").alias("class_key"), F.sum("copies").alias("class_size"))
-    verdicts = lookup(related, classes, "class_no").select("digest", "class_key", "class_size", "links")
+    verdicts = salted_lookup(related, classes, "class_no", spread_by=["digest"])
+    verdicts = verdicts.select("digest", "class_key", "class_size", "links")
     return salted_lookup(rows.select("key", "digest"), verdicts, "digest", spread_by=["key"]).selectExpr(
         "key",
         "coalesce(class_key, key) AS class_key",
