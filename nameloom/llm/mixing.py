@@ -57,9 +57,11 @@ def mix_to_targets(
     """Add each document's ``tokens``, its calibrated ``probability`` and whether it is ``sampled``.
 
     ``targets`` maps columns to the shares that their values should have of the sampled tokens. The sample
-    is expected to hold ``token_share`` of all tokens, or less if some value could not supply its share of
-    that: no document is drawn twice. If the targets contradict each other, a warning gives the gap and
-    the last column's are met best. A target for a value without tokens is shared out among the others.
+    is expected to hold ``token_share`` of all tokens, or all those of the wanted values if these have fewer.
+    No document is drawn twice, so a value that cannot supply its share is taken whole, the other values of
+    its column make up the rest in proportion to their targets, and a warning gives the shortfall. If the
+    targets contradict each other, the sample keeps its size, a warning gives the gap and the last column's
+    are met best. A target for a value without tokens is shared out among the others.
 
     The draw is a hash of ``draw_by`` and ``seed``, so it is the same in every run and retry, and rows that are
     equal in those columns, null or not, share their fate. A null or negative token count is 0, and a
@@ -90,21 +92,36 @@ def rake(
     count, total = cells.selectExpr("count(*)", "coalesce(sum(tokens), 0)").first()
     with_margin = _margin_in_one_task if count <= _CELLS_PER_TASK else _margin_over_tasks
     axes = range(len(targets))
-    cells, supply = _with_shares(cells, targets, with_margin)
-    budget, probability = min(token_share * total, supply), F.least("weight", F.lit(1.0))
-    cells, gap = cells.withColumn("weight", F.lit(budget / max(total, 1))), 0.0
+    cells = _with_demand(cells, targets, with_margin)
+    budget = min(token_share * total, cells.select(F.sum("tokens")).first()[0] or 0)
+    if budget < token_share * total:
+        log.warning("the wanted values hold only %d of the %.0f tokens asked for", budget, token_share * total)
+    if budget <= 0:
+        return cells.select("cell", F.lit(0.0).alias("probability"))
+    for axis in axes:
+        cells = _with_share(cells, axis, budget)
+    whole, probability = F.expr(" OR ".join(f"whole_{axis}" for axis in axes)), F.least("weight", F.lit(1.0))
+    cells, gap = cells.withColumn("weight", F.when(whole, _MAX_WEIGHT).otherwise(budget / total)), 0.0
     drawn = F.col("tokens") * probability / budget
-    for _ in range(0, max_sweeps if budget > 0 else 0, _SWEEPS_AT_A_TIME):
-        for axis in [*axes] * _SWEEPS_AT_A_TIME:
-            scaled = F.least(F.expr(f"weight * share_{axis} / margin"), F.lit(_MAX_WEIGHT))
-            cells = with_margin(cells, axis, drawn).withColumn("weight", scaled)
+
+    def with_gap(cells: DataFrame) -> tuple[DataFrame, float]:
         cells = cells.withColumn("gap", F.lit(0.0))
         for axis in axes:
             widest = F.expr(f"greatest(gap, abs(margin - share_{axis}))")
             cells = with_margin(cells, axis, drawn).withColumn("gap", widest)
         cells = materialize(cells)
-        if (gap := cells.select(F.max("gap")).first()[0]) <= tolerance:
+        return cells, cells.select(F.max("gap")).first()[0]
+
+    for _ in range(0, max_sweeps, _SWEEPS_AT_A_TIME):
+        for axis in [*axes] * _SWEEPS_AT_A_TIME:
+            scaled = F.least(F.expr(f"weight * share_{axis} / margin"), F.lit(_MAX_WEIGHT))
+            cells = with_margin(cells, axis, drawn).withColumn("weight", F.when(whole, _MAX_WEIGHT).otherwise(scaled))
+        cells, gap = with_gap(cells)
+        if gap <= tolerance:
             break
+    if gap > tolerance:
+        # Shares that are not met must not change the size of the sample.
+        cells, gap = with_gap(cells.withColumn("weight", F.col("weight") * _fill_factor(cells, "weight", budget)))
     if gap > 100 * tolerance:
         log.warning("the corpus cannot meet all targets at once; a share is off by %.1f points", 100 * gap)
     return cells.select("cell", probability.alias("probability"))
@@ -147,8 +164,8 @@ def _row_bytes(values: str) -> Column:
     return F.octet_length(F.to_json(values)) + 128
 
 
-def _with_shares(cells: DataFrame, targets: Sequence[Target], with_margin: _Margins) -> tuple[DataFrame, float]:
-    """The wanted cells with each axis's value and its target share, and the largest sample that all can supply."""
+def _with_demand(cells: DataFrame, targets: Sequence[Target], with_margin: _Margins) -> DataFrame:
+    """The wanted cells with each axis's value, its ``supply`` of tokens and its ``demand``, the target per token."""
     axes = range(len(targets))
 
     def weight(axis: int, target: Target) -> Column:
@@ -160,13 +177,34 @@ def _with_shares(cells: DataFrame, targets: Sequence[Target], with_margin: _Marg
     # Each value is held in an array of its own, in which form a null equals a null.
     cells = cells.withColumns({f"value_{axis}": F.slice("cell", axis + 1, 1) for axis in axes})
     for axis, target in enumerate(targets):
-        cells = with_margin(cells, axis, F.col("tokens")).withColumn(f"share_{axis}", weight(axis, target))
-    cells = cells.where(" AND ".join(f"share_{axis} > 0" for axis in axes))
+        cells = with_margin(cells, axis, F.col("tokens")).withColumn(f"target_{axis}", weight(axis, target))
+    cells = cells.where(" AND ".join(f"target_{axis} > 0" for axis in axes))
     for axis in axes:
         cells = with_margin(cells, axis, F.col("tokens")).withColumn(f"supply_{axis}", F.col("margin"))
-    wanted = materialize(cells)
-    # Each cell holds its part of a value's supply, so summing by those parts counts every value's weight once.
-    figures = (f"struct(sum(share_{n} * tokens / supply_{n}), min(supply_{n} / share_{n}))" for n in axes)
-    totals, scarcest = zip(*wanted.selectExpr(*figures).first())
-    shares = {f"share_{axis}": F.col(f"share_{axis}") / totals[axis] for axis in axes}
-    return wanted.withColumns(shares), min((total or 0) * (least or 0) for total, least in zip(totals, scarcest))
+    return materialize(cells.withColumns({f"demand_{axis}": F.expr(f"target_{axis} / supply_{axis}") for axis in axes}))
+
+
+def _with_share(cells: DataFrame, axis: int, budget: float) -> DataFrame:
+    """Add each value's ``share`` of the budget on one axis, and whether it is so scarce that it is taken ``whole``."""
+    tokens, demand = F.col("tokens"), F.col(f"demand_{axis}")
+    asked = demand * budget / cells.select(F.sum(tokens * demand)).first()[0]
+    shortfall = cells.select(F.sum(tokens * F.greatest(asked - 1, F.lit(0.0)))).first()[0]
+    if round(shortfall):
+        message = "scarce values of target %d are taken whole and fall %.0f tokens short, which the others make up"
+        log.warning(message, axis + 1, shortfall)
+    taken = F.least(demand * _fill_factor(cells, f"demand_{axis}", budget) if shortfall else asked, F.lit(1.0))
+    return cells.withColumns({f"share_{axis}": taken * F.col(f"supply_{axis}") / budget, f"whole_{axis}": taken == 1})
+
+
+def _fill_factor(cells: DataFrame, rate: str, budget: float) -> float:
+    """The factor on ``rate`` at which the cells yield ``budget`` tokens, when none yields more than it has.
+
+    Each pass takes whole the cells that the factor so far exhausts, and raises it for the others to fill the rest.
+    """
+    tokens, factor = F.col("tokens"), 0.0
+    while True:
+        whole = F.col(rate) * factor >= 1
+        taken, rest = cells.select(F.sum(F.when(whole, tokens)), F.sum(F.when(~whole, tokens * F.col(rate)))).first()
+        if not rest or (raised := (budget - (taken or 0)) / rest) <= factor:
+            return factor
+        factor = raised

@@ -64,8 +64,35 @@ def test_many_cells_of_one_value_are_spread_over_tasks_and_raked_alike(spark, mo
     assert large and all(max(tasks) < 0.4 * sum(tasks) for tasks in large)
 
 
-def test_a_scarce_value_shrinks_the_sample_and_an_absent_one_is_left_out(spark):
-    assert raked(spark, {"a": 1000, "b": 100}, [{"a": 1, "b": 1, "c": 5}], 0.9) == pytest.approx({"a": 0.1, "b": 1.0})
+def test_a_scarce_value_is_taken_whole_and_an_absent_one_is_left_out(spark, caplog):
+    assert raked(spark, {"a": 1000, "b": 100}, [{"a": 1, "b": 1, "c": 5}], 0.9) == pytest.approx({"a": 0.89, "b": 1.0})
+    assert "395 tokens short" in caplog.text
+
+
+@pytest.mark.parametrize("source", ["letters", None])
+def test_a_source_of_one_document_does_not_shrink_the_sample(spark, source):
+    rows = [(n, "web" if n % 5 else "books", "en" if n % 3 else "de", None, 1000) for n in range(300)]
+    table = frame(spark, [*rows, (300, source, "en", None, 1)], SCHEMA)
+    mixed = mix_to_targets(table, {"lang": Tempered(0.7), "source": Tempered(0.5)}, "words").toPandas()
+    expected = mixed.tokens * mixed.probability
+    assert expected.sum() == pytest.approx(mixed.tokens.sum() / 2)
+    assert mixed.probability[mixed.doc_id == 300].tolist() == [1.0]
+    assert expected[mixed.source == "web"].sum() == pytest.approx(2 * expected[mixed.source == "books"].sum())
+
+
+def test_making_up_a_shortfall_may_exhaust_further_values(spark):
+    taken = raked(spark, {"a": 10, "b": 220, "c": 770, "d": 1000}, [{"a": 1, "b": 1, "c": 1, "d": 2}], 0.5)
+    assert taken == pytest.approx({"a": 1.0, "b": 1.0, "c": 1 / 3, "d": 0.77 * 2 / 3})
+
+
+def test_a_scarce_value_that_overfills_another_target_leaves_the_size_of_the_sample(spark, caplog):
+    taken = raked(spark, {"ax": 100, "by": 900}, [Tempered(0), Tempered(1)], 0.5)
+    assert taken == pytest.approx({"ax": 1.0, "by": 4 / 9}) and "off by 10.0 points" in caplog.text
+
+
+def test_too_few_wanted_tokens_are_all_taken_and_reported(spark, caplog):
+    assert raked(spark, {"a": 30, "b": 70, "c": 900}, [{"a": 1, "b": 1}], 0.5) == pytest.approx({"a": 1.0, "b": 1.0})
+    assert "only 100 of the 500 tokens" in caplog.text
 
 
 def test_contradictory_targets_are_reported(spark, caplog):
