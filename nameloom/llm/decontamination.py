@@ -3,6 +3,9 @@
 Every passage of every document is compared by cosine with the passages of the benchmark items, in a
 latent space fitted to the whole corpus. The text around a close passage is then checked against the
 whole item, by longest common subsequence of words and for the item's answer.
+
+A short quote or a thinly spread paraphrase can pass that check without making any passage close. So an
+index of the items' words and runs adds every stretch that could pass, whatever its cosine.
 """
 
 from __future__ import annotations
@@ -29,6 +32,9 @@ ship_with_tasks(__name__)
 
 _PASSAGE_WORDS = 2 * STRIP_WORDS
 _SCORES_AT_A_TIME = 1 << 18
+# Items are looked up in groups of this size, which bounds the hits that one word of a text can have at a time.
+_ITEMS_AT_A_TIME = 256
+_FILTER_BITS = 18
 _MATCHES = "array<struct<item_id: long, cosine: double, subsequence: double, coverage: double, has_answer: boolean>>"
 _MATCH = pa.struct(
     {
@@ -46,12 +52,17 @@ class Evidence:
     """What it takes for a stretch of text to count as a benchmark item.
 
     A passage is a candidate if its cosine with a passage of the item reaches ``min_cosine``. A short item
-    cannot fill a passage, so holding ``min_containment`` of the item's vector is enough as well.
+    cannot fill a passage, so holding ``min_containment`` of the item's vector is enough as well. Whatever
+    its cosine, so is any stretch that could reach ``min_run`` or ``min_coverage``.
 
     A candidate matches if it shares ``min_run`` consecutive words with the item. Otherwise it must hold
     ``min_coverage`` of the item's words, weighted by rarity, and have ``min_subsequence`` of them in order,
     or only ``min_subsequence_with_answer`` if the answer stands there too. In any case at least
     ``min_words`` words must be in order, so shorter items, which occur by chance, match nothing.
+
+    A stretch many times as long as a short item can hold its common words in order by chance, too. So without
+    a close passage, the match must lie within the room that an edited copy takes: three times the item's
+    length, and at least a passage more than the item.
     """
 
     min_cosine: float = 0.4
@@ -127,13 +138,83 @@ class _Item:
         """How far from its expected place an edited copy of the item may reach."""
         return _PASSAGE_WORDS + len(self.words) // 4
 
+    @property
+    def span(self) -> int:
+        """The length of the stretches that are checked for the item. One begins every ``slack`` words."""
+        return len(self.words) + len(self.answer) + 3 * self.slack
+
+    @property
+    def room(self) -> int:
+        """How many words an edited copy of the item may take up."""
+        return max(3 * len(self.words), len(self.words) + self.slack)
+
+
+class _Clues:
+    """An inverted index of some items' words and runs, which finds every stretch that could match one of them.
+
+    A word scores its share of the item's weight, and a run of ``min_run`` words scores 1. An item's commonest
+    words are not looked up but taken as present, so a stretch's score is never less than its coverage.
+    """
+
+    def __init__(self, items: Sequence[_Item], space: LatentSpace, evidence: Evidence):
+        keys, scores, needed = [], [], []
+        for item in items:
+            words, counts = np.unique(item.words, return_counts=True)
+            rarity = space.weights(words)
+            order = np.argsort(rarity)
+            shares = np.maximum((rarity * counts)[order] / (rarity @ counts), 0)
+            common = np.cumsum(shares) < evidence.min_coverage / 2
+            runs = np.unique(run_hashes(item.words, evidence.min_run))
+            keys.append(np.append(words[order][~common], runs))
+            scores.append(np.append(shares[~common], np.ones(len(runs))))
+            # A little less, so that rounding never rules a stretch out.
+            needed.append(min(evidence.min_coverage - shares[common].sum(), 1) - 1e-4)
+        order = np.argsort(np.concatenate(keys))
+        self._keys, self._scores = np.concatenate(keys)[order], np.concatenate(scores)[order]
+        self._numbers = np.repeat(np.arange(len(items)), [len(each) for each in keys])[order]
+        self._needed = np.array(needed)
+        self._slacks, self._spans = np.array([(item.slack, item.span) for item in items]).T
+        self._filter = np.zeros(1 << _FILTER_BITS, bool)
+        self._filter[_filter_slots(self._keys)] = True
+
+    def places(self, words: np.ndarray, runs: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The text, the item and the position at which it would start, for each stretch that scores enough."""
+        marks, before = self._hits(words, runs)
+
+        def enough(numbers: np.ndarray, rows: np.ndarray, begins: np.ndarray) -> np.ndarray:
+            ends = np.minimum(begins + self._spans[numbers], bounds[rows + 1])
+            first, last = (marks.searchsorted(numbers * len(words) + edge) for edge in (begins, ends))
+            return np.flatnonzero(before[last] - before[first] >= self._needed[numbers])
+
+        numbers, positions = np.divmod(marks, len(words))
+        rows = bounds.searchsorted(positions, "right") - 1
+        # A stretch scores no more than one that begins at its first hit, which rules out nearly all hits.
+        hits = enough(numbers, rows, positions)
+        offsets, slacks = positions[hits] - bounds[rows[hits]], self._slacks[numbers[hits]]
+        earliest = np.maximum((offsets - self._spans[numbers[hits]]) // slacks + 1, 0)
+        which, steps = _ranges(earliest, offsets // slacks + 1)
+        numbers, rows, slacks = numbers[hits[which]], rows[hits[which]], slacks[which]
+        begins = bounds[rows] + steps * slacks
+        kept = enough(numbers, rows, begins)
+        kept = kept[np.unique((numbers * len(words) + begins)[kept], return_index=True)[1]]
+        return zip(rows[kept].tolist(), numbers[kept].tolist(), ((steps + 1) * slacks)[kept].tolist())
+
+    def _hits(self, words: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each hit as its item times the number of words plus its position, in order, and the total score before it."""
+        keys = np.append(words, runs)
+        likely = np.flatnonzero(self._filter.take(_filter_slots(keys)))
+        which, entries = _ranges(self._keys.searchsorted(keys[likely]), self._keys.searchsorted(keys[likely], "right"))
+        marks = self._numbers[entries] * len(words) + likely[which] % len(words)
+        order = np.argsort(marks)
+        return marks[order], np.append(0, np.cumsum(self._scores[entries[order]]))
+
 
 class BenchmarkIndex:
     """A block of benchmark items with the latent vectors of their passages, the probes."""
 
     def __init__(self, items: pa.Table, space: LatentSpace, evidence: Evidence):
         self._space, self._evidence = space, evidence
-        self._items, self._probes, vectors = [], [], []
+        self._items, self._probes, self._first_probes, vectors = [], [], [0], []
         scanner = WordScanner()
         for item_id, *texts in zip(items["item_id"].to_pylist(), each_text(items["text"]), each_text(items["answer"])):
             both, (_, length, _) = scanner.words(texts)
@@ -146,9 +227,12 @@ class BenchmarkIndex:
                 vectors.append(space.embed(Strips.cut(passage, np.array([0, len(passage)])).terms).sum(axis=0))
                 self._probes.append((len(self._items), int(start)))
             self._items.append(_Item(item_id, words, answer if len(answer) else words[-4:]))
+            self._first_probes.append(len(self._probes))
         vectors = np.array(vectors, np.float32).reshape(-1, space.basis.shape[1])
         self._lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-6)
         self._directions = np.ascontiguousarray(vectors.T / self._lengths)
+        firsts = range(0, len(self._items), _ITEMS_AT_A_TIME)
+        self._clues = {n: _Clues(self._items[n : n + _ITEMS_AT_A_TIME], space, evidence) for n in firsts}
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The list of matches of each text."""
@@ -156,10 +240,11 @@ class BenchmarkIndex:
         for chunk in in_chunks(texts):
             words, bounds = scanner.words(chunk)
             best: list[dict] = [{} for _ in chunk]
-            for (row, number, start), cosine in self._candidates(Strips.cut(words, bounds)).items():
+            for (row, number, start), cosine in self._candidates(words, bounds).items():
                 item, text = self._items[number], words[bounds[row] : bounds[row + 1]]
-                end = start + len(item.words) + len(item.answer) + 2 * item.slack
-                if found := self.check(item, text[max(start - item.slack, 0) : end]):
+                stretch = text[max(start - item.slack, 0) : start - item.slack + item.span]
+                if (found := self.check(item, stretch)) and (cosine is not None or self._is_compact(item, stretch)):
+                    cosine = self._best_cosine(number, stretch) if cosine is None else cosine
                     best[row][item.item_id] = max((*found, cosine), best[row].get(item.item_id, ()))
             results += [[(item_id, cosine, *found) for item_id, (*found, cosine) in each.items()] for each in best]
         return pa.array(results, pa.list_(_MATCH))
@@ -184,16 +269,33 @@ class BenchmarkIndex:
             return in_order / length, coverage, has_answer
         return None
 
-    def _candidates(self, strips: Strips) -> dict[tuple[int, int, int], float]:
-        """The best cosine for each text, item and rough word position at which the item would start."""
-        found: dict[tuple[int, int, int], float] = {}
+    def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int, int], float | None]:
+        """Each text, item and rough word position at which the item may start, with the best close cosine if any."""
+        found: dict[tuple[int, int, int], float | None] = {}
+        strips, runs = Strips.cut(words, bounds), run_hashes(words, self._evidence.min_run)
         for strip, probe, cosine in self._close_passages(strips):
             row, (number, offset) = int(strips.first_rows.searchsorted(strip, "right")) - 1, self._probes[probe]
             start = int(strip - strips.first_rows[row]) * STRIP_WORDS - offset
             place = row, number, start - start % self._items[number].slack
             found[place] = max(cosine, found.get(place, cosine))
+        for first, clues in self._clues.items():
+            for row, number, start in clues.places(words, runs, bounds):
+                found.setdefault((row, first + number, start))
         return found
 
+    def _is_compact(self, item: _Item, stretch: np.ndarray) -> bool:
+        """Whether a part of the stretch that is no longer than an edited copy matches the item on its own."""
+        wanted = set(item.words.tolist() + item.answer.tolist())
+        begins = (position for position, word in enumerate(stretch.tolist()) if word in wanted)
+        return any(self.check(item, stretch[begin : begin + item.room]) for begin in begins)
+
+    def _best_cosine(self, number: int, stretch: np.ndarray) -> float:
+        """The greatest cosine between a passage of the stretch and a probe of the item."""
+        vectors = self._space.embed(Strips.cut(stretch, np.array([0, len(stretch)])).terms)
+        passages = vectors[:-1] + vectors[1:]
+        along = passages @ self._directions[:, self._first_probes[number] : self._first_probes[number + 1]]
+        return round(float((along.max(axis=1) / np.maximum(np.linalg.norm(passages, axis=1), 1e-6)).max()), 3)
+
     def _close_passages(self, strips: Strips) -> Iterator[tuple[int, int, float]]:
         """The first strip, the probe and the cosine of each passage that is close to a probe."""
         if not self._probes:
@@ -236,5 +338,16 @@ def _with_stored_matches(work: DataFrame, searches: Iterable[Column]) -> DataFra
     return matched.withColumn("matches", F.coalesce("matches", F.array().cast(_MATCHES)))
 
 
+def _filter_slots(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For all the ranges in a row, the range that each number comes from, and the number."""
+    sizes = ends - starts
+    which = np.repeat(np.arange(len(sizes)), sizes)
+    return which, np.arange(len(which)) + (ends - np.cumsum(sizes))[which]
+
+
 def _share_a_run(first: np.ndarray, second: np.ndarray, length: int) -> bool:
     return not set(run_hashes(first, length).tolist()).isdisjoint(run_hashes(second, length).tolist())

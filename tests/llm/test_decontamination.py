@@ -76,6 +76,40 @@ def test_retrieval_finds_nearly_all_paraphrases_that_checking_every_passage_find
     assert retrieved <= by_brute_force and len(retrieved) >= 0.95 * len(by_brute_force)
 
 
+def matches_without_cosine(space, texts, evidence=Evidence()) -> list[dict]:
+    items = pa.table({"item_id": range(len(ITEMS)), "text": ITEMS, "answer": [""] * len(ITEMS)})
+    matches = BenchmarkIndex(items, space, evidence).search(pa.array(texts, pa.string())).to_pylist()
+    assert all(-1 <= match.pop("cosine") <= 1 for each in matches for match in each)
+    return [{match["item_id"]: match for match in each} for each in matches]
+
+
+@pytest.mark.parametrize("length", [13, 16, 20])
+def test_every_short_quote_is_found_wherever_it_stands(space, monkeypatch, length):
+    monkeypatch.setattr("nameloom.llm.decontamination._ITEMS_AT_A_TIME", 7, raising=False)
+    prose, numbers, texts = Prose(length), [*range(9, len(ITEMS))] * 32, []
+    for row, number in enumerate(numbers):
+        words = ITEMS[number].split()
+        start = prose.chance.randint(0, len(words) - length)
+        texts.append(" ".join([*prose.words(row % 128), *words[start : start + length], *prose.words(row % 41)]))
+    assert all(number in found for number, found in zip(numbers, matches_without_cosine(space, texts)))
+
+
+def test_diluted_paraphrases_match_exactly_as_when_every_passage_is_checked(space):
+    prose, texts = Prose(3), []
+    # Made up for the test: items with a third of their words replaced and filler between the rest.
+    for item in ITEMS * 4:
+        words = prose.edited(item, len(item.split()) // 3).split()
+        diluted = " ".join(f"{word} {prose.text(prose.chance.randrange(3))}" for word in words)
+        texts.append(f"{prose.text(prose.chance.randrange(200))} {diluted} {prose.text(prose.chance.randrange(90))}")
+
+    def planted_matches(evidence):
+        return [found.get(row % len(ITEMS)) for row, found in enumerate(matches_without_cosine(space, texts, evidence))]
+
+    by_brute_force = planted_matches(Evidence(min_cosine=-1.0))
+    assert sum(map(bool, by_brute_force)) > 80 and planted_matches(Evidence()) == by_brute_force
+    assert matches_without_cosine(space, [None, "", "?!"]) == [{}] * 3
+
+
 def test_a_reordered_question_counts_only_with_its_answer_and_a_long_quote_always(spark, space):
     words = ITEMS[9].split()
     reordered = " ".join([*words[21:], *words[11:21], *words[:11]])
