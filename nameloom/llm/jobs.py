@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import logging
+import os
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nameloom.llm import archiving, language, mixing
+from nameloom.llm import archiving, bpe, language, mixing
 from nameloom.llm.addresses import url_host, url_path
 from nameloom.llm.boilerplate import remove_boilerplate
 from nameloom.llm.decontamination import find_benchmark_items
 from nameloom.llm.exact_copies import mark_exact_copies
+from nameloom.llm.hard_negatives import mine_hard_negatives
 from nameloom.llm.main_text import extract_main_text, fit_extractor, label_by_markup
 from nameloom.llm.near_copies import jaccard_join
+from nameloom.llm.periodic_runs import find_periodic_runs, most_repetitive
 from nameloom.llm.pseudonyms import pseudonymize
 from nameloom.llm.reputation import ALLOW, BLOCK, Rule, filter_urls
 from nameloom.llm.tables import read_table
@@ -38,6 +42,8 @@ URL_RULES = (
 TOPIC_KEYWORDS = {"legal": ("copyright", "license", "licensed"), "computing": ("password", "server", "token")}
 MIX_TARGETS = {"topic": mixing.Tempered(0.9), "lang": mixing.Tempered(0.7), "source": mixing.Tempered(0.5)}
 
+VOCABULARY_FILE = "byte_bpe_50k.json"
+
 
 def pseudonymized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text with pseudonyms for its personal data, under the key in ``KEY_SETTING``."""
@@ -126,6 +132,59 @@ def draw_mix(documents: DataFrame) -> DataFrame:
     return mixing.mix_to_targets(tagged, MIX_TARGETS, mixing.word_count("text"))
 
 
+def tokenized_documents(spark: SparkSession, sf_dir: str, vocabulary_file: str | None = None) -> DataFrame:
+    """Every document's byte-level BPE token ids. The vocabulary is by default that in ``TOKENIZER_DIR``."""
+    documents = read_table(spark, sf_dir, "documents")
+    return bpe.encode(documents, _vocabulary(vocabulary_file)).select("doc_id", "token_ids")
+
+
+def token_digests(spark: SparkSession, sf_dir: str, vocabulary_file: str | None = None) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
+    vocabulary = _vocabulary(vocabulary_file)
+    return bpe.decode(bpe.encode(read_table(spark, sf_dir, "documents"), vocabulary), vocabulary).selectExpr(
+        "doc_id",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(array_join(cast(token_ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def repetition_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the number of its periodic runs and the most repetitive of them."""
+    return summarize_runs(read_table(spark, sf_dir, "documents"))
+
+
+def summarize_runs(documents: DataFrame) -> DataFrame:
+    """Per ``doc_id``: how many runs it has, the most repetitive one, and digests of all and of its collapsed text."""
+    lines = r"transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n'))"
+    return (
+        find_periodic_runs(documents)
+        .withColumn("most", most_repetitive("runs"))
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "most.*",
+            "1000 * most.length div most.period AS exponent_milli",
+            f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+            "sha2(collapsed, 256) AS collapsed_sha256",
+        )
+    )
+
+
+def training_triples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every hundredth embedding as an anchor, with its closest positives and their hard negatives."""
+    return mine_triples(read_table(spark, sf_dir, "embeddings"))
+
+
+def mine_triples(embeddings: DataFrame, anchor_every: int = 100) -> DataFrame:
+    """The hard negatives, among all rows, of those whose ``vec_id`` is divisible by ``anchor_every``."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % anchor_every == 0)
+
+
+def _vocabulary(path: str | None) -> bpe.Vocabulary:
+    return bpe.Vocabulary.from_file(path or Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -139,5 +198,9 @@ JOBS = {
         benchmark_contamination,
         page_texts,
         training_mix,
+        tokenized_documents,
+        token_digests,
+        repetition_report,
+        training_triples,
     )
 }
