@@ -19,17 +19,22 @@ def ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return which, np.arange(len(which)) + (ends - np.cumsum(sizes))[which]
 
 
-def ranges_in_parts(starts: np.ndarray, ends: np.ndarray, part_size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """``ranges``, a few whole ranges at a time, so that a part exceeds ``part_size`` by at most one range."""
-    before = np.append(0, np.cumsum(ends - starts))
-    first = 0
-    while first < len(starts):
+def parts_of(sizes: np.ndarray, part_size: int) -> Iterator[slice]:
+    """Consecutive slices of things with these ``sizes``, of which each exceeds ``part_size`` by at most one thing."""
+    before, first = np.append(0, np.cumsum(sizes)), 0
+    while first < len(sizes):
         last = int(before.searchsorted(before[first] + part_size))
-        which, numbers = ranges(starts[first:last], ends[first:last])
-        yield which + first, numbers
+        yield slice(first, last)
         first = last
 
 
+def ranges_in_parts(starts: np.ndarray, ends: np.ndarray, part_size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``ranges``, with whole ranges of about ``part_size`` numbers in all at a time."""
+    for part in parts_of(ends - starts, part_size):
+        which, numbers = ranges(starts[part], ends[part])
+        yield which + part.start, numbers
+
+
 def numbered(keys: np.ndarray | pa.Array) -> np.ndarray:
     """Each key's number among the distinct keys, from 0 in order of first appearance."""
     return pa.array(keys).dictionary_encode().indices.to_numpy().astype(np.int64)

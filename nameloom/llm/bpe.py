@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from nameloom.functions.python import batch_function, broadcast_object, ship_with_tasks
+from nameloom.llm.arrays import parts_of
 from nameloom.llm.frames import Input, column, isolate, or_empty, restore
 from nameloom.llm.pair_index import Merges, PairIndex
 from nameloom.llm.pieces import PieceCutter, character_classes
@@ -27,6 +28,7 @@ ship_with_tasks(__name__)
 
 # Vocabulary files write these bytes as the character of the same number, and the others as U+0100 and up.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+_IDS_AT_A_TIME = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -65,26 +67,33 @@ def encode(
     text: Input = "text",
     *,
     match_added_tokens: bool = True,
-    index_bytes: int = 16 << 20,
+    round_trip: bool = False,
+    index_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Add each document's ``token_ids``, the same as the ``tokenizers`` library gives without a post-processor.
 
     The string of an added token, such as the end-of-text mark, becomes that token. Turn ``match_added_tokens``
-    off to encode it as ordinary text. One index covers about ``index_bytes`` of a partition's texts, which
-    bounds a task's memory and changes no result.
+    off to encode it as ordinary text. ``round_trip`` adds what ``decode`` would, but decodes the ids in the task
+    that made them. One index covers about ``index_bytes`` of a partition's texts, which bounds a task's memory
+    and changes no result.
 
     A null or empty text has no tokens, and a text of any length is encoded whole. Equal pairs are merged from the
-    left. Repeated rows all stay, and an empty table stays empty. An input column called ``token_ids`` is
+    left. Repeated rows all stay, and an empty table stays empty. An input column named like a result is
     replaced, and all others stay.
     """
     cutter = PieceCutter(character_classes(), vocabulary.added if match_added_tokens else ())
     shared = broadcast_object(documents.sparkSession, _Encoder(vocabulary, cutter, match_added_tokens, index_bytes))
 
     def encode_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return shared().encode(batches)
+        encoder = shared()
+        for ids in encoder.encode(batches):
+            decoded = _spell(ids, encoder.vocabulary.spellings) if round_trip else pa.nulls(len(ids), pa.string())
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
-    encoded = batch_function(encode_partition, "array<int>")
-    return restore(isolate(documents, text=or_empty(text)), documents, {"token_ids": encoded("text")})
+    encoded = batch_function(encode_partition, "struct<ids: array<int>, decoded: string>")
+    work = isolate(documents, text=or_empty(text)).withColumn("encoded", encoded("text"))
+    results = {"token_ids": "encoded.ids"} | ({"decoded": "encoded.decoded"} if round_trip else {})
+    return restore(work, documents, results)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, token_ids: Input = "token_ids") -> DataFrame:
@@ -140,14 +149,19 @@ class _Encoder:
 
 
 def _spell(lists: pa.Array, spellings: pa.Array) -> pa.Array:
+    parts = parts_of(lists.value_lengths().fill_null(0).to_numpy(), _IDS_AT_A_TIME)
+    texts = (text for part in parts for text in each_text(_bytes_of(lists[part], spellings)))
+    return pa.array(texts, pa.string(), size=len(lists))
+
+
+def _bytes_of(lists: pa.Array, spellings: pa.Array) -> pa.Array:
     ids = lists.flatten()
     known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(spellings))), ids, None)
     bounds = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
     # The spellings of a list's tokens already lie in a row, so only their bounds need to change.
     _, offsets, data = spellings.take(known).buffers()
     text_offsets = pa.py_buffer(np.frombuffer(offsets, np.int32).take(bounds))
-    spelled = pa.Array.from_buffers(pa.binary(), len(lists), [None, text_offsets, data])
-    return pa.array(each_text(spelled), pa.string(), size=len(lists))
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, text_offsets, data])
 
 
 def _unsupported_settings(described: dict) -> list[str]:

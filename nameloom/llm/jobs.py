@@ -140,11 +140,11 @@ def tokenized_documents(spark: SparkSession, sf_dir: str, vocabulary_file: str |
 
 def token_digests(spark: SparkSession, sf_dir: str, vocabulary_file: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
-    vocabulary = _vocabulary(vocabulary_file)
-    return bpe.decode(bpe.encode(read_table(spark, sf_dir, "documents"), vocabulary), vocabulary).selectExpr(
+    documents = read_table(spark, sf_dir, "documents")
+    return bpe.encode(documents, _vocabulary(vocabulary_file), round_trip=True).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
-        "sha2(array_join(cast(token_ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(btrim(to_json(token_ids), '[]'), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
 

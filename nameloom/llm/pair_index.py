@@ -19,6 +19,7 @@ ship_with_tasks(__name__)
 
 # Stands for no token, and as a position for the spare last place, which holds no token.
 _NONE = -1
+_PAIRS_AT_A_TIME = 1 << 16
 
 
 class Merges:
@@ -52,7 +53,8 @@ class PairIndex:
         self._previous[bounds] = self._next[bounds - 1] = _NONE
         self._lists: dict[int, list[np.ndarray]] = {}
         self._active: list[int] = []
-        self._enter(positions)
+        for start in range(0, len(positions), _PAIRS_AT_A_TIME):
+            self._enter(positions[start : start + _PAIRS_AT_A_TIME])
 
     def merge_all(self) -> tuple[np.ndarray, np.ndarray]:
         """The tokens once no rule applies any more, and the bounds of each piece among them."""
