@@ -6,19 +6,20 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nameloom import defaults
 from nameloom.jobs import JOBS
-from nameloom.plans import maintenance, store, tables, views
+from nameloom.plans import backups, maintenance, store, tables, views
 from nameloom.plans.stages import STAGES, Run, run_stages
 from nameloom.plans.steps import StepFailed
 from nameloom.session import build_session
 from nameloom.sources.chain import ChainSource
-from nameloom.sources.dataset import Dataset, MissingTable
+from nameloom.sources.dataset import Dataset, Retention
 from nameloom.sources.standard_events import event_catalog
+from nameloom.sources.versions import MissingTable, WriteConflict
 from nameloom.streaming.feed import Feed
 from nameloom.streaming.jobs import STREAMS
 
@@ -34,7 +35,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     log.setLevel(logging.INFO)
     try:
         options.command(spark or build_session(options.master, dict(options.conf)), options)
-    except (StepFailed, MissingTable) as error:
+    except (StepFailed, MissingTable, WriteConflict, FileExistsError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -64,6 +65,7 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
         dry_run=options.dry_run,
         skip_setup=options.skip_setup,
         from_stage=options.from_stage,
+        retention=_retention(options),
         as_of=options.as_of,
         price_pool=options.price_pool,
     )
@@ -75,6 +77,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
         *_locations(spark, options),
         dry_run=options.dry_run,
         force_full=options.force_full,
+        retention=_retention(options),
         as_of=options.as_of,
         price_pool=options.price_pool,
     )
@@ -108,12 +111,10 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(maintenance.audit(Dataset(spark, options.target)), options)
 
 
-def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the folders of earlier versions and failed writes, which your clean-up may remove."""
-    dataset = Dataset(spark, options.target)
-    for table in dataset.tables():
-        for folder in dataset.unused_folders(table):
-            print(folder)
+def _expire(spark: SparkSession, options: argparse.Namespace) -> None:
+    """End all but the newest versions, and print the paths that nothing needs any more, for your clean-up."""
+    for unused in maintenance.clean_up(Dataset(spark, options.target), _retention(options), dry_run=options.dry_run):
+        print(unused.path)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -131,10 +132,15 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _backup(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy every table of a dataset and compare the row counts."""
-    counts = maintenance.back_up(Dataset(spark, options.dataset), Dataset(spark, options.backup))
+    counts = backups.back_up(Dataset(spark, options.dataset), Dataset(spark, options.backup))
     _deliver(counts, options)
 
 
+def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring a dataset back from its backup alone. A refresh then catches up with the chain."""
+    _deliver(backups.restore(Dataset(spark, options.backup), Dataset(spark, options.target)), options)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Query a built dataset's tables and views."""
     views.register_views(*_locations(spark, options), options.as_of)
@@ -145,7 +151,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current from log files as they arrive."""
     source, dataset = _locations(spark, options)
     source = store.with_stored_contracts(source, dataset)
-    feed = Feed(source, dataset, options.logs or source.path("chain_logs"), options.files_per_batch, options.every)
+    folder = options.logs or source.path("chain_logs")
+    feed = Feed(source, dataset, folder, options.files_per_batch, options.every, _retention(options))
     job = STREAMS[options.job]
     job(feed, **_accepted(job, options, "price_pool")).awaitTermination()
 
@@ -159,6 +166,10 @@ def _locations(spark: SparkSession, options: argparse.Namespace) -> tuple[ChainS
     return ChainSource(spark, options.source), Dataset(spark, options.target)
 
 
+def _retention(options: argparse.Namespace) -> Retention | None:
+    return None if options.keep is None else Retention(options.keep, timedelta(hours=options.grace_hours))
+
+
 def _accepted(job: Callable, options: argparse.Namespace, *names: str) -> dict:
     """Those of the named options that the job has a parameter for."""
     return {name: getattr(options, name) for name in names if name in inspect.signature(job).parameters}
@@ -205,10 +216,16 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    rebuild = add(_rebuild, source, target, dry_run)
+    def retention(required: bool = False) -> argparse.ArgumentParser:
+        shared = argparse.ArgumentParser(add_help=False)
+        shared.add_argument("--keep", type=int, required=required, help="expire all but this many versions of a table")
+        shared.add_argument("--grace-hours", type=float, default=0, help="also keep versions replaced this recently")
+        return shared
+
+    rebuild = add(_rebuild, source, target, dry_run, retention())
     rebuild.add_argument("--skip-setup", action="store_true", help="do not check or load the dictionary")
     rebuild.add_argument("--from-stage", choices=STAGES, default="setup", help="go on from a failed stage")
-    refresh = add(_refresh, source, target, dry_run)
+    refresh = add(_refresh, source, target, dry_run, retention())
     refresh.add_argument("--force-full", action="store_true", help="extract all logs anew")
     add(_stage, source, target).add_argument("stage", choices=STAGES)
     publish = add(_publish, source, target)
@@ -218,13 +235,14 @@ def _parser() -> argparse.ArgumentParser:
     rollback.add_argument("--fork-time", type=_utc_time, required=True, help="ISO time of the first withdrawn block")
     add(_onboard, source, target)
     add(_audit, target, result)
-    add(_unused, target)
+    add(_expire, target, dry_run, retention(required=True))
     add(_status, source, target)
     backup = add(_backup, result)
     backup.add_argument("--dataset", required=True, help="folder to copy from")
     backup.add_argument("--backup", required=True, help="folder to copy to")
+    add(_restore, target, result).add_argument("--backup", required=True, help="folder to copy from")
     add(_sql, source, target, result).add_argument("query")
-    stream = add(_stream, source, target)
+    stream = add(_stream, source, target, retention())
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--logs", help="folder in which log files arrive; default: the source's log table")
     stream.add_argument("--every", help="trigger interval, such as '1 minute'; default: catch up and stop")

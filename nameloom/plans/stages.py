@@ -18,7 +18,7 @@ from nameloom.functions.hashing import child_node
 from nameloom.functions.sqltext import one_of
 from nameloom.operators import activity, decode, families, records, registrations, resolution
 from nameloom.operators import registry as registry_operators
-from nameloom.plans import derive, store, tables
+from nameloom.plans import derive, published, store, tables
 from nameloom.plans.steps import run_together
 from nameloom.sources.chain import ChainSource
 from nameloom.sources.dataset import RUN, Dataset
@@ -184,9 +184,10 @@ def reverse_records(run: Run) -> None:
 
 
 def resolutions(run: Run) -> None:
-    """Build the resolutions table."""
+    """Build the resolutions table. It is the last output, so the views over the outputs are defined with it."""
     nodes, node_records = map(run.dataset.read, (tables.REGISTRY, tables.RESOLVERS))
     run.dataset.replace(tables.RESOLUTIONS, resolution.resolutions(nodes, node_records))
+    published.publish_views(run.dataset, run.as_of)
 
 
 Stage = Callable[[Run], None]

@@ -15,8 +15,9 @@ from nameloom.plans import derive, tables
 from nameloom.plans.steps import run_together
 from nameloom.sources.catalog import read_contracts
 from nameloom.sources.chain import LOG_COLUMNS, LOG_SCHEMA, ChainSource
-from nameloom.sources.dataset import Dataset, Table
+from nameloom.sources.dataset import Dataset
 from nameloom.sources.scratch import materialize
+from nameloom.sources.versions import Table
 
 _RAW_ORDER = ("family", "block_number", "log_index")
 
@@ -61,10 +62,11 @@ def append_raw_logs(source: ChainSource, dataset: Dataset) -> None:
     The new marks are noted with the new version, so the stored logs are read only after another kind of write.
     """
     dataset.create(tables.RAW_LOGS, f"family string, {LOG_SCHEMA}")
-    marks = dataset.version(tables.RAW_LOGS).notes or incremental.high_water_marks(dataset.read(tables.RAW_LOGS))
+    stored = dataset.version(tables.RAW_LOGS)
+    marks = stored.notes or incremental.high_water_marks(dataset.rows_of(stored))
     logs = dataset.stage(incremental.logs_past_marks(source.logs(), source.contracts(), marks))
     marks = incremental.high_water_marks(logs, marks)
-    dataset.append(tables.RAW_LOGS, logs.sortWithinPartitions(*_RAW_ORDER), notes=marks)
+    dataset.append(stored, logs.sortWithinPartitions(*_RAW_ORDER), notes=marks)
 
 
 def from_raw_logs(source: ChainSource, dataset: Dataset) -> ChainSource:
@@ -75,9 +77,10 @@ def from_raw_logs(source: ChainSource, dataset: Dataset) -> ChainSource:
 def append_registrar_events(events: DataFrame, dataset: Dataset) -> None:
     """Append the decoded registrar events that are newer than the stored ones of their kind, and not stored."""
     dataset.create(tables.DECODED_REGISTRAR, events.schema)
-    stored = dataset.read(tables.DECODED_REGISTRAR)
+    version = dataset.version(tables.DECODED_REGISTRAR)
+    stored = dataset.rows_of(version)
     newer = dataset.stage(incremental.events_past_marks(events, stored))
-    dataset.append(tables.DECODED_REGISTRAR, incremental.not_stored(newer, stored))
+    dataset.append(version, incremental.not_stored(newer, stored))
 
 
 def replace_periods(periods: DataFrame, dataset: Dataset) -> None:

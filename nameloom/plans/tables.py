@@ -4,7 +4,7 @@ Raw logs have a folder per contract family, and decoded events a folder per kind
 others, but all of them are written in a single pass over their input.
 """
 
-from nameloom.sources.dataset import Table
+from nameloom.sources.versions import Table
 
 CHECKPOINT = Table("checkpoint", "One row that records how far the refresh has come.")
 CONTRACTS = Table("tracked_contracts", "The tracked contracts, with the resolvers that were taken on later.")

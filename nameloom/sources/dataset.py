@@ -1,62 +1,56 @@
 """A folder of Parquet tables that stay readable while they are written, and after a write has failed.
 
-Every write goes to a new folder. Only when that is complete does a small version file appear, which
-lists the folders that make up the table from then on. Nothing is overwritten, moved or deleted, so a read
-ends with the rows that it began with. A table must have one writer at a time.
+Every write goes to a new folder. Only when that is complete does a small version file appear, which lists the
+folders that make up the table from then on, and after it the SQL by which other clients read them. Data is never
+overwritten or moved, so a read ends with the rows that it began with, unless their version is expired meanwhile.
+Of two writers that start from the same version, the second to finish fails with ``WriteConflict``.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
+import re
+import time
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, replace
+from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nameloom.sources.definitions import DIALECTS, Dialect
 from nameloom.sources.files import Folder
 from nameloom.sources.scratch import collect_bounded, materialize, scratch_folder
+from nameloom.sources.versions import ExpiredVersion, History, MissingTable, Table, Version
 
 RUN = "run_no"
+DEFINITIONS = "_sql"
 
-_VERSIONS = "_versions"
-# The partition column that names a write's folder, as <times compacted>-<random digits>.
+# The partition column that names a write's folder, as <times compacted>-<version meant>-<random digits>.
 _WRITE = "write_id"
+_WRITE_FOLDER = re.compile(rf"{_WRITE}=(?P<level>\d+)-(?:(?P<number>\d+)-)?[0-9a-f]{{32}}")
 _COMPACTED_TOGETHER = 16
 
 
 @dataclass(frozen=True)
-class Table:
-    """How a table is stored. An ``appendable`` one has an extra column, ``run_no``, that counts from 1.
+class Retention:
+    """Which versions of a table stay readable: the ``keep`` newest, and any replaced less than ``grace`` ago."""
 
-    A table with ``merge_by`` keys has that column only in its files. It is read as one row per key, by
-    the SQL aggregates ``merge_with``, so appending to it is an upsert that costs only what its rows cost.
-    """
-
-    name: str
-    description: str = ""
-    partition_by: tuple[str, ...] = ()
-    appendable: bool = False
-    merge_by: tuple[str, ...] = ()
-    merge_with: tuple[str, ...] = ()
+    keep: int = 2
+    grace: timedelta = timedelta(0)
 
+    def __post_init__(self):
+        if self.keep < 1:
+            raise ValueError("at least the current version must be kept")
 
-@dataclass(frozen=True)
-class Version:
-    """One state of a table. ``notes`` are facts about its rows that the writer knew, and go with any change."""
-
-    table: Table
-    schema: StructType
-    folders: tuple[str, ...] = ()
-    last_run: int = 0
-    notes: Mapping = field(default_factory=dict)
-    published_by: str = ""
 
+class Unused(NamedTuple):
+    """A folder or version file that no kept version needs, and whether it is the dataset object's ``own`` work."""
 
-class MissingTable(LookupError):
-    """A table was never completely written."""
+    table_name: str
+    path: str
+    own: bool
 
 
 class Dataset:
@@ -70,6 +64,7 @@ class Dataset:
         self.root = str(root).rstrip("/") if root else scratch_folder(spark, "dataset")
         self.writer = writer or spark.sparkContext.applicationId
         self.folder = Folder(spark, self.root)
+        self._failed_writes: set[str] = set()
 
     def path(self, table: Table) -> str:
         """The folder that holds all versions of the table."""
@@ -81,20 +76,33 @@ class Dataset:
 
     def tables(self) -> list[Table]:
         """All tables, ordered by name."""
-        return [version.table for version in map(self._latest, self.folder.names()) if version]
-
-    def version(self, table: Table) -> Version:
-        """The table's current version."""
+        names = (name for name in self.folder.names() if not name.startswith("_"))
+        return [version.table for version in map(self._latest, names) if version]
+
+    def version(self, table: Table, number: int | None = None) -> Version:
+        """The table's current version, or that of the given number unless it has expired."""
+        if number is not None:
+            history = History(self.folder, table.name)
+            if number < history.oldest():
+                raise ExpiredVersion(f"version {number} of {table.name} in {self.root} has expired")
+            return history.read(number)
         if version := self._latest(table.name):
             return version
         raise MissingTable(f"there is no complete table {table.name} in {self.root}")
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows of the table's current version, whatever is published later."""
-        version = self.version(table)
+    def read(self, table: Table, number: int | None = None) -> DataFrame:
+        """The rows of the table's current version, or of a kept one, whatever is published later."""
+        return self.rows_of(self.version(table, number))
+
+    def rows_of(self, version: Version) -> DataFrame:
+        """The rows of a version that has just been looked up."""
         rows, table = self._scan(version, version.folders).drop(_WRITE), version.table
         return rows.groupBy(*table.merge_by).agg(*map(F.expr, table.merge_with)) if table.merge_by else rows
 
+    def stored_rows(self, table: Table) -> DataFrame:
+        """The rows of all the table's data files, also of earlier versions and unpublished writes."""
+        return self._scan(self.version(table), list(self._write_folders(table))).drop(_WRITE)
+
     def has_rows(self, table: Table) -> bool:
         """Whether the table exists and is not empty."""
         return self.exists(table) and not self.read(table).isEmpty()
@@ -103,11 +111,6 @@ class Dataset:
         """The number of the last append; 0 if there is none."""
         return self.version(table).last_run
 
-    def unused_folders(self, table: Table) -> list[str]:
-        """What earlier versions and failed writes left behind. It may be removed once nothing reads or writes."""
-        used = (_VERSIONS, *self.version(table).folders)
-        return [f"{self.path(table)}/{name}" for name in self.folder.names(table.name) if name not in used]
-
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute rows once that a write needs several times, as a sorted one does."""
         return materialize(rows)
@@ -117,14 +120,12 @@ class Dataset:
         if not self.exists(table):
             self._claim(table)
             fields = StructType.fromDDL(schema) if isinstance(schema, str) else StructType(list(schema))
-            self._commit(Version(table, fields.add(RUN, "integer") if table.appendable else fields))
+            self._commit(Version(table, fields.add(RUN, "integer") if table.appendable else fields, 1))
 
     def replace(self, table: Table, rows: DataFrame, last_run: int = 1, notes: Mapping | None = None) -> None:
         """Make ``rows`` the table's content. Rows of an appendable table that name no run join the last."""
         self._claim(table)
-        if table.appendable and RUN not in rows.columns:
-            rows = rows.withColumn(RUN, F.lit(last_run))
-        self._commit(Version(table, rows.schema, self._write(table, rows), last_run, notes or {}))
+        self._replace(self._latest(table.name), table, rows, last_run, notes or {})
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table and read it back."""
@@ -133,17 +134,23 @@ class Dataset:
 
     def update(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the table by ``change(stored rows)``, which must keep to its columns."""
-        self.replace(table, _conform(change(self.read(table)), self.version(table).schema))
-
-    def append(self, table: Table, rows: DataFrame, run_no: int | None = None, notes: Mapping | None = None) -> None:
-        """Add ``rows`` as one run, all or nothing. Naming a run that is already complete does nothing."""
         version = self.version(table)
+        self._replace(version, table, _conform(change(self.rows_of(version)), version.schema), 1, {})
+
+    def append(
+        self, to: Table | Version, rows: DataFrame, run_no: int | None = None, notes: Mapping | None = None
+    ) -> None:
+        """Add ``rows`` as one run, all or nothing. Naming a run that is already complete does nothing.
+
+        If the rows were chosen by what a version holds, append ``to`` that version, which fails unless it is current.
+        """
+        version = to if isinstance(to, Version) else self.version(to)
         if not version.table.appendable:
-            raise ValueError(f"table {table.name} is not appendable")
+            raise ValueError(f"table {version.table.name} is not appendable")
         run_no = run_no or version.last_run + 1
         if run_no > version.last_run:
-            added = self._write(version.table, _conform(rows, version.schema).withColumn(RUN, F.lit(run_no)))
-            self._commit(replace(version, folders=version.folders + added, last_run=run_no, notes=notes or {}))
+            rows = _conform(rows, version.schema).withColumn(RUN, F.lit(run_no))
+            self._write(replace(version, number=version.number + 1, last_run=run_no, notes=notes or {}), rows)
 
     def retract(self, table: Table, condition: Column, notes: Mapping | None = None) -> None:
         """Take out the rows that meet ``condition``. Only the folders that hold any are written anew."""
@@ -152,7 +159,7 @@ class Dataset:
         if hit := [f"{_WRITE}={name}" for (name,) in collect_bounded(holders, "folders", len(version.folders))]:
             rest = self._scan(version, hit).where(~condition.eqNullSafe(True)).drop(_WRITE)
             untouched = tuple(name for name in version.folders if name not in hit)
-            self._commit(replace(version, folders=untouched + self._write(version.table, rest), notes=notes or {}))
+            self._write(replace(version, number=version.number + 1, folders=untouched, notes=notes or {}), rest)
 
     def compact(self, table: Table) -> None:
         """Join the last sixteen folders into one for as long as they have been joined equally often.
@@ -163,62 +170,127 @@ class Dataset:
         while True:
             version = self.version(table)
             older, newest = version.folders[:-_COMPACTED_TOGETHER], version.folders[-_COMPACTED_TOGETHER:]
-            levels = {int(name.partition("=")[2].partition("-")[0]) for name in newest}
+            levels = {int(_WRITE_FOLDER.fullmatch(name)["level"]) for name in newest}
             if len(newest) < _COMPACTED_TOGETHER or len(levels) > 1:
                 return
             rows, table = self._scan(version, newest).drop(_WRITE), version.table
             if table.merge_by:
                 rows = rows.groupBy(*table.merge_by).agg(*map(F.expr, table.merge_with), F.max(RUN).alias(RUN))
-            self._commit(replace(version, folders=older + self._write(table, rows, levels.pop() + 1)))
+            self._write(replace(version, number=version.number + 1, folders=older), rows, levels.pop() + 1)
+
+    def define_view(self, name: str, query: Callable[[Dialect], str]) -> None:
+        """Publish a view, which stores no rows, as a query over the tables' names in each dialect."""
+        for dialect in DIALECTS:
+            definition = dialect.view(name, query(dialect))
+            self.folder.replace_text(f"{DEFINITIONS}/{dialect.name}/views/{name}.sql", definition)
+
+    def expire(self, table: Table, retention: Retention) -> list[Unused]:
+        """End the versions that ``retention`` does not keep, and list what they and failed writes leave unused.
+
+        What this very object wrote is removed. The rest is only listed: it may be removed at any time, but that is
+        left to the owner of the storage. A write that could still be published is neither.
+        """
+        history = History(self.folder, table.name)
+        kept, oldest, recently = [self.version(table)], history.oldest(), time.time() - retention.grace.total_seconds()
+        while kept[-1].number > oldest and (len(kept) < retention.keep or kept[-1].published_at > recently):
+            kept.append(history.read(kept[-1].number - 1))
+        needed = {name for version in kept for name in version.folders}
+        names = [
+            f"{table.name}/{name}"
+            for name, number in self._write_folders(table).items()
+            if name not in needed and (number <= kept[0].number or f"{table.name}/{name}" in self._failed_writes)
+        ]
+        names += [name for name, number in history.files().items() if number < kept[-1].number]
+        unused = [Unused(table.name, f"{self.root}/{name}", self.folder.made(name)) for name in names]
+        self._release(table, kept[-1].number, list(filter(self.folder.made, names)))
+        return unused
 
     def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         schema, base = StructType(list(version.schema)).add(_WRITE, "string"), self.path(version.table)
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", base)
+        reader = self.spark.read.schema(schema).options(basePath=base, ignoreMissingFiles=False)
         return reader.parquet(*(f"{base}/{name}" for name in folders)).select(*schema.names)
 
+    def _write_folders(self, table: Table) -> dict[str, int]:
+        """The folder of every write, with the number of the version that it was meant for."""
+        found = filter(None, map(_WRITE_FOLDER.fullmatch, self.folder.names(table.name)))
+        return {name[0]: int(name["number"] or 0) for name in found}
+
     def _claim(self, table: Table) -> None:
-        if not self.folder.exists(f"{table.name}/{_VERSIONS}"):
+        if not self.folder.exists(versions := History(self.folder, table.name).place):
             if self.folder.exists(table.name):
                 raise FileExistsError(f"{self.path(table)} exists and is not a table of this dataset")
-            self.folder.make_folder(f"{table.name}/{_VERSIONS}")
+            self.folder.make_folder(versions)
 
-    def _write(self, table: Table, rows: DataFrame, level: int = 0) -> tuple[str, ...]:
-        name = f"{_WRITE}={level}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*table.partition_by).parquet(f"{self.path(table)}/{name}")
-        return (name,)
+    def _replace(self, old: Version | None, table: Table, rows: DataFrame, last_run: int, notes: Mapping) -> None:
+        if table.appendable and RUN not in rows.columns:
+            rows = rows.withColumn(RUN, F.lit(last_run))
+        self._write(Version(table, rows.schema, old.number + 1 if old else 1, (), last_run, notes), rows)
+
+    def _write(self, version: Version, rows: DataFrame, level: int = 0) -> None:
+        """Publish ``version`` with ``rows`` in one more folder."""
+        table = version.table
+        name = self.folder.new_name(f"{table.name}/{_WRITE}={level}-{version.number}-")
+        try:
+            rows.write.partitionBy(*table.partition_by).parquet(f"{self.root}/{name}")
+            # A partitioned write without rows leaves no data file, and some readers refuse such a folder.
+            if not table.partition_by or any("=" in entry for entry in self.folder.names(name)):
+                version = replace(version, folders=(*version.folders, name.partition("/")[2]))
+            self._commit(version)
+        except Exception:
+            self._failed_writes.add(name)
+            raise
 
     def _commit(self, version: Version) -> None:
-        versions = f"{version.table.name}/{_VERSIONS}"
-        number = int((self.folder.last_name(f"{versions}/*.json") or "0").removesuffix(".json")) + 1
-        described = {"table": asdict(version.table), "schema": version.schema.toNullable().jsonValue()}
-        text = json.dumps({**vars(version), **described, "published_by": self.writer})
-        self.folder.publish_text(f"{versions}/{number:010}.json", text)
+        history = History(self.folder, version.table.name)
+        history.add(replace(version, published_by=self.writer, published_at=time.time()))
+        self._announce(version.table)
+
+    def _announce(self, table: Table) -> None:
+        """Bring the head and the SQL definitions up to date, once more if another version appears meanwhile."""
+        history, announced = History(self.folder, table.name), None
+        while (number := history.newest()) != announced:
+            version, announced = history.read(number), number
+            history.point("head", number)
+            for dialect in DIALECTS:
+                definition = dialect.table(version, f"{self.folder.uri()}/{table.name}")
+                self.folder.replace_text(f"{DEFINITIONS}/{dialect.name}/tables/{table.name}.sql", definition)
+
+    def _release(self, table: Table, oldest: int, own: Sequence[str]) -> None:
+        # Readers are turned away before anything goes, so that none gets a part of a version.
+        self._announce(table)
+        History(self.folder, table.name).point("oldest", oldest)
+        for name in own:
+            self.folder.remove(name)
 
     def _latest(self, name: str) -> Version | None:
-        if not (newest := self.folder.last_name(f"{name}/{_VERSIONS}/*.json")):
-            return None
-        stored = json.loads(self.folder.read_text(f"{name}/{_VERSIONS}/{newest}"))
-        table, schema = Table(**_with_tuples(stored.pop("table"))), StructType.fromJson(stored.pop("schema"))
-        return Version(table, schema, **_with_tuples(stored))
+        history = History(self.folder, name)
+        return history.read(number) if (number := history.newest()) else None
 
 
 class DryRunDataset(Dataset):
-    """A dataset that writes nothing. What would be written is analysed, then stands in without rows."""
+    """A dataset that changes nothing. What would be written is analysed, then stands in without rows."""
 
     def __init__(self, dataset: Dataset):
         super().__init__(dataset.spark, dataset.root)
+        self.folder, self._failed_writes = dataset.folder, dataset._failed_writes
         self._planned: dict[str, Version] = {}
 
     def stage(self, rows: DataFrame) -> DataFrame:
         return rows.limit(0)
 
+    def define_view(self, name: str, query: Callable[[Dialect], str]) -> None:
+        """No definition is published."""
+
     def _claim(self, table: Table) -> None:
         """Nothing is written, so nothing is claimed."""
 
-    def _write(self, table: Table, rows: DataFrame, level: int = 0) -> tuple[str, ...]:
-        return ()
+    def _release(self, table: Table, oldest: int, own: Sequence[str]) -> None:
+        """What is unused is only listed."""
+
+    def _write(self, version: Version, rows: DataFrame, level: int = 0) -> None:
+        self._commit(version)
 
     def _commit(self, version: Version) -> None:
         self._planned[version.table.name] = version
@@ -231,7 +303,3 @@ def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The table's declared columns of ``rows``. Fails if one is missing or has an incompatible type."""
     declared = StructType([column for column in schema if column.name != RUN]).toNullable()
     return rows.select(*declared.names).to(declared)
-
-
-def _with_tuples(stored: dict) -> dict:
-    return {name: tuple(value) if isinstance(value, list) else value for name, value in stored.items()}

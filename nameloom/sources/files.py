@@ -4,22 +4,29 @@ from __future__ import annotations
 
 import uuid
 from contextlib import closing
+from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a Hadoop-compatible file system. All names are relative to it."""
+    """A folder on a Hadoop-compatible file system. All names are relative to it.
+
+    The object remembers the files and folders that were made through it, and can remove no others.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        context = spark.sparkContext
-        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._context = spark.sparkContext
+        self._path = self._hadoop_class("Path")
         self._root = self._path(root)
-        self._system = self._root.getFileSystem(context._jsc.hadoopConfiguration())
+        self._system = self._root.getFileSystem(self._context._jsc.hadoopConfiguration())
+        self._uri = self._system.makeQualified(self._root).toString()
+        self._made: set[str] = set()
 
     def uri(self) -> str:
         """The fully qualified location, which is the same for all spellings of a path."""
-        return self._system.makeQualified(self._root).toString()
+        return self._uri
 
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
@@ -27,29 +34,76 @@ class Folder:
 
     def names(self, below: str = ".") -> list[str]:
         """The names of everything in the folder, or in a folder ``below`` it, sorted."""
-        return [match.getPath().getName() for match in self._matches(f"{below}/*")]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The name of the last match of a glob pattern, in sorted order."""
-        matches = self._matches(pattern)
-        return matches[-1].getPath().getName() if matches else None
+        matches = self._system.globStatus(self._path(self._root, f"{below}/*")) or []
+        return [match.getPath().getName() for match in matches]
 
     def make_folder(self, name: str) -> None:
         """Create a folder, and those above it as needed."""
         self._system.mkdirs(self._path(self._root, name))
 
+    def new_name(self, prefix: str) -> str:
+        """A name that nothing has had before, for a folder that the caller is about to write."""
+        name = prefix + uuid.uuid4().hex
+        self._made.add(name)
+        return name
+
     def read_text(self, name: str) -> str:
         """The content of a file."""
         with closing(self._system.open(self._path(self._root, name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Create a file that appears with all of ``text`` or not at all."""
-        draft = self._path(self._root, f"{name}.{uuid.uuid4().hex}.draft")
-        with closing(self._system.create(draft, False)) as stream:
+        """Create a file that appears with all of ``text`` or not at all. Raises ``FileExistsError`` if it is taken."""
+        self._put(name, text, overwrite=False)
+        self._made.add(name)
+
+    def replace_text(self, name: str, text: str) -> None:
+        """Create or update a file, so that a reader finds all of the old text or all of the new."""
+        self._put(name, text, overwrite=True)
+
+    def made(self, name: str) -> bool:
+        """Whether the name came from this object's ``new_name`` or ``publish_text``."""
+        return name in self._made
+
+    def remove(self, name: str) -> None:
+        """Remove a file or folder that this object has ``made``."""
+        if not self.made(name):
+            raise PermissionError(f"{name} in {self._uri} was not made by this run")
+        if not self._system.delete(self._path(self._root, name), True) and self.exists(name):
+            raise OSError(f"could not remove {name} in {self._uri}")
+        self._made.discard(name)
+
+    def _put(self, name: str, text: str, overwrite: bool) -> None:
+        draft = self.new_name(f"{name}.draft-")
+        try:
+            (self._put_locally if self._uri.startswith("file:") else self._put_remotely)(draft, name, text, overwrite)
+        finally:
+            self.remove(draft)
+
+    def _put_locally(self, draft: str, name: str, text: str, overwrite: bool) -> None:
+        """Hadoop's local renames neither refuse nor replace a file in one step, but the operating system can."""
+        source, target = (Path(self._uri.removeprefix("file:"), each) for each in (draft, name))
+        source.parent.mkdir(parents=True, exist_ok=True)
+        source.write_text(text, "utf-8")
+        if overwrite:
+            source.replace(target)
+        else:
+            target.hardlink_to(source)
+
+    def _put_remotely(self, draft: str, name: str, text: str, overwrite: bool) -> None:
+        source, target = (self._path(self._uri, each) for each in (draft, name))
+        with closing(self._system.create(source, False)) as stream:
             stream.write(text.encode())
-        if not self._system.rename(draft, self._path(self._root, name)):
-            raise OSError(f"could not create {name} in {self.uri()}; is there another writer?")
+        modes = self._hadoop_class("Options$Rename")
+        mode = self._context._gateway.new_array(modes, 1)
+        mode[0] = modes.OVERWRITE if overwrite else modes.NONE
+        files = self._hadoop_class("FileContext").getFileContext(self._system.getUri(), self._system.getConf())
+        try:
+            files.rename(source, target, mode)
+        except Py4JJavaError as error:
+            if overwrite or not self.exists(name):
+                raise
+            raise FileExistsError(f"{name} exists in {self._uri}") from error
 
-    def _matches(self, pattern: str):
-        return self._system.globStatus(self._path(self._root, pattern)) or []
+    def _hadoop_class(self, name: str):
+        return getattr(self._context._jvm, f"org.apache.hadoop.fs.{name}")

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from nameloom.operators import decode, extract, incremental
+from nameloom.operators.ordering import LOG_KEY
 from nameloom.sources.catalog import families_of
 from nameloom.sources.chain import SCHEMAS, ChainSource
-from nameloom.sources.dataset import Dataset, Table
+from nameloom.sources.dataset import Dataset, Retention
 from nameloom.sources.files import Folder
+from nameloom.sources.versions import Table
 
 # Turns a batch and its run number into the rows to append.
 Step = Callable[[DataFrame, int], DataFrame]
@@ -27,7 +29,8 @@ class Feed:
     """Parquet files of logs that keep arriving in ``folder``, and the dataset that they go to.
 
     ``source`` supplies the other input tables. A job takes at most ``files_per_batch`` files at a time,
-    every ``interval``; without an interval it stops when it has caught up.
+    every ``interval``; without an interval it stops when it has caught up. With a ``retention``, each batch expires
+    the versions before it, which frees the folders that this run has written and compacted.
     """
 
     source: ChainSource
@@ -35,6 +38,7 @@ class Feed:
     folder: str
     files_per_batch: int | None = None
     interval: str | None = None
+    retention: Retention | None = None
 
     def tracked_logs(self, *families: str) -> DataFrame:
         """The stream of tracked logs of the given families, or of all."""
@@ -53,7 +57,7 @@ class Feed:
     def new_to(self, table: Table, batch: DataFrame) -> DataFrame:
         """Each log of the batch once, unless the table has it already."""
         new = incremental.not_stored(batch, self.dataset.read(table)) if self.dataset.exists(table) else batch
-        return new.distinct()
+        return new.dropDuplicates(list(LOG_KEY))
 
     def store(self, rows: DataFrame, steps: Mapping[Table, Step]) -> StreamingQuery:
         """Append each step's result for each batch to the step's table, in order, as the run ``batch id + 1``.
@@ -72,6 +76,8 @@ class Feed:
                 for table, step in steps.items():
                     self.dataset.append(table, step(batch, batch_id + 1), batch_id + 1)
                     self.dataset.compact(table)
+                    if self.retention:
+                        self.dataset.expire(table, self.retention)
             finally:
                 batch.unpersist()
 

@@ -10,7 +10,8 @@ from nameloom import defaults, protocol
 from nameloom.operators import activity, decode, prices, records, registry
 from nameloom.operators.ordering import EVENT_ORDER, LOG_KEY, last_event
 from nameloom.operators.registrations import TOTAL_COST_WEI, in_eth
-from nameloom.sources.dataset import RUN, Table
+from nameloom.sources.dataset import RUN
+from nameloom.sources.versions import Table
 from nameloom.streaming.feed import Feed
 
 INGESTED_LOGS = Table("ingested_logs", "Tracked logs with their kind and decoded fields.", appendable=True)

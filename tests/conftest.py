@@ -58,7 +58,7 @@ def like_a_cluster(configure):
 @pytest.fixture(scope="session")
 def sample_tables() -> Path:
     """The folder that holds the sample tables in three sizes."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    return Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR names no folder of sample tables"))
 
 
 @pytest.fixture(scope="session")

@@ -10,6 +10,7 @@ from tests.support.model.events import AS_OF, Row, grouped, present, total_cost
 from tests.support.model.names import Resolution, newest
 
 RUN_TIMES = [datetime(*day, tzinfo=UTC) for day in [(2022, 7, 1), (2024, 1, 1), (9999, 1, 1)]]
+FORK_TIME = datetime(2025, 6, 1, tzinfo=UTC)
 
 
 def appended(logs: list[Row], run_times: list[datetime], seen_by: str, per: str, marks: str) -> list[Row]:
@@ -70,6 +71,35 @@ class Upkeep(Resolution):
             for run_no, writer in enumerate((1, 2, 2) if name in ("resolvers", "registry") else (1, 1, 3), 1)
         ]
 
+    def published_views(self):
+        counts = []
+        for run_no, model in enumerate([self._before(RUN_TIMES[1]), self], 1):
+            counts += [(run_no, *row) for row in model.full_rebuild() if row[0] != "label_dict"]
+            nodes = {
+                "view_registry": [row[0] for row in model.active_registry()],
+                "view_resolvers": [row[1] for row in model.nonempty_resolvers()],
+                "view_resolutions": [row[0] for row in model.active_resolutions()],
+            }
+            counts += [(run_no, name, len(keys), len(set(keys))) for name, keys in nodes.items()]
+        return counts
+
+    def version_retention(self):
+        sizes = {(run_no, name): count for run_no, name, count in self.incremental_refresh()}
+        rows = []
+        for name in ("raw_logs", *self.outputs()):
+            current, previous = sizes[3, name], sizes[2, name]
+            both = current if name == "raw_logs" else current + previous
+            rows += [(1, name, current, previous, both), (2, name, current, None, current)]
+        return rows
+
+    def restore_from_backup(self):
+        caught_up = self._with_logs(self._raw_store([FORK_TIME, RUN_TIMES[-1]], "block_timestamp"))
+        counts = []
+        for phase, model in {"restored": self.without_blocks_from(FORK_TIME), "caught_up": caught_up}.items():
+            stored = dict(raw_logs=model.tracked, set_name_calls=model.set_name_calls(), label_dict=self.dictionary)
+            counts += [(phase, name, len(rows)) for name, rows in (stored | model.outputs()).items()]
+        return counts
+
     def refresh_audit(self):
         rows = []
         for run_no, model in enumerate(map(self._before, RUN_TIMES), 1):
@@ -86,7 +116,7 @@ class Upkeep(Resolution):
         return model
 
     def reorg_rollback(self):
-        changes, afterwards = [], self.without_blocks_from(datetime(2025, 6, 1, tzinfo=UTC)).outputs()
+        changes, afterwards = [], self.without_blocks_from(FORK_TIME).outputs()
         for name, rows in self.outputs().items():
             width = 1 if name in ("registry", "resolutions") else 2
             old, new = ({"/".join(map(str, row[:width])): row for row in side} for side in (rows, afterwards[name]))

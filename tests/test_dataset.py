@@ -1,14 +1,14 @@
 """Stored tables stay right when a write breaks off."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from nameloom.plans.steps import StepFailed, run_together
-from nameloom.sources.dataset import Dataset, MissingTable, Table
+from nameloom.sources.dataset import Dataset, Retention
 from nameloom.sources.scratch import collect_bounded, materialize, scratch_folder
+from nameloom.sources.versions import MissingTable, Table
 from tests.support.compare import assert_same
 
 PLAIN = Table("plain", "Some numbers.")
@@ -72,8 +72,8 @@ def test_a_read_ends_with_the_version_that_it_began_with(spark, dataset):
     Dataset(spark, dataset.root, writer="second").replace(PLAIN, numbers(spark, 2))
     assert_same(begun, [("a", 1)])
     assert dataset.version(PLAIN).published_by == "second"
-    (unused,) = dataset.unused_folders(PLAIN)
-    assert_same(spark.read.parquet(unused), [("a", 1)])
+    folder, _ = dataset.expire(PLAIN, Retention(keep=1))
+    assert_same(spark.read.parquet(folder.path), [("a", 1)])
 
 
 def test_a_folder_that_is_not_a_table_is_never_replaced(spark, dataset, tmp_path):
@@ -140,7 +140,7 @@ def test_compaction_keeps_the_merged_rows_in_fewer_folders(spark, dataset, monke
         dataset.compact(totals)
     assert_same(dataset.read(totals), [("a", 15)])
     assert len(dataset.version(totals).folders) == 2 and dataset.last_run(totals) == 5
-    assert all(Path(folder).exists() for folder in dataset.unused_folders(totals))
+    assert dataset.stored_rows(totals).count() == 5 + 2 + 1
 
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):

@@ -10,12 +10,14 @@ from pyspark.sql.types import StructType
 from nameloom.cli import main
 from nameloom.jobs import JOBS
 from nameloom.operators import incremental, records
-from nameloom.plans import ingestion, lookups, maintenance, tables, views
+from nameloom.plans import backups, ingestion, lookups, maintenance, published, tables, views
 from nameloom.plans.stages import OUTPUT_SCHEMAS, REFRESH_STAGES
 from nameloom.plans.steps import StepFailed
 from nameloom.sources.chain import ChainSource
-from nameloom.sources.dataset import Dataset, MissingTable
+from nameloom.sources.dataset import Dataset, Retention
+from nameloom.sources.versions import ExpiredVersion, MissingTable
 from tests.support.chain import STRANGER, at
+from tests.support.clients import duckdb_client
 from tests.support.compare import assert_same, rows_of
 from tests.support.model import Model
 
@@ -233,22 +235,93 @@ def test_a_backup_is_an_equal_dataset_and_leaves_the_original_alone(spark, cli,
 def test_a_backup_refuses_empty_or_overlapping_folders_and_names_a_failed_copy(spark, dataset, tmp_path):
     elsewhere = Dataset(spark, str(tmp_path / "elsewhere"))
     with pytest.raises(MissingTable):
-        maintenance.back_up(elsewhere, dataset)
+        backups.back_up(elsewhere, dataset)
     with pytest.raises(ValueError, match="overlaps"):
-        maintenance.back_up(dataset, Dataset(spark, f"file:{dataset.root}/../dataset"))
+        backups.back_up(dataset, Dataset(spark, f"file:{dataset.root}/../dataset"))
     # A file that is damaged on purpose.
     (folder,) = dataset.version(tables.NAME_HIERARCHY).folders
     Path(dataset.path(tables.NAME_HIERARCHY), folder, "part-broken.parquet").write_text("not Parquet")
     with pytest.raises(StepFailed, match="name_hierarchy failed"):
-        maintenance.back_up(dataset, elsewhere)
+        backups.back_up(dataset, elsewhere)
 
 
 def test_a_backup_that_lost_rows_fails(spark, tmp_path, monkeypatch):
     dataset, backup = Dataset(spark, str(tmp_path / "dataset")), Dataset(spark, str(tmp_path / "backup"))
     dataset.replace(tables.REGISTRY, spark.range(5))
-    monkeypatch.setattr(backup, "replace", lambda table, rows, _: Dataset.replace(backup, table, rows.limit(3)))
+    monkeypatch.setattr(backup, "replace", lambda table, rows, *_: Dataset.replace(backup, table, rows.limit(3)))
     with pytest.raises(StepFailed, match="registry failed: 3 of 5 rows"):
-        maintenance.back_up(dataset, backup)
+        backups.back_up(dataset, backup)
+
+
+def test_a_restore_survives_a_failure_and_needs_neither_the_original_nor_the_backup(
+    spark, cli, dataset, tmp_path, monkeypatch
+):
+    def fail_for_abis(self, table, *rest, write=Dataset.replace):
+        assert table != tables.ABIS
+        write(self, table, *rest)
+
+    backup, target = Dataset(spark, str(tmp_path / "backup")), Dataset(spark, str(tmp_path / "target"))
+    assert cli(dataset, "stage", "extraction") == 0
+    backups.back_up(dataset, backup)
+    untouched, command = files_of(backup.root), ["restore", "--backup", backup.root, "--target", target.root]
+    with monkeypatch.context() as patch:
+        patch.setattr(Dataset, "replace", fail_for_abis)
+        assert main(command, spark) == 1
+    finished = files_of(target.path(tables.RAW_LOGS))
+    assert finished and cli(target, "refresh") == 1
+    assert main(command, spark) == 0
+    assert files_of(target.path(tables.RAW_LOGS)) == finished and files_of(backup.root) == untouched
+    assert target.tables() == dataset.tables()
+    assert target.version(tables.RAW_LOGS).notes == dataset.version(tables.RAW_LOGS).notes != {}
+    for table in (tables.RAW_LOGS, *tables.OUTPUTS):
+        assert_same(target.read(table), dataset.read(table))
+        assert all(target.root in path for path in target.read(table).inputFiles())
+    with pytest.raises(FileExistsError, match="not from this backup"):
+        backups.restore(backup, dataset)
+
+
+def test_a_restore_names_what_a_backup_lacks_and_ignores_a_later_one_that_broke_off(spark, tmp_path):
+    dataset, backup, target, other = (Dataset(spark, str(tmp_path / name)) for name in "abcd")
+    for table in tables.OUTPUTS[:3]:
+        dataset.replace(table, spark.range(6, numPartitions=2))
+    with pytest.raises(backups.IncompleteBackup, match="manifest"):
+        backups.restore(dataset, target)
+    backups.back_up(dataset, backup)
+    backup.replace(tables.REGISTRY, spark.range(1))
+    assert_same(backups.restore(backup, target), [(table.name, 6) for table in tables.OUTPUTS[:3]])
+
+    next(Path(backup.path(tables.RESOLVERS)).rglob("*.parquet")).unlink()
+    shutil.rmtree(backup.path(tables.RESOLUTIONS))
+    with pytest.raises(backups.IncompleteBackup, match="lacks the table resolutions, 3 rows of resolvers"):
+        backups.restore(backup, other)
+    assert other.tables() == []
+
+
+def test_other_clients_read_the_published_tables_and_views(spark, cli, dataset, model):
+    assert cli(dataset, "refresh", "--force-full", "--as-of", "2025-07-01") == 0
+    filtered = model.active_registry(), model.nonempty_resolvers(), model.active_resolutions()
+    client, other_engine = published.plain_client(spark, dataset.root), duckdb_client(dataset.root)
+    for name, rows in (model.outputs() | dict(zip(published.VIEWS, filtered))).items():
+        assert_same(client.table(name), rows)
+        assert_same(other_engine.table(name).to_arrow_table().to_pylist(), rows)
+
+
+def test_a_refresh_can_expire_old_versions_and_the_command_lists_what_they_leave(spark, source, dataset, capsys):
+    def listed(*options: str) -> set[str]:
+        assert main(["expire", "--target", dataset.root, "--keep", "1", *options], spark) == 0
+        return set(capsys.readouterr().out.split())
+
+    before, old = files_of(dataset.root), dataset.version(tables.REGISTRY)
+    assert listed("--dry-run") and files_of(dataset.root) == before
+    maintenance.refresh(source, dataset, retention=Retention(keep=1))
+    with pytest.raises(ExpiredVersion):
+        dataset.read(tables.REGISTRY, old.number)
+    unused, sizes = listed(), rows_of(maintenance.table_sizes(dataset, dataset.tables()))
+    assert f"{dataset.path(tables.REGISTRY)}/{old.folders[0]}" in unused and all(path.exists() for path in before)
+    for path in map(Path, unused):
+        shutil.rmtree(path) if path.is_dir() else path.unlink()
+    assert_same(maintenance.table_sizes(dataset, dataset.tables()), sizes)
+    assert listed() == set()
 
 
 def test_sql_status_and_job_commands(cli, dataset, capsys):

@@ -2,15 +2,16 @@
 
 import os
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from nameloom.cli import main
 from nameloom.jobs import JOBS
-from nameloom.plans import maintenance
+from nameloom.plans import backups
 from nameloom.sources.chain import ChainSource
-from nameloom.sources.dataset import Dataset
+from nameloom.sources.dataset import Dataset, Retention
 from nameloom.streaming import jobs
 from nameloom.streaming.feed import Feed
 from tests.support.chain import TABLES, wallet, write_rows
@@ -74,13 +75,22 @@ def test_an_upsert_writes_only_its_batch_and_leaves_the_earlier_files(spark, cha
     assert_same(current.groupBy("latest.addr").count(), [(wallet(1), 150), (wallet(2), 50)])
 
 
+def test_a_stream_with_a_retention_frees_the_folders_that_it_has_compacted(spark, chain, tmp_path, monkeypatch):
+    monkeypatch.setattr("nameloom.sources.dataset._COMPACTED_TOGETHER", 2)
+    feed = replace(empty_feed(spark, chain, tmp_path), retention=Retention(keep=1))
+    for number in range(4):
+        deliver(feed, [chain.emit("addr_changed", ROOT, wallet(number))])
+    jobs.latest_addresses(feed).awaitTermination()
+    assert_same(feed.dataset.stored_rows(jobs.LATEST_ADDRESSES).select("latest.addr"), [(wallet(3),)])
+
+
 def test_the_stream_command_stores_a_log_once_however_late_it_is(spark, chain, tmp_path):
     feed = empty_feed(spark, chain, tmp_path)
     command = ["stream", "dedupe", "--source", feed.source.folder, "--target", feed.dataset.root]
     new, old = (chain.go_to(day).emit("new_ttl", ROOT, 1) for day in ("2025-06-01", "2019-02-01"))
     deliver(feed, [new] * 3000)
     assert main(command, spark) == 0
-    os.utime(deliver(feed, [old, new, old]), (1e9, 1e9))
+    os.utime(deliver(feed, [old, new, {**old, "loaded_at": old["loaded_at"] + timedelta(days=1)}]), (1e9, 1e9))
     assert main(command, spark) == 0
     assert_same(feed.dataset.read(jobs.UNIQUE_LOGS).select("log_index"), [(0,), (1,)])
 
@@ -89,7 +99,7 @@ def test_a_stream_refuses_to_go_on_without_its_checkpoint_or_from_another_folder
     feed, backup = empty_feed(spark, chain, tmp_path), Dataset(spark, str(tmp_path / "backup"))
     deliver(feed, [chain.emit("new_ttl", ROOT, 1)])
     jobs.dedupe(feed).awaitTermination()
-    maintenance.back_up(feed.dataset, backup)
+    backups.back_up(feed.dataset, backup)
     with pytest.raises(ValueError, match="no checkpoint"):
         jobs.dedupe(replace(feed, dataset=backup))
     with pytest.raises(ValueError, match="follows"):
