@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nameloom.functions.hashing import child_node
-from nameloom.operators.joins import lookup
+from nameloom.operators.joins import salted_lookup
 from nameloom.operators.labels import with_label
 from nameloom.operators.ordering import first_event, last_event, provenance, without_copies
 from nameloom.operators.sequences import Chunks
@@ -141,9 +141,9 @@ def registry(nodes: DataFrame, max_ancestors: int = 3) -> DataFrame:
     """The registry table: every node in use with its owner, resolver and readable name.
 
     A subname is spelled out if one of its nearest ``max_ancestors`` ancestors ends in ``.eth`` and all
-    labels on the way are known; otherwise it keeps its short name. Only such subnames enter the joins,
-    so the crowd of names directly under ``eth`` causes no skew. ``nodes`` are ``named_nodes`` and are
-    read several times, so they should come from a stored table.
+    labels on the way are known; otherwise it keeps its short name. The crowd of names directly under
+    ``eth`` looks nothing up, and the subnames of a crowded parent are dealt out over tasks. ``nodes`` are
+    ``named_nodes`` and are read several times, so they should come from a stored table.
     """
     rows = nodes.where(
         f"labelhash IS NOT NULL OR ownership.owner IS NOT NULL OR delegation.resolver != '{ZERO_ADDRESS}'"
@@ -154,26 +154,23 @@ def registry(nodes: DataFrame, max_ancestors: int = 3) -> DataFrame:
         f"coalesce(ownership.owner, '{ZERO_ADDRESS}') AS owner",
         f"coalesce(delegation.resolver, '{ZERO_ADDRESS}') AS resolver",
         "name",
-        "label_text AS path",
-    )
-    is_subname = "path IS NOT NULL AND NOT endswith(name, '.eth') AND NOT endswith(name, '.reverse')"
-    ancestors = nodes.where("labelhash IS NOT NULL").selectExpr(
-        "node AS above", "struct(parent_node, label_text, name, endswith(name, '.eth') AS is_top) AS ancestor"
+        "label_text",
     )
-    # ``path`` holds the labels so far, and turns null when a climb is over. Such a row then looks up its own
-    # node, because null keys would all land in one partition.
-    climbing = rows.where(is_subname).withColumn("above", F.col("parent_node"))
-    one_level_up = {
-        "name": F.expr("if(ancestor.is_top AND path IS NOT NULL, concat(path, '.', ancestor.name), name)"),
-        "path": F.expr("if(ancestor.is_top, NULL, concat(path, '.', ancestor.label_text))"),
-    }
-    for _ in range(max_ancestors):
-        climbing = (
-            lookup(climbing, ancestors, "above")
-            .withColumns(one_level_up)
-            .selectExpr("* EXCEPT (above, ancestor)", "if(path IS NULL, node, ancestor.parent_node) AS above")
-        )
-    return rows.where(f"NOT ({is_subname})").unionByName(climbing.drop("above")).drop("path")
+    tops = rows.where("endswith(name, '.eth')").selectExpr("node AS parent_node", "name AS parent_name")
+    is_below = "label_text IS NOT NULL AND NOT endswith(name, '.eth')"
+    is_subname = f"{is_below} AND NOT endswith(name, '.reverse')"
+    below, spelled = rows.where(is_below), "concat(label_text, '.', parent_name)"
+
+    # Names are handed down, so every join is on the same parents, and their frequencies are counted only once.
+    def with_parent(children: DataFrame, parents: DataFrame, how: str) -> DataFrame:
+        return salted_lookup(children, parents, "parent_node", spread_by=["node"], how=how, counted=below)
+
+    parents = tops if max_ancestors else tops.limit(0)
+    for _ in range(max_ancestors - 1):
+        parents = tops.union(with_parent(below, parents, "inner").selectExpr("node", spelled))
+    subnames = with_parent(rows.where(is_subname), parents, "left")
+    subnames = subnames.withColumn("name", F.expr(f"coalesce({spelled}, name)")).drop("parent_name")
+    return rows.where(f"NOT ({is_subname})").unionByName(subnames).drop("label_text")
 
 
 def ownership_history(changes: DataFrame) -> DataFrame:
