@@ -10,6 +10,7 @@ import base64
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -17,7 +18,6 @@ from pyspark.sql.types import StringType
 from nameloom.functions import abi
 from nameloom.functions.python import batch_function, ship_with_tasks
 from nameloom.functions.sqltext import literal
-from nameloom.operators.filters import where_decoded
 
 ship_with_tasks(__name__)
 
@@ -81,10 +81,10 @@ def with_content_pointer(records: DataFrame, content_hash: str = "hash") -> Data
             f"substring(raw_contenthash, if({is_bare}, 1, length(_varint) + 1)) AS _pointer",
         )
     )
-    needs_python = "coalesce(_network.encoding IN ('base32', 'base58'), false)"
-    in_python = _encode("_network.encoding", F.unhex("_pointer"))
-    encoded = where_decoded(located, needs_python).withColumn("_encoded", in_python)
-    encoded = encoded.union(where_decoded(located, f"NOT {needs_python}").selectExpr("*", _NATIVELY_ENCODED))
+    # Other rows hand Python a null. Splitting them off instead would compute ``records`` twice.
+    for_python = F.expr("if(_network.encoding IN ('base32', 'base58'), unhex(_pointer), NULL)")
+    in_python = _encode(F.expr("_network.encoding = 'base58'"), for_python)
+    encoded = located.withColumn("_encoded", F.coalesce(in_python, F.expr(_NATIVELY_ENCODED)))
     readable = "concat(_network.prefix, _encoded, _network.suffix)"
     unknown_type = f"concat('unknown_', {abi.hex_digits('_codec')})"
     return encoded.selectExpr(
@@ -113,10 +113,11 @@ def _base58(data: bytes) -> str:
     return "".join(_BASE58_DIGITS[digit] for digit in pieces).lstrip(_BASE58_DIGITS[0])
 
 
-def _encode_batch(encodings: pa.Array, pointers: pa.Array) -> pa.Array:
-    encoders = {"base32": _base32, "base58": _base58}
-    pairs = zip(encodings.to_pylist(), pointers.to_pylist())
-    return pa.array([encoders[name](data) for name, data in pairs], pa.string())
+def _encode_batch(in_base58: pa.Array, pointers: pa.Array) -> pa.Array:
+    present = pointers.is_valid()
+    pairs = zip(in_base58.filter(present).to_pylist(), pointers.filter(present).to_pylist())
+    encoded = pa.array([_base58(data) if base58 else _base32(data) for base58, data in pairs], pa.string())
+    return pc.replace_with_mask(pa.nulls(len(pointers), pa.string()), present, encoded)
 
 
 _encode = batch_function(_encode_batch, StringType())
