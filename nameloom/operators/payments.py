@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nameloom.functions.times import MICROS_PER_DAY, period_number
@@ -15,6 +15,10 @@ from nameloom.sources.scratch import materialize
 # Payments are summed by slots of time, and meet the spans of names by eras, which are whole slots.
 _SLOT_MICROS = 30 * MICROS_PER_DAY
 _ERA_MICROS = 6 * _SLOT_MICROS
+# An address with more spans than this is shared. The payments of any other meet each of its spans.
+_FEW_SPANS = 8
+# How the totals of several groups of payments combine.
+_TOTALS = {"payments": F.sum, "payers": F.sum, "wei": F.sum, "first": F.min, "last": F.max}
 
 
 def address_history(events: DataFrame) -> DataFrame:
@@ -44,34 +48,115 @@ def address_history(events: DataFrame) -> DataFrame:
 def payments_by_name(history: DataFrame, transactions: DataFrame) -> DataFrame:
     """Per node of a stored ``address_history``: the payments to its address while it pointed there.
 
-    A payment counts in full for every name that shared the address. To keep that product small, one payer's
-    payments are first summed over each slot of time in which no name came to or left the address.
+    A payment counts in full for every name that shared the address, but is not copied to each. Names whose spans
+    on shared addresses differ only in when the first one starts form a *cohort*. A cohort meets its payments
+    once, and each name reads the running totals from its own start. What a name received on addresses of its
+    own is added to that, without counting a payer twice.
     """
-    spans = history.where("addr IS NOT NULL").select("node", "addr", "valid_from", "valid_to")
+    held = history.where("addr IS NOT NULL AND valid_to IS DISTINCT FROM valid_from")
+    spans = _with_cohorts(held.select("node", "addr", "valid_from", "valid_to"))
+    reached = materialize(_during(_slot_sums(transactions, spans), spans.where("NOT shared OR node = leader")))
+    last_paid = materialize(reached.where("shared").groupBy("cohort", "payer").agg(F.max("last").alias("last_paid")))
+
+    members = spans.where("shared AND valid_from = start").selectExpr("node", "cohort", "start AS time")
+    # From any time on, a payer counts once: with their last payment.
+    timeline = (
+        reached.where("shared")
+        .selectExpr("cohort", "first AS time", "payments", "wei", "first", "last")
+        .unionByName(last_paid.selectExpr("cohort", "last_paid AS time", "1L AS payers"), allowMissingColumns=True)
+        .unionByName(members.drop("node"), allowMissingColumns=True)
+    )
+    on_shared = salted_lookup(members, _totals_from_then_on(timeline), "cohort", "time", spread_by=["node"])
+
+    own = salted_lookup(reached.where("NOT shared"), last_paid, "cohort", "payer", spread_by=["node", "first"])
+    new_payers = F.expr("count(DISTINCT if(last_paid >= start, NULL, payer)) AS payers")
+    on_own = own.groupBy("node").agg(new_payers, *_totals("payments", "wei", "first", "last"))
+    return (
+        on_own.unionByName(on_shared.drop("cohort", "time"))
+        .groupBy("node")
+        .agg(*_totals(*_TOTALS))
+        .where("payments > 0")
+        .selectExpr(
+            "node",
+            "payments",
+            "payers",
+            f"wei / {WEI_PER_ETH} AS received_eth",
+            "first AS first_paid_at",
+            "last AS last_paid_at",
+        )
+    )
+
+
+def _with_cohorts(spans: DataFrame) -> DataFrame:
+    """Store each span with whether it is ``shared``, its node's ``cohort`` and ``start``, and the cohort's ``leader``.
+
+    The leader is the member that starts first, so its spans cover those of all the others.
+    """
+    addresses = spans.groupBy("addr").agg((F.count("*") > _FEW_SPANS).alias("shared"))
+    spans = materialize(salted_lookup(spans, addresses, "addr", spread_by=["node", "valid_from"]))
+
+    def digest(part: int, values: str) -> str:
+        return f"cast(conv(substring(sha2(concat_ws('/', {values}), 256), {16 * part + 1}, 16), 16, 10) AS decimal(20))"
+
+    # A sum of digests names the spans without gathering them, which one node may have too many for.
+    sums = (
+        f"sum({digest(part, 'addr, unix_micros(valid_to)')}) + sum({digest(part, 'unix_micros(valid_from)')})"
+        f" - {digest(part, 'unix_micros(min(valid_from))')}"
+        for part in range(2)
+    )
+    cohort = F.expr(f"unhex(md5(concat_ws('/', {', '.join(sums)}))) AS cohort")
+    members = materialize(spans.where("shared").groupBy("node").agg(cohort, F.min("valid_from").alias("start")))
+    leaders = members.groupBy("cohort").agg(F.expr("min(struct(start, node)).node AS leader"))
+    members = salted_lookup(members, leaders, "cohort", spread_by=["node"])
+    return materialize(salted_lookup(spans, members, "node", spread_by=["valid_from"]))
+
+
+def _slot_sums(transactions: DataFrame, spans: DataFrame) -> DataFrame:
+    """Store each payer's payments to an address, summed over each slot in which no name came to it or left it."""
     paid = transactions.where("value_wei > 0 AND to_address IS NOT NULL").selectExpr(
         "to_address AS addr", "from_address AS payer", "block_timestamp AS time", "double(value_wei) AS wei"
     )
     ends = spans.select("addr", F.explode(F.array_compact(F.array("valid_from", "valid_to"))).alias("time"))
     slot = period_number("time", _SLOT_MICROS).alias("slot")
     changing = ends.select("addr", slot, F.lit(True).alias("changes")).distinct()
-    sums = materialize(
+    return materialize(
         lookup(may_match(paid, spans, "addr").select("*", slot), changing, "addr", "slot")
         .groupBy("addr", "payer", "slot", F.expr("if(changes, time, NULL) AS moment"))
         .agg(*map(F.expr, ["count(*) AS payments", "sum(wei) AS wei", "min(time) AS first", "max(time) AS last"]))
         .withColumn("era", period_number("first", _ERA_MICROS))
     )
+
+
+def _during(sums: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each sum with every span of its address that it lies in."""
     first_era, last_era = (period_number(end, _ERA_MICROS) for end in ("valid_from", "valid_to"))
     last_paid = F.lit(sums.select(F.max("era")).first()[0]).cast("long")
     eras = F.sequence(first_era, F.greatest(first_era, F.least(last_era, last_paid)))
     return (
         salted_lookup(sums, spans.withColumn("era", F.explode(eras)), "addr", "era", spread_by=["payer", "first"])
         .where("first >= valid_from AND (valid_to IS NULL OR first < valid_to)")
-        .groupBy("node")
-        .agg(
-            F.sum("payments").alias("payments"),
-            F.count_distinct("payer").alias("payers"),
-            (F.sum("wei") / WEI_PER_ETH).alias("received_eth"),
-            F.min("first").alias("first_paid_at"),
-            F.max("last").alias("last_paid_at"),
-        )
+        .select("node", "shared", "cohort", "start", "payer", "payments", "wei", "first", "last")
+    )
+
+
+def _totals_from_then_on(timeline: DataFrame) -> DataFrame:
+    """For each ``cohort`` and ``time``, the totals of its rows at or after that time.
+
+    A window holds one row per block of a slot, or one per slot, however many payments a cohort has.
+    """
+    moments = timeline.groupBy("cohort", "time").agg(*_totals(*_TOTALS))
+    moments = materialize(moments.withColumn("slot", period_number("time", _SLOT_MICROS)))
+    later_slots = Window.partitionBy("cohort").orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = moments.groupBy("cohort", "slot").agg(*_totals(*_TOTALS))
+    carried = carried.withColumns({name: total(name).over(later_slots) for name, total in _TOTALS.items()})
+    rest_of_slot = Window.partitionBy("cohort", "slot").orderBy(F.desc_nulls_first("time"))
+    return (
+        moments.unionByName(carried, allowMissingColumns=True)
+        .withColumns({name: total(name).over(rest_of_slot) for name, total in _TOTALS.items()})
+        .where("time IS NOT NULL")
+        .drop("slot")
     )
+
+
+def _totals(*names: str) -> list[Column]:
+    return [_TOTALS[name](name).alias(name) for name in names]
