@@ -101,9 +101,8 @@ def _rollback(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _onboard(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Track the resolver contracts that names use but the dataset misses."""
-    for contract in maintenance.onboard(*_locations(spark, options), options.as_of):
-        log.info("now tracking %s", contract.address)
+    """Track the resolver contracts that names use but the dataset misses, and list them."""
+    _deliver(maintenance.onboard(*_locations(spark, options), options.as_of), options)
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -233,7 +232,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_backfill, source, target)
     rollback = add(_rollback, source, target, result)
     rollback.add_argument("--fork-time", type=_utc_time, required=True, help="ISO time of the first withdrawn block")
-    add(_onboard, source, target)
+    add(_onboard, source, target, result)
     add(_audit, target, result)
     add(_expire, target, dry_run, retention(required=True))
     add(_status, source, target)

@@ -1,4 +1,7 @@
-"""Finding the resolver contracts that names use but that nobody has listed as tracked."""
+"""Finding the resolver contracts that names use but that nobody has listed as tracked.
+
+Anyone can deploy a resolver, so their number has no bound, and they stay in tables throughout.
+"""
 
 from __future__ import annotations
 
@@ -8,24 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nameloom.functions.sqltext import one_of
-from nameloom.operators.joins import lookup, may_match
+from nameloom.operators.joins import may_match, sized_lookup
+from nameloom.operators.ordering import LOG_KEY
 from nameloom.protocol import ZERO_ADDRESS
-from nameloom.sources.catalog import Contract, Layout
-from nameloom.sources.scratch import collect_bounded, materialize
+from nameloom.sources.catalog import Layout
+from nameloom.sources.scratch import materialize
 
 
-def logs_of_untracked_resolvers(logs: DataFrame, delegations: DataFrame, tracked: Sequence[Contract]) -> DataFrame:
-    """All logs of the addresses that some ``new_resolver`` event names and that are not ``tracked``."""
-    known = one_of("resolver", [ZERO_ADDRESS, *(contract.address for contract in tracked)])
-    named = materialize(delegations.where(f"NOT {known}").selectExpr("resolver AS address").distinct())
-    return lookup(may_match(logs, named, "address"), named, "address", how="left_semi")
+def logs_of_untracked_resolvers(logs: DataFrame, delegations: DataFrame, tracked: DataFrame) -> DataFrame:
+    """All logs of the addresses that some ``new_resolver`` event names and that the table ``tracked`` lacks."""
+    named = delegations.where(f"resolver != '{ZERO_ADDRESS}'").selectExpr("resolver AS address").distinct()
+    untracked = materialize(named.join(tracked, "address", "left_anti"))
+    return sized_lookup(may_match(logs, untracked, "address"), untracked, "address", spread_by=LOG_KEY, how="inner")
 
 
-def working_resolvers(logs: DataFrame, layouts: Sequence[Layout]) -> list[Contract]:
-    """The contracts that have emitted some resolver event, each to be tracked from its first log of any kind."""
+def working_resolvers(logs: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """A table of the contracts that have emitted some resolver event, each tracked from its first log of any kind."""
     is_record = one_of("get(topics, 0)", [layout.topic0 for layout in layouts if layout.family == "resolver"])
-    emitters = logs.groupBy("address").agg(
-        F.unix_micros(F.min("block_timestamp")).alias("start"), F.expr(f"bool_or({is_record}) AS works")
+    return (
+        logs.groupBy("address")
+        .agg(F.min("block_timestamp").alias("start_time"), F.expr(f"bool_or({is_record}) AS works"))
+        .where("works")
+        .selectExpr("address", "'resolver' AS family", "start_time", "false AS mine_calls")
     )
-    found = collect_bounded(emitters.where("works"), "untracked resolvers")
-    return [Contract(row.address, "resolver", row.start) for row in sorted(found)]

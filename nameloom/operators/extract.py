@@ -1,7 +1,7 @@
 """Pick the service's logs, calls and transactions out of those of the whole chain.
 
-Everything here is a filter on literals and a projection: one scan, no shuffle, and predicates that reach
-Parquet. The functions that take logs work on streams as well.
+A list of contracts becomes a filter on literals: one scan, no shuffle, and predicates that reach Parquet. A table
+of contracts is joined. The functions that take logs work on streams as well.
 """
 
 from __future__ import annotations
@@ -15,19 +15,24 @@ from pyspark.sql import functions as F
 from nameloom.functions import abi
 from nameloom.functions.sqltext import any_of, constant_map, literal, one_of
 from nameloom.operators.filters import where_decoded
+from nameloom.operators.joins import may_match, sized_lookup
+from nameloom.operators.ordering import LOG_KEY
 from nameloom.protocol import SET_NAME_SELECTOR
 from nameloom.sources.catalog import Contract
+from nameloom.sources.scratch import collect_bounded
 
 _SELECTOR_BYTES = 4
 
 
 def tracked_logs(
-    logs: DataFrame, contracts: Sequence[Contract], only_if: Mapping[str, str] | None = None
+    logs: DataFrame, contracts: Sequence[Contract] | DataFrame, only_if: Mapping[str, str] | None = None
 ) -> DataFrame:
     """The logs of ``contracts`` from their start times on, with the contract's ``family`` in front.
 
     ``only_if`` adds a SQL condition for some families, in a form that is pushed down with the rest.
     """
+    if isinstance(contracts, DataFrame):
+        return _logs_of_table(logs, contracts, only_if or {})
     groups = defaultdict(list)
     for contract in contracts:
         groups[contract.family, contract.start_micros].append(contract.address)
@@ -72,6 +77,20 @@ def set_name_calls(traces: DataFrame, contracts: Sequence[Contract]) -> DataFram
     return where_decoded(decoded, "domain_name != ''")
 
 
+def _logs_of_table(logs: DataFrame, contracts: DataFrame, only_if: Mapping[str, str]) -> DataFrame:
+    """Other people's logs are dropped at the scan. The rest are shuffled only if the table measures large."""
+    families = [family for (family,) in collect_bounded(contracts.select("family").distinct(), "contract families")]
+    conditions = {family: only_if.get(family, "true") for family in sorted(families)}
+    likely = may_match(logs.where(any_of(conditions.values())), contracts, "address")
+    starts, spread_by = contracts.select("address", "family", "start_time"), () if logs.isStreaming else LOG_KEY
+    return (
+        sized_lookup(likely, starts, "address", spread_by=spread_by, row_bytes=96, how="inner")
+        .where("block_timestamp >= start_time")
+        .where(any_of(f"family = {literal(family)} AND ({condition})" for family, condition in conditions.items()))
+        .select("family", *logs.columns)
+    )
+
+
 def _family_of(column: str, contracts: Sequence[Contract]) -> str:
     """The family of an address that is known to be one of ``contracts``."""
     families = {contract.address: literal(contract.family) for contract in contracts}

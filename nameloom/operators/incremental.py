@@ -28,7 +28,7 @@ def high_water_marks(logs: DataFrame, earlier: Marks | None = None) -> Marks:
     return marks
 
 
-def logs_past_marks(logs: DataFrame, contracts: Sequence[Contract], marks: Marks) -> DataFrame:
+def logs_past_marks(logs: DataFrame, contracts: Sequence[Contract] | DataFrame, marks: Marks) -> DataFrame:
     """The tracked logs later than their family's mark, in both time and block.
 
     The marks become literals in the scan's filter, so old row groups of the source are skipped. The

@@ -12,6 +12,7 @@ from nameloom.operators import records
 from nameloom.operators.filters import where_decoded
 from nameloom.operators.joins import lookup, sized_lookup
 from nameloom.protocol import ADDR_REVERSE_NODE, ZERO_ADDRESS
+from nameloom.sources.scratch import materialize
 
 _HAS_ADDRESS = f"addr != '{ZERO_ADDRESS}'"
 
@@ -28,6 +29,30 @@ def resolutions(registry: DataFrame, resolvers: DataFrame) -> DataFrame:
     )
 
 
+def resolve(names: DataFrame, state: DataFrame, writes: DataFrame, tracked_resolvers: DataFrame) -> DataFrame:
+    """Add to rows with a ``node`` its current ``resolver``, the ``addr`` that this holds for it, and a ``status``.
+
+    ``state`` is the registry's ``node_state``. Both addresses are null if unset. The status is ``resolved``, or the
+    first step that failed: ``invalid_name`` (no node), ``unknown_name``, ``no_resolver``, ``untracked_resolver`` or
+    ``no_address``. As for a wallet, neither a name's ancestors nor its expiry play a role.
+    """
+    nodes = state.selectExpr("node", f"nullif(delegation.resolver, '{ZERO_ADDRESS}') AS resolver", "true AS _known")
+    held = records.eth_addresses(writes).where(_HAS_ADDRESS).selectExpr("node", "address AS resolver", "addr")
+    answered = materialize(lookup(names, nodes.join(held, ["node", "resolver"], "left"), "node"))
+    tracked = tracked_resolvers.selectExpr("address AS resolver", "true AS _tracked")
+    status = """
+        CASE
+            WHEN node IS NULL THEN 'invalid_name'
+            WHEN _known IS NULL THEN 'unknown_name'
+            WHEN resolver IS NULL THEN 'no_resolver'
+            WHEN _tracked IS NULL THEN 'untracked_resolver'
+            WHEN addr IS NULL THEN 'no_address'
+            ELSE 'resolved'
+        END AS status"""
+    checked = sized_lookup(answered, tracked, "resolver", spread_by=names.columns)
+    return checked.select(*names.columns, "resolver", "addr", F.expr(status))
+
+
 def resolved_addresses(writes: DataFrame) -> DataFrame:
     """The distinct pairs of a node and an address that it points to on any resolver."""
     return _pointers(writes).distinct()
@@ -133,8 +158,7 @@ def resolver_stats(resolvers: DataFrame, as_of: datetime) -> DataFrame:
     }
     return resolvers.selectExpr(
         "count(*) AS total_resolver_records",
-        # Tracked contracts are few, and a second distinct count would triple the rows to aggregate.
-        "bigint(size(collect_set(address))) AS unique_resolver_addresses",
+        "count(DISTINCT address) AS unique_resolver_addresses",
         "count(DISTINCT node) AS unique_nodes",
         *(f"count_if({condition}) AS nodes_with_{record}" for record, condition in coverage.items()),
     ).withColumn("stats_generated_at", F.lit(as_of))

@@ -69,16 +69,18 @@ class Chunks:
         so_far = F.max(F.expr(event)).over(self.window.rowsBetween(Window.unboundedPreceding, 0))
         return self.with_carries(rows, **{name: Carry(F.max, event)}).withColumn(name, F.coalesce(so_far, name))
 
+    def with_previous(self, rows: DataFrame, name: str, value: str) -> DataFrame:
+        """Add as ``name`` the ``value`` of the key's event before each one; null for its first."""
+        in_chunk = F.lag(F.expr(event_struct(value))).over(self.window)
+        carried = self.with_carries(rows, **{name: Carry(F.max, event_struct(value))})
+        return carried.withColumn(name, F.coalesce(in_chunk, name)[value])
+
     def versions(self, rows: DataFrame, value: str) -> DataFrame:
         """The events that change their key's ``value``, with a ``version_no``, ``valid_from`` and ``valid_to``.
 
         The value starts as null, versions count from 1, and the last has no end.
         """
-        changes = (
-            self.with_carries(rows, before=Carry(F.max, event_struct(value)))
-            .withColumn("previous", F.lag(F.struct(value)).over(self.window))
-            .where(f"{value} IS DISTINCT FROM if(previous IS NULL, before.{value}, previous.{value})")
-        )
+        changes = self.with_previous(rows, "previous", value).where(f"{value} IS DISTINCT FROM previous")
         carries = {"earlier": Carry(F.sum, "1"), "next_from": Carry(F.min, "block_timestamp", later=True)}
         return self.with_carries(changes, **carries).select(
             *rows.columns,

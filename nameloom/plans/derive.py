@@ -20,7 +20,7 @@ from nameloom.sources.scratch import materialize
 
 def tracked_logs(source: ChainSource, *families: str) -> DataFrame:
     """The tracked logs of the given contract families, or of all."""
-    return extract.tracked_logs(source.logs(), source.contracts(*families))
+    return extract.tracked_logs(source.logs(), source.tracked(*families))
 
 
 def events(source: ChainSource, *kinds: str) -> DataFrame:

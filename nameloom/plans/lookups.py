@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nameloom import defaults
 from nameloom.functions.hashing import name_node
-from nameloom.operators import expiry, incremental, name_lists, normalization, payments, resolution, trees
+from nameloom.operators import expiry, incremental, name_lists, normalization, payments, registry, resolution, trees
 from nameloom.plans import derive, tables
 from nameloom.sources.chain import Inputs, open_source
 from nameloom.sources.dataset import Dataset
@@ -112,3 +112,11 @@ def typed_name_check(spark: SparkSession, inputs: Inputs) -> DataFrame:
     lists = name_lists.read_name_lists(*map(source.table, ("name_characters", "name_emoji", "name_confusables")))
     typed = source.table("typed_names").where("name IS NOT NULL").groupBy("name").count()
     return name_lists.normalize_by_lists(typed.withColumnRenamed("count", "times_typed"), lists)
+
+
+def resolve_names(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Every typed name with the wallet that it points to now, or the reason why it points to none."""
+    source = open_source(spark, inputs)
+    names = typed_name_check(spark, source).select("name", "node")
+    state, writes = registry.node_state(derive.node_events(source)), derive.standing_writes(source, "addr_changed")
+    return resolution.resolve(names, state, writes, source.contract_table("resolver"))

@@ -13,7 +13,6 @@ from nameloom.functions.hashing import hash_bytes
 from nameloom.operators import incremental, resolution
 from nameloom.plans import derive, tables
 from nameloom.plans.steps import run_together
-from nameloom.sources.catalog import read_contracts
 from nameloom.sources.chain import LOG_COLUMNS, LOG_SCHEMA, ChainSource
 from nameloom.sources.dataset import Dataset
 from nameloom.sources.scratch import materialize
@@ -46,7 +45,7 @@ def with_stored_contracts(source: ChainSource, dataset: Dataset) -> ChainSource:
     """The source with the contracts that the dataset has taken on besides those that the source lists."""
     if not dataset.exists(tables.CONTRACTS):
         return source
-    return source.with_contracts(read_contracts(dataset.read(tables.CONTRACTS)))
+    return source.with_contracts(dataset.read(tables.CONTRACTS))
 
 
 def replace_raw_logs(source: ChainSource, dataset: Dataset) -> None:
@@ -64,7 +63,7 @@ def append_raw_logs(source: ChainSource, dataset: Dataset) -> None:
     dataset.create(tables.RAW_LOGS, f"family string, {LOG_SCHEMA}")
     stored = dataset.version(tables.RAW_LOGS)
     marks = stored.notes or incremental.high_water_marks(dataset.rows_of(stored))
-    logs = dataset.stage(incremental.logs_past_marks(source.logs(), source.contracts(), marks))
+    logs = dataset.stage(incremental.logs_past_marks(source.logs(), source.tracked(), marks))
     marks = incremental.high_water_marks(logs, marks)
     dataset.append(stored, logs.sortWithinPartitions(*_RAW_ORDER), notes=marks)
 

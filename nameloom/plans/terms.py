@@ -7,7 +7,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from nameloom import defaults, protocol
-from nameloom.operators import expiry, prices, registrations, renewal_model, spells, spending
+from nameloom.operators import expiry, prices, registrations, renewal_model, revenue, spells, spending
 from nameloom.operators.registrations import PERIOD_COLUMNS
 from nameloom.plans import derive, store, tables
 from nameloom.sources.chain import Inputs, open_source
@@ -56,6 +56,13 @@ def monthly_revenue(spark: SparkSession, inputs: Inputs, price_pool: str = defau
     return spending.monthly_revenue(derive.periods(open_source(spark, inputs), price_pool))
 
 
+def earned_revenue(spark: SparkSession, inputs: Inputs, price_pool: str = defaults.PRICE_POOL) -> DataFrame:
+    """The revenue paid, earned and still deferred in every month, with each payment spread over the time it bought."""
+    source = open_source(spark, inputs)
+    terms = revenue.paid_terms(derive.ledger_entries(source), derive.pool_prices(source, price_pool))
+    return revenue.earned_by_month(materialize(terms))
+
+
 def approx_cost_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The estimated median and upper tail of what registrations and renewals cost, per year."""
     return spending.cost_quantiles(derive.events(open_source(spark, inputs), *protocol.CONTROLLER_KINDS))

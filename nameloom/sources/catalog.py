@@ -7,9 +7,10 @@ row groups and which need no join.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import astuple, dataclass
+from dataclasses import asdict, dataclass
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from nameloom.sources.scratch import collect_bounded
@@ -77,8 +78,8 @@ def read_contracts(table: DataFrame) -> list[Contract]:
 
 def contracts_table(spark: SparkSession, contracts: Iterable[Contract]) -> DataFrame:
     """Contracts as the rows of a tracked contracts table."""
-    schema = "address string, family string, start_micros long, mine_calls boolean"
-    rows = spark.createDataFrame(list(map(astuple, contracts)), schema).coalesce(1)
+    schema = pa.schema({"address": "string", "family": "string", "start_micros": "int64", "mine_calls": "bool"})
+    rows = spark.createDataFrame(pa.Table.from_pylist(list(map(asdict, contracts)), schema))
     return rows.selectExpr("address", "family", "timestamp_micros(start_micros) AS start_time", "mine_calls")
 
 

@@ -10,7 +10,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nameloom.sources.catalog import Contract, Layout, read_contracts, read_layouts
+from nameloom.sources.catalog import Contract, Layout, contracts_table, read_contracts, read_layouts
 
 LOG_SCHEMA = (
     "block_hash string, block_number bigint, block_timestamp timestamp, transaction_hash string, "
@@ -50,12 +50,14 @@ SCHEMAS = {
 class ChainSource:
     """The input tables under one folder, each a Parquet file or folder named ``<table>.parquet``.
 
-    The two configuration tables are read once, when they are first needed.
+    The two configuration tables are read once, when they are first needed. ``onboarded`` is a stored table of
+    further resolver contracts, of any size, or None.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.onboarded: DataFrame | None = None
         self._logs: DataFrame | None = None
         self._contracts = cache(lambda: read_contracts(self.table("tracked_contracts")))
         self._layouts = cache(lambda: read_layouts(self.table("event_catalog")))
@@ -78,10 +80,10 @@ class ChainSource:
         other._logs = logs
         return other
 
-    def with_contracts(self, contracts: Sequence[Contract]) -> ChainSource:
-        """This source with further tracked contracts. Its own entry for an address stands."""
-        other, by_address = copy.copy(self), {each.address: each for each in (*contracts, *self.contracts())}
-        other._contracts = lambda: [by_address[address] for address in sorted(by_address)]
+    def with_contracts(self, stored: DataFrame) -> ChainSource:
+        """This source with the resolvers of a stored table of contracts. Its own entry for an address stands."""
+        other, listed = copy.copy(self), [contract.address for contract in self.contracts()]
+        other.onboarded = stored.where((stored.family == "resolver") & ~stored.address.isin(listed))
         return other
 
     def before(self, time: datetime, by: str = "block_timestamp") -> ChainSource:
@@ -93,9 +95,18 @@ class ChainSource:
         return [*(self.before(time, by) for time in times), self]
 
     def contracts(self, *families: str) -> list[Contract]:
-        """The tracked contracts of the given families, or all of them."""
+        """The contracts of the given families, or of all, that the source itself lists as tracked."""
         return [contract for contract in self._contracts() if not families or contract.family in families]
 
+    def contract_table(self, *families: str) -> DataFrame:
+        """The listed and the onboarded contracts of the given families, or of all."""
+        listed = contracts_table(self.spark, self.contracts(*families))
+        return listed.unionByName(self.onboarded) if self._has_onboarded(families) else listed
+
+    def tracked(self, *families: str) -> list[Contract] | DataFrame:
+        """Whose logs count: ``contracts``, which a scan can filter by, unless onboarded ones need the table."""
+        return self.contract_table(*families) if self._has_onboarded(families) else self.contracts(*families)
+
     def layouts(self, *kinds: str) -> list[Layout]:
         """The layouts of the given kinds of event, or all of them."""
         layouts = self._layouts()
@@ -103,6 +114,9 @@ class ChainSource:
             raise ValueError(f"the event catalog has no layout for {', '.join(missing)}")
         return [layouts[kind] for kind in kinds or layouts]
 
+    def _has_onboarded(self, families: Sequence[str]) -> bool:
+        return self.onboarded is not None and (not families or "resolver" in families)
+
 
 Inputs = str | ChainSource
 

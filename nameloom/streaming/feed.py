@@ -47,7 +47,7 @@ class Feed:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # By default Spark ignores a file that is a week older than the newest, as restored or copied ones can be.
         logs = reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(self.folder)
-        return extract.tracked_logs(logs, self.source.contracts(*families))
+        return extract.tracked_logs(logs, self.source.tracked(*families))
 
     def events(self, *kinds: str) -> DataFrame:
         """The stream of decoded events of the given kinds, or of all."""

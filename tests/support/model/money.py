@@ -119,6 +119,33 @@ class Money(Resolution):
             rows.append((*key, *counts, *(sum(present(column)) for column in amounts)))
         return rows
 
+    def earned_revenue(self):
+        payments = []
+        for rows in grouped(self.periods, "labelhash").values():
+            for previous_end, row in zip([None, *(row.end_time for row in rows)], rows):
+                extends = row.event == "renewed" and previous_end and previous_end > row.start_time
+                payments += [Row(row, begins=previous_end if extends else row.start_time)] if row.cost else []
+
+        def earned(row: Row, start: datetime, end: datetime) -> float:
+            if not row.end_time or row.end_time <= row.begins:
+                return row.cost * (start <= row.start_time < end)
+            return row.cost * max((min(end, row.end_time) - max(start, row.begins)) / (row.end_time - row.begins), 0)
+
+        paid_at, months = sorted(row.start_time for row in payments), []
+        start = datetime(paid_at[0].year, paid_at[0].month, 1, tzinfo=UTC)
+        while start <= paid_at[-1]:
+            end = (start + timedelta(days=31)).replace(day=1)
+            so_far = [row for row in payments if row.start_time < end]
+            totals = (
+                sum(row.cost for row in so_far if row.start_time >= start),
+                sum(earned(row, start, end) for row in so_far),
+                sum(earned(row, start, end) * (self.rate(row.start_time) or 0) for row in so_far),
+                sum(earned(row, end, datetime.max.replace(tzinfo=UTC)) for row in so_far),
+            )
+            months.append((start.date(), *totals))
+            start = end
+        return months
+
     def expiries(self, known_at: datetime | None = None) -> dict[str, datetime]:
         known = [entry for entry in self.ledger if entry.end_time and not (known_at and entry.start_time > known_at)]
         return {key[0]: max(entry.end_time for entry in group) for key, group in grouped(known, "labelhash").items()}

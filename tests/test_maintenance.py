@@ -194,10 +194,10 @@ def test_a_rollback_survives_a_failure_and_the_next_refresh_takes_the_new_blocks
 def test_onboarded_resolvers_are_added_once_and_followed_by_later_refreshes(cli, source, dataset, model):
     earlier = source.before(at("2023-01-01"), by="loaded_at")
     stored = files_of(dataset.path(tables.RAW_LOGS))
-    assert [contract.address for contract in maintenance.onboard(earlier, dataset)] == [STRANGER]
+    assert [contract.address for contract in maintenance.onboard(earlier, dataset).collect()] == [STRANGER]
     assert stored.items() <= files_of(dataset.root).items()
     size = dataset.read(tables.RAW_LOGS).count()
-    assert maintenance.onboard(earlier, dataset) == [] and dataset.read(tables.RAW_LOGS).count() == size
+    assert maintenance.onboard(earlier, dataset).isEmpty() and dataset.read(tables.RAW_LOGS).count() == size
     assert cli(dataset, "refresh", "--force-full") == 0
     assert_outputs(dataset, model.with_missed_resolvers())
 

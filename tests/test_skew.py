@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nameloom.jobs import JOBS
-from nameloom.operators import trees
+from nameloom.operators import payments, trees
 from nameloom.operators.components import connected_components
 from nameloom.operators.joins import as_of_join, lookup
 from nameloom.operators.sequences import CHUNK, Chunks
@@ -79,7 +79,7 @@ def test_chunks_are_even_when_one_key_and_one_moment_hold_half_the_rows(spark):
     assert sum(sizes) == 26_000 and max(sizes) < 2 * 26_000 / 13
 
 
-@pytest.mark.parametrize("name", ["ownership_history", "registration_spells", "registration_bursts"])
+@pytest.mark.parametrize("name", ["ownership_history", "registration_spells", "registration_bursts", "earned_revenue"])
 def test_histories_are_whole_across_chunks(spark, chain, tmp_path, name):
     chance, owner = random.Random(5), wallet(1)
     for step in range(900):
@@ -114,6 +114,58 @@ def test_address_histories_and_their_payments_are_whole_across_chunks(spark, cha
         assert_same(JOBS[name](spark, folder), getattr(Model(folder), name)())
 
 
+def test_payments_to_a_shared_address_are_not_copied_to_each_of_its_names(spark):
+    # Name n leaves its own wallet for the shared one in hour n. Payer p pays the shared one in hour p, and wallet p.
+    history = spark.range(1, 2001).selectExpr(
+        "string(id) AS node",
+        "stack(2, string(id), timestamp_seconds(0), timestamp_seconds(3600 * id),"
+        " 'shared', timestamp_seconds(3600 * id), NULL) AS (addr, valid_from, valid_to)",
+    )
+    sent = spark.range(3000).selectExpr(
+        "string(id) AS from_address",
+        "1e18 AS value_wei",
+        "stack(2, 'shared', timestamp_seconds(3600 * id), string(id + id % 2), timestamp_seconds(1))"
+        " AS (to_address, block_timestamp)",
+    )
+    rows = []
+    stages = stage_figures(spark, lambda: rows.extend(rows_of(payments.payments_by_name(history, sent))))
+    expected = [(str(n), 3000 - n + 2 * (n % 2 == 0), 3000 - n + (n % 2 == 0)) for n in range(1, 2001)]
+    assert_same([row[:3] for row in rows], expected)
+    assert max(max(stage.rows_read, sum(stage.rows_fetched)) for stage in stages) < 4 * (2000 + 3000)
+
+
+def test_names_that_move_together_or_apart_between_addresses_get_their_own_payments(spark, chain, tmp_path):
+    chance, nodes = random.Random(7), [node_of(f"name{number}") for number in range(40)]
+    for node in nodes:
+        chain.emit("new_resolver", node, RESOLVER)
+    for step in range(400):
+        chain.go_to(chain.now + timedelta(days=chance.choice([0, 1, 9])))
+        if step < 120:
+            chain.emit("addr_changed", nodes[step % 40], wallet(100 + step // 2 if step < 40 else 1))
+        for node in {200: nodes[:30], 260: nodes[20:], 300: nodes[:5]}.get(step, []):
+            chain.emit("addr_changed", node, wallet(2 if step == 200 else chance.choice([1, 1, 3, 100])))
+        receiver = wallet(chance.choice([1, 2, 3, chance.randrange(100, 120)]))
+        parties = {"from_address": wallet(chance.randrange(60)), "to_address": receiver}
+        chain.add("chain_txs", transaction_hash=f"0x{step}", value_wei=step * 10**16, **parties)
+    folder = chain.write(tmp_path)
+    assert_same(JOBS["payments_by_name"](spark, folder), Model(folder).payments_by_name())
+
+
+def test_a_parent_of_half_the_subnames_is_split_without_adaptive_execution(spark, configure, chain, tmp_path):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    for parent in ["hot.eth", *(f"cold{number}.eth" for number in range(100))]:
+        chain.create(parent)
+    for number in range(400):
+        crowded = f"a{number}.hot.eth"
+        for name in (crowded, f"b{number}.hot.eth", f"c{number}.{crowded}", f"d{number}.cold{number % 100}.eth"):
+            chain.create(name)
+    folder, rows = chain.write(tmp_path), []
+    stages = stage_figures(spark, lambda: rows.extend(rows_of(JOBS["registry_table"](spark, folder))))
+    assert_same(rows, Model(folder).registry_table())
+    large = [stage.rows_fetched for stage in stages if sum(stage.rows_fetched) >= 1600]
+    assert large and all(max(tasks) < 0.2 * sum(tasks) for tasks in large)
+
+
 def test_components_of_a_long_chain_a_hub_and_pairs_over_several_steps(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "16", "spark.sql.shuffle.partitions": "3"})
     chance = random.Random(8)
