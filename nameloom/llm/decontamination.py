@@ -1,19 +1,18 @@
 """Finding benchmark items in documents, copied or paraphrased, by latent semantic retrieval.
 
-Every passage of every document is compared by cosine with the passages of the benchmark items, in a
-latent space fitted to the whole corpus. The text around a close passage is then checked against the
-whole item, by longest common subsequence of words and for the item's answer.
-
-A short quote or a thinly spread paraphrase can pass that check without making any passage close. So an
-index of the items' words and runs adds every stretch that could pass, whatever its cosine.
+Every short window of every document, and of every item, is a vector in a latent space fitted to the whole corpus.
+An index of the items' windows, the probes, finds those that are close to a document's by cosine. The text around a
+close window is then checked against the whole item, by longest common subsequence of words and for its answer.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nameloom.functions.python import batch_function, broadcast_object, ship_with_tasks
+from nameloom.llm.arrays import ranges_in_parts
 from nameloom.llm.frames import Input, hashable_columns, isolate, or_empty, restore
-from nameloom.llm.latent_space import STRIP_WORDS, LatentSpace, Strips, fit_latent_space
+from nameloom.llm.latent_space import LatentSpace, fit_latent_space
+from nameloom.llm.probe_index import WINDOW_WORDS, ProbeIndex
 from nameloom.llm.shingles import run_hashes
 from nameloom.llm.words import WordScanner, each_text, in_chunks
 from nameloom.operators.joins import sized_lookup
@@ -30,11 +31,10 @@ from nameloom.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-_PASSAGE_WORDS = 2 * STRIP_WORDS
-_SCORES_AT_A_TIME = 1 << 18
-# Items are looked up in groups of this size, which bounds the hits that one word of a text can have at a time.
-_ITEMS_AT_A_TIME = 256
-_FILTER_BITS = 18
+log = logging.getLogger(__name__)
+
+_LEAST_SLACK = 32
+_WORDS_AT_A_TIME = 1 << 16
 _MATCHES = "array<struct<item_id: long, cosine: double, subsequence: double, coverage: double, has_answer: boolean>>"
 _MATCH = pa.struct(
     {
@@ -51,27 +51,30 @@ _MATCH = pa.struct(
 class Evidence:
     """What it takes for a stretch of text to count as a benchmark item.
 
-    A passage is a candidate if its cosine with a passage of the item reaches ``min_cosine``. A short item
-    cannot fill a passage, so holding ``min_containment`` of the item's vector is enough as well. Whatever
-    its cosine, so is any stretch that could reach ``min_run`` or ``min_coverage``.
+    A stretch is a candidate if the index finds a window in it whose cosine with a probe of the item reaches
+    ``min_cosine``. It always does where the two have the same words, so no verbatim quote is missed.
 
     A candidate matches if it shares ``min_run`` consecutive words with the item. Otherwise it must hold
     ``min_coverage`` of the item's words, weighted by rarity, and have ``min_subsequence`` of them in order,
-    or only ``min_subsequence_with_answer`` if the answer stands there too. In any case at least
-    ``min_words`` words must be in order, so shorter items, which occur by chance, match nothing.
+    or only ``min_subsequence_with_answer`` if the answer stands there too. A long stretch can hold a short item's
+    common words in order by chance, so the match must lie within the room that an edited copy takes: three times
+    the item's length, and at least 32 words more than the item.
 
-    A stretch many times as long as a short item can hold its common words in order by chance, too. So without
-    a close passage, the match must lie within the room that an edited copy takes: three times the item's
-    length, and at least a passage more than the item.
+    In any case at least ``min_words`` words must be in order. Shorter items are not searched for, since they occur
+    by chance, unless ``short_items_verbatim`` asks for their exact occurrences.
     """
 
-    min_cosine: float = 0.4
-    min_containment: float = 0.7
+    min_cosine: float = 0.55
     min_run: int = 13
     min_coverage: float = 0.5
     min_subsequence: float = 0.6
     min_subsequence_with_answer: float = 0.3
     min_words: int = 6
+    short_items_verbatim: bool = False
+
+    def __post_init__(self):
+        if min(self.min_words, self.min_run) < WINDOW_WORDS:
+            raise ValueError(f"a match must have at least the {WINDOW_WORDS} words of a window")
 
 
 def find_benchmark_items(
@@ -87,16 +90,20 @@ def find_benchmark_items(
     """Add each document's ``matches``, ordered by item, and whether it is ``contaminated`` by any.
 
     ``benchmark`` has a numeric ``item_id``, a ``text`` and perhaps an ``answer``; an item without one is taken
-    to end in its answer. A match gives the item, the cosine, the shares of the item found in order
+    to end in its answer. A match gives the item, the best cosine, the shares of the item found in order
     (``subsequence``) and at all (``coverage``), and ``has_answer``. Of an item's occurrences the fullest counts.
 
     The items are broadcast, in blocks of about ``block_chars`` characters with one pass over the texts each.
     With several blocks, only the matches are stored in between, and are joined to the documents at the end.
     ``space`` is fitted to all documents and items unless it is given.
 
-    Null and empty texts match nothing, on either side, and an empty benchmark leaves all documents clean.
-    Items with one id, null or not, give one match. Documents are judged one by one, repeated or not.
+    Null and empty texts match nothing, on either side, and a warning counts the items that ``unsearched_items``
+    lists. An empty benchmark leaves all documents clean, and an empty table stays empty. Items with one id, null or
+    not, give one match. Documents are judged whole and one by one, repeated or not. Input columns called ``matches``
+    or ``contaminated`` are replaced, and all others stay.
     """
+    if skipped := unsearched_items(benchmark, evidence).count():
+        log.warning("%d benchmark items are too short to be searched for; unsearched_items lists them", skipped)
     items = benchmark.select(
         F.col("item_id").cast("long"),
         or_empty("text").alias("text"),
@@ -107,7 +114,7 @@ def find_benchmark_items(
     size = items.select(F.sum(F.length("text") + F.length("answer") + 100)).first()[0] or 0
     blocks = math.ceil(size / block_chars)
     chosen = (items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block) for block in range(blocks))
-    searches = (_search(documents, BenchmarkIndex(block.toArrow(), space, evidence)) for block in chosen)
+    searches = (_search(block, space, evidence) for block in chosen)
     if blocks > 1:
         work = _with_stored_matches(work, searches)
     else:
@@ -115,6 +122,17 @@ def find_benchmark_items(
     return restore(work, documents, {"contaminated": F.size("matches") > 0, "matches": F.sort_array("matches")})
 
 
+def unsearched_items(benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
+    """The ``item_id``, ``text`` and number of ``words`` of the items that are too short to be searched for."""
+
+    def count_words(texts: pa.Array) -> pa.Array:
+        scanner = WordScanner()
+        return pa.array(np.concatenate([np.diff(scanner.words(chunk)[1]) for chunk in in_chunks(texts)]))
+
+    counted = benchmark.select("item_id", "text", batch_function(count_words, "long")(or_empty("text")).alias("words"))
+    return counted.where(counted.words < (1 if evidence.short_items_verbatim else evidence.min_words))
+
+
 def longest_common_subsequence(first: Sequence, second: Sequence) -> int:
     """Its length, by the bit-parallel method of Crochemore, Iliopoulos, Pinzon and Reid (2001)."""
     places: dict = {}
@@ -136,7 +154,7 @@ class _Item:
     @property
     def slack(self) -> int:
         """How far from its expected place an edited copy of the item may reach."""
-        return _PASSAGE_WORDS + len(self.words) // 4
+        return _LEAST_SLACK + len(self.words) // 4
 
     @property
     def span(self) -> int:
@@ -149,103 +167,33 @@ class _Item:
         return max(3 * len(self.words), len(self.words) + self.slack)
 
 
-class _Clues:
-    """An inverted index of some items' words and runs, which finds every stretch that could match one of them.
-
-    A word scores its share of the item's weight, and a run of ``min_run`` words scores 1. An item's commonest
-    words are not looked up but taken as present, so a stretch's score is never less than its coverage.
-    """
-
-    def __init__(self, items: Sequence[_Item], space: LatentSpace, evidence: Evidence):
-        keys, scores, needed = [], [], []
-        for item in items:
-            words, counts = np.unique(item.words, return_counts=True)
-            rarity = space.weights(words)
-            order = np.argsort(rarity)
-            shares = np.maximum((rarity * counts)[order] / (rarity @ counts), 0)
-            common = np.cumsum(shares) < evidence.min_coverage / 2
-            runs = np.unique(run_hashes(item.words, evidence.min_run))
-            keys.append(np.append(words[order][~common], runs))
-            scores.append(np.append(shares[~common], np.ones(len(runs))))
-            # A little less, so that rounding never rules a stretch out.
-            needed.append(min(evidence.min_coverage - shares[common].sum(), 1) - 1e-4)
-        order = np.argsort(np.concatenate(keys))
-        self._keys, self._scores = np.concatenate(keys)[order], np.concatenate(scores)[order]
-        self._numbers = np.repeat(np.arange(len(items)), [len(each) for each in keys])[order]
-        self._needed = np.array(needed)
-        self._slacks, self._spans = np.array([(item.slack, item.span) for item in items]).T
-        self._filter = np.zeros(1 << _FILTER_BITS, bool)
-        self._filter[_filter_slots(self._keys)] = True
-
-    def places(self, words: np.ndarray, runs: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The text, the item and the position at which it would start, for each stretch that scores enough."""
-        marks, before = self._hits(words, runs)
-
-        def enough(numbers: np.ndarray, rows: np.ndarray, begins: np.ndarray) -> np.ndarray:
-            ends = np.minimum(begins + self._spans[numbers], bounds[rows + 1])
-            first, last = (marks.searchsorted(numbers * len(words) + edge) for edge in (begins, ends))
-            return np.flatnonzero(before[last] - before[first] >= self._needed[numbers])
-
-        numbers, positions = np.divmod(marks, len(words))
-        rows = bounds.searchsorted(positions, "right") - 1
-        # A stretch scores no more than one that begins at its first hit, which rules out nearly all hits.
-        hits = enough(numbers, rows, positions)
-        offsets, slacks = positions[hits] - bounds[rows[hits]], self._slacks[numbers[hits]]
-        earliest = np.maximum((offsets - self._spans[numbers[hits]]) // slacks + 1, 0)
-        which, steps = _ranges(earliest, offsets // slacks + 1)
-        numbers, rows, slacks = numbers[hits[which]], rows[hits[which]], slacks[which]
-        begins = bounds[rows] + steps * slacks
-        kept = enough(numbers, rows, begins)
-        kept = kept[np.unique((numbers * len(words) + begins)[kept], return_index=True)[1]]
-        return zip(rows[kept].tolist(), numbers[kept].tolist(), ((steps + 1) * slacks)[kept].tolist())
-
-    def _hits(self, words: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each hit as its item times the number of words plus its position, in order, and the total score before it."""
-        keys = np.append(words, runs)
-        likely = np.flatnonzero(self._filter.take(_filter_slots(keys)))
-        which, entries = _ranges(self._keys.searchsorted(keys[likely]), self._keys.searchsorted(keys[likely], "right"))
-        marks = self._numbers[entries] * len(words) + likely[which] % len(words)
-        order = np.argsort(marks)
-        return marks[order], np.append(0, np.cumsum(self._scores[entries[order]]))
-
-
 class BenchmarkIndex:
-    """A block of benchmark items with the latent vectors of their passages, the probes."""
+    """A block of benchmark items, ready to be searched for."""
 
     def __init__(self, items: pa.Table, space: LatentSpace, evidence: Evidence):
-        self._space, self._evidence = space, evidence
-        self._items, self._probes, self._first_probes, vectors = [], [], [0], []
-        scanner = WordScanner()
-        for item_id, *texts in zip(items["item_id"].to_pylist(), each_text(items["text"]), each_text(items["answer"])):
-            both, (_, length, _) = scanner.words(texts)
-            if length < evidence.min_words:
-                continue
-            words, answer = both[:length], both[length:]
-            # Whole passages that are spread evenly over the item, so that none is a stub.
-            for start in np.linspace(0, max(length - _PASSAGE_WORDS, 0), math.ceil(length / _PASSAGE_WORDS), dtype=int):
-                passage = words[start : start + _PASSAGE_WORDS]
-                vectors.append(space.embed(Strips.cut(passage, np.array([0, len(passage)])).terms).sum(axis=0))
-                self._probes.append((len(self._items), int(start)))
-            self._items.append(_Item(item_id, words, answer if len(answer) else words[-4:]))
-            self._first_probes.append(len(self._probes))
-        vectors = np.array(vectors, np.float32).reshape(-1, space.basis.shape[1])
-        self._lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-6)
-        self._directions = np.ascontiguousarray(vectors.T / self._lengths)
-        firsts = range(0, len(self._items), _ITEMS_AT_A_TIME)
-        self._clues = {n: _Clues(self._items[n : n + _ITEMS_AT_A_TIME], space, evidence) for n in firsts}
+        self._space, self._evidence, self._scanner = space, evidence, WordScanner()
+        self._items, self._short_items = [], {}
+        texts, answers = (self._word_lists(items[name]) for name in ("text", "answer"))
+        for item_id, words, answer in zip(items["item_id"].to_pylist(), texts, answers):
+            if len(words) >= evidence.min_words:
+                self._items.append(_Item(item_id, words, answer if len(answer) else words[-4:]))
+            elif len(words) and evidence.short_items_verbatim:
+                by_hash = self._short_items.setdefault(len(words), {})
+                by_hash.setdefault(run_hashes(words, len(words))[0], []).append(item_id)
+        self._words = np.concatenate([np.empty(0, np.uint64), *(item.words for item in self._items)])
+        self._bounds = np.cumsum([0, *(len(item.words) for item in self._items)])
+        self._slacks, self._spans = np.array([(item.slack, item.span) for item in self._items], int).reshape(-1, 2).T
+        self._probes = ProbeIndex(self._words, self._bounds, space)
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The list of matches of each text."""
-        scanner, results = WordScanner(), []
+        results = []
         for chunk in in_chunks(texts):
-            words, bounds = scanner.words(chunk)
+            words, bounds = self._scanner.words(chunk)
             best: list[dict] = [{} for _ in chunk]
-            for (row, number, start), cosine in self._candidates(words, bounds).items():
-                item, text = self._items[number], words[bounds[row] : bounds[row + 1]]
-                stretch = text[max(start - item.slack, 0) : start - item.slack + item.span]
-                if (found := self.check(item, stretch)) and (cosine is not None or self._is_compact(item, stretch)):
-                    cosine = self._best_cosine(number, stretch) if cosine is None else cosine
-                    best[row][item.item_id] = max((*found, cosine), best[row].get(item.item_id, ()))
+            for position, item_id, found in chain(self._matches(words, bounds), self._short_matches(words, bounds)):
+                matches = best[bounds.searchsorted(position, "right") - 1]
+                matches[item_id] = max(found, matches.get(item_id, ()))
             results += [[(item_id, cosine, *found) for item_id, (*found, cosine) in each.items()] for each in best]
         return pa.array(results, pa.list_(_MATCH))
 
@@ -269,19 +217,51 @@ class BenchmarkIndex:
             return in_order / length, coverage, has_answer
         return None
 
-    def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int, int], float | None]:
-        """Each text, item and rough word position at which the item may start, with the best close cosine if any."""
-        found: dict[tuple[int, int, int], float | None] = {}
-        strips, runs = Strips.cut(words, bounds), run_hashes(words, self._evidence.min_run)
-        for strip, probe, cosine in self._close_passages(strips):
-            row, (number, offset) = int(strips.first_rows.searchsorted(strip, "right")) - 1, self._probes[probe]
-            start = int(strip - strips.first_rows[row]) * STRIP_WORDS - offset
-            place = row, number, start - start % self._items[number].slack
-            found[place] = max(cosine, found.get(place, cosine))
-        for first, clues in self._clues.items():
-            for row, number, start in clues.places(words, runs, bounds):
-                found.setdefault((row, first + number, start))
-        return found
+    def _matches(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int | None, tuple]]:
+        """The position, the item's id, and what ``check`` gives followed by the cosine, for every matching stretch."""
+        numbers, begins, ends, cosines = self._candidates(words, bounds)
+        for candidate in self._plausible(words, numbers, begins, ends):
+            item, stretch = self._items[numbers[candidate]], words[begins[candidate] : ends[candidate]]
+            if (found := self.check(item, stretch)) and self._is_compact(item, stretch):
+                yield begins[candidate], item.item_id, (*found, round(float(cosines[candidate]), 3))
+
+    def _candidates(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The items, beginnings, ends and best cosines of the stretches that have a window close to a probe."""
+        found = [(*np.empty((3, 0), int), np.empty(0))]
+        for windows, probes, cosines in self._probes.close_pairs(words, bounds, self._evidence.min_cosine):
+            rows, numbers = bounds.searchsorted(windows, "right") - 1, self._bounds.searchsorted(probes, "right") - 1
+            # Where the item would start in its text, if the window stood for the probe.
+            starts, slacks = windows - bounds[rows] - (probes - self._bounds[numbers]), self._slacks[numbers]
+            begins = bounds[rows] + np.maximum(starts // slacks - 1, 0) * slacks
+            found.append((numbers, begins, np.minimum(begins + self._spans[numbers], bounds[rows + 1]), cosines))
+            if len(found) > 64:
+                found = [_closest_per_stretch(found)]
+        return _closest_per_stretch(found)
+
+    def _plausible(self, words: np.ndarray, numbers: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> Iterator[int]:
+        """The candidates that hold enough of their item's words, or enough consecutive ones, in any order."""
+        needed, high = self._evidence, np.uint64(0xFFFFFFFF << 32)
+        places = np.sort(words & high | np.arange(len(words), dtype=np.uint64))
+        for which, wanted in ranges_in_parts(self._bounds[numbers], self._bounds[numbers + 1], _WORDS_AT_A_TIME):
+            first, last = (self._words[wanted] & high | edges[which].astype(np.uint64) for edges in (begins, ends))
+            following = places.take(places.searchsorted(first), mode="clip")
+            present, weights = (first <= following) & (following < last), self._space.weights(self._words[wanted])
+            positions, owners = np.arange(len(present)), which - which[0]
+            streaks = positions - np.maximum.accumulate(np.where(present, -1, positions))
+            covered = np.bincount(owners, weights * (present - needed.min_coverage)) >= -1e-3
+            yield from which[0] + np.flatnonzero(covered | (np.bincount(owners, streaks >= needed.min_run) > 0))
+
+    def _short_matches(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int | None, tuple]]:
+        """``_matches`` for the exact occurrences of items that are too short to be retrieved."""
+        for length, by_hash in self._short_items.items():
+            runs = run_hashes(words, length)
+            for position in np.flatnonzero(np.isin(runs, list(by_hash))):
+                if position + length <= bounds[bounds.searchsorted(position, "right")]:
+                    yield from ((position, item_id, (1.0, 1.0, False, 1.0)) for item_id in by_hash[runs[position]])
+
+    def _word_lists(self, texts: pa.ChunkedArray) -> Iterator[np.ndarray]:
+        for words, bounds in map(self._scanner.words, in_chunks(texts)):
+            yield from np.split(words, bounds[1:-1])
 
     def _is_compact(self, item: _Item, stretch: np.ndarray) -> bool:
         """Whether a part of the stretch that is no longer than an edited copy matches the item on its own."""
@@ -289,36 +269,22 @@ class BenchmarkIndex:
         begins = (position for position, word in enumerate(stretch.tolist()) if word in wanted)
         return any(self.check(item, stretch[begin : begin + item.room]) for begin in begins)
 
-    def _best_cosine(self, number: int, stretch: np.ndarray) -> float:
-        """The greatest cosine between a passage of the stretch and a probe of the item."""
-        vectors = self._space.embed(Strips.cut(stretch, np.array([0, len(stretch)])).terms)
-        passages = vectors[:-1] + vectors[1:]
-        along = passages @ self._directions[:, self._first_probes[number] : self._first_probes[number + 1]]
-        return round(float((along.max(axis=1) / np.maximum(np.linalg.norm(passages, axis=1), 1e-6)).max()), 3)
-
-    def _close_passages(self, strips: Strips) -> Iterator[tuple[int, int, float]]:
-        """The first strip, the probe and the cosine of each passage that is close to a probe."""
-        if not self._probes:
-            return
-        needed, step = self._evidence, min(max(_SCORES_AT_A_TIME // len(self._probes), 64), 2048)
-        contained = needed.min_containment * self._lengths
-        continues = np.ones(len(strips.terms) + 1, bool)
-        continues[strips.first_rows] = False
-        for start in range(0, len(strips.terms) - 1, step):
-            vectors = self._space.embed(strips.terms[start : start + step + 1])
-            firsts = np.flatnonzero(continues[start + 1 : start + len(vectors)])
-            passages = vectors[firsts] + vectors[firsts + 1]
-            lengths = np.maximum(np.sqrt(np.einsum("ij,ij->i", passages, passages)), 1e-6)
-            along = passages @ self._directions
-            close = (along >= needed.min_cosine * lengths[:, None]) | (along >= contained)
-            rows, probes = np.divmod(np.flatnonzero(close), len(self._probes))
-            cosines = along[rows, probes] / lengths[rows]
-            yield from zip((start + firsts[rows]).tolist(), probes.tolist(), cosines.astype(float).round(3).tolist())
-
-
-def _search(documents: DataFrame, index: BenchmarkIndex) -> Column:
-    shared = broadcast_object(documents.sparkSession, index)
-    return batch_function(lambda texts: shared().search(texts), _MATCHES)("text")
+
+def _closest_per_stretch(parts: Sequence[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    numbers, begins, _, cosines = columns = list(map(np.concatenate, zip(*parts)))
+    order = np.argsort(-cosines)
+    best = order[np.unique((numbers << 32 | begins)[order], return_index=True)[1]]
+    return tuple(values[best] for values in columns)
+
+
+def _search(items: DataFrame, space: LatentSpace, evidence: Evidence) -> Column:
+    """The matches of the column ``text``. Only the items' texts are broadcast, and each task indexes them once."""
+    shared = broadcast_object(items.sparkSession, (items.toArrow(), space, evidence))
+
+    def search_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(BenchmarkIndex(*shared()).search, batches)
+
+    return batch_function(search_partition, _MATCHES)("text")
 
 
 def _with_stored_matches(work: DataFrame, searches: Iterable[Column]) -> DataFrame:
@@ -338,16 +304,5 @@ def _with_stored_matches(work: DataFrame, searches: Iterable[Column]) -> DataFra
     return matched.withColumn("matches", F.coalesce("matches", F.array().cast(_MATCHES)))
 
 
-def _filter_slots(keys: np.ndarray) -> np.ndarray:
-    return (keys >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
-
-
-def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For all the ranges in a row, the range that each number comes from, and the number."""
-    sizes = ends - starts
-    which = np.repeat(np.arange(len(sizes)), sizes)
-    return which, np.arange(len(which)) + (ends - np.cumsum(sizes))[which]
-
-
 def _share_a_run(first: np.ndarray, second: np.ndarray, length: int) -> bool:
     return not set(run_hashes(first, length).tolist()).isdisjoint(run_hashes(second, length).tolist())

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -65,10 +66,23 @@ class LatentSpace:
         """The latent vector of each row of word hashes. The vectors of adjacent rows add up to that of both."""
         return _tf_idf(terms, self.idf) @ self.basis
 
+    def word_vectors(self, words: np.ndarray) -> np.ndarray:
+        """The latent vector of each word alone, taken straight from the few rows of the basis that it touches."""
+        rows = (columns + PROJECTED_SIZE * (signs < 0) for columns, signs in _columns(words))
+        first, *others = (self._signed_basis.take(each, axis=0) for each in rows)
+        for other in others:
+            first += other
+        first *= self.weights(words)[:, None]
+        return first
+
     def weights(self, words: np.ndarray) -> np.ndarray:
         """The inverse frequency of each word."""
         return self.idf.take(_term_numbers(words))
 
+    @cached_property
+    def _signed_basis(self) -> np.ndarray:
+        return np.vstack([self.basis, -self.basis])
+
 
 def fit_latent_space(texts: DataFrame, rank: int = 128, power_iterations: int = 0, seed: int = 0) -> LatentSpace:
     """Fit the space to every passage of the column ``text``, in two passes and one per power iteration.
@@ -99,15 +113,20 @@ def _term_numbers(terms: np.ndarray) -> np.ndarray:
     return (terms >> np.uint64(64 - _TERM_BITS)).view(np.int64)
 
 
+def _columns(terms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each of a word's projected columns, and a number with its sign there. Both come from bits of its hash."""
+    for part in range(_COLUMNS_PER_TERM):
+        bits = (terms >> np.uint64(16 * part)).astype(np.int16)
+        yield bits & (PROJECTED_SIZE - 1), bits
+
+
 def _tf_idf(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """The projected TF-IDF vector of each row: bits of a word's hash give it its columns and their signs."""
+    """The projected TF-IDF vector of each row."""
     weights = idf.take(_term_numbers(terms)) * (terms != 0)
     vectors = np.zeros((len(terms), PROJECTED_SIZE), np.float32)
     row_starts = np.arange(0, vectors.size, PROJECTED_SIZE)[:, None]
-    for part in range(_COLUMNS_PER_TERM):
-        bits = (terms >> np.uint64(16 * part)).astype(np.int16)
-        places = row_starts + (bits & (PROJECTED_SIZE - 1))
-        np.add.at(vectors.ravel(), places.ravel(), np.copysign(weights, bits).ravel())
+    for columns, signs in _columns(terms):
+        np.add.at(vectors.ravel(), (row_starts + columns).ravel(), np.copysign(weights, signs).ravel())
     return vectors
 
 

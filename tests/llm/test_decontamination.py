@@ -6,8 +6,15 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from nameloom.llm.decontamination import BenchmarkIndex, Evidence, find_benchmark_items, longest_common_subsequence
+from nameloom.llm.decontamination import (
+    BenchmarkIndex,
+    Evidence,
+    find_benchmark_items,
+    longest_common_subsequence,
+    unsearched_items,
+)
 from nameloom.llm.latent_space import PROJECTED_SIZE, LatentSpace, Strips, fit_latent_space
+from nameloom.llm.probe_index import WINDOW_WORDS, ProbeIndex
 from nameloom.llm.words import WordScanner
 from tests.llm.samples import Prose, assert_clashes_survive, frame, texts_frame, with_clashes
 from tests.support.compare import assert_same, records_of
@@ -16,6 +23,8 @@ PROSE = Prose(7)
 ITEMS = [PROSE.text(size) for size in (12, 15, 20, 31, 33, 48, 60, 200) for _ in range(3)]
 CLEAN = [PROSE.text(PROSE.chance.randint(5, 400)) for _ in range(500)]
 BENCHMARK = "item_id long, text string, answer string"
+GATE_SHUT = Evidence(min_cosine=1.1)
+SCANNER = WordScanner()
 
 
 def planted(passage: str) -> str:
@@ -32,14 +41,49 @@ def found_items(spark, texts, items, **options) -> list[list]:
     return [[match["item_id"] for match in row["matches"]] for row in records_of(judged.orderBy("doc_id"))]
 
 
-@given(st.text("abc", max_size=80), st.text("abcd", max_size=80))
-def test_the_subsequence_length_equals_dynamic_programming(first, second):
+def subsequence_by_table(first, second) -> int:
     row = [0] * (len(second) + 1)
     for symbol in first:
         above, row = row, [0]
         for position, other in enumerate(second):
             row.append(above[position] + 1 if symbol == other else max(above[position + 1], row[-1]))
-    assert longest_common_subsequence(first, second) == row[-1]
+    return row[-1]
+
+
+def holds_by_brute_force(text: str, item: str, space: LatentSpace) -> bool:
+    """The rule of ``Evidence``, tried on every stretch of the text, without any retrieval."""
+    words, wanted = text.split(), item.split()
+    if any(f" {' '.join(wanted[start : start + 13])} " in f" {' '.join(words)} " for start in range(len(wanted) - 12)):
+        return True
+    weights, room = space.weights(SCANNER.words([item])[0]), max(3 * len(wanted), len(wanted) * 5 // 4 + 32)
+    for stretch in (words[start : start + room] for start in range(len(words))):
+        if weights[list(map(set(stretch).__contains__, wanted))].sum() >= weights.sum() / 2:
+            share = 0.3 if f" {' '.join(wanted[-4:])} " in f" {' '.join(stretch)} " else 0.6
+            if subsequence_by_table(wanted, stretch) >= max(6, share * len(wanted)):
+                return True
+    return False
+
+
+def retrieved(space: LatentSpace, texts: list, evidence: Evidence = Evidence()) -> set[tuple[int, int]]:
+    """The pairs of a text's position and an item's."""
+    items = pa.table({"item_id": range(len(ITEMS)), "text": ITEMS, "answer": [""] * len(ITEMS)})
+    matches = BenchmarkIndex(items, space, evidence).search(pa.array(texts, pa.string())).to_pylist()
+    assert all(evidence.min_cosine <= match["cosine"] <= 1 for each in matches for match in each)
+    return {(row, match["item_id"]) for row, each in enumerate(matches) for match in each}
+
+
+def assert_recall(space: LatentSpace, texts: list[str], recall: float) -> None:
+    """Texts made from all items in turn are found by their cosine alone, and only where brute force agrees."""
+    found, made = retrieved(space, texts), {(row, row % len(ITEMS)) for row in range(len(texts))}
+    true = {(row, number) for row, number in made | found if holds_by_brute_force(texts[row], ITEMS[number], space)}
+    assert len(true & made) >= 0.95 * len(texts)
+    assert found <= true and len(found & made) >= recall * len(true & made)
+    assert not retrieved(space, texts, GATE_SHUT)
+
+
+@given(st.text("abc", max_size=80), st.text("abcd", max_size=80))
+def test_the_subsequence_length_equals_dynamic_programming(first, second):
+    assert longest_common_subsequence(first, second) == subsequence_by_table(first, second)
 
 
 def test_the_randomised_svd_approaches_the_exact_one(spark):
@@ -63,51 +107,57 @@ def test_copies_of_a_text_get_its_matches_from_all_blocks_once(spark, space, lik
     assert found == [[]] * 3 + [list(range(len(ITEMS)))] * 40
 
 
-def test_retrieval_finds_nearly_all_paraphrases_that_checking_every_passage_finds(space):
-    items = pa.table({"item_id": range(len(ITEMS)), "text": ITEMS, "answer": [""] * len(ITEMS)})
-    texts = pa.array([planted(PROSE.edited(item, len(item.split()) // 5)) for item in ITEMS * 8])
-
-    def pairs(evidence):
-        matches = BenchmarkIndex(items, space, evidence).search(texts).to_pylist()
-        return {(row, match["item_id"]) for row, each in enumerate(matches) for match in each}
-
-    by_brute_force, retrieved = pairs(Evidence(min_cosine=-1.0)), pairs(Evidence())
-    assert len(by_brute_force) >= 0.95 * len(texts)
-    assert retrieved <= by_brute_force and len(retrieved) >= 0.95 * len(by_brute_force)
-
-
-def matches_without_cosine(space, texts, evidence=Evidence()) -> list[dict]:
-    items = pa.table({"item_id": range(len(ITEMS)), "text": ITEMS, "answer": [""] * len(ITEMS)})
-    matches = BenchmarkIndex(items, space, evidence).search(pa.array(texts, pa.string())).to_pylist()
-    assert all(-1 <= match.pop("cosine") <= 1 for each in matches for match in each)
-    return [{match["item_id"]: match for match in each} for each in matches]
+@pytest.mark.parametrize("one_in", [5, 3])
+def test_retrieval_finds_nearly_all_paraphrases_that_checking_every_passage_finds(space, one_in):
+    assert_recall(space, [planted(PROSE.edited(item, len(item.split()) // one_in)) for item in ITEMS * 8], 0.95)
 
 
 @pytest.mark.parametrize("length", [13, 16, 20])
-def test_every_short_quote_is_found_wherever_it_stands(space, monkeypatch, length):
-    monkeypatch.setattr("nameloom.llm.decontamination._ITEMS_AT_A_TIME", 7, raising=False)
+def test_every_short_quote_is_found_wherever_it_stands(space, length):
     prose, numbers, texts = Prose(length), [*range(9, len(ITEMS))] * 32, []
     for row, number in enumerate(numbers):
         words = ITEMS[number].split()
         start = prose.chance.randint(0, len(words) - length)
         texts.append(" ".join([*prose.words(row % 128), *words[start : start + length], *prose.words(row % 41)]))
-    assert all(number in found for number, found in zip(numbers, matches_without_cosine(space, texts)))
+    assert retrieved(space, texts) >= set(enumerate(numbers)) and not retrieved(space, texts, GATE_SHUT)
 
 
-def test_diluted_paraphrases_match_exactly_as_when_every_passage_is_checked(space):
+def test_retrieval_finds_nine_in_ten_diluted_paraphrases(space):
     prose, texts = Prose(3), []
     # Made up for the test: items with a third of their words replaced and filler between the rest.
-    for item in ITEMS * 4:
+    for item in ITEMS * 8:
         words = prose.edited(item, len(item.split()) // 3).split()
         diluted = " ".join(f"{word} {prose.text(prose.chance.randrange(3))}" for word in words)
         texts.append(f"{prose.text(prose.chance.randrange(200))} {diluted} {prose.text(prose.chance.randrange(90))}")
-
-    def planted_matches(evidence):
-        return [found.get(row % len(ITEMS)) for row, found in enumerate(matches_without_cosine(space, texts, evidence))]
-
-    by_brute_force = planted_matches(Evidence(min_cosine=-1.0))
-    assert sum(map(bool, by_brute_force)) > 80 and planted_matches(Evidence()) == by_brute_force
-    assert matches_without_cosine(space, [None, "", "?!"]) == [{}] * 3
+    assert_recall(space, texts, 0.9)
+    assert not retrieved(space, [None, "", "?!"])
+
+
+def test_the_index_finds_the_close_probes_of_brute_force_among_a_few_of_all(space, monkeypatch):
+    prose, met = Prose(11), []
+    items = [prose.text(40) for _ in range(400)]
+    probes, windows = SCANNER.words(items), SCANNER.words([prose.edited(item, 8) for item in items[:40]])
+    index = ProbeIndex(*probes, space)
+    meetings = index._meetings
+    monkeypatch.setattr(index, "_meetings", lambda rows: (met.append(len(each[0])) or each for each in meetings(rows)))
+    found = {pair for at, probe, _ in index.close_pairs(*windows, 0.9) for pair in zip(at.tolist(), probe.tolist())}
+
+    def directions(words: np.ndarray) -> np.ndarray:
+        singles = index._space.word_vectors(words).astype(np.float32)
+        sums = np.lib.stride_tricks.sliding_window_view(singles, WINDOW_WORDS, 0).sum(axis=2)
+        return sums / np.linalg.norm(sums, axis=1, keepdims=True) * (np.arange(len(sums)) % 40 <= 36)[:, None]
+
+    cosines = directions(windows[0]) @ directions(probes[0]).T
+    assert all(cosines[pair] > 0.89 for pair in found) and len(found) > 0.95 * (cosines >= 0.9).sum() > 500
+    assert sum(met) < cosines.size / 300
+
+
+def test_short_items_are_reported_and_can_be_matched_verbatim(spark, space, caplog):
+    items = [(1, ITEMS[0]), (2, "Who wrote Zorblat?"), (3, None), (4, "?!")]
+    texts, verbatim = ["So, WHO wrote zorblat.", "who wrote", "zorblat"], Evidence(short_items_verbatim=True)
+    assert found_items(spark, texts, items, space=space) == [[], [], []] and "3 benchmark items" in caplog.text
+    assert found_items(spark, texts, items, space=space, evidence=verbatim) == [[2], [], []]
+    assert_same(unsearched_items(frame(spark, items, BENCHMARK)).drop("text"), [(2, 3), (3, 0), (4, 0)])
 
 
 def test_a_reordered_question_counts_only_with_its_answer_and_a_long_quote_always(spark, space):
