@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from bisect import bisect
-from collections import defaultdict
+from bisect import bisect, bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from itertools import accumulate
@@ -32,6 +33,7 @@ _ENDED_BY = {
     "tr": {"tr", "td", "th"},
 }
 _STORY_TAGS = ("article", "main")
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 # What tags, and the words in class, id and role attributes, commonly say about an element's purpose.
 _PURPOSE_WORDS = {
@@ -47,18 +49,65 @@ _PURPOSE_WORDS = {
     "comment": "comment comments discussion replies reply respond responses",
 }
 _PURPOSES = {word: purpose for purpose, words in _PURPOSE_WORDS.items() for word in words.split()}
+_NOT_FURNITURE = frozenset(["content", "header"])
+# Those of the purpose words that can just as well be the subject of a part of an article.
+_EVERYDAY_WORDS = frozenset(
+    "advertising alert consent cookie cookies copyright dialog discussion foot form gdpr legal login menu navigation "
+    "notice overlay pagination popular promotion rail recommended responses search sharing side social".split()
+)
+# Words that only say where or what kind of box an element is, and so leave a purpose word its meaning.
+_LAYOUT_WORDS = frozenset(
+    "area articles author bar block bottom box buttons col column container global inline inner item items left links "
+    "list meta page panel posts primary reader right secondary section site slot stories thread top unit user wrap "
+    "wrapper".split()
+)
+# First words of the class names that tell a page's subject or state, such as "tag-social-media" or "has-sidebar".
+_LABEL_PREFIXES = frozenset("category format has is no status tag topic type with without".split())
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
-# How a block hangs together with the one before it: as its sibling, as a near relative, or not at all.
-JOINT_KINDS = 3
+# How a block hangs together with the one before it: as its sibling, as a near relative, not at all, or across the
+# edge of something that is named as furniture.
+_SIBLING, _RELATIVE, _STRANGER, _ACROSS_FURNITURE = range(JOINT_KINDS := 4)
+
+
+@dataclass(frozen=True)
+class _Naming:
+    """The purposes that an element's tag, role and whole names state, and those that a word of a longer name hints."""
+
+    stated: frozenset[str] = frozenset()
+    hinted: frozenset[str] = frozenset()
+    # Whether it is called furniture in a way that no subject is, and whether such a purpose comes from its id alone.
+    certain: bool = False
+    by_id: bool = False
+
+    @classmethod
+    def of(cls, tag: str, attributes: dict[str, str | None]) -> _Naming:
+        stated, hinted, certain, origins = set(), set(), False, set()
+        names = [(key, name) for key in ("class", "id", "role") for name in (attributes.get(key) or "").split()]
+        for origin, name in [("tag", tag), *names]:
+            words = [word.lower() for word in _NAME_WORDS.findall(name)]
+            telling = [word for word in words if word in _PURPOSES]
+            if not telling or words[0] in _LABEL_PREFIXES:
+                continue
+            # Plug-ins put their own name before a class name, as in "acme-ad".
+            prefixed = (tag, origin) == ("div", "class") and not _EVERYDAY_WORDS.issuperset(telling)
+            whole = _LAYOUT_WORDS.issuperset(set(words[prefixed:]) - set(telling))
+            (stated if whole else hinted).update(map(_PURPOSES.get, telling))
+            if furniture := {word for word in telling if _PURPOSES[word] not in _NOT_FURNITURE}:
+                origins.add(origin)
+                certain |= whole and (origin in ("tag", "role") or not furniture <= _EVERYDAY_WORDS)
+        return cls(frozenset(stated), frozenset(hinted - stated), certain, origins == {"id"})
+
+
+_UNNAMED = _Naming()
 
 
 @dataclass(eq=False)
 class _Element:
     tag: str
     parent: _Element | None
-    purposes: frozenset[str] = frozenset()
+    naming: _Naming = _UNNAMED
     # Whether it lies in one of the unseen tags, and whether it does that or is hidden.
     embedded: bool = False
     unseen: bool = False
@@ -67,6 +116,9 @@ class _Element:
     box: _Element | None = None
     first: int = 0
     end: int = 0
+    # The number of block elements above ``box``, and the nearest ``article`` or ``main`` at or above this one.
+    depth: int = 0
+    marked_story: _Element | None = None
 
 
 @dataclass
@@ -75,7 +127,7 @@ class Block:
 
     text: str
     features: list[str] = field(default_factory=list)
-    joint: int = JOINT_KINDS - 1
+    joint: int = _STRANGER
 
 
 def leaf_blocks(html: str) -> list[Block]:
@@ -114,18 +166,19 @@ class _PageParser(HTMLParser):
         if tag in _VOID_TAGS or tag in ("html", "body"):
             return
         parent, values = self._open[-1], dict(attrs)
-        words = _NAME_WORDS.findall(" ".join(values.get(name) or "" for name in ("class", "id", "role")))
         hidden = "hidden" in values or bool(_NOT_DISPLAYED.search(values.get("style") or ""))
         element = _Element(
             tag,
             parent,
-            frozenset(filter(None, (_PURPOSES.get(word.lower()) for word in (tag, *words)))),
+            _Naming.of(tag, values) if attrs or tag in _PURPOSES or "-" in tag else _UNNAMED,
             embedded=parent.embedded or tag in _UNSEEN_TAGS,
             unseen=parent.unseen or hidden or tag in _UNSEEN_TAGS,
             in_link=parent.in_link or tag == "a" and "href" in values,
             first=len(self.texts),
         )
         element.box = element if tag in _BLOCK_TAGS else parent.box
+        element.depth = parent.depth + (element.box is element)
+        element.marked_story = element if tag in _STORY_TAGS else parent.marked_story
         self.elements.append(element)
         self._open.append(element)
         self._open_by_tag[tag].append(element)
@@ -179,18 +232,21 @@ class _Describer:
         self._plain_before = list(accumulate(plain, initial=0))
         self._links_before = list(accumulate(page.link_chars, initial=0))
         self._headline, self._story = self._find_story()
+        self._chapters = dict(self._find_chapters())
 
     def describe(self) -> list[Block]:
         inherited: dict[_Element | None, frozenset[str]] = {None: frozenset()}
         for element in self._page.elements:
             above = inherited[element.parent]
-            telling = element.purposes or element.box is element
+            telling = element.box is element or element.naming != _UNNAMED
             inherited[element] = above | self._ancestor_features(element, above) if telling else above
         blocks, before = [], (None, None)
         for position, (text, holder) in enumerate(zip(self._page.texts, self._page.holders)):
             parent = _container(holder.box) if holder.box.end - holder.box.first == 1 else holder.box
             family = parent, _container(parent)
-            joint = 0 if parent is before[0] else 1 if set(family) & set(before) else 2
+            joint = _SIBLING if parent is before[0] else _RELATIVE if set(family) & set(before) else _STRANGER
+            if blocks and ("furniture" in blocks[-1].features) != ("furniture" in inherited[holder]):
+                joint = _ACROSS_FURNITURE
             features = [
                 *inherited[holder],
                 f"tag:{holder.box.tag}",
@@ -201,6 +257,8 @@ class _Describer:
                 f"length:{bisect((12, 30, 80, 200, 500), len(text))}",
                 f"ending:{'sentence' if text[-1] in '.!?。' else 'open'}",
                 f"place:{self._place(position)}",
+                *(["parent is story"] if parent is self._story else []),
+                *(["parent is chapter"] if parent in self._chapters else []),
                 *(["copyright"] if "©" in text else []),
             ]
             blocks.append(Block(text, features, joint))
@@ -211,26 +269,65 @@ class _Describer:
         features = {f"in:{element.tag}"} if element.box is element and element.tag not in ("div", "p") else set()
         if element.tag == "article" and "in:article" in above:
             features.add("in:inner article")
-        # An element around the whole story, such as a page-wide form or a "has-sidebar" class, tells little.
-        wraps = self._holds(element, self._story) if self._story else self._share(element) > 0.8
-        features |= {f"{'wrapper' if wraps else 'purpose'}:{purpose}" for purpose in element.purposes}
-        if not wraps and element.purposes - {"content", "header"}:
-            features.add("furniture")
+        naming = element.naming
+        if naming == _UNNAMED:
+            return features
+        # An element around the whole story, such as a page-wide form, tells little.
+        if self._holds(element, self._story) if self._story else self._share(element) > 0.8:
+            return features | {f"wrapper:{purpose}" for purpose in naming.stated}
+        features |= {f"purpose:{purpose}" for purpose in (naming.stated | naming.hinted) & _NOT_FURNITURE}
+        if element in self._chapters:
+            return features | self._chapters[element]
+        # The id of a heading is there to be linked to.
+        if element.box.tag in _HEADINGS and naming.by_id and not naming.certain:
+            return features
+        if stated := naming.stated - _NOT_FURNITURE:
+            return features | {"furniture", *(f"purpose:{purpose}" for purpose in stated)}
+        if hinted := naming.hinted - _NOT_FURNITURE:
+            kind = element.tag if element.tag in ("div", "section", "article") else "other"
+            return features | {f"hint on:{kind}", *(f"hint:{purpose}" for purpose in hinted)}
         return features
 
+    def _find_chapters(self) -> Iterator[tuple[_Element, set[str]]]:
+        """The elements that are named like furniture but built like a part of an article, with their features."""
+        titled = [element for element in self._page.elements[1:] if self._has_title(element)]
+        alike, furniture = Counter((element.parent, element.tag) for element in titled), Counter()
+        for element in reversed(self._page.elements):
+            is_entry = element.naming.certain or element.tag == "article"
+            furniture[element.parent] += self._plain(element) if is_entry else furniture[element]
+        for element in titled:
+            naming, links = element.naming, self._link_level(element.first, element.end)
+            is_prose = links < 2 and furniture[element] < self._plain(element) / 2
+            if is_prose and not naming.certain and (naming.stated | naming.hinted) - _NOT_FURNITURE:
+                inside = element.marked_story or self._story and self._holds(self._story, element)
+                traits = element.tag, f"by id {naming.by_id}", f"in series {alike[element.parent, element.tag] > 1}"
+                yield element, {f"chapter {'inside' if inside else 'outside'}:{trait}" for trait in traits}
+
+    def _has_title(self, element: _Element) -> bool:
+        has_blocks = element.box is element and not element.unseen and element.end - element.first > 1
+        return has_blocks and self._page.holders[element.first].box.tag in _HEADINGS
+
     def _find_story(self) -> tuple[int | None, _Element | None]:
         """The headline's position, and the smallest element that holds it together with a fair part of the text."""
-        found = []
+        found, ancestors = [], []
         for position, holder in enumerate(self._page.holders):
             if holder.box.tag == "h1":
-                story, total = holder.box, self._plain_before[-1]
-                least = min(0.2 * total, 200) + len(self._page.texts[position])
-                while story.parent and story.tag not in _STORY_TAGS and self._plain(story) < least:
-                    story = _container(story)
+                _move_to(holder.box, ancestors)
+                least = min(0.2 * self._plain_before[-1], 200) + len(self._page.texts[position])
+                large_enough = bisect_left(ancestors, True, key=lambda ancestor: self._plain(ancestor) < least)
+                story = ancestors[max(large_enough - 1, holder.marked_story.depth if holder.marked_story else 0)]
                 merits = story.tag in _STORY_TAGS, story.parent is not None, self._share(story) > 0.3
                 found.append((merits, position, story))
         # A site's name is often an h1 too, but it comes first and nothing short of the page holds it with the text.
-        return max(found)[1:] if found else (None, None)
+        merits, headline, story = max(found, default=((False, False), None, None))
+        return (headline, story) if merits[1] else next(self._articles_with_lesser_headline(), (headline, story))
+
+    def _articles_with_lesser_headline(self) -> Iterator[tuple[int, _Element]]:
+        for position, holder in enumerate(self._page.holders):
+            story = holder.marked_story
+            if story and story.tag == "article" and story.first == position and holder.box.tag == "h2":
+                if not holder.in_link and self._share(story) > 0.1:
+                    yield position, story
 
     def _place(self, position: int) -> str:
         if self._story is None:
@@ -256,3 +353,12 @@ class _Describer:
 
 def _container(box: _Element) -> _Element:
     return box.parent.box if box.parent else box
+
+
+def _move_to(box: _Element, ancestors: list[_Element]) -> None:
+    """Make the list that of the block elements from the root down to ``box``. In page order, each enters it once."""
+    new, above = [], box
+    while above and ancestors[above.depth : above.depth + 1] != [above]:
+        new.append(above)
+        above = above.parent and above.parent.box
+    ancestors[box.depth + 1 - len(new) :] = reversed(new)

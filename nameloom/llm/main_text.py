@@ -22,6 +22,8 @@ ship_with_tasks(__name__)
 BLOCK_SEPARATOR = "\n\n"
 
 _CHAIN_BLOCKS = 64
+# How the features of elements begin whose names leave open whether they are furniture.
+_DOUBTFUL = ("hint", "chapter")
 _CHAINS = "features array<string>, joints array<long>, labels array<boolean>"
 
 
@@ -29,7 +31,8 @@ def extract_main_text(pages: DataFrame, model: ChainModel, html: Input = "html")
     """Add each page's ``text``: the blocks that the model labels as content, in order, with blank lines between.
 
     The whole page is decoded as one chain. Null or empty HTML, and a page without content, give the empty
-    text. Pages are handled one by one, so repeated rows and other columns do not matter.
+    text, and a block whose two labels tie is left out. Repeated rows all stay, and an empty table stays empty. An
+    input column called ``text`` is replaced, and all others stay.
     """
 
     def extract(page: str) -> str:
@@ -59,8 +62,8 @@ def fit_extractor(
 def label_by_markup(pages: DataFrame, html: Input = "html", sample_pages: int = 500) -> DataFrame:
     """Labelled pages (``html``, ``main_text``) for free: those of about ``sample_pages`` that mark their article.
 
-    A page qualifies if its headline stands in an ``article`` element. Its main text is that article without
-    the parts that are marked as something else. A model trained on these also handles pages without markup.
+    A page qualifies if its headline stands in an ``article`` element in which no name is ambiguous. Its main text
+    is that article without the parts that are marked as something else.
     """
     sample = hash_sample(pages.select(or_empty(html).alias("html")), sample_pages, "html").distinct()
     article = batch_function(lambda batch: pa.array(map(_marked_article, each_text(batch)), pa.string()), "string")
@@ -72,6 +75,8 @@ def _marked_article(page: str) -> str | None:
     features = [set(block.features) for block in blocks]
     if not any({"in:article", "place:headline in story"} <= names for names in features):
         return None
+    if any("in:article" in names and any(name.startswith(_DOUBTFUL) for name in names) for names in features):
+        return None
     other = {"furniture", "in:inner article", "place:before outside", "place:after outside"}
     return _joined(blocks, ["in:article" in names and not names & other for names in features])
 
