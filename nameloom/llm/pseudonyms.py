@@ -8,8 +8,9 @@ and different values of a format get different ones. No table of values is kept,
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from datetime import date
+from ipaddress import IPv6Address
 from string import ascii_lowercase, digits
 
 import pyarrow as pa
@@ -27,6 +28,39 @@ _MONTHS = "January February March April May June July August September October N
 _MONTH_NUMBERS = {spelling: number for number, name in enumerate(_MONTHS, 1) for spelling in (name, name[:3])}
 # The values of an IPv4 octet with one, two and three digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+# The values of an IPv6 group with one to four significant digits.
+_HEXTETS = {size: range(16 ** (size - 1), 16**size) for size in range(1, 5)}
+# The countries whose IBANs have each length. Those of other countries may have any.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ",
+    24: "AD CZ ES MD PK RO SA SE SK TN",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "AL AZ BY CY DO GT HU LB PL",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT",
+}
+_IBAN_LENGTHS = {country: length for length, countries in _IBAN_COUNTRIES.items() for country in countries.split()}
+# The calling codes whose numbers usually have, with the code, other than twelve digits.
+_PHONE_LENGTHS = {
+    10: ("45", "47", "65"),
+    11: ("1", "7", "27", "31", "32", "33", "34", "36", "40", "41", "46", "48", "51", "56", "61", "66", "84"),
+    13: ("55", "86"),
+}
+# Code point ranges of accented Latin, Greek and Cyrillic letters. A letter of an address stays within its range.
+_LETTER_RANGES = (
+    *((0xC0, 0xD6), (0xD8, 0xF6), (0xF8, 0x17F), (0x180, 0x24F), (0x1E00, 0x1EFF)),
+    *((0x386, 0x3CE), (0x400, 0x44F), (0x450, 0x4FF)),
+)
 # The area, group and serial numbers that a US social security number can have.
 _SSN_PARTS = ((*range(1, 666), *range(667, 900)), range(1, 100), range(1, 10_000))
 # The area code, exchange and line numbers of the North American numbering plan.
@@ -39,12 +73,14 @@ _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int6
 def pseudonymize(documents: DataFrame, key: bytes, text: str = "text", reveal: bool = False) -> DataFrame:
     """Replace the personal data in the column ``text``, and add the ``pseudonyms`` as (kind, start, end).
 
-    The kinds are email, iban, card, ssn, ipv4, date (1900 to 2099) and phone. Offsets count code points
+    The kinds are email, iban, card, ssn, ipv6, ipv4, date (1900 to 2099) and phone. Offsets count code points
     of the new text from 0. With ``reveal`` and the same key the original values come back; a date may
     come back in another spelling, and one written with slashes is read month first wherever it can be.
 
     Look-alikes that fail validation stay, like all other text. A null text stays null and, like an empty
-    one, has no pseudonyms. Rows are handled one by one, so repeated rows and other columns do not matter.
+    one, has no pseudonyms. Texts of any length are scanned whole, and of overlapping values of one kind the first
+    counts. Repeated rows all stay, and an empty table stays empty. An input column called ``pseudonyms`` is replaced,
+    and all others stay.
     """
     if len(key) < 16:
         raise ValueError("the key must have at least 16 bytes")
@@ -60,7 +96,7 @@ def replace_values(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int
         return text, []
     found, taken = [], bytearray(len(text))
     for kind, pattern, permute in _FORMATS:
-        for match in pattern.finditer(text):
+        for match in _candidates(pattern, text):
             start, end = match.span()
             if not any(taken[start:end]) and (pseudonym := permute(match, cipher)):
                 taken[start:end] = b"\1" * (end - start)
@@ -73,6 +109,17 @@ def replace_values(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int
     return "".join(pieces) + text[done:], spans
 
 
+def _candidates(pattern: re.Pattern, text: str) -> Iterator[re.Match]:
+    """All matches, overlapping ones included, from the left and each before the shorter ones that it starts with."""
+    start = -1
+    while longest := pattern.search(text, start + 1):
+        start = longest.start()
+        yield longest
+        for boundary in reversed(list(_TOKEN_END.finditer(text, start + 1, longest.end()))):
+            if boundary.end() < longest.end() and (shorter := pattern.fullmatch(text, start, boundary.end())):
+                yield shorter
+
+
 def _replace_batch(texts: pa.Array, cipher: Feistel) -> pa.Array:
     results = (
         replace_values(text, cipher) if present else (None, [])
@@ -92,7 +139,8 @@ def _email(match: re.Match, cipher: Feistel) -> str:
 def _iban(match: re.Match, cipher: Feistel) -> str | None:
     """The country stays, and the check digits are computed anew."""
     country, check, account = match.groups()
-    if len(account.replace(" ", "")) < 11 or check != _iban_check(country, account):
+    length = len(match[0].replace(" ", ""))
+    if length < 15 or length != _IBAN_LENGTHS.get(country, length) or check != _iban_check(country, account):
         return None
     account = _permute_text(account, cipher, f"iban {country}")
     return country + _iban_check(country, account) + account
@@ -104,11 +152,11 @@ def _iban_check(country: str, account: str) -> str:
 
 
 def _card(match: re.Match, cipher: Feistel) -> str | None:
-    """The first digit, which names the industry, stays, and the Luhn digit is computed anew."""
+    """The first digit or two, which mark a payment card, stay, and the Luhn digit is computed anew."""
     number = match[0]
-    if number[0] not in "23456" or number[-1] != _luhn_digit(number[:-1]):
+    if not (issuer := re.match("2[2-7]|[3-6]", number)) or number[-1] != _luhn_digit(number[:-1]):
         return None
-    body = number[0] + _permute_text(number[1:-1], cipher, f"card {number[0]}")
+    body = issuer[0] + _permute_text(number[issuer.end() : -1], cipher, f"card {issuer[0]}")
     return body + _luhn_digit(body)
 
 
@@ -125,24 +173,47 @@ def _ipv4(match: re.Match, cipher: Feistel) -> str | None:
     return _permute_numbers(match, [_OCTETS[len(str(int(octet)))] for octet in match.groups()], cipher, "ipv4")
 
 
+def _ipv6(match: re.Match, cipher: Feistel) -> str | None:
+    """The first group, which tells public from local addresses, stays, and so do groups of zeros."""
+    try:
+        IPv6Address(match[0])
+    except ValueError:
+        return None
+    first, rest = match[0][:4], match[0][4:]
+    if not (groups := _SIGNIFICANT_HEX.findall(rest)):
+        return None
+    sizes = [_HEXTETS[len(group)] for group in groups]
+    new = iter(cipher.symbols([int(group, 16) for group in groups], sizes, f"ipv6 {first.lower()}"))
+    return first + _SIGNIFICANT_HEX.sub(lambda _: format(next(new), "X" if match[0].isupper() else "x"), rest)
+
+
 def _north_american_phone(match: re.Match, cipher: Feistel) -> str | None:
     return _permute_numbers(match, _PHONE_PARTS, cipher, "phone +1")
 
 
-def _international_phone(match: re.Match, cipher: Feistel) -> str:
-    """The first two digits, which name the country or its region, stay."""
+def _international_phone(match: re.Match, cipher: Feistel) -> str | None:
+    """The first two digits, which name the region, stay. A number ends with the group that fills its length."""
     region, number = match.groups()
-    return region + _permute_text(number, cipher, "phone " + re.sub(r"\D", "", region))
+    code, groups = re.sub(r"\D", "", region)[:2], re.findall(r"\d+", number)
+    usual = next((length for length, codes in _PHONE_LENGTHS.items() if code.startswith(codes)), 12)
+    if len("".join([code, *groups[:-1]])) >= usual:
+        return None
+    return region + _permute_text(number, cipher, f"phone {code}")
 
 
 def _date(match: re.Match, cipher: Feistel) -> str | None:
-    """All spellings of a day get the same new day, each in its own spelling."""
+    """All spellings of a day get the same new day, each in its own spelling.
+
+    Days up to the twelfth, which could be months, are permuted apart from the others. So a pseudonym is always read
+    in the same order as its original.
+    """
     year, month, day = match.group("year", "month", "day")
     try:
-        ordinal = date(int(year), _MONTH_NUMBERS.get(month) or int(month), int(day)).toordinal()
+        new = old = date(int(year), _MONTH_NUMBERS.get(month) or int(month), int(day))
     except ValueError:
         return None
-    new = date.fromordinal(*cipher.symbols([ordinal], [_DAYS], "date"))
+    while new is old or (new.day > 12) != (old.day > 12):
+        new = date.fromordinal(*cipher.symbols([new.toordinal()], [_DAYS], "date"))
     if month.isdigit():
         width = min(len(month), len(day))
         month = f"{new.month:0{width}}"
@@ -153,10 +224,9 @@ def _date(match: re.Match, cipher: Feistel) -> str | None:
 
 
 def _permute_text(text: str, cipher: Feistel, purpose: str) -> str:
-    """Permute the ASCII letters and digits as one value. Case and all other characters stay in place."""
+    """Permute the letters and digits as one value. Case and all other characters stay in place."""
     symbols = [symbol.lower() for symbol in _SYMBOL.findall(text)]
-    alphabets = [digits if symbol in digits else ascii_lowercase for symbol in symbols]
-    new = iter(cipher.symbols(symbols, alphabets, purpose))
+    new = iter(cipher.symbols(symbols, [_ALPHABETS[symbol] for symbol in symbols], purpose))
     return _SYMBOL.sub(lambda old: next(new).upper() if old[0].isupper() else next(new), text)
 
 
@@ -181,17 +251,36 @@ def _whole(pattern: str, followed_by: str = r"(?!\w|\.\d)") -> re.Pattern:
     return re.compile(rf"(?<!\w)(?<!\d\.)(?:{pattern}){followed_by}", re.ASCII)
 
 
+def _small_letters(first: int, last: int) -> str:
+    """Those of a range of code points that have a capital of their own."""
+    return "".join(each for each in map(chr, range(first, last + 1)) if each.upper() != each == each.upper().lower())
+
+
+_ALPHABETS = {
+    symbol: alphabet
+    for alphabet in (digits, ascii_lowercase, *(_small_letters(*each) for each in _LETTER_RANGES))
+    for symbol in alphabet
+}
+_SYMBOL = re.compile(f"[{''.join(symbol + symbol.upper() for symbol in _ALPHABETS)}]")
 _TRACE = re.compile("[0-9@]")
-_SYMBOL = re.compile("[A-Za-z0-9]")
+_TOKEN_END = re.compile(r"(?<=\w)(?!\w|\.\d)", re.ASCII)
+_SIGNIFICANT_HEX = re.compile("[1-9A-Fa-f][0-9A-Fa-f]*")
+# The letters and combining marks that a mail address may hold besides ASCII.
+_ACCENTED = "".join(f"{chr(first)}-{chr(last)}" for first, last in (*_LETTER_RANGES, (0x300, 0x36F)))
+_MAIL_ADDRESS = (
+    rf"(?<![\w{_ACCENTED}])([\w{_ACCENTED}][\w{_ACCENTED}.%+'-]{{0,63}}+)"
+    rf"@([A-Za-z0-9{_ACCENTED}][A-Za-z0-9{_ACCENTED}.-]{{0,252}})\.([A-Za-z]{{2,24}})\b"
+)
 _YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
 _MONTH_NAME = f"(?P<month>{'|'.join(_MONTH_NUMBERS)})"
 
 # Where two formats claim the same characters, the earlier one has them.
 _FORMATS: tuple[tuple[str, re.Pattern, Callable[[re.Match, Feistel], str | None]], ...] = (
-    ("email", _whole(r"(\w[\w.%+-]{0,63}+)@([A-Za-z0-9][A-Za-z0-9.-]{0,252})\.([A-Za-z]{2,24})", r"\b"), _email),
+    ("email", re.compile(_MAIL_ADDRESS, re.ASCII), _email),
     ("iban", _whole(r"([A-Z]{2})(\d\d)([A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)"), _iban),
     ("card", _whole(r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,4}|\d{4}([ -])\d{6}\2\d{4,5}"), _card),
     ("ssn", _whole(r"(\d{3})-(\d\d)-(\d{4})"), _ssn),
+    ("ipv6", _whole(r"(?i:(?:[23][0-9a-f]|f[cde])[0-9a-f]{2}(?::[0-9a-f]{0,4}){2,7})"), _ipv6),
     ("ipv4", _whole(r"(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})"), _ipv4),
     ("date", _whole(rf"{_YEAR}(?P<mark>[-/]){_MONTH}(?P=mark){_DAY}", r"(?:\b|(?=T\d))"), _date),
     ("date", _whole(rf"{_MONTH}/{_DAY}/{_YEAR}"), _date),
@@ -199,6 +288,6 @@ _FORMATS: tuple[tuple[str, re.Pattern, Callable[[re.Match, Feistel], str | None]
     ("date", _whole(rf"{_DAY} {_MONTH_NAME} {_YEAR}"), _date),
     ("date", _whole(rf"{_MONTH_NAME} {_DAY},? {_YEAR}"), _date),
     ("phone", _whole(r"\+1[ .-]?\(?(\d{3})\)?[ .-]?(\d{3})[ .-]?(\d{4})"), _north_american_phone),
-    ("phone", _whole(r"(\+[1-9][ (.-]{0,2}\d)((?:[ ().-]{0,2}\d){6,13})"), _international_phone),
-    ("phone", _whole(r"(?:\((?=\d{3}\)))?(\d{3})(?:\) ?|[.-])(\d{3})[.-](\d{4})"), _north_american_phone),
+    ("phone", _whole(r"(\+[1-9][ (.-]{0,2}\d(?: ?\(0\))?+)((?:[ ().-]{0,2}\d){6,13})"), _international_phone),
+    ("phone", _whole(r"(?:\((?=\d{3}\)))?(\d{3})(?:\) ?|[ .-])(\d{3})[ .-](\d{4})"), _north_american_phone),
 )
