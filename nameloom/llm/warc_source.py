@@ -6,7 +6,9 @@ The block of a record that fails them, or whose payload is not among the columns
 passed by seeking in plain files and in gzip members that state their length, as those written here do,
 and inflated and thrown away in other gzip files.
 
-Paths are opened with PyArrow's file systems (local, HDFS, S3, GCS).
+A write moves no file. Its last step is one small manifest, and readers ignore its files until that lists them.
+
+A path means what it means to Spark, and is opened with PyArrow's file systems (local, HDFS, S3, GCS, Azure).
 """
 
 from __future__ import annotations
@@ -15,11 +17,14 @@ import heapq
 import io
 import math
 import operator
+import posixpath
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import chain, pairwise, starmap
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -30,6 +35,7 @@ from pyspark.sql.types import StructType
 
 from nameloom.functions.python import ship_with_tasks
 from nameloom.llm.warc_format import DamagedArchive, NestedArchive, Record, encode_record, read_range
+from nameloom.sources.files import Folder
 
 ship_with_tasks(__name__)
 
@@ -56,6 +62,12 @@ COLUMNS = {
     "offset": "bigint",
 }
 
+# The schemes that PyArrow knows under another name than Hadoop.
+_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+_URI = re.compile(r"(?:(?P<scheme>[A-Za-z][\w+.-]*):(?=/))?(?://(?P<authority>[^/]*))?(?P<path>.*)", re.S)
+_OWN_ARCHIVE = re.compile(r"listed-[0-9a-f]{32}\.warc(?:\.gz)?")
+_MANIFEST = re.compile(r"_manifest-[0-9a-f]{32}")
+
 _BATCH_BYTES = 8 << 20
 _COMPARISONS = {
     datasource.EqualTo: operator.eq,
@@ -77,7 +89,16 @@ def register(spark: SparkSession) -> None:
     of the same DataFrame. So load anew for every filter, or use ``read_warc``, which is safe to reuse.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(WarcSource)
+    spark.dataSource.register(source_for(spark))
+
+
+def source_for(spark: SparkSession) -> type[WarcSource]:
+    """The data source that takes paths without a scheme to lie on the session's default file system."""
+
+    class SessionWarcSource(WarcSource):
+        working_folder = Folder(spark, ".").uri()
+
+    return SessionWarcSource
 
 
 def read_warc(
@@ -101,7 +122,7 @@ def read_warc(
 
 
 def write_warc(records: DataFrame, path: str, **options) -> None:
-    """Add archives to a folder, with one record per row. They appear only when the whole write has succeeded.
+    """Add archives to a folder, with one record per row. ``read_warc`` finds all of them or, after a failure, none.
 
     ``records`` has a ``block``, a ``date``, any of the ``HEADER_COLUMNS`` and perhaps a map of further ``headers``.
     Null headers are left out and a null block is empty. A file is closed once it has ``file_bytes``.
@@ -114,6 +135,11 @@ def write_warc(records: DataFrame, path: str, **options) -> None:
 class WarcSource(datasource.DataSource):
     """See ``read_warc`` and ``write_warc`` for the columns and options."""
 
+    working_folder = "file:/"
+
+    def __init__(self, options):
+        super().__init__({**options, "path": _qualified(options["path"], self.working_folder)})
+
     @classmethod
     def name(cls) -> str:
         return "warc"
@@ -177,8 +203,14 @@ class WarcReader(datasource.DataSourceReader):
         system, root = _locate(self._options["path"])
         if (info := system.get_file_info(root)).is_file:
             return [info]
-        found = system.get_file_info(fs.FileSelector(root, recursive=True))
-        return [file for file in found if file.is_file and file.path.endswith((".warc", ".warc.gz"))]
+        below = system.get_file_info(fs.FileSelector(root, recursive=True))
+        found = {file.path: file for file in below if file.is_file}
+        manifests = (path for path, file in found.items() if _MANIFEST.fullmatch(file.base_name))
+        listed = {path for manifest in manifests for path in _listed_in(system, manifest)}
+        if (lost := listed - found.keys()) and self._options.get("on_damage", "fail") != "skip":
+            raise DamagedArchive(f"{len(lost)} files of a finished write are missing, among them {min(lost)}")
+        archives = (file for path, file in found.items() if path.endswith((".warc", ".warc.gz")))
+        return [file for file in archives if file.path in listed or not _OWN_ARCHIVE.fullmatch(file.base_name)]
 
     def _cut(self, size: int, target: int) -> Iterator[tuple[int, int]]:
         pieces = max(round(size / target), 1) if self._options.get("split", "true").lower() == "true" else 1
@@ -202,13 +234,11 @@ class WarcReader(datasource.DataSourceReader):
 
 @dataclass
 class _Written(datasource.WriterCommitMessage):
-    paths: list[str]
+    names: list[str]
 
 
 class WarcWriter(datasource.DataSourceArrowWriter):
-    """Writes files under a name that readers ignore, and renames those of the attempts that Spark accepted."""
-
-    _UNFINISHED = ".open"
+    """Writes files that count only once a manifest lists them, and lists those of the attempts that Spark accepted."""
 
     def __init__(self, options):
         self._path, self._file_bytes = options["path"], int(options.get("file_bytes", 128 << 20))
@@ -219,20 +249,23 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         system, root = _locate(self._path)
         system.create_dir(root)
         slices = (batch.slice(start, 256) for batch in iterator for start in range(0, len(batch), 256))
-        records, paths = (self._encode(row) for rows in slices for row in rows.to_pylist()), []
+        records, names = (self._encode(row) for rows in slices for row in rows.to_pylist()), []
         for first in records:
-            paths.append(f"{root}/{uuid.uuid4().hex}.warc{'' if self._compression is None else '.gz'}")
-            with system.open_output_stream(paths[-1] + self._UNFINISHED, None, 1 << 20) as file:
+            names.append(f"listed-{uuid.uuid4().hex}.warc{'' if self._compression is None else '.gz'}")
+            with system.open_output_stream(f"{root}/{names[-1]}", None, 1 << 20) as file:
                 size = file.write(first)
                 while size < self._file_bytes and (record := next(records, None)):
                     size += file.write(record)
-        return _Written(paths)
+        return _Written(names)
 
     def commit(self, messages: list[_Written]) -> None:
         system, root = _locate(self._path)
         system.create_dir(root)
-        for path in chain.from_iterable(message.paths for message in messages):
-            system.move(path + self._UNFINISHED, path)
+        manifest = f"{root}/_manifest-{uuid.uuid4().hex}"
+        with system.open_output_stream(f"{manifest}.draft", None) as draft:
+            for message in messages:
+                draft.write("".join(f"{name}\n" for name in message.names).encode())
+        system.move(f"{manifest}.draft", manifest)
 
     def _encode(self, row: dict) -> bytes:
         headers = {header: row.get(name) for name, header in HEADER_COLUMNS.items()}
@@ -242,8 +275,25 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         return encode_record(present, row["block"] or b"", self._compression)
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
+def _qualified(path: str, working_folder: str) -> str:
+    """The path with the scheme, authority and folder that Hadoop fills in where they are left out."""
+    given, default = _URI.fullmatch(path), _URI.fullmatch(working_folder)
+    scheme = given["scheme"] or default["scheme"]
+    authority = given["authority"] or (scheme == default["scheme"] and default["authority"]) or ""
+    return f"{scheme}://{authority}{posixpath.normpath(posixpath.join(default['path'], given['path'] or '/'))}"
+
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a qualified path, and the path within it."""
+    scheme, authority, path = _URI.fullmatch(uri).groups()
+    if scheme == "file":
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}")
+
+
+def _listed_in(system: fs.FileSystem, manifest: str) -> list[str]:
+    with system.open_input_stream(manifest) as names:
+        return [f"{posixpath.dirname(manifest)}/{name}" for name in names.read().decode().split()]
 
 
 def _holds(condition: datasource.Filter, value: object) -> bool | None:

@@ -6,15 +6,18 @@ import io
 import random
 from datetime import UTC, datetime
 from itertools import pairwise
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import datasource
 from pyspark.sql.types import StructType
 
+from nameloom.llm import warc_source
 from nameloom.llm.archiving import archive_index, page_records
 from nameloom.llm.tables import SCHEMAS
 from nameloom.llm.warc_format import DamagedArchive, NestedArchive, encode_record, read_range, read_records
-from nameloom.llm.warc_source import WarcReader, read_warc, write_warc
+from nameloom.llm.warc_source import WarcReader, read_warc, source_for, write_warc
 from tests.llm.samples import frame, with_clashes
 from tests.support.compare import assert_same
 from tests.support.plans import executed_plan
@@ -113,7 +116,7 @@ def test_files_are_packed_into_even_partitions_and_only_header_filters_are_taken
     for number, size in enumerate([90, 50, 40, 30, 30, 30]):
         (tmp_path / f"{number}.warc").write_bytes(bytes(size))
     (tmp_path / "unfinished.warc.gz.open").write_bytes(bytes(500))
-    reader = WarcReader(StructType(), {"path": str(tmp_path), "partition_bytes": "100"})
+    reader = WarcReader(StructType(), {"path": f"file://{tmp_path}", "partition_bytes": "100"})
     assert sorted(len(partition.value) for partition in reader.partitions()) == [1, 2, 3]
     on_payload = datasource.IsNotNull(("payload",))
     assert reader.pushFilters([datasource.EqualTo(("record_type",), "response"), on_payload]) == [on_payload]
@@ -161,7 +164,7 @@ def test_odd_pages_make_the_round_trip_with_repeats_stored_once(spark, tmp_path,
         return page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind, True
 
     assert_same(archive_index(spark, tmp_path).drop("url"), [indexed(*page) for page in pages])
-    content = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.iterdir())
+    content = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob("*.warc.gz"))
     assert content.count(hundred.encode()) == 2 and b"WARC-Date: 2024-05-01T12:00:00Z" in content
     assert len(list(tmp_path.glob("*.warc.gz"))) > 13
 
@@ -169,3 +172,41 @@ def test_odd_pages_make_the_round_trip_with_repeats_stored_once(spark, tmp_path,
 def test_no_pages_give_an_empty_index(spark, tmp_path):
     write_warc(page_records(frame(spark, [], SCHEMAS["pages"]), NOON), tmp_path / "new")
     assert archive_index(spark, tmp_path / "new").collect() == []
+
+
+def test_paths_mean_what_they_mean_to_spark(spark, monkeypatch):
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    default = settings.get("fs.defaultFS")
+    # A made-up cluster, to which nothing connects.
+    settings.set("fs.defaultFS", "hdfs://localhost:8020")
+    try:
+        source = source_for(spark)
+    finally:
+        settings.set("fs.defaultFS", default)
+    monkeypatch.setattr(warc_source.fs, "FileSystem", SimpleNamespace(from_uri=lambda uri: (None, uri)))
+    opened = {
+        "/crawl/a b": "hdfs://localhost:8020/crawl/a%20b",
+        "hdfs:///crawl/": "hdfs://localhost:8020/crawl",
+        "crawl": f"{source.working_folder}/crawl",
+        "s3a://bucket/crawl": "s3://bucket/crawl",
+        "file:/mnt/a b": "/mnt/a b",
+    }
+    assert source.working_folder.startswith("hdfs://localhost:8020/user/")
+    assert {path: warc_source._locate(source({"path": path}).options["path"])[1] for path in opened} == opened
+
+
+def test_a_commit_that_broke_off_and_a_rejected_attempt_show_no_record(spark, tmp_path):
+    writer = source_for(spark)({"path": str(tmp_path)}).writer(StructType(), overwrite=False)
+    batches = (pa.record_batch({"block": [block], "date": [NOON]}) for block in (b"1", b"2", b"2"))
+    first, second, _ = (writer.write([batch]) for batch in batches)
+    with pytest.raises(AttributeError):
+        writer.commit([first, None, second])
+    assert read_warc(spark, tmp_path).isEmpty()
+
+    written = {path: path.stat().st_mtime_ns for path in tmp_path.glob("*.warc.gz")}
+    writer.commit([first, second])
+    assert_same(read_warc(spark, tmp_path, ["payload"]), [(b"1",), (b"2",)])
+    assert written == {path: path.stat().st_mtime_ns for path in written}
+    (tmp_path / first.names[0]).unlink()
+    with pytest.raises(Exception, match="1 files of a finished write are missing"):
+        read_warc(spark, tmp_path).collect()
