@@ -26,12 +26,11 @@ from nameloom.llm.html_blocks import without_huge_references
 from nameloom.llm.totals import total_over_tasks
 from nameloom.llm.words import STANDS_ALONE, WordScanner, each_text, in_chunks
 from nameloom.operators.joins import sized_lookup
-from nameloom.sources.scratch import collect_bounded, materialize
+from nameloom.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 250
 
 # The country suffixes whose sites are mostly written in one language.
 COUNTRY_SUFFIXES = {
@@ -51,12 +50,16 @@ COUNTRY_SUFFIXES = {
     "zh": ("cn", "tw"),
 }
 
-_BUCKET_BITS = 16
-_BUCKETS = 1 << _BUCKET_BITS
+# Trigrams are hashed to 2^16 buckets a language, or to fewer if the model would otherwise exceed 2^24 numbers.
+_BUCKET_BITS, _MODEL_BITS = 16, 24
 # The share of each distribution that is spread evenly, so that neither a trigram nor a host rules a language out.
 _EVEN_SHARE = 0.01
 _NOT_PROSE = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|nav|aside|footer)\b.*?(?:</\1\s*>|\Z)|<[a-z/!?][^>]*(?:>|\Z)", re.S | re.I
+    r"""<!--.*?(?:-->|\Z)
+    | <(script|style)[\s>].*?(?:</\1\s*>|\Z)
+    | <(nav|aside|footer)[\s>](?:[^<]|<(?!/?\2[\s>]))*+</\2\s*>
+    | <[a-z/!?][^>]*(?:>|\Z)""",
+    re.S | re.I | re.X,
 )
 
 
@@ -74,14 +77,14 @@ class TextModel:
 
     def log_likelihoods(self, texts: pa.Array) -> pa.Array:
         """For each text, one value per class, of which the greatest is 0. Null for a text without letters."""
-        scanner, scores, letters = WordScanner(digits=False), [], []
+        scanner, scores, letters, buckets = WordScanner(digits=False), [], [], self.log_probabilities.shape[1]
         for chunk in in_chunks(texts):
-            trigrams, sizes = _trigrams(scanner, chunk)
+            trigrams, sizes = _trigrams(scanner, chunk, buckets)
             starts = (np.cumsum(sizes) - sizes)[sizes > 0]
             sums = np.zeros((len(chunk), len(self.classes)))
             for language, row in enumerate(self.log_probabilities):
                 sums[sizes > 0, language] = np.add.reduceat(row.take(trigrams), starts)
-            sums[:, -1] = -math.log(_BUCKETS) * sizes
+            sums[:, -1] = -math.log(buckets) * sizes
             # Every letter stands in three trigrams, so their sum counts the evidence three times.
             scores.append((sums - sums.max(axis=1, keepdims=True)) / 3)
             letters.append(sizes)
@@ -89,24 +92,33 @@ class TextModel:
 
 
 def fit_text_model(
-    labelled: DataFrame, text: Input = "text", language: Input = "lang", texts_per_language: int = 5_000
+    labelled: DataFrame,
+    text: Input = "text",
+    language: Input = "lang",
+    texts_per_language: int = 5_000,
+    min_texts: int = 20,
 ) -> TextModel:
     """Count trigrams in a sample of about ``texts_per_language`` whole texts of each language.
 
-    Rows with a null or empty text or language are left out. No rows give a model that knows no language.
+    A tag names a language if it has ``min_texts`` texts, or one in a hundred of all. Rarer tags are taken for junk
+    and count as no label, so there may be any number of them. Rows with a null or empty text or language are left
+    out. No rows give a model that knows no language.
     """
     rows = labelled.select(_primary_tag(language).alias("language"), or_empty(text).alias("text"))
     rows = rows.where((rows.language != UNDETERMINED) & (rows.text != ""))
-    sizes = dict(sorted(collect_bounded(rows.groupBy("language").count(), "languages", MAX_LANGUAGES)))
+    tags = materialize(rows.groupBy("language").agg(F.count("*").alias("texts")))
+    needed = min(min_texts, (tags.select(F.sum("texts")).first()[0] or 0) / 100)
+    sizes = dict(sorted(tags.where(tags.texts >= needed).collect()))
+    buckets = 1 << min(_BUCKET_BITS, _MODEL_BITS - len(sizes).bit_length())
     if not sizes:
-        return TextModel((), np.empty((0, _BUCKETS), np.float32))
+        return TextModel((), np.empty((0, buckets), np.float32))
     sample = rows.select((F.array_position(F.lit(list(sizes)), rows.language) - 1).alias("label"), "text").where(
-        F.pmod(F.xxhash64("text"), F.lit(list(sizes.values()))[F.col("label")]) < texts_per_language
+        F.pmod(F.xxhash64("text"), F.get(F.lit(list(sizes.values())), F.col("label"))) < texts_per_language
     )
-    shape = (len(sizes), _BUCKETS)
+    shape = (len(sizes), buckets)
     counts = total_over_tasks(sample, partial(_count_trigrams, shape=shape), shape)
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    return TextModel(tuple(sizes), np.log((1 - _EVEN_SHARE) * shares + _EVEN_SHARE / _BUCKETS).astype(np.float32))
+    return TextModel(tuple(sizes), np.log((1 - _EVEN_SHARE) * shares + _EVEN_SHARE / buckets).astype(np.float32))
 
 
 def identify_languages(
@@ -132,7 +144,8 @@ def identify_languages(
     A row is kept if its language is one of the model's and reaches ``min_confidence``. Text unlike all of
     them is ``und``. So is a null or empty text or one without letters, with confidence 0. A null tag is
     no evidence, and rows with a null host form one host. Repeated rows all count. A tie goes to the
-    language that is first in the alphabet.
+    language that is first in the alphabet. Texts are scored whole, and an empty table stays empty. Input columns
+    named like the three results are replaced, and all others stay.
     """
     classes = model.classes
     work = isolate(
@@ -238,15 +251,15 @@ def _primary_tag(tag: Input) -> Column:
     return F.nullif(F.lower(F.regexp_extract(or_empty(tag), r"^\s*([A-Za-z]+)", 1)), F.lit(""))
 
 
-def _trigrams(scanner: WordScanner, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+def _trigrams(scanner: WordScanner, texts: Sequence[str], buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of the trigram around every letter, and the number of letters in each text."""
     folded, bounds = scanner.characters(texts)
     middle = folded[1:-1]
     # Where a character is a whole word, trigrams are too many to learn, so it is taken without neighbours.
     around = (folded[:-2] * np.uint32(0x85EBCA6B) + folded[2:] * np.uint32(0xC2B2AE35)) * (middle < STANDS_ALONE)
-    buckets = ((around + middle) * np.uint32(0x9E3779B1)) >> np.uint32(32 - _BUCKET_BITS)
+    hashed = ((around + middle) * np.uint32(0x9E3779B1)) >> np.uint32(33 - buckets.bit_length())
     letters = np.flatnonzero(middle != 0)
-    return buckets.take(letters).astype(np.intp), np.diff(np.searchsorted(letters, bounds))
+    return hashed.take(letters).astype(np.intp), np.diff(np.searchsorted(letters, bounds))
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch], shape: tuple[int, int]) -> np.ndarray:
@@ -255,5 +268,5 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch], shape: tuple[int, int]) -
         labels = batch["label"].to_numpy()
         for label in np.unique(labels):
             for chunk in in_chunks(batch["text"].filter(labels == label)):
-                counts[label] += np.bincount(_trigrams(scanner, chunk)[0], minlength=_BUCKETS)
+                counts[label] += np.bincount(_trigrams(scanner, chunk, shape[1])[0], minlength=shape[1])
     return counts

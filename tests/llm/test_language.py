@@ -84,6 +84,14 @@ def test_a_tie_goes_to_the_first_language_and_is_not_kept(spark):
     assert verdicts(spark, twins, [(1, "same words", None, None)]) == {1: ["nb", pytest.approx(0.5), False]}
 
 
+def test_hundreds_of_languages_share_a_model_of_bounded_size(spark):
+    tags = [first + second for first in "abcdefghijkl" for second in "abcdefghijklmnopqrstuvwxy"]
+    rows = [(" ".join([tag * 3] * 9), tag) for tag in tags] * 2 + [("junk", "junk")]
+    many = fit_text_model(frame(spark, rows, "text string, lang string").coalesce(1), min_texts=2)
+    assert many.languages == tuple(tags) and many.log_probabilities.size <= 1 << 24
+    assert many.classes[np.argmax(many.log_likelihoods(pa.array(["kxkxkx"])).to_pylist())] == "kx"
+
+
 def test_empty_tables(spark, model):
     assert verdicts(spark, model, []) == {}
     ignorant = fit_text_model(frame(spark, [], "text string, lang string"))
@@ -95,6 +103,8 @@ def test_pages_give_their_declared_language_and_their_prose(spark):
         ("<HTML class=a LANG='de-CH'><nav>menu</nav><p>gr&uuml;n<script>x='</p>'</script>", "de-CH", "grün"),
         ('<meta content="fr" http-equiv="Content-Language"><!-- <html> -->a < b', "fr", "a < b"),
         ('<html><p lang="es">open<style>p{', None, "open"),
+        ("<html lang=en><nav-bar></nav-bar><footer-links></footer-links><p>all<footer>no</footer>", "en", "all"),
+        ("<style-guide><nav>never closed<p>" + "<nav>" * 50_000, None, "never closed"),
         (None, None, ""),
     ]
     read = frame(spark, pages, "html string").select("html", declared_language("html"), page_prose("html"))
