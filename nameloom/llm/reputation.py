@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nameloom.llm.addresses import host_suffix, registered_domain, url_host, url_path
-from nameloom.llm.frames import Input, column, isolate, restore
+from nameloom.llm.frames import Input, column, hashable_columns, isolate, restore
 from nameloom.operators.joins import sized_lookup
 from nameloom.sources.scratch import materialize
 
@@ -61,13 +61,14 @@ def filter_urls(
 
     A URL that is null or has no ``://`` has an empty host and path, and such URLs are judged together as
     one host. Outcomes with a null label are ignored, and repeated ones all count. Without any outcomes
-    only rules block.
+    only rules block, and an empty table stays empty. Input columns named like the six results are replaced, and
+    all others stay.
     """
     work = isolate(pages, host=url_host(url), path=url_path(url))
     labelled = outcomes.select(url_host(url).alias("host"), column(bad).cast("boolean").alias("bad"))
     hosts = work.select("host").unionByName(labelled, allowMissingColumns=True)
     reputations = materialize(host_reputations(hosts, credibility).select("host", "bad_rate", "bad_rate_bound"))
-    judged = sized_lookup(work, reputations, "host", spread_by=["path"], row_bytes=F.length("host") + 64)
+    judged = sized_lookup(work, reputations, "host", spread_by=hashable_columns(work), row_bytes=F.length("host") + 64)
     judged = judged.withColumn("rule", _deciding_rule(rules))
     by_reputation = F.when(F.col("bad_rate_bound") > max_bad_rate, BLOCK).otherwise(ALLOW)
     results = {

@@ -10,6 +10,7 @@ from nameloom.llm.jobs import URL_RULES
 from nameloom.llm.reputation import ALLOW, BLOCK, Rule, beta_lower_bound, filter_urls, host_reputations
 from tests.llm.samples import assert_clashes_survive, frame, with_clashes
 from tests.support.compare import assert_same, records_of, rows_of
+from tests.support.plans import stage_figures
 
 OUTCOMES = "url string, bad boolean"
 
@@ -72,6 +73,52 @@ def test_the_prior_strength_is_recovered_and_shrinking_beats_the_raw_rates(spark
     assert shrunk < 0.6 * sum((row["bad"] / row["labelled"] - rates[row["host"]]) ** 2 for row in found)
 
 
+def strength_by_moments(families: list[list[np.ndarray]]) -> float:
+    """How many pages a prior is worth, from the (labelled, bad) counts of each family's members."""
+    excess = possible = 0.0
+    for sizes, bad in (np.transpose(members) for members in families if len(members) > 1):
+        pages, rate = sizes.sum(), bad.sum() / sizes.sum()
+        variance = rate * (1 - rate) * pages / (pages - 1)
+        excess += sizes @ (bad / sizes - rate) ** 2 - variance * (len(sizes) - 1)
+        possible += variance * (pages - sizes @ sizes / pages - len(sizes) + 1)
+    return float(np.clip(possible / excess - 1, 1, 1000)) if excess > 0 else 1000.0
+
+
+def posteriors_by_recursion(counts: dict[tuple, np.ndarray]) -> dict[tuple, np.ndarray]:
+    """The posterior (pages, bad pages) of each member of one level. A member's key is its parent's and one more."""
+    if () in counts:
+        return {(): counts[()] + (2, 1)}
+    families = {key[:-1]: [other for other in counts if other[:-1] == key[:-1]] for key in counts}
+    strength = strength_by_moments([[counts[key] for key in members] for members in families.values()])
+    passed_on = {key: own * (strength + 1) / (own[0] + strength) for key, own in counts.items()}
+    above = posteriors_by_recursion({parent: sum(map(passed_on.get, keys)) for parent, keys in families.items()})
+    others = {key: above[key[:-1]] - passed_on[key] for key in counts}
+    return {key: own + strength * others[key] / others[key][0] for key, own in counts.items()}
+
+
+def test_the_posterior_equals_a_direct_computation_over_all_three_levels(spark):
+    chance, pages, counts = random.Random(2), [], {}
+    for suffix, base in {"com": 0.1, "net": 0.3, "zz": 0.7}.items():
+        for domain in range(5):
+            centre = chance.betavariate(8 * base, 8 * (1 - base))
+            for host in range(chance.randint(1, 6)):
+                rate = chance.betavariate(6 * centre, 6 * (1 - centre))
+                outcomes = [chance.random() < rate for _ in range(chance.randint(1, 40))]
+                pages += [(f"h{host}.d{domain}.{suffix}", bad) for bad in outcomes]
+                counts[suffix, f"d{domain}", f"h{host}"] = np.array([len(outcomes), sum(outcomes)], float)
+    expected = [(".".join(key[::-1]), bad, size - bad) for key, (size, bad) in posteriors_by_recursion(counts).items()]
+    found = host_reputations(frame(spark, pages, "host string, bad boolean"))
+    assert_same(found.select("host", "alpha", "beta"), expected)
+
+
+def test_pages_without_a_url_are_spread_over_tasks(spark, like_a_cluster, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    pages, rows = spark.range(6000).selectExpr("id", "if(id % 2 = 0, NULL, concat('http://h', id % 500)) AS url"), []
+    stages = stage_figures(spark, lambda: rows.extend(filter_urls(pages, frame(spark, [], OUTCOMES)).collect()))
+    large = [stage.rows_fetched for stage in stages if sum(stage.rows_fetched) >= 6000]
+    assert len(rows) == 6000 and large and all(max(tasks) < 0.3 * sum(tasks) for tasks in large)
+
+
 def test_the_bound_is_close_to_the_true_quantile_and_never_far_above_it(spark):
     sizes = [0.01, 0.4, 1.0, 3.0, 40.0, 5000.0]
     shapes = frame(spark, [(alpha, beta) for alpha in sizes for beta in sizes], "alpha double, beta double")
