@@ -18,11 +18,14 @@ from nameloom.llm.exact_copies import mark_exact_copies
 from nameloom.llm.hard_negatives import mine_hard_negatives
 from nameloom.llm.main_text import extract_main_text, fit_extractor, label_by_markup
 from nameloom.llm.near_copies import jaccard_join
+from nameloom.llm.page_layouts import composed_pages
 from nameloom.llm.periodic_runs import find_periodic_runs, most_repetitive
 from nameloom.llm.pseudonyms import pseudonymize
 from nameloom.llm.reputation import ALLOW, BLOCK, Rule, filter_urls
 from nameloom.llm.tables import read_table
+from nameloom.llm.topics import learn_topics
 from nameloom.llm.warc_source import write_warc
+from nameloom.operators.joins import sized_lookup
 from nameloom.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -39,7 +42,6 @@ URL_RULES = (
     Rule(BLOCK, "com", "/de/"),
 )
 
-TOPIC_KEYWORDS = {"legal": ("copyright", "license", "licensed"), "computing": ("password", "server", "token")}
 MIX_TARGETS = {"topic": mixing.Tempered(0.9), "lang": mixing.Tempered(0.7), "source": mixing.Tempered(0.5)}
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -83,7 +85,8 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
     shown = F.regexp_extract(url_path("url"), r"/(\d+)(?:/|\.html)?$", 1).try_cast("long")
-    outcomes = pages.withColumn("doc_id", shown).join(read_table(spark, sf_dir, "labels"), "doc_id")
+    labels = read_table(spark, sf_dir, "labels")
+    outcomes = sized_lookup(pages.withColumn("doc_id", shown), labels, "doc_id", spread_by=["page_id"], how="inner")
     return filter_urls(pages, outcomes, URL_RULES, bad=F.expr("quality = 0 OR toxic = 1")).drop("url")
 
 
@@ -112,9 +115,13 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, sf_dir: str, labelled: DataFrame | None = None) -> DataFrame:
-    """Every page's main text. The model learns from pages that mark their article, and from any ``labelled`` ones."""
+    """Every page's main text.
+
+    The model learns from the pages that mark their article, from the pages' own words set into many other layouts,
+    and from any ``labelled`` pages.
+    """
     pages = read_table(spark, sf_dir, "pages")
-    examples = label_by_markup(pages)
+    examples = label_by_markup(pages).unionByName(composed_pages(pages))
     model = fit_extractor(examples if labelled is None else examples.unionByName(labelled.select(*examples.columns)))
     extracted = extract_main_text(pages, model)
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
@@ -127,9 +134,10 @@ def training_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def draw_mix(documents: DataFrame) -> DataFrame:
-    """Draw half the words of ``documents`` so that sources, languages and keyword topics meet ``MIX_TARGETS``."""
-    tagged = documents.withColumn("topic", mixing.keyword_topic("text", TOPIC_KEYWORDS))
-    return mixing.mix_to_targets(tagged, MIX_TARGETS, mixing.word_count("text"))
+    """Draw half the words of ``documents`` so that sources, languages and learned topics meet ``MIX_TARGETS``."""
+    # Words are counted before the topics are joined, so that only a caller who wants the texts moves them.
+    counted = documents.withColumns({"topic": F.lit(None), "tokens": mixing.word_count("text")})
+    return mixing.mix_to_targets(learn_topics(counted, within="lang"), MIX_TARGETS, "tokens")
 
 
 def tokenized_documents(spark: SparkSession, sf_dir: str, vocabulary_file: str | None = None) -> DataFrame:

@@ -3,15 +3,21 @@
 The tokens are summed per *cell*, a combination of one value from each dimension. Iterative proportional
 fitting (Deming and Stephan, 1940) rakes the cells to all the marginal targets, and each document is drawn
 with the probability of its cell. Only the cells take part in the iteration.
+
+Each adjustment raises a concave objective, the dual of the problem. Where dimensions go together closely, as source
+and language do, plain sweeps raise it very slowly. So after every few, a Newton step along their recent directions
+jumps ahead. A direction along which the objective rises for ever proves that the targets cannot all be met.
 """
 
 from __future__ import annotations
 
 import logging
-import re
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +31,12 @@ log = logging.getLogger(__name__)
 _SWEEPS_AT_A_TIME = 8
 # Up to this many cells are swept in one task, which spares two jobs per dimension and sweep. The sums are the same.
 _CELLS_PER_TASK = 1_000_000
-# A cell that is taken whole may ask for ever more. This keeps its weight finite.
-_MAX_WEIGHT = 1e12
+# The number of earlier states whose distance from the present one gives a direction to jump along.
+_REMEMBERED = 5
+# No jump multiplies a cell's weight by more than e to this power.
+_LONGEST_JUMP = 8.0
+# A share of the sample that is well above the rounding error of its sums.
+_NEGLIGIBLE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -60,12 +70,13 @@ def mix_to_targets(
     is expected to hold ``token_share`` of all tokens, or all those of the wanted values if these have fewer.
     No document is drawn twice, so a value that cannot supply its share is taken whole, the other values of
     its column make up the rest in proportion to their targets, and a warning gives the shortfall. If the
-    targets contradict each other, the sample keeps its size, a warning gives the gap and the last column's
+    targets prove contradictory, the sample keeps its size, a warning gives the gap and the last column's
     are met best. A target for a value without tokens is shared out among the others.
 
     The draw is a hash of ``draw_by`` and ``seed``, so it is the same in every run and retry, and rows that are
     equal in those columns, null or not, share their fate. A null or negative token count is 0, and a
-    cell without tokens has probability 0.
+    cell without tokens has probability 0. No text is read, and an empty table stays empty. Input columns named like
+    the three results are replaced, and all others stay.
     """
     work = isolate(
         documents,
@@ -82,15 +93,20 @@ def mix_to_targets(
 
 
 def rake(
-    cells: DataFrame, targets: Sequence[Target], token_share: float, tolerance: float = 1e-5, max_sweeps: int = 64
+    cells: DataFrame,
+    targets: Sequence[Target],
+    token_share: float,
+    tolerance: float = 1e-6,
+    max_sweeps: int | None = None,
 ) -> DataFrame:
     """The ``probability`` of each ``cell``, an array with one value per target, from the cells' ``tokens``.
 
-    Sweeps go on until every value's share of the expected sample is within ``tolerance`` of its target.
+    Sweeps go on until every value's share of the expected sample is within ``tolerance`` of its target, or until
+    that has been proved impossible and the sample has settled. Only a caller's ``max_sweeps`` ends them sooner.
     """
     cells = materialize(cells.where("tokens > 0"))
-    count, total = cells.selectExpr("count(*)", "coalesce(sum(tokens), 0)").first()
-    with_margin = _margin_in_one_task if count <= _CELLS_PER_TASK else _margin_over_tasks
+    size, total = cells.selectExpr("count(*)", "coalesce(sum(tokens), 0)").first()
+    with_margin = _margin_in_one_task if size <= _CELLS_PER_TASK else _margin_over_tasks
     axes = range(len(targets))
     cells = _with_demand(cells, targets, with_margin)
     budget = min(token_share * total, cells.select(F.sum("tokens")).first()[0] or 0)
@@ -100,31 +116,18 @@ def rake(
         return cells.select("cell", F.lit(0.0).alias("probability"))
     for axis in axes:
         cells = _with_share(cells, axis, budget)
-    whole, probability = F.expr(" OR ".join(f"whole_{axis}" for axis in axes)), F.least("weight", F.lit(1.0))
-    cells, gap = cells.withColumn("weight", F.when(whole, _MAX_WEIGHT).otherwise(budget / total)), 0.0
-    drawn = F.col("tokens") * probability / budget
-
-    def with_gap(cells: DataFrame) -> tuple[DataFrame, float]:
-        cells = cells.withColumn("gap", F.lit(0.0))
-        for axis in axes:
-            widest = F.expr(f"greatest(gap, abs(margin - share_{axis}))")
-            cells = with_margin(cells, axis, drawn).withColumn("gap", widest)
-        cells = materialize(cells)
-        return cells, cells.select(F.max("gap")).first()[0]
-
-    for _ in range(0, max_sweeps, _SWEEPS_AT_A_TIME):
-        for axis in [*axes] * _SWEEPS_AT_A_TIME:
-            scaled = F.least(F.expr(f"weight * share_{axis} / margin"), F.lit(_MAX_WEIGHT))
-            cells = with_margin(cells, axis, drawn).withColumn("weight", F.when(whole, _MAX_WEIGHT).otherwise(scaled))
-        cells, gap = with_gap(cells)
+    fit, contradictory = _Fit(cells, axes, budget, budget / total, with_margin), False
+    for sweeps in count(_SWEEPS_AT_A_TIME, _SWEEPS_AT_A_TIME):
+        gap, moved = fit.sweep()
         if gap <= tolerance:
+            return fit.probabilities()
+        if contradictory and moved <= 1000 * tolerance or max_sweeps and sweeps >= max_sweeps:
             break
-    if gap > tolerance:
-        # Shares that are not met must not change the size of the sample.
-        cells, gap = with_gap(cells.withColumn("weight", F.col("weight") * _fill_factor(cells, "weight", budget)))
-    if gap > 100 * tolerance:
-        log.warning("the corpus cannot meet all targets at once; a share is off by %.1f points", 100 * gap)
-    return cells.select("cell", probability.alias("probability"))
+        contradictory = contradictory or not fit.jump()
+    # Shares that are not met must not change the size of the sample.
+    reason = "the corpus cannot meet all targets at once" if contradictory else f"raking stopped after {sweeps} sweeps"
+    log.warning("%s; a share is off by %.1f points", reason, 100 * fit.restore_size())
+    return fit.probabilities()
 
 
 def word_count(text: Input) -> Column:
@@ -132,16 +135,95 @@ def word_count(text: Input) -> Column:
     return F.regexp_count(or_empty(text), F.lit(r"\S+"))
 
 
-def keyword_topic(text: Input, keywords: Mapping[str, Sequence[str]], otherwise: str = "general") -> Column:
-    """The first topic one of whose lower-case ``keywords`` is a word of the text, capitalised or not."""
+class _Fit:
+    """The cells while they are raked.
+
+    A cell's ``mass`` is its tokens as a share of the sample. Its ``lift`` is the sum of the logarithms of all the
+    factors that its values have had. Its ``promise`` is the same sum with each weighted by the share of the value's
+    tokens that its target asks for. The objective is the total of mass × (promise − ``_cost(lift)``).
+    """
+
+    def __init__(self, cells: DataFrame, axes: range, budget: float, start: float, with_margin: _Margins):
+        self._axes, self._budget, self._with_margin = axes, budget, with_margin
+        whole = F.expr(" OR ".join(f"taken_{axis} = 1" for axis in axes))
+        state = {"lift": F.lit(math.log(start)), "promise": math.log(start) * F.col("taken_0")}
+        earlier = {f"{name}_{age}": value for name, value in state.items() for age in range(_REMEMBERED)}
+        self._cells = cells.withColumns({"mass": F.col("tokens") / budget, "whole": whole} | state | earlier)
+
+    def probabilities(self) -> DataFrame:
+        return self._cells.select("cell", F.expr(_probability("lift")).alias("probability"))
+
+    def sweep(self) -> tuple[float, float]:
+        """Adjust to each axis in turn, a few times. Gives the widest gap, and the share of the sample that moved."""
+        for number in range(_SWEEPS_AT_A_TIME):
+            if number in (0, _SWEEPS_AT_A_TIME - 1):
+                self._remember()
+            for axis in self._axes:
+                step = f"ln(share_{axis} / greatest(margin, 1e-300))"
+                adjusted = {"lift": F.expr(f"lift + {step}"), "promise": F.expr(f"promise + taken_{axis} * {step}")}
+                self._cells = self._with_sample_margin(self._cells, axis).withColumns(adjusted)
+        return self._measure()
+
+    def jump(self) -> bool:
+        """Take the best step along the Newton direction. False, and no step, if the targets prove contradictory."""
+        moves = [(f"(lift - lift_{age})", f"(promise - promise_{age})") for age in range(_REMEMBERED)]
+        slopes = [f"{promise} - {_probability('lift')} * {lift}" for lift, promise in moves]
+        # A cell that is taken whole has no curvature. A trace of it keeps the step finite.
+        curvatures = [f"if(whole OR lift > 0, 1e-9, exp(lift)) * {a} * {b}" for a, _ in moves for b, _ in moves]
+        slope, *curvature = np.reshape(self._totals(*slopes, *curvatures), (-1, _REMEMBERED))
+        factors = np.linalg.lstsq(np.array(curvature), slope, rcond=1e-13)[0].tolist()
+        newton = [f"({' + '.join(map('{:.17e} * {}'.format, factors, part))})" for part in zip(*moves)]
+
+        reach = self._cells.selectExpr(f"max(abs({newton[0]}))").first()[0]
+        lengths = [min(_LONGEST_JUMP / (reach or 1), 2) / 2**halvings for halvings in range(12)]
+        after = [(f"(lift + {length:e} * {newton[0]})", f"(promise + {length:e} * {newton[1]})") for length in lengths]
+        gains = [f"{promise} - promise - {_cost(lift)} + {_cost('lift')}" for lift, promise in after]
+        # No sample can give more along a direction than all of the cells that it raises and none of the others.
+        rays = [("lift", "promise"), *moves]
+        excesses = [f"{promise} - if(whole, {lift}, greatest({lift}, 0))" for lift, promise in rays]
+        totals = self._totals(*gains, *excesses)
+        if max(totals[len(gains) :]) > _NEGLIGIBLE:
+            return False
+        gain, (lift, promise) = max(zip(totals, after))
+        if gain > 0:
+            self._cells = self._cells.withColumns({"lift": F.expr(lift), "promise": F.expr(promise)})
+        return True
+
+    def restore_size(self) -> float:
+        """Scale all weights so that the sample has its size, and give the widest gap."""
+        weighted = self._cells.withColumn("weight", F.expr("exp(if(whole, 30, least(lift, 30)))"))
+        factor = _fill_factor(weighted, "weight", self._budget)
+        self._cells = self._cells.withColumn("lift", F.col("lift") + math.log(factor))
+        return self._measure()[0]
+
+    def _remember(self) -> None:
+        for name in ("lift", "promise"):
+            names = [name, *(f"{name}_{age}" for age in range(_REMEMBERED))]
+            self._cells = self._cells.withColumns(dict(zip(names[1:], map(F.col, names))))
+
+    def _measure(self) -> tuple[float, float]:
+        cells = self._cells.withColumn("gap", F.lit(0.0))
+        for axis in self._axes:
+            widest = F.expr(f"greatest(gap, abs(margin - share_{axis}))")
+            cells = self._with_sample_margin(cells, axis).withColumn("gap", widest)
+        self._cells = materialize(cells)
+        moved = f"sum(mass * abs({_probability('lift')} - {_probability('lift_1')}))"
+        return tuple(self._cells.selectExpr("max(gap)", moved).first())
+
+    def _with_sample_margin(self, cells: DataFrame, axis: int) -> DataFrame:
+        return self._with_margin(cells, axis, F.expr(f"mass * {_probability('lift')}"))
+
+    def _totals(self, *amounts: str) -> list[float]:
+        return list(self._cells.selectExpr(*(f"sum(mass * ({amount}))" for amount in amounts)).first())
+
+
+def _probability(lift: str) -> str:
+    return f"if(whole, 1, exp(least({lift}, 0)))"
 
-    def mentions(keyword: str) -> Column:
-        # Looking for a plain substring is far cheaper than a pattern, and nearly always says no.
-        whole_word = rf"\b(?i:{re.escape(keyword[0])}){re.escape(keyword[1:])}\b"
-        return column(text).contains(keyword[1:]) & column(text).rlike(whole_word)
 
-    found = [F.when(mentions(keyword), topic) for topic, words in keywords.items() for keyword in words]
-    return F.coalesce(*found, F.lit(otherwise))
+def _cost(lift: str) -> str:
+    """The function of the lift whose slope is the probability."""
+    return f"if(whole OR {lift} > 0, 1 + {lift}, exp({lift}))"
 
 
 def _value(name: str, target: Target) -> Column:
@@ -185,7 +267,7 @@ def _with_demand(cells: DataFrame, targets: Sequence[Target], with_margin: _Marg
 
 
 def _with_share(cells: DataFrame, axis: int, budget: float) -> DataFrame:
-    """Add each value's ``share`` of the budget on one axis, and whether it is so scarce that it is taken ``whole``."""
+    """Add each value's ``share`` of the budget on one axis, and the share of its own tokens that is ``taken``."""
     tokens, demand = F.col("tokens"), F.col(f"demand_{axis}")
     asked = demand * budget / cells.select(F.sum(tokens * demand)).first()[0]
     shortfall = cells.select(F.sum(tokens * F.greatest(asked - 1, F.lit(0.0)))).first()[0]
@@ -193,7 +275,7 @@ def _with_share(cells: DataFrame, axis: int, budget: float) -> DataFrame:
         message = "scarce values of target %d are taken whole and fall %.0f tokens short, which the others make up"
         log.warning(message, axis + 1, shortfall)
     taken = F.least(demand * _fill_factor(cells, f"demand_{axis}", budget) if shortfall else asked, F.lit(1.0))
-    return cells.withColumns({f"share_{axis}": taken * F.col(f"supply_{axis}") / budget, f"whole_{axis}": taken == 1})
+    return cells.withColumns({f"share_{axis}": taken * F.col(f"supply_{axis}") / budget, f"taken_{axis}": taken})
 
 
 def _fill_factor(cells: DataFrame, rate: str, budget: float) -> float:

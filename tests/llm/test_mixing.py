@@ -1,11 +1,13 @@
 """Raking meets all marginal targets at once, and the draw follows its probabilities."""
 
 import random
+from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from nameloom.llm.mixing import Tempered, keyword_topic, mix_to_targets, rake, word_count
+from nameloom.llm.mixing import Tempered, mix_to_targets, rake, word_count
 from tests.llm.samples import assert_clashes_survive, frame, texts_frame, with_clashes
 from tests.support.compare import assert_same
 from tests.support.plans import executed_plan, stage_figures
@@ -40,7 +42,7 @@ def test_expected_shares_are_exact_and_drawn_shares_are_close(documents):
 
 def raked(spark, cells: dict[str, int], targets, token_share: float) -> dict[str, float]:
     table = frame(spark, [(list(cell), tokens) for cell, tokens in cells.items()], "cell array<string>, tokens long")
-    return {"".join(cell): share for cell, share in rake(table, targets, token_share, max_sweeps=16).collect()}
+    return {"".join(cell): share for cell, share in rake(table, targets, token_share).collect()}
 
 
 @pytest.mark.parametrize("cells_per_task", [1, 100])
@@ -51,6 +53,43 @@ def test_raking_keeps_the_odds_ratio_of_the_corpus_in_one_task_or_many(spark, mo
     assert 900 * taken["ax"] + 100 * taken["ay"] == pytest.approx(50, abs=0.01)
 
 
+def by_plain_fitting(cells: dict[str, int], targets: list[dict], token_share: float) -> dict[str, float]:
+    """One axis after the other, for as long as it takes."""
+    tokens = np.array(list(cells.values()), float)
+    weights, gap, budget = np.full(len(cells), token_share), 1.0, token_share * tokens.sum()
+    values = [(np.array([value in cell for cell in cells]), share) for each in targets for value, share in each.items()]
+    while gap > 1e-9:
+        gap = 0.0
+        for members, share in values:
+            found = tokens[members] @ np.minimum(weights[members], 1) / budget
+            weights[members] *= share / found
+            gap = max(gap, abs(found - share))
+    return dict(zip(cells, np.minimum(weights, 1)))
+
+
+def test_axes_that_nearly_coincide_are_raked_to_the_end(spark, caplog):
+    cells = {"ax": 1_000_000, "by": 1_000_000, "ay": 2000, "bx": 2000}
+    targets = [{"a": 0.502, "b": 0.498}, {"x": 0.498, "y": 0.502}]
+    taken = raked(spark, cells, targets, 0.1)
+    assert taken == pytest.approx(by_plain_fitting(cells, targets, 0.1), abs=2e-4) and not caplog.text
+    assert taken["ay"] == pytest.approx(0.42, abs=0.01)
+
+
+def test_three_entangled_axes_with_exhausted_cells_equal_plain_fitting(spark, caplog):
+    chance, axes = random.Random(1), ("abcd", "klmn", "xy")
+    cells = {"".join(cell): chance.randint(500, 3000) for cell in product(*axes)}
+    cells |= dict.fromkeys(["akx", "blx", "cmy", "dny"], 400_000)
+    factors = {value: chance.choice([0.3, 1, 3]) for value in "abcdxy"}
+    factors |= {second: 1 / factors[first] for first, second in zip(*axes[:2])}
+    drawn = {cell: size * min(0.2 * np.prod([factors[value] for value in cell]), 1) for cell, size in cells.items()}
+    total = sum(drawn.values())
+    targets = [{value: sum(drawn[cell] for cell in cells if value in cell) / total for value in axis} for axis in axes]
+    share = float(total / sum(cells.values()))
+    taken = raked(spark, cells, targets, share)
+    assert taken == pytest.approx(by_plain_fitting(cells, targets, share), abs=1e-3)
+    assert 1.0 in taken.values() and not caplog.text
+
+
 def test_many_cells_of_one_value_are_spread_over_tasks_and_raked_alike(spark, monkeypatch, like_a_cluster):
     monkeypatch.setattr("nameloom.llm.mixing._SWEEPS_AT_A_TIME", 1)
     cell = "array(string(id div 2), if(id % 10 = 0, 'de', NULL), string(id % 2)) AS cell"
@@ -100,6 +139,13 @@ def test_contradictory_targets_are_reported(spark, caplog):
     assert taken == pytest.approx({"ax": 0.2, "by": 0.2}) and "cannot meet" in caplog.text
 
 
+def test_targets_that_ask_a_little_too_much_of_a_small_cell_are_reported(spark, caplog):
+    cells = {"ax": 1_000_000, "by": 1_000_000, "ay": 2000, "bx": 2000}
+    taken = raked(spark, cells, [{"a": 0.51, "b": 0.49}, {"x": 0.49, "y": 0.51}], 0.1)
+    assert sum(cells[cell] * taken[cell] for cell in cells) == pytest.approx(200_400)
+    assert taken["ay"] > 0.9 and "cannot meet" in caplog.text
+
+
 def test_odd_rows(spark):
     rows = [(1, "a", None, None, 10), (1, "a", None, None, 10), (None, "a", "en", None, None), (2, "b", None, None, 20)]
     rows += [(3, "unwanted", None, None, 60), (4, None, None, None, -5)]
@@ -115,9 +161,7 @@ def test_an_empty_table(spark):
     assert mix_to_targets(frame(spark, [], SCHEMA), {"source": Tempered(0.5)}, "words").collect() == []
 
 
-def test_word_counts_and_topics(spark):
+def test_word_counts(spark):
     texts = [None, "", " The\tLicense,\nagain ", "sublicensed token", "tokens " * 200_000]
-    topic = keyword_topic("text", {"legal": ["license"], "computing": ["token"]})
-    found = texts_frame(spark, texts).select("doc_id", word_count(F.col("text")), topic)
-    expected = [(0, "general"), (0, "general"), (3, "legal"), (2, "computing"), (200_000, "general")]
-    assert_same(found, [(number, *row) for number, row in enumerate(expected)])
+    found = texts_frame(spark, texts).select("doc_id", word_count(F.col("text")))
+    assert_same(found, list(enumerate([0, 0, 3, 2, 200_000])))
