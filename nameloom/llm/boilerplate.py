@@ -31,7 +31,9 @@ def remove_boilerplate(
     """Take the lines of ``boilerplate_lines`` out of the column ``text``, and add the number of ``removed_lines``.
 
     For crawled pages, pass ``url_host("url")`` as the site. All other lines stay unchanged and in order,
-    and every row stays, even if nothing is left of its text. A null text stays null, with 0 lines removed.
+    and every row stays, even if nothing is left of its text. A null text stays null and an empty one empty, with 0
+    lines removed. Texts of any length are read whole, and an empty table stays empty. An input column called
+    ``removed_lines`` is replaced, and all others stay.
     """
     common = boilerplate_lines(
         pages, site, text, max_ratio=max_ratio, min_pages=min_pages, copies_count_once=copies_count_once

@@ -33,7 +33,8 @@ def mark_exact_copies(
     that form. Of equal texts, the longest original is kept, and of those the one with the smallest id.
 
     A null text counts as empty, so null, empty and blank texts form one group. A null id comes after all
-    others. Repeated rows each count, and exactly one row of every group is kept.
+    others. Repeated rows each count, and exactly one row of every group is kept. Texts of any length are compared
+    whole, and an empty table gives no rows. A carried column that is named like a result is replaced by it.
     """
     carried = documents.select(doc_id, *carry)
     own = placeholders(carried)

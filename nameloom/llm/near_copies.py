@@ -40,7 +40,8 @@ def jaccard_join(
     A class is a connected component of the links, named by its smallest id. Words are compared in lower
     case and without punctuation. A text shorter than a shingle is linked only to texts of the same words,
     and null, empty and blank texts only to each other. A null id comes after all others. Repeated rows
-    each count as a document, and are linked to each other.
+    each count as a document, and are linked to each other. Texts of any length are compared whole, an empty table
+    gives no rows, and other columns are ignored whatever their names.
     """
     return _classify(documents, doc_id, text, similarity).select(
         F.col("key.id").alias(doc_id), F.col("class_key.id").alias("class_id"), "class_size", "links"

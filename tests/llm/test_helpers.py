@@ -10,7 +10,19 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 
-from nameloom.llm import chosen_path, decontamination, language, main_text, pseudonyms, set_comparison, warc_source
+from nameloom.llm import (
+    bpe,
+    chosen_path,
+    decontamination,
+    hard_negatives,
+    language,
+    main_text,
+    page_layouts,
+    periodic_runs,
+    pseudonyms,
+    set_comparison,
+    warc_source,
+)
 from nameloom.llm.addresses import host_suffix, registered_domain, url_host, url_path
 from nameloom.llm.totals import total_over_tasks
 from nameloom.llm.words import WordScanner, each_text, in_chunks
@@ -60,10 +72,14 @@ def test_arrays_are_summed_over_all_tasks(spark):
 
 def test_task_code_loads_without_the_package():
     task_code = [
+        bpe._Encoder,
         chosen_path._compare_buckets,
         decontamination.BenchmarkIndex,
+        hard_negatives._best_in_cell,
         language.TextModel,
         main_text._labelled_chains,
+        page_layouts.Layout,
+        periodic_runs._search_batch,
         pseudonyms._replace_batch,
         set_comparison._compare_blocks,
         warc_source.WarcSource,
