@@ -82,9 +82,12 @@ class _Naming:
     by_id: bool = False
 
     @classmethod
-    def of(cls, tag: str, attributes: dict[str, str | None]) -> _Naming:
-        stated, hinted, certain, origins = set(), set(), False, set()
+    def of(cls, tag: str, attributes: dict[str, str | None]) -> _Naming | None:
+        """None for an element whose names say nothing."""
         names = [(key, name) for key in ("class", "id", "role") for name in (attributes.get(key) or "").split()]
+        if not names and tag not in _PURPOSES and "-" not in tag:
+            return None
+        stated, hinted, certain, origins = set(), set(), False, set()
         for origin, name in [("tag", tag), *names]:
             words = [word.lower() for word in _NAME_WORDS.findall(name)]
             telling = [word for word in words if word in _PURPOSES]
@@ -97,17 +100,15 @@ class _Naming:
             if furniture := {word for word in telling if _PURPOSES[word] not in _NOT_FURNITURE}:
                 origins.add(origin)
                 certain |= whole and (origin in ("tag", "role") or not furniture <= _EVERYDAY_WORDS)
-        return cls(frozenset(stated), frozenset(hinted - stated), certain, origins == {"id"})
-
-
-_UNNAMED = _Naming()
+        naming = cls(frozenset(stated), frozenset(hinted - stated), certain, origins == {"id"})
+        return naming if stated or hinted else None
 
 
 @dataclass(eq=False)
 class _Element:
     tag: str
     parent: _Element | None
-    naming: _Naming = _UNNAMED
+    naming: _Naming | None = None
     # Whether it lies in one of the unseen tags, and whether it does that or is hidden.
     embedded: bool = False
     unseen: bool = False
@@ -170,7 +171,7 @@ class _PageParser(HTMLParser):
         element = _Element(
             tag,
             parent,
-            _Naming.of(tag, values) if attrs or tag in _PURPOSES or "-" in tag else _UNNAMED,
+            _Naming.of(tag, values),
             embedded=parent.embedded or tag in _UNSEEN_TAGS,
             unseen=parent.unseen or hidden or tag in _UNSEEN_TAGS,
             in_link=parent.in_link or tag == "a" and "href" in values,
@@ -238,7 +239,7 @@ class _Describer:
         inherited: dict[_Element | None, frozenset[str]] = {None: frozenset()}
         for element in self._page.elements:
             above = inherited[element.parent]
-            telling = element.box is element or element.naming != _UNNAMED
+            telling = element.box is element or element.naming
             inherited[element] = above | self._ancestor_features(element, above) if telling else above
         blocks, before = [], (None, None)
         for position, (text, holder) in enumerate(zip(self._page.texts, self._page.holders)):
@@ -269,8 +270,7 @@ class _Describer:
         features = {f"in:{element.tag}"} if element.box is element and element.tag not in ("div", "p") else set()
         if element.tag == "article" and "in:article" in above:
             features.add("in:inner article")
-        naming = element.naming
-        if naming == _UNNAMED:
+        if not (naming := element.naming):
             return features
         # An element around the whole story, such as a page-wide form, tells little.
         if self._holds(element, self._story) if self._story else self._share(element) > 0.8:
@@ -293,9 +293,9 @@ class _Describer:
         titled = [element for element in self._page.elements[1:] if self._has_title(element)]
         alike, furniture = Counter((element.parent, element.tag) for element in titled), Counter()
         for element in reversed(self._page.elements):
-            is_entry = element.naming.certain or element.tag == "article"
+            is_entry = element.naming and element.naming.certain or element.tag == "article"
             furniture[element.parent] += self._plain(element) if is_entry else furniture[element]
-        for element in titled:
+        for element in (element for element in titled if element.naming):
             naming, links = element.naming, self._link_level(element.first, element.end)
             is_prose = links < 2 and furniture[element] < self._plain(element) / 2
             if is_prose and not naming.certain and (naming.stated | naming.hinted) - _NOT_FURNITURE:
