@@ -122,7 +122,8 @@ def _columns(terms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _tf_idf(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """The projected TF-IDF vector of each row."""
-    weights = idf.take(_term_numbers(terms)) * (terms != 0)
+    # An unpickled array has a type object of its own, with which ``add.at`` takes its slow path.
+    weights = idf.view(np.float32).take(_term_numbers(terms)) * (terms != 0)
     vectors = np.zeros((len(terms), PROJECTED_SIZE), np.float32)
     row_starts = np.arange(0, vectors.size, PROJECTED_SIZE)[:, None]
     for columns, signs in _columns(terms):

@@ -1,8 +1,9 @@
 """Cosine search among the latent vectors of short passages, by random hyperplanes (Charikar, 2002).
 
 A vector's signature is the signs of its coordinates after a random rotation. Each table files the probes under a
-few of those bits, and a window is compared only with the probes that share a key with it. Keys grow longer with
-the number of probes, and the tables more numerous, so that a close pair meets with the same chance at every size.
+few of those bits, and a window is compared only with the probes that share a key with it. While there is room, a
+probe is filed under both values of its least certain bits, which saves tables and so lookups. With more probes the
+keys grow stricter and the tables more numerous, so that a close pair meets with the same chance at every size.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import replace
+from statistics import NormalDist
 
 import numpy as np
 
@@ -23,11 +25,11 @@ ship_with_tasks(__name__)
 WINDOW_WORDS = 4
 
 _SIGNATURE_BITS = 128
-_LEAST_KEY_BITS = 16
+_LEAST_KEY_BITS, _MOST_OPEN_BITS = 18, 2
 # There are enough tables that a pair with this cosine is expected to meet in one of them.
 _MEETING_COSINE = 0.82
-_WINDOWS_AT_A_TIME = 2048
-_PAIRS_AT_A_TIME = 1 << 15
+# Few enough vectors, and enough keys for one table after the other, that both stay in the processor's cache.
+_VECTORS_AT_A_TIME, _KEYS_AT_A_TIME, _PAIRS_AT_A_TIME = 1024, 1 << 16, 1 << 15
 
 
 class ProbeIndex:
@@ -47,7 +49,8 @@ class ProbeIndex:
 
         probes = ranges(bounds[:-1], np.maximum(bounds[1:] - WINDOW_WORDS + 1, bounds[:-1]))[1]
         bits = max(len(probes).bit_length() - 1, _LEAST_KEY_BITS)
-        tables = math.ceil((1 - math.acos(_MEETING_COSINE) / math.pi) ** -bits)
+        open_bits = int(np.clip(bits - 3 - len(probes).bit_length(), 0, _MOST_OPEN_BITS))
+        tables = math.ceil(1 / _chance_to_meet(bits, open_bits, chance))
         # Each bit of a key comes from one or the other of two quarters of the signature, both shifted at random.
         self._quarters = chance.permuted(np.tile(np.arange(4), (tables, 1)), axis=1).T[:2]
         self._shifts = chance.integers(0, 33 - bits, (2, tables, 1), np.int32)
@@ -55,11 +58,15 @@ class ProbeIndex:
         self._masks = mask, mask ^ (1 << bits) - 1
         self._first_buckets = np.arange(tables, dtype=np.int32)[:, None] << bits
 
-        self._filed, signatures = np.empty((tables, len(probes)), np.int32), self._signatures[probes]
+        quarters = _quarters(self._signatures[probes])
+        self._filed = np.empty((tables, len(probes) << open_bits), np.int32)
         self._bucket_starts = np.zeros((tables << bits) + 1, np.int32)
         for table, sizes in enumerate(self._bucket_starts[1:].reshape(tables, -1)):
-            keys = self._keys(signatures, table)
-            self._filed[table], sizes[:] = probes[np.argsort(keys)], np.bincount(keys, minlength=len(sizes))
+            keys = self._keys(quarters, table)[None]
+            for bit in self._least_certain_bits(probes, table, bits)[:open_bits] if open_bits else ():
+                keys = np.vstack([keys, keys ^ 1 << bit])
+            self._filed[table] = probes.take(np.argsort(keys.ravel()), mode="wrap")
+            sizes[:] = np.bincount(keys.ravel(), minlength=len(sizes))
         self._occupied = self._bucket_starts[1:] > 0
         np.cumsum(self._bucket_starts, dtype=np.int32, out=self._bucket_starts)
 
@@ -68,44 +75,66 @@ class ProbeIndex:
 
         A window and a probe with the same words always meet.
         """
-        # The signatures of a pair at that cosine differ in this many bits, with half a standard deviation to spare.
-        widest = _SIGNATURE_BITS * math.acos(min(min_cosine, 1)) / math.pi + math.sqrt(_SIGNATURE_BITS) / 4
-        for first, vectors in self._windows(words):
-            signatures = _signatures(vectors)
-            for rows, probes in self._meetings(signatures):
-                differing = np.bitwise_count(signatures.take(rows, 0) ^ self._signatures.take(probes, 0))
-                near = np.flatnonzero(differing[:, 0] + differing[:, 1] <= int(widest))
-                pairs = np.sort(rows[near] << 32 | probes[near])
-                rows, probes = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
-                cosines, windows = self._cosines(vectors.take(rows, 0).astype(np.float32), probes), first + rows
-                in_one_text = windows + WINDOW_WORDS <= bounds[bounds.searchsorted(windows, "right")]
-                close = np.flatnonzero((cosines >= min_cosine) & in_one_text)
-                yield windows[close], probes[close], cosines[close]
+        # A pair at that cosine is expected to differ in this many bits, and in fewer once it shares a key.
+        widest = _SIGNATURE_BITS * math.acos(min(min_cosine, 1)) / math.pi
+        signatures = np.vstack([self._signatures[:0], *(_signatures(vectors) for _, vectors in self._windows(words))])
+        near = []
+        for windows, probes in self._meetings(signatures):
+            differing = np.bitwise_count(signatures.take(windows, 0) ^ self._signatures.take(probes, 0))
+            passed = np.flatnonzero(differing[:, 0] + differing[:, 1] <= int(widest))
+            near.append(windows[passed] << 32 | probes[passed])
+            if sum(map(len, near)) >= _PAIRS_AT_A_TIME:
+                yield self._verified(np.concatenate(near), words, bounds, min_cosine)
+                near = []
+        if near:
+            yield self._verified(np.concatenate(near), words, bounds, min_cosine)
 
     def _windows(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """The vectors of the windows at all positions, some at a time, with the position of the first."""
-        for first in range(0, len(words) - WINDOW_WORDS + 1, _WINDOWS_AT_A_TIME):
-            singles = self._space.word_vectors(words[first : first + _WINDOWS_AT_A_TIME + WINDOW_WORDS - 1])
+        for first in range(0, len(words) - WINDOW_WORDS + 1, _VECTORS_AT_A_TIME):
+            singles = self._space.word_vectors(words[first : first + _VECTORS_AT_A_TIME + WINDOW_WORDS - 1])
             pairs = singles[:-1] + singles[1:]
             yield first, pairs[:-2] + pairs[2:]
 
-    def _keys(self, signatures: np.ndarray, tables: int | slice) -> np.ndarray:
-        quarters, recipes = signatures.view(np.int32).T.copy(), zip(self._quarters, self._shifts, self._masks)
+    def _keys(self, quarters: np.ndarray, tables: int | slice) -> np.ndarray:
+        recipes = zip(self._quarters, self._shifts, self._masks)
         first, second = (quarters[which[tables]] >> shifts[tables] & masks[tables] for which, shifts, masks in recipes)
         return first | second
 
+    def _least_certain_bits(self, probes: np.ndarray, table: int, bits: int) -> np.ndarray:
+        """For each probe a column of its key's bits, from that whose coordinate is nearest to zero."""
+        places = np.arange(bits)
+        sides = self._masks[1][table] >> places & 1
+        coordinates = 32 * self._quarters[sides, table] + self._shifts[sides, table, 0] + places
+        return np.argsort(np.abs(self._directions[:, coordinates][probes]).astype(np.int32)).T
+
     def _meetings(self, signatures: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Every signature's row with every probe that shares a key with it."""
-        buckets = (self._keys(signatures, slice(None)) | self._first_buckets).ravel()
-        hits = np.flatnonzero(self._occupied.take(buckets))
-        buckets, rows = buckets.take(hits), hits - hits // len(signatures) * len(signatures)
-        edges = self._bucket_starts.take(buckets), self._bucket_starts.take(buckets + 1)
-        for which, entries in ranges_in_parts(*edges, _PAIRS_AT_A_TIME):
-            yield rows.take(which), self._filed.take(entries)
-
-    def _cosines(self, vectors: np.ndarray, probes: np.ndarray) -> np.ndarray:
-        products = np.vecdot(vectors, self._directions.take(probes, 0).astype(np.float32))
-        return products / np.maximum(np.sqrt(np.vecdot(vectors, vectors)) * self._lengths.take(probes), 1)
+        quarters, step = _quarters(signatures), _KEYS_AT_A_TIME // (len(signatures) + 1) + 1
+        for tables in (slice(first, first + step) for first in range(0, len(self._filed), step)):
+            buckets = (self._keys(quarters, tables) | self._first_buckets[tables]).ravel()
+            hits = np.flatnonzero(self._occupied.take(buckets))
+            buckets, rows = buckets.take(hits), hits - hits // len(signatures) * len(signatures)
+            edges = self._bucket_starts.take(buckets), self._bucket_starts.take(buckets + 1)
+            for which, entries in ranges_in_parts(*edges, _PAIRS_AT_A_TIME):
+                yield rows.take(which), self._filed.take(entries)
+
+    def _verified(self, pairs: np.ndarray, words: np.ndarray, bounds: np.ndarray, min_cosine: float) -> tuple:
+        """``close_pairs`` among some, each given as its window's position times 2^32 plus its probe's."""
+        pairs = np.sort(pairs)
+        windows, probes = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+        cosines = np.empty(len(windows), np.float32)
+        for first in range(0, len(windows), _VECTORS_AT_A_TIME):
+            part = slice(first, first + _VECTORS_AT_A_TIME)
+            starts, repeats = np.unique(windows[part], return_counts=True)
+            singles = self._space.word_vectors(words[np.arange(WINDOW_WORDS)[:, None] + starts].ravel())
+            vectors = singles.reshape(WINDOW_WORDS, len(starts), -1).sum(axis=0, dtype=np.int16).astype(np.float32)
+            vectors /= np.maximum(np.sqrt(np.vecdot(vectors, vectors)), 1)[:, None]
+            along = np.vecdot(vectors.repeat(repeats, 0), self._directions.take(probes[part], 0).astype(np.float32))
+            cosines[part] = along / np.maximum(self._lengths.take(probes[part]), 1)
+        in_one_text = windows + WINDOW_WORDS <= bounds[bounds.searchsorted(windows, "right")]
+        close = np.flatnonzero((cosines >= min_cosine) & in_one_text)
+        return windows[close], probes[close], cosines[close]
 
 
 def _for_hashing(space: LatentSpace, chance: np.random.Generator) -> LatentSpace:
@@ -121,5 +150,16 @@ def _for_hashing(space: LatentSpace, chance: np.random.Generator) -> LatentSpace
     return replace(space, idf=idf.astype(np.int16), basis=np.rint(127 * basis / np.abs(basis).max()).astype(np.int16))
 
 
+def _chance_to_meet(bits: int, open_bits: int, chance: np.random.Generator) -> float:
+    """That of a pair at the ``_MEETING_COSINE`` in one table, averaged over some random probes."""
+    margins = np.sort(np.abs(chance.standard_normal((500, bits))))[:, open_bits:]
+    noise = NormalDist(0, math.tan(math.acos(_MEETING_COSINE)))
+    return float(np.vectorize(noise.cdf)(margins).prod(axis=1).mean())
+
+
 def _signatures(vectors: np.ndarray) -> np.ndarray:
-    return np.packbits(vectors[:, :_SIGNATURE_BITS] > 0).view(np.uint64).reshape(-1, 2)
+    return np.packbits(vectors[:, :_SIGNATURE_BITS] > 0, bitorder="little").view(np.uint64).reshape(-1, 2)
+
+
+def _quarters(signatures: np.ndarray) -> np.ndarray:
+    return signatures.view(np.int32).T.copy()
