@@ -75,8 +75,9 @@ class ProbeIndex:
 
         A window and a probe with the same words always meet.
         """
-        # A pair at that cosine is expected to differ in this many bits, and in fewer once it shares a key.
-        widest = _SIGNATURE_BITS * math.acos(min(min_cosine, 1)) / math.pi
+        # Outside its shared key, a pair at that cosine differs in this many bits, with a standard deviation to spare.
+        free_bits = _SIGNATURE_BITS - _LEAST_KEY_BITS + _MOST_OPEN_BITS
+        widest = free_bits * math.acos(min(min_cosine, 1)) / math.pi + math.sqrt(free_bits) / 2
         signatures = np.vstack([self._signatures[:0], *(_signatures(vectors) for _, vectors in self._windows(words))])
         near = []
         for windows, probes in self._meetings(signatures):
