@@ -15,7 +15,7 @@ from nameloom.plans.stages import OUTPUT_SCHEMAS, REFRESH_STAGES
 from nameloom.plans.steps import StepFailed
 from nameloom.sources.chain import ChainSource
 from nameloom.sources.dataset import Dataset, Retention
-from nameloom.sources.versions import ExpiredVersion, MissingTable
+from nameloom.sources.versions import ExpiredVersion, MissingTable, Table
 from tests.support.chain import STRANGER, at
 from tests.support.clients import duckdb_client
 from tests.support.compare import assert_same, rows_of
@@ -54,6 +54,11 @@ def files_of(folder: str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def written_to(dataset: Dataset, table: Table) -> dict[Path, int]:
+    """The table's data and version files. Its head is the one file that is meant to change."""
+    return {path: time for path, time in files_of(dataset.path(table)).items() if path.name != "head"}
+
+
 def assert_outputs(dataset: Dataset, model: Model) -> None:
     expected = model.outputs()
     for table in tables.OUTPUTS:
@@ -123,7 +128,7 @@ def test_the_checkpoint_moves_only_after_all_stages_and_a_repeat_changes_nothing
     def contents():
         return [rows_of(dataset.read(table)) for table in (tables.RAW_LOGS, tables.DECODED_REGISTRAR, *tables.OUTPUTS)]
 
-    appended_to = files_of(dataset.path(tables.RAW_LOGS)) | files_of(dataset.path(tables.DECODED_REGISTRAR))
+    appended_to = written_to(dataset, tables.RAW_LOGS) | written_to(dataset, tables.DECODED_REGISTRAR)
     with monkeypatch.context() as patch:
         break_resolvers(patch)
         assert cli(dataset, "refresh") == 1
@@ -193,7 +198,7 @@ def test_a_rollback_survives_a_failure_and_the_next_refresh_takes_the_new_blocks
 
 def test_onboarded_resolvers_are_added_once_and_followed_by_later_refreshes(cli, source, dataset, model):
     earlier = source.before(at("2023-01-01"), by="loaded_at")
-    stored = files_of(dataset.path(tables.RAW_LOGS))
+    stored = written_to(dataset, tables.RAW_LOGS)
     assert [contract.address for contract in maintenance.onboard(earlier, dataset).collect()] == [STRANGER]
     assert stored.items() <= files_of(dataset.root).items()
     size = dataset.read(tables.RAW_LOGS).count()
