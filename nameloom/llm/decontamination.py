@@ -111,8 +111,9 @@ def find_benchmark_items(
     ).distinct()
     work = isolate(documents, text=or_empty(text))
     space = space or fit_latent_space(work.select("text").union(items.select("text")))
-    size = items.select(F.sum(F.length("text") + F.length("answer") + 100)).first()[0] or 0
-    blocks = math.ceil(size / block_chars)
+    # A task's index grows with the words of its block, so a word counts as at least ten characters.
+    size = F.greatest(F.length("text") + F.length("answer") + 100, 10 * _word_count("text"))
+    blocks = math.ceil((items.select(size.alias("size")).select(F.sum("size")).first()[0] or 0) / block_chars)
     chosen = (items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block) for block in range(blocks))
     searches = (_search(block, space, evidence) for block in chosen)
     if blocks > 1:
@@ -124,12 +125,7 @@ def find_benchmark_items(
 
 def unsearched_items(benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """The ``item_id``, ``text`` and number of ``words`` of the items that are too short to be searched for."""
-
-    def count_words(texts: pa.Array) -> pa.Array:
-        scanner = WordScanner()
-        return pa.array(np.concatenate([np.diff(scanner.words(chunk)[1]) for chunk in in_chunks(texts)]))
-
-    counted = benchmark.select("item_id", "text", batch_function(count_words, "long")(or_empty("text")).alias("words"))
+    counted = benchmark.select("item_id", "text", _word_count("text").alias("words"))
     return counted.where(counted.words < (1 if evidence.short_items_verbatim else evidence.min_words))
 
 
@@ -270,6 +266,14 @@ class BenchmarkIndex:
         return any(self.check(item, stretch[begin : begin + item.room]) for begin in begins)
 
 
+def _word_count(text: Input) -> Column:
+    def count(texts: pa.Array) -> pa.Array:
+        scanner = WordScanner()
+        return pa.array(np.concatenate([np.diff(scanner.words(chunk)[1]) for chunk in in_chunks(texts)]))
+
+    return batch_function(count, "long")(or_empty(text))
+
+
 def _closest_per_stretch(parts: Sequence[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
     numbers, begins, _, cosines = columns = list(map(np.concatenate, zip(*parts)))
     order = np.argsort(-cosines)

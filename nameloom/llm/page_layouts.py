@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from nameloom.functions.python import ship_with_tasks
-from nameloom.llm.frames import hash_sample
+from nameloom.llm.frames import Input, hash_sample
 from nameloom.llm.language import page_prose
 from nameloom.llm.words import each_text
 
@@ -49,17 +49,19 @@ VENDORS = "bx gpt jetpack mw td wp".split()
 STORY_PARTS = {"long": 12, "short": 5, "head": 2, "list": 1, "quote": 1, "table": 1, "other": 2}
 
 
-def composed_pages(pages: DataFrame, texts: int = 100, layouts: int = 2_000) -> DataFrame:
+def composed_pages(
+    pages: DataFrame, page_id: Input = "page_id", html: Input = "html", texts: int = 100, layouts: int = 2_000
+) -> DataFrame:
     """About ``layouts`` rows of ``html`` and ``main_text``, made of the words of about ``texts`` pages."""
     layouts_per_text = layouts // max(min(texts, pages.count()), 1)
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for page_id, text in zip(batch["page_id"].to_pylist(), each_text(batch["text"])):
-                made = [Layout(text, f"{page_id}/{number}").page() for number in range(layouts_per_text)]
+            for seed, text in zip(batch["seed"].to_pylist(), each_text(batch["text"])):
+                made = [Layout(text, f"{seed}/{number}").page() for number in range(layouts_per_text)]
                 yield pa.record_batch(list(map(pa.array, zip(*made))), ["html", "main_text"])
 
-    sample = hash_sample(pages, texts, "page_id").select("page_id", page_prose("html").alias("text"))
+    sample = hash_sample(pages, texts, page_id).select(page_id, page_prose(html)).toDF("seed", "text")
     return sample.mapInArrow(compose, "html string, main_text string")
 
 
