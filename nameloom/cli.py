@@ -207,7 +207,7 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--output", help="write the whole result to this new Parquet folder")
     result.add_argument("--show", type=int, default=50, help="rows to print when there is no --output")
     dry_run = argparse.ArgumentParser(add_help=False)
-    dry_run.add_argument("--dry-run", action="store_true", help="validate every stage and write nothing")
+    dry_run.add_argument("--dry-run", action="store_true", help="validate or list, but change nothing")
 
     def add(command: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name, purpose = command.__name__.lstrip("_"), command.__doc__
