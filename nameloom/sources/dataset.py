@@ -11,8 +11,10 @@ from __future__ import annotations
 import re
 import time
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +24,7 @@ from pyspark.sql.types import StructType
 from nameloom.sources.definitions import DIALECTS, Dialect
 from nameloom.sources.files import Folder
 from nameloom.sources.scratch import collect_bounded, materialize, scratch_folder
-from nameloom.sources.versions import ExpiredVersion, History, MissingTable, Table, Version
+from nameloom.sources.versions import ExpiredVersion, History, MissingTable, Table, Version, WriteConflict
 
 RUN = "run_no"
 DEFINITIONS = "_sql"
@@ -31,6 +33,7 @@ DEFINITIONS = "_sql"
 _WRITE = "write_id"
 _WRITE_FOLDER = re.compile(rf"{_WRITE}=(?P<level>\d+)-(?:(?P<number>\d+)-)?[0-9a-f]{{32}}")
 _COMPACTED_TOGETHER = 16
+_LARGE_FOLDER_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -143,6 +146,7 @@ class Dataset:
         """Add ``rows`` as one run, all or nothing. Naming a run that is already complete does nothing.
 
         If the rows were chosen by what a version holds, append ``to`` that version, which fails unless it is current.
+        The table is then compacted if that is due, so its versions stay short however often it is appended to.
         """
         version = to if isinstance(to, Version) else self.version(to)
         if not version.table.appendable:
@@ -151,6 +155,9 @@ class Dataset:
         if run_no > version.last_run:
             rows = _conform(rows, version.schema).withColumn(RUN, F.lit(run_no))
             self._write(replace(version, number=version.number + 1, last_run=run_no, notes=notes or {}), rows)
+            # The run is published. If another writer overtakes the compaction, the next append makes up for it.
+            with suppress(WriteConflict):
+                self.compact(version.table)
 
     def retract(self, table: Table, condition: Column, notes: Mapping | None = None) -> None:
         """Take out the rows that meet ``condition``. Only the folders that hold any are written anew."""
@@ -162,21 +169,23 @@ class Dataset:
             self._write(replace(version, number=version.number + 1, folders=untouched, notes=notes or {}), rest)
 
     def compact(self, table: Table) -> None:
-        """Join the last sixteen folders into one for as long as they have been joined equally often.
+        """Join the last folders into one for as long as sixteen of them have been joined equally often.
 
-        Called after every append, this keeps the number of folders, and the number of times that a row
-        is rewritten, logarithmic in the number of runs.
+        This keeps the number of folders, and the number of times that a row is rewritten, logarithmic in the
+        number of runs. A large folder that outweighs the others together, as a first load does, is left as it is.
         """
-        while True:
-            version = self.version(table)
-            older, newest = version.folders[:-_COMPACTED_TOGETHER], version.folders[-_COMPACTED_TOGETHER:]
-            levels = {int(_WRITE_FOLDER.fullmatch(name)["level"]) for name in newest}
-            if len(newest) < _COMPACTED_TOGETHER or len(levels) > 1:
+        while (version := self.version(table)).folders:
+            level = _level(version.folders[-1])
+            due = list(takewhile(lambda name: _level(name) <= level, reversed(version.folders)))
+            if sum(_level(name) == level for name in due) < _COMPACTED_TOGETHER:
                 return
-            rows, table = self._scan(version, newest).drop(_WRITE), version.table
+            sizes = {name: self.folder.size(f"{table.name}/{name}") for name in due}
+            joined = [name for name in due if sizes[name] <= max(sum(sizes.values()) / 2, _LARGE_FOLDER_BYTES)]
+            untouched = tuple(name for name in version.folders if name not in joined)
+            rows, table = self._scan(version, joined).drop(_WRITE), version.table
             if table.merge_by:
                 rows = rows.groupBy(*table.merge_by).agg(*map(F.expr, table.merge_with), F.max(RUN).alias(RUN))
-            self._write(replace(version, number=version.number + 1, folders=older), rows, levels.pop() + 1)
+            self._write(replace(version, number=version.number + 1, folders=untouched), rows, level + 1)
 
     def define_view(self, name: str, query: Callable[[Dialect], str]) -> None:
         """Publish a view, which stores no rows, as a query over the tables' names in each dialect."""
@@ -283,6 +292,9 @@ class DryRunDataset(Dataset):
     def define_view(self, name: str, query: Callable[[Dialect], str]) -> None:
         """No definition is published."""
 
+    def compact(self, table: Table) -> None:
+        """No folder is added, so none is joined."""
+
     def _claim(self, table: Table) -> None:
         """Nothing is written, so nothing is claimed."""
 
@@ -299,6 +311,11 @@ class DryRunDataset(Dataset):
         return self._planned.get(name) or super()._latest(name)
 
 
+def _level(folder: str) -> int:
+    """How often the rows of a write's folder have been compacted."""
+    return int(_WRITE_FOLDER.fullmatch(folder)["level"])
+
+
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The table's declared columns of ``rows``. Fails if one is missing or has an incompatible type."""
     declared = StructType([column for column in schema if column.name != RUN]).toNullable()

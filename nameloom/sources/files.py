@@ -37,6 +37,10 @@ class Folder:
         matches = self._system.globStatus(self._path(self._root, f"{below}/*")) or []
         return [match.getPath().getName() for match in matches]
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of everything below a folder."""
+        return self._system.getContentSummary(self._path(self._root, name)).getLength()
+
     def make_folder(self, name: str) -> None:
         """Create a folder, and those above it as needed."""
         self._system.mkdirs(self._path(self._root, name))

@@ -75,7 +75,6 @@ class Feed:
             try:
                 for table, step in steps.items():
                     self.dataset.append(table, step(batch, batch_id + 1), batch_id + 1)
-                    self.dataset.compact(table)
                     if self.retention:
                         self.dataset.expire(table, self.retention)
             finally:
