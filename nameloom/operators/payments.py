@@ -1,11 +1,12 @@
-"""Which address a name pointed to at any time, and the payments that reached it meanwhile."""
+"""Which address a name pointed to at any time, and the payments that reached it meanwhile or too late."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nameloom.functions.times import MICROS_PER_DAY, period_number
+from nameloom.operators.intervals import combined, totals_from, totals_within
 from nameloom.operators.joins import lookup, may_match, salted_lookup
 from nameloom.operators.ordering import EVENT_ORDER, without_copies
 from nameloom.operators.sequences import Chunks
@@ -18,7 +19,14 @@ _ERA_MICROS = 6 * _SLOT_MICROS
 # An address with more spans than this is shared. The payments of any other meet each of its spans.
 _FEW_SPANS = 8
 # How the totals of several groups of payments combine.
-_TOTALS = {"payments": F.sum, "payers": F.sum, "wei": F.sum, "first": F.min, "last": F.max}
+_TOTALS = {"payments": F.sum, "wei": F.sum, "first": F.min, "last": F.max}
+_REPORTED = (
+    "payments",
+    "payers",
+    f"wei / {WEI_PER_ETH} AS received_eth",
+    "first AS first_paid_at",
+    "last AS last_paid_at",
+)
 
 
 def address_history(events: DataFrame) -> DataFrame:
@@ -49,66 +57,81 @@ def payments_by_name(history: DataFrame, transactions: DataFrame) -> DataFrame:
     """Per node of a stored ``address_history``: the payments to its address while it pointed there.
 
     A payment counts in full for every name that shared the address, but is not copied to each. Names whose spans
-    on shared addresses differ only in when the first one starts form a *cohort*. A cohort meets its payments
-    once, and each name reads the running totals from its own start. What a name received on addresses of its
+    on shared addresses differ only in when the first starts and the last stops form a *cohort*. A cohort meets its
+    payments once, and each name reads the totals of its own interval. What a name received on addresses of its
     own is added to that, without counting a payer twice.
     """
-    held = history.where("addr IS NOT NULL AND valid_to IS DISTINCT FROM valid_from")
-    spans = _with_cohorts(held.select("node", "addr", "valid_from", "valid_to"))
-    reached = materialize(_during(_slot_sums(transactions, spans), spans.where("NOT shared OR node = leader")))
-    last_paid = materialize(reached.where("shared").groupBy("cohort", "payer").agg(F.max("last").alias("last_paid")))
-
-    members = spans.where("shared AND valid_from = start").selectExpr("node", "cohort", "start AS time")
-    # From any time on, a payer counts once: with their last payment.
-    timeline = (
-        reached.where("shared")
-        .selectExpr("cohort", "first AS time", "payments", "wei", "first", "last")
-        .unionByName(last_paid.selectExpr("cohort", "last_paid AS time", "1L AS payers"), allowMissingColumns=True)
-        .unionByName(members.drop("node"), allowMissingColumns=True)
-    )
-    on_shared = salted_lookup(members, _totals_from_then_on(timeline), "cohort", "time", spread_by=["node"])
-
-    own = salted_lookup(reached.where("NOT shared"), last_paid, "cohort", "payer", spread_by=["node", "first"])
-    new_payers = F.expr("count(DISTINCT if(last_paid >= start, NULL, payer)) AS payers")
-    on_own = own.groupBy("node").agg(new_payers, *_totals("payments", "wei", "first", "last"))
+    held = _held(history).select("node", "addr", "valid_from", "valid_to")
+    addresses = held.groupBy("addr").agg((F.count("*") > _FEW_SPANS).alias("shared"))
+    spans = materialize(salted_lookup(held, addresses, "addr", spread_by=["node", "valid_from"]))
+    members = materialize(_cohort_members(spans.where("shared")))
+    spans = materialize(salted_lookup(spans, members, "node", spread_by=["valid_from"]))
+    meeting = spans.where("NOT shared").unionByName(_cohort_spans(spans.where("shared")), allowMissingColumns=True)
+    reached = materialize(_during(_slot_sums(transactions, spans), meeting))
+
+    shared = reached.where("shared").select("cohort", "payer", "time", *_TOTALS)
+    stays = members.selectExpr("node", "cohort", "start AS valid_from", "stop AS valid_to")
+    on_shared = totals_within(stays, shared, "cohort", _TOTALS, "payer", "payers")
+
+    paid_shared = shared.withColumn("paid_shared", F.col("time"))
+    own = totals_from(reached.where("NOT shared"), "start", paid_shared, ["cohort", "payer"], {"paid_shared": F.min})
+    counted = "paid_shared IS NOT NULL AND (stop IS NULL OR paid_shared < stop)"
+    new_payers = F.expr(f"count(DISTINCT if({counted}, NULL, payer)) AS payers")
+    on_own = own.groupBy("node").agg(new_payers, *combined(_TOTALS))
+    both = on_own.union(on_shared.select(*on_own.columns)).groupBy("node").agg(*combined(_TOTALS | {"payers": F.sum}))
+    return both.where("payments > 0").selectExpr("node", *_REPORTED)
+
+
+def stray_payments(history: DataFrame, transactions: DataFrame, days: int) -> DataFrame:
+    """Per version of a stored ``address_history`` that has ended: the payments that still reached its address.
+
+    They are counted for ``days`` days from the moment that the name left, but only until it points there again.
+    Versions that lasted no time, or after which nothing was paid, give no row.
+    """
+    held = _held(history)
+    left = held.where("valid_to IS NOT NULL").selectExpr("node", "version_no", "addr", "valid_to AS valid_from")
+    returns = held.selectExpr("node", "addr", "valid_from AS time", "valid_from AS valid_to")
+    deadline = F.timestamp_micros(F.unix_micros("valid_from") + days * MICROS_PER_DAY)
+    away = totals_from(left, "valid_from", returns, ["node", "addr"], {"valid_to": F.min})
+    away = materialize(away.withColumn("valid_to", F.least("valid_to", deadline)))
+    sums = _slot_sums(transactions, away).selectExpr("addr", "payer", "first AS time", *_TOTALS)
     return (
-        on_own.unionByName(on_shared.drop("cohort", "time"))
-        .groupBy("node")
-        .agg(*_totals(*_TOTALS))
+        totals_within(away, sums, "addr", _TOTALS, "payer", "payers")
         .where("payments > 0")
-        .selectExpr(
-            "node",
-            "payments",
-            "payers",
-            f"wei / {WEI_PER_ETH} AS received_eth",
-            "first AS first_paid_at",
-            "last AS last_paid_at",
-        )
+        .selectExpr("node", "version_no", "addr AS old_addr", "valid_from AS left_at", *_REPORTED)
     )
 
 
-def _with_cohorts(spans: DataFrame) -> DataFrame:
-    """Store each span with whether it is ``shared``, its node's ``cohort`` and ``start``, and the cohort's ``leader``.
+def _held(history: DataFrame) -> DataFrame:
+    return history.where("addr IS NOT NULL AND valid_to IS DISTINCT FROM valid_from")
 
-    The leader is the member that starts first, so its spans cover those of all the others.
-    """
-    addresses = spans.groupBy("addr").agg((F.count("*") > _FEW_SPANS).alias("shared"))
-    spans = materialize(salted_lookup(spans, addresses, "addr", spread_by=["node", "valid_from"]))
+
+def _cohort_members(spans: DataFrame) -> DataFrame:
+    """Each node's ``cohort``, with the ``start`` of its first span and the ``stop`` of its last, if that has one."""
 
     def digest(part: int, values: str) -> str:
         return f"cast(conv(substring(sha2(concat_ws('/', {values}), 256), {16 * part + 1}, 16), 16, 10) AS decimal(20))"
 
+    start, stop, last_addr = "min(valid_from)", "max_by(valid_to, valid_from)", "max_by(addr, valid_from)"
     # A sum of digests names the spans without gathering them, which one node may have too many for.
     sums = (
-        f"sum({digest(part, 'addr, unix_micros(valid_to)')}) + sum({digest(part, 'unix_micros(valid_from)')})"
-        f" - {digest(part, 'unix_micros(min(valid_from))')}"
+        f"sum({digest(part, 'unix_micros(valid_from)')}) - {digest(part, f'unix_micros({start})')}"
+        f" + sum({digest(part, 'addr, unix_micros(valid_to)')})"
+        f" - {digest(part, f'{last_addr}, unix_micros({stop})')} + {digest(part, last_addr)}"
         for part in range(2)
     )
-    cohort = F.expr(f"unhex(md5(concat_ws('/', {', '.join(sums)}))) AS cohort")
-    members = materialize(spans.where("shared").groupBy("node").agg(cohort, F.min("valid_from").alias("start")))
-    leaders = members.groupBy("cohort").agg(F.expr("min(struct(start, node)).node AS leader"))
-    members = salted_lookup(members, leaders, "cohort", spread_by=["node"])
-    return materialize(salted_lookup(spans, members, "node", spread_by=["valid_from"]))
+    cohort = f"unhex(md5(concat_ws('/', {', '.join(sums)}))) AS cohort"
+    return spans.groupBy("node").agg(*map(F.expr, [cohort, f"{start} AS start", f"{stop} AS stop"]))
+
+
+def _cohort_spans(spans: DataFrame) -> DataFrame:
+    """The spans that cover those of all the members of each cohort."""
+    latest_end = F.expr("if(bool_or(valid_to IS NULL), NULL, max(valid_to)) AS valid_to")
+    return (
+        spans.groupBy("shared", "cohort", "addr", F.expr("nullif(valid_from, start) AS common_start"))
+        .agg(F.min("valid_from").alias("valid_from"), latest_end)
+        .drop("common_start")
+    )
 
 
 def _slot_sums(transactions: DataFrame, spans: DataFrame) -> DataFrame:
@@ -135,28 +158,5 @@ def _during(sums: DataFrame, spans: DataFrame) -> DataFrame:
     return (
         salted_lookup(sums, spans.withColumn("era", F.explode(eras)), "addr", "era", spread_by=["payer", "first"])
         .where("first >= valid_from AND (valid_to IS NULL OR first < valid_to)")
-        .select("node", "shared", "cohort", "start", "payer", "payments", "wei", "first", "last")
+        .selectExpr("node", "shared", "cohort", "start", "stop", "payer", "first AS time", *_TOTALS)
     )
-
-
-def _totals_from_then_on(timeline: DataFrame) -> DataFrame:
-    """For each ``cohort`` and ``time``, the totals of its rows at or after that time.
-
-    A window holds one row per block of a slot, or one per slot, however many payments a cohort has.
-    """
-    moments = timeline.groupBy("cohort", "time").agg(*_totals(*_TOTALS))
-    moments = materialize(moments.withColumn("slot", period_number("time", _SLOT_MICROS)))
-    later_slots = Window.partitionBy("cohort").orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
-    carried = moments.groupBy("cohort", "slot").agg(*_totals(*_TOTALS))
-    carried = carried.withColumns({name: total(name).over(later_slots) for name, total in _TOTALS.items()})
-    rest_of_slot = Window.partitionBy("cohort", "slot").orderBy(F.desc_nulls_first("time"))
-    return (
-        moments.unionByName(carried, allowMissingColumns=True)
-        .withColumns({name: total(name).over(rest_of_slot) for name, total in _TOTALS.items()})
-        .where("time IS NOT NULL")
-        .drop("slot")
-    )
-
-
-def _totals(*names: str) -> list[Column]:
-    return [_TOTALS[name](name).alias(name) for name in names]

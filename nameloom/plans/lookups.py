@@ -59,6 +59,12 @@ def payments_by_name(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return payments.payments_by_name(materialize(address_history(spark, source)), source.table("chain_txs"))
 
 
+def stray_payments(spark: SparkSession, inputs: Inputs, days: int = 30) -> DataFrame:
+    """The payments that still reached a name's old address in the ``days`` after it moved, perhaps by a stale cache."""
+    source = open_source(spark, inputs)
+    return payments.stray_payments(materialize(address_history(spark, source)), source.table("chain_txs"), days)
+
+
 def resolved_addrs(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The distinct pairs of a node and an address that it points to, over all resolvers."""
     return resolution.resolved_addresses(derive.standing_writes(open_source(spark, inputs), "addr_changed"))

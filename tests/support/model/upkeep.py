@@ -13,6 +13,11 @@ RUN_TIMES = [datetime(*day, tzinfo=UTC) for day in [(2022, 7, 1), (2024, 1, 1),
 FORK_TIME = datetime(2025, 6, 1, tzinfo=UTC)
 
 
+def payment_totals(rows: list[Row]) -> tuple:
+    payers, amounts, times = zip(*(row.take("from_address value_wei block_timestamp") for row in rows))
+    return len(rows), len(set(payers)), sum(map(int, amounts)) / 1e18, min(times), max(times)
+
+
 def appended(logs: list[Row], run_times: list[datetime], seen_by: str, per: str, marks: str) -> list[Row]:
     """What is stored when each run appends the logs it sees that exceed the marks of their group."""
     stored = []
@@ -166,11 +171,17 @@ class Upkeep(Resolution):
             if addr and sent.to_address == addr and sent.value_wei > 0
             if start <= sent.block_timestamp and (end is None or sent.block_timestamp < end)
         ]
-        totals = []
-        for (node,), rows in grouped(paid, "node").items():
-            payers, amounts, times = zip(*(row.take("from_address value_wei block_timestamp") for row in rows))
-            totals.append((node, len(rows), len(set(payers)), sum(map(int, amounts)) / 1e18, min(times), max(times)))
-        return totals
+        return [(node, *payment_totals(rows)) for (node,), rows in grouped(paid, "node").items()]
+
+    def stray_payments(self):
+        spans, moves = [version for version in self.address_history() if version[2] and version[4] != version[5]], []
+        for node, number, addr, _, _, left_at in (span for span in spans if span[5]):
+            returns = [span[4] for span in spans if (span[0], span[2]) == (node, addr) and span[1] > number]
+            until = min([left_at + timedelta(days=30), *returns])
+            sent = (row for row in self.tables["chain_txs"] if row.to_address == addr and row.value_wei > 0)
+            if stray := [row for row in sent if left_at <= row.block_timestamp < until]:
+                moves.append((node, number, addr, left_at, *payment_totals(stray)))
+        return moves
 
     def scheduled_stage_refresh(self):
         return self._with_logs(self._raw_store(RUN_TIMES[1:])).resolutions_table()

@@ -1,5 +1,6 @@
 """The operators that split hot keys give whole results, and really do split them."""
 
+import math
 import random
 from datetime import timedelta
 
@@ -110,7 +111,7 @@ def test_address_histories_and_their_payments_are_whole_across_chunks(spark, cha
         parties = {"from_address": wallet(chance.randrange(5)), "to_address": wallet(chance.randrange(3))}
         chain.add("chain_txs", transaction_hash=f"0x{step}", value_wei=step % 7 * 10**17, **parties)
     folder = chain.write(tmp_path)
-    for name in ("address_history", "payments_by_name"):
+    for name in ("address_history", "payments_by_name", "stray_payments"):
         assert_same(JOBS[name](spark, folder), getattr(Model(folder), name)())
 
 
@@ -134,6 +135,27 @@ def test_payments_to_a_shared_address_are_not_copied_to_each_of_its_names(spark)
     assert max(max(stage.rows_read, sum(stage.rows_fetched)) for stage in stages) < 4 * (2000 + 3000)
 
 
+def test_names_that_leave_a_shared_address_at_different_times_still_share_its_payments(spark):
+    # Name n points to the address for 1,000 hours from hour n. In every hour, the next of 700 payers pays it.
+    history = spark.range(2000).selectExpr(
+        "string(id) AS node",
+        "'shared' AS addr",
+        "timestamp_seconds(3600 * id) AS valid_from",
+        "timestamp_seconds(3600 * (id + 1000)) AS valid_to",
+    )
+    sent = spark.range(2500).selectExpr(
+        "string(id % 700) AS from_address",
+        "1e18 AS value_wei",
+        "'shared' AS to_address",
+        "timestamp_seconds(3600 * id) AS block_timestamp",
+    )
+    rows = []
+    stages = stage_figures(spark, lambda: rows.extend(rows_of(payments.payments_by_name(history, sent))))
+    assert_same([row[:3] for row in rows], [(str(n), min(1000, 2500 - n), min(700, 2500 - n)) for n in range(2000)])
+    # Each name joined to its payments would make almost two million rows.
+    assert max(max(stage.rows_read, sum(stage.rows_fetched)) for stage in stages) < (2000 + 2500) * math.log2(2000)
+
+
 def test_names_that_move_together_or_apart_between_addresses_get_their_own_payments(spark, chain, tmp_path):
     chance, nodes = random.Random(7), [node_of(f"name{number}") for number in range(40)]
     for node in nodes:
