@@ -37,20 +37,27 @@ class BitPlanes:
         planes = [np.packbits((raised >> np.uint64(shift)).astype(np.uint8) & 1, 1, "little").T for shift in shifts]
         return cls(np.ascontiguousarray(planes), int(least))
 
+    def between(self, start: int, end: int) -> BitPlanes:
+        """The vectors from ``start`` up to ``end``, without a copy."""
+        return BitPlanes(self.packed[:, :, start:end], self.least)
+
     def products(self, anchors: np.ndarray) -> np.ndarray:
         """One row per anchor with its inner product with every vector; exact wherever that fits in 64 bits."""
-        greatest = np.abs(anchors.astype(float)).sum(axis=1).max() * (2.0 ** len(self.packed) - self.least)
-        kind = np.int32 if greatest < 1 << 31 else np.int64
-        tables, rows = subset_sums(anchors.astype(kind)), self.packed.shape[2]
-        offsets = (anchors.sum(axis=1) * self.least).astype(kind)
-        scores = np.empty((len(anchors), rows), kind)
+        # A plane's product is at most this, which usually lets the tables and their sums be only 16 bits wide.
+        weight = np.abs(anchors.astype(float)).sum(axis=1).max()
+        narrow, wide = _type_for(weight), _type_for(weight * (2.0 ** len(self.packed) - self.least))
+        tables, rows = subset_sums(anchors.astype(narrow)), self.packed.shape[2]
+        offsets = (anchors.sum(axis=1) * self.least).astype(wide)
+        scores = np.empty((len(anchors), rows), wide)
         for start in range(0, rows, _TILE_ROWS):
-            tile = self.packed[:, :, start : start + _TILE_ROWS]
-            sums = np.zeros((tile.shape[2], len(anchors)), kind)
+            tile = self.packed[:, :, start : start + _TILE_ROWS].astype(np.intp)
+            sums = np.zeros((tile.shape[2], len(anchors)), wide)
             for plane in tile:
+                of_plane = tables[0].take(plane[0], axis=0)
+                for table, subsets in zip(tables[1:], plane[1:]):
+                    of_plane += table.take(subsets, axis=0)
                 sums <<= 1
-                for table, subsets in zip(tables, plane):
-                    sums += table.take(subsets, axis=0)
+                sums += of_plane
             scores[:, start : start + _TILE_ROWS] = (sums + offsets).T
         return scores
 
@@ -62,3 +69,7 @@ def subset_sums(anchors: np.ndarray) -> np.ndarray:
     for bit in range(GROUP_DIMENSIONS):
         tables[:, 1 << bit : 2 << bit] = tables[:, : 1 << bit] + components[:, bit, None]
     return tables
+
+
+def _type_for(greatest: float) -> type:
+    return next((kind for kind in (np.int16, np.int32) if greatest <= np.iinfo(kind).max), np.int64)

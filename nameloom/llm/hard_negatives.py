@@ -137,25 +137,38 @@ def _band(positive_id: Column, positive_score: Column, lowest: Column, highest:
 
 
 def _best_in_cell(cell: pa.Table, count: int, same_label: bool) -> pa.Table:
-    """Score one block of anchors against one shard of rows."""
+    """Score one block of anchors against one shard of rows, or with ``same_label`` against those of their labels."""
     cell = cell.append_column("kind", pc.index_in(cell["label"], cell["label"].unique()))
-    anchors, rows = cell.filter(cell["bands"].is_valid()), cell.filter(cell["bands"].is_null()).sort_by("id")
+    anchors, rows = cell.filter(cell["bands"].is_valid()).sort_by("kind"), cell.filter(cell["bands"].is_null())
+    rows = rows.sort_by([(name, "ascending") for name in (("kind", "id") if same_label else ("id",))])
     longest = pc.max(pc.list_value_length(cell["vector"])).as_py()
     width = GROUP_DIMENSIONS * max(math.ceil(longest / GROUP_DIMENSIONS), 1)
-    planes, ids, kinds = BitPlanes.of(_matrix(rows["vector"], width)), rows["id"].to_numpy(), rows["kind"].to_numpy()
-    parts = []
+    planes = BitPlanes.of(_matrix(rows["vector"], width))
+    all_ids, all_kinds, parts = rows["id"].to_numpy(), rows["kind"].to_numpy(), []
     for start in range(0, len(anchors), _ANCHORS_AT_A_TIME):
         some, found = anchors.slice(start, _ANCHORS_AT_A_TIME), []
-        products = planes.products(_matrix(some["vector"], width))
-        for anchor, scores in zip(some.select(["id", "kind", "bands"]).to_pylist(), products):
+        asking = some.select(["id", "kind", "bands"]).to_pylist()
+        own_kinds = asking[0]["kind"], asking[-1]["kind"] + 1
+        first, end = all_kinds.searchsorted(own_kinds) if same_label else (0, len(rows))
+        ids, kinds = all_ids[first:end], all_kinds[first:end]
+        for anchor, scores in zip(asking, planes.between(first, end).products(_matrix(some["vector"], width))):
             eligible = ((kinds == anchor["kind"]) == same_label) & (ids != anchor["id"])
+            left = _contenders(scores, eligible, min(band["highest"] for band in anchor["bands"]), count)
             for *positive, lowest, highest in map(dict.values, anchor["bands"]):
-                best = _first(scores, np.flatnonzero(eligible & (scores >= lowest) & (scores <= highest)), count)
+                best = _first(scores, left[(scores[left] >= lowest) & (scores[left] <= highest)], count)
                 found += [(anchor["id"], *positive, *row) for row in zip(ids[best].tolist(), scores[best].tolist())]
         parts.append(np.array(found, np.int64).reshape(-1, len(_FOUND)))
     return pa.table(list(np.vstack([np.empty((0, len(_FOUND)), np.int64), *parts]).T), _FOUND)
 
 
+def _contenders(scores: np.ndarray, eligible: np.ndarray, lowest_top: int, count: int) -> np.ndarray:
+    """The eligible positions, without those that ``count`` others beat in every band that reaches ``lowest_top``."""
+    below = scores[eligible & (scores <= lowest_top)]
+    if len(below) > count:
+        eligible = eligible & (scores >= np.partition(below, -count)[-count])
+    return np.flatnonzero(eligible)
+
+
 def _first(scores: np.ndarray, among: np.ndarray, count: int) -> np.ndarray:
     """The ``count`` positions with the highest scores ``among`` the given ones, and of equal scores the earliest."""
     if len(among) > count:

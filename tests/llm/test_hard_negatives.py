@@ -59,6 +59,18 @@ def test_triples_are_those_of_brute_force_however_the_rows_are_dealt(spark, shar
     assert_same(mine(frame(spark, rows, SCHEMA), shard_components=shard_components), by_brute_force(rows))
 
 
+@pytest.mark.parametrize("weight", [(1 << 15) - 1, 1 << 15, (1 << 31) - 1, 1 << 31])
+def test_products_are_exact_where_the_tables_change_their_width(weight):
+    anchors = np.array([[weight - 15, *[1] * 15], [15 - weight, *[-1] * 15]])
+    for rows in (np.ones((2, 16), np.int64), np.array([[3] * 16, [-4] * 16])):
+        assert (BitPlanes.of(rows).products(anchors) == anchors @ rows.T).all()
+
+
+def test_anchors_of_many_small_labels_find_their_own_positives(spark):
+    rows = [(number, vector, number % 331) for number, vector, _ in random_rows(1500)]
+    assert_same(mine(frame(spark, rows, SCHEMA)), by_brute_force(rows))
+
+
 def test_the_band_includes_both_of_its_ends(spark):
     rows = [(0, [1.0], 0), (1, [100.0], 0), *((n, [float(x)], 1) for n, x in enumerate([29, 30, 90, 91], 2))]
     assert_same(mine(frame(spark, rows, SCHEMA), scale=1), [(0, 1, 1, 4, 100, 90), (0, 1, 2, 3, 100, 30)])
