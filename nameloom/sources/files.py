@@ -9,6 +9,9 @@ from pathlib import Path
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Hadoop's name for the capability, and the option, by which a store creates an object only if its name is free.
+CREATE_IF_ABSENT = "fs.option.create.conditional.overwrite"
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. All names are relative to it.
@@ -78,6 +81,28 @@ class Folder:
         self._made.discard(name)
 
     def _put(self, name: str, text: str, overwrite: bool) -> None:
+        conditional = self._system.hasPathCapability(self._root, CREATE_IF_ABSENT)
+        (self._put_object if conditional else self._put_by_draft)(name, text, overwrite)
+
+    def _put_object(self, name: str, text: str, overwrite: bool) -> None:
+        """An object store renames by copying, but an upload appears whole, and the store itself can refuse it."""
+        taken = FileExistsError(f"{name} exists in {self._uri}")
+        upload = self._system.createFile(self._path(self._root, name)).recursive().overwrite(overwrite)
+        if not overwrite:
+            if self.exists(name):
+                raise taken
+            upload = upload.must(CREATE_IF_ABSENT, "true")
+        try:
+            with closing(upload.build()) as stream:
+                stream.write(text.encode())
+        except Py4JJavaError as error:
+            if overwrite or not self.exists(name):
+                raise
+            # An upload whose answer was lost is sent again, and is then refused because of its own object.
+            if self.read_text(name) != text:
+                raise taken from error
+
+    def _put_by_draft(self, name: str, text: str, overwrite: bool) -> None:
         draft = self.new_name(f"{name}.draft-")
         try:
             (self._put_locally if self._uri.startswith("file:") else self._put_remotely)(draft, name, text, overwrite)
