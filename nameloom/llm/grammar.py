@@ -3,6 +3,9 @@
 Re-Pair keeps replacing the most frequent pair of neighbouring symbols by a new one. A replacement cannot raise
 any pair's count, so a pair that overlaps no more frequent one need not wait its turn: each pass replaces all such
 pairs at once. What is left when no pair repeats is joined two by two, until one symbol derives each sequence.
+
+Counts that agree in their leading bits are a tie. Otherwise a text whose pairs grow steadily rarer, like "a, a b,
+a b c, ...", would lose only one pair in each pass over all its words.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ ship_with_tasks(__name__)
 
 # An odd number near 2^32 over the golden ratio. Its multiples break ties so that many neighbours win in one pass.
 _SCATTER = 0x9E3779B1
+_COUNT_BITS = 3
 
 
 @dataclass(frozen=True)
@@ -61,7 +65,8 @@ class _Row:
             touching, alike = joints[:-1] == lefts[1:], pairs[:-1] == pairs[1:]
             counted = without_overlaps(np.append(False, touching & alike))
             counts = np.bincount(pairs[counted])
-            priorities = counts << 32 | np.arange(len(counts)) * _SCATTER & 0xFFFFFFFF
+            ignored_bits = np.maximum(np.frexp(counts)[1] - _COUNT_BITS, 0)
+            priorities = counts >> ignored_bits << (ignored_bits + 32) | np.arange(len(counts)) * _SCATTER & 0xFFFFFFFF
             repeated = (counts > 1)[pairs]
             rivals = np.flatnonzero(touching & ~alike & repeated[:-1] & repeated[1:])
             first, second = pairs[rivals], pairs[rivals + 1]

@@ -70,6 +70,14 @@ def test_the_most_frequent_pair_goes_first_and_repeats_share_their_nonterminals(
     assert len(re_pair(np.tile(np.arange(7), 10_000), np.array([0, 70_000])).starts) < 40
 
 
+@pytest.mark.parametrize("steps", [100, 800])
+def test_ever_longer_prefixes_cost_work_in_proportion_to_their_words(monkeypatch, steps):
+    words, handled = np.concatenate([np.arange(length) for length in range(steps)]), []
+    monkeypatch.setattr("nameloom.llm.grammar.numbered", lambda keys: handled.append(len(keys)) or numbered(keys))
+    re_pair(words, np.array([0, len(words)]))
+    assert sum(handled) < 8 * len(words)
+
+
 def test_texts_get_the_runs_and_the_collapsed_form_of_brute_force(spark):
     prose, chance = Prose(), random.Random(2)
     fibonacci, before = ["a"], ["b"]
@@ -78,6 +86,7 @@ def test_texts_get_the_runs_and_the_collapsed_form_of_brute_force(spark):
     texts = [
         " ".join(fibonacci),
         " ".join(str(number.bit_count() % 2) for number in range(8192)),
+        "".join(f"{number} " for length in range(60) for number in range(length)) * 3,
         "x " * 23,
         "\t" + "x\x0b\r\n" * 24,
         "x\xa0x\x1fx " * 30,
