@@ -7,9 +7,10 @@ each rank once to all of them. Nothing is shuffled, and only the vocabulary is b
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from base64 import b64decode
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -60,6 +61,28 @@ class Vocabulary:
             added,
         )
 
+    @classmethod
+    def from_rank_file(cls, path: str | Path, added: Mapping[str, int] | None = None) -> Vocabulary:
+        """Read a file in the format of ``tiktoken``: on each line a token in Base64 and its id, which is its rank.
+
+        Such a file names no ``added`` tokens and no pattern; texts are cut by that of ``pieces``. Nor does it list
+        merges, as any two neighbours that spell a token may join. But a token's bytes always join in the same order,
+        wherever they stand, so its merge is the last step of encoding it alone. A file with a token that cannot be
+        reached in this way is refused.
+        """
+        lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
+        ids, added = {b64decode(token): int(rank) for token, rank in lines}, dict(added or {})
+        spellings = [b""] * (max([*ids.values(), *added.values()]) + 1)
+        for token, number in chain(ids.items(), zip(map(str.encode, added), added.values())):
+            spellings[number] = token
+        products = (token for token in sorted(ids, key=ids.get) if len(token) > 1)
+        return cls(
+            pa.array(spellings, pa.binary()),
+            np.array([ids[bytes([byte])] for byte in range(256)], np.int32),
+            Merges([(*_last_merge(token, ids), ids[token]) for token in products]),
+            added,
+        )
+
 
 def encode(
     documents: DataFrame,
@@ -70,7 +93,7 @@ def encode(
     round_trip: bool = False,
     index_bytes: int = 8 << 20,
 ) -> DataFrame:
-    """Add each document's ``token_ids``, the same as the ``tokenizers`` library gives without a post-processor.
+    """Add each document's ``token_ids``, the same as the vocabulary's own library gives without a post-processor.
 
     The string of an added token, such as the end-of-text mark, becomes that token. Turn ``match_added_tokens``
     off to encode it as ordinary text. ``round_trip`` adds what ``decode`` would, but decodes the ids in the task
@@ -164,6 +187,18 @@ def _bytes_of(lists: pa.Array, spellings: pa.Array) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(lists), [None, text_offsets, data])
 
 
+def _last_merge(token: bytes, ids: Mapping[bytes, int]) -> tuple[int, int]:
+    """The ids of the two parts that are left when the token's bytes are joined by ascending rank."""
+    parts = [bytes([byte]) for byte in token]
+    while len(parts) > 2:
+        ranked = [(ids[left + right], at) for at, (left, right) in enumerate(pairwise(parts)) if left + right in ids]
+        if not ranked:
+            raise ValueError(f"no merges lead to the token {token!r}")
+        at = min(ranked)[1]
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return ids[parts[0]], ids[parts[1]]
+
+
 def _unsupported_settings(described: dict) -> list[str]:
     model, splitter = described["model"], described.get("pre_tokenizer") or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

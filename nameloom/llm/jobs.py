@@ -190,7 +190,8 @@ def mine_triples(embeddings: DataFrame, anchor_every: int = 100) -> DataFrame:
 
 
 def _vocabulary(path: str | None) -> bpe.Vocabulary:
-    return bpe.Vocabulary.from_file(path or Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    return bpe.Vocabulary.from_rank_file(file) if file.suffix == ".tiktoken" else bpe.Vocabulary.from_file(file)
 
 
 JOBS = {
