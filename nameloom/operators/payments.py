@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nameloom.functions.times import MICROS_PER_DAY, period_number
 from nameloom.operators.intervals import combined, totals_from, totals_within
-from nameloom.operators.joins import lookup, may_match, salted_lookup
+from nameloom.operators.joins import may_match, salted_lookup, sized_lookup
 from nameloom.operators.ordering import EVENT_ORDER, without_copies
 from nameloom.operators.sequences import Chunks
 from nameloom.protocol import WEI_PER_ETH, ZERO_ADDRESS
@@ -141,9 +141,10 @@ def _slot_sums(transactions: DataFrame, spans: DataFrame) -> DataFrame:
     )
     ends = spans.select("addr", F.explode(F.array_compact(F.array("valid_from", "valid_to"))).alias("time"))
     slot = period_number("time", _SLOT_MICROS).alias("slot")
-    changing = ends.select("addr", slot, F.lit(True).alias("changes")).distinct()
+    changing = materialize(ends.select("addr", slot, F.lit(True).alias("changes")).distinct())
+    to_names = may_match(paid, spans, "addr").select("*", slot)
     return materialize(
-        lookup(may_match(paid, spans, "addr").select("*", slot), changing, "addr", "slot")
+        sized_lookup(to_names, changing, "addr", "slot", spread_by=["payer", "time"], row_bytes=128)
         .groupBy("addr", "payer", "slot", F.expr("if(changes, time, NULL) AS moment"))
         .agg(*map(F.expr, ["count(*) AS payments", "sum(wei) AS wei", "min(time) AS first", "max(time) AS last"]))
         .withColumn("era", period_number("first", _ERA_MICROS))

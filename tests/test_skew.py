@@ -156,6 +156,25 @@ def test_names_that_leave_a_shared_address_at_different_times_still_share_its_pa
     assert max(max(stage.rows_read, sum(stage.rows_fetched)) for stage in stages) < (2000 + 2500) * math.log2(2000)
 
 
+def test_a_rush_of_payments_to_one_address_is_split_without_adaptive_execution(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    # In one minute, 6,000 payers pay. Half of them pay address 0, and the others one of a hundred.
+    spans = spark.range(101).selectExpr(
+        "string(id) AS addr", "timestamp_seconds(0) AS valid_from", "timestamp(NULL) AS valid_to"
+    )
+    sent = spark.range(6000).selectExpr(
+        "string(id) AS from_address",
+        "1e18 AS value_wei",
+        "string(if(id < 3000, 0, 1 + id % 100)) AS to_address",
+        "timestamp_seconds(id % 60) AS block_timestamp",
+    )
+    stored = []
+    stages = stage_figures(spark, lambda: stored.append(payments._slot_sums(sent, spans)))
+    assert_same(stored[0].groupBy("addr").sum("payments"), [(str(n), 30 if n else 3000) for n in range(101)])
+    large = [stage.rows_fetched for stage in stages if sum(stage.rows_fetched) >= 6000]
+    assert large and all(max(tasks) < 0.25 * sum(tasks) for tasks in large)
+
+
 def test_names_that_move_together_or_apart_between_addresses_get_their_own_payments(spark, chain, tmp_path):
     chance, nodes = random.Random(7), [node_of(f"name{number}") for number in range(40)]
     for node in nodes:
