@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nameloom.functions.hashing import name_node, reverse_node
 from nameloom.operators import records
 from nameloom.operators.filters import where_decoded
-from nameloom.operators.joins import lookup, sized_lookup
+from nameloom.operators.joins import lookup, salted_lookup, sized_lookup
 from nameloom.protocol import ADDR_REVERSE_NODE, ZERO_ADDRESS
 from nameloom.sources.scratch import materialize
 
@@ -38,7 +38,9 @@ def resolve(names: DataFrame, state: DataFrame, writes: DataFrame, tracked_resol
     """
     nodes = state.selectExpr("node", f"nullif(delegation.resolver, '{ZERO_ADDRESS}') AS resolver", "true AS _known")
     held = records.eth_addresses(writes).where(_HAS_ADDRESS).selectExpr("node", "address AS resolver", "addr")
-    answered = materialize(lookup(names, nodes.join(held, ["node", "resolver"], "left"), "node"))
+    # All invalid names share the null node, and all spellings of a popular name its node.
+    names, answers = materialize(names), nodes.join(held, ["node", "resolver"], "left")
+    answered = materialize(salted_lookup(names, answers, "node", spread_by=names.columns))
     tracked = tracked_resolvers.selectExpr("address AS resolver", "true AS _tracked")
     status = """
         CASE

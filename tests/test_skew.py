@@ -207,6 +207,20 @@ def test_a_parent_of_half_the_subnames_is_split_without_adaptive_execution(spark
     assert large and all(max(tasks) < 0.2 * sum(tasks) for tasks in large)
 
 
+def test_a_crowd_of_invalid_names_is_split_without_adaptive_execution(spark, configure, chain, tmp_path):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    chain.create("known.eth")
+    chain.add("name_characters", code_point=ord("a"), mapped_to="a", script="latin", is_mark=False, right_to_left=False)
+    typed = [f"no good {number}" for number in range(3000)]
+    for name in typed:
+        chain.add("typed_names", name=name)
+    folder, rows = chain.write(tmp_path), []
+    stages = stage_figures(spark, lambda: rows.extend(rows_of(JOBS["resolve_names"](spark, folder))))
+    assert_same(rows, [(name, None, None, None, "invalid_name") for name in typed])
+    large = [stage.rows_fetched for stage in stages if sum(stage.rows_fetched) >= 3000]
+    assert large and all(max(tasks) < 0.25 * sum(tasks) for tasks in large)
+
+
 def test_components_of_a_long_chain_a_hub_and_pairs_over_several_steps(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "16", "spark.sql.shuffle.partitions": "3"})
     chance = random.Random(8)
