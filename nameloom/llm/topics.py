@@ -2,7 +2,7 @@
 
 Texts and their words form a two-sided graph, whose communities are found by turns (Barber, 2007): each word takes
 the topics of the texts that hold it, and each text moves to the topic that its words favour most beyond that
-topic's share of all texts. Every text takes part, through words drawn evenly from its whole length.
+topic's share of all texts. Every text takes part with all its words, however long it is.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ def learn_topics(
     doc_id: Input = "doc_id",
     *,
     topics: int = 8,
-    words_per_text: int = 48,
     passes: int = 6,
 ) -> DataFrame:
     """Add each document's ``topic``, a number below ``topics``: 0 for the one with most distinct texts, and so on.
@@ -41,13 +40,14 @@ def learn_topics(
     """
     group, text = or_empty(F.lit(None) if within is None else within), or_empty(text)
     work = isolate(documents, id=column(doc_id), group=group, text=text, key=F.xxhash64(group, text))
-    drawn = work.withColumn("words", F.regexp_extract_all("text", F.lit(r"\p{L}{4,}"), 0))
-    texts = drawn.select("key", "group", _terms(words_per_text).alias("terms"))
-    texts = materialize(texts.distinct()).where("size(terms) > 0")
+    texts = materialize(work.select("key", "group", _terms().alias("terms")).distinct()).where("size(terms) > 0")
+    # One more term, below zero, is in all texts of a group, so its counts are the sizes of the group's topics.
+    texts = texts.withColumn("of_group", -1 - F.pmod(F.hash("group"), F.lit(_GROUP_TERMS)))
 
-    labelled = texts.withColumn("topic", F.pmod("key", F.lit(topics)))
+    labelled, counts = texts.withColumns({"was": F.lit(-1), "topic": F.pmod("key", F.lit(topics))}), None
     for _ in range(passes):
-        labelled = sized_lookup(texts, materialize(_favoured_topics(labelled, topics)), "key", row_bytes=32)
+        counts = materialize(_recounted(labelled, counts, topics))
+        labelled = sized_lookup(texts, materialize(_favoured_topics(labelled, counts, topics)), "key", row_bytes=32)
 
     by_size = Window.partitionBy("group").orderBy(F.desc("count"), "topic")
     numbers = materialize(labelled.groupBy("group", "topic").count().withColumn("rank", F.row_number().over(by_size)))
@@ -56,33 +56,44 @@ def learn_topics(
     return restore(sized_lookup(work, by_key, "key", spread_by=["id"], row_bytes=32), documents, {"topic": "topic"})
 
 
-def _terms(count: int) -> Column:
-    """The distinct terms of up to ``count`` evenly spaced ``words``. No two groups have a word in common."""
-    spaced = f"words[i * greatest(bigint(size(words)), {count}) div {count}]"
-    term = f"pmod(hash(group, lower({spaced})), {_TERMS})"
-    return F.expr(f"array_distinct(transform(slice(words, 1, {count}), (_, i) -> {term}))")
+def _terms() -> Column:
+    """The distinct terms of all words of four or more letters in ``text``. No two groups have a word in common."""
+    words = F.regexp_extract_all("text", F.lit(r"\p{L}{4,}"), 0)
+    return F.array_distinct(F.transform(words, lambda word: F.pmod(F.hash("group", F.lower(word)), F.lit(_TERMS))))
 
 
-def _favoured_topics(labelled: DataFrame, topics: int) -> DataFrame:
-    """Each text's next ``topic``. Its own part in the counts is left out, or it would only ever confirm itself."""
-    # One more term, below zero, is in all texts of a group, so its counts are the sizes of the group's topics.
-    of_group = -1 - F.pmod(F.hash("group"), F.lit(_GROUP_TERMS))
-    holds = labelled.select("key", "topic", F.explode(F.array_append("terms", of_group)).alias("term"))
-    counts = holds.groupBy("term").agg(
-        F.expr("double(count(*)) AS texts"), *(F.expr(f"count_if(topic = {n}) AS in_{n}") for n in range(topics))
+def _recounted(labelled: DataFrame, earlier: DataFrame | None, topics: int) -> DataFrame:
+    """How many texts of each topic hold each ``term``. Only texts that have moved change the ``earlier`` counts."""
+    numbers = range(topics)
+    changes = (
+        labelled.where("topic != was")
+        .select("topic", "was", F.explode(F.array_append("terms", F.col("of_group"))).alias("term"))
+        .groupBy("term")
+        .agg(*(F.expr(f"sum(double(topic = {n}) - double(was = {n})) AS more_{n}") for n in numbers))
     )
+    if earlier is None:
+        return changes.toDF("term", *(f"in_{n}" for n in numbers))
+    totals = (f"in_{n} + coalesce(more_{n}, 0) AS in_{n}" for n in numbers)
+    return earlier.join(changes, "term", "left").selectExpr("term", *totals)
 
-    def votes(others: str) -> str:
-        return f"sum(({others}) / (texts + {_RARE_COUNT})) FILTER (WHERE term >= 0)"
 
-    scores = (
-        f"{votes(f'in_{n} - int(topic = {n})')} - {votes('texts - 1')} * max(in_{n} / texts) FILTER (WHERE term < 0)"
-        for n in range(topics)
-    )
+def _favoured_topics(labelled: DataFrame, counts: DataFrame, topics: int) -> DataFrame:
+    """Each text's next ``topic``. Its own part in the counts is left out, or it would only ever confirm itself."""
+    numbers = range(topics)
+    counts = counts.withColumn("texts", F.expr(" + ".join(f"in_{n}" for n in numbers)))
+    # All dividing is done once per term, which leaves only sums for each word of each text.
+    votes = counts.where("term >= 0").withColumn("own", 1 / (F.col("texts") + _RARE_COUNT))
+    votes = votes.selectExpr("term", "own", *(f"in_{n} * own AS for_{n}" for n in numbers))
+    shares = counts.where("term < 0").selectExpr("term AS of_group", *(f"in_{n} / texts AS share_{n}" for n in numbers))
+    of_others = f"({' + '.join(f'for_{n}' for n in numbers)} - own)"
+    # Rounding keeps the order of a sum from deciding a tie.
+    scores = (f"round(for_{n} - if(topic = {n}, own, 0) - {of_others} * share_{n}, 9)" for n in numbers)
     return (
-        holds.join(F.broadcast(counts), "term")
-        .groupBy("key")
-        # Rounding keeps the order of a sum from deciding a tie.
-        .agg(F.array(*(F.round(F.expr(score), 9) for score in scores)).alias("scores"))
-        .selectExpr("key", "array_position(scores, array_max(scores)) - 1 AS topic")
+        labelled.select("key", "topic", "of_group", F.explode("terms").alias("term"))
+        .join(F.broadcast(votes), "term")
+        .groupBy("key", "topic", "of_group")
+        .agg(*(F.sum(name).alias(name) for name in votes.columns[1:]))
+        .join(F.broadcast(shares), "of_group")
+        .selectExpr("key", "topic AS was", f"array({', '.join(scores)}) AS scores")
+        .selectExpr("key", "was", "array_position(scores, array_max(scores)) - 1 AS topic")
     )

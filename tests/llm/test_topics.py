@@ -29,6 +29,19 @@ def test_planted_topics_are_recovered_in_each_language_without_python(spark, mon
     assert plans and not any("Python" in plan or "Arrow" in plan for plan in plans)
 
 
+def test_a_few_telling_words_count_wherever_they_stand_in_a_long_text(spark):
+    prose, rows = Prose(7), []
+    for subject, size in enumerate([90, 60]):
+        jargon = prose.vocabulary[1000 + 12 * subject :][:12]
+        for _ in range(size):
+            words = ["filler"] * 2000
+            for position in prose.chance.sample(range(2000), 8):
+                words[position] = prose.chance.choice(jargon)
+            rows.append((len(rows), " ".join(words), "en", str(subject)))
+    found = Counter(rows_of(learn_topics(documents_frame(spark, rows)).select("source", "topic")))
+    assert found == {("0", 0): 90, ("1", 1): 60}
+
+
 def test_odd_rows_and_an_empty_table(spark, like_a_cluster):
     texts = [None, "", "a b 12", "some words " * 100_000, "other words", "other words"]
     found = learn_topics(with_clashes(texts_frame(spark, texts)).selectExpr("*", "'mine' AS topic"), passes=1)
