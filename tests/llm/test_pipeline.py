@@ -72,6 +72,20 @@ def test_the_mix_alone_takes_very_long_texts_and_leaves_out_blank_ones(spark, fo
     assert drawn and drawn <= {row[0] for row in CLEAN}
 
 
+def test_the_mix_finds_topics_in_a_few_words_of_long_texts(spark, folder):
+    # Made-up texts of filler, in which only eight words tell the subject.
+    prose, rows = Prose(7), []
+    for subject, size in enumerate([90, 60]):
+        jargon = prose.vocabulary[1000 + 12 * subject :][:12]
+        for _ in range(size):
+            words = ["filler"] * 2000
+            for position in prose.chance.sample(range(2000), 8):
+                words[position] = prose.chance.choice(jargon)
+            rows.append((len(rows), " ".join(words), None, str(subject)))
+    mixed = dict(STAGES)["mixing"](spark, documents_frame(spark, rows), folder)
+    assert set(mixed.select("source", "topic").collect()) == {("0", 0), ("1", 1)}
+
+
 def test_a_thousand_junk_tags_are_corrected(spark, folder):
     junk = [(None, ENGLISH.text(40), "x" + "".join(tag), "web") for tag in product("abcdefghij", repeat=3)]
     kept = dict(STAGES)["language_id"](spark, documents_frame(spark, junk + CLEAN), folder)
