@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -166,3 +167,15 @@ def test_no_step_starts_after_a_failure(spark):
     with pytest.raises(StepFailed) as failure:
         run_together(spark, steps, at_once=1)
     assert (failure.value.step, done) == ("second", [1])
+
+
+def test_tables_and_staged_rows_use_zstd_unless_the_session_names_a_codec(spark, dataset, configure):
+    def codecs():
+        stored = (dataset.publish(PLAIN, numbers(spark, 1).coalesce(1)), dataset.stage(numbers(spark, 1).coalesce(1)))
+        files = (pq.read_metadata(file) for rows in stored for file in rows.inputFiles())
+        return {file.row_group(0).column(0).compression for file in files}
+
+    configure({"spark.sql.parquet.compression.codec": "snappy"})
+    assert codecs() == {"SNAPPY"}
+    spark.conf.unset("spark.sql.parquet.compression.codec")
+    assert codecs() == {"ZSTD"}
