@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from nameloom.functions import abi
 from nameloom.functions.hashing import hash_bytes, labelhash
+from nameloom.functions.packing import text_of
 from nameloom.operators.joins import lookup
 from nameloom.protocol import ADDR_REVERSE_NODE, CONTROLLER_KINDS
 
@@ -29,13 +30,13 @@ def label_dictionary(preimages: DataFrame) -> DataFrame:
 
 
 def with_label(rows: DataFrame, dictionary: DataFrame, name: str, unique: bool = False) -> DataFrame:
-    """Add the dictionary's label for each row's hex ``labelhash`` as column ``name``; null if unknown.
+    """Add the dictionary's label for each row's hex or packed ``labelhash`` as column ``name``; null if unknown.
 
     If the rows' hashes are ``unique`` none can be hot, and the join can keep the dictionary's partitioning.
     Otherwise rows without a hash look up a short digest of their first column, so as not to meet in one task.
     """
     no_match = F.lit(None) if unique else F.unhex(F.hex(F.xxhash64(rows.columns[0])))
-    keyed = rows.withColumn("_hash", F.coalesce(hash_bytes("labelhash"), no_match))
+    keyed = rows.withColumn("_hash", F.coalesce(hash_bytes(text_of(rows, "labelhash")), no_match))
     labels = dictionary.selectExpr("labelhash AS _hash", f"label AS {name}")
     return (keyed.join(labels, "_hash", "left") if unique else lookup(keyed, labels, "_hash")).drop("_hash")
 

@@ -6,11 +6,13 @@ third of the table sends one row per task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nameloom.operators.joins import may_match
+
 LOG_KEY = ("transaction_hash", "log_index")
 EVENT_ORDER = ("block_timestamp", "log_index", "transaction_hash")
 
@@ -39,8 +41,28 @@ def latest(events: DataFrame, keys: Sequence[str], values: Sequence[str]) -> Dat
 
 
 def without_copies(events: DataFrame, *values: str | Column) -> DataFrame:
-    """The log key and ``values``, once per log. Copies are identical, so this can be a hash aggregate."""
-    return events.select(*LOG_KEY, *values).distinct()
+    """The log key and ``values``, once per log. Copies are identical, so this can be a hash aggregate.
+
+    Of events that went through ``flag_repeats``, only the flagged ones are shuffled.
+    """
+    if "may_repeat" not in events.columns:
+        return events.select(*LOG_KEY, *values).distinct()
+    single, flagged = (events.where(side).select(*LOG_KEY, *values) for side in ("NOT may_repeat", "may_repeat"))
+    return single.union(flagged.distinct())
+
+
+def flag_repeats(events: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add ``may_repeat`` to stored events: true for all that share their log key, and for a few others.
+
+    Only a 64-bit hash of each key is shuffled to find them. ``stage`` stores the hashes that came more than once.
+    """
+    keyed = events.withColumn("_log_hash", F.xxhash64(*LOG_KEY))
+    repeated = stage(keyed.groupBy("_log_hash").count().where("count > 1").drop("count"))
+    flagged, single = (
+        may_match(keyed, repeated, "_log_hash", how).withColumn("may_repeat", F.lit(how == "semi"))
+        for how in ("semi", "anti")
+    )
+    return flagged.union(single).drop("_log_hash")
 
 
 def provenance(event: str = "", prefix: str = "last_updated") -> list[str]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nameloom.functions.hashing import child_node
+from nameloom.functions.packing import unpacked
 from nameloom.operators.joins import salted_lookup
 from nameloom.operators.labels import with_label
 from nameloom.operators.ordering import first_event, last_event, provenance, without_copies
@@ -114,10 +115,13 @@ def creations(state: DataFrame) -> DataFrame:
 
 
 def named_nodes(state: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """``node_state`` with each node's label and the short ``name`` that needs no look at its ancestors."""
+    """``node_state`` with each node's label and the short ``name`` that needs no look at its ancestors.
+
+    A packed state stays so until the labels have been joined. The result is never packed.
+    """
     placed = state.selectExpr("*", "creation.parent_node", "creation.labelhash")
     return (
-        with_label(placed, dictionary, "label_text")
+        unpacked(with_label(placed, dictionary, "label_text"))
         .withColumn("parent_type", F.expr(_PARENT_TYPE))
         .withColumn("name", F.expr(_SHORT_NAME))
     )

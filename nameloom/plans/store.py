@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nameloom.functions.hashing import hash_bytes
+from nameloom.functions.packing import packed, unpacked
 from nameloom.operators import incremental, resolution
 from nameloom.plans import derive, tables
 from nameloom.plans.steps import run_together
@@ -52,7 +53,8 @@ def replace_raw_logs(source: ChainSource, dataset: Dataset) -> None:
     """Store all tracked logs anew, each family in order of block and log index. The chain is scanned once."""
     # Copies tie on every column. Sorting by the input split as well spreads a flood of them over tasks.
     logs = derive.tracked_logs(source).select("family", *LOG_COLUMNS, F.spark_partition_id().alias("split"))
-    dataset.replace(tables.RAW_LOGS, dataset.stage(logs).orderBy(*_RAW_ORDER, "split").drop("split"))
+    in_order = dataset.stage(packed(logs, "data")).orderBy(*_RAW_ORDER, "split")
+    dataset.replace(tables.RAW_LOGS, unpacked(in_order.drop("split")))
 
 
 def append_raw_logs(source: ChainSource, dataset: Dataset) -> None:
@@ -83,9 +85,9 @@ def append_registrar_events(events: DataFrame, dataset: Dataset) -> None:
 
 
 def replace_periods(periods: DataFrame, dataset: Dataset) -> None:
-    """Store the registration periods in event order."""
-    in_order = dataset.stage(periods).orderBy("event_timestamp", "log_index", "transaction_hash")
-    dataset.replace(tables.REGISTRATION_PERIODS, in_order)
+    """Store the registration periods, which may come packed, in event order."""
+    in_order = dataset.stage(packed(periods)).orderBy("event_timestamp", "log_index", "transaction_hash")
+    dataset.replace(tables.REGISTRATION_PERIODS, unpacked(in_order))
 
 
 def replace_resolvers(rows: DataFrame, dataset: Dataset, as_of: datetime, companions: Sequence[Table] = ()) -> None:
@@ -93,7 +95,7 @@ def replace_resolvers(rows: DataFrame, dataset: Dataset, as_of: datetime, compan
     stored = dataset.publish(tables.RESOLVERS, rows)
     derived = {
         tables.RESOLVERS_CLUSTERED: stored.orderBy("address", "node"),
-        tables.RESOLVER_STATS: resolution.resolver_stats(stored, as_of),
+        tables.RESOLVER_STATS: resolution.resolver_stats(packed(stored), as_of),
     }
     replace_all(dataset, {table: derived[table] for table in derived if table in companions or dataset.exists(table)})
 

@@ -18,10 +18,11 @@ def executed_plan(frame: DataFrame) -> str:
 
 
 class Stage(NamedTuple):
-    """The rows that a stage read from files, and those that each of its tasks fetched from a shuffle."""
+    """The rows that a stage read from files, those that each task fetched from a shuffle, and the bytes it sent."""
 
     rows_read: int
     rows_fetched: list[int]
+    bytes_shuffled: int
 
 
 def stage_figures(spark: SparkSession, action: Callable[[], object]) -> list[Stage]:
@@ -39,5 +40,6 @@ def stage_figures(spark: SparkSession, action: Callable[[], object]) -> list[Sta
         tasks = scala.statusStore().taskList(stage, 0, 10_000)
         metrics = [tasks.apply(number).taskMetrics().get() for number in range(tasks.size())]
         read = sum(task.inputMetrics().recordsRead() for task in metrics)
-        stages.append(Stage(read, [task.shuffleReadMetrics().recordsRead() for task in metrics]))
+        shuffled = sum(task.shuffleWriteMetrics().bytesWritten() for task in metrics)
+        stages.append(Stage(read, [task.shuffleReadMetrics().recordsRead() for task in metrics], shuffled))
     return stages
