@@ -23,7 +23,7 @@ from nameloom.functions.python import ship_with_tasks
 from nameloom.llm.shingles import SKETCH_TOKENS, sketch_matrix
 from nameloom.llm.words import mix
 from nameloom.operators.components import smallest_reached
-from nameloom.operators.joins import may_match
+from nameloom.operators.joins import fits_broadcast, may_match, sized_lookup
 from nameloom.sources.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -92,13 +92,13 @@ def _run(
     frontier, levels = roots.withColumn("parent_size", F.lit(None).cast("long")), []
     while True:
         members = frontier.mapInArrow(partial(_descend, threshold=threshold), _MEMBERS)
-        buckets = (
+        buckets = materialize(
             members.groupBy("path", "parent_size")
             .agg(F.count("*").alias("size"), F.min("set_no").alias("leader"))
             .where("size > 1")
             .select("path", "size", "leader", fate.alias("fate"))
         )
-        levels.append(materialize(members.drop("parent_size").join(buckets, "path")))
+        levels.append(materialize(sized_lookup(members.drop("parent_size"), buckets, "path", how="inner")))
         unfinished = levels[-1].where("fate = 'split'")
         if unfinished.isEmpty():
             break
@@ -116,7 +116,9 @@ def _run(
 
 
 def _with_sketches(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Most sets share no bucket, so their sketches are filtered out before the shuffle."""
+    """Most sets share no bucket, so their sketches are filtered out before the shuffle, if one is needed at all."""
+    if fits_broadcast(members):
+        return F.broadcast(members).join(sets, "set_no")
     return members.join(may_match(sets, members, "set_no"), "set_no")
 
 

@@ -100,7 +100,7 @@ def _partner_cells(groups: DataFrame, members: DataFrame, cells: DataFrame) -> D
     A group has few homes however large it is, since each lies at or below its least set.
     """
     meeting = (
-        groups.join(members.select("set_no", "home"), "set_no")
+        sized_lookup(groups, members.select("set_no", "home"), "set_no", how="inner")
         .groupBy("leader")
         .agg(F.collect_set("home").alias("homes"))
         .select("homes", F.explode("homes").alias("home"))
@@ -108,7 +108,7 @@ def _partner_cells(groups: DataFrame, members: DataFrame, cells: DataFrame) -> D
         .distinct()
     )
     others = cells.selectExpr("home AS other_home", "core AS other_core", "parts AS other_parts")
-    return meeting.join(others, "other_home")
+    return sized_lookup(meeting, others, "other_home", how="inner")
 
 
 def _consensus(block: pa.Table, shingler: Shingler) -> pa.Table:

@@ -44,6 +44,8 @@ def connected_components(edges: DataFrame, slice_edges: int = 500_000) -> DataFr
         levels.append(chosen)
         renamed = _represented(_represented(edges, edges, "a", chosen), edges, "b", chosen)
         edges = materialize(_simple(renamed.selectExpr("new_a AS a", "new_b AS b")))
+        # The edges that are left fill few slices. Spread thinly, hardly any would meet, and more steps would follow.
+        edges = edges.coalesce(edges.count() // slice_edges + 1)
 
     members = levels.pop()
     for level in reversed(levels):

@@ -85,6 +85,21 @@ def test_a_tight_crowd_is_counted_without_meeting_in_one_task_or_in_pairs(spark,
     assert max(sum(stage.rows_fetched) for stage in stages) < 100 * 3000
 
 
+def test_small_tables_between_the_steps_are_not_shuffled_over_all_partitions(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "17",
+        }
+    )
+    texts = [f"{numbered(0, 80)} serial{number}" for number in range(300)] + [numbered(500, 80)] * 300
+    found = []
+    stages = stage_figures(spark, lambda: found.extend(rows_of(jaccard_join(texts_frame(spark, texts)))))
+    assert found == [(number, number // 300 * 300, 300, 299) for number in range(600)]
+    assert sum(len(stage.rows_fetched) == 17 for stage in stages) <= 20
+
+
 def test_the_planned_runs_reach_their_recall_on_pairs_at_the_threshold():
     pairs = [numbered(start, size) for start in range(0, 200_000, 200) for size in (104, 84)]
     sketches = Shingler(5).sketches(pa.array(pairs)).field("sketch")
