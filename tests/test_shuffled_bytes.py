@@ -4,8 +4,11 @@ import random
 
 import pytest
 
-from nameloom.plans import maintenance, tables
-from nameloom.plans.stages import OUTPUT_SCHEMAS, Run, run_stages
+from nameloom.defaults import AS_OF
+from nameloom.plans import maintenance, store, tables
+from nameloom.plans.stages import OUTPUT_SCHEMAS, STAGES, Run, run_stages
+from nameloom.plans.steps import StepFailed
+from nameloom.protocol import ETH_NODE
 from nameloom.sources.chain import ChainSource
 from nameloom.sources.dataset import Dataset
 from tests.support.chain import at, wallet
@@ -53,3 +56,46 @@ def test_a_rollback_compares_the_outputs_without_moving_the_digits_of_their_keys
     rolled_back = maintenance.roll_back(None, dataset, at("2025-01-01"))
     assert bytes_per_log(spark, lambda: changes.extend(rows_of(rolled_back))) < 2 * 64
     assert changes == [("registry", nodes.first().node, "removed")]
+
+
+def hashed(value: str) -> str:
+    return f"concat('0x', sha2(string({value}), 256))"
+
+
+def store_dictionary(dataset: Dataset, size: int) -> None:
+    columns = "unhex(sha2(string(id), 256)) AS labelhash", "concat('listed', id) AS label"
+    dataset.replace(tables.LABEL_DICT, dataset.spark.range(size).selectExpr(*columns))
+
+
+def test_an_audit_compares_all_columns_without_moving_them(spark):
+    dataset = Dataset(spark)
+    wide = spark.range(LOGS).selectExpr(
+        f"{hashed('id')} AS node", f"{hashed('-id')} AS contenthash", f"{hashed('id / 7')} AS raw_contenthash"
+    )
+    rows = spark.createDataFrame([], OUTPUT_SCHEMAS[tables.RESOLVERS]).unionByName(wide, allowMissingColumns=True)
+    dataset.create(tables.DECODED_CONTROLLER, "version string, cost decimal(38,0), kind string")
+    store.replace_resolvers(rows, dataset, AS_OF, [tables.RESOLVERS_CLUSTERED, tables.RESOLVER_STATS])
+    assert bytes_per_log(spark, lambda: maintenance.audit(dataset)) < 2 * 64
+    emptied = f"if(node = {hashed('1')}, '', NULL) AS reverse_name"
+    dataset.update(tables.RESOLVERS_CLUSTERED, lambda copy: copy.selectExpr("* EXCEPT (reverse_name)", emptied))
+    with pytest.raises(StepFailed, match="2 rows differ"):
+        maintenance.audit(dataset)
+
+
+def test_naming_nodes_moves_neither_unused_labels_nor_names_without_subnames(spark, like_a_cluster):
+    run = Run(None, Dataset(spark))
+    events = spark.range(LOGS).selectExpr(
+        "'new_owner' AS kind",
+        "timestamp_seconds(0) AS block_timestamp",
+        *(f"0L AS {name}" for name in ("block_number", "log_index")),
+        *(f"'0x' AS {name}" for name in ("transaction_hash", "owner", "resolver")),
+        f"if(id = 1, {hashed('-2')}, '{ETH_NODE}') AS node",
+        f"{hashed('id')} AS label",
+        f"{hashed('-id')} AS child_node",
+    )
+    run.dataset.replace(tables.DECODED_REGISTRY, events)
+    store_dictionary(run.dataset, 20 * LOGS)
+    assert bytes_per_log(spark, lambda: STAGES["registry_state"](run)) < 20 * 32
+    assert bytes_per_log(spark, lambda: STAGES["registry"](run)) < 32
+    names = {name for (name,) in rows_of(run.dataset.read(tables.REGISTRY).select("name"))}
+    assert names == {"listed1.listed2.eth", *(f"listed{number}.eth" for number in range(LOGS) if number != 1)}
