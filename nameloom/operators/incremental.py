@@ -50,14 +50,16 @@ def events_past_marks(events: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def not_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The logs of a batch that are not stored. The batch is read twice, so it should be staged or cached.
+    """The logs of a batch that are not stored. The batch is read twice, so it should come from files or a cache.
 
     Copies share their block, so only the stored blocks that the batch spans are read. The span is taken
-    per quarter, so that one late log does not draw in all the history since.
+    per quarter, so that one late log does not draw in all the history since. A batch of new blocks is not shuffled.
     """
     quarters = batch.groupBy(F.date_trunc("quarter", "block_timestamp"))
     spans = collect_bounded(quarters.agg(F.min("block_number"), F.max("block_number")), "quarters")
     nearby = stored.where(any_of(f"block_number >= {first} AND block_number <= {last}" for _, first, last in spans))
+    if nearby.isEmpty():
+        return batch
     return lookup(batch, nearby.select(*LOG_KEY), *LOG_KEY, how="left_anti").select(*batch.columns)
 
 

@@ -65,9 +65,8 @@ def append_raw_logs(source: ChainSource, dataset: Dataset) -> None:
     dataset.create(tables.RAW_LOGS, f"family string, {LOG_SCHEMA}")
     stored = dataset.version(tables.RAW_LOGS)
     marks = stored.notes or incremental.high_water_marks(dataset.rows_of(stored))
-    logs = dataset.stage(incremental.logs_past_marks(source.logs(), source.tracked(), marks))
-    marks = incremental.high_water_marks(logs, marks)
-    dataset.append(stored, logs.sortWithinPartitions(*_RAW_ORDER), notes=marks)
+    logs = incremental.logs_past_marks(source.logs(), source.tracked(), marks).sortWithinPartitions(*_RAW_ORDER)
+    dataset.append(stored, logs, notes=partial(incremental.high_water_marks, earlier=marks))
 
 
 def from_raw_logs(source: ChainSource, dataset: Dataset) -> ChainSource:
@@ -80,13 +79,13 @@ def append_registrar_events(events: DataFrame, dataset: Dataset) -> None:
     dataset.create(tables.DECODED_REGISTRAR, events.schema)
     version = dataset.version(tables.DECODED_REGISTRAR)
     stored = dataset.rows_of(version)
-    newer = dataset.stage(incremental.events_past_marks(events, stored))
+    newer = incremental.events_past_marks(events, stored)
     dataset.append(version, incremental.not_stored(newer, stored))
 
 
 def replace_periods(periods: DataFrame, dataset: Dataset) -> None:
     """Store the registration periods, which may come packed, in event order."""
-    in_order = dataset.stage(packed(periods)).orderBy("event_timestamp", "log_index", "transaction_hash")
+    in_order = packed(periods).orderBy("event_timestamp", "log_index", "transaction_hash")
     dataset.replace(tables.REGISTRATION_PERIODS, unpacked(in_order))
 
 

@@ -35,6 +35,9 @@ _WRITE_FOLDER = re.compile(rf"{_WRITE}=(?P<level>\d+)-(?:(?P<number>\d+)-)?[0-9a
 _COMPACTED_TOGETHER = 16
 _LARGE_FOLDER_BYTES = 128 << 20
 
+# Gives a version's notes from the rows that its write has added.
+NotesFrom = Callable[[DataFrame], Mapping]
+
 
 @dataclass(frozen=True)
 class Retention:
@@ -141,12 +144,13 @@ class Dataset:
         self._replace(version, table, _conform(change(self.rows_of(version)), version.schema), 1, {})
 
     def append(
-        self, to: Table | Version, rows: DataFrame, run_no: int | None = None, notes: Mapping | None = None
+        self, to: Table | Version, rows: DataFrame, run_no: int | None = None, notes: Mapping | NotesFrom | None = None
     ) -> None:
         """Add ``rows`` as one run, all or nothing. Naming a run that is already complete does nothing.
 
         If the rows were chosen by what a version holds, append ``to`` that version, which fails unless it is current.
         The table is then compacted if that is due, so its versions stay short however often it is appended to.
+        ``notes`` may be a function, which gets the added rows from their files before they are published.
         """
         version = to if isinstance(to, Version) else self.version(to)
         if not version.table.appendable:
@@ -154,7 +158,11 @@ class Dataset:
         run_no = run_no or version.last_run + 1
         if run_no > version.last_run:
             rows = _conform(rows, version.schema).withColumn(RUN, F.lit(run_no))
-            self._write(replace(version, number=version.number + 1, last_run=run_no, notes=notes or {}), rows)
+            following = replace(version, number=version.number + 1, last_run=run_no)
+            if callable(notes):
+                self._write(following, rows, notes_from=notes)
+            else:
+                self._write(replace(following, notes=notes or {}), rows)
             # The run is published. If another writer overtakes the compaction, the next append makes up for it.
             with suppress(WriteConflict):
                 self.compact(version.table)
@@ -241,16 +249,17 @@ class Dataset:
             rows = rows.withColumn(RUN, F.lit(last_run))
         self._write(Version(table, rows.schema, old.number + 1 if old else 1, (), last_run, notes), rows)
 
-    def _write(self, version: Version, rows: DataFrame, level: int = 0) -> None:
+    def _write(self, version: Version, rows: DataFrame, level: int = 0, notes_from: NotesFrom | None = None) -> None:
         """Publish ``version`` with ``rows`` in one more folder."""
         table = version.table
         name = self.folder.new_name(f"{table.name}/{_WRITE}={level}-{version.number}-")
         try:
             rows.write.partitionBy(*table.partition_by).parquet(f"{self.root}/{name}", compression=self._codec())
             # A partitioned write without rows leaves no data file, and some readers refuse such a folder.
-            if not table.partition_by or any("=" in entry for entry in self.folder.names(name)):
-                version = replace(version, folders=(*version.folders, name.partition("/")[2]))
-            self._commit(version)
+            has_files = not table.partition_by or any("=" in entry for entry in self.folder.names(name))
+            added = [name.partition("/")[2]] if has_files else []
+            notes = notes_from(self._scan(version, added).drop(_WRITE)) if notes_from else version.notes
+            self._commit(replace(version, folders=(*version.folders, *added), notes=notes))
         except Exception:
             self._failed_writes.add(name)
             raise
@@ -305,8 +314,8 @@ class DryRunDataset(Dataset):
     def _release(self, table: Table, oldest: int, own: Sequence[str]) -> None:
         """What is unused is only listed."""
 
-    def _write(self, version: Version, rows: DataFrame, level: int = 0) -> None:
-        self._commit(version)
+    def _write(self, version: Version, rows: DataFrame, level: int = 0, notes_from: NotesFrom | None = None) -> None:
+        self._commit(replace(version, notes=notes_from(rows.limit(0))) if notes_from else version)
 
     def _commit(self, version: Version) -> None:
         self._planned[version.table.name] = version

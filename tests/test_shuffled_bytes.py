@@ -1,10 +1,12 @@
 """Building and mending a dataset shuffles few bytes for each log. All hashes are made up."""
 
 import random
+from pathlib import Path
 
 import pytest
 
 from nameloom.defaults import AS_OF
+from nameloom.operators.incremental import high_water_marks
 from nameloom.plans import maintenance, store, tables
 from nameloom.plans.stages import OUTPUT_SCHEMAS, STAGES, Run, run_stages
 from nameloom.plans.steps import StepFailed
@@ -99,3 +101,24 @@ def test_naming_nodes_moves_neither_unused_labels_nor_names_without_subnames(spa
     assert bytes_per_log(spark, lambda: STAGES["registry"](run)) < 32
     names = {name for (name,) in rows_of(run.dataset.read(tables.REGISTRY).select("name"))}
     assert names == {"listed1.listed2.eth", *(f"listed{number}.eth" for number in range(LOGS) if number != 1)}
+
+
+def test_appending_leaves_no_scratch_copy_and_does_not_move_new_events(spark, build, like_a_cluster):
+    dataset, scratch = build.dataset, Path(build.dataset.root).parent
+    earlier = set(scratch.glob("step-*"))
+    store.append_raw_logs(build.source, dataset)
+    logs = dataset.read(tables.RAW_LOGS)
+    assert logs.count() == build.source.logs().count()
+    assert dataset.version(tables.RAW_LOGS).notes == high_water_marks(logs)
+
+    events = spark.range(2 * LOGS).selectExpr(
+        f"{hashed('id')} AS transaction_hash",
+        "0L AS log_index",
+        "id AS block_number",
+        "timestamp_seconds(id) AS block_timestamp",
+        "'name_migrated' AS kind",
+    )
+    store.append_registrar_events(events.where(f"block_number < {LOGS}"), dataset)
+    assert bytes_per_log(spark, lambda: store.append_registrar_events(events, dataset)) < 8
+    assert dataset.read(tables.DECODED_REGISTRAR).count() == 2 * LOGS
+    assert set(scratch.glob("step-*")) == earlier
