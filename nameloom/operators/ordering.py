@@ -16,6 +16,9 @@ from nameloom.operators.joins import may_match
 LOG_KEY = ("transaction_hash", "log_index")
 EVENT_ORDER = ("block_timestamp", "log_index", "transaction_hash")
 
+# Stores rows and reads them back, as ``Dataset.stage`` does.
+Staging = Callable[[DataFrame], DataFrame]
+
 
 def last_event(*values: str, where: str = "true") -> Column:
     """Aggregate: a struct of the order columns and ``values`` of the last event that meets ``where``.
@@ -51,18 +54,26 @@ def without_copies(events: DataFrame, *values: str | Column) -> DataFrame:
     return single.union(flagged.distinct())
 
 
-def flag_repeats(events: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def flag_repeats(events: DataFrame, stage: Staging) -> DataFrame:
     """Add ``may_repeat`` to stored events: true for all that share their log key, and for a few others.
 
     Only a 64-bit hash of each key is shuffled to find them. ``stage`` stores the hashes that came more than once.
     """
-    keyed = events.withColumn("_log_hash", F.xxhash64(*LOG_KEY))
-    repeated = stage(keyed.groupBy("_log_hash").count().where("count > 1").drop("count"))
-    flagged, single = (
-        may_match(keyed, repeated, "_log_hash", how).withColumn("may_repeat", F.lit(how == "semi"))
-        for how in ("semi", "anti")
-    )
-    return flagged.union(single).drop("_log_hash")
+    flagged, single = split_groups(events, LOG_KEY, stage)
+    return flagged.withColumn("may_repeat", F.lit(True)).union(single.withColumn("may_repeat", F.lit(False)))
+
+
+def split_groups(
+    rows: DataFrame, keys: Sequence[str], stage: Staging, having: str = "count(*) > 1"
+) -> tuple[DataFrame, DataFrame]:
+    """Stored rows in two parts: all groups that meet the aggregate ``having`` with a few others, and the rest.
+
+    No group is divided. Only a 64-bit hash of the ``keys`` is shuffled, so ``having`` must stay true if a group
+    gains rows. ``stage`` stores the hashes that meet it.
+    """
+    keyed = rows.withColumn("_group_hash", F.xxhash64(*keys))
+    chosen = stage(keyed.groupBy("_group_hash").agg(F.expr(having).alias("met")).where("met").drop("met"))
+    return tuple(may_match(keyed, chosen, "_group_hash", how).drop("_group_hash") for how in ("semi", "anti"))
 
 
 def provenance(event: str = "", prefix: str = "last_updated") -> list[str]:

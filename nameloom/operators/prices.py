@@ -38,10 +38,10 @@ def covering(prices: DataFrame, rows: DataFrame, time: str) -> DataFrame:
     return prices.where(F.col("block_timestamp").between(first, last)).union(opening)
 
 
-def with_rate(rows: DataFrame, prices: DataFrame, time: str) -> DataFrame:
+def with_rate(rows: DataFrame, prices: DataFrame, time: str, timed: DataFrame | None = None) -> DataFrame:
     """Add ``eth_usd_rate``: the last of the ``pool_prices`` at or before each row's ``time``."""
     series = prices.withColumnsRenamed({"block_timestamp": time, "ether_price": "eth_usd_rate"})
-    return as_of_join(rows, series, time, "eth_usd_rate", "block_number", "log_index")
+    return as_of_join(rows, series, time, "eth_usd_rate", "block_number", "log_index", timed=timed)
 
 
 def with_daily_price(rows: DataFrame, daily_prices: DataFrame, time: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from nameloom.functions.sqltext import one_of
 from nameloom.functions.times import expiry_time, whole_days
 from nameloom.operators.joins import lookup, may_match, salted_lookup
-from nameloom.operators.labels import with_label
-from nameloom.operators.ordering import LOG_KEY, last_event, without_copies
+from nameloom.operators.labels import entries_for, with_label
+from nameloom.operators.ordering import LOG_KEY, Staging, last_event, split_groups, without_copies
 from nameloom.operators.prices import with_rate
 from nameloom.protocol import LEDGER_KINDS, SHORT_LABEL_USD_PER_YEAR, STANDARD_USD_PER_YEAR, WEI_PER_ETH
 
@@ -50,20 +50,20 @@ def ledger(entries: DataFrame, dictionary: DataFrame) -> DataFrame:
 
     A renewal starts at its own time, not at the previous expiry, so the periods of a name overlap.
     """
-    labelled = salted_lookup(entries, registered_names(entries, dictionary), "labelhash", spread_by=LOG_KEY)
+    labelled = _labelled(entries, dictionary)
     return labelled.withColumnRenamed("block_timestamp", "start_time").select(*PERIOD_COLUMNS, "base_cost", "premium")
 
 
-def periods(entries: DataFrame, dictionary: DataFrame, prices: DataFrame) -> DataFrame:
+def periods(entries: DataFrame, dictionary: DataFrame, prices: DataFrame, stage: Staging | None = None) -> DataFrame:
     """The ledger with each period's duration, list price, exchange rate and premium.
 
-    Where the controller did not report the premium, it is what was paid above the list price.
+    Where the controller did not report the premium, it is what was paid above the list price. With a way to
+    ``stage`` rows, only the entries whose label is in doubt are shuffled to find it.
     """
     tiers = " ".join(f"WHEN {length} THEN {usd}D" for length, usd in SHORT_LABEL_USD_PER_YEAR.items())
     above_list = "cost - base_cost_usd / eth_usd_rate"
-    rated, names = with_rate(entries, prices, "block_timestamp"), registered_names(entries, dictionary)
     return (
-        salted_lookup(rated, names, "labelhash", spread_by=LOG_KEY, counted=entries)
+        with_rate(_labelled(entries, dictionary, stage), prices, "block_timestamp", timed=entries)
         .withColumnRenamed("block_timestamp", "start_time")
         .withColumns(
             {
@@ -123,3 +123,14 @@ def registered_names(entries: DataFrame, dictionary: DataFrame) -> DataFrame:
     return with_label(summary, dictionary, "known_label", unique=True).selectExpr(
         "labelhash", f"coalesce({from_migration}, named.name) AS label", "expires_at"
     )
+
+
+def _labelled(entries: DataFrame, dictionary: DataFrame, stage: Staging | None = None) -> DataFrame:
+    """Add the ``label`` of ``registered_names``. Without a migration, entries that all spell it alike have it."""
+    if stage is None:
+        names = registered_names(entries, dictionary).drop("expires_at")
+        return salted_lookup(entries, names, "labelhash", spread_by=LOG_KEY)
+    in_doubt = "bool_or(event = 'migrated' OR name IS NULL) OR min(name) != max(name)"
+    doubtful, agreed = split_groups(entries, ["labelhash"], stage, in_doubt)
+    migrated = entries_for(entries.where("event = 'migrated'"), dictionary)
+    return _labelled(doubtful, migrated).unionByName(agreed.withColumn("label", F.col("name")))

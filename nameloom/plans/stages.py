@@ -177,10 +177,12 @@ def registry(run: Run) -> None:
 
 def registration_periods(run: Run) -> None:
     """Build the registration periods table."""
+    events = flag_repeats(run.ledger_events().where(one_of("kind", protocol.LEDGER_KINDS)), run.dataset.stage)
     periods = registrations.periods(
-        run.dataset.stage(registrations.ledger_entries(packed(run.ledger_events()))),
+        run.dataset.stage(registrations.ledger_entries(packed(events))),
         run.dataset.read(tables.LABEL_DICT),
         derive.pool_prices(run.source, run.price_pool),
+        run.dataset.stage,
     )
     store.replace_periods(periods, run.dataset)
 

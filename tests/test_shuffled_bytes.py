@@ -122,3 +122,23 @@ def test_appending_leaves_no_scratch_copy_and_does_not_move_new_events(spark, bu
     assert bytes_per_log(spark, lambda: store.append_registrar_events(events, dataset)) < 8
     assert dataset.read(tables.DECODED_REGISTRAR).count() == 2 * LOGS
     assert set(scratch.glob("step-*")) == earlier
+
+
+def test_periods_move_only_the_entries_whose_label_is_in_doubt_to_find_it(spark, build, like_a_cluster):
+    # The first three names come twice: spelled in two ways, once without a spelling, and migrated.
+    events = spark.range(LOGS + 3).selectExpr(
+        f"if(id = {LOGS + 2}, 'name_migrated', 'controller_renewed') AS kind",
+        f"{hashed('-id')} AS transaction_hash",
+        "timestamp_seconds(id) AS block_timestamp",
+        f"{hashed(f'id % {LOGS}')} AS labelhash",
+        f"if(id <= {LOGS}, concat('own', id), NULL) AS name",
+        *(f"1L AS {name}" for name in ("log_index", "expires", "cost", "base_cost", "premium")),
+    )
+    renewals = events.where("kind != 'name_migrated'")
+    build.dataset.replace(tables.DECODED_CONTROLLER, renewals.union(renewals.where("name = 'own7'")))
+    build.dataset.replace(tables.DECODED_REGISTRAR, events.where("kind = 'name_migrated'"))
+    store_dictionary(build.dataset, 5 * LOGS)
+    assert bytes_per_log(spark, lambda: run_stages(build, ["registration_periods"])) < 400
+    labels = [f"own{LOGS}", "own1", "listed2"] * 2 + [f"own{number}" for number in range(3, LOGS)]
+    stored = build.dataset.read(tables.REGISTRATION_PERIODS)
+    assert sorted(label for (label,) in stored.select("label").collect()) == sorted(labels)
