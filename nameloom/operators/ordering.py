@@ -38,9 +38,22 @@ def event_struct(*values: str) -> str:
     return f"struct({', '.join([*EVENT_ORDER, *values])})"
 
 
-def latest(events: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+def latest(events: DataFrame, keys: Sequence[str], values: Sequence[str], stage: Staging | None = None) -> DataFrame:
     """One row per key: ``keys``, then the order columns and ``values`` of its last event."""
-    return events.groupBy(*keys).agg(last_event(*values).alias("last")).select(*keys, "last.*")
+    return last_per_key(events, keys, values, stage).select(*keys, "last.*")
+
+
+def last_per_key(
+    events: DataFrame, keys: Sequence[str], values: Sequence[str], stage: Staging | None = None
+) -> DataFrame:
+    """One row per key: ``keys``, and its ``last_event`` as ``last``.
+
+    For stored events, give a way to ``stage`` rows. Those that are alone with their key are then not shuffled.
+    """
+    if stage is None:
+        return events.groupBy(*keys).agg(last_event(*values).alias("last"))
+    contested, single = split_groups(events, keys, stage)
+    return last_per_key(contested, keys, values).union(single.select(*keys, F.expr(event_struct(*values))))
 
 
 def without_copies(events: DataFrame, *values: str | Column) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from nameloom.functions.sqltext import one_of
 from nameloom.operators.content import with_content_pointer
 from nameloom.operators.filters import where_decoded
-from nameloom.operators.ordering import last_event, latest, provenance
+from nameloom.operators.ordering import Staging, last_per_key, latest, provenance
 from nameloom.protocol import TEXT_KINDS, ZERO_ADDRESS
 
 # The node comes first because it tells rows apart; most rows share a handful of contracts.
@@ -36,10 +36,10 @@ _TEXT_RECORD = f"struct(text_key AS key, {TEXT_VALUE} AS value)"
 _COIN_ADDRESS = "struct(coin_type, new_address)"
 
 
-def standing_writes(events: DataFrame, calls: DataFrame | None = None) -> DataFrame:
+def standing_writes(events: DataFrame, calls: DataFrame | None = None, stage: Staging | None = None) -> DataFrame:
     """The last write to every record, from resolver events and, if given, recovered ``set_name_calls``.
 
-    A call has no log index, so an event of the same time wins over it.
+    A call has no log index, so an event of the same time wins over it. ``stage`` is as for ``last_per_key``.
     """
     writes = events.where("node IS NOT NULL")
     if "name" in writes.columns:
@@ -58,8 +58,8 @@ def standing_writes(events: DataFrame, calls: DataFrame | None = None) -> DataFr
     keys, values = ([name for name in names if name in writes.columns] for names in (_RECORD_KEYS, _RECORD_VALUES))
     # The keys are read back from the winner. Filters on grouping keys would sink into the scan and decode
     # them a second time, and two consumers of the result could no longer share its shuffle.
-    winner = last_event(*values, "block_number", "kind", *keys).alias("winner")
-    return writes.groupBy(*HOLDER, "event_name", *keys).agg(winner).select(*HOLDER, "winner.*")
+    winners = last_per_key(writes, [*HOLDER, "event_name", *keys], [*values, "block_number", "kind", *keys], stage)
+    return winners.select(*HOLDER, "last.*")
 
 
 def eth_addresses(writes: DataFrame) -> DataFrame:
@@ -118,11 +118,11 @@ def text_records(writes: DataFrame) -> DataFrame:
     )
 
 
-def text_keys(events: DataFrame) -> DataFrame:
+def text_keys(events: DataFrame, stage: Staging | None = None) -> DataFrame:
     """The text keys that each node has ever set, told apart by their indexed hash. Takes events."""
     indexed = events.where(f"{one_of('kind', TEXT_KINDS)} AND node IS NOT NULL AND indexed_key IS NOT NULL")
     keyed = where_decoded(indexed, "text_key IS NOT NULL")
-    current = latest(keyed, [*HOLDER, "indexed_key"], ["text_key", "block_number"]).where("text_key != ''")
+    current = latest(keyed, [*HOLDER, "indexed_key"], ["text_key", "block_number"], stage).where("text_key != ''")
     return _collection(current, "text_key", "text_keys").selectExpr(
         "address",
         "node",

@@ -142,3 +142,23 @@ def test_periods_move_only_the_entries_whose_label_is_in_doubt_to_find_it(spark,
     labels = [f"own{LOGS}", "own1", "listed2"] * 2 + [f"own{number}" for number in range(3, LOGS)]
     stored = build.dataset.read(tables.REGISTRATION_PERIODS)
     assert sorted(label for (label,) in stored.select("label").collect()) == sorted(labels)
+
+
+def test_records_that_were_written_once_are_not_moved_to_find_the_last_write(spark, build):
+    # The first hundred nodes get a second address later.
+    events = spark.range(LOGS + 100).selectExpr(
+        "'addr_changed' AS kind",
+        "'AddrChanged' AS event_name",
+        f"'{wallet(1)}' AS address",
+        f"{hashed(f'id % {LOGS}')} AS node",
+        f"{hashed('-id')} AS transaction_hash",
+        "timestamp_seconds(id) AS block_timestamp",
+        "id AS block_number",
+        "0L AS log_index",
+        f"left({hashed('id / 7')}, 42) AS addr",
+    )
+    run_stages(build, ["call_mining"])
+    build.dataset.replace(tables.DECODED_RESOLVER, events)
+    assert bytes_per_log(spark, lambda: run_stages(build, ["resolver_state"])) < 48
+    stored = build.dataset.read(tables.RESOLVER_STATE).select("node", "addr", "transaction_hash")
+    assert rows_of(stored) == rows_of(events.where("block_number >= 100").select(*stored.columns))
