@@ -7,17 +7,23 @@ topic's share of all texts. Every text takes part with all its words, however lo
 
 from __future__ import annotations
 
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nameloom.llm.frames import Input, column, isolate, or_empty, restore
 from nameloom.operators.joins import sized_lookup
+from nameloom.session import partitions_for
 from nameloom.sources.scratch import materialize
 
 # Words are hashed to this many terms, and groups to this many, which bounds the table of counts that is broadcast.
 _TERMS, _GROUP_TERMS = 1 << 17, 1 << 12
 # Added to a word's count, so that a word of two or three texts has little say.
 _RARE_COUNT = 5
+# A task sends a count for nearly every term, so it should have read each of them many times.
+_TERMS_PER_TASK = 128 * _TERMS
+_MOST_TOPICS_IN_ARRAY = 32
 
 
 def learn_topics(
@@ -40,14 +46,18 @@ def learn_topics(
     """
     group, text = or_empty(F.lit(None) if within is None else within), or_empty(text)
     work = isolate(documents, id=column(doc_id), group=group, text=text, key=F.xxhash64(group, text))
-    texts = materialize(work.select("key", "group", _terms().alias("terms")).distinct()).where("size(terms) > 0")
+    distinct = work.select("key", "group", _terms().alias("terms")).distinct()
+    texts = materialize(distinct.withColumn("size", F.size("terms"))).where("size > 0")
     # One more term, below zero, is in all texts of a group, so its counts are the sizes of the group's topics.
     texts = texts.withColumn("of_group", -1 - F.pmod(F.hash("group"), F.lit(_GROUP_TERMS)))
+    size, terms = texts.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+    tasks = partitions_for(documents.sparkSession, terms // _TERMS_PER_TASK)
 
     labelled, counts = texts.withColumns({"was": F.lit(-1), "topic": F.pmod("key", F.lit(topics))}), None
     for _ in range(passes):
-        counts = materialize(_recounted(labelled, counts, topics))
-        labelled = sized_lookup(texts, materialize(_favoured_topics(labelled, counts, topics)), "key", row_bytes=32)
+        counts = materialize(_recounted(labelled.coalesce(tasks), counts, topics))
+        favoured = materialize(_favoured_topics(labelled.coalesce(tasks), counts, topics, size.bit_length() or 1))
+        labelled = sized_lookup(texts, favoured, "key", row_bytes=32)
 
     by_size = Window.partitionBy("group").orderBy(F.desc("count"), "topic")
     numbers = materialize(labelled.groupBy("group", "topic").count().withColumn("rank", F.row_number().over(by_size)))
@@ -77,22 +87,44 @@ def _recounted(labelled: DataFrame, earlier: DataFrame | None, topics: int) -> D
     return earlier.join(changes, "term", "left").selectExpr("term", *totals)
 
 
-def _favoured_topics(labelled: DataFrame, counts: DataFrame, topics: int) -> DataFrame:
+def _with_counts(words: DataFrame, counts: DataFrame, topics: int, bits: int) -> DataFrame:
+    """Add the ``counts`` of each row's ``term``. They have at most ``bits`` bits each, so several share a long.
+
+    This runs for every word in every pass, and a join would mostly wait for memory. So the longs are read from one
+    array with a place for every possible term, which stays in the processor's cache.
+    """
+    spark, per_long = words.sparkSession, 63 // bits
+    lanes = list(batched(range(topics), per_long))
+    longs = [" | ".join(f"bigint(coalesce(in_{n}, 0)) << {n % per_long * bits}" for n in lane) for lane in lanes]
+    # Only generated code hands the array on without copying it for each row, and Spark has none for very wide rows.
+    if topics <= _MOST_TOPICS_IN_ARRAY and spark.conf.get("spark.sql.codegen.wholeStage") == "true":
+        places = spark.range(_TERMS, numPartitions=1).toDF("term").join(F.broadcast(counts), "term", "left")
+        entry = f"struct(term, array({', '.join(longs)}) AS longs)"
+        table = places.selectExpr(f"flatten(sort_array(collect_list({entry})).longs)")
+        words = words.withColumn("longs", table.scalar())
+        words = words.withColumns({f"long_{n}": F.expr(f"longs[term * {len(longs)} + {n}]") for n in range(len(longs))})
+    else:
+        table = counts.selectExpr("term", *(f"{value} AS long_{n}" for n, value in enumerate(longs)))
+        words = words.join(F.broadcast(table), "term")
+    fields = (f"double(long_{n // per_long} >> {n % per_long * bits} & {(1 << bits) - 1}L)" for n in range(topics))
+    return words.drop("longs").withColumns({f"in_{n}": F.expr(field) for n, field in enumerate(fields)})
+
+
+def _favoured_topics(labelled: DataFrame, counts: DataFrame, topics: int, bits: int) -> DataFrame:
     """Each text's next ``topic``. Its own part in the counts is left out, or it would only ever confirm itself."""
     numbers = range(topics)
-    counts = counts.withColumn("texts", F.expr(" + ".join(f"in_{n}" for n in numbers)))
-    # All dividing is done once per term, which leaves only sums for each word of each text.
-    votes = counts.where("term >= 0").withColumn("own", 1 / (F.col("texts") + _RARE_COUNT))
-    votes = votes.selectExpr("term", "own", *(f"in_{n} * own AS for_{n}" for n in numbers))
+    texts = F.expr(" + ".join(f"in_{n}" for n in numbers))
+    counts = counts.withColumn("texts", texts)
     shares = counts.where("term < 0").selectExpr("term AS of_group", *(f"in_{n} / texts AS share_{n}" for n in numbers))
     of_others = f"({' + '.join(f'for_{n}' for n in numbers)} - own)"
     # Rounding keeps the order of a sum from deciding a tie.
     scores = (f"round(for_{n} - if(topic = {n}, own, 0) - {of_others} * share_{n}, 9)" for n in numbers)
+    words = labelled.select("key", "topic", "of_group", F.explode("terms").alias("term"))
     return (
-        labelled.select("key", "topic", "of_group", F.explode("terms").alias("term"))
-        .join(F.broadcast(votes), "term")
+        _with_counts(words, counts, topics, bits)
+        .withColumn("own", 1 / (texts + _RARE_COUNT))
         .groupBy("key", "topic", "of_group")
-        .agg(*(F.sum(name).alias(name) for name in votes.columns[1:]))
+        .agg(F.sum("own").alias("own"), *(F.expr(f"sum(in_{n} * own) AS for_{n}") for n in numbers))
         .join(F.broadcast(shares), "of_group")
         .selectExpr("key", "topic AS was", f"array({', '.join(scores)}) AS scores")
         .selectExpr("key", "was", "array_position(scores, array_max(scores)) - 1 AS topic")

@@ -1,5 +1,6 @@
 """Planted topics are recovered from the words alone. All texts are made up."""
 
+import re
 from collections import Counter
 
 from nameloom.llm.topics import learn_topics
@@ -49,3 +50,20 @@ def test_odd_rows_and_an_empty_table(spark, like_a_cluster):
     topics = [topic for _, topic in rows_of(found.select("doc_id", "topic"))]
     assert topics[:3] == [None] * 3 and {0} <= set(topics[3:]) <= {0, 1} and topics[4] == topics[5]
     assert learn_topics(texts_frame(spark, []), passes=1).collect() == []
+
+
+def test_words_find_their_counts_without_a_join_and_give_the_topics_of_one(spark, configure, monkeypatch):
+    prose, plans = Prose(3), []
+    documents = texts_frame(spark, [prose.text(60) for _ in range(300)])
+
+    def note_and_store(step):
+        if "was" in step.columns:
+            plans.append(executed_plan(step))
+        return materialize(step)
+
+    monkeypatch.setattr("nameloom.llm.topics.materialize", note_and_store)
+    from_array = rows_of(learn_topics(documents, passes=2).select("doc_id", "topic"))
+    assert plans and not any(re.search(r"Join \[term#.*Inner", plan) for plan in plans)
+    configure({"spark.sql.codegen.wholeStage": "false"})
+    assert rows_of(learn_topics(documents, passes=2).select("doc_id", "topic")) == from_array
+    assert re.search(r"Join \[term#.*Inner", plans[-1])
